@@ -1,0 +1,59 @@
+"""Writing CSV that other tools read back without loss."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedsift.functions.columns import named
+
+# By default Spark escapes quotes with backslashes and trims values.
+_LOSSLESS = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+# Most readers cannot split a file whose cells span lines, so files stay small enough for one task.
+_RECORDS_PER_FILE = 50_000
+
+
+def write_csv(
+    rows: DataFrame,
+    path: str,
+    columns: Sequence[str],
+    order_by: Sequence[str],
+    folder_by: str | None = None,
+    skip_if_empty: bool = False,
+) -> bool:
+    """Replace the folder at `path` with UTF-8 CSV files of `columns`, each with a header.
+
+    Read in name order, the files hold the rows in `order_by` order. With `folder_by`, each value of
+    that column gets a subfolder, which many tasks share if it is large. Without rows there is one
+    file with just the header, or nothing is touched if `skip_if_empty` is set.
+
+    Sorting samples its input, so materialize costly `rows` first. Returns whether it wrote.
+    """
+    if skip_if_empty and rows.isEmpty():
+        return False
+    folders = [folder_by] if folder_by else []
+    ordered = rows.orderBy(*map(named, [*folders, *order_by])).select(*map(named, [*folders, *columns]))
+    writer = ordered.write.options(**_LOSSLESS, maxRecordsPerFile=_RECORDS_PER_FILE).partitionBy(folders)
+    writer.csv(path, mode="overwrite")
+    return True
+
+
+def land_files(post_files: DataFrame, path: str) -> None:
+    """Write each `content` as a UTF-8 file in a folder `file_id=<id>`, padded to sort by name.
+
+    Spark ends every text file with a separator. CRLF is the one that changes no file's records.
+    """
+    files = post_files.select(
+        F.format_string("%019d", "file_id").alias("file_id"), F.coalesce("content", F.lit("")).alias("content")
+    )
+    files.write.mode("overwrite").partitionBy("file_id").text(path, lineSep="\r\n")
