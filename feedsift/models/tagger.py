@@ -19,32 +19,37 @@ _UNTRAINED_TAG = "NN"
 # The facts about a token that each clue combines. The empty clue yields the most common tag.
 _CLUES = (
     (),
-    ("shape",),
     ("word",),
-    ("previous", "word"),
+    ("shape",),
+    ("shape", "last_1"),
     ("shape", "last_2"),
     ("shape", "last_3"),
+    ("previous", "word"),
     ("previous", "shape"),
-    ("previous", "shape", "last_2"),
+    ("previous", "last_1"),
+    ("next", "shape"),
+    ("next", "last_1"),
 )
 
-# A clue must be seen this often, and counts as this many times wrong, so that rare ones weigh little.
-_MIN_SIGHTINGS = 2
+# Each clue counts as this many times wrong, so that rare ones weigh little. A word itself is
+# trusted even after one sighting.
 _DOUBT = 1.0
+_DOUBT_OF_WORD = 0.1
 
 
 def _clues(sentence: Column) -> Column:
     """For an array of words, the array of each word's clues."""
 
     def of_word(words: Column, word: Column, at: Column) -> Column:
-        lowered = F.lower(word)
-        shape = F.when(word != lowered, "X").when(word != F.upper(word), "x").when(word.rlike(r"\p{N}"), "9").otherwise(".")
+        lowered, previous = F.lower(word), F.lower(F.get(words, at - 1))
+        letters = F.when(word != lowered, "X").when(word != F.upper(word), "x")
+        opens_sentence = previous.isNull() | previous.isin(".", "?", "!")
         facts = {
             "word": lowered,
-            "shape": shape,
-            "previous": F.lower(F.get(words, at - 1)),
-            "last_2": F.right(lowered, F.lit(2)),
-            "last_3": F.right(lowered, F.lit(3)),
+            "shape": F.concat_ws("", letters.when(word.rlike(r"\p{N}"), "9").otherwise("."), F.when(opens_sentence, "^")),
+            "previous": previous,
+            "next": F.lower(F.get(words, at + 1)),
+            **{f"last_{size}": F.right(lowered, F.lit(size)) for size in (1, 2, 3)},
         }
 
         def combined(known: Column) -> Column:
@@ -65,9 +70,8 @@ def learn_rules(sentences: DataFrame) -> DataFrame:
         .count()
     )
     rules = counts.groupBy("clue").agg(F.max(F.struct("count", "tag")).alias("best"), F.sum("count").alias("seen"))
-    reliability = F.col("best.count") / (F.col("seen") + _DOUBT)
-    is_default = F.col("clue") == str(_CLUES.index(()))
-    return rules.where(is_default | (F.col("seen") >= _MIN_SIGHTINGS)).select("clue", "best.tag", reliability.alias("reliability"))
+    doubt = F.when(F.col("clue").startswith(f"{_CLUES.index(('word',))} "), _DOUBT_OF_WORD).otherwise(_DOUBT)
+    return rules.select("clue", "best.tag", (F.col("best.count") / (F.col("seen") + doubt)).alias("reliability"))
 
 
 def predict_tags(rows: DataFrame, column: str, rules: DataFrame, output: str) -> DataFrame:

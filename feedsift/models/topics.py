@@ -1,17 +1,14 @@
-"""Topics beyond the keyword rules: learning the two known ones, and discovering new ones."""
+"""Learning the keyword topics from the words around the keywords."""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedsift.functions.text import words
 from feedsift.functions.topics import DEFAULT_TOPICS, GENERAL, MILITARY, contains_any
 from feedsift.models.classifier import Trained, role, train_and_reload
-from feedsift.sources.scratch import materialize, materialize_counted, write_and_read
+from feedsift.sources.scratch import materialize, write_and_read
 
 _SCORE_BINS = 1000
 

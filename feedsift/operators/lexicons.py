@@ -11,6 +11,7 @@ from feedsift.operators.emoji import EmojiNamer
 from feedsift.operators.language import LanguageDetector, StopWordFilter
 from feedsift.operators.lemmas import Lemmatizer, Tagger
 from feedsift.operators.spelling import Speller
+from feedsift.sources.lexicon_files import builtin_emoji_names, builtin_stop_words
 from feedsift.sources.tables import read_table
 
 _TABLE_NAMES = ("stop_words", "emoji_names", "spell_terms", "spell_index", "pos_lexicon", "lemma_lexicon")
@@ -23,7 +24,7 @@ class Lexicons:
     tables of the steps that it runs, and `spell_index` is always optional.
     """
 
-    def __init__(self, load: Callable[[str], DataFrame] | None = None, **tables: DataFrame) -> None:
+    def __init__(self, load: Callable[[str], DataFrame | None] | None = None, **tables: DataFrame) -> None:
         if unknown := sorted(set(tables) - set(_TABLE_NAMES)):
             raise ValueError(f"Unknown lexicon tables {unknown}; expected some of {list(_TABLE_NAMES)}.")
         self._load = load
@@ -33,12 +34,19 @@ class Lexicons:
     def from_folder(cls, spark: SparkSession, data_dir: str, **replacements: DataFrame) -> Lexicons:
         return cls(lambda name: read_table(spark, data_dir, name), **replacements)
 
+    @classmethod
+    def builtin(cls, spark: SparkSession, **tables: DataFrame) -> Lexicons:
+        """Built-in stop words and emoji names. Spelling and lemmas need their `tables`."""
+        makers = {"stop_words": builtin_stop_words, "emoji_names": builtin_emoji_names}
+        return cls(lambda name: makers[name](spark) if name in makers else None, **tables)
+
     def table(self, name: str) -> DataFrame:
-        if name in self._tables:
-            return self._tables[name]
-        if self._load is None:
-            raise ValueError(f"This step needs the lexicon table '{name}'.")
-        return self._load(name)
+        if name not in self._tables:
+            loaded = self._load(name) if self._load else None
+            if loaded is None:
+                raise ValueError(f"This step needs the lexicon table '{name}'.")
+            self._tables[name] = loaded
+        return self._tables[name]
 
     @cached_property
     def detector(self) -> LanguageDetector:

@@ -43,19 +43,8 @@ def spell_index(spell_terms: DataFrame) -> DataFrame:
     return variants.select("variant", "term", deletes.alias("deletes"), "term_count").distinct()
 
 
-def _doubts(words: Column, listed: Column) -> Column:
-    """Two slots per word: the word, if unlisted; and it with the next one, if either is unlisted."""
-
-    def slots(word: Column, at: Column) -> Column:
-        unlisted = F.get(listed, at).isNull()
-        pair = F.concat(word, F.lit(" "), F.get(words, at + 1))
-        return F.array(F.when(unlisted, word), F.when(unlisted | F.get(listed, at + 1).isNull(), pair))
-
-    return F.flatten(F.transform(words, slots))
-
-
 def _repaired(words: Column, doubts: Column, repairs: Column) -> Column:
-    """Rebuild a text from the `(text, cost)` repairs found for its `_doubts`."""
+    """Rebuild a text from the `(text, cost)` repairs found for its doubts."""
 
     def cost(at: Column) -> Column:
         unrepaired = F.when(F.get(doubts, at * 2).isNull(), 0).otherwise(_UNMATCHED_COST)
@@ -143,6 +132,21 @@ class Speller:
         split = F.max_by(F.concat_ws(" ", "head", "tail"), F.struct(likelihood, -cut))
         return halves.groupBy("word").agg(split.alias("split"))
 
+    def _word_key(self, all_words: Column, at: Column) -> Column:
+        """What the repair of the unlisted word at a position depends on."""
+        return F.get(all_words, at)
+
+    def _doubts(self, words: Column, listed: Column) -> Column:
+        """Two slots per word: the word, if unlisted; and it with the next one, if either is unlisted."""
+
+        def slots(word: Column, at: Column) -> Column:
+            unlisted = F.get(listed, at).isNull()
+            pair = F.concat(word, F.lit(" "), F.get(words, at + 1))
+            either_unlisted = unlisted | F.get(listed, at + 1).isNull()
+            return F.array(F.when(unlisted, self._word_key(words, at)), F.when(either_unlisted, pair))
+
+        return F.flatten(F.transform(words, slots))
+
     def _repairs(self, doubts: DataFrame) -> DataFrame:
         """The cheapest `(text, cost)` for each doubtful word or pair of words that has a repair."""
         cores = doubts.sparkSession.sparkContext.defaultParallelism
@@ -168,7 +172,7 @@ class Speller:
         removing a space costs one.
         """
         words = pieces(named(column))
-        rows = self.listed.apply(rows, "_doubts", words, _doubts)
+        rows = self.listed.apply(rows, "_doubts", words, self._doubts)
         rows = lookup_each(rows, "_doubts", self._repairs, "_repairs")
         corrected = let(
             F.struct(words.alias("words"), "_repairs"),

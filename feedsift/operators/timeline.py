@@ -26,6 +26,9 @@ PAGE_KEY = ("feed_id", "page_no")
 
 _HTTP_OK = 200
 
+# The public hashtag timeline of a server, with the number of statuses to ask for.
+_TIMELINE_URL = "https://%s/api/v1/timelines/tag/%s?limit=50"
+
 
 def decode_rows(page_log: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """Add to each row of the log what its body holds. Unused columns are never computed.
@@ -169,3 +172,36 @@ def feed_states(page_log: DataFrame, feeds: DataFrame) -> DataFrame:
         "next_max_id",
         state.alias("state"),
     )
+
+
+def next_requests(page_log: DataFrame, feeds: DataFrame) -> DataFrame:
+    """The request to make next for each listed feed that can still gather posts.
+
+    Gives the `page_no` to log it under, its `url`, and the `posts_wanted`. Failed requests are made
+    again. A feed is done once it is full, has met an empty page, or was given no cursor.
+    """
+    good_page = F.when(F.col("outcome") == OK, F.struct("page_no", "next_max_id"))
+    logged = (
+        distinct_pages(page_log, "outcome", "n_kept", "next_max_id")
+        .groupBy("feed_id")
+        .agg(
+            F.max("page_no").alias("last_no"),
+            F.sum("n_kept").alias("gathered"),
+            F.bool_or(F.col("outcome") == EMPTY).alias("exhausted"),
+            F.max(good_page).alias("last_good"),
+        )
+    )
+    cursor = F.col("last_good.next_max_id")
+    first_page = F.format_string(_TIMELINE_URL, "instance", F.url_encode("hashtag"))
+    wanted = effective_quota() - F.zeroifnull("gathered")
+    can_go_on = ~F.col("exhausted").eqNullSafe(True) & (F.col("last_good").isNull() | (cursor != ""))
+    return (
+        feeds.join(logged, "feed_id", "left")
+        .where(can_go_on & (wanted > 0))
+        .select(
+            "feed_id",
+            F.zeroifnull(F.col("last_no").cast("long") + 1).alias("page_no"),
+            F.concat_ws("&max_id=", first_page, F.url_encode(cursor)).alias("url"),
+            wanted.alias("posts_wanted"),
+        )
+    )

@@ -93,6 +93,11 @@ def page_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.feed_states(*_pages_and_feeds(spark, data_dir))
 
 
+def timeline_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work list for a fetcher: the next timeline request of every unfinished feed."""
+    return timeline.next_requests(*_pages_and_feeds(spark, data_dir))
+
+
 def collect_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the collector: write each feed's posts as CSV, and return them."""
     return collect_to_csv(*_pages_and_feeds(spark, data_dir), new_folder(spark, "collected"))

@@ -82,6 +82,18 @@ FEED_STATES = f"""
         UNION SELECT feed_id, quota FROM pages)
     LEFT JOIN last_pages USING (feed_id) LEFT JOIN stops USING (feed_id)"""
 
+NEXT_REQUESTS = f"""
+    WITH {PAGES},
+    last_pages AS (FROM counted_pages QUALIFY page_no = max(page_no) OVER (PARTITION BY feed_id)),
+    last_good AS (FROM pages WHERE outcome = 'ok' QUALIFY page_no = max(page_no) OVER (PARTITION BY feed_id))
+    SELECT feed_id, coalesce(p.page_no::BIGINT + 1, 0) AS page_no,
+        concat('https://', f.instance, '/api/v1/timelines/tag/', url_encode(f.hashtag), '?limit=50',
+            '&max_id=' || url_encode(g.next_max_id)) AS url,
+        coalesce(f.quota, 2000) - coalesce(running_count, 0) AS posts_wanted
+    FROM feeds f LEFT JOIN last_pages p USING (feed_id) LEFT JOIN last_good g USING (feed_id)
+    WHERE posts_wanted > 0 AND (g.page_no IS NULL OR g.next_max_id <> '')
+        AND feed_id NOT IN (SELECT feed_id FROM pages WHERE outcome = 'empty')"""
+
 COLLECTED_POSTS = f"WITH {COLLECTED} SELECT feed_id, page_no, pos, {POST} FROM collected"
 
 FIRST_POSTS = f"""

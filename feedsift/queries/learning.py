@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedsift.models import language, stance, tagger, topics
+from feedsift.functions.topics import GENERAL
+from feedsift.models import language, stance, tagger, themes, topics
+from feedsift.models.context_spelling import ContextSpeller
+from feedsift.operators.cleaning import CHARACTER_STEPS
 from feedsift.operators.lexicons import Lexicons
 from feedsift.operators.stance import with_recorded_stance
-from feedsift.plans.refine import USUAL_OPTIONS, refine
-from feedsift.sources.scratch import new_folder, write_and_read
+from feedsift.plans.refine import USUAL_OPTIONS, RefineOptions, refine
+from feedsift.sources.scratch import materialize, new_folder, write_and_read
 from feedsift.sources.tables import read_spread, read_table
 
 
-def _refined(spark: SparkSession, data_dir: str) -> DataFrame:
-    return refine(read_spread(spark, data_dir, "posts"), USUAL_OPTIONS, Lexicons.from_folder(spark, data_dir))
+def _refined(spark: SparkSession, data_dir: str, options: RefineOptions = USUAL_OPTIONS) -> DataFrame:
+    return refine(read_spread(spark, data_dir, "posts"), options, Lexicons.from_folder(spark, data_dir))
 
 
 def language_profile_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +47,16 @@ def learn_stance(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the two keyword topics from the surrounding words, and score every refined post."""
     return topics.learn_topic(_refined(spark, data_dir), new_folder(spark, "topic-model")).predictions
+
+
+def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find themes among the posts that no keyword matches, with top words as candidates for new rules."""
+    return themes.discover_themes(_refined(spark, data_dir).where(F.col("subject_tag") == GENERAL))
+
+
+def fix_spelling_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each English post, cleaned, and corrected by a model of word pairs learned from those posts."""
+    refined = _refined(spark, data_dir, RefineOptions(steps=CHARACTER_STEPS))
+    cleaned = materialize(refined.select("seq", F.col("final_text").alias("text")))
+    speller = ContextSpeller(read_table(spark, data_dir, "spell_terms"), cleaned)
+    return speller.correct(cleaned.withColumn("corrected", F.col("text")), "corrected")
