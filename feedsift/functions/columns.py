@@ -30,3 +30,10 @@ def digest(text: Column) -> Column:
 def quotient(number: Column, divisor: int) -> Column:
     """Integer division rounded down, exact for every bigint."""
     return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
+
+
+def shifted(words: Column, by: int = 1) -> Column:
+    """An array of strings moved `by` places to the right. Zipped with itself, it pairs neighbours."""
+    if by < 0:
+        return F.slice(words, 1 - by, F.size(words))
+    return F.concat(F.array_repeat(F.lit(None).cast("string"), by), words)

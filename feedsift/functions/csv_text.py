@@ -21,7 +21,7 @@ _CLOSED_CELL = rf'(?:"{_TO_CLOSING_QUOTE}"|(?!"))[^,\n]*+'
 
 
 def without_byte_order_mark(text: Column) -> Column:
-    return F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def split_records(text: Column) -> Column:

@@ -48,16 +48,32 @@ def _distance_by_leading_swap(a: Column, b: Column) -> Column:
     return let(tails, lambda pair: from_difference(pair[0], pair[1]))
 
 
-def near_distance(a: Column, b: Column) -> Column:
+def letter_set(text: Column) -> Column:
+    """The characters of a text as bits of a number. Some characters share a bit."""
+
+    def with_bit(bits: Column, character: Column) -> Column:
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(character) % 63))
+
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), with_bit)
+
+
+def unshared_letters(a: Column, b: Column) -> Column:
+    """For two `letter_set`s, a lower bound on the insertions, deletions and replacements between them."""
+    return F.greatest(F.bit_count(a), F.bit_count(b)) - F.bit_count(a.bitwiseAND(b))
+
+
+def near_distance(a: Column, b: Column, other_edits: Column) -> Column:
     """The Damerau-Levenshtein distance if it is at most two, else null.
 
-    Spark's `levenshtein` charges two for a swap of neighbours, so it can be up to twice too high.
-    With at most two edits, a swap is either the first or the last of them; both are tried.
+    Spark's `levenshtein` charges two for a swap of neighbours. With at most two edits, a swap is the
+    first or the last of them, and both are tried. That is skipped where `other_edits`, a lower bound
+    on the edits that are not swaps, shows that a swap cannot help.
     """
 
     def with_swaps(plain: Column) -> Column:
         both_ways = F.array(F.array(a, b), F.array(F.reverse(a), F.reverse(b)))
         swapped = F.array_min(F.transform(both_ways, lambda pair: _distance_by_leading_swap(pair[0], pair[1])))
-        return F.when(plain > 1, F.least(swapped, F.when(plain == MAX_DISTANCE, plain))).when(plain >= 0, plain)
+        swap_may_help = plain.between(other_edits + 2, 2 * MAX_DISTANCE - other_edits)
+        return F.least(F.when(swap_may_help, swapped), F.when(plain.between(0, MAX_DISTANCE), plain))
 
     return let(F.levenshtein(a, b, 2 * MAX_DISTANCE), with_swaps)

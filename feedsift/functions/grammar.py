@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedsift.functions.columns import let
 from feedsift.functions.text import SPACE, WORD, WORD_BEHIND
 
 _WORD_END = rf"(?!['-]?[{WORD}])"
@@ -23,6 +22,8 @@ _CONTEXT_RULES = ((("TO", "MD"), "NN", "VB"), (("DT", "PRP$"), "VB", "NN"))
 
 # Word classes by a tag's first letter; everything else is a noun.
 _WORD_CLASSES = {"J": "a", "V": "v", "R": "r"}
+_NOUN = "n"
+POS_CLASSES = (*_WORD_CLASSES.values(), _NOUN)
 
 
 def tokens(text: Column) -> Column:
@@ -40,17 +41,16 @@ def guess_tag(lowered: Column) -> Column:
     )
 
 
-def tags_in_context(base_tags: Column) -> Column:
-    """Correct each tag of an array by the uncorrected tag before it."""
+def doubted_after(tag: Column) -> Column:
+    """The tag that is unlikely right after `tag`, or null."""
+    return F.coalesce(*(F.when(tag.isin(*before), doubted) for before, doubted, _ in _CONTEXT_RULES))
 
-    def corrected(tags: Column, tag: Column, index: Column) -> Column:
-        previous = F.get(tags, index - 1)
-        rules = [F.when((tag == old) & previous.isin(*before), new) for before, old, new in _CONTEXT_RULES]
-        return F.coalesce(*rules, tag)
 
-    return let(base_tags, lambda tags: F.transform(tags, lambda tag, index: corrected(tags, tag, index)))
+def tag_when_doubted(tag: Column) -> Column:
+    """What a tag becomes where `doubted_after` speaks against it; null if that never happens."""
+    return F.coalesce(*(F.when(tag == doubted, corrected) for _, doubted, corrected in _CONTEXT_RULES))
 
 
 def pos_class(tag: Column) -> Column:
     """The word class used for lemmas: 'a' (adjective), 'v' (verb), 'r' (adverb) or 'n' (noun)."""
-    return F.coalesce(*(F.when(tag.startswith(first), name) for first, name in _WORD_CLASSES.items()), F.lit("n"))
+    return F.coalesce(*(F.when(tag.startswith(first), name) for first, name in _WORD_CLASSES.items()), F.lit(_NOUN))

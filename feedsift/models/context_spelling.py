@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.functions.text import words
@@ -21,7 +21,7 @@ _EDIT_CHANCE = 1e-3
 # A word's successors are smoothed by this many imagined uses that follow overall frequency.
 _IMAGINED_USES = 50.0
 
-_SEPARATOR = "\t"
+_CONTEXT = ("before", "word", "after")
 
 
 class ContextSpeller(Speller):
@@ -47,22 +47,14 @@ class ContextSpeller(Speller):
         frequency = ((in_corpus + in_dictionary) / 2).alias("frequency")
         self._words = LookupTable(uses.join(spell_terms, "term", "full").select("term", "uses", frequency))
 
-    def _word_key(self, all_words: Column, at: Column) -> Column:
-        around = (F.coalesce(F.get(all_words, at + step), F.lit("")) for step in (0, -1, 1))
-        return F.concat_ws(_SEPARATOR, *around)
-
-    def _repairs(self, doubts: DataFrame) -> DataFrame:
-        parts = F.split("key", _SEPARATOR)
-        keys = materialize(doubts.distinct().select("key", *(F.get(parts, at) for at in range(3))).toDF("key", "word", "before", "after"))
-        without_context = super()._repairs(keys.select(F.col("word").alias("key"))).toDF("word", "value")
-        repaired = materialize(lookup(keys, without_context, "word", "inner"))
-        is_replacement = F.col("before").isNotNull() & ~F.col("value.text").contains(" ")
-        chosen = self._likeliest(repaired.where(is_replacement).drop("value"))
-        value = F.col("value").withField("text", F.coalesce("term", "value.text"))
-        return repaired.join(chosen, "key", "left").select("key", value.alias("value"))
+    def _options(self, doubts: DataFrame) -> DataFrame:
+        options = materialize(super()._options(doubts))
+        replacements = options.where(F.col("before").isNotNull() & ~F.col("text").contains(" "))
+        chosen = self._likeliest(replacements.select(*_CONTEXT).distinct())
+        return lookup(options, chosen, _CONTEXT).withColumn("text", F.coalesce("term", "text"))
 
     def _likeliest(self, contexts: DataFrame) -> DataFrame:
-        """The best `term` for each `key`, a `word` between the words `before` and `after`."""
+        """The best `term` for each `word` between the words `before` and `after`."""
         near = self.candidates(contexts.select("word").distinct()).select("word", "term", "distance").distinct()
         near = self._words.join_to(near, "term")
         options = lookup(contexts, near, "word", "inner")
@@ -75,4 +67,4 @@ class ContextSpeller(Speller):
         goes_on = F.zeroifnull("seen_after") + _IMAGINED_USES * F.col("after_frequency")
         leads_on = F.coalesce(goes_on / (F.zeroifnull("uses") + _IMAGINED_USES), F.lit(1.0))
         score = F.log(leads_here * leads_on) + F.col("distance") * math.log(_EDIT_CHANCE)
-        return options.groupBy("key").agg(F.min(F.struct(-score, "term"))["term"].alias("term"))
+        return options.groupBy(*_CONTEXT).agg(F.min(F.struct(-score, "term"))["term"].alias("term"))

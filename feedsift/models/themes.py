@@ -118,7 +118,7 @@ def discover_themes(
     vocabulary, size = materialize_counted(top_rows(common, [], [F.desc("frequency"), F.asc("word")], vocabulary_size, "number"))
 
     numbering = Lexicon(vocabulary.select("word", "number").toDF("key", "value"))
-    numbered = numbering.apply(texts, "numbers", F.col("words"), lambda _, numbers: F.array_compact(numbers))
+    numbered = numbering.map(texts, "numbers", F.col("words")).withColumn("numbers", F.array_compact("numbers"))
     posts = materialize(numbered.select("numbers", "copies")).where(F.size("numbers") > 0)
     if not size:
         return _telling_words(posts.withColumn("theme", F.lit(1)), vocabulary, n_words)

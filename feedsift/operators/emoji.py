@@ -31,11 +31,19 @@ def _covering_ranges(characters: Iterable[str]) -> str:
 
 def _segment_pattern(emoji: list[str]) -> str:
     """A pattern that cuts any text into emoji-free runs, listed sequences and single characters."""
-    branches = [f"[^{_covering_ranges(entry[0] for entry in emoji)}]++"] if emoji else []
     sequences = sorted((entry for entry in emoji if len(entry) > 1), key=lambda entry: (entry[0], -len(entry)))
-    for first, group in groupby(sequences, key=lambda entry: entry[0]):
-        branches.append(f"{_literal(first)}(?:{'|'.join(_literal(entry[1:]) for entry in group)})")
-    return "|".join([*branches, "(?s:.)"])
+    branches = [
+        f"{_literal(first)}(?:{'|'.join(_literal(entry[1:]) for entry in group)})"
+        for first, group in groupby(sequences, key=lambda entry: entry[0])
+    ]
+    if not emoji:
+        return "(?s:.+)"
+    free = f"[^{_covering_ranges(entry[0] for entry in emoji)}]++"
+    # Keycaps start with a digit or '#'. Those are common, so they end a run only if a keycap follows.
+    if keycaps := [entry for entry in sequences if entry[0].isascii() and entry[0] not in emoji]:
+        firsts, seconds = (_covering_ranges(entry[at] for entry in keycaps) for at in (0, 1))
+        free = f"(?:{free}|[{firsts}](?![{seconds}]))++"
+    return "|".join([free, *branches, "(?s:.)"])
 
 
 class EmojiNamer:
@@ -47,28 +55,23 @@ class EmojiNamer:
 
     def convert(self, rows: DataFrame, column: str) -> DataFrame:
         """Replace each listed emoji in `column` with `:name:`."""
-
-        def rejoin(segments: Column, names: Column) -> Column:
-            colon = F.lit(":")
-            return F.array_join(
-                F.zip_with(segments, names, lambda segment, name: F.coalesce(F.concat(colon, name, colon), segment)), ""
-            )
-
-        return self._segmented(rows, column, column, rejoin)
+        colon = F.lit(":")
+        rows = self._each_segment(rows, column, column, lambda text, name: F.coalesce(F.concat(colon, name, colon), text))
+        return rows.withColumn(column, F.array_join(named(column), ""))
 
     def with_names(self, rows: DataFrame, column: str, output: str) -> DataFrame:
         """Add the array of the names of the emoji in `column`, in order and with repeats."""
-        return self._segmented(rows, column, output, lambda _, names: F.array_compact(names))
+        return self._each_segment(rows, column, output, lambda _, name: name).withColumn(output, F.array_compact(output))
 
-    def _segmented(
-        self, rows: DataFrame, column: str, output: str, combine: Callable[[Column, Column], Column]
+    def _each_segment(
+        self, rows: DataFrame, column: str, output: str, each: Callable[[Column, Column], Column]
     ) -> DataFrame:
         if self._names.inline is None:
             rows, pattern = self._with_own_pattern(rows, column), F.col("_pattern")
         else:
             pattern = F.lit(_segment_pattern(list(self._names.inline)))
         segments = F.regexp_extract_all(named(column), pattern, 0)
-        return self._names.apply(rows, output, segments, combine).drop("_pattern")
+        return self._names.map(rows, output, segments, each).drop("_pattern")
 
     def _with_own_pattern(self, rows: DataFrame, column: str) -> DataFrame:
         """For a table too large for one pattern, give each row a pattern of just the entries in it."""

@@ -14,11 +14,11 @@ ENGLISH = "en"
 UNDETECTED = "unknown"
 
 
-def _best_language(_: Column, evidence: Column) -> Column:
+def _best_language(evidence: Column) -> Column:
     def best(votes: Column) -> Column:
         def deficit(lang: Column) -> Column:
             own = F.filter(votes, lambda vote: vote["lang"] == lang)["weight"]
-            return F.aggregate(own, F.lit(0).cast("long"), lambda total, weight: total - weight)
+            return -F.aggregate(own, F.lit(0).cast("long"), lambda total, weight: total + weight)
 
         # The lowest negated score, then the lowest code.
         ranked = F.transform(
@@ -36,12 +36,14 @@ class LanguageDetector:
     """
 
     def __init__(self, stop_words: DataFrame) -> None:
-        entries = stop_words.select(F.col("word").alias("key"), F.struct("lang", "weight").alias("value"))
+        vote = F.struct("lang", F.col("weight").cast("long").alias("weight"))
+        entries = stop_words.select(F.col("word").alias("key"), vote.alias("value"))
         self._evidence = Lexicon(entries, many=True)
 
     def detect(self, rows: DataFrame, column: str, output: str = "lang", score: str | None = None) -> DataFrame:
         """Add the language of `column`, or 'unknown'; and its summed weight, if `score` names a column."""
-        rows = self._evidence.apply(rows, "_best", letter_runs(coerce_text(named(column))), _best_language)
+        rows = self._evidence.map(rows, "_best", letter_runs(coerce_text(named(column))))
+        rows = rows.withColumn("_best", _best_language(F.col("_best")))
         results = {output: F.coalesce("_best.lang", F.lit(UNDETECTED))}
         if score:
             results[score] = F.zeroifnull(-F.col("_best.deficit"))
@@ -64,8 +66,7 @@ class StopWordFilter:
 
     def remove(self, rows: DataFrame, column: str) -> DataFrame:
         """Rejoin the other words of `column` with single spaces. Attached punctuation protects a word."""
-
-        def rejoin(words: Column, is_stop: Column) -> Column:
-            return F.array_join(F.zip_with(words, is_stop, lambda word, stop: F.when(stop.isNull(), word)), " ")
-
-        return self._listed.apply(rows, column, pieces(named(column)), rejoin, key=F.lower)
+        rows = self._listed.map(
+            rows, column, pieces(named(column)), lambda word, listed: F.when(listed.isNull(), word), key=F.lower
+        )
+        return rows.withColumn(column, F.array_join(named(column), " "))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.functions.columns import named
-from feedsift.functions.grammar import guess_tag, pos_class, tags_in_context, tokens
+from feedsift.functions.columns import named, shifted
+from feedsift.functions.grammar import POS_CLASSES, doubted_after, guess_tag, pos_class, tag_when_doubted, tokens
+from feedsift.operators.joins import LookupTable
 from feedsift.operators.lexicon import Lexicon
 
 # Regular inflections per word class, as 'ending of the form>ending of the base'.
@@ -18,66 +19,96 @@ INFLECTIONS = {
 
 
 class Tagger:
-    """Tags tokens by a table with the columns `word` and `tag`, then by shape, then by context."""
+    """Tags tokens by a table with the columns `word` and `tag`, else by shape, and then by context."""
 
     def __init__(self, pos_lexicon: DataFrame) -> None:
-        self._tags = Lexicon(pos_lexicon.select(F.col("word").alias("key"), F.col("tag").alias("value")))
-
-    def tag(self, rows: DataFrame, column: str, output: str) -> DataFrame:
-        """Add the tokens of `column` as an array of `(token, tag)`."""
-
-        def tagged(words: Column, listed: Column) -> Column:
-            base = F.zip_with(words, listed, lambda word, tag: F.coalesce(tag, guess_tag(F.lower(word))))
-            return F.zip_with(
-                words, tags_in_context(base), lambda word, tag: F.struct(word.alias("token"), tag.alias("tag"))
-            )
-
-        return self._tags.apply(rows, output, tokens(named(column)), tagged, key=F.lower)
+        self._listed = LookupTable(pos_lexicon.select("word", "tag"))
+
+    def tag(self, rows: DataFrame, column: str) -> DataFrame:
+        """One row for each token of `column`, with `pos`, `token` and `tag` in place of that column."""
+        kept = [named(name) for name in rows.columns if name != column]
+        pairs = F.arrays_zip(F.col("token"), shifted(F.col("token")).alias("previous"))
+        token_rows = (
+            rows.select(*kept, tokens(named(column)).alias("token"))
+            .select(*kept, F.posexplode(pairs).alias("pos", "_pair"))
+            .where(F.col("_pair.token").isNotNull())
+            .withColumns({"_word": F.lower("_pair.token"), "_previous": F.lower("_pair.previous")})
+        )
+        for word in ("_word", "_previous"):
+            token_rows = self._listed.join_to(token_rows, word, names=[word, f"{word}_tag"])
+        base = F.col("_base")
+        tag = F.when(doubted_after(F.col("_previous_tag")) == base, tag_when_doubted(base)).otherwise(base)
+        token_rows = token_rows.withColumn("_base", F.coalesce("_word_tag", guess_tag(F.col("_word"))))
+        return token_rows.select(*kept, "pos", "_pair.token", tag.alias("tag"))
 
 
-def lemma_forms(lemma_lexicon: DataFrame) -> DataFrame:
-    """Every `(pos_class, form)` whose `lemma` differs from it.
+def _forms(lemma_lexicon: DataFrame) -> DataFrame:
+    """Every form of every listed word, as `word`, `pos_class` and a `candidate` lemma.
 
-    The inflection rules run backwards over the lexicon's base forms, once, so that a token costs
-    one lookup instead of one per rule. Listed irregular forms beat regular ones; then the shortest
-    lemma wins, then the first in order.
+    The lowest candidate wins: an irregular one, then the shortest, then the first in order.
     """
-    word = F.col("word")
+    word, is_base = F.col("word"), F.col("lemma").isNull()
     rules = F.create_map(*(F.lit(part) for item in INFLECTIONS.items() for part in item))
-    own_rules = F.concat_ws(" ", F.lit(">"), F.when(F.col("lemma").isNull(), rules[F.col("pos_class")]))
+    own_rules = F.concat_ws(" ", F.lit(">"), F.when(is_base, rules[F.col("pos_class")]))
     ending, base_ending = F.substring_index("rule", ">", 1), F.substring_index("rule", ">", -1)
-    lemma = F.coalesce("lemma", word)
-    preference = F.struct(F.col("lemma").isNull(), F.length(lemma), lemma.alias("lemma"))
+    form, lemma = F.concat(F.left(word, F.length(word) - F.length(base_ending)), ending), F.coalesce("lemma", word)
     return (
         lemma_lexicon.withColumn("rule", F.explode(F.split(own_rules, " ")))
         .where(word.endswith(base_ending))
-        .groupBy("pos_class", F.concat(F.left(word, F.length(word) - F.length(base_ending)), ending).alias("form"))
-        .agg(F.min(preference)["lemma"].alias("lemma"))
-        .where(F.col("form") != F.col("lemma"))
+        .select(form, "pos_class", F.struct(is_base, F.length(lemma), lemma.alias("lemma")))
+        .toDF("word", "pos_class", "candidate")
+    )
+
+
+def _word_lemmas(pos_lexicon: DataFrame, lemma_lexicon: DataFrame) -> DataFrame:
+    """Lexicon entries for every word that has another lemma or changes that of the next word.
+
+    A value holds the usual `lemma`; the `other` one, used if the word before `doubts` its `tag`.
+    """
+
+    def best(word_class: str) -> Column:
+        candidates = F.when(F.col("pos_class") == word_class, F.col("candidate"))
+        return F.coalesce(F.min(candidates)["lemma"], "word")
+
+    by_class = F.create_map(*(part for name in POS_CLASSES for part in (F.lit(name), best(name))))
+    tag, lemma, other = F.col("tag"), F.col("lemma"), F.col("other")
+    varies = F.coalesce(other != lemma, F.lit(False))
+    value = F.struct("lemma", "doubts", F.when(varies, tag).alias("tag"), F.when(varies, other).alias("other"))
+    return (
+        _forms(lemma_lexicon)
+        .unionByName(pos_lexicon.select("word", "tag"), allowMissingColumns=True)
+        .groupBy("word")
+        .agg(by_class.alias("lemmas"), F.coalesce(F.max("tag"), guess_tag(F.col("word"))).alias("tag"))
+        .withColumns(
+            {
+                "lemma": F.col("lemmas")[pos_class(tag)],
+                "other": F.col("lemmas")[pos_class(F.coalesce(tag_when_doubted(tag), tag))],
+                "doubts": doubted_after(tag),
+            }
+        )
+        .where((lemma != F.col("word")) | varies | F.col("doubts").isNotNull())
+        .select(F.col("word").alias("key"), value.alias("value"))
     )
 
 
 class Lemmatizer:
-    """Replaces words with their lemmas.
+    """Replaces tokens with their lemmas for the word class that `Tagger` gives them.
 
     `lemma_lexicon` has the columns `word`, `pos_class` and `lemma`, which is null for a base form.
+    Tagging and inflection rules are worked out over the lexicons, once, so a token costs one lookup.
     """
 
-    def __init__(self, tagger: Tagger, lemma_lexicon: DataFrame) -> None:
-        self._tagger = tagger
-        forms = lemma_forms(lemma_lexicon)
-        self._lemmas = Lexicon(
-            forms.select(F.concat_ws(" ", "pos_class", "form").alias("key"), F.col("lemma").alias("value"))
-        )
+    def __init__(self, pos_lexicon: DataFrame, lemma_lexicon: DataFrame) -> None:
+        self._words = Lexicon(_word_lemmas(pos_lexicon, lemma_lexicon))
 
     def lemmatize(self, rows: DataFrame, column: str) -> DataFrame:
-        """Rewrite the lower-cased `column` as the lemmas of its tokens, joined with spaces."""
+        """Rewrite `column` as the lemmas of its lower-cased tokens, joined with spaces."""
 
-        def key(tagged: Column) -> Column:
-            return F.concat_ws(" ", pos_class(tagged["tag"]), tagged["token"])
+        def rejoin(words: Column, entries: Column) -> Column:
+            def lemma(entry: Column, at: Column) -> Column:
+                doubted = entry["tag"] == F.get(entries, at - 1)["doubts"]
+                return F.when(entry.isNull(), F.get(words, at)).when(doubted, entry["other"]).otherwise(entry["lemma"])
 
-        def rejoin(tagged: Column, lemmas: Column) -> Column:
-            return F.array_join(F.zip_with(lemmas, tagged["token"], lambda lemma, token: F.coalesce(lemma, token)), " ")
+            return F.array_join(F.transform(entries, lemma), " ")
 
-        rows = self._tagger.tag(rows, column, "_tagged")
-        return self._lemmas.apply(rows, column, F.col("_tagged"), rejoin, key=key).drop("_tagged")
+        return self._words.apply(rows, column, tokens(F.lower(named(column))), rejoin)

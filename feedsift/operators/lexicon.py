@@ -5,14 +5,16 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedsift.functions.columns import let
-from feedsift.operators.joins import lookup_each
+from feedsift.operators.joins import lookup
 from feedsift.settings import INLINE_ENTRIES
+from feedsift.sources.scratch import ROW_ID, materialize_with_ids
 
 _MAX_ENTRY_BYTES = 512
 _ENTRIES_PER_BUCKET = 3
@@ -22,18 +24,27 @@ def _fetch_if_small(entries: DataFrame) -> list[dict] | None:
     """The entries, unless there are more than `INLINE_ENTRIES` or one of them is too long."""
     limit = INLINE_ENTRIES.of(entries.sparkSession)
     entry = F.to_json(F.struct("key", "value"))
-    fetched = [row[0] for row in entries.select(F.when(F.octet_length(entry) <= _MAX_ENTRY_BYTES, entry)).take(limit + 1)]
+    bounded = entries.select(F.when(F.octet_length(entry) <= _MAX_ENTRY_BYTES, entry))
+    fetched = [row[0] for row in bounded.take(limit + 1)]
     return None if len(fetched) > limit or None in fetched else json.loads(f"[{','.join(fetched)}]")
 
 
+def _in_place(hits: Column, size: Column) -> Column:
+    """An array of `size` nulls with the values of the sorted `(at, value)` hits filled in."""
+
+    def gap(after_hit: Column, until: Column) -> Column:
+        return F.array_repeat(F.lit(None), until - F.zeroifnull(F.get(hits, after_hit)["at"] + 1))
+
+    runs = F.transform(hits, lambda hit, n: F.concat(gap(n - 1, hit["at"]), F.array(hit["value"])))
+    return F.concat(F.flatten(runs), gap(F.size(hits) - 1, size))
+
+
 class Lexicon:
     """A table of non-null `(key, value)` rows with string keys.
 
     A lexicon of checked, small size becomes a constant of the plan. Texts are then processed where
-    they lie, without exploding them into words or shuffling them. Spark scans a map from its
-    start, so the constant is an array of tiny maps indexed by the key's checksum.
-
-    A larger lexicon gives the same results through a join.
+    they lie, without exploding them into words or shuffling them. A larger lexicon gives the same
+    results through a join.
 
     Keys must be unique, unless `many` is set; then a key's value is the array of all its values.
     """
@@ -48,39 +59,57 @@ class Lexicon:
                 grouped.setdefault(entry["key"], []).append(entry["value"])
             self.inline = {key: values if many else values[0] for key, values in grouped.items()}
 
-    def _probe(self, key: Column) -> Column:
-        buckets: list[dict] = [{} for _ in range(len(self.inline) // _ENTRIES_PER_BUCKET + 1)]
-        for word, value in self.inline.items():
-            buckets[zlib.crc32(word.encode()) % len(buckets)][word] = value
-        schema = T.ArrayType(T.MapType(T.StringType(), self.table.schema["value"].dataType))
-        constant = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), schema)
-        return F.get(constant, (F.crc32(key.cast("binary")) % len(buckets)).cast("int"))[key]
-
-    def apply(
+    def map(
         self,
         rows: DataFrame,
         output: str,
         items: Column,
-        combine: Callable[[Column, Column], Column],
-        key: Callable[[Column], Column] | None = None,
+        each: Callable[[Column, Column], Column] = lambda _, value: value,
+        key: Callable[[Column], Column] = lambda item: item,
     ) -> DataFrame:
-        """Set `output` to `combine(items, values)`.
+        """Set `output` to the array of `each(item, value)` for the array `items`.
 
-        `values` is as long as the array `items`. It holds the value listed for each item, or for
-        `key(item)` if that is given, and null where there is none.
+        The value is the one listed for `key(item)`, or null. `each` should use it only once.
         """
+        if self.inline is not None:
+            return rows.withColumn(output, F.transform(items, lambda item: each(item, self._probe(key(item)))))
+        results = F.zip_with("_items", "_values", lambda item, value: each(item, value))
+        return self._joined(rows, items, key).withColumn(output, results).drop("_items", "_values")
 
-        def keys(of: Column) -> Column:
-            return F.transform(of, lambda item: key(item)) if key else of
-
+    def apply(
+        self, rows: DataFrame, output: str, items: Column, combine: Callable[[Column, Column], Column]
+    ) -> DataFrame:
+        """Set `output` to `combine(items, values)`, for results that depend on an item's neighbours."""
         if self.inline is not None:
 
-            def result(bound: Column) -> Column:
-                return let(F.transform(keys(bound), lambda word: self._probe(word)), lambda found: combine(bound, found))
+            def combined(bound: Column) -> Column:
+                return let(F.transform(bound, lambda item: self._probe(item)), lambda found: combine(bound, found))
 
-            return rows.withColumn(output, let(items, result))
+            return rows.withColumn(output, let(items, combined))
+        result = let(F.col("_values"), lambda found: combine(F.col("_items"), found))
+        return self._joined(rows, items, lambda item: item).withColumn(output, result).drop("_items", "_values")
 
-        rows = rows.withColumn("_items", items).withColumn("_keys", keys(F.col("_items")))
-        rows = lookup_each(rows, "_keys", lambda _: self.table, "_values")
-        combined = let(F.col("_values"), lambda found: combine(F.col("_items"), found))
-        return rows.withColumn(output, combined).drop("_items", "_keys", "_values")
+    @cached_property
+    def _buckets(self) -> tuple[Column, int]:
+        """Spark scans a map from its start, so the constant is many tiny maps, chosen by checksum."""
+        buckets: list[dict] = [{} for _ in range(len(self.inline) // _ENTRIES_PER_BUCKET + 1)]
+        for word, value in self.inline.items():
+            buckets[zlib.crc32(word.encode()) % len(buckets)][word] = value
+        schema = T.ArrayType(T.MapType(T.StringType(), self.table.schema["value"].dataType))
+        return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), schema), len(buckets)
+
+    def _probe(self, key: Column) -> Column:
+        buckets, count = self._buckets
+        return F.get(buckets, (F.crc32(key.cast("binary")) % count).cast("int"))[key]
+
+    def _joined(self, rows: DataFrame, items: Column, key: Callable[[Column], Column]) -> DataFrame:
+        """Add `_items` and their `_values` by a join. Only hits are shuffled back to their row."""
+        rows = materialize_with_ids(rows.withColumn("_items", items))
+        wanted = rows.select(ROW_ID, F.posexplode("_items").alias("at", "item")).withColumn("key", key(F.col("item")))
+        hits = (
+            lookup(wanted, self.table, "key", "inner")
+            .groupBy(ROW_ID)
+            .agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("_hits"))
+        )
+        values = let(F.coalesce("_hits", F.array()), lambda found: _in_place(found, F.size("_items")))
+        return rows.join(hits, ROW_ID, "left").withColumn("_values", values).drop(ROW_ID, "_hits")

@@ -70,4 +70,4 @@ class Lexicons:
 
     @cached_property
     def lemmatizer(self) -> Lemmatizer:
-        return Lemmatizer(self.tagger, self.table("lemma_lexicon"))
+        return Lemmatizer(self.table("pos_lexicon"), self.table("lemma_lexicon"))

@@ -23,6 +23,13 @@ def pinned(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumn(column, F.explode(F.array(named(column))))
 
 
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Redistribute few but costly rows, which adaptive execution would leave to a single task."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *by)
+
+
 def with_running(
     rows: DataFrame,
     by: Sequence[str],
@@ -41,7 +48,8 @@ def with_running(
     measures = [(name, F.sum, value) for name, value in sums.items()]
     measures += [(name, F.max, value) for name, value in maxima.items()]
     keys = [*by, "_block"]
-    rows = rows.withColumn("_block", block)
+    # A nullable join key would put a filter under one reading only, and they could not share a shuffle.
+    rows = rows.withColumn("_block", F.zeroifnull(block))
 
     earlier_blocks = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
@@ -55,13 +63,9 @@ def with_running(
         name: F.zeroifnull(F.sum(value).over(earlier_rows)) + F.zeroifnull(f"_carried_{name}")
         for name, value in sums.items()
     } | {name: F.greatest(F.max(value).over(earlier_rows), f"_carried_{name}") for name, value in maxima.items()}
-    return rows.join(carried, keys).withColumns(results).drop("_block", *(f"_carried_{name}" for name in results))
-
-
-def with_offset(rows: DataFrame, order: Column, size: Column, output: str) -> DataFrame:
-    """Add the sum of `size` over all rows that come earlier in `order`, across the whole table."""
-    ranges = materialize(rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id()))
-    return with_running(ranges, [], order, F.col("_range"), sums={output: size}).drop("_range")
+    # The window needs the rows shuffled by block anyway, so the join adds no shuffle of theirs.
+    joined = rows.join(carried.hint("shuffle_hash"), keys)
+    return joined.withColumns(results).drop("_block", *(f"_carried_{name}" for name in results))
 
 
 def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column], limit: int, place: str) -> DataFrame:
@@ -85,7 +89,9 @@ def first_rows(rows: DataFrame, key: str, limit: int, place: str = "row_no") ->
         raise ValueError(f"The limit must not be negative, got {limit}.")
     if 0 < limit <= BLOCK_ROWS.of(rows.sparkSession):
         return top_rows(rows, [], [named(key)], limit, place).withColumn(place, F.col(place).cast("long"))
-    numbered = with_offset(materialize(rows), named(key), F.lit(1), place).withColumn(place, F.col(place) + 1)
+    ranges = materialize(materialize(rows).repartitionByRange(named(key)).withColumn("_range", F.spark_partition_id()))
+    numbered = with_running(ranges, [], named(key), F.col("_range"), sums={place: F.lit(1)})
+    numbered = numbered.withColumn(place, F.col(place) + 1).drop("_range")
     return numbered.where(F.col(place) <= limit) if limit else numbered
 
 

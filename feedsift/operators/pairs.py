@@ -8,18 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.operators.joins import LookupTable
+from feedsift.operators.ordering import spread
 from feedsift.settings import TILE_SIDE
 from feedsift.sources.scratch import materialize_with
 
 
-def _tiles(sets: DataFrame, side: int, spread: bool) -> DataFrame:
+def _tiles(sets: DataFrame, side: int, any_large: bool) -> DataFrame:
     """Cut the triangle of each set's pairs into tiles of `firsts` by `seconds`."""
 
     def starts(size: Column) -> Column:
         return F.explode(F.sequence(F.lit(1), size, F.lit(side)))
 
     def dealt(rows: DataFrame) -> DataFrame:
-        return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))) if spread else rows
+        return spread(rows) if any_large else rows
 
     strips = sets.withColumn("start", starts(F.size("items")))
     strips = strips.withColumn("items", F.slice("items", F.col("start"), F.size("items")))
@@ -42,7 +43,7 @@ def count_pairs(rows: DataFrame, items: Column, by: Sequence[str] = ()) -> DataF
     )
     side = TILE_SIDE.of(rows.sparkSession)
     pairs = (
-        _tiles(sets.where(F.array_size("items") > 1), side, spread=largest > side)
+        _tiles(sets.where(F.array_size("items") > 1), side, any_large=largest > side)
         .withColumn("a", F.explode("firsts"))
         .withColumn("b", F.explode("seconds"))
         .where(F.col("a") < F.col("b"))

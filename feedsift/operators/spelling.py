@@ -9,16 +9,15 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedsift.functions.columns import let, named
-from feedsift.functions.edits import MAX_DISTANCE, near_distance, without_character
+from feedsift.functions.columns import let, named, shifted
+from feedsift.functions.edits import MAX_DISTANCE, letter_set, near_distance, unshared_letters, without_character
 from feedsift.functions.text import pieces
-from feedsift.operators.joins import LookupTable, lookup_each
-from feedsift.operators.lexicon import Lexicon
-from feedsift.operators.ordering import pinned
-from feedsift.sources.scratch import materialize
+from feedsift.operators.joins import LookupTable, lookup
+from feedsift.operators.ordering import pinned, spread
+from feedsift.sources.scratch import ROW_ID, materialize, materialize_with_ids
 
 PREFIX_LENGTH = 7
 
@@ -28,12 +27,15 @@ _SPACE_COST = 1
 
 def _with_variants(rows: DataFrame, column: str) -> DataFrame:
     """One row per way of deleting up to two characters from the start of `column`, as `variant`."""
-    rows = rows.withColumn("_start", F.substring(column, 1, PREFIX_LENGTH))
-    rows = rows.withColumn("_later", F.explode(F.sequence(F.lit(0), F.length("_start"))))
-    rows = rows.withColumn("_shorter", without_character(F.col("_start"), F.col("_later")))
-    rows = rows.withColumn("_earlier", F.explode(F.sequence(F.lit(0), F.greatest(F.col("_later") - 1, F.lit(0)))))
-    variant = without_character(F.col("_shorter"), F.col("_earlier"))
-    return rows.withColumn("variant", F.coalesce(variant, F.lit(""))).drop("_start", "_later", "_shorter", "_earlier")
+    later, earlier = F.col("_later"), F.col("_earlier")
+    return (
+        rows.withColumn("variant", F.coalesce(F.substring(column, 1, PREFIX_LENGTH), F.lit("")))
+        .withColumn("_later", F.explode(F.sequence(F.lit(0), F.length("variant"))))
+        .withColumn("variant", without_character(F.col("variant"), later))
+        .withColumn("_earlier", F.explode(F.sequence(F.lit(0), F.greatest(later - 1, F.lit(0)))))
+        .withColumn("variant", without_character(F.col("variant"), earlier))
+        .drop("_later", "_earlier")
+    )
 
 
 def spell_index(spell_terms: DataFrame) -> DataFrame:
@@ -43,25 +45,46 @@ def spell_index(spell_terms: DataFrame) -> DataFrame:
     return variants.select("variant", "term", deletes.alias("deletes"), "term_count").distinct()
 
 
-def _repaired(words: Column, doubts: Column, repairs: Column) -> Column:
-    """Rebuild a text from the `(text, cost)` repairs found for its doubts."""
+def _chosen_edits(options: DataFrame) -> DataFrame:
+    """Each row's `_edits`: the `text` for its words from `start` up to `end`, in order.
 
-    def cost(at: Column) -> Column:
-        unrepaired = F.when(F.get(doubts, at * 2).isNull(), 0).otherwise(_UNMATCHED_COST)
-        return F.coalesce(F.get(repairs, at * 2)["cost"], unrepaired)
-
-    def merged(at: Column) -> Column:
-        return F.get(repairs, at * 2 + 1)
-
-    def result(action: Column, at: Column) -> Column:
-        alone = F.coalesce(F.get(repairs, at * 2)["text"], F.get(words, at))
-        return F.when(action == "-", alone).when(action == "M", merged(at)["text"])
-
-    # One mark per word: 'm' if merging it with the next is cheaper. A regex replaces from the left
-    # without overlaps, so it picks the merges ('M') and uses up their second words ('x').
-    marks = F.transform(words, lambda _, at: F.when(merged(at)["cost"] < cost(at) + cost(at + 1), "m").otherwise("-"))
-    actions = F.split(F.regexp_replace(F.array_join(marks, ""), "m.", "Mx"), "")
-    return F.array_join(F.transform(actions, result), " ")
+    `options` are repairs with a `text` and `cost`. Word n has `slot` 2n, and its merge with the
+    next word has slot 2n + 1.
+    """
+    slot, is_merge = F.col("slot"), F.col("slot") % 2 == 1
+    in_text = Window.partitionBy(ROW_ID).orderBy(slot)
+
+    def beside(value: Column, otherwise: object) -> list[Column]:
+        return [
+            F.when(F.lead(slot, step).over(in_text) == slot + step, F.lead(value, step).over(in_text)).otherwise(otherwise)
+            for step in (-1, 1)
+        ]
+
+    cost_before, cost_after = beside(F.col("cost"), 0)
+    merged_before, merged_after = beside(F.col("merged"), False)
+    previous_merge = F.max(F.when(is_merge, slot)).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    chain_start = F.max(F.when(F.col("starts_chain"), slot)).over(in_text)
+    edit = F.struct(F.shiftright(slot, 1).alias("start"), F.shiftright(slot + 3, 1).alias("end"), "text")
+    return (
+        options.withColumn("apart", cost_before + cost_after)
+        .where(~is_merge | (F.col("cost") < F.col("apart")))
+        # Of a chain of overlapping merges, every other one is made, starting with the first.
+        .withColumn("starts_chain", is_merge & ~previous_merge.eqNullSafe(slot - 2))
+        .withColumn("merged", is_merge & ((slot - chain_start) % 4 == 0))
+        .withColumn("is_made", F.when(is_merge, F.col("merged")).otherwise(~merged_before & ~merged_after))
+        .where(F.col("is_made") & F.col("text").isNotNull())
+        .groupBy(ROW_ID)
+        .agg(F.sort_array(F.collect_list(edit)).alias("_edits"))
+    )
+
+
+def _edited(words: Column, edits: Column) -> Column:
+    def untouched(after_edit: Column, until: Column) -> Column:
+        start = F.zeroifnull(F.get(edits, after_edit)["end"])
+        return F.slice(words, start + 1, until - start)
+
+    mended = F.transform(edits, lambda edit, n: F.concat(untouched(n - 1, edit["start"]), F.array(edit["text"])))
+    return F.concat_ws(" ", F.flatten(mended), untouched(F.size(edits) - 1, F.size(words)))
 
 
 class Speller:
@@ -71,26 +94,16 @@ class Speller:
     """
 
     def __init__(self, spell_terms: DataFrame, index: DataFrame | None = None) -> None:
-        self._spell_terms = spell_terms.select("term", "term_count")
+        self._terms = LookupTable(spell_terms.select("term", "term_count"))
+        self._longest_term = self._terms.rows.agg(F.max(F.length("term"))).first()[0] or 0
         self._stored_index = index
 
-    @cached_property
-    def listed(self) -> Lexicon:
-        """True for every term."""
-        return Lexicon(self._spell_terms.select(F.col("term").alias("key"), F.lit(True).alias("value")))
-
-    @cached_property
-    def _terms(self) -> LookupTable:
-        return LookupTable(self._spell_terms)
-
     @cached_property
     def _index(self) -> LookupTable:
-        index = spell_index(self._spell_terms) if self._stored_index is None else self._stored_index
-        return LookupTable(index.select("variant", "term", "term_count"))
-
-    @cached_property
-    def _longest_term(self) -> int:
-        return self._spell_terms.agg(F.max(F.length("term"))).first()[0] or 0
+        entries = spread(self._terms.rows, "term") if self._stored_index is None else self._stored_index
+        entries = entries.withColumn("_term_letters", letter_set(F.col("term")))
+        index = _with_variants(entries, "term") if self._stored_index is None else entries
+        return LookupTable(index.select("variant", "term", "term_count", "_term_letters"))
 
     def unlisted(self, words: DataFrame) -> DataFrame:
         """The rows whose `word` is not a term."""
@@ -99,26 +112,25 @@ class Speller:
     def candidates(self, words: DataFrame) -> DataFrame:
         """Each row with every `term` near its `word`, with `term_count` and `distance`. Rows may repeat."""
         word, term = F.col("word"), F.col("term")
-        words = words.where(F.length(word) <= self._longest_term + MAX_DISTANCE)
+        words = words.where(F.length(word) <= self._longest_term + MAX_DISTANCE).withColumn("_letters", letter_set(word))
+        unshared = unshared_letters(F.col("_letters"), F.col("_term_letters"))
+        at_least = F.greatest(F.abs(F.length(word) - F.length(term)), unshared)
         return (
             self._index.join_to(_with_variants(words, "word"), "variant", "inner")
-            .drop("variant")
-            .where(F.abs(F.length(word) - F.length(term)) <= MAX_DISTANCE)
-            .withColumn("distance", near_distance(word, term))
+            .where(at_least <= MAX_DISTANCE)
+            .withColumn("distance", near_distance(word, term, at_least))
+            .drop("variant", "_letters", "_term_letters")
             .transform(pinned, "distance")
             .where(F.col("distance").isNotNull())
         )
 
     def best_matches(self, words: DataFrame) -> DataFrame:
-        """Add the best `term` and its `distance`: the nearest, then the most frequent, then the first.
-
-        The rows must be distinct. Those without a near term are left out.
-        """
-        best = F.min(F.struct("distance", -F.col("term_count"), "term")).alias("_best")
-        return self.candidates(words).groupBy(words.columns).agg(best).select(*words.columns, "_best.term", "_best.distance")
+        """The best `term` for each `word` that has one: the nearest, then the most frequent, then the first."""
+        best = F.min(F.struct("distance", -F.col("term_count"), "term")).alias("best")
+        return self.candidates(words).groupBy("word").agg(best).select("word", "best.term", "best.distance")
 
     def best_splits(self, words: DataFrame) -> DataFrame:
-        """`word` and `split` for each word that is two terms run together; the likeliest pair wins."""
+        """The `split` of each `word` that is two terms run together; the likeliest pair wins."""
         word, cut = F.col("word"), F.col("cut")
         halves = (
             words.where(F.length(word).between(2, 2 * self._longest_term))
@@ -132,37 +144,6 @@ class Speller:
         split = F.max_by(F.concat_ws(" ", "head", "tail"), F.struct(likelihood, -cut))
         return halves.groupBy("word").agg(split.alias("split"))
 
-    def _word_key(self, all_words: Column, at: Column) -> Column:
-        """What the repair of the unlisted word at a position depends on."""
-        return F.get(all_words, at)
-
-    def _doubts(self, words: Column, listed: Column) -> Column:
-        """Two slots per word: the word, if unlisted; and it with the next one, if either is unlisted."""
-
-        def slots(word: Column, at: Column) -> Column:
-            unlisted = F.get(listed, at).isNull()
-            pair = F.concat(word, F.lit(" "), F.get(words, at + 1))
-            either_unlisted = unlisted | F.get(listed, at + 1).isNull()
-            return F.array(F.when(unlisted, self._word_key(words, at)), F.when(either_unlisted, pair))
-
-        return F.flatten(F.transform(words, slots))
-
-    def _repairs(self, doubts: DataFrame) -> DataFrame:
-        """The cheapest `(text, cost)` for each doubtful word or pair of words that has a repair."""
-        cores = doubts.sparkSession.sparkContext.defaultParallelism
-        distinct = materialize(doubts.distinct().repartition(cores, "key"))
-        is_pair = F.col("key").contains(" ")
-        matches = self.best_matches(distinct.withColumn("word", F.replace("key", F.lit(" "))))
-        splits = self.best_splits(distinct.where(~is_pair).select(F.col("key").alias("word"))).toDF("key", "split")
-
-        def repair(text: str, cost: Column) -> Column:
-            return F.struct(F.col(text).alias("text"), cost.alias("cost"))
-
-        split_wins = F.col("split").isNotNull() & (F.coalesce("distance", F.lit(_UNMATCHED_COST)) > _SPACE_COST)
-        matched = repair("term", F.col("distance") + F.when(is_pair, _SPACE_COST).otherwise(0))
-        value = F.when(split_wins, repair("split", F.lit(_SPACE_COST))).otherwise(matched)
-        return matches.join(splits, "key", "full").select("key", value.alias("value"))
-
     def correct(self, rows: DataFrame, column: str) -> DataFrame:
         """Rewrite the lower-cased `column` with misspelled, run-together and broken words mended.
 
@@ -170,12 +151,50 @@ class Speller:
         is split in two terms instead if that is cheaper. Then, from the left, two neighbours are
         replaced by the match of their concatenation if that is cheaper than mending both. Adding or
         removing a space costs one.
+
+        Listed words cost nothing, so only unlisted ones and their neighbours leave their row.
         """
-        words = pieces(named(column))
-        rows = self.listed.apply(rows, "_doubts", words, self._doubts)
-        rows = lookup_each(rows, "_doubts", self._repairs, "_repairs")
-        corrected = let(
-            F.struct(words.alias("words"), "_repairs"),
-            lambda bound: _repaired(bound["words"], F.col("_doubts"), bound["_repairs"]),
+        rows = materialize_with_ids(rows)
+        options = self._options(materialize(self._doubts(rows, column)))
+        edits = _chosen_edits(options.select(ROW_ID, "slot", "text", "cost"))
+        corrected = let(pieces(named(column)), lambda words: _edited(words, F.col("_edits")))
+        return rows.join(edits, ROW_ID, "left").withColumn(column, corrected).drop(ROW_ID, "_edits")
+
+    def _doubts(self, rows: DataFrame, column: str) -> DataFrame:
+        """Each unlisted `word`, with the words `before` and `after` it, and its merges with them."""
+        words, word, before, after = F.col("words"), F.col("word"), F.col("before"), F.col("after")
+        around = F.arrays_zip(words.alias("word"), shifted(words).alias("before"), shifted(words, -1).alias("after"))
+        uses = rows.select(ROW_ID, pieces(named(column)).alias("words")).select(ROW_ID, F.posexplode(around))
+        unlisted = self.unlisted(uses.select(ROW_ID, "pos", "col.*").where(word.isNotNull()))
+        unlisted = self._terms.join_to(unlisted, "before", names=["before", "before_count"])
+        # An unlisted word before this one brings up their merge itself.
+        strings = F.array(F.when(F.col("before_count").isNotNull(), F.concat(before, word)), word, F.concat(word, after))
+        is_single = F.col("side") == 1
+        return (
+            unlisted.select(ROW_ID, "pos", before, after, F.posexplode(strings).alias("side", "word"))
+            .where(word.isNotNull())
+            .select(
+                ROW_ID,
+                (2 * F.col("pos") + F.col("side") - 1).alias("slot"),
+                word,
+                *(F.when(is_single, F.coalesce(side, F.lit(""))).alias(side) for side in ("before", "after")),
+            )
+        )
+
+    def _options(self, doubts: DataFrame) -> DataFrame:
+        """Add the `text` and `cost` of each doubt's cheapest repair. Merges that match nothing go."""
+        is_merge = F.col("slot") % 2 == 1
+        distinct = materialize(spread(doubts.groupBy("word").agg(F.bool_and(is_merge).alias("only_merged")), "word"))
+        splits = self.best_splits(distinct.where(~F.col("only_merged")))
+        repairs = self.best_matches(distinct).join(splits, "word", "full")
+        match_cost = F.coalesce("distance", F.lit(_UNMATCHED_COST))
+        is_split = ~is_merge & F.col("split").isNotNull() & (match_cost > _SPACE_COST)
+        return (
+            lookup(doubts, repairs, "word")
+            .where(~is_merge | F.col("term").isNotNull())
+            .select(
+                *doubts.columns,
+                F.when(is_split, F.col("split")).otherwise(F.col("term")).alias("text"),
+                F.when(is_split, _SPACE_COST).when(is_merge, match_cost + _SPACE_COST).otherwise(match_cost).alias("cost"),
+            )
         )
-        return rows.withColumn(column, corrected).drop("_doubts", "_repairs")

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.operators.lexicons import Lexicons
 from feedsift.operators.timeline import FAILURES, OK, PAGE_KEY, collected_posts, distinct_pages, with_earlier_pages
-from feedsift.plans.refine import NO_ENRICHMENT, Enrichment, RefineOptions, refine
-from feedsift.sources.csv_reader import CsvFolder, folder_value
-from feedsift.sources.csv_writer import write_csv
+from feedsift.plans.refine import NO_ENRICHMENT, Enrichment, RefineOptions, refine_to_csv
+from feedsift.sources.csv_writer import read_export, write_csv
 from feedsift.sources.files import Folder
 from feedsift.sources.scratch import materialize
-from feedsift.sources.tables import POST_COLUMNS, TEXT, empty_table
+from feedsift.sources.tables import POST_COLUMNS, TEXT
 
 _FINISHED_MARK = "_SUCCESS"
+_POST_KEY = ("feed_id", "post_no")
+_KEYED_POSTS = "feed_id bigint, post_no bigint, created_at string, username string, sentiment_text string, url string"
 
 
 def check_pages(page_log: DataFrame, quarantine: str) -> DataFrame:
@@ -33,25 +34,18 @@ def check_pages(page_log: DataFrame, quarantine: str) -> DataFrame:
 
 
 def collect_to_csv(page_log: DataFrame, feeds: DataFrame, output: str) -> DataFrame:
-    """Collect the posts of all feeds, and replace `output` with a folder of CSV files for each feed.
+    """Collect the posts of all feeds, and replace `output` with them as CSV, feed after feed.
 
-    If no post is collected, nothing is written. Returns the posts with their page and position.
+    Feeds share files, since most are tiny and a few are huge. `<output>/_feeds` lists each feed's
+    `n_posts` as JSON lines, which tells whose records are whose. If no post is collected, nothing
+    is written. Returns the posts with their page and position.
     """
     posts = materialize(collected_posts(page_log, feeds))
-    write_csv(posts, output, POST_COLUMNS, order_by=["post_no"], folder_by="feed_id", skip_if_empty=True)
+    if write_csv(posts, output, POST_COLUMNS, order_by=_POST_KEY, skip_if_empty=True):
+        posts.groupBy("feed_id").agg(F.count("*").alias("n_posts")).write.json(f"{output}/_feeds")
     return posts.drop("post_no")
 
 
-def read_collected(spark: SparkSession, path: str) -> DataFrame:
-    """The posts that `collect_to_csv` wrote, with `feed_id` and their number `post_no` in that feed."""
-    if not Folder(spark, path).has(_FINISHED_MARK):
-        nothing = empty_table(spark, "posts")
-        return nothing.select(F.col("seq").alias("feed_id"), F.col("seq").alias("post_no"), *POST_COLUMNS)
-    feed_id = folder_value("_path", "feed_id")
-    records = CsvFolder(spark, path).numbered_records(POST_COLUMNS, within=feed_id)
-    return records.select(feed_id.alias("feed_id"), F.col("_seq").alias("post_no"), *POST_COLUMNS)
-
-
 def collect_and_refine(
     page_log: DataFrame,
     feeds: DataFrame,
@@ -68,10 +62,8 @@ def collect_and_refine(
     """
     spark, collected = page_log.sparkSession, f"{output}/collected"
     if collect_again or not Folder(spark, collected).has(_FINISHED_MARK):
-        collect_to_csv(page_log, feeds, collected)
-    posts = read_collected(spark, collected).withColumn("_key", F.struct("feed_id", "post_no"))
+        write_csv(materialize(collected_posts(page_log, feeds)), collected, [*_POST_KEY, *POST_COLUMNS], _POST_KEY)
+    posts = read_export(spark, collected, _KEYED_POSTS).withColumn("_key", F.struct(*_POST_KEY)).drop(*_POST_KEY)
     in_feed_order = replace(options, text_column=TEXT, key_column="_key")
-    refined = materialize(refine(posts, in_feed_order, lexicons, enrichment).drop("_key"))
-    columns = [name for name in refined.columns if name not in ("feed_id", "post_no")]
-    write_csv(refined, f"{output}/refined", columns, order_by=["feed_id", "post_no"])
-    return refined
+    refined = refine_to_csv(posts, f"{output}/refined", in_feed_order, lexicons, enrichment)
+    return refined.select("_key.*", "*").drop("_key")

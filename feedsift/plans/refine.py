@@ -140,15 +140,13 @@ def refine_to_csv(
     options: RefineOptions,
     lexicons: Lexicons,
     enrichment: Enrichment = NO_ENRICHMENT,
-    unwritten: Collection[str] = (),
 ) -> DataFrame:
     """`refine`, and replace `output` with the result as CSV, even if no row is left.
 
-    The files are in key order, and hold neither the key nor the `unwritten` columns. Returns the
-    refined table with all its columns.
+    The files are in key order and without the key. Returns the refined table, key included.
     """
     refined = materialize(refine(rows, options, lexicons, enrichment))
-    columns = [name for name in refined.columns if name != options.key_column and name not in unwritten]
+    columns = [name for name in refined.columns if name != options.key_column]
     write_csv(refined, output, columns, order_by=[options.key_column])
     return refined
 
@@ -168,8 +166,8 @@ def refine_files(
     `<output>/_rejected`. Returns the refined table with each record's `_path` and `_row_no`.
     """
     folder = CsvFolder(spark, source, options.text_column)
-    in_file_order = replace(options, key_column="_seq")
-    refined = refine_to_csv(folder.numbered_records(), output, in_file_order, lexicons, enrichment, ("_path", "_row_no"))
+    records = folder.records().withColumn("_origin", F.struct("_path", "_row_no")).drop("_path", "_row_no")
+    refined = refine_to_csv(records, output, replace(options, key_column="_origin"), lexicons, enrichment)
     rejected = folder.report().where(F.col("verdict") != ACCEPTED).select("path", "verdict")
     rejected.write.json(f"{output}/_rejected")
-    return refined
+    return refined.select("_origin.*", "*").drop("_origin")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from feedsift.operators.lexicons import Lexicons
 from feedsift.plans import refine
 from feedsift.plans.intake import check_files
-from feedsift.sources.csv_reader import CsvFolder, folder_value
-from feedsift.sources.csv_writer import land_files, write_csv
+from feedsift.sources.csv_reader import CsvFolder
+from feedsift.sources.csv_writer import land_files, read_numbered_export, write_csv
 from feedsift.sources.scratch import new_folder
 from feedsift.sources.tables import POST_COLUMNS, read_spread, read_table
 
@@ -23,11 +23,12 @@ def _landed(spark: SparkSession, data_dir: str) -> str:
 def _by_file(records: DataFrame, *columns: str) -> DataFrame:
     """The records under their file's id and their number there. A column that no file has is null."""
     values = (F.col(name) if name in records.columns else F.lit(None).cast("string").alias(name) for name in columns)
-    return records.select(folder_value("_path", "file_id").alias("file_id"), F.col("_row_no").alias("row_no"), *values)
+    file_id = F.regexp_extract("_path", r".*/file_id=(-?\d+)/", 1).cast("long")
+    return records.select(file_id.alias("file_id"), F.col("_row_no").alias("row_no"), *values)
 
 
 def _read_back(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    return CsvFolder(spark, folder).numbered_records(columns).select(F.col("_seq").alias("row_no"), *columns)
+    return read_numbered_export(spark, folder, ", ".join(f"{name} string" for name in columns))
 
 
 def csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:

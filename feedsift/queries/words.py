@@ -49,9 +49,8 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 def pos_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each token's part-of-speech tag, and the word class that selects its lemma."""
     posts = read_spread(spark, data_dir, "posts").select("seq", coerce_text(F.col(TEXT)).alias(TEXT))
-    tagged = Lexicons.from_folder(spark, data_dir).tagger.tag(posts, TEXT, "tagged")
-    tokens = tagged.select("seq", F.posexplode_outer("tagged").alias("pos", "word")).where(F.col("pos").isNotNull())
-    return tokens.select("seq", "pos", "word.*", grammar.pos_class(F.col("word.tag")).alias("pos_class"))
+    tagged = Lexicons.from_folder(spark, data_dir).tagger.tag(posts, TEXT)
+    return tagged.withColumn("pos_class", grammar.pos_class(F.col("tag")))
 
 
 def pos_class(spark: SparkSession, data_dir: str) -> DataFrame:

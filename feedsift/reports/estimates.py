@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedsift.functions.columns import shifted
 from feedsift.functions.stance import CATEGORIES
 from feedsift.functions.text import coerce_text, words
 from feedsift.functions.times import parse_instant, utc_day
@@ -55,7 +56,7 @@ def frequent_phrases(refined: DataFrame, one_in: int = 5000) -> DataFrame:
     # A frequent-items sketch of M slots overestimates by at most 3.5 / M of the total.
     tracked = math.ceil(2 * 3.5 * one_in)
     neighbours = refined.select(words(F.col("final_text")).alias("words")).select(
-        F.inline(F.arrays_zip("words", F.slice("words", 2, F.size("words")))).alias("first", "second")
+        F.inline(F.arrays_zip("words", shifted(F.col("words"), -1))).alias("first", "second")
     )
     sketches = (
         neighbours.where(F.col("second").isNotNull())

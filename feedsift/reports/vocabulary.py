@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedsift.functions.columns import shifted
 from feedsift.functions.stance import STANCES
 from feedsift.functions.text import hashtags, letter_runs, link_hosts, words
 from feedsift.functions.topics import DEFAULT_TOPICS, TopicRules, contains_any
@@ -21,8 +22,7 @@ def _uses(rows: DataFrame, items: Column, name: str) -> DataFrame:
     Counting those marks gives the posts with an item without shuffling post ids.
     """
     rows = rows.withColumn("_sorted", F.sort_array(items))
-    shifted = F.concat(F.array(F.lit(None).cast("string")), "_sorted")
-    uses = rows.select("*", F.inline(F.arrays_zip("_sorted", shifted)).alias(name, "_previous"))
+    uses = rows.select("*", F.inline(F.arrays_zip("_sorted", shifted(F.col("_sorted")))).alias(name, "_previous"))
     return uses.where(F.col(name).isNotNull()).withColumn("is_first", ~F.col(name).eqNullSafe(F.col("_previous")))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +17,6 @@ from feedsift.functions.csv_text import (
     split_records,
     without_byte_order_mark,
 )
-from feedsift.operators.joins import lookup
-from feedsift.operators.ordering import with_offset
 from feedsift.settings import WHOLE_FILE_BYTES
 from feedsift.sources.csv_chunks import record_aligned_pieces
 from feedsift.sources.scratch import materialize
@@ -154,7 +153,7 @@ class CsvFolder:
     def report(self) -> DataFrame:
         """`path`, `verdict` and `n_records` of every file."""
         # Scans skip files of zero bytes; only the listing has them.
-        listed = self._spark.createDataFrame([(path,) for path in self._whole_files.inputFiles()], "path string")
+        listed = self._spark.createDataFrame(pa.table({"path": pa.array(self._whole_files.inputFiles(), pa.string())}))
         paths = listed.select(F.regexp_replace("path", r"\A(\w+):///", "$1:/").alias("path"))
         return paths.join(self._checked_files, "path", "left").select(
             "path", F.coalesce("verdict", F.lit(_EMPTY)).alias("verdict"), "n_records"
@@ -194,23 +193,3 @@ class CsvFolder:
             (F.col("n_before") + F.col("at") + 1).alias("_row_no"),
             *(value.alias(label) for value, label in zip(values, labels.values())),
         )
-
-    def numbered_records(self, columns: Sequence[str] | None = None, within: Column | None = None) -> DataFrame:
-        """`records` with `_seq`, which numbers them from 1 through all files in name order.
-
-        `within`, an expression on `_path` such as the subfolder, restarts the numbers for each of
-        its values; the files of one value must be neighbours in name order.
-        """
-        files = self._checked_files.select(F.col("path").alias("_path"), "n_records")
-        offsets = with_offset(files, F.col("_path"), F.col("n_records"), "_offset")
-        if within is not None:
-            offsets = offsets.withColumn("_part", within)
-            starts = offsets.groupBy("_part").agg(F.min("_offset").alias("_start"))
-            offsets = offsets.join(starts, "_part").withColumn("_offset", F.col("_offset") - F.col("_start"))
-        records = lookup(self.records(columns), offsets.select("_path", "_offset"), "_path")
-        return records.withColumn("_seq", F.col("_offset") + F.col("_row_no")).drop("_offset")
-
-
-def folder_value(path: str, name: str) -> Column:
-    """The number in the last `name=<number>` folder of a column of paths."""
-    return F.regexp_extract(path, rf".*/{name}=(-?\d+)/", 1).try_cast("long")

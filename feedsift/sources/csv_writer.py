@@ -1,53 +1,70 @@
-"""Writing CSV that other tools read back without loss."""
+"""Exporting CSV that other tools read back without loss, and reading such an export."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsift.functions.columns import named
+from feedsift.functions.columns import named, quotient
+from feedsift.operators.joins import lookup
+from feedsift.operators.ordering import with_running
+from feedsift.settings import BLOCK_ROWS
+from feedsift.sources.scratch import ROW_ID, materialize_with_ids
 
-# By default Spark escapes quotes with backslashes and trims values.
+# By default Spark escapes quotes with backslashes, trims values, and drops a NUL next to a quote.
 _LOSSLESS = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Most readers cannot split a file whose cells span lines, so files stay small enough for one task.
-_RECORDS_PER_FILE = 50_000
+# Readers cannot split a file whose cells span lines, so files stay small enough for one task.
+_RECORDS_PER_FILE = 100_000
 
 
 def write_csv(
-    rows: DataFrame,
-    path: str,
-    columns: Sequence[str],
-    order_by: Sequence[str],
-    folder_by: str | None = None,
-    skip_if_empty: bool = False,
+    rows: DataFrame, path: str, columns: Sequence[str], order_by: Sequence[str], skip_if_empty: bool = False
 ) -> bool:
     """Replace the folder at `path` with UTF-8 CSV files of `columns`, each with a header.
 
-    Read in name order, the files hold the rows in `order_by` order. With `folder_by`, each value of
-    that column gets a subfolder, which many tasks share if it is large. Without rows there is one
-    file with just the header, or nothing is touched if `skip_if_empty` is set.
+    Read in name order, the files hold the rows in `order_by` order. Without rows there is one file
+    with just the header, or nothing is touched if `skip_if_empty` is set.
 
     Sorting samples its input, so materialize costly `rows` first. Returns whether it wrote.
     """
     if skip_if_empty and rows.isEmpty():
         return False
-    folders = [folder_by] if folder_by else []
-    ordered = rows.orderBy(*map(named, [*folders, *order_by])).select(*map(named, [*folders, *columns]))
-    writer = ordered.write.options(**_LOSSLESS, maxRecordsPerFile=_RECORDS_PER_FILE).partitionBy(folders)
-    writer.csv(path, mode="overwrite")
+    ordered = rows.orderBy(*map(named, order_by)).select(*map(named, columns))
+    ordered.write.options(**_LOSSLESS, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path, mode="overwrite")
     return True
 
 
+def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that `write_csv` wrote. An empty text comes back as null."""
+    return spark.read.schema(schema).options(**_LOSSLESS).csv(path, multiLine=True, mode="FAILFAST")
+
+
+def read_numbered_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """`read_export`, after a first column `row_no` that numbers the records from 1 through all files."""
+    records = read_export(spark, path, schema)
+    located = materialize_with_ids(records.select("*", F.col("_metadata.file_name").alias("_file")))
+    files = located.groupBy("_file").agg(F.min(ROW_ID).alias("first_id"), F.count("*").alias("n_records"))
+    task = F.regexp_extract("_file", r"\d+", 0).cast("long")
+    order, block = F.struct(task, "_file"), quotient(task, BLOCK_ROWS.of(spark))
+    shifts = with_running(files, [], order, block, sums={"n_before": F.col("n_records")}).select(
+        "_file", (F.col("n_before") - F.col("first_id") + 1).alias("_shift")
+    )
+    row_no = (F.col(ROW_ID) + F.col("_shift")).alias("row_no")
+    return lookup(located, shifts, "_file").select(row_no, *map(named, records.columns))
+
+
 def land_files(post_files: DataFrame, path: str) -> None:
     """Write each `content` as a UTF-8 file in a folder `file_id=<id>`, padded to sort by name.
 

@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+ROW_ID = "_row"
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -48,6 +50,11 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_with(rows, F.count("*"))
 
 
+def materialize_with_ids(rows: DataFrame) -> DataFrame:
+    """`materialize` with a unique `ROW_ID`. Being stored, the ids cannot change when a task is repeated."""
+    return materialize(rows.withColumn(ROW_ID, F.monotonically_increasing_id()))
+
+
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` with `rows` and read it back."""
     rows.write.mode("overwrite").parquet(path)

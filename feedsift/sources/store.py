@@ -15,6 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from feedsift.sources.files import Folder
 
@@ -75,12 +76,14 @@ class Store:
         return f"{self._path}/data/{folder}"
 
     def _read(self, table: Table, folders: list[str]) -> DataFrame:
+        if not folders:
+            return self._spark.createDataFrame([], table.schema).limit(0)
         rows = self._spark.read.schema(table.schema).parquet(*map(self._location, folders))
         return table.fold(rows).select(rows.columns) if table.fold and len(folders) > 1 else rows
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         folder = f"{table.name}-{uuid.uuid4().hex}"
-        rows.to(self._read(table, []).schema).write.parquet(self._location(folder))
+        rows.to(StructType.fromDDL(table.schema)).write.parquet(self._location(folder))
         return folder
 
     def _merged(self, table: Table, parts: dict[str, int]) -> dict[str, int]:

@@ -55,7 +55,3 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     sizes = Folder(spark, table_path(data_dir, name)).file_sizes()
     splits = accumulate(1 + size // _ROW_GROUP_BYTES for size in sizes if size)
     return rows if any(count >= cores for count in splits) else rows.repartition(cores)
-
-
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[name])
