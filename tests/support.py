@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import os
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from feedsift import settings
 from feedsift.sources.tables import SCHEMAS, table_path
@@ -22,7 +27,7 @@ LARGE_DATA_SETTINGS = {
     settings.CHUNK_LINES.key: "3",
     settings.BLOCK_ROWS.key: "3",
     settings.TILE_SIDE.key: "2",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
 }
 
 
@@ -30,6 +35,33 @@ def sample_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+
+
+def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame with the given schema, or with that of the input table of this name."""
+    return spark.createDataFrame(arrow_table(schema, rows))
+
+
+def posts_with(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
+    return table(spark, "posts", ((seq, None, "ann", text, f"u{seq}") for seq, text in enumerate(texts)))
+
+
+def in_order(rows: DataFrame, value: str | Column, key: str = "seq") -> list:
+    return [row[1] for row in sorted(rows.select(key, value).collect(), key=lambda row: row[0])]
+
+
+def csv_rows(folder: str | Path) -> list[list[str]]:
+    """The header and then all records of a folder's CSV files, as Python's own reader sees them."""
+    files = [
+        list(csv.reader(io.StringIO(path.read_bytes().decode(), newline=""))) for path in sorted(Path(folder).glob("*.csv"))
+    ]
+    assert all(file[0] == files[0][0] for file in files)
+    return [files[0][0], *(record for file in files for record in file[1:])]
+
+
 @contextmanager
 def configured(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}
