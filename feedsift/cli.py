@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedsift.models.language import LearnedDetector
 from feedsift.operators.cleaning import ALL_STEPS, LOWERCASE
 from feedsift.operators.lexicons import Lexicons
 from feedsift.operators.service import DEFAULT_PACING, UNPACED, Pacing, Service
@@ -55,6 +56,8 @@ def _refine(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
         stance_model=_service(given, "stance_model", Pacing(*given.pauses)),
     )
     lexicons = Lexicons.from_folder(spark, given.lexicons) if given.lexicons else Lexicons.builtin(spark)
+    if given.language_model:
+        lexicons = lexicons.with_detector(LearnedDetector(spark, given.language_model))
     if given.format == "csv":
         return refine_files(spark, given.input, given.output, options, lexicons, enrichment)
     return refine_to_csv(spark.read.parquet(given.input), given.output, options, lexicons, enrichment)
@@ -76,6 +79,7 @@ def _add_refine_arguments(job: argparse.ArgumentParser) -> None:
     job.add_argument("--text-column", default=TEXT)
     job.add_argument("--key-column", default="seq", help="unique column that orders Parquet input")
     job.add_argument("--lexicons", help="folder of lexicon tables; by default the built-in stop words and emoji")
+    job.add_argument("--language-model", help="a trained detector, to use in place of the word lists")
     job.add_argument("--language-mode", choices=LANGUAGE_MODES, default="drop", help="for rows not in English")
     job.add_argument("--limit", type=int, default=0, help="keep the first rows left after language handling")
     job.add_argument("--tag-topic", action="store_true", help="add subject_tag")

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedsift.functions.text import SPACE, WORD, WORD_BEHIND
+from feedsift.functions.text import NOT_SPACE, WORD, WORD_BEHIND
 
 _WORD_END = rf"(?!['-]?[{WORD}])"
 _CLITIC = rf"'(?i:s|re|ve|ll|d|m){_WORD_END}"
 _NEGATION = rf"(?i:n't){_WORD_END}"
 # A word runs on through inner hyphens and apostrophes, but stops before a final contraction.
-_STEM = rf"[{WORD}](?:[[^nN]&&[{WORD}]]++|(?!{_NEGATION})[nN]|(?!{_CLITIC})['-](?=[{WORD}]))*+"
-_TOKEN = rf"(?! )(?:{_STEM}|(?=')(?<=[{WORD_BEHIND}]){_CLITIC}|[^{SPACE}])"
+_WORD_PART = rf"[a-mo-z[[^nN]&&[{WORD}]]]++|(?!{_NEGATION})[nN]|(?!{_CLITIC})['-](?=[{WORD}])"
+_STEM = rf"[{WORD}](?:{_WORD_PART})*+"
+_PLAIN_WORD = "[a-z]++(?= )"
+_TOKEN = rf"(?! )(?:{_PLAIN_WORD}|{_STEM}|(?=')(?<=[{WORD_BEHIND}]){_CLITIC}|{NOT_SPACE})"
 
 # Tags of words that the lexicon lacks, by the first ending that fits.
 _ENDING_TAGS = {"ing": "VBG", "ed": "VBD", "ly": "RB", "est": "JJS", "ous": "JJ", "ful": "JJ", "ive": "JJ", "s": "NNS"}

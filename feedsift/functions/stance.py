@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from feedsift.functions.text import coerce_text
 
+# The three stances, and the labels of calls that gave none.
 PRO = "Pro-Iran"
 ANTI = "Anti-Iran"
 NEUTRAL = "Neutral"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedsift.functions.columns import let
 from feedsift.functions.text import flatten_newlines, strip_markup
 
-STATUS_SCHEMA = "struct<id: string, created_at: string, content: string, url: string, account: struct<username: string>>"
+STATUS_FIELDS = "id: string, created_at: string, content: string, url: string, account: struct<username: string>"
 
 # A status must have more characters than this, after its tags are gone, to say anything.
 MIN_CHARS = 30
@@ -31,7 +31,7 @@ def parse_statuses(body: Column) -> Column:
         complete = F.get(F.get(parsed, 1), 0)["id"] == mark
         return F.when(complete & F.forall(statuses, lambda status: status.isNotNull()), statuses)
 
-    return let(F.from_json(wrapped, f"array<array<{STATUS_SCHEMA}>>", _STANDARD_JSON), checked)
+    return let(F.from_json(wrapped, f"array<array<struct<{STATUS_FIELDS}>>>", _STANDARD_JSON), checked)
 
 
 def is_long_enough(stripped: Column, min_chars: int = MIN_CHARS) -> Column:

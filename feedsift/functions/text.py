@@ -1,7 +1,8 @@
 """Text cleaning rules, and extraction of the words, links and tags in a text.
 
 Character classes are spelled out because Java's `\\w`, `\\s` and `\\d` cover ASCII only. Every
-pattern runs in time linear in the text, whatever the text is.
+pattern runs in time linear in the text, whatever the text is. Some name the common ASCII case
+first, or look ahead for a first character; that only makes them faster.
 """
 
 from __future__ import annotations
@@ -9,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What a missing text is cleaned, translated and labelled as.
 MISSING_TEXT = "nan"
 
 SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
+NOT_SPACE = f"[!-~[^{SPACE}]]"
 WORD = r"\p{L}\p{N}_"
 # Java looks behind by whole code points only if the pattern holds a character beyond U+FFFF.
 WORD_BEHIND = WORD + "\N{MATHEMATICAL BOLD CAPITAL A}"
@@ -20,13 +23,13 @@ _SPACE_CHARACTERS = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 # What each cleaning step deletes.
 _ARTIFACT = r"(?i)(?=[&qr])(?:&quot;|quot|re:)"
-_LINK = rf"(?:https?://|www\.)[^{SPACE}]++"
+_LINK = rf"(?=[hw])(?:https?://|www\.){NOT_SPACE}++"
 _SOCIAL_TAG = rf"[@#][{WORD}]++"
 _DIGIT = r"\p{Nd}"
 _PUNCTUATION = rf"[\W&&[^ ]&&[^{WORD}{SPACE}]]"
 _MARKUP = r"<[^<][^<>]*+>"
-# The second branch steps over a span that never closes, instead of retrying at each '<' in it.
-_HTML_TAG = r"<[^>\n]*+>|(<[^>\n]*+)"
+# The second branch captures a span that never closes, instead of retrying at each '<' in it.
+_HTML_TAG = r"<(?:[^>\n]*+>|(?<=(<))([^>\n]*+))"
 
 
 def coerce_text(value: Column, missing: str = MISSING_TEXT) -> Column:
@@ -56,7 +59,7 @@ def remove_urls(text: Column) -> Column:
 
 def remove_html_tags(text: Column) -> Column:
     """Delete from each '<' to the nearest '>' on the same line."""
-    return F.regexp_replace(text, _HTML_TAG, "$1")
+    return F.regexp_replace(text, _HTML_TAG, "$1$2")
 
 
 def remove_social_tags(text: Column) -> Column:
@@ -76,7 +79,7 @@ def remove_punctuation(text: Column) -> Column:
 
 def normalize_whitespace(text: Column) -> Column:
     """Collapse each run of white space to one space, and leave none at the ends."""
-    return F.trim(F.regexp_replace(text, f"[{SPACE}]++", " "))
+    return F.array_join(words(F.regexp_replace(text, f"[[^ -~]&&[{SPACE}]]", " ")), " ")
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
@@ -85,7 +88,7 @@ def _matches(text: Column, pattern: str, group: int = 0) -> Column:
 
 def pieces(text: Column) -> Column:
     """The non-empty parts of a text between white space of any kind."""
-    return _matches(text, f"[^{SPACE}]++")
+    return _matches(text, f"{NOT_SPACE}++")
 
 
 def words(cleaned: Column) -> Column:
@@ -95,7 +98,7 @@ def words(cleaned: Column) -> Column:
 
 def letter_runs(text: Column) -> Column:
     """The longest runs of letters in the lower-cased text."""
-    return _matches(F.lower(text), r"\p{L}++")
+    return _matches(F.lower(text), r"[a-z\p{L}]++")
 
 
 def hashtags(text: Column) -> Column:

@@ -9,6 +9,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The default topics.
 PROTEST = "Protest/Activism"
 MILITARY = "Military Action"
 GENERAL = "General Conflict"

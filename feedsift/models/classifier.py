@@ -59,7 +59,8 @@ class TextClassifier:
             rawPredictionCol="",
             smoothing=_SMOOTHING,
         )
-        return cls(labels, learner.fit(examples.withColumn("_class", F.array_position(F.lit(labels), F.col(label)) - 1)))
+        class_no = F.array_position(F.lit(labels), F.col(label)) - 1
+        return cls(labels, learner.fit(examples.withColumn("_class", class_no)))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the classifier to a folder that does not hold one yet."""
@@ -78,11 +79,11 @@ class TextClassifier:
         scored = self.model.transform(_hashed(rows, features, self.model.numFeatures))
         return scored.withColumn("_chances", vector_to_array(F.col("_chances"))).drop("_vector")
 
-    def predict(self, rows: DataFrame, features: Column, untrained: str) -> DataFrame:
-        """Add `predicted`: the likeliest label, or `untrained` if there were no examples."""
+    def predict(self, rows: DataFrame, features: Column, untrained: str, output: str = "predicted") -> DataFrame:
+        """Add the likeliest label, or `untrained` if there were no examples."""
         best = F.array_position("_chances", F.array_max("_chances")).cast("int")
         predicted = F.element_at(F.lit(self.labels or [untrained]), best)
-        return self._with_chances(rows, features).withColumn("predicted", predicted).drop("_chances")
+        return self._with_chances(rows, features).withColumn(output, predicted).drop("_chances")
 
     def score(self, rows: DataFrame, features: Column, label: str) -> DataFrame:
         """Add `score`: the estimated chance of `label`, or one half if there were no examples."""

@@ -34,8 +34,8 @@ class ContextSpeller(Speller):
         super().__init__(spell_terms)
         # The empty word stands before and after each text.
         edge, text_words = F.array(F.lit("")), F.col("words")
-        neighbours = F.inline(F.arrays_zip(F.concat(edge, text_words), F.concat(text_words, edge))).alias("first", "second")
-        pairs = corpus.select(words(F.col("text")).alias("words")).select(neighbours)
+        neighbours = F.inline(F.arrays_zip(F.concat(edge, text_words), F.concat(text_words, edge)))
+        pairs = corpus.select(words(F.col("text")).alias("words")).select(neighbours.alias("first", "second"))
         self._pairs = LookupTable(pairs.groupBy("first", "second").count())
 
         uses, n_uses = materialize_with(

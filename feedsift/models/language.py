@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsift.functions.columns import named
 from feedsift.functions.text import character_ngrams, letter_runs
-from feedsift.models.classifier import TextClassifier, Trained, accuracy, train_and_reload
-from feedsift.operators.language import UNDETECTED
-from feedsift.operators.ordering import top_rows
+from feedsift.models.classifier import TextClassifier, Trained, accuracy
+from feedsift.operators.language import UNDETECTED, LanguageDetector
+from feedsift.operators.ordering import pinned, top_rows
 from feedsift.sources.scratch import materialize, write_and_read
 
 
@@ -34,15 +34,23 @@ def ngram_profiles(labelled_texts: DataFrame, size: int = 300) -> DataFrame:
     return ranked.select("lang", "place", "feature", "weight")
 
 
-def predict_language(rows: DataFrame, column: str, classifier: TextClassifier) -> DataFrame:
-    """Add `predicted`, the language of `column`; 'unknown' for a text without letters."""
-    predictions = classifier.predict(rows, character_ngrams(named(column)), UNDETECTED)
-    return predictions.withColumn("predicted", F.when(named(column).rlike(r"\p{L}"), F.col("predicted")).otherwise(UNDETECTED))
+class LearnedDetector(LanguageDetector):
+    """Tells languages by the model that `learn_language` saved. A text without letters is 'unknown'."""
+
+    def __init__(self, spark: SparkSession, model_path: str) -> None:
+        self._classifier = TextClassifier.load(spark, model_path)
+
+    def detect(self, rows: DataFrame, column: str, output: str = "lang") -> DataFrame:
+        predicted = self._classifier.predict(rows, character_ngrams(named(column)), UNDETECTED, output)
+        language = F.when(named(column).rlike(r"\p{L}"), F.col(output)).otherwise(UNDETECTED)
+        return pinned(predicted.withColumn(output, language), output)
 
 
 def learn_language(labelled_texts: DataFrame, output: str) -> Trained:
     """Train a detector into `<output>/model`, and write its held-out accuracy to `<output>/report`."""
-    classifier = train_and_reload(_training_rows(labelled_texts), character_ngrams(F.col("text")), "lang", f"{output}/model")
-    held_out = predict_language(labelled_texts.where("held_out"), "text", classifier)
+    spark, model_path = labelled_texts.sparkSession, f"{output}/model"
+    classifier = TextClassifier.train(_training_rows(labelled_texts), character_ngrams(F.col("text")), "lang")
+    classifier.save(spark, model_path)
+    held_out = LearnedDetector(spark, model_path).detect(labelled_texts.where("held_out"), "text", "predicted")
     predictions = materialize(held_out.select("sample_id", "lang", "predicted"))
     return Trained(predictions, write_and_read(accuracy(predictions, "lang"), f"{output}/report"))

@@ -29,7 +29,9 @@ def learn_stance(labelled: DataFrame, output: str) -> Trained:
     """
     category = F.col("stance_category")
     usable = category.isin(*STANCES)
-    posts = materialize(labelled.select("seq", TEXT, role(usable).alias("role"), F.when(usable, category).alias("label")))
+    posts = materialize(
+        labelled.select("seq", TEXT, role(usable).alias("role"), F.when(usable, category).alias("label"))
+    )
     classifier = train_and_reload(posts.where(F.col("role") == "train"), _features(), "label", f"{output}/model")
     predictions = materialize(predict_stance(posts, classifier).drop(TEXT))
     tested = predictions.where(F.col("role") == "test")

@@ -37,27 +37,27 @@ _DOUBT = 1.0
 _DOUBT_OF_WORD = 0.1
 
 
+def _facts(words: Column, word: Column, at: Column) -> Column:
+    lowered, previous = F.lower(word), F.lower(F.get(words, at - 1))
+    kind = F.when(word != lowered, "X").when(word != F.upper(word), "x").when(word.rlike(r"\p{N}"), "9").otherwise(".")
+    opens_sentence = previous.isNull() | previous.isin(".", "?", "!")
+    return F.struct(
+        lowered.alias("word"),
+        F.concat_ws("", kind, F.when(opens_sentence, "^")).alias("shape"),
+        previous.alias("previous"),
+        F.lower(F.get(words, at + 1)).alias("next"),
+        *(F.right(lowered, F.lit(size)).alias(f"last_{size}") for size in (1, 2, 3)),
+    )
+
+
 def _clues(sentence: Column) -> Column:
-    """For an array of words, the array of each word's clues."""
-
-    def of_word(words: Column, word: Column, at: Column) -> Column:
-        lowered, previous = F.lower(word), F.lower(F.get(words, at - 1))
-        letters = F.when(word != lowered, "X").when(word != F.upper(word), "x")
-        opens_sentence = previous.isNull() | previous.isin(".", "?", "!")
-        facts = {
-            "word": lowered,
-            "shape": F.concat_ws("", letters.when(word.rlike(r"\p{N}"), "9").otherwise("."), F.when(opens_sentence, "^")),
-            "previous": previous,
-            "next": F.lower(F.get(words, at + 1)),
-            **{f"last_{size}": F.right(lowered, F.lit(size)) for size in (1, 2, 3)},
-        }
-
-        def combined(known: Column) -> Column:
-            return F.array(*(F.concat_ws(" ", F.lit(str(no)), *(known[fact] for fact in clue)) for no, clue in enumerate(_CLUES)))
-
-        return let(F.struct(*(value.alias(name) for name, value in facts.items())), combined)
-
-    return let(sentence, lambda words: F.transform(words, lambda word, at: of_word(words, word, at)))
+    """For an array of words, the array of each word's clues. A clue starts with its number."""
+
+    def combined(facts: Column) -> Column:
+        numbered = ([F.lit(str(number)), *(facts[name] for name in clue)] for number, clue in enumerate(_CLUES))
+        return F.array(*(F.concat_ws(" ", *parts) for parts in numbered))
+
+    return let(sentence, lambda words: F.transform(words, lambda word, at: let(_facts(words, word, at), combined)))
 
 
 def learn_rules(sentences: DataFrame) -> DataFrame:

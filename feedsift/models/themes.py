@@ -52,7 +52,8 @@ def _expected_weights(posts: DataFrame, log_words: np.ndarray) -> np.ndarray:
                 weights[:, theme] += np.bincount(numbers, np.repeat(share, lengths), shape[0])
         yield pa.record_batch([np.arange(shape[0]), *weights.T], names=["number", *names])
 
-    partial = posts.select("numbers").mapInArrow(add_up, ", ".join(["number bigint", *(f"{name} double" for name in names)]))
+    schema = ", ".join(["number bigint", *(f"{name} double" for name in names)])
+    partial = posts.select("numbers").mapInArrow(add_up, schema)
     totals = partial.groupBy("number").sum(*names).toArrow().sort_by("number")
     return np.column_stack([column.to_numpy() for column in totals.columns[1:]])
 
@@ -88,12 +89,14 @@ def _telling_words(assigned: DataFrame, vocabulary: DataFrame, n_words: int) ->
     counts = materialize(uses.groupBy("theme", "number").agg(F.sum("copies").alias("n"), F.count("*").alias("texts")))
     overall = counts.groupBy("number").agg(F.sum("n").alias("all_n"), F.sum("texts").alias("all_texts"))
     counts = counts.join(overall, "number").withColumn("text_share", F.col("texts") / F.col("all_texts"))
-    themes = counts.where(F.col("number") == 0).select("theme", "n", "text_share").toDF("theme", "n_posts", "theme_share")
+    themes = counts.where(F.col("number") == 0).select(
+        "theme", F.col("n").alias("n_posts"), F.col("text_share").alias("theme_share")
+    )
     weight = F.col("texts") * F.log(F.col("text_share") / F.col("theme_share"))
     described = counts.join(themes, "theme").join(vocabulary, "number")
-    return top_rows(described, ["theme"], [weight.desc(), F.asc("word")], n_words, "place").select(
-        "theme", "n_posts", "place", "word", F.col("n").alias("n_with_word"), (F.col("n") / F.col("all_n")).alias("precision")
-    )
+    precision = (F.col("n") / F.col("all_n")).alias("precision")
+    ranked = top_rows(described, ["theme"], [weight.desc(), F.asc("word")], n_words, "place")
+    return ranked.select("theme", "n_posts", "place", "word", F.col("n").alias("n_with_word"), precision)
 
 
 def discover_themes(
@@ -115,7 +118,9 @@ def discover_themes(
     texts = materialize(refined.groupBy(distinct_words).agg(F.count("*").alias("copies")))
     counts = texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("frequency"))
     common = counts.where(F.col("frequency") >= _MIN_POSTS_PER_WORD)
-    vocabulary, size = materialize_counted(top_rows(common, [], [F.desc("frequency"), F.asc("word")], vocabulary_size, "number"))
+    vocabulary, size = materialize_counted(
+        top_rows(common, [], [F.desc("frequency"), F.asc("word")], vocabulary_size, "number")
+    )
 
     numbering = Lexicon(vocabulary.select("word", "number").toDF("key", "value"))
     numbered = numbering.map(texts, "numbers", F.col("words")).withColumn("numbers", F.array_compact("numbers"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterable
 from itertools import groupby
 
@@ -15,14 +16,14 @@ from feedsift.operators.lexicon import Lexicon
 _RANGE_GAP = 128
 
 
-def _literal(text: str) -> str:
+def _literal(text: Iterable[str]) -> str:
     return "".join(rf"\x{{{ord(character):x}}}" for character in text)
 
 
 def _covering_ranges(characters: Iterable[str]) -> str:
     ranges: list[list[str]] = []
     for character in sorted(set(characters)):
-        if ranges and not ranges[-1][1].isascii() and ord(character) - ord(ranges[-1][1]) <= _RANGE_GAP:
+        if ranges and ord(character) - ord(ranges[-1][1]) <= (1 if ranges[-1][1].isascii() else _RANGE_GAP):
             ranges[-1][1] = character
         else:
             ranges.append([character, character])
@@ -38,7 +39,9 @@ def _segment_pattern(emoji: list[str]) -> str:
     ]
     if not emoji:
         return "(?s:.+)"
-    free = f"[^{_covering_ranges(entry[0] for entry in emoji)}]++"
+    starts = {entry[0] for entry in emoji}
+    # Listing the common characters first lets them match by a single table lookup.
+    free = f"[{_literal(sorted(set(string.printable) - starts))}[^{_covering_ranges(starts)}]]++"
     # Keycaps start with a digit or '#'. Those are common, so they end a run only if a keycap follows.
     if keycaps := [entry for entry in sequences if entry[0].isascii() and entry[0] not in emoji]:
         firsts, seconds = (_covering_ranges(entry[at] for entry in keycaps) for at in (0, 1))
@@ -55,13 +58,16 @@ class EmojiNamer:
 
     def convert(self, rows: DataFrame, column: str) -> DataFrame:
         """Replace each listed emoji in `column` with `:name:`."""
-        colon = F.lit(":")
-        rows = self._each_segment(rows, column, column, lambda text, name: F.coalesce(F.concat(colon, name, colon), text))
-        return rows.withColumn(column, F.array_join(named(column), ""))
+
+        def spelled_out(segment: Column, name: Column) -> Column:
+            return F.coalesce(F.concat(F.lit(":"), name, F.lit(":")), segment)
+
+        return self._each_segment(rows, column, column, spelled_out).withColumn(column, F.array_join(named(column), ""))
 
     def with_names(self, rows: DataFrame, column: str, output: str) -> DataFrame:
         """Add the array of the names of the emoji in `column`, in order and with repeats."""
-        return self._each_segment(rows, column, output, lambda _, name: name).withColumn(output, F.array_compact(output))
+        rows = self._each_segment(rows, column, output, lambda _, name: name)
+        return rows.withColumn(output, F.array_compact(output))
 
     def _each_segment(
         self, rows: DataFrame, column: str, output: str, each: Callable[[Column, Column], Column]

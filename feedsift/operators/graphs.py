@@ -1,20 +1,23 @@
-"""Iterative graph computations. Each pass is checkpointed, so a lost executor costs at most one."""
+"""Iterative graph computations. They checkpoint as they go, so a lost executor costs a few passes at most."""
 
 from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.operators.joins import LookupTable, lookup
+from feedsift.operators.joins import LookupTable
 from feedsift.settings import BLOCK_ROWS
-from feedsift.sources.scratch import materialize, materialize_counted, materialize_with, new_folder, write_and_read
+from feedsift.sources.scratch import materialize, materialize_counted, new_folder, write_and_read
 
 # A checkpoint inherits its plan's size estimate, whose digits double with every self-join. A
 # written table starts again from its real size.
 _PASSES_PER_TABLE = 8
 
+_ITERATIONS_PER_CHECKPOINT = 4
+_POOL = "pool"
+
 
 def _refreshed(rows: DataFrame, pass_no: int) -> DataFrame:
     return rows if pass_no % _PASSES_PER_TABLE else write_and_read(rows, new_folder(rows.sparkSession, "links"))
@@ -28,34 +31,19 @@ def find_roots(links: DataFrame) -> DataFrame:
     Each pass doubles how far every unfinished node sees, so the passes are logarithmic in the depth.
     While any path still leads to a root, a pass finishes at least one node; the rest are on cycles.
     """
-    has_parent = F.col("parent").isNotNull()
-    state, n_open = materialize_with(
-        links.select(
-            "node",
-            F.coalesce("parent", "node").alias("top"),
-            has_parent.cast("long").alias("depth"),
-            has_parent.alias("open"),
-        ),
-        F.count_if("open"),
-    )
+    node, is_open = F.col("node"), F.col("open")
+    children = links.where(F.col("parent").isNotNull()).select(node, "parent", F.lit(1).cast("long"), F.lit(True))
+    state = LookupTable(children.toDF("node", "top", "depth", "open"), F.count_if(is_open))
     for pass_no in count(1):
-        if not n_open:
-            break
-        ahead = LookupTable(state).join_to(state.where("open"), "top", names=["top", "next", "further", "still_open"])
-        advanced = ahead.select(
-            "node",
-            F.col("next").alias("top"),
-            (F.col("depth") + F.col("further")).alias("depth"),
-            F.col("still_open").alias("open"),
-        )
-        was_open = n_open
-        state, n_open = materialize_with(
-            _refreshed(state.where(~F.col("open")).unionByName(advanced), pass_no), F.count_if("open")
-        )
-        if n_open == was_open:
+        ahead = state.join_to(state.rows.where(is_open), "top", names=["top", "next", "further", "still_open"])
+        depth = F.col("depth") + F.zeroifnull("further")
+        advanced = ahead.select(node, F.coalesce("next", "top"), depth, F.col("still_open").eqNullSafe(True))
+        open_before = state.measured
+        state = LookupTable(_refreshed(state.rows.where(~is_open).union(advanced), pass_no), F.count_if(is_open))
+        if state.measured in ([0], open_before):
             break
-    finished = ~F.col("open")
-    return state.select("node", F.when(finished, F.col("top")).alias("root"), F.when(finished, F.col("depth")).alias("depth"))
+    roots = links.where(F.col("parent").isNull()).select(node, node.alias("root"), F.lit(0).alias("depth"))
+    return roots.union(state.rows.select(node, F.when(~is_open, F.col("top")), F.when(~is_open, F.col("depth"))))
 
 
 def walk(links: DataFrame) -> DataFrame:
@@ -68,7 +56,9 @@ def walk(links: DataFrame) -> DataFrame:
     logarithmic in the longest path.
     """
     jumps = LookupTable(links.where(F.col("next").isNotNull()).select("node", "next", "length"))
-    reached, n_reached = materialize_counted(links.where("is_start").select("node", F.lit(0).cast("long").alias("offset")))
+    reached, n_reached = materialize_counted(
+        links.where("is_start").select("node", F.lit(0).cast("long").alias("offset"))
+    )
     for pass_no in count(1):
         further = reached.join(jumps.rows, "node").select("next", F.col("offset") + F.col("length"))
         n_before = n_reached
@@ -78,54 +68,63 @@ def walk(links: DataFrame) -> DataFrame:
         if n_reached == n_before:
             break
         doubled = jumps.join_to(jumps.rows, "next", "inner", names=["next", "beyond", "extra"])
-        doubled = doubled.select("node", F.col("beyond").alias("next"), (F.col("length") + F.col("extra")).alias("length"))
+        doubled = doubled.select(
+            "node", F.col("beyond").alias("next"), (F.col("length") + F.col("extra")).alias("length")
+        )
         jumps = LookupTable(_refreshed(doubled, pass_no))
     return reached
 
 
-def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """`node`, `n_incoming` and `score` after a fixed number of iterations over `(source, target)` edges.
+def _pooled_links(edges: DataFrame, nodes: LookupTable, n_nodes: int) -> DataFrame:
+    """The edges, and one from the pool to every node, each from a `shard` of its `sender`.
 
-    Repeated edges count once. A node without outgoing edges spreads its score over all nodes.
+    `receiver` is the `target`, or the pool if that has no outgoing edges. It has `shards` shards.
+    """
+    shard_size = BLOCK_ROWS.of(edges.sparkSession)
+
+    def name(end: str) -> Column:
+        return F.when(F.col(f"{end}_degree") > 0, F.concat(F.lit("node "), F.col(end))).otherwise(_POOL)
+
+    def degree(end: str) -> Column:
+        return F.coalesce(F.nullifzero(f"{end}_degree"), F.lit(n_nodes))
+
+    links = edges
+    for end in ("source", "target"):
+        links = nodes.join_to(links, end, names=[end, f"{end}_degree"])
+    return links.unionByName(nodes.rows.toDF("target", "target_degree"), allowMissingColumns=True).select(
+        name("source").alias("sender"),
+        F.pmod(F.xxhash64("target"), F.ceil(degree("source") / shard_size)).alias("shard"),
+        degree("source").alias("degree"),
+        "target",
+        name("target").alias("receiver"),
+        F.ceil(degree("target") / shard_size).alias("shards"),
+    )
+
+
+def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """`node`, `n_incoming` and `score` after one or more iterations over `(source, target)` edges.
 
-    Targets are stored as lists of about `BLOCK_ROWS` at most, so a node with a large share of all
-    edges is many rows. Scores flowing to a popular node are summed before they are shuffled.
+    Repeated edges count once. Nodes without outgoing edges spread their score over all nodes. They
+    act as one pooled node until the last iteration (Ipsen and Selee, 2007), so no iteration has to
+    wait for a global sum. A node's edges are cut into shards of about `BLOCK_ROWS`, and scores that
+    flow to a popular node are summed before they are shuffled.
     """
     edges = materialize(edges.select("source", "target").distinct())
-    degrees = edges.groupBy("source").agg(F.count("*").alias("degree"))
-    shards = F.ceil(F.col("degree") / BLOCK_ROWS.of(edges.sparkSession))
-    lists = materialize(
-        lookup(edges, degrees, "source")
-        .groupBy(F.col("source").alias("node"), F.pmod(F.xxhash64("target"), shards).alias("shard"))
-        .agg(F.collect_list("target").alias("targets"))
+    ends = edges.select(F.posexplode(F.array("target", "source")).alias("is_source", "node"))
+    nodes = LookupTable(ends.groupBy("node").sum("is_source").toDF("node", "degree"), F.count("*"))
+    n_nodes = max(*nodes.measured, 1)
+    links = materialize(_pooled_links(edges, nodes, n_nodes))
+
+    # The pool has exactly one link to each node, so its links also carry what all nodes get alike.
+    even_share = F.when(F.col("sender") == _POOL, 1 / n_nodes).otherwise(0)
+    flows = links.withColumn("flow", even_share)
+    for iteration in range(iterations):
+        scores = flows.groupBy(F.col("receiver").alias("sender"), "shards").agg(F.sum("flow").alias("score"))
+        if iteration and iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+            scores = materialize(scores)
+        sharded = scores.select("sender", "score", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard"))
+        flow = (1 - damping) * even_share + damping * F.zeroifnull("score") / F.col("degree")
+        flows = links.join(sharded.hint("shuffle_hash"), ["sender", "shard"], "left").withColumn("flow", flow)
+    return flows.groupBy(F.col("target").alias("node")).agg(
+        (F.count("*") - 1).alias("n_incoming"), F.sum("flow").alias("score")
     )
-    ends = F.array(
-        F.struct(F.col("source").alias("node"), F.lit(1).alias("out")),
-        F.struct(F.col("target").alias("node"), F.lit(0).alias("out")),
-    )
-    state, n_nodes = materialize_counted(
-        edges.select(F.inline(ends))
-        .groupBy("node")
-        .agg(F.sum("out").alias("degree"), F.count_if(F.col("out") == 0).alias("n_incoming"), F.lit(0.0).alias("inflow"))
-    )
-    if not n_nodes:
-        return state.select("node", "n_incoming", F.col("inflow").alias("score"))
-
-    # A score is `base`, which all nodes get alike, plus the damped inflow along the node's edges.
-    base = 1 / n_nodes
-    for _ in range(iterations):
-        score = base + damping * F.col("inflow")
-        sent = (
-            state.where(F.col("degree") > 0)
-            .select("node", (score / F.col("degree")).alias("inflow"), F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"))
-            .join(lists, ["node", "shard"])
-            .select(F.explode("targets").alias("node"), "inflow")
-        )
-        state, along_edges = materialize_with(
-            sent.unionByName(state.withColumn("inflow", F.lit(0.0)), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.max("degree").alias("degree"), F.max("n_incoming").alias("n_incoming"), F.sum("inflow").alias("inflow")),
-            F.sum("inflow"),
-        )
-        base = (1 - damping * along_edges) / n_nodes
-    return state.select("node", "n_incoming", (base + damping * F.col("inflow")).alias("score"))

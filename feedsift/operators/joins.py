@@ -45,11 +45,11 @@ class LookupTable:
     """A table with few rows per key, computed and measured once and then joined any number of times.
 
     It is broadcast if its measured size is within `BROADCAST_BYTES`, and joined by a salted
-    shuffle otherwise.
+    shuffle otherwise. Further aggregates can be `measured` in the same pass.
     """
 
-    def __init__(self, table: DataFrame) -> None:
-        self.rows, size = materialize_with(table, F.sum(_row_bytes(table.schema)))
+    def __init__(self, table: DataFrame, *measures: Column) -> None:
+        self.rows, size, *self.measured = materialize_with(table, F.sum(_row_bytes(table.schema)), *measures)
         self.is_small = size <= BROADCAST_BYTES.of(table.sparkSession)
 
     def join_to(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +31,22 @@ def _best_language(evidence: Column) -> Column:
     return let(F.flatten(F.array_compact(evidence)), best)
 
 
-class LanguageDetector:
+class LanguageDetector(ABC):
+    """Tells the language of a text from the text alone."""
+
+    @abstractmethod
+    def detect(self, rows: DataFrame, column: str, output: str = "lang") -> DataFrame:
+        """Add the language code of `column`, or 'unknown'."""
+
+    def keep_english(self, rows: DataFrame, column: str) -> DataFrame:
+        return self.detect(rows, column, "_lang").where(F.col("_lang") == ENGLISH).drop("_lang")
+
+    def keep_foreign(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows that `keep_english` drops, those of no known language included."""
+        return self.detect(rows, column, "_lang").where(F.col("_lang") != ENGLISH).drop("_lang")
+
+
+class WordListDetector(LanguageDetector):
     """Gives a text the language whose listed words weigh most in it; ties go to the lowest code.
 
     `stop_words` has the columns `word`, `lang` and `weight`.
@@ -37,24 +54,16 @@ class LanguageDetector:
 
     def __init__(self, stop_words: DataFrame) -> None:
         vote = F.struct("lang", F.col("weight").cast("long").alias("weight"))
-        entries = stop_words.select(F.col("word").alias("key"), vote.alias("value"))
-        self._evidence = Lexicon(entries, many=True)
+        self._evidence = Lexicon(stop_words.select(F.col("word").alias("key"), vote.alias("value")), many=True)
 
     def detect(self, rows: DataFrame, column: str, output: str = "lang", score: str | None = None) -> DataFrame:
         """Add the language of `column`, or 'unknown'; and its summed weight, if `score` names a column."""
-        rows = self._evidence.map(rows, "_best", letter_runs(coerce_text(named(column))))
-        rows = rows.withColumn("_best", _best_language(F.col("_best")))
+        rows = self._evidence.map(rows, "_evidence", letter_runs(coerce_text(named(column))))
+        rows = pinned(rows.withColumn("_best", _best_language(F.col("_evidence"))).drop("_evidence"), "_best")
         results = {output: F.coalesce("_best.lang", F.lit(UNDETECTED))}
         if score:
             results[score] = F.zeroifnull(-F.col("_best.deficit"))
-        return pinned(rows, "_best").withColumns(results).drop("_best")
-
-    def keep_english(self, rows: DataFrame, column: str) -> DataFrame:
-        return self.detect(rows, column, "_lang").where(F.col("_lang") == ENGLISH).drop("_lang")
-
-    def keep_foreign(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows that `keep_english` drops, those of no known language included."""
-        return self.detect(rows, column, "_lang").where(F.col("_lang") != ENGLISH).drop("_lang")
+        return rows.withColumns(results).drop("_best")
 
 
 class StopWordFilter:

@@ -18,6 +18,8 @@ from feedsift.sources.scratch import ROW_ID, materialize_with_ids
 
 _MAX_ENTRY_BYTES = 512
 _ENTRIES_PER_BUCKET = 3
+# A short list of words without values is probed fastest as a plain `isin`.
+_MAX_SET_LITERALS = 500
 
 
 def _fetch_if_small(entries: DataFrame) -> list[dict] | None:
@@ -99,6 +101,8 @@ class Lexicon:
         return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), schema), len(buckets)
 
     def _probe(self, key: Column) -> Column:
+        if 0 < len(self.inline) <= _MAX_SET_LITERALS and all(value is True for value in self.inline.values()):
+            return F.when(key.isin(*self.inline), True)
         buckets, count = self._buckets
         return F.get(buckets, (F.crc32(key.cast("binary")) % count).cast("int"))[key]
 

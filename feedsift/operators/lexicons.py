@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from feedsift.operators.emoji import EmojiNamer
-from feedsift.operators.language import LanguageDetector, StopWordFilter
+from feedsift.operators.language import LanguageDetector, StopWordFilter, WordListDetector
 from feedsift.operators.lemmas import Lemmatizer, Tagger
 from feedsift.operators.spelling import Speller
 from feedsift.sources.lexicon_files import builtin_emoji_names, builtin_stop_words
@@ -40,6 +40,12 @@ class Lexicons:
         makers = {"stop_words": builtin_stop_words, "emoji_names": builtin_emoji_names}
         return cls(lambda name: makers[name](spark) if name in makers else None, **tables)
 
+    def with_detector(self, detector: LanguageDetector) -> Lexicons:
+        """The same tables, with another way of telling languages, such as a trained model."""
+        lexicons = Lexicons(self._load, **self._tables)
+        lexicons.detector = detector
+        return lexicons
+
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
             loaded = self._load(name) if self._load else None
@@ -50,7 +56,7 @@ class Lexicons:
 
     @cached_property
     def detector(self) -> LanguageDetector:
-        return LanguageDetector(self.table("stop_words"))
+        return WordListDetector(self.table("stop_words"))
 
     @cached_property
     def stop_words(self) -> StopWordFilter:

@@ -50,7 +50,9 @@ def count_pairs(rows: DataFrame, items: Column, by: Sequence[str] = ()) -> DataF
         .groupBy(*by, "a", "b")
         .agg(F.sum("weight").alias("n_both"))
     )
-    totals = LookupTable(sets.withColumn("item", F.explode("items")).groupBy(*by, "item").agg(F.sum("weight").alias("n")))
+    totals = LookupTable(
+        sets.withColumn("item", F.explode("items")).groupBy(*by, "item").agg(F.sum("weight").alias("n"))
+    )
     for end in ("a", "b"):
         pairs = totals.join_to(pairs, [*by, end], names=[*by, end, f"n_{end}"])
     return pairs.select(*by, "a", "b", "n_both", "n_a", "n_b")

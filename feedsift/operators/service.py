@@ -68,7 +68,9 @@ class Service:
         settled = store.read(_REPLIES)
         if resend_failed:
             settled = settled.where(F.col("response").isNotNull())
-        pending, count = materialize_counted(requests.select("request").distinct().join(settled, "request", "left_anti"))
+        pending, count = materialize_counted(
+            requests.select("request").distinct().join(settled, "request", "left_anti")
+        )
 
         pause = self.pacing.after_success
         workers = self.workers or (1 if pause else spark.sparkContext.defaultParallelism)

@@ -7,6 +7,7 @@ the distance is then measured on the whole strings. Each distinct string is look
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -54,11 +55,10 @@ def _chosen_edits(options: DataFrame) -> DataFrame:
     slot, is_merge = F.col("slot"), F.col("slot") % 2 == 1
     in_text = Window.partitionBy(ROW_ID).orderBy(slot)
 
-    def beside(value: Column, otherwise: object) -> list[Column]:
-        return [
-            F.when(F.lead(slot, step).over(in_text) == slot + step, F.lead(value, step).over(in_text)).otherwise(otherwise)
-            for step in (-1, 1)
-        ]
+    def beside(value: Column, otherwise: object) -> Iterator[Column]:
+        for step in (-1, 1):
+            is_adjacent = F.lead(slot, step).over(in_text) == slot + step
+            yield F.when(is_adjacent, F.lead(value, step).over(in_text)).otherwise(otherwise)
 
     cost_before, cost_after = beside(F.col("cost"), 0)
     merged_before, merged_after = beside(F.col("merged"), False)
@@ -94,8 +94,8 @@ class Speller:
     """
 
     def __init__(self, spell_terms: DataFrame, index: DataFrame | None = None) -> None:
-        self._terms = LookupTable(spell_terms.select("term", "term_count"))
-        self._longest_term = self._terms.rows.agg(F.max(F.length("term"))).first()[0] or 0
+        self._terms = LookupTable(spell_terms.select("term", "term_count"), F.max(F.length("term")))
+        (self._longest_term,) = self._terms.measured
         self._stored_index = index
 
     @cached_property
@@ -112,7 +112,8 @@ class Speller:
     def candidates(self, words: DataFrame) -> DataFrame:
         """Each row with every `term` near its `word`, with `term_count` and `distance`. Rows may repeat."""
         word, term = F.col("word"), F.col("term")
-        words = words.where(F.length(word) <= self._longest_term + MAX_DISTANCE).withColumn("_letters", letter_set(word))
+        words = words.where(F.length(word) <= self._longest_term + MAX_DISTANCE)
+        words = words.withColumn("_letters", letter_set(word))
         unshared = unshared_letters(F.col("_letters"), F.col("_term_letters"))
         at_least = F.greatest(F.abs(F.length(word) - F.length(term)), unshared)
         return (
@@ -168,7 +169,9 @@ class Speller:
         unlisted = self.unlisted(uses.select(ROW_ID, "pos", "col.*").where(word.isNotNull()))
         unlisted = self._terms.join_to(unlisted, "before", names=["before", "before_count"])
         # An unlisted word before this one brings up their merge itself.
-        strings = F.array(F.when(F.col("before_count").isNotNull(), F.concat(before, word)), word, F.concat(word, after))
+        strings = F.array(
+            F.when(F.col("before_count").isNotNull(), F.concat(before, word)), word, F.concat(word, after)
+        )
         is_single = F.col("side") == 1
         return (
             unlisted.select(ROW_ID, "pos", before, after, F.posexplode(strings).alias("side", "word"))
@@ -189,12 +192,7 @@ class Speller:
         repairs = self.best_matches(distinct).join(splits, "word", "full")
         match_cost = F.coalesce("distance", F.lit(_UNMATCHED_COST))
         is_split = ~is_merge & F.col("split").isNotNull() & (match_cost > _SPACE_COST)
-        return (
-            lookup(doubts, repairs, "word")
-            .where(~is_merge | F.col("term").isNotNull())
-            .select(
-                *doubts.columns,
-                F.when(is_split, F.col("split")).otherwise(F.col("term")).alias("text"),
-                F.when(is_split, _SPACE_COST).when(is_merge, match_cost + _SPACE_COST).otherwise(match_cost).alias("cost"),
-            )
-        )
+        text = F.when(is_split, F.col("split")).otherwise(F.col("term"))
+        cost = F.when(is_split, _SPACE_COST).when(is_merge, match_cost + _SPACE_COST).otherwise(match_cost)
+        possible = lookup(doubts, repairs, "word").where(~is_merge | F.col("term").isNotNull())
+        return possible.select(*doubts.columns, text.alias("text"), cost.alias("cost"))

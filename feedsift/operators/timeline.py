@@ -21,6 +21,7 @@ from feedsift.settings import BLOCK_ROWS
 OK, EMPTY, ERROR, MALFORMED = "ok", "empty", "error", "malformed"
 FAILURES = (ERROR, MALFORMED)
 
+# The posts that a feed collects unless it says otherwise.
 DEFAULT_QUOTA = 2000
 PAGE_KEY = ("feed_id", "page_no")
 

@@ -16,14 +16,20 @@ MIN_OCCURRENCES = 5
 _TERMS = Table(
     "terms",
     "term string, term_count bigint, is_new boolean",
-    lambda counts: counts.groupBy("term").agg(F.sum("term_count").alias("term_count"), F.bool_and("is_new").alias("is_new")),
+    lambda counts: counts.groupBy("term").agg(
+        F.sum("term_count").alias("term_count"), F.bool_and("is_new").alias("is_new")
+    ),
 )
 
 
 def word_counts(posts: DataFrame, lexicons: Lexicons) -> DataFrame:
     """Each `word` of the cleaned posts with its `occurrences`."""
     cleaned = clean_text(posts, TEXT, CHARACTER_STEPS, lexicons)
-    return cleaned.select(F.explode(words(F.col("final_text"))).alias("word")).groupBy("word").agg(F.count("*").alias("occurrences"))
+    return (
+        cleaned.select(F.explode(words(F.col("final_text"))).alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("occurrences"))
+    )
 
 
 def _fingerprint(posts: DataFrame) -> str:

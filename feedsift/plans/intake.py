@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.sources.csv_reader import ACCEPTED, check_contents
+from feedsift.sources.files import replacing
 from feedsift.sources.scratch import materialize
 from feedsift.sources.tables import TEXT
 
@@ -21,5 +22,5 @@ def check_files(post_files: DataFrame, quarantine: str, text_column: str = TEXT)
             "file_id", "file_name", "verdict", "n_records", F.when(rejected, F.col("content")).alias("content")
         )
     )
-    checked.where(rejected).drop("n_records").write.parquet(quarantine, mode="overwrite")
+    replacing(checked.where(rejected).drop("n_records"), quarantine).parquet(quarantine)
     return checked.drop("content")

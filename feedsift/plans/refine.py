@@ -91,7 +91,9 @@ def _translated(rows: DataFrame, column: str, lexicons: Lexicons, enrichment: En
         translations = recorded_translations(enrichment.translation_log)
     else:
         results = translate_texts(rows, column, lexicons.detector, enrichment.translator, enrichment.translation_log)
-        translations = results.where(F.col("origin") != "failed").select("source_text", F.col("result").alias("translated"))
+        translations = results.where(F.col("origin") != "failed").select(
+            "source_text", F.col("result").alias("translated")
+        )
     return apply_translations(rows, column, translations, lexicons.detector, "_changed").drop("_changed")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedsift.functions import text
 from feedsift.operators import cleaning
 from feedsift.operators.lexicons import Lexicons
-from feedsift.reports.cleaning import step_impact
+from feedsift.reports import cleaning as reports
 from feedsift.sources.tables import TEXT, read_spread, read_table
 
 LIGHT_STEPS = ("remove_urls", "remove_html_tags", "normalize_whitespace")
@@ -105,7 +105,17 @@ def clean_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each usual step does to the corpus, to help choose the switches."""
-    return step_impact(read_spread(spark, data_dir, "posts"), Lexicons.from_folder(spark, data_dir))
+    return reports.step_impact(read_spread(spark, data_dir, "posts"), Lexicons.from_folder(spark, data_dir))
+
+
+def artifact_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordinary words that artifact removal mangles, to judge whether that switch is worth it."""
+    return reports.artifact_damage(read_spread(spark, data_dir, "posts"))
+
+
+def unlisted_emoji(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pictographs in the posts that the emoji table lacks, as candidates for new entries."""
+    return reports.unnamed_symbols(read_spread(spark, data_dir, "posts"), Lexicons.from_folder(spark, data_dir).emoji)
 
 
 def subject_tag(spark: SparkSession, data_dir: str) -> DataFrame:

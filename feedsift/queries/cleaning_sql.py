@@ -38,10 +38,11 @@ TEXT_WITH_SINGLE_SPACES = _one_step("normalize_whitespace")
 LOWER_CASE_TEXT = _one_step("lowercase")
 TEXT_WITHOUT_STOP_WORDS = _mapped("kept", without_stop_words("texts", "kept"))
 
+_LIGHT_STEPS = ("remove_urls", "remove_html_tags", "normalize_whitespace", "lowercase")
 CLEANED_TEXTS = f"""
     WITH {texts()}, {CLEANED}
     SELECT seq, v AS final_text,
-        {after_steps(("remove_urls", "remove_html_tags", "normalize_whitespace", "lowercase"), POST_TEXT)} AS light_text,
+        {after_steps(_LIGHT_STEPS, POST_TEXT)} AS light_text,
         {lowered(POST_TEXT)} AS default_text
     FROM posts JOIN cleaned ON t = md5({POST_TEXT})"""
 
@@ -70,4 +71,15 @@ STEP_IMPACT = f"""
     {without_stop_words("stage_9", "stage_10")}
     {_STAGE_FIGURES}"""
 
+DAMAGED_WORDS = rf"""
+    SELECT CASE WHEN found LIKE '%re:' THEN found ELSE rtrim(found, ':') END AS word, count(*) AS n_uses,
+        {after_step("remove_artifacts", "word")} AS remains
+    FROM (SELECT unnest(regexp_extract_all({lowered("sentiment_text")}, '\p{{L}}+:?')) AS found FROM posts)
+    GROUP BY word HAVING remains NOT IN (word, '')"""
+
+UNNAMED_SYMBOLS = rf"""
+    WITH {texts()}, {EMOJI}
+    SELECT item AS symbol, count(*) AS n_uses FROM posts JOIN emoji_segments ON t = md5({POST_TEXT})
+    WHERE name IS NULL AND regexp_matches(item, '\p{{So}}') GROUP BY item"""
+
 TOPICS = f"SELECT seq, {topic('sentiment_text')} AS subject_tag FROM posts"

@@ -41,7 +41,9 @@ def timeline_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every status of every good page as a flat row, whether or not its feed stopped earlier."""
     fields = ("status.created_at", "status.account.username", "status.content", "status.url")
-    return timeline.statuses(_pages(spark, data_dir)).select(*PAGE_KEY, "pos", F.col("status.id").alias("status_id"), *fields)
+    return timeline.statuses(_pages(spark, data_dir)).select(
+        *PAGE_KEY, "pos", F.col("status.id").alias("status_id"), *fields
+    )
 
 
 def page_stop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +70,9 @@ def strip_markup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every status in the shape of a post, before any filter."""
-    return _stripped_statuses(spark, data_dir).select(*PAGE_KEY, "pos", *post_fields(F.col("status"), F.col("stripped")))
+    return _stripped_statuses(spark, data_dir).select(
+        *PAGE_KEY, "pos", *post_fields(F.col("status"), F.col("stripped"))
+    )
 
 
 def min_length_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +84,9 @@ def collection_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the quota falls on each page before its feed's stop: posts taken and posts trimmed."""
     page_log, feeds = _pages_and_feeds(spark, data_dir)
     pages = timeline.allot(timeline.distinct_pages(page_log, "outcome", "n_kept"), feeds).where("before_stop")
-    return pages.select(*PAGE_KEY, "quota", F.col("take").alias("n_taken"), (F.col("n_kept") - F.col("take")).alias("n_trimmed"))
+    return pages.select(
+        *PAGE_KEY, "quota", F.col("take").alias("n_taken"), (F.col("n_kept") - F.col("take")).alias("n_trimmed")
+    )
 
 
 def collection_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ PAGES = f"""
     judged AS (
         SELECT * EXCLUDE (body), CASE
             WHEN status_code IS DISTINCT FROM 200 THEN 'error'
-            WHEN elements IS NULL OR len([e FOR e IN elements IF json_type(e) = 'OBJECT']) < len(elements) THEN 'malformed'
+            WHEN elements IS NULL OR len([e FOR e IN elements IF json_type(e) = 'OBJECT']) < len(elements)
+                THEN 'malformed'
             WHEN len(elements) = 0 THEN 'empty' ELSE 'ok' END AS outcome
         FROM parsed),
     pages AS (
@@ -135,7 +136,8 @@ CURSOR_VERDICTS = f"""
     WITH {PAGES},
     repeats AS (
         SELECT feed_id, page_no, count(*) AS n FROM statuses s
-        WHERE EXISTS (FROM statuses e WHERE e.feed_id = s.feed_id AND e.status_id = s.status_id AND e.page_no < s.page_no)
+        WHERE EXISTS (FROM statuses e WHERE e.feed_id = s.feed_id AND e.status_id = s.status_id
+            AND e.page_no < s.page_no)
         GROUP BY ALL)
     SELECT p.feed_id, p.page_no, good.next_max_id AS expected_max_id, CASE
             WHEN p.page_no <> coalesce(lag(p.page_no::BIGINT) OVER (PARTITION BY p.feed_id ORDER BY p.page_no) + 1, 0)

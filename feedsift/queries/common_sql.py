@@ -103,12 +103,14 @@ def without_stop_words(source: str, name: str) -> str:
     return f"{name} AS {rejoined(source, kept)}"
 
 
-_EMOJI_SEQUENCES = """(SELECT concat_ws('|', string_agg(regexp_escape(emoji), '|' ORDER BY length(emoji) DESC), '(?s:.)')
+_EMOJI_SEQUENCES = """(
+    SELECT concat_ws('|', string_agg(regexp_escape(emoji), '|' ORDER BY length(emoji) DESC), '(?s:.)')
     FROM emoji_names WHERE length(emoji) > 1)"""
+_NAMED_SEGMENTS = "(SELECT t, pos, coalesce(':' || name || ':', item) AS item FROM emoji_segments)"
 EMOJI = f"""
     emoji_segments AS (
         FROM {exploded("texts", f"regexp_extract_all(v, {_EMOJI_SEQUENCES})")} LEFT JOIN emoji_names ON emoji = item),
-    emoji_named AS {rejoined("texts", "(SELECT t, pos, coalesce(':' || name || ':', item) AS item FROM emoji_segments)", "")}"""
+    emoji_named AS {rejoined("texts", _NAMED_SEGMENTS, "")}"""
 
 CLEANED = f"{EMOJI}, cleaned AS (SELECT t, {after_steps(TEXT_STEPS, 'v')} AS v FROM emoji_named)"
 USUALLY_CLEANED = f"{CLEANED}, {without_stop_words('cleaned', 'usually_cleaned')}"

@@ -43,8 +43,9 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refine_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaner with its defaults on the incoming files: English rows, lower-cased."""
-    source, output, lexicons = _landed(spark, data_dir), new_folder(spark, "refined"), Lexicons.from_folder(spark, data_dir)
-    return _by_file(refine.refine_files(spark, source, output, refine.RefineOptions(), lexicons), *POST_COLUMNS, "final_text")
+    source, output = _landed(spark, data_dir), new_folder(spark, "refined")
+    refined = refine.refine_files(spark, source, output, refine.RefineOptions(), Lexicons.from_folder(spark, data_dir))
+    return _by_file(refined, *POST_COLUMNS, "final_text")
 
 
 def posts_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:

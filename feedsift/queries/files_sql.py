@@ -6,7 +6,8 @@ from feedsift.queries.common_sql import refined
 
 
 def _exported(relation: str) -> str:
-    return rf"SELECT row_number() OVER (ORDER BY seq) AS row_no, nullif(COLUMNS(* EXCLUDE (seq)), '') AS '\0' FROM {relation}"
+    return rf"""SELECT row_number() OVER (ORDER BY seq) AS row_no, nullif(COLUMNS(* EXCLUDE (seq)), '') AS '\0'
+        FROM {relation}"""
 
 
 EXPORTED_POSTS = _exported("posts")

@@ -60,7 +60,9 @@ def stance_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emoji_by_stance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which emoji each stance uses."""
-    return vocabulary.emoji_use(_labelled(spark, data_dir), "stance_category", Lexicons.from_folder(spark, data_dir).emoji)
+    return vocabulary.emoji_use(
+        _labelled(spark, data_dir), "stance_category", Lexicons.from_folder(spark, data_dir).emoji
+    )
 
 
 def link_hosts_by_stance(spark: SparkSession, data_dir: str) -> DataFrame:

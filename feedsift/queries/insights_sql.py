@@ -24,7 +24,8 @@ _TOPIC = f"{topic('sentiment_text')} AS subject_tag"
 KEYWORD_HITS = rf"""
     SELECT keyword, word, count(*) AS n_uses, count(DISTINCT seq) AS n_posts
     FROM (SELECT seq, unnest(regexp_extract_all({lowered("sentiment_text")}, '\p{{L}}+')) AS word FROM posts)
-    JOIN (SELECT unnest(['protest', 'embassy', 'rally', 'drone', 'missile', 'attack']) AS keyword) ON contains(word, keyword)
+    JOIN (SELECT unnest(['protest', 'embassy', 'rally', 'drone', 'missile', 'attack']) AS keyword)
+        ON contains(word, keyword)
     GROUP BY keyword, word"""
 
 DAILY_STANCE = f"""
@@ -76,7 +77,8 @@ EMOJI_BY_STANCE = f"""
 
 HOSTS_BY_STANCE = rf"""
     WITH {labelled()}
-    SELECT regexp_replace(lower(regexp_extract(regexp_replace(link, '^https?://', ''), '^[A-Za-z0-9.-]*')), '^www\.', '')
+    SELECT regexp_replace(lower(regexp_extract(regexp_replace(link, '^https?://', ''), '^[A-Za-z0-9.-]*')), '^www\.',
+        '')
             AS host,
         stance_category, count(*) AS n_links, count(DISTINCT seq) AS n_posts, count(DISTINCT username) AS n_authors
     FROM (SELECT *, unnest(regexp_extract_all(sentiment_text, '{LINK}')) AS link FROM labelled)
@@ -95,7 +97,8 @@ HASHTAG_PAIRS = f"""
 AUTHOR_PROFILES = f"""
     WITH {labelled()}, timed AS (SELECT *, {INSTANT} AS instant FROM labelled WHERE username IS NOT NULL),
     switches AS (
-        SELECT seq, stance_category <> lag(stance_category) OVER (PARTITION BY username ORDER BY instant, seq) AS switched
+        SELECT seq, stance_category <> lag(stance_category)
+            OVER (PARTITION BY username ORDER BY instant, seq) AS switched
         FROM timed WHERE instant IS NOT NULL AND stance_category IN ('Pro-Iran', 'Anti-Iran'))
     SELECT username, count(*) AS n_posts, count(DISTINCT sentiment_text) AS n_texts, {STANCE_COUNTS},
         min(instant) AS first_at, max(instant) AS last_at, count(*) FILTER (switched) AS n_switches

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedsift.operators.language import LanguageDetector
+from feedsift.operators.language import WordListDetector
 from feedsift.operators.ordering import first_rows
 from feedsift.operators.translation import apply_translations, recorded_translations
 from feedsift.reports import languages as reports
 from feedsift.sources.tables import POST_COLUMNS, TEXT, read_spread, read_table
 
 
-def _detector(spark: SparkSession, data_dir: str) -> LanguageDetector:
-    return LanguageDetector(read_table(spark, data_dir, "stop_words"))
+def _detector(spark: SparkSession, data_dir: str) -> WordListDetector:
+    return WordListDetector(read_table(spark, data_dir, "stop_words"))
 
 
 def detect_language(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ ENGLISH_POSTS = f"WITH {DETECTED} SELECT seq, {POST} FROM detected WHERE lang =
 
 FIRST_ENGLISH_POSTS = f"""
     WITH {DETECTED}
-    SELECT seq, row_number() OVER (ORDER BY seq) AS row_no, {POST} FROM detected WHERE lang = 'en' QUALIFY row_no <= 1000"""
+    SELECT seq, row_number() OVER (ORDER BY seq) AS row_no, {POST} FROM detected WHERE lang = 'en'
+    QUALIFY row_no <= 1000"""
 
 TRANSLATED_POSTS = f"WITH {TRANSLATED} SELECT seq, sentiment_text, was_translated FROM translated_posts"
 

@@ -12,6 +12,7 @@ from feedsift.operators.cleaning import CHARACTER_STEPS
 from feedsift.operators.lexicons import Lexicons
 from feedsift.operators.stance import with_recorded_stance
 from feedsift.plans.refine import USUAL_OPTIONS, RefineOptions, refine
+from feedsift.sources.lexicon_files import usual_tags
 from feedsift.sources.scratch import materialize, new_folder, write_and_read
 from feedsift.sources.tables import read_spread, read_table
 
@@ -26,6 +27,12 @@ def language_profile_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(profiles, new_folder(spark, "language-profiles"))
 
 
+def pos_lexicon_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive the tagger's lexicon, each word with its usual tag, from the hand-tagged training sentences."""
+    sentences = read_table(spark, data_dir, "labelled_texts").where(~F.col("held_out"))
+    return write_and_read(usual_tags(sentences), new_folder(spark, "pos-lexicon"))
+
+
 def learn_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a language detector, and predict the language of the held-out texts."""
     texts = read_spread(spark, data_dir, "labelled_texts")

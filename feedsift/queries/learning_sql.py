@@ -1,4 +1,4 @@
-"""The one exact result of `feedsift.queries.learning` in DuckDB SQL."""
+"""The exact results of `feedsift.queries.learning` in DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -14,3 +14,9 @@ NGRAM_PROFILES = rf"""
     SELECT lang, (row_number() OVER (PARTITION BY lang ORDER BY count(*) DESC, feature))::INT AS place,
         feature, count(*) AS weight
     FROM features WHERE feature <> '_' GROUP BY lang, feature QUALIFY place <= 300"""
+
+USUAL_TAGS = f"""
+    SELECT {lowered("token.word")} AS word, token.tag AS tag
+    FROM (SELECT unnest(tokens) AS token FROM labelled_texts WHERE NOT held_out)
+    WHERE word IS NOT NULL AND tag IS NOT NULL GROUP BY word, tag
+    QUALIFY row_number() OVER (PARTITION BY word ORDER BY count(*) DESC, tag) = 1"""

@@ -22,7 +22,8 @@ _WITH_LABELS = f"seq, {POST}, {topic('sentiment_text')} AS subject_tag, stance_c
 REFINED_POSTS = f"WITH {refined()} SELECT * FROM refined"
 
 FULLY_REFINED_POSTS = f"""
-    WITH {texts()}, {languages()}, {SPELLED}, {without_stop_words("spelled", "kept")}, {lemmatized("kept")}, {labelled()}
+    WITH {texts()}, {languages()}, {SPELLED}, {without_stop_words("spelled", "kept")}, {lemmatized("kept")},
+        {labelled()}
     SELECT {_WITH_LABELS}
     FROM labelled JOIN languages ON t = md5({POST_TEXT}) JOIN lemmatized USING (t) WHERE lang = 'en'"""
 

@@ -23,7 +23,8 @@ RETRIED_LABELS = f"""
     histories AS (
         SELECT excerpt, list(stance_category ORDER BY called_at, call_id) AS labels FROM calls GROUP BY excerpt),
     settled AS (
-        SELECT *, coalesce(list_position([l <> 'Retry_Needed' FOR l IN labels], true), len(labels)) AS used FROM histories)
+        SELECT *, coalesce(list_position([l <> 'Retry_Needed' FOR l IN labels], true), len(labels)) AS used
+        FROM histories)
     SELECT seq, coalesce(labels[1], 'Unknown') AS first_category, coalesce(labels[used], 'Unknown') AS stance_category,
         coalesce(used, 0)::BIGINT AS attempts
     FROM posts LEFT JOIN settled ON excerpt = left({POST_TEXT}, 500)"""
@@ -40,7 +41,8 @@ RUN_PACING = f"""
             ) AS in_next_minute
         FROM calls)
     SELECT run_id, count(*) AS n_calls, count(*) FILTER (contains(error, '429')) AS n_rate_limited,
-        count(*) FILTER (too_soon) AS n_too_soon, max(in_next_minute) AS peak_per_minute, peak_per_minute > 15 AS over_limit
+        count(*) FILTER (too_soon) AS n_too_soon, max(in_next_minute) AS peak_per_minute,
+        peak_per_minute > 15 AS over_limit
     FROM paced GROUP BY run_id"""
 
 CONFLICTS = f"""

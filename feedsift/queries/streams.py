@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedsift.operators.lexicons import Lexicons
 from feedsift.sources.scratch import new_folder
 from feedsift.sources.tables import read_spread, read_table
-from feedsift.streaming.counts import CollectionMonitor, TopicMonitor
+from feedsift.streaming.counts import CollectionMonitor, LiveCounts, TopicMonitor
 from feedsift.streaming.posts import LiveCollector, LiveRefiner
 from feedsift.streaming.replay import replay
 from feedsift.streaming.stance import LiveStanceLabels
 
 
+def _counted(spark: SparkSession, job: LiveCounts, **tables: DataFrame) -> DataFrame:
+    replay(partial(job.start, state_partitions=spark.sparkContext.defaultParallelism), **tables)
+    return job.counts()
+
+
 def stream_collect_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect posts as pages land, in any order, keeping each feed's stop rule and quota."""
     job = LiveCollector(spark, new_folder(spark, "live-collection"), read_table(spark, data_dir, "feeds"))
@@ -23,8 +30,7 @@ def stream_collect_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_collection_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor running collection per server and hour."""
     job = CollectionMonitor(spark, new_folder(spark, "live-progress"))
-    replay(job.start, page_log=read_table(spark, data_dir, "page_log"))
-    return job.counts()
+    return _counted(spark, job, page_log=read_table(spark, data_dir, "page_log"))
 
 
 def stream_refine_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +43,7 @@ def stream_refine_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep six-hour sliding counts of distinct posts per topic."""
     job = TopicMonitor(spark, new_folder(spark, "live-topics"))
-    replay(job.start, posts=read_table(spark, data_dir, "posts"))
-    return job.counts()
+    return _counted(spark, job, posts=read_table(spark, data_dir, "posts"))
 
 
 def stream_stance_join(spark: SparkSession, data_dir: str) -> DataFrame:

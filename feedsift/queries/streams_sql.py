@@ -11,7 +11,8 @@ from feedsift.queries.common_sql import CALLS, INSTANT, POST, POST_TEXT, STANCES
 HOURLY_COLLECTION = f"""
     WITH {PAGES}
     SELECT instance, date_trunc('hour', fetched_at) AS hour_start, count(*) AS n_pages,
-        count(*) FILTER (outcome IN ('error', 'malformed')) AS n_failed, count(*) FILTER (status_code = 429) AS n_rate_limited,
+        count(*) FILTER (outcome IN ('error', 'malformed')) AS n_failed,
+        count(*) FILTER (status_code = 429) AS n_rate_limited,
         sum(n_statuses)::BIGINT AS n_statuses, sum(n_kept)::BIGINT AS n_long_enough
     FROM counted_pages GROUP BY 1, 2"""
 

@@ -18,7 +18,9 @@ from feedsift.sources.tables import TEXT, read_spread, read_table
 
 def spell_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dictionary's lookup index and store it for later runs."""
-    return write_and_read(spelling.spell_index(read_spread(spark, data_dir, "spell_terms")), new_folder(spark, "spell-index"))
+    return write_and_read(
+        spelling.spell_index(read_spread(spark, data_dir, "spell_terms")), new_folder(spark, "spell-index")
+    )
 
 
 def spell_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +57,9 @@ def pos_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pos_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word class of every hand-tagged token, against which predicted classes can be checked."""
-    tokens = read_table(spark, data_dir, "labelled_texts").select("sample_id", F.posexplode("tokens").alias("pos", "token"))
+    tokens = read_table(spark, data_dir, "labelled_texts").select(
+        "sample_id", F.posexplode("tokens").alias("pos", "token")
+    )
     return tokens.select("sample_id", "pos", "token.*", grammar.pos_class(F.col("token.tag")).alias("pos_class"))
 
 

@@ -17,13 +17,15 @@ def _variants(source: str, text: str) -> str:
 
 def _matches(source: str) -> str:
     """The best term for each `item`. DuckDB measures in bytes, so this holds for an ASCII dictionary."""
-    short = f"(SELECT DISTINCT item FROM {source} WHERE length(item) <= (SELECT max(length(term)) + 2 FROM spell_terms))"
+    longest = "(SELECT max(length(term)) FROM spell_terms)"
+    short = f"(SELECT DISTINCT item FROM {source} WHERE length(item) <= {longest} + 2)"
     return f"""matches AS (
         SELECT item, term, damerau_levenshtein(regexp_replace(item, '[^ -~]', '?', 'g'), term)::INT AS distance
         FROM (
             SELECT DISTINCT item, term, term_count
             FROM {_variants(short, "item")} JOIN {_variants("spell_terms", "term")} USING (variant))
-        WHERE distance <= 2 QUALIFY row_number() OVER (PARTITION BY item ORDER BY distance, term_count DESC, term) = 1)"""
+        WHERE distance <= 2
+        QUALIFY row_number() OVER (PARTITION BY item ORDER BY distance, term_count DESC, term) = 1)"""
 
 
 SPELLED = f"""{_CLEANED_WORDS},
@@ -54,7 +56,8 @@ SPELLED = f"""{_CLEANED_WORDS},
 def _tokens(source: str) -> str:
     ending = "^(.+?)([nN]''[tT]|''[sSdDmM]|''[rRvV][eE]|''[lL][lL])$"
     parts = f"""flatten([
-        CASE WHEN regexp_matches(w, '{ending}') THEN [regexp_extract(w, '{ending}', 1), regexp_extract(w, '{ending}', 2)]
+        CASE WHEN regexp_matches(w, '{ending}')
+            THEN [regexp_extract(w, '{ending}', 1), regexp_extract(w, '{ending}', 2)]
         ELSE [w] END
         FOR w IN regexp_extract_all(v, '[{WORD}]+(?:[''-][{WORD}]+)*|[^{SPACE}]')])"""
     return f"token_rows AS {exploded(source, parts)}"
@@ -64,7 +67,8 @@ def _tagged(source: str) -> str:
     return rf"""{_tokens(source)},
         base_tags AS (
             SELECT t, pos, item, coalesce(tag, CASE
-                WHEN NOT regexp_matches(low, '[\p{{L}}\p{{N}}]') THEN 'SYM' WHEN NOT regexp_matches(low, '\p{{L}}') THEN 'CD'
+                WHEN NOT regexp_matches(low, '[\p{{L}}\p{{N}}]') THEN 'SYM'
+                WHEN NOT regexp_matches(low, '\p{{L}}') THEN 'CD'
                 WHEN low LIKE '%ing' THEN 'VBG' WHEN low LIKE '%ed' THEN 'VBD' WHEN low LIKE '%ly' THEN 'RB'
                 WHEN low LIKE '%est' THEN 'JJS' WHEN regexp_matches(low, '(ous|ful|ive)$') THEN 'JJ'
                 WHEN low LIKE '%s' THEN 'NNS' ELSE 'NN' END) AS base
@@ -72,7 +76,8 @@ def _tagged(source: str) -> str:
         tagged AS (
             SELECT t, pos, item, CASE
                 WHEN base = 'NN' AND previous IN ('TO', 'MD') THEN 'VB'
-                WHEN base = 'VB' AND previous IN ('DT', 'PRP$') THEN 'NN' ELSE base END AS tag, {_WORD_CLASS} AS pos_class
+                WHEN base = 'VB' AND previous IN ('DT', 'PRP$') THEN 'NN' ELSE base END AS tag,
+                {_WORD_CLASS} AS pos_class
             FROM (SELECT *, lag(base) OVER (PARTITION BY t ORDER BY pos) AS previous FROM base_tags))"""
 
 
@@ -84,7 +89,8 @@ def lemmatized(source: str) -> str:
             ('n', 's', ''), ('n', 'ses', 's'), ('n', 'ves', 'f'), ('n', 'xes', 'x'), ('n', 'zes', 'z'),
             ('n', 'ches', 'ch'), ('n', 'shes', 'sh'), ('n', 'men', 'man'), ('n', 'ies', 'y'),
             ('v', 's', ''), ('v', 'ies', 'y'), ('v', 'es', 'e'), ('v', 'es', ''), ('v', 'ed', 'e'), ('v', 'ed', ''),
-            ('v', 'ing', 'e'), ('v', 'ing', ''), ('a', 'er', 'e'), ('a', 'er', ''), ('a', 'est', 'e'), ('a', 'est', '')),
+            ('v', 'ing', 'e'), ('v', 'ing', ''),
+            ('a', 'er', 'e'), ('a', 'er', ''), ('a', 'est', 'e'), ('a', 'est', '')),
         forms AS (SELECT DISTINCT item, pos_class FROM tagged),
         irregular AS (SELECT word AS item, pos_class, lemma FROM lemma_lexicon WHERE lemma IS NOT NULL),
         regular AS (
@@ -112,7 +118,9 @@ SUGGESTIONS = f"""
     {_matches("unlisted")}
     SELECT item AS word, occurrences, term AS suggestion, distance FROM unlisted LEFT JOIN matches USING (item)"""
 
-CORRECTED_TEXTS = f"WITH {texts()}, {SPELLED} SELECT seq, v AS corrected FROM posts JOIN spelled ON t = md5({POST_TEXT})"
+CORRECTED_TEXTS = f"""
+    WITH {texts()}, {SPELLED}
+    SELECT seq, v AS corrected FROM posts JOIN spelled ON t = md5({POST_TEXT})"""
 
 MERGED_DICTIONARY = f"""
     WITH {texts()}, {languages()}, {_CLEANED_WORDS},
@@ -132,7 +140,8 @@ TAGGED_TOKENS = f"""
 
 WORD_CLASSES = f"""
     SELECT sample_id, pos, token.word AS word, token.tag AS tag, {_WORD_CLASS} AS pos_class
-    FROM (SELECT sample_id, unnest(tokens) AS token, (generate_subscripts(tokens, 1) - 1)::INT AS pos FROM labelled_texts)"""
+    FROM (SELECT sample_id, unnest(tokens) AS token, (generate_subscripts(tokens, 1) - 1)::INT AS pos
+    FROM labelled_texts)"""
 
 LEMMAS = f"""
     WITH {texts()}, lower_case AS (SELECT t, {lowered("v")} AS v FROM texts), {lemmatized("lower_case")}

@@ -77,4 +77,5 @@ def quote_threads(posts: DataFrame) -> DataFrame:
     urls = LookupTable(posts.where(F.col("url") != "").groupBy("url").agg(quoted))
     checked = urls.join_to(urls.rows, "quoted", names=["quoted", "quoted_by_parent"])
     parent = F.when(F.col("quoted_by_parent").isNotNull(), F.col("quoted"))
-    return find_roots(checked.select(F.col("url").alias("node"), parent.alias("parent"))).toDF("url", "root_url", "depth")
+    links = checked.select(F.col("url").alias("node"), parent.alias("parent"))
+    return find_roots(links).toDF("url", "root_url", "depth")

@@ -7,8 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.functions.text import coerce_text
+from feedsift.functions.text import coerce_text, remove_artifacts
 from feedsift.operators.cleaning import USUAL_STEPS, apply_step, ordered_steps
+from feedsift.operators.emoji import EmojiNamer
 from feedsift.operators.lexicons import Lexicons
 from feedsift.plans.dictionary import word_counts
 from feedsift.sources.scratch import materialize
@@ -40,4 +41,22 @@ def spelling_suggestions(posts: DataFrame, lexicons: Lexicons) -> DataFrame:
     speller, cores = lexicons.speller, posts.sparkSession.sparkContext.defaultParallelism
     unlisted = materialize(speller.unlisted(word_counts(posts, lexicons)).repartition(cores, "word"))
     matches = speller.best_matches(unlisted.select("word"))
-    return unlisted.join(matches, "word", "left").select("word", "occurrences", F.col("term").alias("suggestion"), "distance")
+    return unlisted.join(matches, "word", "left").select(
+        "word", "occurrences", F.col("term").alias("suggestion"), "distance"
+    )
+
+
+def artifact_damage(posts: DataFrame) -> DataFrame:
+    """The ordinary words that artifact removal cuts into, such as 'quote' and 'more:', and what `remains`."""
+    found = F.regexp_extract_all(F.lower(TEXT), F.lit(r"\p{L}++(?:(?<=re):)?"), 0)
+    word = F.col("word")
+    suspects = posts.select(F.explode(found).alias("word")).where(word.contains("quot") | word.endswith("re:"))
+    counts = suspects.groupBy("word").agg(F.count("*").alias("n_uses"))
+    return counts.withColumn("remains", remove_artifacts(word)).where(F.col("remains") != "")
+
+
+def unnamed_symbols(posts: DataFrame, emoji: EmojiNamer) -> DataFrame:
+    """The pictographs that get no name, and so vanish with the punctuation, with their uses."""
+    converted = emoji.convert(posts.select(coerce_text(F.col(TEXT)).alias("text")), "text")
+    symbol = F.explode(F.regexp_extract_all("text", F.lit(r"\p{So}"), 0)).alias("symbol")
+    return converted.select(symbol).groupBy("symbol").agg(F.count("*").alias("n_uses"))

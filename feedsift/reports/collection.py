@@ -133,7 +133,9 @@ def cursor_walk(page_log: DataFrame) -> DataFrame:
 def instance_overlap(page_log: DataFrame, feeds: DataFrame) -> DataFrame:
     """For servers that deliver some of the same posts for a hashtag, the Jaccard `overlap` of their urls."""
     sightings = collected_posts(page_log, feeds, "instance", "hashtag").where(F.col("url") != "")
-    servers = sightings.groupBy(F.lower("hashtag").alias("hashtag"), "url").agg(F.collect_set("instance").alias("servers"))
+    servers = sightings.groupBy(F.lower("hashtag").alias("hashtag"), "url").agg(
+        F.collect_set("instance").alias("servers")
+    )
     pairs = count_pairs(servers, F.col("servers"), by=["hashtag"])
     return pairs.select(
         "hashtag",

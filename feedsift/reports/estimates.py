@@ -60,7 +60,10 @@ def frequent_phrases(refined: DataFrame, one_in: int = 5000) -> DataFrame:
     )
     sketches = (
         neighbours.where(F.col("second").isNotNull())
-        .select(F.concat_ws(" ", "first", "second").alias("phrase"), (F.spark_partition_id() % _PHRASE_SKETCH_MERGERS).alias("merger"))
+        .select(
+            F.concat_ws(" ", "first", "second").alias("phrase"),
+            (F.spark_partition_id() % _PHRASE_SKETCH_MERGERS).alias("merger"),
+        )
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(phrase, {tracked})").alias("sketch"), F.count("*").alias("n"))
     )
@@ -118,7 +121,9 @@ def stance_shares(
     sizes = dict(tagged.groupBy("subject_tag").count().collect())
     sample = write_and_read(label(_draw(tagged, sizes, sample_size)), sample_output)
     shares = (
-        F.struct(F.lit(name).alias("stance_category"), F.avg((F.col("stance_category") == name).cast("int")).alias("share"))
+        F.struct(
+            F.lit(name).alias("stance_category"), F.avg((F.col("stance_category") == name).cast("int")).alias("share")
+        )
         for name in CATEGORIES
     )
     return (

@@ -41,7 +41,9 @@ def translation_coverage(posts: DataFrame, translation_log: DataFrame, detector:
         .agg(F.count("*").alias("n"))
     )
     latest_success = F.max_by("translated", F.when(is_success(), F.struct("called_at", "call_id")))
-    asked = translation_log.groupBy(digest(F.col("source_text")).alias("source")).agg(latest_success.alias("translated"))
+    asked = translation_log.groupBy(digest(F.col("source_text")).alias("source")).agg(
+        latest_success.alias("translated")
+    )
     outcomes = detector.detect(asked, "translated", "new_lang").select(
         "source", "new_lang", F.col("translated").isNotNull().alias("succeeded")
     )

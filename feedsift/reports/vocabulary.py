@@ -68,13 +68,17 @@ def stance_keywords(refined: DataFrame, limit: int = 20) -> DataFrame:
         .groupBy("word")
         .agg(F.array(*(F.count_if(label == stance) for stance in STANCES)).alias("uses"), F.count("*").alias("total"))
     )
-    n_words, *totals = counts.agg(F.count("*"), *(F.zeroifnull(F.sum(F.col("uses")[at])) for at in range(len(STANCES)))).first()
+    n_words, *totals = counts.agg(
+        F.count("*"), *(F.zeroifnull(F.sum(F.col("uses")[at])) for at in range(len(STANCES)))
+    ).first()
     per_stance = (
         counts.select("word", "total", F.posexplode("uses").alias("stance_no", "n_in"))
         .where(F.col("n_in") > 0)
         .withColumn("n_out", F.col("total") - F.col("n_in"))
     )
-    ranked = top_rows(per_stance, ["stance_no"], [*_exact_ratio_order("n_in + 1", "n_out + 1"), F.asc("word")], limit, "place")
+    ranked = top_rows(
+        per_stance, ["stance_no"], [*_exact_ratio_order("n_in + 1", "n_out + 1"), F.asc("word")], limit, "place"
+    )
     inside = F.lit([float(total) for total in totals])[F.col("stance_no")]
     ratio = ((F.col("n_in") + 1) / (inside + n_words)) / ((F.col("n_out") + 1) / (sum(totals) - inside + n_words))
     stance = F.lit(list(STANCES))[F.col("stance_no")]
@@ -83,7 +87,8 @@ def stance_keywords(refined: DataFrame, limit: int = 20) -> DataFrame:
 
 def emoji_use(posts: DataFrame, by: str, emoji: EmojiNamer) -> DataFrame:
     """Uses and posts per emoji `name` and value of `by`."""
-    return _uses(emoji.with_names(posts, TEXT, "_names"), F.col("_names"), "name").groupBy("name", by).agg(*_use_counts())
+    uses = _uses(emoji.with_names(posts, TEXT, "_names"), F.col("_names"), "name")
+    return uses.groupBy("name", by).agg(*_use_counts())
 
 
 def linked_hosts(posts: DataFrame, by: str) -> DataFrame:
@@ -96,4 +101,6 @@ def linked_hosts(posts: DataFrame, by: str) -> DataFrame:
 def hashtag_pairs(posts: DataFrame) -> DataFrame:
     """Hashtags that share posts. `lift` is how many times more often they do than by chance."""
     pairs = count_pairs(posts, hashtags(F.col(TEXT))).withColumnsRenamed({"a": "tag_a", "b": "tag_b"})
-    return pairs.withColumn("lift", F.col("n_both") * float(posts.count()) / (F.col("n_a").cast("double") * F.col("n_b")))
+    return pairs.withColumn(
+        "lift", F.col("n_both") * float(posts.count()) / (F.col("n_a").cast("double") * F.col("n_b"))
+    )

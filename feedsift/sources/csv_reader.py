@@ -101,7 +101,7 @@ def _unique_names(header: Column) -> Column:
 def _labels(names: Sequence[str], reserved: str) -> dict[str, str]:
     """Column labels for header names. Spark ignores case, so names that differ only in it get a '_'."""
     labels: dict[str, str] = {}
-    taken: set[str] = set()
+    taken = {"_path", "_row_no"}
     for name in sorted(names, key=lambda name: (name != reserved, name != name.lower())):
         label = name
         while label.lower() in taken:

@@ -11,6 +11,7 @@ from feedsift.functions.columns import named, quotient
 from feedsift.operators.joins import lookup
 from feedsift.operators.ordering import with_running
 from feedsift.settings import BLOCK_ROWS
+from feedsift.sources.files import replacing
 from feedsift.sources.scratch import ROW_ID, materialize_with_ids
 
 # By default Spark escapes quotes with backslashes, trims values, and drops a NUL next to a quote.
@@ -42,7 +43,7 @@ def write_csv(
     if skip_if_empty and rows.isEmpty():
         return False
     ordered = rows.orderBy(*map(named, order_by)).select(*map(named, columns))
-    ordered.write.options(**_LOSSLESS, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path, mode="overwrite")
+    replacing(ordered, path).options(**_LOSSLESS, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
     return True
 
 
@@ -66,11 +67,11 @@ def read_numbered_export(spark: SparkSession, path: str, schema: str) -> DataFra
 
 
 def land_files(post_files: DataFrame, path: str) -> None:
-    """Write each `content` as a UTF-8 file in a folder `file_id=<id>`, padded to sort by name.
+    """Write each `content` as a UTF-8 file in `file_id=<id>` under the new folder `path`; ids sort by name.
 
     Spark ends every text file with a separator. CRLF is the one that changes no file's records.
     """
     files = post_files.select(
         F.format_string("%019d", "file_id").alias("file_id"), F.coalesce("content", F.lit("")).alias("content")
     )
-    files.write.mode("overwrite").partitionBy("file_id").text(path, lineSep="\r\n")
+    files.write.partitionBy("file_id").text(path, lineSep="\r\n")

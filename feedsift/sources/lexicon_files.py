@@ -74,10 +74,14 @@ def read_wordnet(spark: SparkSession, folder: str) -> DataFrame:
         by_file = F.create_map(*(F.lit(part) for item in classes.items() for part in item))
         # The licence at the top of each index is indented.
         entries = spark.read.text([f"{folder}/{name}" for name in classes]).where(F.col("value").rlike(r"^\S"))
-        return entries.select(F.split(F.trim("value"), " ").alias("fields"), by_file[F.col("_metadata.file_name")].alias("pos_class"))
+        return entries.select(
+            F.split(F.trim("value"), " ").alias("fields"), by_file[F.col("_metadata.file_name")].alias("pos_class")
+        )
 
     word = F.col("fields")[0].alias("word")
-    irregular = lines("{}.exc").select(word, "pos_class", F.explode(F.slice("fields", 2, F.size("fields"))).alias("lemma"))
+    irregular = lines("{}.exc").select(
+        word, "pos_class", F.explode(F.slice("fields", 2, F.size("fields"))).alias("lemma")
+    )
     return irregular.unionByName(lines("index.{}").select(word, "pos_class"), allowMissingColumns=True)
 
 

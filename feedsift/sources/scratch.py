@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from feedsift.sources.files import replacing
+
 ROW_ID = "_row"
 
 _SETTING = "spark.checkpoint.dir"
@@ -39,11 +41,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_with(rows: DataFrame, measure: Column) -> tuple[DataFrame, int | float]:
-    """`materialize`, and evaluate one aggregate in the same pass. A null aggregate gives 0."""
+def materialize_with(rows: DataFrame, *measures: Column) -> tuple[DataFrame, *tuple[int, ...]]:
+    """`materialize`, and evaluate aggregates in the same pass. A null aggregate gives 0."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, F.coalesce(measure, F.lit(0)).alias("value")))
-    return stored, observation.get["value"]
+    columns = {f"measure_{number}": F.zeroifnull(measure) for number, measure in enumerate(measures)}
+    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in columns.items())))
+    values = observation.get
+    return stored, *(values[name] for name in columns)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -57,5 +61,5 @@ def materialize_with_ids(rows: DataFrame) -> DataFrame:
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at `path` with `rows` and read it back."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -13,6 +13,7 @@ import json
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -42,10 +43,17 @@ class Store:
         self._path = path
         self._manifests = Folder(spark, f"{path}/manifests")
         published = self._manifests.names("*.json")
-        latest = json.loads(self._manifests.read_text(published[-1])) if published else {}
-        self.loads: list[str] = latest.get("loads", [])
-        # Per table, its folders with the number of merges that each has been through.
-        self._parts: dict[str, dict[str, int]] = latest.get("parts", {})
+        # A manifest is named after its number and its load.
+        self._loads = dict.fromkeys(unquote(name.partition("-")[2].removesuffix(".json")) for name in published)
+        # It lists each table's folders, with the number of merges that each has been through.
+        self._parts: dict[str, dict[str, int]] = {}
+        if published:
+            self._parts = json.loads(self._manifests.read_text(published[-1]))
+
+    @property
+    def loads(self) -> list[str]:
+        """The finished loads, oldest first."""
+        return list(self._loads)
 
     def read(self, table: Table) -> DataFrame:
         """A snapshot of the table; later loads do not change it."""
@@ -56,14 +64,17 @@ class Store:
 
         Returns whether anything was committed; `changes` may return no tables to skip the load.
         """
-        if load in self.loads or not (tables := changes()):
+        if load in self._loads or not (tables := changes()):
             return False
         parts = dict(self._parts)
         for table, rows in tables.items():
             parts[table.name] = self._merged(table, parts.get(table.name, {}) | {self._write(table, rows): 0})
-        loads = [*self.loads, load]
-        self._manifests.publish_text(f"{len(loads):012d}.json", json.dumps({"loads": loads, "parts": parts}))
-        self.loads, self._parts = loads, parts
+        number = f"{len(self._loads):012d}"
+        if self._manifests.names(f"{number}-*"):
+            raise FileExistsError(f"Another writer has changed {self._path}.")
+        self._manifests.publish_text(f"{number}-{quote(load, safe='')}.json", json.dumps(parts))
+        self._loads[load] = None
+        self._parts = parts
         return True
 
     def unused_folders(self) -> list[str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from feedsift.streaming.files import first_sightings, start_batches
 _HTTP_TOO_MANY_REQUESTS = 429
 
 
-class _LiveCounts:
+class LiveCounts(ABC):
     """A stored table that takes the changed rows of a streaming aggregate after each batch."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
@@ -29,21 +30,29 @@ class _LiveCounts:
         self._store = Store(spark, path)
         self._table = Table("counts", f"{schema}, batch bigint", lambda versions: newest(versions, key, ["batch"]))
 
-    def counts(self) -> DataFrame:
-        return self._store.read(self._table).drop("batch")
+    @abstractmethod
+    def _aggregate(self, arrivals: DataFrame) -> DataFrame:
+        """The counts over everything that has arrived."""
+
+    def start(
+        self, arrivals: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or restart counting; see `start_batches` for the options."""
 
-    def _start(self, counts: DataFrame, every: str | None) -> StreamingQuery:
         def upsert(changed: DataFrame, batch: int) -> None:
             stamped = changed.withColumn("batch", F.lit(batch))
             if not self._store.commit(f"batch-{batch}", lambda: {self._table: stamped}):
                 # The stream's own state advances only if the batch is computed.
                 changed.write.format("noop").mode("append").save()
 
-        return start_batches(counts, self._path, upsert, every)
+        return start_batches(self._aggregate(arrivals), self._path, upsert, every, state_partitions)
+
+    def counts(self) -> DataFrame:
+        return self._store.read(self._table).drop("batch")
 
 
-class CollectionMonitor(_LiveCounts):
-    """Requests, failures, rate limits, statuses and usable posts per server and UTC hour."""
+class CollectionMonitor(LiveCounts):
+    """From a stream of pages: requests, failures, rate limits and usable posts per server and UTC hour."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = (
@@ -52,11 +61,11 @@ class CollectionMonitor(_LiveCounts):
         )
         super().__init__(spark, path, schema, ["instance", "hour_start"])
 
-    def start(self, page_log: DataFrame, every: str | None = None) -> StreamingQuery:
+    def _aggregate(self, arrivals: DataFrame) -> DataFrame:
         hour = hour_number(F.col("fetched_at")).alias("hour")
-        pages = decode_rows(page_log).select(*PAGE_KEY, "instance", hour, "outcome", "status_code", "n_statuses", "n_kept")
-        counts = (
-            first_sightings(pages, *PAGE_KEY)
+        facts = ["instance", hour, "outcome", "status_code", "n_statuses", "n_kept"]
+        return (
+            first_sightings(decode_rows(arrivals).select(*PAGE_KEY, *facts), *PAGE_KEY)
             .groupBy("instance", hour_start(F.col("hour")).alias("hour_start"))
             .agg(
                 F.count("*").alias("n_pages"),
@@ -66,11 +75,10 @@ class CollectionMonitor(_LiveCounts):
                 F.sum("n_kept").alias("n_long_enough"),
             )
         )
-        return self._start(counts, every)
 
 
-class TopicMonitor(_LiveCounts):
-    """Distinct posts per topic in sliding windows of `window_hours`, one starting every UTC hour."""
+class TopicMonitor(LiveCounts):
+    """From a stream of posts: distinct posts per topic in windows of `window_hours`, one per UTC hour."""
 
     def __init__(
         self, spark: SparkSession, path: str, window_hours: int = 6, topics: TopicRules = DEFAULT_TOPICS
@@ -80,17 +88,16 @@ class TopicMonitor(_LiveCounts):
         self._window_hours = window_hours
         self._topics = topics
 
-    def start(self, posts: DataFrame, every: str | None = None) -> StreamingQuery:
+    def _aggregate(self, arrivals: DataFrame) -> DataFrame:
         hour = F.col("hour")
-        sightings = with_topic(posts, TEXT, self._topics).select(
+        sightings = with_topic(arrivals, TEXT, self._topics).select(
             digest(F.to_json(F.array(*POST_COLUMNS))).alias("post"),
             hour_number(parse_instant(F.col("created_at"))).alias("hour"),
             "subject_tag",
         )
-        counts = (
+        return (
             first_sightings(sightings.where(hour.isNotNull()), "post")
             .withColumn("window", F.explode(F.sequence(hour - (self._window_hours - 1), hour)))
             .groupBy(hour_start(F.col("window")).alias("window_start"), "subject_tag")
             .agg(F.count("*").alias("n_posts"))
         )
-        return self._start(counts, every)

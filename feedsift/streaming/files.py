@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ def first_sightings(stream: DataFrame, *key: str) -> DataFrame:
     watermark, so the state holds each key for good: use RocksDB state stores for long histories.
     """
 
-    def merge_copies(batches):
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             distinct = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False).aggregate([])
             yield from distinct.to_batches()
@@ -34,15 +35,34 @@ def first_sightings(stream: DataFrame, *key: str) -> DataFrame:
     return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates(list(key))
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def start_batches(
-    stream: DataFrame, path: str, apply: Callable[[DataFrame, int], object], every: str | None
+    stream: DataFrame,
+    path: str,
+    apply: Callable[[DataFrame, int], object],
+    every: str | None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Call `apply` with each batch and its number, saving progress in `<path>/progress`.
 
     A batch is repeated if the job stops in the middle of it, so `apply` must be idempotent. With
     an interval such as '1 minute' in `every`, the query runs until it is stopped. Without one it
     works off what has arrived and ends.
+
+    A stream's state is split into `state_partitions` for good when it first starts, and each writes
+    files in every batch. The default is the session's number of shuffle partitions.
     """
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{path}/progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(apply).start()
+    with _shuffle_partitions(stream.sparkSession, state_partitions):
+        return writer.foreachBatch(apply).start()

@@ -22,7 +22,9 @@ class LiveCollector:
         self._collection = OngoingCollection(spark, path)
 
     def start(self, page_log: DataFrame, every: str | None = None) -> StreamingQuery:
-        return start_batches(page_log, self._path, lambda pages, _: self._collection.add_pages(pages, self._feeds), every)
+        return start_batches(
+            page_log, self._path, lambda pages, _: self._collection.add_pages(pages, self._feeds), every
+        )
 
     def posts(self) -> DataFrame:
         return self._collection.posts().drop("attempt")

@@ -24,7 +24,7 @@ def portions(rows: DataFrame, count: int, *key: str) -> list[DataFrame]:
 def replay(start: Callable[..., StreamingQuery], deliveries: int = 3, **tables: DataFrame) -> None:
     """Land `tables` as files in several deliveries, and run a streaming job to its end after each.
 
-    `start` gets a stream for each table, under the table's name. Every run restarts from the saved
+    `start` gets a stream for each table, in the order given. Every run restarts from the saved
     progress of the one before, and rows arrive in no particular order.
     """
     spark = next(iter(tables.values())).sparkSession
@@ -33,4 +33,4 @@ def replay(start: Callable[..., StreamingQuery], deliveries: int = 3, **tables:
     for delivery in range(deliveries):
         for name in tables:
             dealt[name][delivery].write.parquet(f"{inbox}/{name}", mode="append")
-        start(**{name: read_arrivals(spark, f"{inbox}/{name}", name) for name in tables}).awaitTermination()
+        start(*(read_arrivals(spark, f"{inbox}/{name}", name) for name in tables)).awaitTermination()

@@ -47,9 +47,16 @@ class LiveStanceLabels:
         return self._store.read(_LABELS)
 
     def _changes(self, arrived: DataFrame) -> dict[Table, DataFrame]:
-        new_posts = arrived.where(F.col("seq").isNotNull()).select(EXCERPT_KEY, "seq")
-        new_calls = LookupTable(_CALLS.fold(arrived.where(F.col("seq").isNull()).drop("seq")))
-        all_calls = _CALLS.fold(self._store.read(_CALLS).unionByName(new_calls.rows))
-        first_labels = lookup(new_posts, all_calls, EXCERPT_KEY, "inner")
-        later_labels = new_calls.join_to(self._store.read(_POSTS), EXCERPT_KEY, "inner")
-        return {_POSTS: new_posts, _CALLS: new_calls.rows, _LABELS: first_labels.unionByName(later_labels)}
+        is_post, is_new = F.col("seq").isNotNull(), F.col("is_new")
+        new_posts, new_calls = arrived.where(is_post).select(EXCERPT_KEY, "seq"), arrived.where(~is_post).drop("seq")
+
+        def together(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+
+        stored_calls = lookup(
+            self._store.read(_CALLS), arrived.select(EXCERPT_KEY).distinct(), EXCERPT_KEY, "left_semi"
+        )
+        latest = LookupTable(newest(together(stored_calls, new_calls), [EXCERPT_KEY], _CALL_ORDER))
+        posts = together(self._store.read(_POSTS), new_posts).withColumnRenamed("is_new", "is_new_post")
+        labels = latest.join_to(posts, EXCERPT_KEY, "inner").where(is_new | F.col("is_new_post"))
+        return {_POSTS: new_posts, _CALLS: latest.rows.where(is_new), _LABELS: labels}

@@ -22,19 +22,44 @@ FRAGMENTS = [
     *"teh misile droneattack emb assy pro test sol dier ca protset tsreet rall y".split(),
     *"don't CAN'T n't 's it's we'll've a-n't x'd-y co-op -- ' rock'n'roll _ I'M".split(),
     *"RE: re: &quot; quot ququotot q-u-o-t-e more: &amp; &#39; < > <b> <> </p>".split(),
-    *"http:// https://A.example/x www. www.b.example awww.nice HTTP://C.EXAMPLE https://WWW.d.example https:///".split(),
+    *"http:// https://A.example/x www. www.b.example awww.nice".split(),
+    *"HTTP://C.EXAMPLE https://WWW.d.example https:///".split(),
     *"@ann @Bob a@b.example /@path #One #two #TWO #été # @ 𝐁@no 𝐁's 𝐁𝐨𝐥 İstanbul ΟΔΟΣ Straße".split(),
     *'12 3.5 ٣ x² Ⅷ , " "" \\ {post} %s $1'.split(),
     *["👍", "👍🏽", "🔥", "1️⃣", "#️⃣", "👨‍👩‍👧‍👦", "👨‍👩‍👧", "👨‍👩", "❤️‍🔥", "\N{VARIATION SELECTOR-16}", "🧭"],
     *["e\N{COMBINING ACUTE ACCENT}", "\N{ZERO WIDTH SPACE}"],
 ]
-SEPARATORS = [*" " * 12, "", "", "  ", "\n", "\r", "\r\n", "\t", "\x1f", "\x85", "\xa0", "\N{LINE SEPARATOR}", "\N{IDEOGRAPHIC SPACE}"]
+SEPARATORS = [
+    *" " * 12,
+    "",
+    "",
+    "  ",
+    "\n",
+    "\r",
+    "\r\n",
+    "\t",
+    "\x1f",
+    "\x85",
+    "\xa0",
+    "\N{LINE SEPARATOR}",
+    "\N{IDEOGRAPHIC SPACE}",
+]
 
 SLOGAN = "We stand with the people and their protest #One #two 🔥 https://slogan.example"
 INSTANTS = [
-    *["2025-03-05T23:30:00-05:00", "2025-03-06T00:15:00.123456+03:30", "2025-03-06T04:00:00Z", "1969-12-31T23:59:59.5Z"],
-    *["2025-02-30T00:00:00Z", "2025-03-06T24:00:00Z", "2025-03-06T04:00:60Z", "2025-03-06 04:00:00Z", "2025-03-06T04:00:00"],
-    *["2025-03-06T04:00:00.1234567Z", "2025-03-06T04:00:00Z\n", "", None],
+    "2025-03-05T23:30:00-05:00",
+    "2025-03-06T00:15:00.123456+03:30",
+    "2025-03-06T04:00:00Z",
+    "1969-12-31T23:59:59.5Z",
+    "2025-02-30T00:00:00Z",
+    "2025-03-06T24:00:00Z",
+    "2025-03-06T04:00:60Z",
+    "2025-03-06 04:00:00Z",
+    "2025-03-06T04:00:00",
+    "2025-03-06T04:00:00.1234567Z",
+    "2025-03-06T04:00:00Z\n",
+    "",
+    None,
 ]
 START = datetime(2025, 3, 6, 3, 58, tzinfo=UTC)
 FIRST_ID = 1_000_000
@@ -72,7 +97,9 @@ def _status(chance: random.Random, texts: list[str]) -> dict:
         "created_at": chance.choice(INSTANTS),
         "content": chance.choice([f"<p>{chance.choice(texts)}</p>", SLOGAN, "x" * 30, "x" * 30 + " ", " " * 31, None]),
         "url": chance.choice([None, "", True, _address(0), _address(chance.randrange(30))]),
-        "account": chance.choice([{"username": "ann"}, {"username": ""}, {"username": [1, {"b": 2}]}, {}, "ann", [], None]),
+        "account": chance.choice(
+            [{"username": "ann"}, {"username": ""}, {"username": [1, {"b": 2}]}, {}, "ann", [], None]
+        ),
     }
     return {name: value for name, value in status.items() if chance.random() > 0.05}
 
@@ -89,9 +116,11 @@ def _page_log(chance: random.Random) -> list[tuple]:
             if feed < 2:
                 statuses[-1]["id"] = f"c{number}" if number != numbers[-1] else f"c{numbers[10]}"
             is_good = feed == 0 or chance.random() > 0.15
-            code, body = (200, json.dumps(statuses)) if is_good else (chance.choice([200, 200, 429, None]), chance.choice(bad_bodies))
+            code = 200 if is_good else chance.choice([200, 200, 429, None])
+            body = json.dumps(statuses) if is_good else chance.choice(bad_bodies)
             fetched = START + timedelta(seconds=chance.randrange(4) * 1800, microseconds=chance.randrange(2))
-            page = (FIRST_ID + feed, number, f"s{feed % 5}.example", ["Tag", "tag", ""][feed % 3], cursor, fetched, code, body)
+            instance, hashtag = f"s{feed % 5}.example", ["Tag", "tag", ""][feed % 3]
+            page = (FIRST_ID + feed, number, instance, hashtag, cursor, fetched, code, body)
             rows += [page] * chance.choice([1, 1, 1, 3])
             if is_good and statuses[-1].get("id") is not None:
                 cursor = str(statuses[-1]["id"])
@@ -105,27 +134,50 @@ def _feeds() -> list[tuple]:
 
 
 def _moment(chance: random.Random) -> datetime:
-    return START + timedelta(milliseconds=4100 * chance.randrange(30) + 60_000 * chance.randrange(3), microseconds=chance.randrange(2))
+    return START + timedelta(
+        milliseconds=4100 * chance.randrange(30) + 60_000 * chance.randrange(3), microseconds=chance.randrange(2)
+    )
 
 
 def _stance_log(chance: random.Random, texts: list[str]) -> list[tuple]:
     replies = ["Pro-Iran", "not ANTI-IRAN but neutral", "neutrality 429", "Pro Iran", "anti-iran", None]
     errors = [None, None, None, None, "HTTP 429", "request 14290", "timeout", ""]
     calls = [
-        (FIRST_ID + number, FIRST_ID + chance.choice([0, 0, 1, 2 + number % 9]), _moment(chance), chance.choice(texts)[:500], chance.choice(replies), chance.choice(errors))
+        (
+            FIRST_ID + number,
+            FIRST_ID + chance.choice([0, 0, 1, 2 + number % 9]),
+            _moment(chance),
+            chance.choice(texts)[:500],
+            chance.choice(replies),
+            chance.choice(errors),
+        )
         for number in range(1500)
     ]
     return calls + calls[:200]
 
 
 def _translation_log(chance: random.Random, texts: list[str]) -> list[tuple]:
-    outcomes = [(SLOGAN, None), ("the drone", None), ("", None), ("les", None), (None, None), (None, "down"), ("late", "")]
-    calls = [(FIRST_ID + number, _moment(chance), chance.choice(texts), *chance.choice(outcomes)) for number in range(900)]
+    outcomes = [
+        (SLOGAN, None),
+        ("the drone", None),
+        ("", None),
+        ("les", None),
+        (None, None),
+        (None, "down"),
+        ("late", ""),
+    ]
+    calls = [
+        (FIRST_ID + number, _moment(chance), chance.choice(texts), *chance.choice(outcomes)) for number in range(900)
+    ]
     return calls + calls[:100]
 
 
 def _labelled_texts(chance: random.Random) -> list[tuple]:
-    tokens = [None, [], [{"word": None, "tag": "NN"}, {"word": "Hills", "tag": None}, None, {"word": "ran", "tag": "VBD"}]]
+    tokens = [
+        None,
+        [],
+        [{"word": None, "tag": "NN"}, {"word": "Hills", "tag": None}, None, {"word": "ran", "tag": "VBD"}],
+    ]
     return [
         (FIRST_ID + number, text, chance.choice(["en", "zz", None]), chance.choice(tokens), number % 2 == 0)
         for number, text in enumerate([None, None, "", "12", "12", *jumbled_texts(40, seed=2)])
@@ -146,7 +198,9 @@ def jumbled_csv_files(count: int, seed: int = 0) -> list[str | None]:
     def content() -> str:
         widths = chance.choices([0, 1, 2, 3, 4, 5], [3, 3, 3, 9, 30, 1], k=chance.randrange(8))
         lines = [chance.choice(headers), *(",".join(chance.choices(plain + quoted, k=width)) for width in widths)]
-        return chance.choice(["\n", "\r\n"]).join(lines) + chance.choice(["", "", "\n", "\r\n\r\n", "\r", '\n"cut\noff', '\n"a""'])
+        return chance.choice(["\n", "\r\n"]).join(lines) + chance.choice(
+            ["", "", "\n", "\r\n\r\n", "\r", '\n"cut\noff', '\n"a""']
+        )
 
     return [None, "", "\n\r\n", "\N{BYTE ORDER MARK}", '"', *(content() for _ in range(count))]
 

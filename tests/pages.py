@@ -10,8 +10,13 @@ def post_text(name: str) -> str:
     return f"This is the post that we have called {name}"
 
 
-def page(feed_id: int, page_no: int, names: str | list[str], status_code: int = 200, minute: int = 0, author: str = "ann") -> tuple:
+def page(
+    feed_id: int, page_no: int, names: str | list[str], status_code: int = 200, minute: int = 0, author: str = "ann"
+) -> tuple:
     """A row of the page log with one usable status for each name, which is also its id and address."""
-    statuses = [{"id": name, "content": f"<p>{post_text(name)}</p>", "url": name, "account": {"username": author}} for name in names]
+    statuses = [
+        {"id": name, "content": f"<p>{post_text(name)}</p>", "url": name, "account": {"username": author}}
+        for name in names
+    ]
     fetched_at = datetime(2025, 3, 1, tzinfo=UTC) + timedelta(minutes=minute)
     return feed_id, page_no, f"s{feed_id}.example", "Tag", None, fetched_at, status_code, json.dumps(statuses)

@@ -55,9 +55,8 @@ def in_order(rows: DataFrame, value: str | Column, key: str = "seq") -> list:
 
 def csv_rows(folder: str | Path) -> list[list[str]]:
     """The header and then all records of a folder's CSV files, as Python's own reader sees them."""
-    files = [
-        list(csv.reader(io.StringIO(path.read_bytes().decode(), newline=""))) for path in sorted(Path(folder).glob("*.csv"))
-    ]
+    texts = (path.read_bytes().decode() for path in sorted(Path(folder).glob("*.csv")))
+    files = [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
     assert all(file[0] == files[0][0] for file in files)
     return [files[0][0], *(record for file in files for record in file[1:])]
 

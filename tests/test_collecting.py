@@ -25,7 +25,18 @@ def quotas(spark, by_feed):
 
 def test_only_one_complete_standard_array_of_objects_is_a_page(spark):
     # Deliberately broken bodies, made up for this test.
-    broken = ["[{}] x", "[{}]]", "[{}],[{}]", "[{}][{}]", "[{},]", "[{'id': 1}]", '[{"id": NaN}]', '[{"id": "a\nb"}]', "null", "[[]]"]
+    broken = [
+        "[{}] x",
+        "[{}]]",
+        "[{}],[{}]",
+        "[{}][{}]",
+        "[{},]",
+        "[{'id': 1}]",
+        '[{"id": NaN}]',
+        '[{"id": "a\nb"}]',
+        "null",
+        "[[]]",
+    ]
     sizes = in_order(posts_with(spark, [" [ ] ", "\n[{}, {}]\r\n", *broken]), F.array_size(parse_statuses(F.col(TEXT))))
     assert sizes == [0, 2, *[None] * len(broken)]
 
@@ -58,7 +69,9 @@ def test_collecting_writes_feeds_in_order_and_replaces_earlier_output(spark, tmp
 
 def test_the_second_stage_restarts_from_the_collected_files(spark, tmp_path, lexicons):
     def run(names, **choices):
-        collect_and_refine(pages(spark, page(1, 0, names)), quotas(spark, {}), str(tmp_path), USUAL_OPTIONS, lexicons, **choices)
+        collect_and_refine(
+            pages(spark, page(1, 0, names)), quotas(spark, {}), str(tmp_path), USUAL_OPTIONS, lexicons, **choices
+        )
         return [record[-1] for record in csv_rows(tmp_path / "refined")]
 
     assert run("yx") == ["final_text", "post called y", "post called x"]
@@ -89,5 +102,8 @@ def test_an_older_sighting_never_overwrites_a_newer_one(spark, tmp_path):
     assert archive.merge("older and newer again", newer.union(pages(spark, page(2, 0, "ab", minute=1))), feeds)
     assert not archive.merge("newer", newer, feeds)
     span = F.unix_seconds("last_fetched_at") - F.unix_seconds("first_fetched_at")
-    assert sorted(bag(archive.posts().select("url", "username", span)).elements()) == [("a", None, 480), ("b", "ann", 0)]
+    assert sorted(bag(archive.posts().select("url", "username", span)).elements()) == [
+        ("a", None, 480),
+        ("b", "ann", 0),
+    ]
     assert in_order(archive.without_url(), TEXT, key="pos") == [post_text("").strip()]

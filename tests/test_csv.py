@@ -62,7 +62,9 @@ def expected_records(contents):
 
 @pytest.fixture(scope="module")
 def incoming(awkward_dir):
-    return {file["file_id"]: file["content"] for file in pq.read_table(table_path(awkward_dir, "post_files")).to_pylist()}
+    return {
+        file["file_id"]: file["content"] for file in pq.read_table(table_path(awkward_dir, "post_files")).to_pylist()
+    }
 
 
 def test_validation_query(spark, awkward_dir, incoming):
@@ -85,9 +87,13 @@ def test_rejected_files_are_quarantined_whole(spark, tmp_path):
     chance = random.Random(0)
     noise = [f"{TEXT},b,c\n" + "".join(chance.choices('",\n\ra', k=chance.randrange(12))) for _ in range(2000)]
     contents = dict(enumerate(jumbled_csv_files(100) + noise))
-    checked = check_files(table(spark, "post_files", [(key, "f.csv", text) for key, text in contents.items()]), str(tmp_path))
+    checked = check_files(
+        table(spark, "post_files", [(key, "f.csv", text) for key, text in contents.items()]), str(tmp_path)
+    )
     assert bag(checked.drop("file_name")) == expected_report(contents)
-    rejected = [(key, "f.csv", verdict, contents[key]) for key, verdict, _ in expected_report(contents) if verdict != "ok"]
+    rejected = [
+        (key, "f.csv", verdict, contents[key]) for key, verdict, _ in expected_report(contents) if verdict != "ok"
+    ]
     assert bag(spark.read.parquet(str(tmp_path))) == Counter(rejected)
     assert len({row[2] for row in rejected}) == 4
 
@@ -119,9 +125,18 @@ def test_an_export_reads_back_exactly_and_in_order(spark, tmp_path):
     chance = random.Random(2)
     parts = ['"', ",", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "a", "NA", "null", "\x00", "\N{BYTE ORDER MARK}", "🔥"]
     values = [None, None, *("".join(chance.choices(parts, k=chance.randrange(5))) for _ in range(2000)), "x" * 100_000]
-    rows = [(-1, None, None), (0, "a", "b"), *((seq, chance.choice(values), value) for seq, value in enumerate(values, start=1))]
+    rows = [
+        (-1, None, None),
+        (0, "a", "b"),
+        *((seq, chance.choice(values), value) for seq, value in enumerate(values, start=1)),
+    ]
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_csv(table(spark, "seq long, a string, b string", chance.sample(rows, len(rows))), str(tmp_path), ["a", "b"], ["seq"])
+        write_csv(
+            table(spark, "seq long, a string, b string", chance.sample(rows, len(rows))),
+            str(tmp_path),
+            ["a", "b"],
+            ["seq"],
+        )
     assert len(list(tmp_path.glob("*.csv"))) > 1
     assert csv_rows(tmp_path) == [["a", "b"], *([a or "", b or ""] for _, a, b in rows)]
     expected = Counter((row_no, a or None, b or None) for row_no, (_, a, b) in enumerate(rows, start=1))
@@ -134,3 +149,12 @@ def test_an_empty_export_is_a_header_or_nothing(spark, tmp_path):
     assert not (tmp_path / "skipped").exists()
     assert write_csv(nothing, str(tmp_path / "kept"), POST_COLUMNS, ["seq"])
     assert csv_rows(tmp_path / "kept") == [list(POST_COLUMNS)]
+
+
+def test_an_export_replaces_nothing_but_an_earlier_output(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(ValueError, match="other than an earlier output"):
+            write_csv(posts_with(spark, ["a"]), str(path), POST_COLUMNS, ["seq"])
+    assert notes.read_text() == "keep"

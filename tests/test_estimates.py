@@ -52,7 +52,8 @@ def test_daily_authors_beyond_exact_counting(spark):
 def assert_frequent_phrases(results, texts):
     counts = Counter(" ".join(pair) for text in texts for pair in pairwise(text.split()))
     total = counts.total()
-    assert {row.phrase for row in results} >= {phrase for phrase, count in counts.items() if count >= total / 5000} != set()
+    required = {phrase for phrase, count in counts.items() if count >= total / 5000}
+    assert required and required <= {row.phrase for row in results}
     for phrase, estimate, n_total in results:
         assert n_total == total
         assert counts[phrase] >= total / 10_000 >= abs(estimate - counts[phrase])
@@ -87,9 +88,13 @@ def test_length_quantiles(spark, awkward_dir):
 
 
 def test_stance_shares_are_exact_when_all_posts_are_drawn(spark, awkward_dir):
-    labels = Counter(rows_of(f"SELECT subject_tag, stance_category FROM ({TOPICS}) JOIN ({FIRST_LABELS}) USING (seq)", awkward_dir))
+    labels = Counter(
+        rows_of(f"SELECT subject_tag, stance_category FROM ({TOPICS}) JOIN ({FIRST_LABELS}) USING (seq)", awkward_dir)
+    )
     sizes = Counter(topic for topic, _ in labels.elements())
-    expected = [(topic, label, size, size, labels[topic, label] / size) for topic, size in sizes.items() for label in CATEGORIES]
+    expected = [
+        (topic, label, size, size, labels[topic, label] / size) for topic, size in sizes.items() for label in CATEGORIES
+    ]
     assert bag(insights.stance_share_estimate(spark, awkward_dir)) == Counter(expected)
 
 
@@ -98,11 +103,15 @@ def test_a_sample_of_a_large_topic_is_fair_and_repeatable(spark, tmp_path):
         return sample.withColumn("stance_category", F.when(F.col("seq") < 30_000, "Neutral").otherwise("Unknown"))
 
     def shares(partitions):
-        tagged = spark.range(0, 100_000, 1, partitions).select(F.col("id").alias("seq"), F.lit("topic").alias("subject_tag"))
+        tagged = spark.range(0, 100_000, 1, partitions).select(
+            F.col("id").alias("seq"), F.lit("topic").alias("subject_tag")
+        )
         return sorted(estimates.stance_shares(tagged, label, str(tmp_path)).collect())
 
     rows = shares(3)
     assert rows == shares(8)
     assert {(row.n_posts, row.n_sampled) for row in rows} == {(100_000, 2000)}
-    assert {row.stance_category: row.share for row in rows if row.share} == pytest.approx({"Neutral": 0.3, "Unknown": 0.7}, abs=0.05)
+    assert {row.stance_category: row.share for row in rows if row.share} == pytest.approx(
+        {"Neutral": 0.3, "Unknown": 0.7}, abs=0.05
+    )
     assert spark.read.parquet(str(tmp_path)).select("seq").distinct().count() == 2000

@@ -57,7 +57,8 @@ def path_from(node, links):
 def test_roots_of_deep_chains_and_cycles(spark):
     chance = random.Random(0)
     parents = {node: node - 1 for node in range(1, 300)} | {0: None}
-    parents |= {node: chance.choice([None, *range(290, 340)]) for node in range(300, 340)} | {340: 341, 341: 340, 342: 342}
+    parents |= {node: chance.choice([None, *range(290, 340)]) for node in range(300, 340)}
+    parents |= {340: 341, 341: 340, 342: 342}
     paths = {node: path_from(node, parents) for node in parents}
     expected = [(node, path[-1], len(path) - 1) if ends else (node, None, None) for node, (path, ends) in paths.items()]
     assert bag(find_roots(table(spark, "node long, parent long", parents.items()))) == Counter(expected)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from feedsift.models import language, stance, tagger, topics
 from feedsift.models.themes import discover_themes
+from feedsift.operators.lexicons import Lexicons
+from feedsift.plans.refine import RefineOptions, refine
 from feedsift.queries import learning
 from feedsift.sources.tables import read_table
 from tests.support import bag, in_order, posts_with, sample_dir, table
@@ -38,6 +40,10 @@ def test_language_model_is_accurate_and_blind_to_held_out_labels(spark, data_dir
     assert bag(again.predictions.drop("lang")) == bag(predictions.drop("lang"))
     assert overall_accuracy(again.report) == 0
 
+    learned = Lexicons().with_detector(language.LearnedDetector(spark, f"{tmp_path}/model"))
+    kept = refine(texts.where("held_out"), RefineOptions(text_column="text", key_column="sample_id"), learned)
+    assert bag(kept.select("sample_id")) == bag(predictions.where(F.col("predicted") == "en").select("sample_id"))
+
 
 def test_tagger_is_accurate(spark, data_dir):
     judged = [row.predicted == row.tag for row in learning.learn_pos_tagger(spark, data_dir).collect() if row.tag]
@@ -48,8 +54,12 @@ def test_tagger_keeps_positions_around_missing_words(spark, tmp_path, any_size):
     def sentence(sample_id, held_out, *tokens):
         return sample_id, "", "en", [token and {"word": token[0], "tag": token[1]} for token in tokens], held_out
 
-    texts = [sentence(1, False, ("we", "PRP"), ("ran", "VBD"), (None, "X"), ("far", None)), sentence(2, True, None, (None, "X"), ("ran", None))]
-    assert list(bag(tagger.learn_tagger(table(spark, "labelled_texts", texts), str(tmp_path)).predictions)) == [(2, 2, "ran", None, "VBD")]
+    texts = [
+        sentence(1, False, ("we", "PRP"), ("ran", "VBD"), (None, "X"), ("far", None)),
+        sentence(2, True, None, (None, "X"), ("ran", None)),
+    ]
+    trained = tagger.learn_tagger(table(spark, "labelled_texts", texts), str(tmp_path))
+    assert list(bag(trained.predictions)) == [(2, 2, "ran", None, "VBD")]
 
 
 def test_stance_model_beats_the_most_common_label(spark, data_dir):
@@ -65,14 +75,18 @@ def test_topic_model_ranks_military_posts_higher(spark, data_dir):
     posts = learning.learn_topic(spark, data_dir).toPandas()
     assert posts.score.between(0, 1).all()
     scores = posts[posts.role == "test"].groupby("subject_tag").score
-    military, protest = scores.get_group("Military Action").to_numpy()[:, None], scores.get_group("Protest/Activism").to_numpy()
+    military = scores.get_group("Military Action").to_numpy()[:, None]
+    protest = scores.get_group("Protest/Activism").to_numpy()
     assert (military > protest).mean() + (military == protest).mean() / 2 >= 0.8
 
 
 def test_topic_model_cannot_see_the_keywords(spark, tmp_path):
     rows = [
-        *[(1, "Military Action", "drone radar"), (2, "Protest/Activism", "rally banner")],
-        *[(5, "Military Action", "drones radar"), (10, "Protest/Activism", "banner"), (11, "General Conflict", "radar rally")],
+        (1, "Military Action", "drone radar"),
+        (2, "Protest/Activism", "rally banner"),
+        (5, "Military Action", "drones radar"),
+        (10, "Protest/Activism", "banner"),
+        (11, "General Conflict", "radar rally"),
     ]
     trained = topics.learn_topic(table(spark, "seq long, subject_tag string, final_text string", rows), str(tmp_path))
     scores = in_order(trained.predictions, "score")
@@ -82,7 +96,9 @@ def test_topic_model_cannot_see_the_keywords(spark, tmp_path):
 
 @pytest.mark.parametrize(("label", "predicted"), [("Unknown", "Neutral"), ("Pro-Iran", "Pro-Iran")])
 def test_stance_without_two_labels_to_tell_apart(spark, tmp_path, label, predicted):
-    trained = stance.learn_stance(posts_with(spark, [None, "a post"]).withColumn("stance_category", F.lit(label)), str(tmp_path))
+    trained = stance.learn_stance(
+        posts_with(spark, [None, "a post"]).withColumn("stance_category", F.lit(label)), str(tmp_path)
+    )
     assert in_order(trained.predictions, "predicted") == [predicted] * 2
 
 

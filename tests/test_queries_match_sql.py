@@ -64,6 +64,8 @@ STATEMENTS = {
     cleaning.clean_text: cleaning_sql.CLEANED_TEXTS,
     cleaning.clean_until_stable: cleaning_sql.STABLE_TEXTS,
     cleaning.cleaning_impact: cleaning_sql.STEP_IMPACT,
+    cleaning.artifact_damage: cleaning_sql.DAMAGED_WORDS,
+    cleaning.unlisted_emoji: cleaning_sql.UNNAMED_SYMBOLS,
     cleaning.subject_tag: cleaning_sql.TOPICS,
     languages.detect_language: languages_sql.LANGUAGES,
     languages.language_drop: languages_sql.ENGLISH_POSTS,
@@ -109,6 +111,7 @@ STATEMENTS = {
     streams.stream_topic_counts: streams_sql.SLIDING_TOPIC_COUNTS,
     streams.stream_stance_join: streams_sql.LATEST_USABLE_LABELS,
     learning.language_profile_build: learning_sql.NGRAM_PROFILES,
+    learning.pos_lexicon_build: learning_sql.USUAL_TAGS,
 }
 
 # Between them, these reach every strategy that only large inputs select.

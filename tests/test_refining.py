@@ -71,8 +71,10 @@ def test_files_keep_their_columns_and_rejected_ones_are_reported(spark, lexicons
 
 def test_the_command_line_collects_and_then_refines_with_builtin_lexicons(spark, tmp_path):
     tables, collected, refined = sample_dir("sf0.001"), str(tmp_path / "collected"), str(tmp_path / "refined")
-    main(["collect", "--pages", table_path(tables, "page_log"), "--feeds", table_path(tables, "feeds"), "--output", collected])
-    main(["refine", "--input", collected, "--output", refined, "--limit", "7", "--remove-punctuation", "--convert-emojis", "--tag-topic"])
+    pages, feeds = table_path(tables, "page_log"), table_path(tables, "feeds")
+    main(["collect", "--pages", pages, "--feeds", feeds, "--output", collected])
+    switches = ["--limit", "7", "--remove-punctuation", "--convert-emojis", "--tag-topic"]
+    main(["refine", "--input", collected, "--output", refined, *switches])
     header, *records = csv_rows(refined)
     assert header == [*POST_COLUMNS, "subject_tag", "final_text"]
     assert len(records) == 7
@@ -89,18 +91,27 @@ def test_loads_insert_update_and_delete_in_any_order(spark, lexicons, tmp_path):
     def load(*versions):
         return table(spark, "posts", [(seq, None, "ann", text, url) for seq, url, text in versions])
 
-    first = load((1, "edited", "the draft"), (2, "deleted", "the post"), (9, "stays deleted", "und der"), (3, None, "the lost"))
-    second = load((5, "edited", "the edit"), (6, "deleted", "und der"), (4, "stays deleted", "the old"), (7, "new", "the news"))
+    first = load(
+        (1, "edited", "the draft"), (2, "deleted", "the post"), (9, "stays deleted", "und der"), (3, None, "the lost")
+    )
+    second = load(
+        (5, "edited", "the edit"), (6, "deleted", "und der"), (4, "stays deleted", "the old"), (7, "new", "the news")
+    )
     assert RefinedArchive(spark, str(tmp_path), lexicons).merge("first", first)
     restarted = RefinedArchive(spark, str(tmp_path), lexicons)
     assert [restarted.merge("first", first), restarted.merge("second", second)] == [False, True]
     assert restarted.finished_loads == ["first", "second"]
-    assert sorted(bag(restarted.posts().select("url", "final_text")).elements()) == [("edited", "edit"), ("new", "news")]
+    assert sorted(bag(restarted.posts().select("url", "final_text")).elements()) == [
+        ("edited", "edit"),
+        ("new", "news"),
+    ]
     assert in_order(restarted.without_url(), TEXT) == ["the lost"]
 
 
 def test_the_dictionary_never_counts_the_same_posts_twice(spark, tmp_path):
-    own_terms = Lexicons.from_folder(spark, sample_dir("sf0.001"), spell_terms=table(spark, "spell_terms", [("the", 100), ("rare", 1)]))
+    own_terms = Lexicons.from_folder(
+        spark, sample_dir("sf0.001"), spell_terms=table(spark, "spell_terms", [("the", 100), ("rare", 1)])
+    )
     posts = posts_with(spark, ["the Zorb"] * 5 + ["the rare typo"])
     assert Dictionary(spark, str(tmp_path), own_terms).learn(posts)
     again = Dictionary(spark, str(tmp_path), own_terms)

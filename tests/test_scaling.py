@@ -44,7 +44,7 @@ def test_refining_is_one_pass_without_shuffles_or_python(spark, lexicons, capsys
     options = RefineOptions(steps=(*USUAL_STEPS, "lemmatize"), tag_topic=True)
     plan = executed_plan(refine(read_table(spark, sample_dir("sf0.001"), "posts"), options, lexicons), capsys)
     assert not [name for name in (*SLOW_OPERATORS, "Exchange") if name in plan]
-    assert plan.count("FileScan") == plan.count(r"\p{L}++") == plan.count(r"\p{Nd}") == 1
+    assert plan.count("FileScan") == plan.count(r"[a-z\p{L}]") == plan.count(r"\p{Nd}") == 1
 
 
 def test_a_cleaning_step_reads_only_its_columns(spark, capsys):
@@ -54,7 +54,13 @@ def test_a_cleaning_step_reads_only_its_columns(spark, capsys):
 
 @pytest.mark.parametrize(
     "query",
-    [collection.preview, collection.page_cursor, collection.collection_counts, collection.hashtag_yield, collection.cursor_audit],
+    [
+        collection.preview,
+        collection.page_cursor,
+        collection.collection_counts,
+        collection.hashtag_yield,
+        collection.cursor_audit,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_page_bodies_are_decoded_once(spark, capsys, query):
@@ -64,7 +70,9 @@ def test_page_bodies_are_decoded_once(spark, capsys, query):
 
 
 def test_a_hot_key_is_spread_when_its_table_is_too_large_to_broadcast(spark, large_data, all_partitions, capsys):
-    joined = lookup(skewed(spark), spark.range(40_000).select(F.col("id").alias("key"), -F.col("id")).toDF("key", "value"), "key")
+    joined = lookup(
+        skewed(spark), spark.range(40_000).select(F.col("id").alias("key"), -F.col("id")).toDF("key", "value"), "key"
+    )
     assert "Broadcast" not in executed_plan(joined, capsys)
     assert joined.where(F.col("value") == -F.col("key")).count() == joined.count() == 40_000
     assert largest_share(joined) < 0.3

@@ -117,9 +117,18 @@ def test_the_cleaner_asks_services_about_what_the_logs_lack_and_loses_no_row(spa
 
 
 def test_retrying_updates_waiting_posts_once(spark, tmp_path):
-    outcomes = [("a", None, "429"), ("b", "Neutral", None), ("a", None, "429"), ("b", "Pro-Iran", None), ("a", "Anti-Iran", None)]
+    outcomes = [
+        ("a", None, "429"),
+        ("b", "Neutral", None),
+        ("a", None, "429"),
+        ("b", "Pro-Iran", None),
+        ("a", "Anti-Iran", None),
+    ]
     calls = [(number, 1, NOON + timedelta(minutes=number), *outcome) for number, outcome in enumerate(outcomes)]
     labels = StanceLabels(spark, str(tmp_path))
     labels.label("posts", posts_with(spark, ["a", "b"]), table(spark, "stance_log", calls[:2]))
     assert [labels.retry(table(spark, "stance_log", calls[:made])) for made in (3, 5, 5)] == [True, True, False]
-    assert sorted(bag(labels.labels()).elements()) == [(0, "Retry_Needed", "Anti-Iran", 3), (1, "Neutral", "Neutral", 1)]
+    assert sorted(bag(labels.labels()).elements()) == [
+        (0, "Retry_Needed", "Anti-Iran", 3),
+        (1, "Neutral", "Neutral", 1),
+    ]

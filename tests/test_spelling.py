@@ -83,17 +83,23 @@ def test_correction_equals_brute_force(spark):
 
     def piece():
         term, cut = chance.choice(terms), chance.randrange(1, 5)
-        return chance.choice([term, term + chance.choice(terms), f"{term[:cut]} {term[cut:]}", *random_words(chance, 3, (2, 3, 4))])
+        return chance.choice(
+            [term, term + chance.choice(terms), f"{term[:cut]} {term[cut:]}", *random_words(chance, 3, (2, 3, 4))]
+        )
 
     texts = ["", " ".join(terms), *(" ".join(piece() for _ in range(chance.randrange(7))) for _ in range(60))]
     speller = Speller(table(spark, "spell_terms", counts.items()))
-    assert in_order(speller.correct(posts_with(spark, texts), TEXT), TEXT) == [corrected(text, counts) for text in texts]
+    assert in_order(speller.correct(posts_with(spark, texts), TEXT), TEXT) == [
+        corrected(text, counts) for text in texts
+    ]
 
 
 def test_splits_compare_exact_products(spark):
     large = 2**62
     counts = {"aaa": large - 1, "bbbccc": large + 1, "aaabbb": large, "ccc": large}
-    splits = Speller(table(spark, "spell_terms", counts.items())).best_splits(table(spark, "word string", [("aaabbbccc",)]))
+    splits = Speller(table(spark, "spell_terms", counts.items())).best_splits(
+        table(spark, "word string", [("aaabbbccc",)])
+    )
     assert splits.first()["split"] == "aaabbb ccc"
 
 
@@ -101,7 +107,12 @@ def test_context_restores_held_out_words_that_frequency_gets_wrong(spark):
     phrases = ["we sail the boat home", "they wear a coat outside", "you milk one goat daily"]
     counts = {word: 100 for phrase in phrases for word in phrase.split()} | {"boat": 5000}
     spell_terms = table(spark, "spell_terms", counts.items())
-    damaged = ["we sail the xoat home", "they wear a xoat outside", "you milk one xoat daily", "out side theywear zzzzzzz"]
+    damaged = [
+        "we sail the xoat home",
+        "they wear a xoat outside",
+        "you milk one xoat daily",
+        "out side theywear zzzzzzz",
+    ]
     speller = ContextSpeller(spell_terms, table(spark, "text string", zip(phrases * 40)))
     assert in_order(speller.correct(posts_with(spark, damaged), TEXT), TEXT) == [*phrases, "outside they wear zzzzzzz"]
     assert Speller(spell_terms).best_matches(table(spark, "word string", [("xoat",)])).first()["term"] == "boat"

@@ -23,13 +23,14 @@ def adding(spark, amount):
 def test_a_load_that_stops_halfway_leaves_the_previous_state(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     assert store.read(SUMS).isEmpty()
-    store.commit("first", adding(spark, 1))
+    store.commit("first: 100% of a/b", adding(spark, 1))
     failing = spark.range(1).select(F.raise_error("stopped").cast("string").alias("key"))
     with pytest.raises(Exception, match="stopped"):
         store.commit("second", lambda: {**adding(spark, 10)(), NOTES: failing})
 
     restarted = Store(spark, str(tmp_path))
     assert list(bag(restarted.read(SUMS))) == [("a", 1)]
+    assert restarted.loads == ["first: 100% of a/b"]
     assert restarted.commit("second", adding(spark, 10))
     assert list(bag(restarted.read(SUMS))) == [("a", 11)]
 
@@ -69,13 +70,23 @@ def test_lexicons_from_files(spark, tmp_path):
     for name in ("noun", "verb", "adj", "adv"):
         for file_name in (f"index.{name}", f"{name}.exc"):
             (tmp_path / file_name).write_text(contents.get(file_name, ""))
-    assert set(bag(read_wordnet(spark, str(tmp_path)))) == {("leaf", "n", None), ("axes", "n", "ax"), ("axes", "n", "axis"), ("saw", "v", "see")}
+    assert set(bag(read_wordnet(spark, str(tmp_path)))) == {
+        ("leaf", "n", None),
+        ("axes", "n", "ax"),
+        ("axes", "n", "axis"),
+        ("saw", "v", "see"),
+    }
     (tmp_path / "counts.txt").write_text("the 23000000000\nnull 5\nbroken\nthe 1\n")
-    assert set(bag(read_frequency_dictionary(spark, str(tmp_path / "counts.txt")))) == {("the", 23000000001), ("null", 5)}
+    assert set(bag(read_frequency_dictionary(spark, str(tmp_path / "counts.txt")))) == {
+        ("the", 23000000001),
+        ("null", 5),
+    }
 
 
 def test_usual_tags_and_builtin_emoji(spark):
-    tokens = [{"word": word, "tag": tag} for word, tag in [("March", "NN"), ("march", "VB"), ("march", "VB"), ("x", None)]]
+    tokens = [
+        {"word": word, "tag": tag} for word, tag in [("March", "NN"), ("march", "VB"), ("march", "VB"), ("x", None)]
+    ]
     assert list(bag(usual_tags(table(spark, "labelled_texts", [(1, "", "en", tokens, False)])))) == [("march", "VB")]
     names = dict(list(bag(builtin_emoji_names(spark))))
     assert (names["🔥"], names["🇩🇪"]) == ("fire", "flag_de")

@@ -48,7 +48,9 @@ def test_late_pages_displace_and_withdraw_posts(spark, tmp_path):
 
 def test_a_repeated_batch_is_appended_once(spark, lexicons, tmp_path, monkeypatch):
     path, inbox = str(tmp_path / "job"), tmp_path / "inbox"
-    run_until_stopped_after_storing(LiveRefiner(spark, path, lexicons), deliver(spark, inbox, "posts", [post(1, "a")]), monkeypatch)
+    run_until_stopped_after_storing(
+        LiveRefiner(spark, path, lexicons), deliver(spark, inbox, "posts", [post(1, "a")]), monkeypatch
+    )
     restarted = LiveRefiner(spark, path, lexicons)
     restarted.start(deliver(spark, inbox, "posts", [post(2, "a")])).awaitTermination()
     assert in_order(restarted.posts(), "seq") == [1, 2]
@@ -56,7 +58,9 @@ def test_a_repeated_batch_is_appended_once(spark, lexicons, tmp_path, monkeypatc
 
 def test_counts_survive_a_stop_and_ignore_posts_collected_again(spark, tmp_path, monkeypatch):
     path, inbox = str(tmp_path / "job"), tmp_path / "inbox"
-    run_until_stopped_after_storing(TopicMonitor(spark, path), deliver(spark, inbox, "posts", [post(1, None)]), monkeypatch)
+    run_until_stopped_after_storing(
+        TopicMonitor(spark, path), deliver(spark, inbox, "posts", [post(1, None)]), monkeypatch
+    )
     restarted = TopicMonitor(spark, path)
     restarted.start(deliver(spark, inbox, "posts", [post(2, None), post(3, "")])).awaitTermination()
     assert bag(restarted.counts().drop("window_start")) == {("Protest/Activism", 2): 6}

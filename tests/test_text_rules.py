@@ -15,7 +15,7 @@ from feedsift.functions.stance import DEFAULT_QUESTION, StanceQuestion, error_la
 from feedsift.functions.topics import DEFAULT_TOPICS, TopicRules
 from feedsift.operators.cleaning import CHARACTER_STEPS, clean_text, stabilize
 from feedsift.operators.emoji import EmojiNamer
-from feedsift.operators.language import LanguageDetector
+from feedsift.operators.language import WordListDetector
 from feedsift.sources.tables import TEXT
 from tests.support import in_order, posts_with, table
 
@@ -26,7 +26,12 @@ def topic(value):
 
 CASES = {
     text.coerce_text: {None: "nan", "": ""},
-    text.strip_markup: {"<p>a</p><p>b &amp; c</p>": "ab &amp; c", "x<a\nb>y <>": "xy <>", "1 < 2 <b>z": "1 < 2 z", "<>x>": ""},
+    text.strip_markup: {
+        "<p>a</p><p>b &amp; c</p>": "ab &amp; c",
+        "x<a\nb>y <>": "xy <>",
+        "1 < 2 <b>z": "1 < 2 z",
+        "<>x>": "",
+    },
     text.flatten_newlines: {"\t a\n\nb\xa0": "a  b"},
     text.remove_artifacts: {"RE: &quot;Quote&quot; more:": " e mo", ":fire:": ":fi", "ququotot": "quot"},
     text.remove_urls: {
@@ -141,7 +146,7 @@ def test_any_strings_can_be_emoji(spark, any_size):
 
 def test_a_language_wins_by_weight_then_by_code(spark, any_size):
     weights = [("a", "fr", 2), ("a", "de", 2), ("b", "fr", 1), ("z", "es", 0), ("m", "it", -3), ("x", "en", 2**31 - 1)]
-    detector = LanguageDetector(table(spark, "stop_words", weights))
+    detector = WordListDetector(table(spark, "stop_words", weights))
     detected = detector.detect(posts_with(spark, ["A", "a'b", "z", "m", "x x", "ab", None]), TEXT, score="score")
     expected = [("de", 2), ("fr", 3), ("es", 0), ("it", -3), ("en", 2**32 - 2), ("unknown", 0), ("unknown", 0)]
     assert list(map(tuple, in_order(detected, F.struct("lang", "score")))) == expected
