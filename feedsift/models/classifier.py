@@ -60,6 +60,8 @@ class TextClassifier:
             smoothing=_SMOOTHING,
         )
         class_no = F.array_position(F.lit(labels), F.col(label)) - 1
+        # Every partition sends a sum of the model's full size, so there should be no more than cores.
+        examples = examples.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
         return cls(labels, learner.fit(examples.withColumn("_class", class_no)))
 
     def save(self, spark: SparkSession, path: str) -> None:

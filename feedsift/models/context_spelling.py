@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedsift.functions.text import words
 from feedsift.operators.joins import LookupTable, lookup
+from feedsift.operators.ordering import spread
 from feedsift.operators.spelling import Speller
 from feedsift.sources.scratch import materialize, materialize_with
 
@@ -55,7 +56,8 @@ class ContextSpeller(Speller):
 
     def _likeliest(self, contexts: DataFrame) -> DataFrame:
         """The best `term` for each `word` between the words `before` and `after`."""
-        near = self.candidates(contexts.select("word").distinct()).select("word", "term", "distance").distinct()
+        distinct_words = spread(contexts.select("word").distinct(), "word")
+        near = self.candidates(distinct_words).select("word", "term", "distance").distinct()
         near = self._words.join_to(near, "term")
         options = lookup(contexts, near, "word", "inner")
         options = self._words.join_to(options, "after", names=["after", "after_uses", "after_frequency"])

@@ -35,11 +35,12 @@ def find_roots(links: DataFrame) -> DataFrame:
     children = links.where(F.col("parent").isNotNull()).select(node, "parent", F.lit(1).cast("long"), F.lit(True))
     state = LookupTable(children.toDF("node", "top", "depth", "open"), F.count_if(is_open))
     for pass_no in count(1):
-        ahead = state.join_to(state.rows.where(is_open), "top", names=["top", "next", "further", "still_open"])
+        # Roots are not in the state, so a node whose `top` finds no partner has reached its root.
+        ahead = state.join_to(state.rows, "top", names=["top", "next", "further", "still_open"])
         depth = F.col("depth") + F.zeroifnull("further")
         advanced = ahead.select(node, F.coalesce("next", "top"), depth, F.col("still_open").eqNullSafe(True))
         open_before = state.measured
-        state = LookupTable(_refreshed(state.rows.where(~is_open).union(advanced), pass_no), F.count_if(is_open))
+        state = LookupTable(_refreshed(advanced.toDF(*state.rows.columns), pass_no), F.count_if(is_open))
         if state.measured in ([0], open_before):
             break
     roots = links.where(F.col("parent").isNull()).select(node, node.alias("root"), F.lit(0).alias("depth"))

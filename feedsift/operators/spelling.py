@@ -7,10 +7,9 @@ the distance is then measured on the whole strings. Each distinct string is look
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.functions.columns import let, named, shifted
@@ -46,45 +45,51 @@ def spell_index(spell_terms: DataFrame) -> DataFrame:
     return variants.select("variant", "term", deletes.alias("deletes"), "term_count").distinct()
 
 
-def _chosen_edits(options: DataFrame) -> DataFrame:
-    """Each row's `_edits`: the `text` for its words from `start` up to `end`, in order.
+def _is_merge(slot: Column) -> Column:
+    """Word n of a text has slot 2n, and its merge with the next word has slot 2n + 1."""
+    return slot % 2 == 1
 
-    `options` are repairs with a `text` and `cost`. Word n has `slot` 2n, and its merge with the
-    next word has slot 2n + 1.
+
+def _worthwhile(options: Column) -> Column:
+    """Of a text's sorted `(slot, text, cost)` options, those that repair a word or beat repairing two."""
+
+    def cost_beside(option: Column, n: Column, step: int) -> Column:
+        neighbour = F.get(options, n + step)
+        return F.when(neighbour["slot"] == option["slot"] + step, neighbour["cost"]).otherwise(0)
+
+    def is_worthwhile(option: Column, n: Column) -> Column:
+        is_cheaper = option["cost"] < cost_beside(option, n, -1) + cost_beside(option, n, 1)
+        return F.when(_is_merge(option["slot"]), is_cheaper).otherwise(option["text"].isNotNull())
+
+    return F.filter(options, is_worthwhile)
+
+
+def _without_overlaps(options: Column) -> Column:
+    """Make merges from left to right, each using up its two words.
+
+    The slots are spelled out as 'w' for a word's repair, 'm' for a merge and '-' for nothing. A regex
+    replaces from the left without overlaps, so it marks the merges that are made as 'w' too.
     """
-    slot, is_merge = F.col("slot"), F.col("slot") % 2 == 1
-    in_text = Window.partitionBy(ROW_ID).orderBy(slot)
-
-    def beside(value: Column, otherwise: object) -> Iterator[Column]:
-        for step in (-1, 1):
-            is_adjacent = F.lead(slot, step).over(in_text) == slot + step
-            yield F.when(is_adjacent, F.lead(value, step).over(in_text)).otherwise(otherwise)
-
-    cost_before, cost_after = beside(F.col("cost"), 0)
-    merged_before, merged_after = beside(F.col("merged"), False)
-    previous_merge = F.max(F.when(is_merge, slot)).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    chain_start = F.max(F.when(F.col("starts_chain"), slot)).over(in_text)
-    edit = F.struct(F.shiftright(slot, 1).alias("start"), F.shiftright(slot + 3, 1).alias("end"), "text")
-    return (
-        options.withColumn("apart", cost_before + cost_after)
-        .where(~is_merge | (F.col("cost") < F.col("apart")))
-        # Of a chain of overlapping merges, every other one is made, starting with the first.
-        .withColumn("starts_chain", is_merge & ~previous_merge.eqNullSafe(slot - 2))
-        .withColumn("merged", is_merge & ((slot - chain_start) % 4 == 0))
-        .withColumn("is_made", F.when(is_merge, F.col("merged")).otherwise(~merged_before & ~merged_after))
-        .where(F.col("is_made") & F.col("text").isNotNull())
-        .groupBy(ROW_ID)
-        .agg(F.sort_array(F.collect_list(edit)).alias("_edits"))
-    )
+
+    def spelled(option: Column, n: Column) -> Column:
+        skipped = option["slot"] - F.zeroifnull(F.get(options, n - 1)["slot"] + 1)
+        return F.concat(F.repeat(F.lit("-"), skipped), F.when(_is_merge(option["slot"]), "m").otherwise("w"))
+
+    def made(marks: Column) -> Column:
+        return F.filter(options, lambda option: F.substr(marks, option["slot"] + 1, F.lit(1)) == F.lit(b"w"))
+
+    return let(F.regexp_replace(F.array_join(F.transform(options, spelled), ""), ".m.?", "-w-").cast("binary"), made)
 
 
 def _edited(words: Column, edits: Column) -> Column:
     def untouched(after_edit: Column, until: Column) -> Column:
-        start = F.zeroifnull(F.get(edits, after_edit)["end"])
+        start = F.zeroifnull(F.shiftright(F.get(edits, after_edit)["slot"] + 3, 1))
         return F.slice(words, start + 1, until - start)
 
-    mended = F.transform(edits, lambda edit, n: F.concat(untouched(n - 1, edit["start"]), F.array(edit["text"])))
-    return F.concat_ws(" ", F.flatten(mended), untouched(F.size(edits) - 1, F.size(words)))
+    def up_to(edit: Column, n: Column) -> Column:
+        return F.concat_ws(" ", untouched(n - 1, F.shiftright(edit["slot"], 1)), edit["text"])
+
+    return F.concat_ws(" ", F.transform(edits, up_to), untouched(F.size(edits) - 1, F.size(words)))
 
 
 class Speller:
@@ -156,10 +161,14 @@ class Speller:
         Listed words cost nothing, so only unlisted ones and their neighbours leave their row.
         """
         rows = materialize_with_ids(rows)
-        options = self._options(materialize(self._doubts(rows, column)))
-        edits = _chosen_edits(options.select(ROW_ID, "slot", "text", "cost"))
-        corrected = let(pieces(named(column)), lambda words: _edited(words, F.col("_edits")))
-        return rows.join(edits, ROW_ID, "left").withColumn(column, corrected).drop(ROW_ID, "_edits")
+        options = (
+            self._options(materialize(self._doubts(rows, column)))
+            .groupBy(ROW_ID)
+            .agg(F.sort_array(F.collect_list(F.struct("slot", "text", "cost"))).alias("_options"))
+        )
+        edits = let(let(F.col("_options"), _worthwhile), _without_overlaps)
+        corrected = let(pieces(named(column)), lambda words: let(edits, lambda made: _edited(words, made)))
+        return rows.join(options, ROW_ID, "left").withColumn(column, corrected).drop(ROW_ID, "_options")
 
     def _doubts(self, rows: DataFrame, column: str) -> DataFrame:
         """Each unlisted `word`, with the words `before` and `after` it, and its merges with them."""
@@ -186,7 +195,7 @@ class Speller:
 
     def _options(self, doubts: DataFrame) -> DataFrame:
         """Add the `text` and `cost` of each doubt's cheapest repair. Merges that match nothing go."""
-        is_merge = F.col("slot") % 2 == 1
+        is_merge = _is_merge(F.col("slot"))
         distinct = materialize(spread(doubts.groupBy("word").agg(F.bool_and(is_merge).alias("only_merged")), "word"))
         splits = self.best_splits(distinct.where(~F.col("only_merged")))
         repairs = self.best_matches(distinct).join(splits, "word", "full")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedsift.operators.lexicons import Lexicons
 from feedsift.operators.timeline import FAILURES, OK, PAGE_KEY, collected_posts, distinct_pages, with_earlier_pages
 from feedsift.plans.refine import NO_ENRICHMENT, Enrichment, RefineOptions, refine_to_csv
-from feedsift.sources.csv_writer import read_export, write_csv
+from feedsift.sources.csv_export import read_export, write_csv
 from feedsift.sources.files import FINISHED_MARK, Folder, replacing
 from feedsift.sources.scratch import materialize
 from feedsift.sources.tables import POST_COLUMNS, TEXT

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsift.operators.joins import lookup
+from feedsift.operators.joins import LookupTable, lookup
 from feedsift.operators.ordering import newest
 from feedsift.operators.timeline import PAGE_KEY, allot, distinct_pages, taken_posts
 from feedsift.sources.scratch import materialize, materialize_counted
@@ -81,14 +81,14 @@ class OngoingCollection:
         known = None
         if self._store.loads:
             touched = page_log.select("feed_id").distinct()
-            known = materialize(lookup(self._store.read(_PAGES).drop("posts"), touched, "feed_id", "left_semi"))
-            page_log = lookup(page_log, known.select(*PAGE_KEY), PAGE_KEY, "left_anti")
+            known = LookupTable(lookup(self._store.read(_PAGES).drop("posts"), touched, "feed_id", "left_semi"))
+            page_log = known.join_to(page_log, PAGE_KEY, "left_anti")
         pages, n_new = materialize_counted(distinct_pages(page_log, *_PAGE_FACTS, "posts"))
         if not n_new:
             return {}
         pages = pages.withColumn("saved", F.lit(None))
         if known is not None:
-            saved = known.select(*PAGE_KEY, *_PAGE_FACTS, F.struct("take", "attempt").alias("saved"))
+            saved = known.rows.select(*PAGE_KEY, *_PAGE_FACTS, F.struct("take", "attempt").alias("saved"))
             pages = pages.unionByName(saved, allowMissingColumns=True)
         pages = materialize(allot(pages, feeds, self._resume).withColumn("posts", taken_posts()))
         changed = pages.where(~F.struct("take", "attempt").eqNullSafe(F.col("saved")))

@@ -17,8 +17,8 @@ from feedsift.operators.ordering import first_rows
 from feedsift.operators.service import Service
 from feedsift.operators.stance import ask_stance, with_recorded_stance
 from feedsift.operators.translation import apply_translations, recorded_translations, translate_texts
+from feedsift.sources.csv_export import write_csv
 from feedsift.sources.csv_reader import ACCEPTED, CsvFolder
-from feedsift.sources.csv_writer import write_csv
 from feedsift.sources.scratch import materialize
 from feedsift.sources.tables import TEXT
 

@@ -109,7 +109,7 @@ def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artifact_damage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ordinary words that artifact removal mangles, to judge whether that switch is worth it."""
+    """The ordinary words that artifact removal mangles, to see whether that switch is worth it."""
     return reports.artifact_damage(read_spread(spark, data_dir, "posts"))
 
 

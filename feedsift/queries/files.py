@@ -8,22 +8,23 @@ from pyspark.sql import functions as F
 from feedsift.operators.lexicons import Lexicons
 from feedsift.plans import refine
 from feedsift.plans.intake import check_files
+from feedsift.sources.csv_export import read_numbered_export, write_csv
 from feedsift.sources.csv_reader import CsvFolder
-from feedsift.sources.csv_writer import land_files, read_numbered_export, write_csv
+from feedsift.sources.landing import land_files, landed_file_id
 from feedsift.sources.scratch import new_folder
 from feedsift.sources.tables import POST_COLUMNS, read_spread, read_table
 
 
 def _landed(spark: SparkSession, data_dir: str) -> str:
     folder = new_folder(spark, "incoming")
-    land_files(read_spread(spark, data_dir, "post_files"), folder)
+    land_files(read_table(spark, data_dir, "post_files"), folder)
     return folder
 
 
 def _by_file(records: DataFrame, *columns: str) -> DataFrame:
     """The records under their file's id and their number there. A column that no file has is null."""
     values = (F.col(name) if name in records.columns else F.lit(None).cast("string").alias(name) for name in columns)
-    file_id = F.regexp_extract("_path", r".*/file_id=(-?\d+)/", 1).cast("long")
+    file_id = landed_file_id(F.col("_path"))
     return records.select(file_id.alias("file_id"), F.col("_row_no").alias("row_no"), *values)
 
 
@@ -33,7 +34,7 @@ def _read_back(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
 
 def csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each incoming CSV file, say why it is rejected, and quarantine it if so."""
-    return check_files(read_table(spark, data_dir, "post_files"), new_folder(spark, "bad-files"))
+    return check_files(read_spread(spark, data_dir, "post_files"), new_folder(spark, "bad-files"))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:

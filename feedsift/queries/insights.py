@@ -101,7 +101,7 @@ def approx_frequent_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate post lengths per language before and after cleaning, to judge the length limits."""
+    """Percentiles of post length per language before and after cleaning, to weigh the length limits."""
     lexicons = Lexicons.from_folder(spark, data_dir)
     detected = lexicons.detector.detect(read_spread(spark, data_dir, "posts"), TEXT)
     return estimates.length_quantiles(clean_text(detected, TEXT, CHARACTER_STEPS, lexicons), "lang")

@@ -23,7 +23,7 @@ def _refined(spark: SparkSession, data_dir: str, options: RefineOptions = USUAL_
 
 def language_profile_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each language's character n-gram profile from the labelled texts, and store it."""
-    profiles = language.ngram_profiles(read_table(spark, data_dir, "labelled_texts"))
+    profiles = language.ngram_profiles(read_spread(spark, data_dir, "labelled_texts"))
     return write_and_read(profiles, new_folder(spark, "language-profiles"))
 
 

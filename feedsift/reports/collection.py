@@ -133,6 +133,7 @@ def cursor_walk(page_log: DataFrame) -> DataFrame:
 def instance_overlap(page_log: DataFrame, feeds: DataFrame) -> DataFrame:
     """For servers that deliver some of the same posts for a hashtag, the Jaccard `overlap` of their urls."""
     sightings = collected_posts(page_log, feeds, "instance", "hashtag").where(F.col("url") != "")
+    # Each set is far smaller than the result, which has a row for every two servers in it.
     servers = sightings.groupBy(F.lower("hashtag").alias("hashtag"), "url").agg(
         F.collect_set("instance").alias("servers")
     )

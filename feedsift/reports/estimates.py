@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedsift.functions.columns import shifted
@@ -20,8 +20,7 @@ from feedsift.sources.tables import TEXT
 _AUTHOR_SKETCH_BITS = 14
 _WEEK_DAYS = 7
 
-_PHRASE_SKETCH_MERGERS = 64
-_RANK_ACCURACY = 2000
+_PHRASE_SKETCH_MERGERS = 512
 
 
 def daily_authors(tagged: DataFrame) -> DataFrame:
@@ -75,15 +74,25 @@ def frequent_phrases(refined: DataFrame, one_in: int = 5000) -> DataFrame:
 
 
 def length_quantiles(cleaned: DataFrame, by: str, percentiles: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
-    """Estimated percentiles of the length of the raw and the cleaned text, for each value of `by`."""
-    fractions = [percentile / 100 for percentile in percentiles]
+    """Percentiles of the length of the raw and the cleaned text, for each value of `by`.
+
+    Texts have few different lengths, so a histogram is as small as a sketch and has no error.
+    """
     lengths = {"raw_chars": F.length(coerce_text(F.col(TEXT))), "clean_chars": F.length("final_text")}
-    summaries = cleaned.withColumns(lengths).groupBy(by).agg(
-        F.count("*").alias("n_posts"),
-        *(F.percentile_approx(name, fractions, _RANK_ACCURACY).alias(name) for name in lengths),
+    of_kind = Window.partitionBy(by, "kind")
+    histogram = (
+        cleaned.select(by, F.posexplode(F.array(*lengths.values())).alias("kind", "length"))
+        .groupBy(by, "kind", "length")
+        .count()
+        .withColumns({"up_to": F.sum("count").over(of_kind.orderBy("length")), "n_posts": F.sum("count").over(of_kind)})
+    )
+    shortest = (F.min(F.when(F.col("kind") == kind, F.col("length"))).alias(name) for kind, name in enumerate(lengths))
+    return (
+        histogram.withColumn("pct", F.explode(F.lit(list(percentiles))))
+        .where(F.col("up_to") * 100 >= F.col("n_posts") * F.col("pct"))
+        .groupBy(by, "pct", "n_posts")
+        .agg(*shortest)
     )
-    rows = F.inline(F.arrays_zip(F.lit(list(percentiles)), *lengths)).alias("pct", *lengths)
-    return summaries.select(by, "n_posts", rows).select(by, "pct", "n_posts", *lengths)
 
 
 def _draw(tagged: DataFrame, sizes: dict[str, int], sample_size: int) -> DataFrame:

@@ -64,14 +64,3 @@ def read_numbered_export(spark: SparkSession, path: str, schema: str) -> DataFra
     )
     row_no = (F.col(ROW_ID) + F.col("_shift")).alias("row_no")
     return lookup(located, shifts, "_file").select(row_no, *map(named, records.columns))
-
-
-def land_files(post_files: DataFrame, path: str) -> None:
-    """Write each `content` as a UTF-8 file in `file_id=<id>` under the new folder `path`; ids sort by name.
-
-    Spark ends every text file with a separator. CRLF is the one that changes no file's records.
-    """
-    files = post_files.select(
-        F.format_string("%019d", "file_id").alias("file_id"), F.coalesce("content", F.lit("")).alias("content")
-    )
-    files.write.partitionBy("file_id").text(path, lineSep="\r\n")

@@ -26,6 +26,7 @@ ACCEPTED = "ok"
 
 _EMPTY = "empty"
 _MAX_COLUMNS = 10_000
+_COMPRESSED = r"\.(gz|bz2)\z"
 
 
 def _with_records(texts: DataFrame, text: Column) -> DataFrame:
@@ -114,34 +115,33 @@ def _labels(names: Sequence[str], reserved: str) -> dict[str, str]:
 class CsvFolder:
     """The CSV files at or below a path. A file is accepted only if it has `text_column`.
 
-    Files up to `WHOLE_FILE_BYTES` are parsed where they are read, without a shuffle. Larger ones
-    are cut into pieces first.
+    Files up to `WHOLE_FILE_BYTES` are parsed where they are read, without a shuffle. Larger and
+    compressed ones are read line by line and cut into pieces first.
     """
 
     def __init__(self, spark: SparkSession, path: str, text_column: str = TEXT) -> None:
         self._spark = spark
         self._path = path
         self._text_column = text_column
-        self._whole_files = self._read(whole=True)
+        self._whole_files = self._read("binaryFile", F.col("content").cast("string"))
 
-    def _read(self, whole: bool) -> DataFrame:
-        texts = self._spark.read.text(self._path, wholetext=whole, lineSep="\n", recursiveFileLookup=True)
-        return texts.select(
+    def _read(self, file_format: str, text: Column) -> DataFrame:
+        return self._spark.read.load(self._path, file_format, lineSep="\n", recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_size").alias("file_size"),
             F.col("_metadata.file_block_start").alias("split_start"),
-            F.col("value").alias("text"),
+            text.alias("text"),
         )
 
     @cached_property
     def _pieces(self) -> DataFrame:
         columns = ["path", "verdict", _unique_names(F.col("header")).alias("header"), "records", "n_before"]
-        is_large = F.col("file_size") > WHOLE_FILE_BYTES.of(self._spark)
+        is_large = (F.col("file_size") > WHOLE_FILE_BYTES.of(self._spark)) | F.col("path").rlike(_COMPRESSED)
         small = check_contents(self._whole_files.where(~is_large), "text", self._text_column)
         pieces = small.withColumn("n_before", F.lit(0).cast("long")).select(columns)
-        # The size filter is answered from the file listing, so counting splits reads nothing.
-        if self._whole_files.where(is_large).rdd.getNumPartitions():
-            large = record_aligned_pieces(self._read(whole=False).where(is_large))
+        # This filter is answered from the file listing, and no content is read.
+        if not self._whole_files.where(is_large).select("path").isEmpty():
+            large = record_aligned_pieces(self._read("text", F.col("value")).where(is_large))
             pieces = pieces.unionByName(_check_pieces(large, self._text_column).select(columns))
         return pieces
 

@@ -26,6 +26,11 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._path(name))
 
+    def mounted_path(self) -> str | None:
+        """The folder's path in the operating system, unless it is on another kind of file system."""
+        location = self._system.makeQualified(self._root).toUri()
+        return location.getPath() if location.getScheme() == "file" else None
+
     def is_unused(self) -> bool:
         """Whether nothing is there yet, or just an empty folder."""
         return not self._system.exists(self._root) or not self._system.listStatusIterator(self._root).hasNext()

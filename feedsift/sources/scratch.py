@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +22,13 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(_SETTING, None) or in_use
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="feedsift-")
-    if not in_use:
+    folder = folder.rstrip("/")
+    if not in_use or f"{urlparse(folder).path}/" not in f"{in_use}/":
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

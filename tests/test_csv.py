@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 from collections import Counter
 
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 
 from feedsift.plans.intake import check_files
 from feedsift.queries import files
+from feedsift.settings import WHOLE_FILE_BYTES
+from feedsift.sources.csv_export import read_numbered_export, write_csv
 from feedsift.sources.csv_reader import CsvFolder
-from feedsift.sources.csv_writer import read_numbered_export, write_csv
+from feedsift.sources.files import Folder
 from feedsift.sources.tables import POST_COLUMNS, TEXT, table_path
 from tests.awkward_tables import jumbled_csv_files
 from tests.support import bag, configured, csv_rows, in_order, posts_with, table
@@ -71,7 +74,10 @@ def test_validation_query(spark, awkward_dir, incoming):
     assert bag(files.csv_validation(spark, awkward_dir).drop("file_name")) == expected_report(incoming)
 
 
-def test_scan_query(spark, awkward_dir, incoming):
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_scan_query(spark, awkward_dir, incoming, is_mounted, monkeypatch):
+    if not is_mounted:
+        monkeypatch.setattr(Folder, "mounted_path", lambda _: None)
     assert bag(files.csv_scan(spark, awkward_dir)) == expected_records(incoming)
 
 
@@ -113,6 +119,16 @@ def test_a_folder_reads_the_same_whole_and_in_chunks(spark, tmp_path, any_size):
     assert by_name(folder.records(POST_COLUMNS)) == expected_records(contents)
 
 
+def test_one_file_is_read_by_many_tasks_or_decompressed(spark, tmp_path):
+    records = "".join(f'"line\r\n""{number}""\n",{number}\r\n' for number in range(5000))
+    content = f"{TEXT},url\r\n{records}"
+    (tmp_path / "a.csv").write_bytes(content.encode())
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(content.encode()))
+    with configured(spark, {WHOLE_FILE_BYTES.key: "50000", "spark.sql.files.maxPartitionBytes": "9000"}):
+        found = bag(CsvFolder(spark, str(tmp_path)).records().drop("_path"))
+    assert found == {(number + 1, f'line\r\n"{number}"\n', str(number)): 2 for number in range(5000)}
+
+
 def test_further_columns_are_kept_as_text(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n.o,sentiment_text,n.o,,URL\n007,one,8,x,U\n")
     (tmp_path / "b.csv").write_text("sentiment_text,url\ntwo,u\n")
