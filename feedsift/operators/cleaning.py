@@ -68,8 +68,9 @@ def clean_text(
 def stabilize(cleaned: Column) -> Column:
     """Repeat the text rules on an already cleaned text until they change nothing.
 
-    Gives a struct of `stable_text` and `extra_passes`. On cleaned text a pass can only delete, so
-    the text's length bounds the passes, and the loop runs inside the row with no job per pass.
+    Gives a struct of `stable_text` and `extra_passes`. The loop runs inside the row, with no job
+    per pass. An array fold cannot stop early, so passes come in batches of doubling size. A pass
+    can only delete, and the batches add up to more passes than any text has characters.
     """
 
     def one_pass(value: Column) -> Column:
@@ -85,13 +86,27 @@ def stabilize(cleaned: Column) -> Column:
 
         return F.when(now["done"], now).otherwise(let(one_pass(now["stable_text"]), compared))
 
+    def unless_done(now: Column, turns: Column) -> Column:
+        return F.when(now["done"], F.array()).otherwise(turns)
+
+    def advance_many(now: Column, doubling: Column) -> Column:
+        turns = F.array_repeat(F.lit(0), F.pow(2, doubling).cast("int"))
+        return F.aggregate(unless_done(now, turns), now, lambda current, _: advance(current))
+
     def to_the_end(now: Column) -> Column:
-        turns = F.array_repeat(F.lit(0), F.when(now["done"], 0).otherwise(F.length(now["stable_text"]) + 1))
-        return F.aggregate(turns, now, lambda current, _: advance(current), lambda last: last.dropFields("done"))
+        doublings = unless_done(now, F.sequence(F.lit(0), F.lit(30)))
+        return F.aggregate(doublings, now, advance_many, lambda last: last.dropFields("done"))
 
     return let(let(state(cleaned, F.lit(0), F.lit(False)), advance), to_the_end)
 
 
+def word_counts(rows: DataFrame, column: str, lexicons: Lexicons) -> DataFrame:
+    """Each `word` that the character steps leave of `column`, with its `occurrences`."""
+    cleaned = clean_text(rows, column, CHARACTER_STEPS, lexicons)
+    uses = cleaned.select(F.explode(text.words(F.col("final_text"))).alias("word"))
+    return uses.groupBy("word").agg(F.count("*").alias("occurrences"))
+
+
 def with_topic(rows: DataFrame, column: str, rules: TopicRules = DEFAULT_TOPICS) -> DataFrame:
     """Add `subject_tag`, the topic of the uncleaned text in `column`."""
     lowered = rows.withColumn("_lowered", F.lower(named(column)))

@@ -1 +1 @@
-"""Whole jobs: they take inputs and an output location, and can be run again safely."""
+"""Whole jobs, from input tables to files or stored tables."""

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from feedsift.operators.lexicons import Lexicons
 from feedsift.operators.timeline import FAILURES, OK, PAGE_KEY, collected_posts, distinct_pages, with_earlier_pages
 from feedsift.plans.refine import NO_ENRICHMENT, Enrichment, RefineOptions, refine_to_csv
-from feedsift.sources.csv_export import read_export, write_csv
-from feedsift.sources.files import FINISHED_MARK, Folder, replacing
+from feedsift.sources.csv_export import is_finished_export, read_export, write_csv
 from feedsift.sources.scratch import materialize
 from feedsift.sources.tables import POST_COLUMNS, TEXT
 
@@ -22,12 +21,12 @@ _KEYED_POSTS = "feed_id bigint, post_no bigint, created_at string, username stri
 def check_pages(page_log: DataFrame, quarantine: str) -> DataFrame:
     """Every page's `outcome` and `n_statuses`, and `before_stop`: whether it and all before it are 'ok'.
 
-    Failed and malformed pages replace the Parquet table at `quarantine`, with their bodies.
+    Failed and malformed pages go to a new Parquet table at `quarantine`, with their bodies.
     """
     failed, is_ok = F.col("outcome").isin(*FAILURES), F.col("outcome") == OK
     evidence = F.when(failed, F.col("body")).alias("body")
     pages = materialize(distinct_pages(page_log, "outcome", "n_statuses", "status_code", evidence))
-    replacing(pages.where(failed).drop("n_statuses"), quarantine).parquet(quarantine)
+    pages.where(failed).drop("n_statuses").write.parquet(quarantine)
     marked = with_earlier_pages(pages, sums={"stops": (~is_ok).cast("int")})
     return marked.select(*PAGE_KEY, "outcome", "n_statuses", (is_ok & (F.col("stops") == 0)).alias("before_stop"))
 
@@ -60,7 +59,7 @@ def collect_and_refine(
     `collect_again` is set. Returns the refined posts with `feed_id` and `post_no`.
     """
     spark, collected = page_log.sparkSession, f"{output}/collected"
-    if collect_again or not Folder(spark, collected).has(FINISHED_MARK):
+    if collect_again or not is_finished_export(spark, collected):
         write_csv(materialize(collected_posts(page_log, feeds)), collected, [*_POST_KEY, *POST_COLUMNS], _POST_KEY)
     posts = read_export(spark, collected, _KEYED_POSTS).withColumn("_key", F.struct(*_POST_KEY)).drop(*_POST_KEY)
     in_feed_order = replace(options, text_column=TEXT, key_column="_key")

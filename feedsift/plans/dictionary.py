@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsift.functions.text import words
-from feedsift.operators.cleaning import CHARACTER_STEPS, clean_text
+from feedsift.operators.cleaning import word_counts
 from feedsift.operators.lexicons import Lexicons
 from feedsift.sources.store import Store, Table
 from feedsift.sources.tables import TEXT
@@ -22,16 +21,6 @@ _TERMS = Table(
 )
 
 
-def word_counts(posts: DataFrame, lexicons: Lexicons) -> DataFrame:
-    """Each `word` of the cleaned posts with its `occurrences`."""
-    cleaned = clean_text(posts, TEXT, CHARACTER_STEPS, lexicons)
-    return (
-        cleaned.select(F.explode(words(F.col("final_text"))).alias("word"))
-        .groupBy("word")
-        .agg(F.count("*").alias("occurrences"))
-    )
-
-
 def _fingerprint(posts: DataFrame) -> str:
     """A name for a set of posts that does not depend on their order."""
     count, checksum = posts.agg(F.count("*"), F.bit_xor(F.xxhash64("seq", TEXT))).first()
@@ -55,7 +44,7 @@ class Dictionary:
             return {_TERMS: self._lexicons.table("spell_terms").withColumn("is_new", F.lit(False))}
 
         def observed() -> dict[Table, DataFrame]:
-            counts = word_counts(self._lexicons.detector.keep_english(posts, TEXT), self._lexicons)
+            counts = word_counts(self._lexicons.detector.keep_english(posts, TEXT), TEXT, self._lexicons)
             frequent = counts.where(F.col("occurrences") >= min_occurrences).toDF("term", "term_count")
             return {_TERMS: frequent.withColumn("is_new", F.lit(True))}
 

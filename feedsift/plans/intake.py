@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.sources.csv_reader import ACCEPTED, check_contents
-from feedsift.sources.files import replacing
 from feedsift.sources.scratch import materialize
 from feedsift.sources.tables import TEXT
 
@@ -14,7 +13,7 @@ from feedsift.sources.tables import TEXT
 def check_files(post_files: DataFrame, quarantine: str, text_column: str = TEXT) -> DataFrame:
     """The `verdict` of every file in a table of files, and `n_records` if it is accepted.
 
-    Rejected files replace the Parquet table at `quarantine`, whole and with their verdict.
+    Rejected files go to a new Parquet table at `quarantine`, whole and with their verdict.
     """
     rejected = F.col("verdict") != ACCEPTED
     checked = materialize(
@@ -22,5 +21,5 @@ def check_files(post_files: DataFrame, quarantine: str, text_column: str = TEXT)
             "file_id", "file_name", "verdict", "n_records", F.when(rejected, F.col("content")).alias("content")
         )
     )
-    replacing(checked.where(rejected).drop("n_records"), quarantine).parquet(quarantine)
+    checked.where(rejected).drop("n_records").write.parquet(quarantine)
     return checked.drop("content")

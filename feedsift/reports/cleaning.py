@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.functions.text import coerce_text, remove_artifacts
-from feedsift.operators.cleaning import USUAL_STEPS, apply_step, ordered_steps
+from feedsift.operators.cleaning import USUAL_STEPS, apply_step, ordered_steps, word_counts
 from feedsift.operators.emoji import EmojiNamer
 from feedsift.operators.lexicons import Lexicons
-from feedsift.plans.dictionary import word_counts
 from feedsift.sources.scratch import materialize
 from feedsift.sources.tables import TEXT
 
@@ -39,7 +38,7 @@ def step_impact(posts: DataFrame, lexicons: Lexicons, steps: Iterable[str] = USU
 def spelling_suggestions(posts: DataFrame, lexicons: Lexicons) -> DataFrame:
     """Each cleaned `word` that the dictionary lacks, its `occurrences`, and its best correction if any."""
     speller, cores = lexicons.speller, posts.sparkSession.sparkContext.defaultParallelism
-    unlisted = materialize(speller.unlisted(word_counts(posts, lexicons)).repartition(cores, "word"))
+    unlisted = materialize(speller.unlisted(word_counts(posts, TEXT, lexicons)).repartition(cores, "word"))
     matches = speller.best_matches(unlisted.select("word"))
     return unlisted.join(matches, "word", "left").select(
         "word", "occurrences", F.col("term").alias("suggestion"), "distance"

@@ -123,8 +123,8 @@ def stance_shares(
 ) -> DataFrame:
     """Each topic's stance shares, from a repeatable random sample of its posts.
 
-    Only the sample goes through `label`, which adds `stance_category`. The labelled sample replaces
-    the Parquet table at `sample_output`.
+    Only the sample goes through `label`, which adds `stance_category`. The labelled sample goes to
+    a new Parquet table at `sample_output`.
     """
     # One row per topic rule.
     sizes = dict(tagged.groupBy("subject_tag").count().collect())

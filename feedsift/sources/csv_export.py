@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from feedsift.functions.columns import named, quotient
 from feedsift.operators.joins import lookup
 from feedsift.operators.ordering import with_running
 from feedsift.settings import BLOCK_ROWS
-from feedsift.sources.files import replacing
+from feedsift.sources.files import Folder
 from feedsift.sources.scratch import ROW_ID, materialize_with_ids
 
 # By default Spark escapes quotes with backslashes, trims values, and drops a NUL next to a quote.
@@ -29,6 +30,20 @@ _LOSSLESS = {
 # Readers cannot split a file whose cells span lines, so files stay small enough for one task.
 _RECORDS_PER_FILE = 100_000
 
+# What an export's folder may hold: its files, Spark's marks and checksums, and the jobs' side reports.
+_EXPORT_ENTRY = re.compile(r"part-.*\.csv|\..*\.crc|_(SUCCESS|temporary|feeds|rejected)")
+
+
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    """Spark's overwrite mode empties whatever it is given, so a mistyped path must not reach it."""
+    folder = Folder(spark, path)
+    if folder.is_file() or not all(map(_EXPORT_ENTRY.fullmatch, folder.names())):
+        raise ValueError(f"{path} holds something other than an earlier output; choose another folder.")
+
+
+def is_finished_export(spark: SparkSession, path: str) -> bool:
+    return Folder(spark, path).has("_SUCCESS")
+
 
 def write_csv(
     rows: DataFrame, path: str, columns: Sequence[str], order_by: Sequence[str], skip_if_empty: bool = False
@@ -40,10 +55,11 @@ def write_csv(
 
     Sorting samples its input, so materialize costly `rows` first. Returns whether it wrote.
     """
+    _require_replaceable(rows.sparkSession, path)
     if skip_if_empty and rows.isEmpty():
         return False
     ordered = rows.orderBy(*map(named, order_by)).select(*map(named, columns))
-    replacing(ordered, path).options(**_LOSSLESS, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path)
+    ordered.write.options(**_LOSSLESS, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path, mode="overwrite")
     return True
 
 

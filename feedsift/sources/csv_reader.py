@@ -135,7 +135,9 @@ class CsvFolder:
 
     @cached_property
     def _pieces(self) -> DataFrame:
-        columns = ["path", "verdict", _unique_names(F.col("header")).alias("header"), "records", "n_before"]
+        is_used = (F.array_size("records") > 0) & (F.array_size("header") <= _MAX_COLUMNS)
+        header = F.when(is_used, _unique_names(F.col("header"))).otherwise(F.col("header"))
+        columns = ["path", "verdict", header.alias("header"), "records", "n_before"]
         is_large = (F.col("file_size") > WHOLE_FILE_BYTES.of(self._spark)) | F.col("path").rlike(_COMPRESSED)
         small = check_contents(self._whole_files.where(~is_large), "text", self._text_column)
         pieces = small.withColumn("n_before", F.lit(0).cast("long")).select(columns)
@@ -147,8 +149,8 @@ class CsvFolder:
 
     @cached_property
     def _checked_files(self) -> DataFrame:
-        n_records = F.sum(F.array_size("records")).alias("n_records")
-        return materialize(self._pieces.groupBy("path", "verdict", "header").agg(n_records))
+        sizes = self._pieces.withColumn("size", F.array_size("records")).groupBy("path", "verdict")
+        return materialize(sizes.agg(F.sum("size").alias("n_records"), F.max_by("header", "size").alias("header")))
 
     def report(self) -> DataFrame:
         """`path`, `verdict` and `n_records` of every file."""
@@ -160,18 +162,24 @@ class CsvFolder:
         )
 
     def column_names(self) -> list[str]:
-        """The names in the accepted files' headers, in order of first appearance."""
-        names = (
-            self._checked_files.where(F.col("verdict") == ACCEPTED)
-            .select("path", F.posexplode("header").alias("at", "name"))
-            .groupBy("name")
-            .agg(F.min(F.struct("path", "at")).alias("first_seen"))
-            .orderBy("first_seen")
-            .take(_MAX_COLUMNS + 1)
-        )
-        if len(names) > _MAX_COLUMNS:
-            raise ValueError(f"The files in {self._path} have over {_MAX_COLUMNS} different columns.")
-        return [row["name"] for row in names] or [self._text_column]
+        """The names in the accepted files' headers, in order of first appearance.
+
+        Files without records count only if no file has any.
+        """
+        for files in (F.col("n_records") > 0, F.col("n_records") == 0):
+            names = (
+                self._checked_files.where(files)
+                .select("path", F.posexplode(F.array_remove("header", "")).alias("at", "name"))
+                .groupBy("name")
+                .agg(F.min(F.struct("path", "at")).alias("first_seen"))
+                .orderBy("first_seen")
+                .take(_MAX_COLUMNS + 1)
+            )
+            if len(names) > _MAX_COLUMNS:
+                raise ValueError(f"The files in {self._path} have over {_MAX_COLUMNS} different columns.")
+            if names:
+                return [row["name"] for row in names]
+        return [self._text_column]
 
     def records(self, columns: Sequence[str] | None = None) -> DataFrame:
         """The accepted files' records, with `columns` or else all columns, as text.

@@ -5,11 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-
-# What Spark leaves in a folder that it has finished writing, and in one that it has only begun.
-FINISHED_MARK = "_SUCCESS"
-_UNFINISHED_MARK = "_temporary"
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -31,9 +27,8 @@ class Folder:
         location = self._system.makeQualified(self._root).toUri()
         return location.getPath() if location.getScheme() == "file" else None
 
-    def is_unused(self) -> bool:
-        """Whether nothing is there yet, or just an empty folder."""
-        return not self._system.exists(self._root) or not self._system.listStatusIterator(self._root).hasNext()
+    def is_file(self) -> bool:
+        return self._system.exists(self._root) and self._system.getFileStatus(self._root).isFile()
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
@@ -62,15 +57,3 @@ class Folder:
             stream.close()
         if self.has(name) or not self._system.rename(draft, self._path(name)):
             raise FileExistsError(self._path(name).toString())
-
-
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output at `path`.
-
-    Spark's overwrite mode empties whatever folder it is given. So a mistyped path that holds
-    anything but Spark's own output is refused.
-    """
-    folder = Folder(rows.sparkSession, path)
-    if not (folder.is_unused() or folder.has(FINISHED_MARK) or folder.has(_UNFINISHED_MARK)):
-        raise ValueError(f"{path} holds something other than an earlier output; choose another folder.")
-    return rows.write.mode("overwrite")

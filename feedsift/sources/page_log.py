@@ -31,6 +31,7 @@ def read_page_log(spark: SparkSession, path: str, instance: str | None = None, h
     for column, wanted in {"instance": instance, "hashtag": hashtag}.items():
         if wanted is not None:
             folder = F.col(f"{column}_bucket")
+            # A log that another tool wrote has no bucket folders.
             pages = pages.where(folder.isNull() | (folder == _bucket(column, F.lit(wanted))))
             pages = pages.where(F.col(column) == wanted)
     return pages.drop(*folders)

@@ -9,8 +9,6 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from feedsift.sources.files import replacing
-
 ROW_ID = "_row"
 
 _SETTING = "spark.checkpoint.dir"
@@ -61,6 +59,6 @@ def materialize_with_ids(rows: DataFrame) -> DataFrame:
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at `path` with `rows` and read it back."""
-    replacing(rows, path).parquet(path)
+    """Write `rows` as a new Parquet table at `path` and read it back."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -43,8 +43,9 @@ def test_only_one_complete_standard_array_of_objects_is_a_page(spark):
 
 def test_bad_pages_are_quarantined_with_their_bodies(spark, tmp_path):
     cut_off = (*page(1, 2, "c")[:-1], '[{"id"')
-    check_pages(pages(spark, page(1, 0, "a"), page(1, 1, "", 503), cut_off, cut_off, page(1, 3, "")), str(tmp_path))
-    quarantined = spark.read.parquet(str(tmp_path)).select("page_no", "outcome", "body")
+    log = pages(spark, page(1, 0, "a"), page(1, 1, "", 503), cut_off, cut_off, page(1, 3, ""))
+    check_pages(log, f"{tmp_path}/bad")
+    quarantined = spark.read.parquet(f"{tmp_path}/bad").select("page_no", "outcome", "body")
     assert sorted(bag(quarantined).elements()) == [(1, "error", "[]"), (2, "malformed", '[{"id"')]
 
 

@@ -93,14 +93,13 @@ def test_rejected_files_are_quarantined_whole(spark, tmp_path):
     chance = random.Random(0)
     noise = [f"{TEXT},b,c\n" + "".join(chance.choices('",\n\ra', k=chance.randrange(12))) for _ in range(2000)]
     contents = dict(enumerate(jumbled_csv_files(100) + noise))
-    checked = check_files(
-        table(spark, "post_files", [(key, "f.csv", text) for key, text in contents.items()]), str(tmp_path)
-    )
+    post_files = table(spark, "post_files", [(key, "f.csv", text) for key, text in contents.items()])
+    checked = check_files(post_files, f"{tmp_path}/bad")
     assert bag(checked.drop("file_name")) == expected_report(contents)
     rejected = [
         (key, "f.csv", verdict, contents[key]) for key, verdict, _ in expected_report(contents) if verdict != "ok"
     ]
-    assert bag(spark.read.parquet(str(tmp_path))) == Counter(rejected)
+    assert bag(spark.read.parquet(f"{tmp_path}/bad")) == Counter(rejected)
     assert len({row[2] for row in rejected}) == 4
 
 
@@ -132,6 +131,8 @@ def test_one_file_is_read_by_many_tasks_or_decompressed(spark, tmp_path):
 def test_further_columns_are_kept_as_text(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n.o,sentiment_text,n.o,,URL\n007,one,8,x,U\n")
     (tmp_path / "b.csv").write_text("sentiment_text,url\ntwo,u\n")
+    # Lone CRs end no record, so this file is one enormous header.
+    (tmp_path / "c.csv").write_bytes(b"sentiment_text,url" + b"".join(b"\rtext,%d" % n for n in range(50_000)))
     records = CsvFolder(spark, str(tmp_path)).records().drop("_path", "_row_no")
     assert records.columns == ["n.o", TEXT, "n.o.1", "Unnamed: 3", "URL_", "url"]
     assert set(bag(records)) == {("007", "one", "8", "x", "U", None), (None, "two", None, None, None, "u")}
@@ -165,10 +166,12 @@ def test_an_empty_export_is_a_header_or_nothing(spark, tmp_path):
     assert not (tmp_path / "skipped").exists()
     assert write_csv(nothing, str(tmp_path / "kept"), POST_COLUMNS, ["seq"])
     assert csv_rows(tmp_path / "kept") == [list(POST_COLUMNS)]
+    assert CsvFolder(spark, str(tmp_path / "kept")).column_names() == list(POST_COLUMNS)
 
 
 def test_an_export_replaces_nothing_but_an_earlier_output(spark, tmp_path):
     notes = tmp_path / "notes.txt"
+    write_csv(posts_with(spark, ["a"]), str(tmp_path), POST_COLUMNS, ["seq"])
     notes.write_text("keep")
     for path in (tmp_path, notes):
         with pytest.raises(ValueError, match="other than an earlier output"):

@@ -106,7 +106,7 @@ def test_a_sample_of_a_large_topic_is_fair_and_repeatable(spark, tmp_path):
         tagged = spark.range(0, 100_000, 1, partitions).select(
             F.col("id").alias("seq"), F.lit("topic").alias("subject_tag")
         )
-        return sorted(estimates.stance_shares(tagged, label, str(tmp_path)).collect())
+        return sorted(estimates.stance_shares(tagged, label, f"{tmp_path}/{partitions}").collect())
 
     rows = shares(3)
     assert rows == shares(8)
@@ -114,4 +114,4 @@ def test_a_sample_of_a_large_topic_is_fair_and_repeatable(spark, tmp_path):
     assert {row.stance_category: row.share for row in rows if row.share} == pytest.approx(
         {"Neutral": 0.3, "Unknown": 0.7}, abs=0.05
     )
-    assert spark.read.parquet(str(tmp_path)).select("seq").distinct().count() == 2000
+    assert spark.read.parquet(f"{tmp_path}/8").select("seq").distinct().count() == 2000

@@ -112,6 +112,7 @@ def test_hostile_texts_take_linear_time(spark, lexicons):
     lemmas = in_order(clean_text(posts, TEXT, ["lemmatize"], lexicons), F.length("final_text"))
     assert cleaned == [0, 1, size + 1, size, 0, size - 1]
     assert lemmas == [2 * size - 1, 1, 2 * size + 1, size, size, size // 10 * 9 - 1]
+    assert applied(spark, lambda value: stabilize(value)["extra_passes"], ["quote" + " hill" * size]) == [1]
     assert time.monotonic() - started < 60
 
 
