@@ -1,14 +1,16 @@
 """Spelling correction in which the neighbouring words choose among the near terms.
 
-This is the noisy-channel model (Kernighan, Church and Gale, 1990) with word pairs counted from the
-corpus: the best term is the one likeliest between its neighbours, less a penalty for each edit.
+This is the noisy-channel model (Kernighan, Church and Gale, 1990), learned from the corpus: the best
+term is the one likeliest between its neighbours, times the chance of each edit. That chance is the
+corpus's share of unlisted words, divided among all edits that a word allows.
+
+Most pairs of words are never seen. So a term also counts as a member of the class of words with its
+ending (after Brown et al., 1992), which teaches that 'has' is followed by words in '-ed'.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.functions.text import words
@@ -17,14 +19,35 @@ from feedsift.operators.ordering import spread
 from feedsift.operators.spelling import Speller
 from feedsift.sources.scratch import materialize, materialize_with
 
-# How much less likely each further edit makes a term.
-_EDIT_CHANCE = 1e-3
-# A word's successors are smoothed by this many imagined uses that follow overall frequency.
+# At each position: 26 insertions, 25 replacements, a deletion and a swap.
+_EDITS_PER_POSITION = 53
+# Counts are smoothed by this many imagined uses that follow the next coarser estimate.
 _IMAGINED_USES = 50.0
+# Each pair also gives up this much of its count to that estimate, since one sighting may be chance.
+_DISCOUNT = 0.9
 
 _CONTEXT = ("before", "word", "after")
 
 
+def _ending(word: str) -> Column:
+    """The name of a word's class. Its leading space keeps it apart from real words."""
+    return F.concat(F.lit(" "), F.right(word, F.lit(2)))
+
+
+def _word_pairs(corpus: DataFrame) -> DataFrame:
+    """The `count` of each `first` and `second` word. The empty word stands before and after each text."""
+    edge, text_words = F.array(F.lit("")), F.col("words")
+    neighbours = F.inline(F.arrays_zip(F.concat(edge, text_words), F.concat(text_words, edge)))
+    pairs = corpus.select(words(F.col("text")).alias("words")).select(neighbours.alias("first", "second"))
+    return pairs.groupBy("first", "second").count()
+
+
+def _chance_of_next(first: str, second: str, otherwise: Column, discount: float = _DISCOUNT) -> Column:
+    seen = F.zeroifnull(F.col(f"{first}_{second}") - discount)
+    unseen = _IMAGINED_USES + discount * F.zeroifnull(f"{first}_successors")
+    return (seen + unseen * otherwise) / (F.zeroifnull(f"{first}_uses") + _IMAGINED_USES)
+
+
 class ContextSpeller(Speller):
     """A `Speller` whose replacements depend on context. It splits and merges words just the same.
 
@@ -33,20 +56,16 @@ class ContextSpeller(Speller):
 
     def __init__(self, spell_terms: DataFrame, corpus: DataFrame) -> None:
         super().__init__(spell_terms)
-        # The empty word stands before and after each text.
-        edge, text_words = F.array(F.lit("")), F.col("words")
-        neighbours = F.inline(F.arrays_zip(F.concat(edge, text_words), F.concat(text_words, edge)))
-        pairs = corpus.select(words(F.col("text")).alias("words")).select(neighbours.alias("first", "second"))
-        self._pairs = LookupTable(pairs.groupBy("first", "second").count())
-
-        uses, n_uses = materialize_with(
-            self._pairs.rows.groupBy(F.col("first").alias("term")).agg(F.sum("count").alias("uses")), F.sum("uses")
-        )
-        listed = spell_terms.agg(F.sum(F.col("term_count").cast("double"))).first()[0]
-        in_corpus = (F.zeroifnull("uses") + 0.1) / max(n_uses, 1)
-        in_dictionary = F.greatest("term_count", F.lit(0)) / max(listed or 0, 1)
-        frequency = ((in_corpus + in_dictionary) / 2).alias("frequency")
-        self._words = LookupTable(uses.join(spell_terms, "term", "full").select("term", "uses", frequency))
+        pairs, self._n_uses = materialize_with(_word_pairs(corpus), F.sum("count"))
+        firsts, seconds = F.array("first", "first", _ending("first")), F.array("second", _ending("second"), "second")
+        with_classes = pairs.select(F.inline(F.arrays_zip(firsts, seconds)).alias("first", "second"), "count")
+        self._pairs = LookupTable(with_classes.groupBy("first", "second").agg(F.sum("count").alias("count")))
+        by_first = self._pairs.rows.where(~F.col("second").startswith(" ")).groupBy(F.col("first").alias("word"))
+        self._uses = LookupTable(by_first.agg(F.sum("count").alias("uses"), F.count("*").alias("successors")))
+
+        unlisted = self.unlisted(self._uses.rows.where(F.col("word").rlike(r"\A[^ ]")))
+        self._slip_rate = ((unlisted.agg(F.sum("uses")).first()[0] or 0) + 1) / (self._n_uses + 1)
+        self._n_listed = spell_terms.agg(F.sum(F.col("term_count").cast("double"))).first()[0] or 1
 
     def _options(self, doubts: DataFrame) -> DataFrame:
         options = materialize(super()._options(doubts))
@@ -56,17 +75,21 @@ class ContextSpeller(Speller):
 
     def _likeliest(self, contexts: DataFrame) -> DataFrame:
         """The best `term` for each `word` between the words `before` and `after`."""
-        distinct_words = spread(contexts.select("word").distinct(), "word")
-        near = self.candidates(distinct_words).select("word", "term", "distance").distinct()
-        near = self._words.join_to(near, "term")
-        options = lookup(contexts, near, "word", "inner")
-        options = self._words.join_to(options, "after", names=["after", "after_uses", "after_frequency"])
-        options = self._pairs.join_to(options, ["before", "term"], names=["before", "term", "seen_before"])
-        options = self._pairs.join_to(options, ["term", "after"], names=["term", "after", "seen_after"])
-
-        # The uses of the word before are the same for every term, so they need not be divided by.
-        leads_here = F.zeroifnull("seen_before") + _IMAGINED_USES * F.col("frequency")
-        goes_on = F.zeroifnull("seen_after") + _IMAGINED_USES * F.col("after_frequency")
-        leads_on = F.coalesce(goes_on / (F.zeroifnull("uses") + _IMAGINED_USES), F.lit(1.0))
-        score = F.log(leads_here * leads_on) + F.col("distance") * math.log(_EDIT_CHANCE)
-        return options.groupBy(*_CONTEXT).agg(F.min(F.struct(-score, "term"))["term"].alias("term"))
+        near = self.candidates(spread(contexts.select("word").distinct(), "word")).distinct()
+        options = lookup(spread(contexts), near, "word", "inner").withColumn("ending", _ending("term"))
+        for unit in ("before", "term", "ending", "after"):
+            options = self._uses.join_to(options, unit, names=[unit, f"{unit}_uses", f"{unit}_successors"], costly=True)
+        for pair in (("before", "term"), ("before", "ending"), ("term", "after"), ("ending", "after")):
+            options = self._pairs.join_to(options, pair, names=[*pair, "_".join(pair)], costly=True)
+        return options.groupBy(*_CONTEXT).agg(F.min(F.struct(-self._score(), "term"))["term"].alias("term"))
+
+    def _score(self) -> Column:
+        def share(unit: str) -> Column:
+            return (F.zeroifnull(f"{unit}_uses") + 0.1) / (self._n_uses + 1)
+
+        frequency = (share("term") + F.greatest("term_count", F.lit(0)) / self._n_listed) / 2
+        by_class = _chance_of_next("before", "ending", share("ending"), discount=0) * frequency / share("ending")
+        leads_here = _chance_of_next("before", "term", by_class)
+        leads_on = _chance_of_next("term", "after", _chance_of_next("ending", "after", share("after")))
+        edit_chance = self._slip_rate / (_EDITS_PER_POSITION * F.length("word"))
+        return F.log(leads_here * leads_on) + F.col("distance") * F.log(edit_chance)

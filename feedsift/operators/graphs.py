@@ -91,7 +91,7 @@ def _pooled_links(edges: DataFrame, nodes: LookupTable, n_nodes: int) -> DataFra
 
     links = edges
     for end in ("source", "target"):
-        links = nodes.join_to(links, end, names=[end, f"{end}_degree"])
+        links = nodes.join_to(links, end, names=[end, f"{end}_degree"], costly=links is not edges)
     return links.unionByName(nodes.rows.toDF("target", "target_degree"), allowMissingColumns=True).select(
         name("source").alias("sender"),
         F.pmod(F.xxhash64("target"), F.ceil(degree("source") / shard_size)).alias("shard"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedsift.settings import BROADCAST_BYTES
-from feedsift.sources.scratch import materialize_with
+from feedsift.sources.scratch import materialize, materialize_with
 
 _ROW_OVERHEAD_BYTES = 32
 _HOT_SHARE = 0.001
@@ -50,17 +50,29 @@ class LookupTable:
 
     def __init__(self, table: DataFrame, *measures: Column) -> None:
         self.rows, size, *self.measured = materialize_with(table, F.sum(_row_bytes(table.schema)), *measures)
-        self.is_small = size <= BROADCAST_BYTES.of(table.sparkSession)
+        self._is_small = size <= BROADCAST_BYTES.of(table.sparkSession)
 
     def join_to(
-        self, rows: DataFrame, on: str | Sequence[str], how: str = "left", names: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        on: str | Sequence[str],
+        how: str = "left",
+        names: Sequence[str] = (),
+        costly: bool = False,
     ) -> DataFrame:
-        """Join on columns of equal name and type. `names` renames the table's columns first."""
+        """Join on columns of equal name and type. `names` renames the table's columns first.
+
+        Looking for hot keys reads `rows` one more time, so `costly` rows are materialized for that.
+        """
         keys = [on] if isinstance(on, str) else list(on)
         table = self.rows.toDF(*names) if names else self.rows
-        return rows.join(F.broadcast(table), keys, how) if self.is_small else _salted_join(rows, table, keys, how)
+        if self._is_small:
+            return rows.join(F.broadcast(table), keys, how)
+        return _salted_join(materialize(rows) if costly else rows, table, keys, how)
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", costly: bool = False
+) -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a table that is used once; see `LookupTable`."""
-    return LookupTable(table).join_to(rows, on, how)
+    return LookupTable(table).join_to(rows, on, how, costly=costly)

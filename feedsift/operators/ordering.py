@@ -37,12 +37,16 @@ def with_running(
     block: Column,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    per_group: DataFrame | None = None,
 ) -> DataFrame:
     """Add the sums and maxima of all earlier rows of each `by` group, the row itself excluded.
 
     `block` cuts a group into stretches of bounded size, and must not decrease along `order`. Each
     block is scanned on its own and starts from the totals of the blocks before it, so one task sees
     either one block or one summary row per block. `rows` is read twice.
+
+    `per_group` has at most one row per group. Its columns reach the rows along with those totals,
+    which saves a skewed join.
     """
     sums, maxima = sums or {}, maxima or {}
     measures = [(name, F.sum, value) for name, value in sums.items()]
@@ -57,6 +61,8 @@ def with_running(
         .agg(*(total(value).alias(name) for name, total, value in measures))
         .select(*keys, *(total(name).over(earlier_blocks).alias(f"_carried_{name}") for name, total, _ in measures))
     )
+    if per_group is not None:
+        carried = carried.join(per_group, list(by), "left")
 
     earlier_rows = Window.partitionBy(keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     results = {

@@ -54,5 +54,5 @@ def count_pairs(rows: DataFrame, items: Column, by: Sequence[str] = ()) -> DataF
         sets.withColumn("item", F.explode("items")).groupBy(*by, "item").agg(F.sum("weight").alias("n"))
     )
     for end in ("a", "b"):
-        pairs = totals.join_to(pairs, [*by, end], names=[*by, end, f"n_{end}"])
+        pairs = totals.join_to(pairs, [*by, end], names=[*by, end, f"n_{end}"], costly=True)
     return pairs.select(*by, "a", "b", "n_both", "n_a", "n_b")

@@ -45,15 +45,16 @@ def with_recorded_stance(
     column: str = TEXT,
     question: StanceQuestion = DEFAULT_QUESTION,
     call_id: str | None = None,
+    costly: bool = False,
 ) -> DataFrame:
     """Add `stance_category`, the label of each text's first call, or 'Unknown' if it has none.
 
-    If `call_id` names a column, it gets the id of that call.
+    If `call_id` names a column, it gets the id of that call. See `LookupTable` for `costly`.
     """
     firsts = _earliest(labelled_calls(stance_log, question)).select(
         EXCERPT_KEY, *([F.col("call_id").alias(call_id)] if call_id else []), F.col("stance_category").alias("_label")
     )
-    joined = lookup(rows.select("*", excerpt_key(column, question)), firsts, EXCERPT_KEY)
+    joined = lookup(rows.select("*", excerpt_key(column, question)), firsts, EXCERPT_KEY, costly=costly)
     return joined.withColumn("stance_category", F.coalesce("_label", F.lit(UNKNOWN))).drop(EXCERPT_KEY, "_label")
 
 

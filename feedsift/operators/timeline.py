@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from feedsift.functions.columns import quotient
 from feedsift.functions.statuses import MIN_CHARS, parse_statuses, usable_posts
-from feedsift.operators.joins import lookup
 from feedsift.operators.ordering import with_running
 from feedsift.settings import BLOCK_ROWS
 
@@ -76,18 +75,16 @@ def page_block(pages: DataFrame) -> Column:
 
 
 def with_earlier_pages(
-    pages: DataFrame, sums: Mapping[str, Column] | None = None, maxima: Mapping[str, Column] | None = None
+    pages: DataFrame,
+    sums: Mapping[str, Column] | None = None,
+    maxima: Mapping[str, Column] | None = None,
+    per_feed: DataFrame | None = None,
 ) -> DataFrame:
-    """Add sums and maxima over the pages of the same feed with a lower number."""
-    return with_running(pages, ["feed_id"], F.col("page_no"), page_block(pages), sums, maxima)
+    """Add sums and maxima over the same feed's pages with a lower number, and the columns of `per_feed`."""
+    return with_running(pages, ["feed_id"], F.col("page_no"), page_block(pages), sums, maxima, per_feed)
 
 
-def with_quota(rows: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Add the `quota` of each row's feed."""
-    return lookup(rows, feeds.select("feed_id", "quota"), "feed_id").withColumn("quota", effective_quota())
-
-
-def effective_quota() -> Column:
+def _effective_quota() -> Column:
     return F.greatest(F.coalesce("quota", F.lit(DEFAULT_QUOTA)), F.lit(0)).cast("long")
 
 
@@ -114,7 +111,8 @@ def allot(pages: DataFrame, feeds: DataFrame, resume: bool = False) -> DataFrame
         "take": F.when(before_stop, F.least(room, "n_kept")).otherwise(0).cast("int"),
         "attempt": (F.col("_failures") + 1).cast("int"),
     }
-    return with_quota(with_earlier_pages(pages, totals), feeds).withColumns(results).drop("_stops", "_failures")
+    totalled = with_earlier_pages(pages, totals, per_feed=feeds.select("feed_id", "quota"))
+    return totalled.withColumn("quota", _effective_quota()).withColumns(results).drop("_stops", "_failures")
 
 
 def taken_posts() -> Column:
@@ -165,7 +163,7 @@ def feed_states(page_log: DataFrame, feeds: DataFrame) -> DataFrame:
         )
     )
     final_count = F.zeroifnull("final_count")
-    state = F.when(final_count == effective_quota(), "quota").otherwise(F.coalesce("stop", F.lit("open")))
+    state = F.when(final_count == _effective_quota(), "quota").otherwise(F.coalesce("stop", F.lit("open")))
     return logged.join(feeds.select("feed_id", "quota"), "feed_id", "full").select(
         "feed_id",
         F.zeroifnull("n_pages").alias("n_pages"),
@@ -194,7 +192,7 @@ def next_requests(page_log: DataFrame, feeds: DataFrame) -> DataFrame:
     )
     cursor = F.col("last_good.next_max_id")
     first_page = F.format_string(_TIMELINE_URL, "instance", F.url_encode("hashtag"))
-    wanted = effective_quota() - F.zeroifnull("gathered")
+    wanted = _effective_quota() - F.zeroifnull("gathered")
     can_go_on = ~F.col("exhausted").eqNullSafe(True) & (F.col("last_good").isNull() | (cursor != ""))
     return (
         feeds.join(logged, "feed_id", "left")

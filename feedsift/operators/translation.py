@@ -52,9 +52,10 @@ def translate_texts(
     def successes(replies: DataFrame, name: str) -> DataFrame:
         return replies.where(F.col("response").isNotNull()).select("request", "response").toDF("source_text", name)
 
-    texts = rows.groupBy(coerce_text(named(column)).alias("source_text")).agg(F.count("*").alias("n_posts"))
+    foreign = detector.keep_foreign(rows, column)
+    texts = foreign.groupBy(coerce_text(named(column)).alias("source_text")).agg(F.count("*").alias("n_posts"))
     stored = successes(service.replies(rows.sparkSession), "known")
-    texts = detector.keep_foreign(texts, "source_text").join(stored, "source_text", "left")
+    texts = texts.join(stored, "source_text", "left")
     if translation_log is not None:
         texts = texts.join(recorded_translations(translation_log), "source_text", "left")
         texts = texts.withColumn("known", F.coalesce("translated", "known")).drop("translated")

@@ -51,7 +51,7 @@ class PostArchive:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._store = Store(spark, path)
+        self.store = Store(spark, path)
 
     def merge(self, load: str, page_log: DataFrame, feeds: DataFrame) -> bool:
         """Merge what some whole feeds collected. A finished `load` is skipped."""
@@ -64,14 +64,14 @@ class PostArchive:
                 _SIGHTINGS_WITHOUT_URL: posts.where(~has_url()),
             }
 
-        return self._store.commit(load, changes)
+        return self.store.commit(load, changes)
 
     def posts(self) -> DataFrame:
-        return self._store.read(_ARCHIVE).select("url", *_POST_VALUES, "first_fetched_at", "last_fetched_at")
+        return self.store.read(_ARCHIVE).select("url", *_POST_VALUES, "first_fetched_at", "last_fetched_at")
 
     def without_url(self) -> DataFrame:
         """The sightings that were set aside because they have no address."""
-        return self._store.read(_SIGHTINGS_WITHOUT_URL)
+        return self.store.read(_SIGHTINGS_WITHOUT_URL)
 
 
 class RefinedArchive:
@@ -81,13 +81,9 @@ class RefinedArchive:
     """
 
     def __init__(self, spark: SparkSession, path: str, lexicons: Lexicons) -> None:
-        self._store = Store(spark, path)
+        self.store = Store(spark, path)
         self._lexicons = lexicons
 
-    @property
-    def finished_loads(self) -> list[str]:
-        return self._store.loads
-
     def merge(self, load: str, posts: DataFrame) -> bool:
         """Insert, update and delete by the posts of one load. A finished `load` is skipped."""
 
@@ -101,11 +97,11 @@ class RefinedArchive:
                 _POSTS_WITHOUT_URL: posts.where(~has_url()),
             }
 
-        return self._store.commit(load, changes)
+        return self.store.commit(load, changes)
 
     def posts(self) -> DataFrame:
-        return self._store.read(_REFINED).where(~F.col("deleted")).drop("deleted")
+        return self.store.read(_REFINED).where(~F.col("deleted")).drop("deleted")
 
     def without_url(self) -> DataFrame:
         """The posts that were set aside because they have no address."""
-        return self._store.read(_POSTS_WITHOUT_URL)
+        return self.store.read(_POSTS_WITHOUT_URL)

@@ -31,7 +31,7 @@ class Dictionary:
     """A copy of `spell_terms` in the folder `path`, made on first use, to which counts are added."""
 
     def __init__(self, spark: SparkSession, path: str, lexicons: Lexicons) -> None:
-        self._store = Store(spark, path)
+        self.store = Store(spark, path)
         self._lexicons = lexicons
 
     def learn(self, posts: DataFrame, min_occurrences: int = MIN_OCCURRENCES) -> bool:
@@ -48,9 +48,9 @@ class Dictionary:
             frequent = counts.where(F.col("occurrences") >= min_occurrences).toDF("term", "term_count")
             return {_TERMS: frequent.withColumn("is_new", F.lit(True))}
 
-        self._store.commit("original", original)
-        return self._store.commit(_fingerprint(posts), observed)
+        self.store.commit("original", original)
+        return self.store.commit(_fingerprint(posts), observed)
 
     def terms(self) -> DataFrame:
         """`term`, `term_count`, and `is_new` for the terms that the original lacks."""
-        return self._store.read(_TERMS)
+        return self.store.read(_TERMS)

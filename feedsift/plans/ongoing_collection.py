@@ -61,27 +61,27 @@ class OngoingCollection:
     """
 
     def __init__(self, spark: SparkSession, path: str, resume: bool = False) -> None:
-        self._store = Store(spark, path)
+        self.store = Store(spark, path)
         self._resume = resume
 
     def add_pages(self, page_log: DataFrame, feeds: DataFrame) -> bool:
         """Collect from the pages not seen before. Returns whether there were any."""
-        return self._store.commit(f"pages-{uuid.uuid4().hex}", lambda: self._changes(page_log, feeds))
+        return self.store.commit(f"pages-{uuid.uuid4().hex}", lambda: self._changes(page_log, feeds))
 
     def posts(self) -> DataFrame:
         """The collected posts, with `feed_id`, `page_no`, `pos` and the `attempt` that fetched them."""
-        posts = self._store.read(_PAGES).select(*PAGE_KEY, "attempt", F.inline(taken_posts()))
+        posts = self.store.read(_PAGES).select(*PAGE_KEY, "attempt", F.inline(taken_posts()))
         return posts.select(*PAGE_KEY, "pos", "attempt", "created_at", "username", "sentiment_text", "url")
 
     def positions(self) -> DataFrame:
         """Where each feed stands: its last `page_no`, its cursor, its count and whether it is `finished`."""
-        return self._store.read(_POSITIONS)
+        return self.store.read(_POSITIONS)
 
     def _changes(self, page_log: DataFrame, feeds: DataFrame) -> dict[Table, DataFrame]:
         known = None
-        if self._store.loads:
+        if self.store.loads:
             touched = page_log.select("feed_id").distinct()
-            known = LookupTable(lookup(self._store.read(_PAGES).drop("posts"), touched, "feed_id", "left_semi"))
+            known = LookupTable(lookup(self.store.read(_PAGES).drop("posts"), touched, "feed_id", "left_semi"))
             page_log = known.join_to(page_log, PAGE_KEY, "left_anti")
         pages, n_new = materialize_counted(distinct_pages(page_log, *_PAGE_FACTS, "posts"))
         if not n_new:

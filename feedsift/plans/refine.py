@@ -100,10 +100,10 @@ def _translated(rows: DataFrame, column: str, lexicons: Lexicons, enrichment: En
 def _with_stance(rows: DataFrame, options: RefineOptions, enrichment: Enrichment) -> DataFrame:
     log, model, column, question = enrichment.stance_log, enrichment.stance_model, options.text_column, options.question
     if model is None:
-        return with_recorded_stance(rows, log, column, question)
+        return with_recorded_stance(rows, log, column, question, costly=True)
     if log is None:
         return ask_stance(materialize(rows), model, column, question)
-    rows = materialize(with_recorded_stance(rows, log, column, question, call_id="_call"))
+    rows = materialize(with_recorded_stance(rows, log, column, question, call_id="_call", costly=True))
     asked = ask_stance(rows.where(F.col("_call").isNull()), model, column, question)
     return rows.where(F.col("_call").isNotNull()).unionByName(asked).drop("_call")
 

@@ -25,7 +25,7 @@ class StanceLabels:
     """Each post's first label, its current label and the number of calls behind that one."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._store = Store(spark, path)
+        self.store = Store(spark, path)
 
     def label(self, load: str, posts: DataFrame, stance_log: DataFrame) -> bool:
         """Add a load of posts with the labels of their first calls. A finished `load` is skipped."""
@@ -39,20 +39,20 @@ class StanceLabels:
             }
             return {_LABELS: with_recorded_stance(posts, stance_log, call_id="call_id").withColumns(columns)}
 
-        return self._store.commit(load, changes)
+        return self.store.commit(load, changes)
 
     def retry(self, stance_log: DataFrame) -> bool:
         """Update the 'Retry_Needed' posts that have further calls in the log. Returns whether any had."""
 
         def changes() -> dict[Table, DataFrame]:
-            waiting = self._store.read(_LABELS).where(F.col("stance_category") == RETRY_NEEDED)
+            waiting = self.store.read(_LABELS).where(F.col("stance_category") == RETRY_NEEDED)
             waiting = waiting.drop("stance_category").withColumnRenamed("attempts", "used")
             retried = labels_after_retries(stance_log).withColumnRenamed(EXCERPT_KEY, "waiting_for")
             updates = lookup(waiting, retried, "waiting_for", "inner").where(F.col("attempts") > F.col("used"))
             updates, n_updates = materialize_counted(updates)
             return {_LABELS: updates} if n_updates else {}
 
-        return self._store.commit(f"retry-{uuid.uuid4().hex}", changes)
+        return self.store.commit(f"retry-{uuid.uuid4().hex}", changes)
 
     def labels(self) -> DataFrame:
-        return self._store.read(_LABELS).drop("waiting_for")
+        return self.store.read(_LABELS).drop("waiting_for")

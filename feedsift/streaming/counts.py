@@ -27,7 +27,7 @@ class LiveCounts(ABC):
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]) -> None:
         self._path = path
-        self._store = Store(spark, path)
+        self.store = Store(spark, path)
         self._table = Table("counts", f"{schema}, batch bigint", lambda versions: newest(versions, key, ["batch"]))
 
     @abstractmethod
@@ -41,14 +41,14 @@ class LiveCounts(ABC):
 
         def upsert(changed: DataFrame, batch: int) -> None:
             stamped = changed.withColumn("batch", F.lit(batch))
-            if not self._store.commit(f"batch-{batch}", lambda: {self._table: stamped}):
+            if not self.store.commit(f"batch-{batch}", lambda: {self._table: stamped}):
                 # The stream's own state advances only if the batch is computed.
                 changed.write.format("noop").mode("append").save()
 
         return start_batches(self._aggregate(arrivals), self._path, upsert, every, state_partitions)
 
     def counts(self) -> DataFrame:
-        return self._store.read(self._table).drop("batch")
+        return self.store.read(self._table).drop("batch")
 
 
 class CollectionMonitor(LiveCounts):

@@ -19,15 +19,15 @@ class LiveCollector:
     def __init__(self, spark: SparkSession, path: str, feeds: DataFrame) -> None:
         self._path = path
         self._feeds = feeds
-        self._collection = OngoingCollection(spark, path)
+        self.collection = OngoingCollection(spark, path)
 
     def start(self, page_log: DataFrame, every: str | None = None) -> StreamingQuery:
         return start_batches(
-            page_log, self._path, lambda pages, _: self._collection.add_pages(pages, self._feeds), every
+            page_log, self._path, lambda pages, _: self.collection.add_pages(pages, self._feeds), every
         )
 
     def posts(self) -> DataFrame:
-        return self._collection.posts().drop("attempt")
+        return self.collection.posts().drop("attempt")
 
 
 class LiveRefiner:
@@ -47,14 +47,14 @@ class LiveRefiner:
         added = [f"{name} string" for name, is_wanted in wanted.items() if is_wanted]
         self._table = Table("refined", ", ".join([SCHEMAS["posts"], *added]))
         self._path = path
-        self._store = Store(spark, path)
+        self.store = Store(spark, path)
         self._refine = lambda posts: refine(posts, options, lexicons, enrichment)
 
     def start(self, posts: DataFrame, every: str | None = None) -> StreamingQuery:
         def append(arrived: DataFrame, batch: int) -> None:
-            self._store.commit(f"batch-{batch}", lambda: {self._table: self._refine(arrived)})
+            self.store.commit(f"batch-{batch}", lambda: {self._table: self._refine(arrived)})
 
         return start_batches(posts, self._path, append, every)
 
     def posts(self) -> DataFrame:
-        return self._store.read(self._table)
+        return self.store.read(self._table)

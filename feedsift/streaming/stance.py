@@ -31,20 +31,20 @@ class LiveStanceLabels:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = path
-        self._store = Store(spark, path)
+        self.store = Store(spark, path)
 
     def start(self, posts: DataFrame, stance_log: DataFrame, every: str | None = None) -> StreamingQuery:
         calls = labelled_calls(stance_log).where(F.col("stance_category").isin(*STANCES))
         arrivals = posts.select(excerpt_key(), "seq").unionByName(calls, allowMissingColumns=True)
 
         def upsert(arrived: DataFrame, batch: int) -> None:
-            self._store.commit(f"batch-{batch}", lambda: self._changes(materialize(arrived)))
+            self.store.commit(f"batch-{batch}", lambda: self._changes(materialize(arrived)))
 
         return start_batches(arrivals, self._path, upsert, every)
 
     def labels(self) -> DataFrame:
         """`seq` and the `call_id`, `called_at` and `stance_category` of the post's latest usable call."""
-        return self._store.read(_LABELS)
+        return self.store.read(_LABELS)
 
     def _changes(self, arrived: DataFrame) -> dict[Table, DataFrame]:
         is_post, is_new = F.col("seq").isNotNull(), F.col("is_new")
@@ -54,9 +54,9 @@ class LiveStanceLabels:
             return stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
 
         stored_calls = lookup(
-            self._store.read(_CALLS), arrived.select(EXCERPT_KEY).distinct(), EXCERPT_KEY, "left_semi"
+            self.store.read(_CALLS), arrived.select(EXCERPT_KEY).distinct(), EXCERPT_KEY, "left_semi"
         )
         latest = LookupTable(newest(together(stored_calls, new_calls), [EXCERPT_KEY], _CALL_ORDER))
-        posts = together(self._store.read(_POSTS), new_posts).withColumnRenamed("is_new", "is_new_post")
+        posts = together(self.store.read(_POSTS), new_posts).withColumnRenamed("is_new", "is_new_post")
         labels = latest.join_to(posts, EXCERPT_KEY, "inner").where(is_new | F.col("is_new_post"))
         return {_POSTS: new_posts, _CALLS: latest.rows.where(is_new), _LABELS: labels}

@@ -16,8 +16,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # No result may depend on the session's time zone, so the tests use an unusual one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
-        # Every job here is short, so the JVM's slow optimizing compiler never pays for itself.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "ERROR",
     }
     return build_session("local[*]", config)

@@ -100,7 +100,7 @@ def test_loads_insert_update_and_delete_in_any_order(spark, lexicons, tmp_path):
     assert RefinedArchive(spark, str(tmp_path), lexicons).merge("first", first)
     restarted = RefinedArchive(spark, str(tmp_path), lexicons)
     assert [restarted.merge("first", first), restarted.merge("second", second)] == [False, True]
-    assert restarted.finished_loads == ["first", "second"]
+    assert restarted.store.loads == ["first", "second"]
     assert sorted(bag(restarted.posts().select("url", "final_text")).elements()) == [
         ("edited", "edit"),
         ("new", "news"),

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from feedsift.functions.edits import near_distance
 from feedsift.models.context_spelling import ContextSpeller
+from feedsift.operators.cleaning import CHARACTER_STEPS
 from feedsift.operators.spelling import Speller, spell_index
-from feedsift.sources.tables import TEXT
-from tests.support import bag, in_order, posts_with, table
+from feedsift.plans.refine import RefineOptions, refine
+from feedsift.sources.tables import TEXT, read_table
+from tests.support import bag, in_order, posts_with, sample_dir, table
 
 LETTERS = "abé𝐁"
 
@@ -116,3 +118,20 @@ def test_context_restores_held_out_words_that_frequency_gets_wrong(spark):
     speller = ContextSpeller(spell_terms, table(spark, "text string", zip(phrases * 40)))
     assert in_order(speller.correct(posts_with(spark, damaged), TEXT), TEXT) == [*phrases, "outside they wear zzzzzzz"]
     assert Speller(spell_terms).best_matches(table(spark, "word string", [("xoat",)])).first()["term"] == "boat"
+
+
+def test_context_beats_frequency_on_held_out_posts(spark, lexicons):
+    posts = refine(read_table(spark, sample_dir("sf0.01"), "posts"), RefineOptions(steps=CHARACTER_STEPS), lexicons)
+    texts = sorted(set(in_order(posts, "final_text")))
+    chance = random.Random(0)
+    chance.shuffle(texts)
+    terms = {row.term for row in lexicons.table("spell_terms").collect()}
+    held_out = [words for words in map(str.split, texts[:900]) if len(words) > 5 and terms >= set(words)]
+    damaged = posts_with(spark, [" ".join([*words[:3], words[3][:-1] + "q", *words[4:]]) for words in held_out])
+
+    def accuracy(speller):
+        restored = in_order(speller.correct(damaged, TEXT), TEXT)
+        return sum(text.split() == words for text, words in zip(restored, held_out)) / len(held_out)
+
+    corpus = table(spark, "text string", zip(texts[900:]))
+    assert accuracy(ContextSpeller(lexicons.table("spell_terms"), corpus)) > accuracy(lexicons.speller) + 0.05
