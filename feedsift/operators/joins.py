@@ -26,7 +26,7 @@ def _row_bytes(schema: T.StructType) -> Column:
     return total
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Shuffle join in which the rows of each hot key are dealt over all partitions.
 
     A sample only decides which keys count as hot (at most `1 / _HOT_SHARE` of them); every row is
@@ -68,7 +68,7 @@ class LookupTable:
         table = self.rows.toDF(*names) if names else self.rows
         if self._is_small:
             return rows.join(F.broadcast(table), keys, how)
-        return _salted_join(materialize(rows) if costly else rows, table, keys, how)
+        return salted_join(materialize(rows) if costly else rows, table, keys, how)
 
 
 def lookup(

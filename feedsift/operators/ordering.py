@@ -30,6 +30,11 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(tasks, *by)
 
 
+def hash_block(key: Column) -> Column:
+    """One of 16,384 equal stretches of 64-bit hashes, as a `block` for rows that are ordered by one."""
+    return F.shiftright(key, 50)
+
+
 def with_running(
     rows: DataFrame,
     by: Sequence[str],

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,13 @@ class Folder:
         location = self._system.makeQualified(self._root).toUri()
         return location.getPath() if location.getScheme() == "file" else None
 
+    def uri(self) -> str:
+        """The folder's full address, with its file system."""
+        return self._system.makeQualified(self._root).toUri().toASCIIString()
+
+    def create(self) -> None:
+        self._system.mkdirs(self._root)
+
     def is_file(self) -> bool:
         return self._system.exists(self._root) and self._system.getFileStatus(self._root).isFile()
 
@@ -40,6 +48,16 @@ class Folder:
         while listing.hasNext():
             yield listing.next().getLen()
 
+    @contextmanager
+    def temporary_child(self, purpose: str) -> Iterator[str]:
+        """Make a new folder inside this one, and remove just that when the block ends."""
+        child = self._path(f"{purpose}-{uuid.uuid4().hex}")
+        self._system.mkdirs(child)
+        try:
+            yield child.toString()
+        finally:
+            self._system.delete(child, True)
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))
         try:
@@ -48,11 +66,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> None:
         """Create a file that readers see either whole or not at all. It must not exist yet."""
         draft = self._path(f"_draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._system.rename(draft, self._path(name)):

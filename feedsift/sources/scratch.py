@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from feedsift.settings import configured
+from feedsift.sources.files import Folder
+
 ROW_ID = "_row"
 
 _SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,3 +68,30 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as a new Parquet table at `path` and read it back."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+class Workspace:
+    """A folder for the tables between the steps of a long job.
+
+    Unlike a checkpoint, a table is compressed, is read column by column, and has its true size in
+    later plans. The shuffle files of a step are released as soon as its table is written.
+    """
+
+    def __init__(self, path: str) -> None:
+        self._path = path
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        with configured(rows.sparkSession, {_RELEASE_SHUFFLES: "true"}):
+            return write_and_read(rows, f"{self._path}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def temporary_workspace(spark: SparkSession, purpose: str) -> Iterator[Workspace]:
+    """A new workspace in the shared folder, whose tables are removed when the block ends."""
+    with Folder(spark, shared_folder(spark)).temporary_child(purpose) as path:
+        yield Workspace(path)
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """`rows` as a table in the shared folder that stays; see `Workspace`."""
+    return Workspace(new_folder(rows.sparkSession, purpose)).store(rows)

@@ -25,6 +25,9 @@ SCHEMAS = {
         "sample_id bigint, text string, lang string, tokens array<struct<word: string, tag: string>>, held_out boolean"
     ),
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "labels": "doc_id bigint, quality int, toxic int",
+    "benchmark": "item_id bigint, text string",
+    "proofread_posts": "proof_id bigint, text string, meant_text string, held_out boolean",
     "stop_words": "word string, lang string, weight int",
     "emoji_names": "emoji string, name string",
     "spell_terms": "term string, term_count bigint",
