@@ -30,6 +30,11 @@ def spread(rows: DataFrame, *by: str) -> DataFrame:
     return rows.repartition(tasks, *by)
 
 
+def uniform(key: Column) -> Column:
+    """A 64-bit hash as a number from 0 to 1, in the same order."""
+    return key / 2.0**64 + 0.5
+
+
 def hash_block(key: Column) -> Column:
     """One of 16,384 equal stretches of 64-bit hashes, as a `block` for rows that are ordered by one."""
     return F.shiftright(key, 50)
@@ -79,6 +84,12 @@ def with_running(
     return joined.withColumns(results).drop("_block", *(f"_carried_{name}" for name in results))
 
 
+def with_running_in_order(rows: DataFrame, order: Column, sums: Mapping[str, Column]) -> DataFrame:
+    """`with_running` over all rows, by any unique `order`. The blocks are the partitions of a range sort."""
+    ranges = materialize(materialize(rows).repartitionByRange(order).withColumn("_range", F.spark_partition_id()))
+    return with_running(ranges, [], order, F.col("_range"), sums).drop("_range")
+
+
 def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column], limit: int, place: str) -> DataFrame:
     """The first `limit` rows of each `by` group, numbered from 1 in column `place`.
 
@@ -100,9 +111,7 @@ def first_rows(rows: DataFrame, key: str, limit: int, place: str = "row_no") ->
         raise ValueError(f"The limit must not be negative, got {limit}.")
     if 0 < limit <= BLOCK_ROWS.of(rows.sparkSession):
         return top_rows(rows, [], [named(key)], limit, place).withColumn(place, F.col(place).cast("long"))
-    ranges = materialize(materialize(rows).repartitionByRange(named(key)).withColumn("_range", F.spark_partition_id()))
-    numbered = with_running(ranges, [], named(key), F.col("_range"), sums={place: F.lit(1)})
-    numbered = numbered.withColumn(place, F.col(place) + 1).drop("_range")
+    numbered = with_running_in_order(rows, named(key), {place: F.lit(1)}).withColumn(place, F.col(place) + 1)
     return numbered.where(F.col(place) <= limit) if limit else numbered
 
 
