@@ -1,8 +1,9 @@
 """Toxicity scores from the votes of the nearest labelled examples, which are also the evidence.
 
 Texts are compared by the exact cosine of their TF-IDF vectors. The terms are words and word stems
-that the examples tie to toxicity. Over all words, a few insults would weigh nothing beside the
-subject and the language, and the nearest examples would only share those.
+that the examples tie to toxicity, and one more term for all other words together. If each of those
+were a term of its own, a few insults would weigh nothing beside the subject and the language, and
+the nearest examples would only share those.
 """
 
 from __future__ import annotations
@@ -16,7 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.functions.columns import named
-from feedsift.llm.arrays import KeyTable, bounds_of_sorted, from_lists, row_sums, rows_of, to_lists, to_structs
+from feedsift.llm.arrays import (
+    KeyTable,
+    bounds_of_sorted,
+    from_lists,
+    row_counts,
+    row_sums,
+    rows_of,
+    to_lists,
+    to_structs,
+)
 from feedsift.llm.batches import Columns, in_pieces, map_partitions, text_of, with_measures
 from feedsift.llm.block_max import BlockMaxIndex, SparseRows
 from feedsift.llm.sampling import SampleLimit, balanced_sample
@@ -39,7 +49,7 @@ class ToxicityOptions:
 
     limit: SampleLimit = SampleLimit(max_rows=20_000, max_bytes=64 * 2**20)
     n_neighbours: int = 15
-    min_lift: float = 5.0
+    min_lift: float = 15.0
     min_evidence: float = 15.0
 
 
@@ -51,9 +61,10 @@ def _terms(words: Slices) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _term_counts(keys: np.ndarray, bounds: np.ndarray, vocabulary: KeyTable) -> SparseRows:
-    terms, width = vocabulary.find(keys), vocabulary.size + 1
-    known = np.flatnonzero(terms >= 0)
-    cells, counts = np.unique_counts((np.searchsorted(bounds, known, "right") - 1) * width + terms[known])
+    """The keys that the vocabulary lacks count as one last term. A text with only those has no terms."""
+    terms, rows, width = vocabulary.find(keys), rows_of(bounds), vocabulary.size + 1
+    is_used = (row_counts(terms >= 0, bounds) > 0)[rows]
+    cells, counts = np.unique_counts(rows[is_used] * width + terms[is_used] % width)
     return SparseRows(cells % width, counts, bounds_of_sorted(cells // width, len(bounds) - 1))
 
 
@@ -158,20 +169,21 @@ def _vocabulary(examples: DataFrame, options: ToxicityOptions) -> KeyTable:
 
 
 def _inverse_frequencies(texts: DataFrame, vocabulary: KeyTable) -> np.ndarray:
-    """Counted over all texts. Each task adds up its own, and the number of texts is one more term."""
+    """Counted over all texts; each task adds up its own. The term for all other words counts as in every text."""
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         n_texts = np.zeros(shared.value.size + 1, np.int64)
         for piece in in_pieces(batches):
-            np.add.at(n_texts, _term_counts(*_terms(letter_words(piece["text"])), shared.value).terms, 1)
+            terms = _term_counts(*_terms(letter_words(piece["text"])), shared.value).terms
+            np.add.at(n_texts, terms[terms < shared.value.size], 1)
             n_texts[-1] += len(piece)
         yield {"term": np.flatnonzero(n_texts), "n_texts": n_texts[n_texts > 0]}
 
     totals = map_partitions(texts, count, "term bigint, n_texts bigint").groupBy("term").sum("n_texts").toArrow()
     n_texts = np.zeros(vocabulary.size + 1)
     n_texts[totals[0].to_numpy()] = totals[1].to_numpy()
-    return 1 + np.log((1 + n_texts[-1]) / (1 + n_texts[:-1]))
+    return 1 + np.log((1 + n_texts[-1]) / (1 + n_texts))
 
 
 def _collect_counts(examples: DataFrame, vocabulary: KeyTable) -> tuple[pa.Table, SparseRows]:
@@ -229,7 +241,7 @@ def fit_toxicity_model(
     model = ToxicityModel(
         vocabulary,
         idf,
-        BlockMaxIndex(vectors, vocabulary.size),
+        BlockMaxIndex(vectors, len(idf)),
         table["doc_id"].combine_chunks(),
         table["label"].to_numpy(),
         table["weight"].to_numpy(),
