@@ -49,11 +49,15 @@ _SCREEN_MARGIN = 1.6
 class Similarity:
     """Texts link if their sets of `shingle_words`-word shingles have a Jaccard similarity of `min_percent` or more.
 
+    With `all_links`, every link between two different sets is reported, and not only enough to
+    connect the groups. A group of near copies then gives links in the square of its size.
+
     One side of a tile holds about `tile_sets` sets or `tile_tokens` tokens; neither changes the groups.
     """
 
     shingle_words: int = 5
     min_percent: int = 80
+    all_links: bool = False
     tile_sets: int = 512
     tile_tokens: int = 2**18
 
@@ -71,7 +75,7 @@ class NearCopies:
 
     `members` has a row per input row: `doc_id`, `n_shingles`, the lowest id with the same set as
     `set_id`, and the lowest id that it reaches by links as `component_id`. `links` are verified
-    pairs of sets (`set_id`, `other_id`, `similarity`), enough of them to connect every component.
+    pairs of sets (`set_id`, `other_id`, `similarity`): all, or enough to connect every component.
     `representatives` has the document `key` of each component's first member, and its `n_rows`.
     """
 
@@ -163,7 +167,9 @@ def _anchored(entries: DataFrame, sets: DataFrame, rule: Similarity) -> DataFram
         (F.col("size") + F.col("other_size")).alias("both_sizes"),
     )
     is_linked = (F.col("node") == F.col("anchor")) | rule.is_met(F.col("n_common"), F.col("both_sizes"))
-    return counted.withColumn("clan", F.when(is_linked, F.col("anchor")).otherwise(F.bitwise_not("anchor")))
+    # Sets with a common verified anchor are never compared, so no anchor may count if all links are wanted.
+    clan = F.when(is_linked & F.lit(not rule.all_links), F.col("anchor")).otherwise(F.bitwise_not("anchor"))
+    return counted.withColumn("clan", clan)
 
 
 def _open_meetings(entries: DataFrame, anchored: DataFrame, work: Workspace) -> DataFrame:
@@ -195,7 +201,10 @@ def _tile_links(tiles: DataFrame, rule: Similarity) -> DataFrame:
         lefts, rights = np.flatnonzero(is_left), np.flatnonzero(is_right)
         n_common = overlaps(tokens.to_numpy(), bounds, is_left, is_right)
         both_sizes = sizes[lefts, None] + sizes[rights]
-        cells = spanning_pairs(rule.is_met(n_common, both_sizes), lefts, rights)
+        # A block that meets itself holds each pair twice.
+        is_new = (lefts[:, None] < rights) | ~(is_right[lefts, None] & is_left[rights])
+        is_linked = is_new & rule.is_met(n_common, both_sizes)
+        cells = np.nonzero(is_linked) if rule.all_links else spanning_pairs(is_linked, lefts, rights)
         ends = {"node": nodes[lefts[cells[0]]], "other": nodes[rights[cells[1]]]}
         return pa.table({**ends, "n_common": n_common[cells], "both_sizes": both_sizes[cells]})
 
