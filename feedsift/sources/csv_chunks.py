@@ -33,7 +33,7 @@ def _chunks(lines: DataFrame) -> DataFrame:
     return numbered.groupBy("path", "file_size", chunk.alias("chunk")).agg(text.alias("text"))
 
 
-def _chunk_plan(chunks: DataFrame) -> DataFrame:
+def _chunk_plan(chunks: DataFrame, decompressed: DataFrame) -> DataFrame:
     """How each chunk starts and where its first record began. Windows see flags only, no text."""
     text = F.col("text")
     flags = chunks.select(
@@ -44,7 +44,7 @@ def _chunk_plan(chunks: DataFrame) -> DataFrame:
         ends_in_quotes(text).alias("from_outside"),
         ends_in_quotes(text, starts_in_quotes=True).alias("from_inside"),
         (open_record_length(text) < F.length(text)).alias("goes_past_record"),
-    )
+    ).join(decompressed, "path", "left")
     whole_file = Window.partitionBy("path")
     in_order = whole_file.orderBy("chunk")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
@@ -53,7 +53,7 @@ def _chunk_plan(chunks: DataFrame) -> DataFrame:
     settles = F.col("from_outside") == F.col("from_inside")
     last_settled = F.last(F.when(settles, F.col("from_outside") != F.col("odd")), ignorenulls=True).over(so_far)
     ends_record = ~F.col("starts_inside") | F.col("goes_past_record") | ~F.col("from_inside")
-    surplus = F.col("file_size") - F.sum("bytes").over(whole_file)
+    surplus = F.coalesce("size", "file_size") - F.sum("bytes").over(whole_file)
     return (
         flags.withColumn("odd", F.count_if(flips).over(so_far) % 2 == 1)
         .withColumn("ends_inside", F.coalesce(last_settled, F.lit(False)) != F.col("odd"))
@@ -71,14 +71,15 @@ def _chunk_plan(chunks: DataFrame) -> DataFrame:
     )
 
 
-def record_aligned_pieces(lines: DataFrame) -> DataFrame:
+def record_aligned_pieces(lines: DataFrame, decompressed: DataFrame) -> DataFrame:
     """Regroup lines (`path`, `file_size`, `split_start`, `text`) into pieces of whole records.
 
     Gives `path`, `piece`, which orders a file's pieces, and `text`. A file that ends inside quotes
-    could be one endless record, so it gives a lone opening quote instead.
+    could be one endless record, so it gives a lone opening quote instead. `decompressed` has the
+    `path` and true `size` of the files whose `file_size` is a compressed one.
     """
     chunks = materialize(_chunks(lines))
-    planned = chunks.join(_chunk_plan(chunks), ["path", "chunk"]).withColumn(
+    planned = chunks.join(_chunk_plan(chunks, decompressed), ["path", "chunk"]).withColumn(
         "text",
         F.when(F.col("file_is_open"), '"').otherwise(
             F.left("text", F.length("text") - F.col("unterminated").cast("int"))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsift.functions.columns import named, quotient
+from feedsift.functions.columns import named, quoted, quotient
 from feedsift.operators.joins import lookup
 from feedsift.operators.ordering import with_running
 from feedsift.settings import BLOCK_ROWS
@@ -31,7 +31,7 @@ _LOSSLESS = {
 _RECORDS_PER_FILE = 100_000
 
 # What an export's folder may hold: its files, Spark's marks and checksums, and the jobs' side reports.
-_EXPORT_ENTRY = re.compile(r"part-.*\.csv|\..*\.crc|_(SUCCESS|temporary|feeds|rejected)")
+_EXPORT_ENTRY = re.compile(r"part-.*\.csv|\..*\.crc|_(SUCCESS|temporary|feeds|rejected|refined)")
 
 
 def _require_replaceable(spark: SparkSession, path: str) -> None:
@@ -50,15 +50,15 @@ def write_csv(
 ) -> bool:
     """Replace the folder at `path` with UTF-8 CSV files of `columns`, each with a header.
 
-    Read in name order, the files hold the rows in `order_by` order. Without rows there is one file
-    with just the header, or nothing is touched if `skip_if_empty` is set.
+    Read in name order, the files hold the rows in `order_by` order, or else in their own. Without
+    rows there is one file with just the header, or nothing is touched if `skip_if_empty` is set.
 
     Sorting samples its input, so materialize costly `rows` first. Returns whether it wrote.
     """
     _require_replaceable(rows.sparkSession, path)
     if skip_if_empty and rows.isEmpty():
         return False
-    ordered = rows.orderBy(*map(named, order_by)).select(*map(named, columns))
+    ordered = (rows.orderBy(*map(named, order_by)) if order_by else rows).selectExpr(*map(quoted, columns))
     ordered.write.options(**_LOSSLESS, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path, mode="overwrite")
     return True
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedsift.functions.columns import let
+from feedsift.functions.columns import let, quoted
 from feedsift.functions.csv_text import (
     count_cells,
     ends_in_quotes,
@@ -19,14 +19,23 @@ from feedsift.functions.csv_text import (
 )
 from feedsift.settings import WHOLE_FILE_BYTES
 from feedsift.sources.csv_chunks import record_aligned_pieces
-from feedsift.sources.scratch import materialize
+from feedsift.sources.files import Folder, input_files
+from feedsift.sources.scratch import materialize, stored
 from feedsift.sources.tables import TEXT
 
 ACCEPTED = "ok"
+CELLS = "_cells"
 
 _EMPTY = "empty"
-_MAX_COLUMNS = 10_000
-_COMPRESSED = r"\.(gz|bz2)\z"
+_HIDDEN = "hidden"
+
+# The endings by which Spark's text reader decompresses a file.
+_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+# The marks and side reports beside an export's CSV files.
+_BOOKKEEPING = r"/_SUCCESS\z|\.crc\z|/_(feeds|rejected|refined)(/[^/]*)?\z"
+
+# Has the text reader skip a stretch between separators that is longer than this, instead of holding it.
+_BOUNDED_STRETCHES = {"mapreduce.input.linerecordreader.line.maxlength": str(2**28)}
 
 
 def _with_records(texts: DataFrame, text: Column) -> DataFrame:
@@ -89,14 +98,28 @@ def _check_pieces(pieces: DataFrame, text_column: str) -> DataFrame:
 
 
 def _unique_names(header: Column) -> Column:
-    """A header in which a repeated name gets the suffix '.1', '.2' and so on, and none is empty."""
+    """A header in which a repeated name gets the suffix '.1', '.2' and so on, and none is empty.
+
+    Sorting brings equal names together, so even a very wide header takes little time.
+    """
 
-    def unique(names: Column, name: Column, at: Column) -> Column:
-        repeats = F.size(F.filter(F.slice(names, 1, at), lambda earlier: earlier == name))
-        suffixed = F.concat_ws(".", name, F.when(repeats > 0, repeats))
-        return F.when(name == "", F.concat(F.lit("Unnamed: "), at)).otherwise(suffixed)
+    def repeats(cells: Column) -> Column:
+        def counted(starts: Column) -> Column:
+            def up_to_next(start: Column, n: Column) -> Column:
+                return F.sequence(F.lit(0), F.coalesce(F.get(starts, n + 1), F.size(cells)) - start - 1)
 
-    return let(header, lambda names: F.transform(names, lambda name, at: unique(names, name, at)))
+            return F.flatten(F.transform(starts, up_to_next))
+
+        firsts = F.transform(cells, lambda cell, n: F.when(~cell["name"].eqNullSafe(F.get(cells, n - 1)["name"]), n))
+        return let(F.array_compact(firsts), counted)
+
+    def unique(cell: Column, repeat: Column) -> Column:
+        suffixed = F.concat_ws(".", cell["name"], F.when(repeat > 0, repeat))
+        name = F.when(cell["name"] == "", F.concat(F.lit("Unnamed: "), cell["at"])).otherwise(suffixed)
+        return F.struct(cell["at"].alias("at"), name.alias("name"))
+
+    by_name = F.sort_array(F.transform(header, lambda name, at: F.struct(name.alias("name"), at.alias("at"))))
+    return let(by_name, lambda cells: F.sort_array(F.zip_with(cells, repeats(cells), unique))["name"])
 
 
 def _labels(names: Sequence[str], reserved: str) -> dict[str, str]:
@@ -115,8 +138,9 @@ def _labels(names: Sequence[str], reserved: str) -> dict[str, str]:
 class CsvFolder:
     """The CSV files at or below a path. A file is accepted only if it has `text_column`.
 
-    Files up to `WHOLE_FILE_BYTES` are parsed where they are read, without a shuffle. Larger and
-    compressed ones are read line by line and cut into pieces first.
+    Files up to `WHOLE_FILE_BYTES` are parsed where they are read, without a shuffle. Larger ones,
+    and compressed ones of any size, are read line by line and cut into pieces first. Either way a
+    file is parsed once, into a stored table.
     """
 
     def __init__(self, spark: SparkSession, path: str, text_column: str = TEXT) -> None:
@@ -125,79 +149,93 @@ class CsvFolder:
         self._text_column = text_column
         self._whole_files = self._read("binaryFile", F.col("content").cast("string"))
 
-    def _read(self, file_format: str, text: Column) -> DataFrame:
-        return self._spark.read.load(self._path, file_format, lineSep="\n", recursiveFileLookup=True).select(
+    def _read(self, file_format: str, text: Column, **options: str) -> DataFrame:
+        return self._spark.read.load(self._path, file_format, recursiveFileLookup=True, **options).select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_size").alias("file_size"),
             F.col("_metadata.file_block_start").alias("split_start"),
             text.alias("text"),
         )
 
+    def _decompressed_sizes(self) -> DataFrame:
+        """The `path` and `size` of compressed files, which tells whether their last line has a line end.
+
+        The text reader hides a final separator, so this adds up the stretches between commas instead.
+        """
+        stretches = self._read("text", F.col("value"), lineSep=",", **_BOUNDED_STRETCHES)
+        compressed = stretches.where(F.col("path").rlike(_COMPRESSED))
+        return compressed.groupBy("path").agg((F.sum(F.octet_length("text") + 1) - 1).alias("size"))
+
     @cached_property
     def _pieces(self) -> DataFrame:
-        is_used = (F.array_size("records") > 0) & (F.array_size("header") <= _MAX_COLUMNS)
-        header = F.when(is_used, _unique_names(F.col("header"))).otherwise(F.col("header"))
-        columns = ["path", "verdict", header.alias("header"), "records", "n_before"]
+        header = F.when(F.col("verdict") == ACCEPTED, _unique_names(F.col("header"))).alias("header")
+        columns = ["path", "verdict", header, "records", F.array_size("records").alias("size"), "n_before"]
         is_large = (F.col("file_size") > WHOLE_FILE_BYTES.of(self._spark)) | F.col("path").rlike(_COMPRESSED)
         small = check_contents(self._whole_files.where(~is_large), "text", self._text_column)
         pieces = small.withColumn("n_before", F.lit(0).cast("long")).select(columns)
         # This filter is answered from the file listing, and no content is read.
         if not self._whole_files.where(is_large).select("path").isEmpty():
-            large = record_aligned_pieces(self._read("text", F.col("value")).where(is_large))
+            lines = self._read("text", F.col("value"), lineSep="\n").where(is_large)
+            large = record_aligned_pieces(lines, self._decompressed_sizes())
             pieces = pieces.unionByName(_check_pieces(large, self._text_column).select(columns))
-        return pieces
-
-    @cached_property
-    def _checked_files(self) -> DataFrame:
-        sizes = self._pieces.withColumn("size", F.array_size("records")).groupBy("path", "verdict")
-        return materialize(sizes.agg(F.sum("size").alias("n_records"), F.max_by("header", "size").alias("header")))
+        return stored(pieces, "csv-records")
 
     def report(self) -> DataFrame:
-        """`path`, `verdict` and `n_records` of every file."""
-        # Scans skip files of zero bytes; only the listing has them.
-        listed = self._spark.createDataFrame(pa.table({"path": pa.array(self._whole_files.inputFiles(), pa.string())}))
-        paths = listed.select(F.regexp_replace("path", r"\A(\w+):///", "$1:/").alias("path"))
-        return paths.join(self._checked_files, "path", "left").select(
-            "path", F.coalesce("verdict", F.lit(_EMPTY)).alias("verdict"), "n_records"
-        )
+        """`path`, `verdict` and `n_records` of every file.
+
+        Spark does not read a file or folder whose name begins with '_' or '.'; its verdict is 'hidden'.
+        """
+        checked = self._pieces.groupBy("path", "verdict").agg(F.sum("size").alias("n_records"))
+        visible = input_files(self._whole_files)
+        unescaped = visible.select(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))))
+        hidden = Folder(self._spark, self._path).all_files().subtract(unescaped)
+        hidden = hidden.where(~F.col("path").rlike(_BOOKKEEPING)).withColumn("verdict", F.lit(_HIDDEN))
+        verdicts = visible.join(checked, "path", "left").fillna({"verdict": _EMPTY})
+        return verdicts.unionByName(hidden, allowMissingColumns=True)
 
     def column_names(self) -> list[str]:
         """The names in the accepted files' headers, in order of first appearance.
 
         Files without records count only if no file has any.
         """
-        for files in (F.col("n_records") > 0, F.col("n_records") == 0):
+        for pieces in (F.col("size") > 0, F.col("size") == 0):
             names = (
-                self._checked_files.where(files)
-                .select("path", F.posexplode(F.array_remove("header", "")).alias("at", "name"))
+                self._pieces.where(pieces)
+                .select("path", F.posexplode("header").alias("at", "name"))
                 .groupBy("name")
                 .agg(F.min(F.struct("path", "at")).alias("first_seen"))
-                .orderBy("first_seen")
-                .take(_MAX_COLUMNS + 1)
+                .collect()
             )
-            if len(names) > _MAX_COLUMNS:
-                raise ValueError(f"The files in {self._path} have over {_MAX_COLUMNS} different columns.")
             if names:
-                return [row["name"] for row in names]
+                return [row["name"] for row in sorted(names, key=lambda row: row["first_seen"])]
         return [self._text_column]
 
-    def records(self, columns: Sequence[str] | None = None) -> DataFrame:
-        """The accepted files' records, with `columns` or else all columns, as text.
+    def packed_records(self, columns: Sequence[str] | None = None) -> tuple[DataFrame, list[str]]:
+        """`records` with all its columns in the one array `CELLS`, and their labels.
 
-        `_path` is the record's file and `_row_no` its number there, from 1. An empty or absent cell
-        is null.
+        A plan over packed records stays small however many columns the files have.
         """
         labels = _labels(self.column_names() if columns is None else columns, self._text_column)
-        places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in labels))
+        wanted = F.from_json(F.lit(json.dumps(list(labels))), "array<string>")
+        places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
         records = (
             self._pieces.select("path", "n_before", "records", places.alias("places"))
             .select("path", "n_before", "places", F.posexplode_outer("records").alias("at", "record"))
             .where(F.col("at").isNotNull())
-            .withColumn("cells", split_cells(F.col("record")))
-        )
-        values = (F.nullif(F.get("cells", F.col("places")[at]), F.lit("")) for at in range(len(labels)))
-        return records.select(
-            F.col("path").alias("_path"),
-            (F.col("n_before") + F.col("at") + 1).alias("_row_no"),
-            *(value.alias(label) for value, label in zip(values, labels.values())),
         )
+
+        def in_place(cells: Column) -> Column:
+            return F.transform("places", lambda place: F.when(F.get(cells, place) != "", F.get(cells, place)))
+
+        row_no, cells = F.col("n_before") + F.col("at") + 1, let(split_cells(F.col("record")), in_place)
+        return records.select("path", row_no, cells).toDF("_path", "_row_no", CELLS), list(labels.values())
+
+    def records(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """The accepted files' records, with `columns` or else all columns, as text.
+
+        `_path` is the record's file and `_row_no` its number there, from 1. An empty or absent cell
+        is null.
+        """
+        packed, labels = self.packed_records(columns)
+        cells = (f"{CELLS}[{at}] AS {quoted(label)}" for at, label in enumerate(labels))
+        return packed.selectExpr("_path", "_row_no", *cells)

@@ -6,13 +6,31 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _paths_frame(spark: SparkSession, java_array: object) -> DataFrame:
+    """A Java array of paths as a column `path`. They stay in the JVM, where Spark keeps its own listings."""
+    jvm = spark._jvm
+    wrap = jvm.scala.Predef.genericWrapArray
+    objects = wrap(java_array).toList().toArray(jvm.scala.reflect.ClassTag.AnyRef())
+    strings = wrap(jvm.org.apache.commons.lang3.ArrayUtils.toStringArray(objects)).toSeq()
+    paths = spark._jsparkSession.createDataset(strings, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(paths.toDF(), spark).toDF("path")
+
+
+def input_files(rows: DataFrame) -> DataFrame:
+    """The `path` of each file behind `rows`, as in `_metadata.file_path`. Unlike a scan, it includes empty files."""
+    paths = _paths_frame(rows.sparkSession, rows._jdf.inputFiles())
+    return paths.withColumn("path", F.regexp_replace("path", r"\A(\w+):///", "$1:/"))
 
 
 class Folder:
     """A folder that need not exist yet. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_type(path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -23,10 +41,8 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._path(name))
 
-    def mounted_path(self) -> str | None:
-        """The folder's path in the operating system, unless it is on another kind of file system."""
-        location = self._system.makeQualified(self._root).toUri()
-        return location.getPath() if location.getScheme() == "file" else None
+    def exists(self) -> bool:
+        return self._system.exists(self._root)
 
     def uri(self) -> str:
         """The folder's full address, with its file system."""
@@ -36,7 +52,7 @@ class Folder:
         self._system.mkdirs(self._root)
 
     def is_file(self) -> bool:
-        return self._system.exists(self._root) and self._system.getFileStatus(self._root).isFile()
+        return self.exists() and self._system.getFileStatus(self._root).isFile()
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern."""
@@ -48,15 +64,26 @@ class Folder:
         while listing.hasNext():
             yield listing.next().getLen()
 
+    def all_files(self) -> DataFrame:
+        """The unescaped `path` of every file below the folder, also of those that Spark's readers hide."""
+        if not self.exists():
+            return self._spark.createDataFrame([], "path string")
+        jvm = self._spark._jvm
+        leaves = jvm.org.apache.spark.deploy.SparkHadoopUtil.get().listLeafStatuses(self._system, self._root)
+        status_type = jvm.scala.reflect.ClassTag.apply(jvm.org.apache.hadoop.fs.FileStatus._java_lang_class)
+        return _paths_frame(self._spark, jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(leaves.toArray(status_type)))
+
     @contextmanager
-    def temporary_child(self, purpose: str) -> Iterator[str]:
+    def temporary_child(self, purpose: str, keep_on_failure: bool = False) -> Iterator[str]:
         """Make a new folder inside this one, and remove just that when the block ends."""
-        child = self._path(f"{purpose}-{uuid.uuid4().hex}")
+        child, is_wanted = self._path(f"{purpose}-{uuid.uuid4().hex}"), keep_on_failure
         self._system.mkdirs(child)
         try:
             yield child.toString()
+            is_wanted = False
         finally:
-            self._system.delete(child, True)
+            if not is_wanted:
+                self._system.delete(child, True)
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))

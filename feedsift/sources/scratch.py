@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="feedsift-")
     folder = folder.rstrip("/")

@@ -4,8 +4,9 @@ import pytest
 
 from feedsift.operators.lexicons import Lexicons
 from feedsift.session import build_session
+from feedsift.settings import configured
 from tests.awkward_tables import write_awkward_tables
-from tests.support import LARGE_DATA_SETTINGS, configured, sample_dir
+from tests.support import LARGE_DATA_SETTINGS, sample_dir
 
 
 @pytest.fixture(scope="session")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import bz2
 import gzip
 import random
+import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -11,14 +13,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedsift.plans.intake import check_files
+from feedsift.plans.refine import RefineOptions, refine_files
 from feedsift.queries import files
-from feedsift.settings import WHOLE_FILE_BYTES
+from feedsift.settings import WHOLE_FILE_BYTES, configured
 from feedsift.sources.csv_export import read_numbered_export, write_csv
 from feedsift.sources.csv_reader import CsvFolder
-from feedsift.sources.files import Folder
 from feedsift.sources.tables import POST_COLUMNS, TEXT, table_path
 from tests.awkward_tables import jumbled_csv_files
-from tests.support import bag, configured, csv_rows, in_order, posts_with, table
+from tests.support import bag, csv_rows, in_order, posts_with, table
 
 
 def parse(content):
@@ -63,6 +65,10 @@ def expected_records(contents):
     )
 
 
+def by_name(rows):
+    return bag(rows.withColumn(rows.columns[0], F.url_decode(F.substring_index(rows.columns[0], "/", -1))))
+
+
 @pytest.fixture(scope="module")
 def incoming(awkward_dir):
     return {
@@ -74,10 +80,7 @@ def test_validation_query(spark, awkward_dir, incoming):
     assert bag(files.csv_validation(spark, awkward_dir).drop("file_name")) == expected_report(incoming)
 
 
-@pytest.mark.parametrize("is_mounted", [True, False])
-def test_scan_query(spark, awkward_dir, incoming, is_mounted, monkeypatch):
-    if not is_mounted:
-        monkeypatch.setattr(Folder, "mounted_path", lambda _: None)
+def test_scan_query(spark, awkward_dir, incoming):
     assert bag(files.csv_scan(spark, awkward_dir)) == expected_records(incoming)
 
 
@@ -110,10 +113,6 @@ def test_a_folder_reads_the_same_whole_and_in_chunks(spark, tmp_path, any_size):
     for name, text in contents.items():
         (tmp_path / name).write_bytes(text.encode())
     folder = CsvFolder(spark, str(tmp_path))
-
-    def by_name(rows):
-        return bag(rows.withColumn(rows.columns[0], F.url_decode(F.substring_index(rows.columns[0], "/", -1))))
-
     assert by_name(folder.report()) == expected_report(contents)
     assert by_name(folder.records(POST_COLUMNS)) == expected_records(contents)
 
@@ -128,6 +127,38 @@ def test_one_file_is_read_by_many_tasks_or_decompressed(spark, tmp_path):
     assert found == {(number + 1, f'line\r\n"{number}"\n', str(number)): 2 for number in range(5000)}
 
 
+def test_compression_changes_no_verdict_and_no_cell(spark, tmp_path, any_size):
+    codecs = {"": bytes, ".gz": gzip.compress, ".bz2": bz2.compress, ".deflate": zlib.compress}
+    texts = [f"{mark}{TEXT}\n{end}" for mark in ("", "\N{BYTE ORDER MARK}") for end in ("x\r", "x\r\n", "x,", '"x', "")]
+    contents = {f"{number}.csv{ending}": text for number, text in enumerate([*texts, ""]) for ending in codecs}
+    for name, text in contents.items():
+        (tmp_path / name).write_bytes(codecs[name.partition(".csv")[2]](text.encode()))
+    folder = CsvFolder(spark, str(tmp_path))
+    assert by_name(folder.report()) == expected_report(contents)
+    assert by_name(folder.records(POST_COLUMNS)) == expected_records(contents)
+
+
+def test_files_that_spark_hides_are_reported(spark, tmp_path):
+    (tmp_path / ".old").mkdir()
+    for name in ("a+b c%.csv", "_b.csv", ".old/c.csv", "_SUCCESS"):
+        (tmp_path / name).write_text(f"{TEXT}\nthe post\n")
+    report = CsvFolder(spark, str(tmp_path)).report().select(F.substring_index("path", "/", -1), "verdict")
+    assert bag(report) == Counter([("a+b%20c%25.csv", "ok"), ("_b.csv", "hidden"), ("c.csv", "hidden")])
+
+
+def test_a_very_wide_file_is_refined_beside_its_neighbours(spark, lexicons, tmp_path):
+    source, names = tmp_path / "in", [f"c{number}" for number in range(9999)]
+    source.mkdir()
+    (source / "a.csv").write_text(f"{TEXT}\nThe narrow\n")
+    (source / "b.csv").write_text(f"{TEXT},{','.join(names)},c0\nThe wide,{','.join(names)},last\n")
+    refine_files(spark, str(source), str(tmp_path / "out"), RefineOptions(), lexicons)
+    assert csv_rows(tmp_path / "out") == [
+        [TEXT, *names, "c0.1", "final_text"],
+        ["The narrow", *[""] * 10_000, "the narrow"],
+        ["The wide", *names, "last", "the wide"],
+    ]
+
+
 def test_further_columns_are_kept_as_text(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n.o,sentiment_text,n.o,,URL\n007,one,8,x,U\n")
     (tmp_path / "b.csv").write_text("sentiment_text,url\ntwo,u\n")
