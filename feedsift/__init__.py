@@ -1,14 +1,15 @@
 """Collect, clean and label social-media posts with Apache Spark."""
 
-from feedsift.operators.lexicons import Lexicons
+from feedsift.operators.lexicons import Counting, Lexicons
 from feedsift.operators.service import Pacing, Service
 from feedsift.plans.collect import collect_and_refine, collect_to_csv
 from feedsift.plans.refine import Enrichment, RefineOptions, refine, refine_files, refine_to_csv
 from feedsift.session import build_session
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
+    "Counting",
     "Enrichment",
     "Lexicons",
     "Pacing",

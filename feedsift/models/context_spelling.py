@@ -27,6 +27,11 @@ _IMAGINED_USES = 50.0
 _DISCOUNT = 0.9
 
 _CONTEXT = ("before", "word", "after")
+_UNITS = ("before", "term", "ending", "after")
+_PAIRS = (("before", "term"), ("before", "ending"), ("term", "after"), ("ending", "after"))
+
+# Stands for any second word, in the row with a word's totals. No word holds a tab.
+_ANY = "\t"
 
 
 def _ending(word: str) -> Column:
@@ -59,11 +64,13 @@ class ContextSpeller(Speller):
         pairs, self._n_uses = materialize_with(_word_pairs(corpus), F.sum("count"))
         firsts, seconds = F.array("first", "first", _ending("first")), F.array("second", _ending("second"), "second")
         with_classes = pairs.select(F.inline(F.arrays_zip(firsts, seconds)).alias("first", "second"), "count")
-        self._pairs = LookupTable(with_classes.groupBy("first", "second").agg(F.sum("count").alias("count")))
-        by_first = self._pairs.rows.where(~F.col("second").startswith(" ")).groupBy(F.col("first").alias("word"))
-        self._uses = LookupTable(by_first.agg(F.sum("count").alias("uses"), F.count("*").alias("successors")))
+        pairs = materialize(with_classes.groupBy("first", "second").agg(F.sum("count").alias("uses")))
+        by_first = pairs.where(~F.col("second").startswith(" ")).groupBy("first", F.lit(_ANY).alias("second"))
+        totals = by_first.agg(F.sum("uses").alias("uses"), F.count("*").alias("successors"))
+        self._counts = LookupTable(totals.unionByName(pairs, allowMissingColumns=True))
 
-        unlisted = self.unlisted(self._uses.rows.where(F.col("word").rlike(r"\A[^ ]")))
+        real_words = self._counts.rows.where((F.col("second") == _ANY) & F.col("first").rlike(r"\A[^ ]"))
+        unlisted = self.unlisted(real_words.withColumnRenamed("first", "word"))
         self._slip_rate = ((unlisted.agg(F.sum("uses")).first()[0] or 0) + 1) / (self._n_uses + 1)
         self._n_listed = spell_terms.agg(F.sum(F.col("term_count").cast("double"))).first()[0] or 1
 
@@ -75,14 +82,26 @@ class ContextSpeller(Speller):
 
     def _likeliest(self, contexts: DataFrame) -> DataFrame:
         """The best `term` for each `word` between the words `before` and `after`."""
-        near = self.candidates(spread(contexts.select("word").distinct(), "word")).distinct()
+        near = self.candidates(contexts.select("word").distinct())
         options = lookup(spread(contexts), near, "word", "inner").withColumn("ending", _ending("term"))
-        for unit in ("before", "term", "ending", "after"):
-            options = self._uses.join_to(options, unit, names=[unit, f"{unit}_uses", f"{unit}_successors"], costly=True)
-        for pair in (("before", "term"), ("before", "ending"), ("term", "after"), ("ending", "after")):
-            options = self._pairs.join_to(options, pair, names=[*pair, "_".join(pair)], costly=True)
+        options = self._with_counts(options)
         return options.groupBy(*_CONTEXT).agg(F.min(F.struct(-self._score(), "term"))["term"].alias("term"))
 
+    def _with_counts(self, options: DataFrame) -> DataFrame:
+        """Add all the counts that `_score` needs. Their keys are stacked, so the table is joined once."""
+        keys = {f"{unit}_uses": (F.col(unit), F.lit(_ANY)) for unit in _UNITS}
+        keys |= {f"{first}_{second}": (F.col(first), F.col(second)) for first, second in _PAIRS}
+        stack = F.stack(F.lit(len(keys)), *(part for name, key in keys.items() for part in (F.lit(name), *key)))
+        found = self._counts.join_to(options.select("*", stack.alias("name", "first", "second")), ["first", "second"])
+
+        def count(name: str, column: str) -> Column:
+            return F.max(F.when(F.col("name") == name, F.col(column)))
+
+        return found.groupBy(options.columns).agg(
+            *(count(name, "uses").alias(name) for name in keys),
+            *(count(f"{unit}_uses", "successors").alias(f"{unit}_successors") for unit in _UNITS),
+        )
+
     def _score(self) -> Column:
         def share(unit: str) -> Column:
             return (F.zeroifnull(f"{unit}_uses") + 0.1) / (self._n_uses + 1)

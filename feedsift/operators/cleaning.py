@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from feedsift.functions import text
 from feedsift.functions.columns import let, named
 from feedsift.functions.topics import DEFAULT_TOPICS, TopicRules
 from feedsift.operators.lexicons import Lexicons
+from feedsift.sources.scratch import materialize
 
 LOWERCASE = "lowercase"
 
@@ -48,20 +49,43 @@ def ordered_steps(steps: Iterable[str]) -> list[str]:
     return [step for step in ALL_STEPS if step in chosen]
 
 
+def stores_rows(steps: Collection[str], lexicons: Lexicons) -> bool:
+    """Whether cleaning stores its input on the way: to correct its spelling, or to count a dictionary from it."""
+    return "fix_spelling" in steps or any(_lacks_dictionary(step, lexicons) for step in steps)
+
+
+def _lacks_dictionary(step: str, lexicons: Lexicons) -> bool:
+    needs_one = step == "fix_spelling" or step == "lemmatize" and not lexicons.has("pos_lexicon", "lemma_lexicon")
+    return needs_one and not lexicons.has("spell_terms")
+
+
 def apply_step(rows: DataFrame, column: str, step: str, lexicons: Lexicons) -> DataFrame:
     """Rewrite a non-null text column by one step."""
     if step in _TEXT_RULES:
         return rows.withColumn(column, _TEXT_RULES[step](named(column)))
+    if _lacks_dictionary(step, lexicons):
+        rows = materialize(rows)
+        lexicons.count_dictionary(rows, column)
     return _LEXICON_STEPS[step](lexicons)(rows, column)
 
 
 def clean_text(
-    rows: DataFrame, column: str, steps: Iterable[str], lexicons: Lexicons, output: str = "final_text"
+    rows: DataFrame,
+    column: str,
+    steps: Iterable[str],
+    lexicons: Lexicons,
+    output: str = "final_text",
+    snapshots: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add `output`: `column` after the chosen steps. It may be empty but is never null."""
+    """Add `output`: `column` after the chosen steps. It may be empty but is never null.
+
+    `snapshots` names, by step, further columns that keep the text as that step left it.
+    """
     rows = rows.withColumn(output, text.coerce_text(named(column)))
     for step in ordered_steps(steps):
         rows = apply_step(rows, output, step, lexicons)
+        if step in (snapshots or {}):
+            rows = rows.withColumn(snapshots[step], named(output))
     return rows
 
 

@@ -26,14 +26,17 @@ def _row_bytes(schema: T.StructType) -> Column:
     return total
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, keys_like: DataFrame | None = None
+) -> DataFrame:
     """Shuffle join in which the rows of each hot key are dealt over all partitions.
 
     A sample only decides which keys count as hot (at most `1 / _HOT_SHARE` of them); every row is
-    joined either way. The salt is the input partition, so even identical rows are spread.
+    joined either way. The salt is the input partition, so even identical rows are spread. The sample
+    is drawn from `keys_like` if given: rows with about the same keys that are cheaper to read.
     """
     key_hash = F.xxhash64(*keys)
-    sample = rows.sample(_HOT_KEY_SAMPLE, seed=0).select(key_hash.alias("key"))
+    sample = (keys_like or rows).sample(_HOT_KEY_SAMPLE, seed=0).select(key_hash.alias("key"))
     is_hot = key_hash.isin(sample.stat.freqItems(["key"], _HOT_SHARE).first()[0] or [])
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
@@ -59,16 +62,18 @@ class LookupTable:
         how: str = "left",
         names: Sequence[str] = (),
         costly: bool = False,
+        keys_like: DataFrame | None = None,
     ) -> DataFrame:
         """Join on columns of equal name and type. `names` renames the table's columns first.
 
         Looking for hot keys reads `rows` one more time, so `costly` rows are materialized for that.
+        Wide rows should name `keys_like` instead; see `salted_join`.
         """
         keys = [on] if isinstance(on, str) else list(on)
         table = self.rows.toDF(*names) if names else self.rows
         if self._is_small:
             return rows.join(F.broadcast(table), keys, how)
-        return salted_join(materialize(rows) if costly else rows, table, keys, how)
+        return salted_join(materialize(rows) if costly else rows, table, keys, how, keys_like)
 
 
 def lookup(

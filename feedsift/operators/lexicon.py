@@ -17,18 +17,22 @@ from feedsift.settings import INLINE_ENTRIES
 from feedsift.sources.scratch import ROW_ID, materialize_with_ids
 
 _MAX_ENTRY_BYTES = 512
+_MAX_INLINE_BYTES = 12 * 2**20
 _ENTRIES_PER_BUCKET = 3
 # A short list of words without values is probed fastest as a plain `isin`.
 _MAX_SET_LITERALS = 500
 
 
 def _fetch_if_small(entries: DataFrame) -> list[dict] | None:
-    """The entries, unless there are more than `INLINE_ENTRIES` or one of them is too long."""
+    """The entries, unless there are more than `INLINE_ENTRIES` or they are too long, singly or in all."""
     limit = INLINE_ENTRIES.of(entries.sparkSession)
     entry = F.to_json(F.struct("key", "value"))
     bounded = entries.select(F.when(F.octet_length(entry) <= _MAX_ENTRY_BYTES, entry))
     fetched = [row[0] for row in bounded.take(limit + 1)]
-    return None if len(fetched) > limit or None in fetched else json.loads(f"[{','.join(fetched)}]")
+    if len(fetched) > limit or None in fetched:
+        return None
+    content = f"[{','.join(fetched)}]".encode()
+    return json.loads(content) if len(content) <= _MAX_INLINE_BYTES else None
 
 
 def _in_place(hits: Column, size: Column) -> Column:

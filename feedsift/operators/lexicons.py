@@ -3,57 +3,122 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from copy import copy
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feedsift.functions.columns import named
+from feedsift.functions.text import pieces
 from feedsift.operators.emoji import EmojiNamer
 from feedsift.operators.language import LanguageDetector, StopWordFilter, WordListDetector
 from feedsift.operators.lemmas import Lemmatizer, Tagger
-from feedsift.operators.spelling import Speller
+from feedsift.operators.spelling import Speller, spell_index
+from feedsift.operators.word_forms import induced_tables
+from feedsift.sources.files import Folder
 from feedsift.sources.lexicon_files import builtin_emoji_names, builtin_stop_words
-from feedsift.sources.tables import read_table
+from feedsift.sources.scratch import new_folder, write_and_read
+from feedsift.sources.tables import SCHEMAS, table_path
 
 _TABLE_NAMES = ("stop_words", "emoji_names", "spell_terms", "spell_index", "pos_lexicon", "lemma_lexicon")
+_SCHEMAS = SCHEMAS | {"spell_index": "variant string, term string, deletes int, term_count bigint"}
+_BUILTIN = {"stop_words": builtin_stop_words, "emoji_names": builtin_emoji_names}
+
+
+@dataclass(frozen=True)
+class Counting:
+    """How a missing dictionary is counted from the posts: the words that occur at least `min_count` times.
+
+    It is stored with its index in `folder`, from which `Lexicons.from_folder` can load both later.
+    The default is a new shared folder.
+    """
+
+    min_count: int = 5
+    folder: str | None = None
 
 
 class Lexicons:
     """Lexicon tables by name; see `feedsift.sources.tables` for their columns.
 
     Tables given as keyword arguments come first; `load` supplies the others. A job needs only the
-    tables of the steps that it runs, and `spell_index` is always optional.
+    tables of the steps that it runs. Without `spell_terms`, a dictionary is counted from the first
+    posts that need one, and kept from then on. Without `pos_lexicon` and `lemma_lexicon`, word forms
+    are derived from the dictionary. `spell_index` only saves time.
     """
 
     def __init__(self, load: Callable[[str], DataFrame | None] | None = None, **tables: DataFrame) -> None:
         if unknown := sorted(set(tables) - set(_TABLE_NAMES)):
             raise ValueError(f"Unknown lexicon tables {unknown}; expected some of {list(_TABLE_NAMES)}.")
         self._load = load
-        self._tables = tables
+        # An index that `load` would find belongs to another dictionary than one given here.
+        self._tables: dict[str, DataFrame | None] = ({"spell_index": None} if "spell_terms" in tables else {}) | tables
+        self._counting = Counting()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, **replacements: DataFrame) -> Lexicons:
-        return cls(lambda name: read_table(spark, data_dir, name), **replacements)
+        """The tables that a data folder has. What it lacks is as in `builtin`."""
+        if not Folder(spark, data_dir).exists():
+            raise ValueError(f"There is no lexicon folder {data_dir}.")
+
+        def load(name: str) -> DataFrame | None:
+            if Folder(spark, table_path(data_dir, name)).exists():
+                return spark.read.schema(_SCHEMAS[name]).parquet(table_path(data_dir, name))
+            return _BUILTIN[name](spark) if name in _BUILTIN else None
+
+        return cls(load, **replacements)
 
     @classmethod
     def builtin(cls, spark: SparkSession, **tables: DataFrame) -> Lexicons:
-        """Built-in stop words and emoji names. Spelling and lemmas need their `tables`."""
-        makers = {"stop_words": builtin_stop_words, "emoji_names": builtin_emoji_names}
-        return cls(lambda name: makers[name](spark) if name in makers else None, **tables)
+        """Spark's stop words and Unicode's emoji names, and whatever can be derived from the posts."""
+        return cls(lambda name: _BUILTIN[name](spark) if name in _BUILTIN else None, **tables)
+
+    def _copy(self) -> Lexicons:
+        lexicons = copy(self)
+        lexicons._tables = dict(self._tables)
+        return lexicons
 
     def with_detector(self, detector: LanguageDetector) -> Lexicons:
         """The same tables, with another way of telling languages, such as a trained model."""
-        lexicons = Lexicons(self._load, **self._tables)
+        lexicons = self._copy()
         lexicons.detector = detector
         return lexicons
 
-    def table(self, name: str) -> DataFrame:
+    def with_counting(self, counting: Counting) -> Lexicons:
+        lexicons = self._copy()
+        lexicons._counting = counting
+        return lexicons
+
+    def _optional(self, name: str) -> DataFrame | None:
         if name not in self._tables:
-            loaded = self._load(name) if self._load else None
-            if loaded is None:
-                raise ValueError(f"This step needs the lexicon table '{name}'.")
-            self._tables[name] = loaded
+            self._tables[name] = self._load(name) if self._load else None
+        return self._tables[name]
+
+    def has(self, *names: str) -> bool:
+        return all(self._optional(name) is not None for name in names)
+
+    def table(self, name: str) -> DataFrame:
+        if not self.has(name):
+            raise ValueError(f"This step needs the lexicon table '{name}'.")
         return self._tables[name]
 
+    def count_dictionary(self, rows: DataFrame, column: str) -> None:
+        """Store the frequent words of `column` and their index, and use the stored copies from now on."""
+        folder = self._counting.folder or new_folder(rows.sparkSession, "dictionary")
+        uses = rows.select(F.explode(pieces(named(column))).alias("term"))
+        counts = uses.groupBy("term").agg(F.count("*").alias("term_count"))
+        frequent = counts.where(F.col("term_count") >= self._counting.min_count)
+        terms = self._tables["spell_terms"] = write_and_read(frequent, table_path(folder, "spell_terms"))
+        self._tables["spell_index"] = write_and_read(spell_index(terms), table_path(folder, "spell_index"))
+
+    @cached_property
+    def _induced(self) -> dict[str, DataFrame]:
+        return induced_tables(self.table("spell_terms"))
+
+    def _word_forms(self, name: str) -> DataFrame:
+        return self.table(name) if self.has(name) else self._induced[name]
+
     @cached_property
     def detector(self) -> LanguageDetector:
         return WordListDetector(self.table("stop_words"))
@@ -68,12 +133,12 @@ class Lexicons:
 
     @cached_property
     def speller(self) -> Speller:
-        return Speller(self.table("spell_terms"), self._tables.get("spell_index"))
+        return Speller(self.table("spell_terms"), self._optional("spell_index"))
 
     @cached_property
     def tagger(self) -> Tagger:
-        return Tagger(self.table("pos_lexicon"))
+        return Tagger(self._word_forms("pos_lexicon"))
 
     @cached_property
     def lemmatizer(self) -> Lemmatizer:
-        return Lemmatizer(self.table("pos_lexicon"), self.table("lemma_lexicon"))
+        return Lemmatizer(self._word_forms("pos_lexicon"), self._word_forms("lemma_lexicon"))

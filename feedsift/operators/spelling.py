@@ -12,10 +12,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.functions.columns import let, named, shifted
+from feedsift.functions.columns import let, named
 from feedsift.functions.edits import MAX_DISTANCE, letter_set, near_distance, unshared_letters, without_character
 from feedsift.functions.text import pieces
 from feedsift.operators.joins import LookupTable, lookup
+from feedsift.operators.lexicon import Lexicon
 from feedsift.operators.ordering import pinned, spread
 from feedsift.sources.scratch import ROW_ID, materialize, materialize_with_ids
 
@@ -25,14 +26,14 @@ _UNMATCHED_COST = MAX_DISTANCE + 1
 _SPACE_COST = 1
 
 
-def _with_variants(rows: DataFrame, column: str) -> DataFrame:
-    """One row per way of deleting up to two characters from the start of `column`, as `variant`."""
+def _with_variants(rows: DataFrame, column: str, reach: Column) -> DataFrame:
+    """One row per way of deleting up to `reach` (one or two) characters from the start of `column`, as `variant`."""
     later, earlier = F.col("_later"), F.col("_earlier")
     return (
         rows.withColumn("variant", F.coalesce(F.substring(column, 1, PREFIX_LENGTH), F.lit("")))
         .withColumn("_later", F.explode(F.sequence(F.lit(0), F.length("variant"))))
         .withColumn("variant", without_character(F.col("variant"), later))
-        .withColumn("_earlier", F.explode(F.sequence(F.lit(0), F.greatest(later - 1, F.lit(0)))))
+        .withColumn("_earlier", F.explode(F.sequence(F.lit(0), F.greatest(later - 1, F.lit(0)) * (reach - 1))))
         .withColumn("variant", without_character(F.col("variant"), earlier))
         .drop("_later", "_earlier")
     )
@@ -41,7 +42,7 @@ def _with_variants(rows: DataFrame, column: str) -> DataFrame:
 def spell_index(spell_terms: DataFrame) -> DataFrame:
     """The dictionary's lookup index: `variant`, `term`, `deletes` and `term_count`."""
     deletes = F.least(F.length("term"), F.lit(PREFIX_LENGTH)) - F.length("variant")
-    variants = _with_variants(spell_terms, "term")
+    variants = _with_variants(spell_terms, "term", F.lit(MAX_DISTANCE))
     return variants.select("variant", "term", deletes.alias("deletes"), "term_count").distinct()
 
 
@@ -92,6 +93,37 @@ def _edited(words: Column, edits: Column) -> Column:
     return F.concat_ws(" ", F.transform(edits, up_to), untouched(F.size(edits) - 1, F.size(words)))
 
 
+def _doubts(texts: DataFrame) -> DataFrame:
+    """From `words` and the `places` of unlisted ones: each such `word` between `before` and `after`, and its merges.
+
+    Beside a listed word, a merge has to beat the cost of just one repair, so its `reach` is one edit.
+    """
+    at, n = F.col("at"), F.col("n")
+    before, word, after = (F.get("words", at + step) for step in (-1, 0, 1))
+    follows_unlisted, precedes_unlisted = (F.get("places", n + step).eqNullSafe(at + step) for step in (-1, 1))
+    around = texts.select("*", F.posexplode("places").alias("n", "at")).select(
+        ROW_ID,
+        at,
+        # An unlisted word before this one brings up their merge itself.
+        F.array(F.when(~follows_unlisted, F.concat(before, word)), word, F.concat(word, after)).alias("strings"),
+        precedes_unlisted.alias("precedes_unlisted"),
+        F.coalesce(before, F.lit("")).alias("before"),
+        F.coalesce(after, F.lit("")).alias("after"),
+    )
+    side = F.col("side")
+    return (
+        around.select("*", F.posexplode("strings").alias("side", "word"))
+        .where(F.col("word").isNotNull())
+        .select(
+            ROW_ID,
+            (2 * at + side - 1).alias("slot"),
+            "word",
+            F.when((side == 1) | (side == 2) & F.col("precedes_unlisted"), MAX_DISTANCE).otherwise(1).alias("reach"),
+            *(F.when(side == 1, F.col(name)).alias(name) for name in ("before", "after")),
+        )
+    )
+
+
 class Speller:
     """Corrects words against a dictionary with the columns `term` and `term_count`.
 
@@ -107,25 +139,35 @@ class Speller:
     def _index(self) -> LookupTable:
         entries = spread(self._terms.rows, "term") if self._stored_index is None else self._stored_index
         entries = entries.withColumn("_term_letters", letter_set(F.col("term")))
-        index = _with_variants(entries, "term") if self._stored_index is None else entries
-        return LookupTable(index.select("variant", "term", "term_count", "_term_letters"))
+        index = _with_variants(entries, "term", F.lit(MAX_DISTANCE)) if self._stored_index is None else entries
+        return LookupTable(index.select("variant", "term", "term_count", "_term_letters").distinct())
+
+    @cached_property
+    def _listed(self) -> Lexicon:
+        return Lexicon(self._terms.rows.select(F.col("term").alias("key"), F.lit(True).alias("value")))
 
     def unlisted(self, words: DataFrame) -> DataFrame:
         """The rows whose `word` is not a term."""
         return self._terms.join_to(words, "word", "left_anti", names=["word", "term_count"])
 
     def candidates(self, words: DataFrame) -> DataFrame:
-        """Each row with every `term` near its `word`, with `term_count` and `distance`. Rows may repeat."""
+        """Each `word` with every `term` near it, once, with `term_count` and `distance`.
+
+        Where a column `reach` is 1, only the terms within one edit are sure to be found.
+        """
         word, term = F.col("word"), F.col("term")
-        words = words.where(F.length(word) <= self._longest_term + MAX_DISTANCE)
+        reach = F.col("reach") if "reach" in words.columns else F.lit(MAX_DISTANCE)
+        # Partitioned by word, the pairs from a broadcast index become distinct without another shuffle.
+        words = spread(words.where(F.length(word) <= self._longest_term + MAX_DISTANCE), "word")
         words = words.withColumn("_letters", letter_set(word))
         unshared = unshared_letters(F.col("_letters"), F.col("_term_letters"))
         at_least = F.greatest(F.abs(F.length(word) - F.length(term)), unshared)
         return (
-            self._index.join_to(_with_variants(words, "word"), "variant", "inner")
-            .where(at_least <= MAX_DISTANCE)
-            .withColumn("distance", near_distance(word, term, at_least))
-            .drop("variant", "_letters", "_term_letters")
+            self._index.join_to(_with_variants(words, "word", reach), "variant", "inner")
+            .where(at_least <= reach)
+            .select(word, term, "term_count", at_least.alias("at_least"))
+            .distinct()
+            .select(word, term, "term_count", near_distance(word, term, F.col("at_least")).alias("distance"))
             .transform(pinned, "distance")
             .where(F.col("distance").isNotNull())
         )
@@ -158,45 +200,31 @@ class Speller:
         replaced by the match of their concatenation if that is cheaper than mending both. Adding or
         removing a space costs one.
 
-        Listed words cost nothing, so only unlisted ones and their neighbours leave their row.
+        Listed words cost nothing, so only unlisted ones and their neighbours leave their row, and a
+        row without any takes no part in a join. `rows` are stored once, so keep them narrow.
         """
-        rows = materialize_with_ids(rows)
+
+        def unlisted_places(_: Column, found: Column) -> Column:
+            return F.array_compact(F.transform(found, lambda is_listed, at: F.when(is_listed.isNull(), at)))
+
+        words, places = pieces(named(column)), F.col("_unlisted")
+        marked = materialize_with_ids(self._listed.apply(rows, "_unlisted", words, unlisted_places))
+        sound, doubtful = marked.where(F.array_size(places) == 0), marked.where(~F.array_size(places).eqNullSafe(0))
         options = (
-            self._options(materialize(self._doubts(rows, column)))
+            self._options(materialize(_doubts(doubtful.select(ROW_ID, words.alias("words"), places.alias("places")))))
             .groupBy(ROW_ID)
             .agg(F.sort_array(F.collect_list(F.struct("slot", "text", "cost"))).alias("_options"))
         )
         edits = let(let(F.col("_options"), _worthwhile), _without_overlaps)
-        corrected = let(pieces(named(column)), lambda words: let(edits, lambda made: _edited(words, made)))
-        return rows.join(options, ROW_ID, "left").withColumn(column, corrected).drop(ROW_ID, "_options")
-
-    def _doubts(self, rows: DataFrame, column: str) -> DataFrame:
-        """Each unlisted `word`, with the words `before` and `after` it, and its merges with them."""
-        words, word, before, after = F.col("words"), F.col("word"), F.col("before"), F.col("after")
-        around = F.arrays_zip(words.alias("word"), shifted(words).alias("before"), shifted(words, -1).alias("after"))
-        uses = rows.select(ROW_ID, pieces(named(column)).alias("words")).select(ROW_ID, F.posexplode(around))
-        unlisted = self.unlisted(uses.select(ROW_ID, "pos", "col.*").where(word.isNotNull()))
-        unlisted = self._terms.join_to(unlisted, "before", names=["before", "before_count"])
-        # An unlisted word before this one brings up their merge itself.
-        strings = F.array(
-            F.when(F.col("before_count").isNotNull(), F.concat(before, word)), word, F.concat(word, after)
-        )
-        is_single = F.col("side") == 1
-        return (
-            unlisted.select(ROW_ID, "pos", before, after, F.posexplode(strings).alias("side", "word"))
-            .where(word.isNotNull())
-            .select(
-                ROW_ID,
-                (2 * F.col("pos") + F.col("side") - 1).alias("slot"),
-                word,
-                *(F.when(is_single, F.coalesce(side, F.lit(""))).alias(side) for side in ("before", "after")),
-            )
-        )
+        corrected = let(words, lambda found: let(edits, lambda made: _edited(found, made)))
+        mended = doubtful.join(options, ROW_ID, "left").withColumn(column, corrected).drop("_options")
+        return mended.unionByName(sound.withColumn(column, F.array_join(words, " "))).drop(ROW_ID, "_unlisted")
 
     def _options(self, doubts: DataFrame) -> DataFrame:
         """Add the `text` and `cost` of each doubt's cheapest repair. Merges that match nothing go."""
         is_merge = _is_merge(F.col("slot"))
-        distinct = materialize(spread(doubts.groupBy("word").agg(F.bool_and(is_merge).alias("only_merged")), "word"))
+        needs = F.bool_and(is_merge).alias("only_merged"), F.max("reach").alias("reach")
+        distinct = doubts.groupBy("word").agg(*needs)
         splits = self.best_splits(distinct.where(~F.col("only_merged")))
         repairs = self.best_matches(distinct).join(splits, "word", "full")
         match_cost = F.coalesce("distance", F.lit(_UNMATCHED_COST))

@@ -45,16 +45,18 @@ def with_recorded_stance(
     column: str = TEXT,
     question: StanceQuestion = DEFAULT_QUESTION,
     call_id: str | None = None,
-    costly: bool = False,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add `stance_category`, the label of each text's first call, or 'Unknown' if it has none.
 
-    If `call_id` names a column, it gets the id of that call. See `LookupTable` for `costly`.
+    If `call_id` names a column, it gets the id of that call. If `rows` are costly, pass the
+    `source` that they come from; much repeated texts are then looked for there.
     """
     firsts = _earliest(labelled_calls(stance_log, question)).select(
         EXCERPT_KEY, *([F.col("call_id").alias(call_id)] if call_id else []), F.col("stance_category").alias("_label")
     )
-    joined = lookup(rows.select("*", excerpt_key(column, question)), firsts, EXCERPT_KEY, costly=costly)
+    key = excerpt_key(column, question)
+    joined = LookupTable(firsts).join_to(rows.select("*", key), EXCERPT_KEY, keys_like=(source or rows).select(key))
     return joined.withColumn("stance_category", F.coalesce("_label", F.lit(UNKNOWN))).drop(EXCERPT_KEY, "_label")
 
 

@@ -2,29 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import dataclass, replace
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsift.functions.columns import named
+from feedsift.functions.columns import named, quoted
 from feedsift.functions.stance import DEFAULT_QUESTION, StanceQuestion
 from feedsift.functions.topics import DEFAULT_TOPICS, TopicRules
-from feedsift.operators.cleaning import USUAL_STEPS, clean_text, ordered_steps, with_topic
+from feedsift.operators.cleaning import USUAL_STEPS, clean_text, ordered_steps, stores_rows, with_topic
 from feedsift.operators.lexicons import Lexicons
 from feedsift.operators.ordering import first_rows
 from feedsift.operators.service import Service
 from feedsift.operators.stance import ask_stance, with_recorded_stance
 from feedsift.operators.translation import apply_translations, recorded_translations, translate_texts
 from feedsift.sources.csv_export import write_csv
-from feedsift.sources.csv_reader import ACCEPTED, CsvFolder
+from feedsift.sources.csv_reader import ACCEPTED, CELLS, CsvFolder
 from feedsift.sources.scratch import materialize
 from feedsift.sources.tables import TEXT
 
 LANGUAGE_MODES = ("drop", "translate")
 
 _STALE_LANGUAGE_COLUMN = "lang"
+_RESULT_KEY = "_result_key"
 
 
 @dataclass(frozen=True)
@@ -32,7 +33,8 @@ class RefineOptions:
     """What the cleaner does. By default it keeps English rows and only lower-cases them.
 
     `steps` are names from `feedsift.operators.cleaning.ALL_STEPS`, in any order. `limit` keeps the
-    first rows by `key_column` that are left after language handling; 0 keeps all.
+    first rows by the unique `key_column` that are left after language handling; 0 keeps all.
+    `snapshots` adds columns with the text after some steps, to inspect them; they are not exported.
     """
 
     steps: Collection[str] = ()
@@ -44,6 +46,7 @@ class RefineOptions:
     key_column: str = "seq"
     topics: TopicRules = DEFAULT_TOPICS
     question: StanceQuestion = DEFAULT_QUESTION
+    snapshots: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         ordered_steps(self.steps)
@@ -97,26 +100,59 @@ def _translated(rows: DataFrame, column: str, lexicons: Lexicons, enrichment: En
     return apply_translations(rows, column, translations, lexicons.detector, "_changed").drop("_changed")
 
 
-def _with_stance(rows: DataFrame, options: RefineOptions, enrichment: Enrichment) -> DataFrame:
+def _with_stance(rows: DataFrame, source: DataFrame, options: RefineOptions, enrichment: Enrichment) -> DataFrame:
     log, model, column, question = enrichment.stance_log, enrichment.stance_model, options.text_column, options.question
     if model is None:
-        return with_recorded_stance(rows, log, column, question, costly=True)
+        return with_recorded_stance(rows, log, column, question, source=source)
     if log is None:
         return ask_stance(materialize(rows), model, column, question)
-    rows = materialize(with_recorded_stance(rows, log, column, question, call_id="_call", costly=True))
+    rows = materialize(with_recorded_stance(rows, log, column, question, call_id="_call", source=source))
     asked = ask_stance(rows.where(F.col("_call").isNull()), model, column, question)
     return rows.where(F.col("_call").isNotNull()).unionByName(asked).drop("_call")
 
 
+def _keyed_results(
+    rows: DataFrame, source: DataFrame, options: RefineOptions, lexicons: Lexicons, enrichment: Enrichment
+) -> DataFrame:
+    """`_RESULT_KEY`, `stance_category` if wanted, and `final_text`, worked out from keys and texts alone."""
+    key, text = named(options.key_column).alias(_RESULT_KEY), named(options.text_column)
+    texts = rows.select(key, text.alias("final_text"))
+    results = clean_text(texts, "final_text", options.steps, lexicons, snapshots=options.snapshots)
+    if not options.label_stance:
+        return results
+    labels = _with_stance(rows.select(key, text), source, options, enrichment)
+    return labels.select(_RESULT_KEY, "stance_category").join(results, _RESULT_KEY)
+
+
 def annotate(
-    rows: DataFrame, options: RefineOptions, lexicons: Lexicons, enrichment: Enrichment = NO_ENRICHMENT
+    rows: DataFrame,
+    options: RefineOptions,
+    lexicons: Lexicons,
+    enrichment: Enrichment = NO_ENRICHMENT,
+    source: DataFrame | None = None,
 ) -> DataFrame:
-    """Add `subject_tag` and `stance_category`, if wanted, and `final_text`. Labels read the uncleaned text."""
-    if options.tag_topic:
-        rows = with_topic(rows, options.text_column, options.topics)
-    if options.label_stance:
-        rows = _with_stance(rows, options, enrichment)
-    return clean_text(rows, options.text_column, options.steps, lexicons)
+    """Add `subject_tag` and `stance_category`, if wanted, and `final_text`. Labels read the uncleaned text.
+
+    `source` is what `rows` were before language handling, and is read in their place where it can be.
+
+    Steps that store their input, such as spelling and calls to a model, never see whole rows. They
+    work on keys and texts, and their results are attached by one join.
+    """
+    source, column = source or rows, options.text_column
+
+    def tagged(untagged: DataFrame) -> DataFrame:
+        return with_topic(untagged, column, options.topics) if options.tag_topic else untagged
+
+    if stores_rows(options.steps, lexicons) or options.label_stance and enrichment.stance_model:
+        results = _keyed_results(rows, source, options, lexicons, enrichment)
+        # Dropping changes no row, so the join can do it again, without detecting languages again.
+        whole = tagged(source if options.language_mode == "drop" else rows).drop(*results.columns)
+        return whole.withColumn(_RESULT_KEY, named(options.key_column)).join(results, _RESULT_KEY).drop(_RESULT_KEY)
+    rows = clean_text(tagged(rows), column, options.steps, lexicons, snapshots=options.snapshots)
+    if not options.label_stance:
+        return rows
+    rows = _with_stance(rows, source, options, enrichment)
+    return rows.select(*map(named, rows.drop("final_text").columns), "final_text")
 
 
 def refine(
@@ -127,13 +163,13 @@ def refine(
     Dropping, topics and every cleaning step but spelling run in one stage, without a shuffle.
     """
     _check(rows, options, enrichment)
-    rows = rows.select(*(named(name) for name in rows.columns if name != _STALE_LANGUAGE_COLUMN))
+    source = rows.select(*(named(name) for name in rows.columns if name != _STALE_LANGUAGE_COLUMN))
     if options.language_mode == "drop":
-        rows = _limited(lexicons.detector.keep_english(rows, options.text_column), options)
+        rows = _limited(lexicons.detector.keep_english(source, options.text_column), options)
     else:
         # Translating drops no row, so limiting first gives the same rows for fewer calls.
-        rows = _translated(_limited(rows, options), options.text_column, lexicons, enrichment)
-    return annotate(rows, options, lexicons, enrichment)
+        rows = _translated(_limited(source, options), options.text_column, lexicons, enrichment)
+    return annotate(rows, options, lexicons, enrichment, source)
 
 
 def refine_to_csv(
@@ -148,7 +184,7 @@ def refine_to_csv(
     The files are in key order and without the key. Returns the refined table, key included.
     """
     refined = materialize(refine(rows, options, lexicons, enrichment))
-    columns = [name for name in refined.columns if name != options.key_column]
+    columns = [name for name in refined.columns if name not in (options.key_column, *options.snapshots.values())]
     write_csv(refined, output, columns, order_by=[options.key_column])
     return refined
 
@@ -168,8 +204,19 @@ def refine_files(
     `<output>/_rejected`. Returns the refined table with each record's `_path` and `_row_no`.
     """
     folder = CsvFolder(spark, source, options.text_column)
-    records = folder.records().withColumn("_origin", F.struct("_path", "_row_no")).drop("_path", "_row_no")
-    refined = refine_to_csv(records, output, replace(options, key_column="_origin"), lexicons, enrichment)
+    packed, labels = folder.packed_records()
+    text = F.col(CELLS)[labels.index(options.text_column)].alias(options.text_column)
+    records = packed.select(F.struct("_path", "_row_no").alias("_origin"), CELLS, text)
+    refined = materialize(refine(records, replace(options, key_column="_origin"), lexicons, enrichment))
+
+    # The cells become columns only on their way out.
+    added = refined.columns[len(records.columns) :]
+    left_out = {_STALE_LANGUAGE_COLUMN, *(label for label in labels if label.lower() in added)}
+    values = {label: f"{CELLS}[{at}]" for at, label in enumerate(labels) if label not in left_out}
+    values |= {name: quoted(name) for name in (options.text_column, *added)}
+    columns = [f"{value} AS {quoted(name)}" for name, value in values.items()]
+    exported = [name for name in values if name not in options.snapshots.values()]
+    write_csv(refined.orderBy("_origin").selectExpr(*columns), output, exported, order_by=[])
     rejected = folder.report().where(F.col("verdict") != ACCEPTED).select("path", "verdict")
     rejected.write.json(f"{output}/_rejected")
-    return refined.select("_origin.*", "*").drop("_origin")
+    return refined.selectExpr("_origin.*", *columns)

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from feedsift.operators.cleaning import ALL_STEPS
-from feedsift.operators.lexicons import Lexicons
+from feedsift.operators.lexicons import Counting, Lexicons
 from feedsift.plans import collect
 from feedsift.plans.archive import RefinedArchive
 from feedsift.plans.refine import NO_ENRICHMENT, USUAL_OPTIONS, Enrichment, RefineOptions, refine_to_csv
@@ -41,6 +41,18 @@ def refine_posts_translated(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run(spark, data_dir, "posts", options, Enrichment(**logs))
 
 
+def refine_without_lexicons(spark: SparkSession, data_dir: str, min_count: int = 5) -> DataFrame:
+    """Spelling and lemmas with no tables for them: the dictionary is counted from the English posts themselves.
+
+    Returns each post's text after spelling correction, and the lemmas of that.
+    """
+    lexicons = Lexicons(stop_words=read_table(spark, data_dir, "stop_words")).with_counting(Counting(min_count))
+    steps = set(ALL_STEPS) - {"convert_emojis", "remove_stopwords"}
+    options = RefineOptions(steps=steps, snapshots={"fix_spelling": "spelled_text"})
+    refined = refine_to_csv(read_spread(spark, data_dir, "posts"), new_folder(spark, "refined"), options, lexicons)
+    return refined.select("seq", "spelled_text", "final_text")
+
+
 def refine_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual run on long documents, which have their own text, key and language columns."""
     return _run(spark, data_dir, "documents", replace(USUAL_OPTIONS, text_column="text", key_column="doc_id"))

@@ -9,10 +9,11 @@ from feedsift.operators.cleaning import USUAL_STEPS
 from feedsift.operators.joins import lookup
 from feedsift.operators.ordering import with_running
 from feedsift.plans.refine import RefineOptions, refine
-from feedsift.queries import cleaning, collection, insights
+from feedsift.queries import cleaning, collection, insights, refining
 from feedsift.queries.insights_sql import AUTHOR_PROFILES
-from feedsift.sources.tables import read_table
-from tests.support import assert_matches_sql, configured, sample_dir
+from feedsift.settings import BROADCAST_BYTES, configured
+from feedsift.sources.tables import TEXT, read_table
+from tests.support import assert_matches_sql, sample_dir
 
 SLOW_OPERATORS = ("Python", "InPandas", "InArrow", "CartesianProduct", "NestedLoopJoin")
 
@@ -47,6 +48,20 @@ def test_refining_is_one_pass_without_shuffles_or_python(spark, lexicons, capsys
     assert plan.count("FileScan") == plan.count(r"[a-z\p{L}]") == plan.count(r"\p{Nd}") == 1
 
 
+@pytest.mark.parametrize(
+    ("query", "n_wide"),
+    [(refining.refine_posts_full, 1), (refining.refine_posts_translated, 1), (insights.topic_stance_daily, 0)],
+    ids=["full", "translated", "daily"],
+)
+def test_whole_rows_are_stored_only_for_the_export(spark, monkeypatch, query, n_wide):
+    frame, stored = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: stored.append(rows.columns) or checkpoint(rows))
+    with configured(spark, {BROADCAST_BYTES.key: "0"}):
+        assert query(spark, sample_dir("sf0.001")).collect()
+    assert sum(not {TEXT, "url", "username"}.isdisjoint(columns) for columns in stored) == n_wide
+
+
 def test_a_cleaning_step_reads_only_its_columns(spark, capsys):
     plan = executed_plan(cleaning.remove_urls(spark, sample_dir("sf0.001")), capsys)
     assert "ReadSchema: struct<seq:bigint,sentiment_text:string>" in plan
