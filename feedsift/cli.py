@@ -9,9 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedsift.models.language import LearnedDetector
+from feedsift.models.language import LearnedDetector, ProfileDetector
 from feedsift.operators.cleaning import ALL_STEPS, LOWERCASE
-from feedsift.operators.lexicons import Lexicons
+from feedsift.operators.lexicons import Counting, Lexicons
 from feedsift.operators.service import DEFAULT_PACING, UNPACED, Pacing, Service
 from feedsift.plans.collect import collect_to_csv
 from feedsift.plans.refine import LANGUAGE_MODES, Enrichment, RefineOptions, refine_files, refine_to_csv
@@ -56,6 +56,9 @@ def _refine(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
         stance_model=_service(given, "stance_model", Pacing(*given.pauses)),
     )
     lexicons = Lexicons.from_folder(spark, given.lexicons) if given.lexicons else Lexicons.builtin(spark)
+    lexicons = lexicons.with_counting(Counting(given.min_term_count, given.save_dictionary))
+    if given.language_profiles:
+        lexicons = lexicons.with_detector(ProfileDetector(spark.read.parquet(given.language_profiles)))
     if given.language_model:
         lexicons = lexicons.with_detector(LearnedDetector(spark, given.language_model))
     if given.format == "csv":
@@ -78,8 +81,12 @@ def _add_refine_arguments(job: argparse.ArgumentParser) -> None:
     job.add_argument("--output", required=True, help="folder to replace with CSV files")
     job.add_argument("--text-column", default=TEXT)
     job.add_argument("--key-column", default="seq", help="unique column that orders Parquet input")
-    job.add_argument("--lexicons", help="folder of lexicon tables; by default the built-in stop words and emoji")
-    job.add_argument("--language-model", help="a trained detector, to use in place of the word lists")
+    job.add_argument("--lexicons", help="folder of lexicon tables; what is missing is built in or counted")
+    job.add_argument("--min-term-count", type=int, default=Counting.min_count, help="for a counted dictionary")
+    job.add_argument("--save-dictionary", help="new folder for a counted dictionary, to give as --lexicons later")
+    detector = job.add_mutually_exclusive_group()
+    detector.add_argument("--language-model", help="a trained detector, to use in place of the word lists")
+    detector.add_argument("--language-profiles", help="stored character n-gram profiles, likewise")
     job.add_argument("--language-mode", choices=LANGUAGE_MODES, default="drop", help="for rows not in English")
     job.add_argument("--limit", type=int, default=0, help="keep the first rows left after language handling")
     job.add_argument("--tag-topic", action="store_true", help="add subject_tag")

@@ -31,6 +31,18 @@ _MARKUP = r"<[^<][^<>]*+>"
 # The second branch captures a span that never closes, instead of retrying at each '<' in it.
 _HTML_TAG = r"<(?:[^>\n]*+>|(?<=(<))([^>\n]*+))"
 
+# The code points that Unicode's emoji standard (UTS #51) sets aside for pictographs, assigned or not.
+_PICTOGRAPH = (
+    r"[\xa9\xae\u203c\u2049\u2122\u2139\u2194-\u2199\u21a9\u21aa\u231a\u231b\u2328\u23cf\u23e9-\u23f3\u23f8-\u23fa"
+    r"\u24c2\u25aa\u25ab\u25b6\u25c0\u25fb-\u25fe\u2600-\u2767\u2795-\u2797\u27a1\u27b0\u27bf\u2934\u2935"
+    r"\u2b05-\u2b07\u2b1b\u2b1c\u2b50\u2b55\u3030\u303d\u3297\u3299\x{1f000}-\x{1f0ff}\x{1f170}-\x{1f19a}"
+    r"\x{1f201}-\x{1f6ff}\x{1f7e0}-\x{1f7ff}\x{1f90c}-\x{1faff}]"
+)
+# A pictograph with its style selector, skin tone and region tags.
+_DECORATED = _PICTOGRAPH + r"[\ufe0f\x{1f3fb}-\x{1f3ff}\x{e0020}-\x{e007f}]*+"
+_FLAG = r"[\x{1f1e6}-\x{1f1ff}]{2}"
+_KEYCAP = r"[#*0-9]\ufe0f?\u20e3"
+
 
 def coerce_text(value: Column, missing: str = MISSING_TEXT) -> Column:
     """Any cell as text; a missing one becomes `missing`."""
@@ -122,6 +134,11 @@ def link_hosts(text: Column) -> Column:
     return F.array_remove(F.transform(_matches(text, _LINK), host), "")
 
 
+def emoji_sequences(text: Column) -> Column:
+    """Whole emoji: flags, keycaps, and pictographs with their modifiers and those joined to them."""
+    return _matches(text, rf"{_FLAG}|{_KEYCAP}|{_DECORATED}(?:\u200d{_DECORATED})*+")
+
+
 def quoted_url(text: Column) -> Column:
     """The address after a leading 'RE: ', or '' if the text quotes no post."""
     return F.regexp_extract(text, r"\ARE: (https://[^/ ]++/@[^/ ]++/[0-9]++)", 1)

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsift.functions.columns import named
 from feedsift.functions.text import character_ngrams, letter_runs
 from feedsift.models.classifier import TextClassifier, Trained, accuracy
 from feedsift.operators.language import UNDETECTED, LanguageDetector
+from feedsift.operators.lexicon import Lexicon
 from feedsift.operators.ordering import pinned, top_rows
 from feedsift.sources.scratch import materialize, write_and_read
 
+PROFILE_SIZE = 300
+
+_SHORT_TEXT_CHARS = 40
+
 
 def _training_rows(labelled_texts: DataFrame) -> DataFrame:
     return labelled_texts.where(~F.col("held_out") & F.col("lang").isNotNull() & F.col("text").isNotNull())
 
 
-def ngram_profiles(labelled_texts: DataFrame, size: int = 300) -> DataFrame:
+def ngram_profiles(labelled_texts: DataFrame, size: int = PROFILE_SIZE) -> DataFrame:
     """Each language's most frequent character n-grams, ranked (Cavnar and Trenkle, 1994).
 
     Words are counted first, so each distinct word is cut into n-grams only once.
@@ -34,6 +39,51 @@ def ngram_profiles(labelled_texts: DataFrame, size: int = 300) -> DataFrame:
     return ranked.select("lang", "place", "feature", "weight")
 
 
+class ProfileDetector(LanguageDetector):
+    """Tells languages by the rows of `ngram_profiles`, which also works on texts without function words.
+
+    Each occurrence of an n-gram adds `size + 1` less its place to every language that lists it. The
+    highest sum wins, and ties go to the lowest code. A text without any listed n-gram is 'unknown'.
+    """
+
+    def __init__(self, profiles: DataFrame, size: int = PROFILE_SIZE) -> None:
+        self._languages = sorted(row[0] for row in profiles.select("lang").distinct().collect())
+        by_language = F.map_from_entries(F.collect_list(F.struct("lang", size + 1 - F.col("place"))))
+        listed = profiles.groupBy(F.col("feature").alias("key")).agg(by_language.alias("points"))
+        points = F.transform(self._codes(), lambda lang: F.zeroifnull(F.col("points")[lang]))
+        self._points = Lexicon(listed.select("key", points.alias("value")))
+
+    def _codes(self) -> Column:
+        """'unknown' comes first and never scores, so it wins only if no language does."""
+        return F.lit([UNDETECTED, *self._languages])
+
+    def detect(self, rows: DataFrame, column: str, output: str = "lang", score: str | None = None) -> DataFrame:
+        """Add the language of `column`; and its sum, if `score` names a column."""
+
+        def added(sums: Column, points: Column) -> Column:
+            return F.when(points.isNull(), sums).otherwise(F.zip_with(sums, points, lambda total, more: total + more))
+
+        rows = self._points.map(rows, "_sums", character_ngrams(F.coalesce(named(column), F.lit(""))))
+        zeros = F.array_repeat(F.lit(0).cast("long"), len(self._languages) + 1)
+        rows = pinned(rows.withColumn("_sums", F.aggregate("_sums", zeros, added)), "_sums")
+        best = F.array_max("_sums")
+        language = F.element_at(self._codes(), F.array_position("_sums", best).cast("int"))
+        return rows.withColumns({output: language} | ({score: best} if score else {})).drop("_sums")
+
+
+def held_out_accuracy(labelled_texts: DataFrame, detector: LanguageDetector) -> DataFrame:
+    """The number of labelled, held-out texts and a detector's accuracy on them: on all, and on the short ones."""
+    tested = labelled_texts.where(F.col("held_out") & F.col("lang").isNotNull())
+    is_right = (F.col("predicted") == F.col("lang")).cast("int")
+    if_short = F.when(F.length("text") <= _SHORT_TEXT_CHARS, is_right)
+    return detector.detect(tested, "text", "predicted").agg(
+        F.count(is_right).alias("n_texts"),
+        F.avg(is_right).alias("accuracy"),
+        F.count(if_short).alias("n_short_texts"),
+        F.avg(if_short).alias("short_accuracy"),
+    )
+
+
 class LearnedDetector(LanguageDetector):
     """Tells languages by the model that `learn_language` saved. A text without letters is 'unknown'."""
 

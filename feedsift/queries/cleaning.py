@@ -114,8 +114,8 @@ def artifact_damage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unlisted_emoji(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pictographs in the posts that the emoji table lacks, as candidates for new entries."""
-    return reports.unnamed_symbols(read_spread(spark, data_dir, "posts"), Lexicons.from_folder(spark, data_dir).emoji)
+    """The emoji in the posts that the emoji table lacks, as candidates for new entries."""
+    return reports.unnamed_symbols(read_spread(spark, data_dir, "posts"), read_table(spark, data_dir, "emoji_names"))
 
 
 def subject_tag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,9 +77,4 @@ DAMAGED_WORDS = rf"""
     FROM (SELECT unnest(regexp_extract_all({lowered("sentiment_text")}, '\p{{L}}+:?')) AS found FROM posts)
     GROUP BY word HAVING remains NOT IN (word, '')"""
 
-UNNAMED_SYMBOLS = rf"""
-    WITH {texts()}, {EMOJI}
-    SELECT item AS symbol, count(*) AS n_uses FROM posts JOIN emoji_segments ON t = md5({POST_TEXT})
-    WHERE name IS NULL AND regexp_matches(item, '\p{{So}}') GROUP BY item"""
-
 TOPICS = f"SELECT seq, {topic('sentiment_text')} AS subject_tag FROM posts"

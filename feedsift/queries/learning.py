@@ -14,7 +14,7 @@ from feedsift.operators.stance import with_recorded_stance
 from feedsift.plans.refine import USUAL_OPTIONS, RefineOptions, refine
 from feedsift.sources.lexicon_files import usual_tags
 from feedsift.sources.scratch import materialize, new_folder, write_and_read
-from feedsift.sources.tables import read_spread, read_table
+from feedsift.sources.tables import TEXT, read_spread, read_table
 
 
 def _refined(spark: SparkSession, data_dir: str, options: RefineOptions = USUAL_OPTIONS) -> DataFrame:
@@ -27,6 +27,14 @@ def language_profile_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(profiles, new_folder(spark, "language-profiles"))
 
 
+def language_profile_detect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's language and score by the stored profiles. Their held-out accuracy is stored as a report."""
+    detector = language.ProfileDetector(language_profile_build(spark, data_dir))
+    report = language.held_out_accuracy(read_spread(spark, data_dir, "labelled_texts"), detector)
+    report.write.parquet(new_folder(spark, "language-profile-accuracy"))
+    return detector.detect(read_spread(spark, data_dir, "posts"), TEXT, score="score").select("seq", "lang", "score")
+
+
 def pos_lexicon_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the tagger's lexicon, each word with its usual tag, from the hand-tagged training sentences."""
     sentences = read_table(spark, data_dir, "labelled_texts").where(~F.col("held_out"))

@@ -11,8 +11,8 @@ from feedsift.operators import spelling
 from feedsift.operators.cleaning import CHARACTER_STEPS, clean_text
 from feedsift.operators.lexicons import Lexicons
 from feedsift.plans.dictionary import Dictionary
-from feedsift.reports.cleaning import spelling_suggestions
-from feedsift.sources.scratch import new_folder, write_and_read
+from feedsift.reports.cleaning import error_rates, spelling_errors, spelling_suggestions
+from feedsift.sources.scratch import materialize, new_folder, write_and_read
 from feedsift.sources.tables import TEXT, read_spread, read_table
 
 
@@ -35,6 +35,14 @@ def fix_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_text(texts, "corrected", [*CHARACTER_STEPS, "fix_spelling"], lexicons, "corrected")
 
 
+def spelling_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where spelling correction mends proofread posts and where it harms them. The overall rates are stored."""
+    proofread, lexicons = read_spread(spark, data_dir, "proofread_posts"), Lexicons.from_folder(spark, data_dir)
+    errors = materialize(spelling_errors(proofread, lexicons))
+    error_rates(errors).write.parquet(new_folder(spark, "spelling-error-rates"))
+    return errors
+
+
 def spell_terms_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the frequent words of English posts into a stored dictionary, so that names stay as they are."""
     dictionary = Dictionary(spark, new_folder(spark, "dictionary"), Lexicons.from_folder(spark, data_dir))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.functions.text import coerce_text, remove_artifacts
-from feedsift.operators.cleaning import USUAL_STEPS, apply_step, ordered_steps, word_counts
-from feedsift.operators.emoji import EmojiNamer
+from feedsift.functions.edits import word_distance
+from feedsift.functions.text import coerce_text, emoji_sequences, remove_artifacts, words
+from feedsift.operators.cleaning import CHARACTER_STEPS, USUAL_STEPS, apply_step, clean_text, ordered_steps, word_counts
 from feedsift.operators.lexicons import Lexicons
 from feedsift.sources.scratch import materialize
 from feedsift.sources.tables import TEXT
@@ -37,9 +37,8 @@ def step_impact(posts: DataFrame, lexicons: Lexicons, steps: Iterable[str] = USU
 
 def spelling_suggestions(posts: DataFrame, lexicons: Lexicons) -> DataFrame:
     """Each cleaned `word` that the dictionary lacks, its `occurrences`, and its best correction if any."""
-    speller, cores = lexicons.speller, posts.sparkSession.sparkContext.defaultParallelism
-    unlisted = materialize(speller.unlisted(word_counts(posts, TEXT, lexicons)).repartition(cores, "word"))
-    matches = speller.best_matches(unlisted.select("word"))
+    unlisted = materialize(lexicons.speller.unlisted(word_counts(posts, TEXT, lexicons)))
+    matches = lexicons.speller.best_matches(unlisted.select("word"))
     return unlisted.join(matches, "word", "left").select(
         "word", "occurrences", F.col("term").alias("suggestion"), "distance"
     )
@@ -54,8 +53,41 @@ def artifact_damage(posts: DataFrame) -> DataFrame:
     return counts.withColumn("remains", remove_artifacts(word)).where(F.col("remains") != "")
 
 
-def unnamed_symbols(posts: DataFrame, emoji: EmojiNamer) -> DataFrame:
-    """The pictographs that get no name, and so vanish with the punctuation, with their uses."""
-    converted = emoji.convert(posts.select(coerce_text(F.col(TEXT)).alias("text")), "text")
-    symbol = F.explode(F.regexp_extract_all("text", F.lit(r"\p{So}"), 0)).alias("symbol")
-    return converted.select(symbol).groupBy("symbol").agg(F.count("*").alias("n_uses"))
+def unnamed_symbols(posts: DataFrame, emoji_names: DataFrame) -> DataFrame:
+    """Each whole emoji, as `symbol`, that has no entry of its own in `emoji_names`, with its `n_uses`.
+
+    The selector that asks for the coloured style makes no difference to whether an emoji is listed.
+    """
+
+    def plain(column: str) -> Column:
+        return F.replace(column, F.lit("\N{VARIATION SELECTOR-16}"))
+
+    uses = posts.select(F.explode(emoji_sequences(F.col(TEXT))).alias("symbol"))
+    counts = uses.groupBy("symbol").agg(F.count("*").alias("n_uses"))
+    return counts.join(emoji_names, plain("symbol") == plain("emoji"), "left_anti")
+
+
+def spelling_errors(proofread: DataFrame, lexicons: Lexicons) -> DataFrame:
+    """Per proofread post, the word errors in its cleaned `text` before and after spelling correction.
+
+    Errors are counted against the cleaned `meant_text`, which has `n_words`. The `verdict` is 'better',
+    'worse' or 'same'. Posts that lack either text are left out.
+    """
+    rows = proofread.select("proof_id", "text", "meant_text").dropna()
+    for column in ("text", "meant_text"):
+        rows = clean_text(rows, column, CHARACTER_STEPS, lexicons, column)
+    rows = apply_step(rows.withColumn("corrected", F.col("text")), "corrected", "fix_spelling", lexicons)
+    meant, before, after = words(F.col("meant_text")), F.col("errors_before"), F.col("errors_after")
+    return rows.select(
+        "proof_id",
+        F.size(meant).alias("n_words"),
+        word_distance(words(F.col("text")), meant).alias("errors_before"),
+        word_distance(words(F.col("corrected")), meant).alias("errors_after"),
+    ).withColumn("verdict", F.when(after < before, "better").when(after > before, "worse").otherwise("same"))
+
+
+def error_rates(errors: DataFrame) -> DataFrame:
+    """The errors per word over all rows of `spelling_errors`, as `rate_before` and `rate_after`."""
+    n_words = F.zeroifnull(F.sum("n_words"))
+    rates = (F.try_divide(F.sum(f"errors_{time}"), n_words).alias(f"rate_{time}") for time in ("before", "after"))
+    return errors.agg(F.count("*").alias("n_posts"), n_words.alias("n_words"), *rates)

@@ -65,7 +65,6 @@ STATEMENTS = {
     cleaning.clean_until_stable: cleaning_sql.STABLE_TEXTS,
     cleaning.cleaning_impact: cleaning_sql.STEP_IMPACT,
     cleaning.artifact_damage: cleaning_sql.DAMAGED_WORDS,
-    cleaning.unlisted_emoji: cleaning_sql.UNNAMED_SYMBOLS,
     cleaning.subject_tag: cleaning_sql.TOPICS,
     languages.detect_language: languages_sql.LANGUAGES,
     languages.language_drop: languages_sql.ENGLISH_POSTS,
@@ -111,6 +110,7 @@ STATEMENTS = {
     streams.stream_topic_counts: streams_sql.SLIDING_TOPIC_COUNTS,
     streams.stream_stance_join: streams_sql.LATEST_USABLE_LABELS,
     learning.language_profile_build: learning_sql.NGRAM_PROFILES,
+    learning.language_profile_detect: learning_sql.LANGUAGES_BY_PROFILE,
     learning.pos_lexicon_build: learning_sql.USUAL_TAGS,
 }
 

@@ -7,11 +7,13 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from feedsift.functions.edits import near_distance
+from feedsift.functions.edits import near_distance, word_distance
 from feedsift.models.context_spelling import ContextSpeller
 from feedsift.operators.cleaning import CHARACTER_STEPS
+from feedsift.operators.lexicons import Lexicons
 from feedsift.operators.spelling import Speller, spell_index
 from feedsift.plans.refine import RefineOptions, refine
+from feedsift.reports.cleaning import error_rates, spelling_errors
 from feedsift.sources.tables import TEXT, read_table
 from tests.support import bag, in_order, posts_with, sample_dir, table
 
@@ -75,7 +77,7 @@ def test_the_index_misses_no_near_term(spark):
     spell_terms = table(spark, "spell_terms", [(term, 1) for term in terms])
     found = Speller(spell_terms, spell_index(spell_terms)).candidates(table(spark, "word string", zip(words)))
     expected = {(word, term, near[word][term]) for word in words for term in terms & near[word].keys()}
-    assert set(bag(found.select("word", "term", "distance"))) == expected
+    assert bag(found.select("word", "term", "distance")) == dict.fromkeys(expected, 1)
 
 
 def test_correction_equals_brute_force(spark):
@@ -96,6 +98,37 @@ def test_correction_equals_brute_force(spark):
     ]
 
 
+def word_errors(typed, meant):
+    costs = list(range(len(meant) + 1))
+    for word in typed:
+        above, costs = costs, [costs[0] + 1]
+        for at, other in enumerate(meant):
+            costs.append(min(costs[at] + 1, above[at + 1] + 1, above[at] + (word != other)))
+    return costs[-1]
+
+
+def test_word_distance_equals_brute_force(spark):
+    chance = random.Random(2)
+    pairs = [[random_words(chance, chance.randrange(size), (1, 2)) for _ in "ab"] for size in (1, 5, 9, 300) * 20]
+    rows = table(spark, "seq int, a array<string>, b array<string>", [(seq, *pair) for seq, pair in enumerate(pairs)])
+    assert in_order(rows, word_distance(F.col("a"), F.col("b"))) == [word_errors(*pair) for pair in pairs]
+
+
+def test_correction_is_scored_against_proofread_posts(spark):
+    terms = table(spark, "spell_terms", [("the", 9), ("rally", 5), ("ended", 5)])
+    pairs = [("Teh ral ly endd!", "The rally ended."), ("Sally ended", "Sally ended"), ("the", "?"), ("", "")]
+    rows = [(number, *pair, False) for number, pair in enumerate([*pairs, (None, "the"), ("the", None)])]
+    lexicons = Lexicons.from_folder(spark, sample_dir("sf0.001"), spell_terms=terms)
+    errors = spelling_errors(table(spark, "proofread_posts", rows), lexicons)
+    assert sorted(bag(errors)) == [
+        (0, 3, 4, 0, "better"),
+        (1, 2, 0, 1, "worse"),
+        (2, 0, 1, 1, "same"),
+        (3, 0, 0, 0, "same"),
+    ]
+    assert tuple(error_rates(errors).first()) == (4, 5, 1.0, 0.4)
+
+
 def test_splits_compare_exact_products(spark):
     large = 2**62
     counts = {"aaa": large - 1, "bbbccc": large + 1, "aaabbb": large, "ccc": large}
