@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from feedsift.sources.files import Folder
 from feedsift.sources.scratch import materialize
 
-_MAX_LABELS = 256
 _SMOOTHING = 0.1
 
 
@@ -36,8 +35,8 @@ def _hashed(rows: DataFrame, features: Column, width: int) -> DataFrame:
 class TextClassifier:
     """Predicts one of `labels` from an array of string features.
 
-    Features are hashed, so the model has a fixed size whatever the corpus, training is one pass and
-    prediction needs no shuffle. With fewer than two labels there is nothing to learn and no model.
+    Features are hashed, so the model has a fixed size per label whatever the corpus, training is one
+    pass and prediction needs no shuffle. With fewer than two labels there is no model.
     """
 
     labels: list[str]
@@ -46,9 +45,7 @@ class TextClassifier:
     @classmethod
     def train(cls, rows: DataFrame, features: Column, label: str, width: int = 2**16) -> TextClassifier:
         examples = materialize(_hashed(rows, features, width).select(label, "_vector"))
-        labels = sorted(row[0] for row in examples.select(label).distinct().take(_MAX_LABELS + 1))
-        if len(labels) > _MAX_LABELS:
-            raise ValueError(f"Column '{label}' has over {_MAX_LABELS} different labels.")
+        labels = sorted(row[0] for row in examples.select(label).distinct().collect())
         if len(labels) < 2:
             return cls(labels, None)
         learner = NaiveBayes(

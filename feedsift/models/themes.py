@@ -1,7 +1,8 @@
 """Discovering themes with a mixture of word distributions, fitted by expectation maximization.
 
-Each post belongs to one theme, which suits short texts (Nigam et al., 2000). Every iteration reads
-all posts and shuffles only per-task sums, whose size depends on the vocabulary and not on the posts.
+Each post belongs to one theme, which suits short texts (Nigam et al., 2000). Every word feeds one
+of a fixed number of hashed features, so the model's size depends neither on the posts nor on their
+vocabulary. Every iteration reads all posts and shuffles only per-task sums of that size.
 """
 
 from __future__ import annotations
@@ -10,39 +11,53 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsift.functions.text import words
-from feedsift.operators.lexicon import Lexicon
 from feedsift.operators.ordering import top_rows
-from feedsift.sources.scratch import materialize, materialize_counted
+from feedsift.sources.scratch import materialize
+
+# The theme of posts without a word.
+NO_THEME = 0
 
-_MIN_POSTS_PER_WORD = 3
 # The part of an average theme's weight that is drawn from the words of all posts.
 _SMOOTHING = 0.25
+# Each theme also gets this many imagined uses of every feature, so that a post's own rare words do not pin it down.
+_IMAGINED_USES = 0.5
 # Themes start as the overall word distribution times gamma noise of this shape.
 _START_EVENNESS = 20
 
 
-def _theme_chances(log_words: np.ndarray) -> Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """A function from a batch to its flat word numbers, its posts' lengths, and each post's theme chances.
+def _theme_chances(
+    spark: SparkSession, log_words: np.ndarray
+) -> Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A function from a batch to its flat feature numbers, its posts' lengths, and each post's theme chances.
 
-    `log_words` has a column per theme: a row per word, and first a row for the theme itself.
+    `log_words` has a column per theme: a row per feature, and first a row for the theme itself.
     """
+    shared = spark.sparkContext.broadcast(log_words)
 
     def chances(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         numbers, lengths = batch["numbers"].flatten().to_numpy(), batch["numbers"].value_lengths().to_numpy()
-        scores = np.add.reduceat(log_words[numbers], np.cumsum(lengths) - lengths) + log_words[0]
+        scores = np.add.reduceat(shared.value[numbers], np.cumsum(lengths) - lengths) + shared.value[0]
         odds = np.exp(scores - scores.max(axis=1, keepdims=True))
         return numbers, lengths, odds / odds.sum(axis=1, keepdims=True)
 
     return chances
 
 
+def _collected(sums: DataFrame, n_features: int) -> np.ndarray:
+    """Rows of a feature's `number` and its values as a matrix, in which absent features are 0."""
+    numbers, *values = (column.to_numpy() for column in sums.toArrow().columns)
+    matrix = np.zeros((n_features, len(values)))
+    matrix[numbers - 1] = np.column_stack(values)
+    return matrix
+
+
 def _expected_weights(posts: DataFrame, log_words: np.ndarray) -> np.ndarray:
-    """Each word's weight in each theme. A post weighs one in all, however long it is."""
-    chances, shape = _theme_chances(log_words), log_words.shape
+    """Each feature's weight in each theme. A post weighs one in all, however long it is."""
+    chances, shape = _theme_chances(posts.sparkSession, log_words), log_words.shape
     names = [f"theme_{theme}" for theme in range(shape[1])]
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,30 +65,34 @@ def _expected_weights(posts: DataFrame, log_words: np.ndarray) -> np.ndarray:
         for numbers, lengths, per_post in map(chances, batches):
             for theme, share in enumerate(per_post.T / lengths):
                 weights[:, theme] += np.bincount(numbers, np.repeat(share, lengths), shape[0])
-        yield pa.record_batch([np.arange(shape[0]), *weights.T], names=["number", *names])
+        used = np.flatnonzero(weights.any(axis=1))
+        yield pa.record_batch([used, *weights[used].T], names=["number", *names])
 
     schema = ", ".join(["number bigint", *(f"{name} double" for name in names)])
     partial = posts.select("numbers").mapInArrow(add_up, schema)
-    totals = partial.groupBy("number").sum(*names).toArrow().sort_by("number")
-    return np.column_stack([column.to_numpy() for column in totals.columns[1:]])
+    return _collected(partial.groupBy("number").sum(*names), shape[0] - 1)
 
 
-def _fit(posts: DataFrame, frequencies: np.ndarray, n_themes: int, iterations: int, seed: int) -> np.ndarray:
-    overall = frequencies[:, None] / frequencies.sum()
+def _fit(posts: DataFrame, n_features: int, n_themes: int, iterations: int, seed: int) -> np.ndarray:
+    uses = _collected(posts.select(F.explode("numbers").alias("number")).groupBy("number").count(), n_features)
+    if not uses.any():
+        return np.zeros((n_features + 1, n_themes))
+    background = (uses * _SMOOTHING / n_themes + _IMAGINED_USES * (uses > 0)) / uses.sum()
 
     def as_logs(weights: np.ndarray) -> np.ndarray:
         sizes = weights.sum(axis=0)
-        return np.log(np.vstack([sizes / sizes.sum(), weights / sizes]))
+        shares = np.vstack([sizes / sizes.sum(), weights / sizes])
+        return np.log(shares, out=np.zeros_like(shares), where=shares > 0)
 
-    log_words = as_logs(overall * np.random.default_rng(seed).gamma(_START_EVENNESS, size=(len(overall), n_themes)))
+    log_words = as_logs(uses * np.random.default_rng(seed).gamma(_START_EVENNESS, size=(n_features, n_themes)))
     for _ in range(iterations):
-        weights = _expected_weights(posts, log_words)[1:]
-        log_words = as_logs(weights + overall * _SMOOTHING * weights.sum() / n_themes)
+        weights = _expected_weights(posts, log_words)
+        log_words = as_logs(weights + background * weights.sum())
     return log_words
 
 
 def _assigned(posts: DataFrame, log_words: np.ndarray) -> DataFrame:
-    chances = _theme_chances(log_words)
+    chances = _theme_chances(posts.sparkSession, log_words)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,19 +101,19 @@ def _assigned(posts: DataFrame, log_words: np.ndarray) -> DataFrame:
     return posts.mapInArrow(assign, posts.withColumn("theme", F.lit(0)).schema)
 
 
-def _telling_words(assigned: DataFrame, vocabulary: DataFrame, n_words: int) -> DataFrame:
-    """Rank each theme's words by their posts in it, times the log of how concentrated they are there."""
-    # Number 0 is in every post, and so counts the theme's posts.
-    uses = assigned.withColumn("number", F.explode(F.array_prepend("numbers", 0)))
-    counts = materialize(uses.groupBy("theme", "number").agg(F.sum("copies").alias("n"), F.count("*").alias("texts")))
-    overall = counts.groupBy("number").agg(F.sum("n").alias("all_n"), F.sum("texts").alias("all_texts"))
-    counts = counts.join(overall, "number").withColumn("text_share", F.col("texts") / F.col("all_texts"))
-    themes = counts.where(F.col("number") == 0).select(
+def _telling_words(assigned: DataFrame, n_words: int) -> DataFrame:
+    """Rank all of each theme's words by their posts in it, times the log of how concentrated they are there."""
+    # The empty word is put into every post, and so counts the theme's posts.
+    uses = assigned.withColumn("word", F.explode(F.array_prepend("words", "")))
+    counts = materialize(uses.groupBy("theme", "word").agg(F.sum("copies").alias("n"), F.count("*").alias("texts")))
+    overall = counts.groupBy("word").agg(F.sum("n").alias("all_n"), F.sum("texts").alias("all_texts"))
+    counts = counts.join(overall, "word").withColumn("text_share", F.col("texts") / F.col("all_texts"))
+    themes = counts.where(F.col("word") == "").select(
         "theme", F.col("n").alias("n_posts"), F.col("text_share").alias("theme_share")
     )
     weight = F.col("texts") * F.log(F.col("text_share") / F.col("theme_share"))
-    described = counts.join(themes, "theme").join(vocabulary, "number")
-    precision = (F.col("n") / F.col("all_n")).alias("precision")
+    described = counts.where((F.col("word") != "") | (F.col("theme") == NO_THEME)).join(F.broadcast(themes), "theme")
+    precision = F.when(F.col("word") != "", F.col("n") / F.col("all_n")).alias("precision")
     ranked = top_rows(described, ["theme"], [weight.desc(), F.asc("word")], n_words, "place")
     return ranked.select("theme", "n_posts", "place", "word", F.col("n").alias("n_with_word"), precision)
 
@@ -103,7 +122,7 @@ def discover_themes(
     refined: DataFrame,
     n_themes: int = 8,
     n_words: int = 10,
-    vocabulary_size: int = 4096,
+    n_features: int = 2**17,
     iterations: int = 12,
     seed: int = 0,
 ) -> DataFrame:
@@ -112,20 +131,13 @@ def discover_themes(
     A row has the `theme` and its `n_posts`, a `word` and its `place`, the theme's posts with the
     word, and `precision`: the theme's share of all posts with the word, which says how well the
     word would do as a keyword rule. Copies of a text count once in fitting, so that a slogan does
-    not become a theme.
+    not become a theme. Every post is in one theme; those without words are in `NO_THEME`, whose only
+    row has an empty word and no precision.
     """
-    distinct_words = F.sort_array(F.array_distinct(words(F.col("final_text")))).alias("words")
-    texts = materialize(refined.groupBy(distinct_words).agg(F.count("*").alias("copies")))
-    counts = texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("frequency"))
-    common = counts.where(F.col("frequency") >= _MIN_POSTS_PER_WORD)
-    vocabulary, size = materialize_counted(
-        top_rows(common, [], [F.desc("frequency"), F.asc("word")], vocabulary_size, "number")
-    )
-
-    numbering = Lexicon(vocabulary.select("word", "number").toDF("key", "value"))
-    numbered = numbering.map(texts, "numbers", F.col("words")).withColumn("numbers", F.array_compact("numbers"))
-    posts = materialize(numbered.select("numbers", "copies")).where(F.size("numbers") > 0)
-    if not size:
-        return _telling_words(posts.withColumn("theme", F.lit(1)), vocabulary, n_words)
-    frequencies = vocabulary.toArrow().sort_by("number")["frequency"].to_numpy()
-    return _telling_words(_assigned(posts, _fit(posts, frequencies, n_themes, iterations, seed)), vocabulary, n_words)
+    distinct_words = F.sort_array(F.array_distinct(words(F.coalesce("final_text", F.lit(""))))).alias("words")
+    numbers = F.transform("words", lambda word: F.pmod(F.xxhash64(word), F.lit(n_features)).cast("int") + 1)
+    texts = refined.groupBy(distinct_words).agg(F.count("*").alias("copies"))
+    texts = materialize(texts.withColumn("numbers", numbers))
+    posts, wordless = texts.where(F.size("words") > 0), texts.where(F.size("words") == 0)
+    assigned = _assigned(posts, _fit(posts, n_features, n_themes, iterations, seed))
+    return _telling_words(assigned.union(wordless.withColumn("theme", F.lit(NO_THEME))), n_words)

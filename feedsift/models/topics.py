@@ -2,34 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.functions.text import words
 from feedsift.functions.topics import DEFAULT_TOPICS, GENERAL, MILITARY, contains_any
 from feedsift.models.classifier import Trained, role, train_and_reload
+from feedsift.operators.ordering import with_running_in_order
 from feedsift.sources.scratch import materialize, write_and_read
 
-_SCORE_BINS = 1000
-
 
 def _surrounding_words() -> Column:
     """The words of `final_text` that would not give the topic away."""
     return F.filter(words(F.col("final_text")), lambda word: ~contains_any(word, DEFAULT_TOPICS.keywords))
 
 
-def _ranking_quality(tested: DataFrame) -> DataFrame:
-    """Accuracy, and the area under the ROC curve from a histogram of the scores."""
+def ranking_quality(tested: DataFrame) -> DataFrame:
+    """Accuracy, and the exact area under the ROC curve, in which ties count half."""
     is_positive = F.col("subject_tag") == MILITARY
-    bins = tested.groupBy(F.floor(F.col("score") * _SCORE_BINS).alias("bin")).agg(
+    by_score = tested.groupBy("score").agg(
         F.count_if(is_positive).alias("positives"),
         F.count_if(~is_positive).alias("negatives"),
         F.count_if((F.col("score") > 0.5) == is_positive).alias("right"),
     )
-    outscored = F.sum("negatives").over(Window.orderBy("bin")) - F.col("negatives") / 2
+    ranked = with_running_in_order(by_score, F.col("score"), {"negatives_below": F.col("negatives")})
+    outscored = F.col("negatives_below") + F.col("negatives") / 2
     n_rows = F.sum(F.col("positives") + F.col("negatives"))
     pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    return bins.withColumn("wins", F.col("positives") * outscored).agg(
+    return ranked.withColumn("wins", F.col("positives") * outscored).agg(
         n_rows.alias("n_rows"),
         F.try_divide(F.sum("right"), n_rows).alias("accuracy"),
         F.try_divide(F.sum("wins"), pairs).alias("area_under_roc"),
@@ -47,5 +47,5 @@ def learn_topic(refined: DataFrame, output: str) -> Trained:
     training = posts.where(F.col("role") == "train")
     classifier = train_and_reload(training, _surrounding_words(), "subject_tag", f"{output}/model")
     predictions = materialize(classifier.score(posts, _surrounding_words(), MILITARY).drop("final_text"))
-    quality = _ranking_quality(predictions.where(F.col("role") == "test"))
+    quality = ranking_quality(predictions.where(F.col("role") == "test"))
     return Trained(predictions, write_and_read(quality, f"{output}/report"))

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedsift.models import language, stance, tagger, topics
-from feedsift.models.themes import discover_themes
+from feedsift.models.classifier import TextClassifier
+from feedsift.models.themes import NO_THEME, discover_themes
 from feedsift.operators.lexicons import Lexicons
-from feedsift.plans.refine import RefineOptions, refine
+from feedsift.plans.refine import Enrichment, RefineOptions, refine
 from feedsift.queries import learning
-from feedsift.sources.tables import read_table
+from feedsift.sources.tables import TEXT, read_table
 from tests.support import bag, in_order, posts_with, sample_dir, table
 
 
@@ -45,6 +46,19 @@ def test_language_model_is_accurate_and_blind_to_held_out_labels(spark, data_dir
     assert bag(kept.select("sample_id")) == bag(predictions.where(F.col("predicted") == "en").select("sample_id"))
 
 
+def test_profiles_beat_word_lists_on_short_texts_and_serve_both_language_modes(spark, data_dir, lexicons):
+    texts = read_table(spark, data_dir, "labelled_texts")
+    detector = language.ProfileDetector(learning.language_profile_build(spark, data_dir))
+    by_profile, by_words = (language.held_out_accuracy(texts, way).first() for way in (detector, lexicons.detector))
+    assert by_profile.accuracy >= 0.9 and by_profile.short_accuracy >= max(0.8, by_words.short_accuracy)
+
+    posts, profiled = posts_with(spark, ["Protesters marching", "Привет, мир"]), lexicons.with_detector(detector)
+    log = table(spark, "translation_log", [(1, None, text, "translated", None) for text in in_order(posts, TEXT)])
+    assert in_order(refine(posts, RefineOptions(), profiled), TEXT) == ["Protesters marching"]
+    translated = refine(posts, RefineOptions(language_mode="translate"), profiled, Enrichment(translation_log=log))
+    assert in_order(translated, TEXT) == ["Protesters marching", "translated"]
+
+
 def test_tagger_is_accurate(spark, data_dir):
     judged = [row.predicted == row.tag for row in learning.learn_pos_tagger(spark, data_dir).collect() if row.tag]
     assert sum(judged) / len(judged) >= 0.85
@@ -109,12 +123,44 @@ def test_themes_recover_planted_word_groups(spark):
     texts = [" ".join(chance.sample(group, 4) + chance.sample(filler, 5)) for group in groups for _ in range(300)]
     refined = table(spark, "final_text string", zip([*texts, "", "unheard", *["common1 common2"] * 500]))
     found = defaultdict(set)
-    for row in discover_themes(refined, n_themes=3, n_words=12).collect():
+    wordless, *rows = sorted(discover_themes(refined, n_themes=3, n_words=12).collect())
+    assert wordless == (NO_THEME, 1, 1, "", 1, None)
+    for row in rows:
         found[row.theme].add(row.word)
         assert row.precision > 0.95
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
 
 
+def test_a_theme_of_rare_words_is_found_and_every_post_is_counted(spark):
+    chance = random.Random(0)
+    common = [[f"{stem}{number}" for number in range(2100)] for stem in ("aid", "bank")]
+    rare = [f"rare{number}" for number in range(400)]
+    texts = [" ".join(chance.sample(group, 70)) for group in common for _ in range(1500)]
+    texts += [" ".join(chance.sample(rare, 8)) for _ in range(500)]
+    commonest = Counter(word for text in texts for word in text.split()).most_common(4096)
+    assert not set(rare) & set(dict(commonest))
+
+    rows = discover_themes(table(spark, "final_text string", zip([*texts, "", None, "unheard"])), n_themes=5).collect()
+    sizes = {row.theme: row.n_posts for row in rows}
+    assert sum(sizes.values()) == len(texts) + 3 and sizes[NO_THEME] == 2
+    assert any(all(row.word in rare for row in rows if row.theme == theme) for theme in sizes)
+
+
+def test_hundreds_of_labels_can_be_learned(spark):
+    examples = table(spark, "lang string, word string", [(f"l{number}", f"w{number}") for number in range(300)])
+    features = F.array("word", F.upper("word"))
+    predicted = TextClassifier.train(examples, features, "lang", width=2**12).predict(examples, features, "unknown")
+    assert predicted.where("predicted = lang").count() == 300
+
+
+def test_the_area_under_the_roc_curve_is_exact(spark):
+    chance = random.Random(0)
+    military, protest = ([0.5 + chance.randrange(top) / 1e9 for _ in range(60)] for top in (50, 30))
+    rows = [("Military Action", score) for score in military] + [("Protest/Activism", score) for score in protest]
+    wins = sum((one > other) + (one == other) / 2 for one in military for other in protest)
+    assert topics.ranking_quality(table(spark, "subject_tag string, score double", rows)).first()[2] == wins / 60**2
+
+
 def test_open_ended_queries_run_on_awkward_tables(spark, awkward_dir):
     themes = learning.discover_topics(spark, awkward_dir).collect()
     assert len({(row.theme, row.place) for row in themes}) == len(themes) > 0
