@@ -11,9 +11,11 @@ from feedsift.operators.lexicons import Lexicons
 from feedsift.operators.timeline import FAILURES, OK, PAGE_KEY, collected_posts, distinct_pages, with_earlier_pages
 from feedsift.plans.refine import NO_ENRICHMENT, Enrichment, RefineOptions, refine_to_csv
 from feedsift.sources.csv_export import is_finished_export, read_export, write_csv
+from feedsift.sources.files import Folder
 from feedsift.sources.scratch import materialize
 from feedsift.sources.tables import POST_COLUMNS, TEXT
 
+_REFINED_MARK = "_refined"
 _POST_KEY = ("feed_id", "post_no")
 _KEYED_POSTS = "feed_id bigint, post_no bigint, created_at string, username string, sentiment_text string, url string"
 
@@ -55,13 +57,15 @@ def collect_and_refine(
 ) -> DataFrame:
     """Collect into `<output>/collected`, and refine those files into `<output>/refined`.
 
-    If the first stage was finished by an earlier run, the job starts from its files, unless
-    `collect_again` is set. Returns the refined posts with `feed_id` and `post_no`.
+    If the run before this one stopped between the stages, the job starts from its collected files,
+    unless `collect_again` is set. After a finished run it collects anew. Returns the refined posts
+    with `feed_id` and `post_no`.
     """
     spark, collected = page_log.sparkSession, f"{output}/collected"
-    if collect_again or not is_finished_export(spark, collected):
+    if collect_again or not is_finished_export(spark, collected) or Folder(spark, collected).has(_REFINED_MARK):
         write_csv(materialize(collected_posts(page_log, feeds)), collected, [*_POST_KEY, *POST_COLUMNS], _POST_KEY)
     posts = read_export(spark, collected, _KEYED_POSTS).withColumn("_key", F.struct(*_POST_KEY)).drop(*_POST_KEY)
     in_feed_order = replace(options, text_column=TEXT, key_column="_key")
     refined = refine_to_csv(posts, f"{output}/refined", in_feed_order, lexicons, enrichment)
+    Folder(spark, collected).publish_text(_REFINED_MARK, "")
     return refined.select("_key.*", "*").drop("_key")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedsift.functions.statuses import parse_statuses
+from feedsift.operators.lexicons import Lexicons
 from feedsift.plans.archive import PostArchive
 from feedsift.plans.collect import check_pages, collect_and_refine, collect_to_csv
 from feedsift.plans.ongoing_collection import OngoingCollection
@@ -68,15 +70,22 @@ def test_collecting_writes_feeds_in_order_and_replaces_earlier_output(spark, tmp
     assert set(bag(spark.read.json(f"{output}/_feeds/*.json"))) == {(1, 3), (2, 1)}
 
 
-def test_the_second_stage_restarts_from_the_collected_files(spark, tmp_path, lexicons):
-    def run(names, **choices):
+def test_only_a_stop_between_the_stages_reuses_the_collected_files(spark, tmp_path, lexicons):
+    def run(names, tables=lexicons, **choices):
         collect_and_refine(
-            pages(spark, page(1, 0, names)), quotas(spark, {}), str(tmp_path), USUAL_OPTIONS, lexicons, **choices
+            pages(spark, page(1, 0, names)), quotas(spark, {}), str(tmp_path), USUAL_OPTIONS, tables, **choices
         )
         return [record[-1] for record in csv_rows(tmp_path / "refined")]
 
+    def stop_after_collecting(names):
+        with pytest.raises(ValueError, match="needs the lexicon table"):
+            run(names, Lexicons())
+
     assert run("yx") == ["final_text", "post called y", "post called x"]
-    assert run("z") == ["final_text", "post called y", "post called x"]
+    assert run("z") == ["final_text", "post called z"]
+    stop_after_collecting("w")
+    assert run("v") == ["final_text", "post called w"]
+    stop_after_collecting("u")
     assert run("", collect_again=True) == ["final_text"]
 
 
