@@ -115,7 +115,7 @@ def first_rows(rows: DataFrame, key: str, limit: int, place: str = "row_no") ->
     return numbered.where(F.col(place) <= limit) if limit else numbered
 
 
-def newest(rows: DataFrame, by: Sequence[str], version: Sequence[str], *aggregates: Column) -> DataFrame:
+def newest(rows: DataFrame, by: Sequence[str], version: Sequence[str | Column], *aggregates: Column) -> DataFrame:
     """One row per `by` key: the one with the highest `version` columns, reduced before the shuffle."""
     others = F.struct(*(named(name) for name in rows.columns if name not in by))
     grouped = rows.groupBy(*by).agg(F.max_by(others, F.struct(*version)).alias("_newest"), *aggregates)

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsift.operators.joins import LookupTable, lookup
+from feedsift.operators.joins import LookupTable
 from feedsift.operators.ordering import newest
 from feedsift.operators.timeline import PAGE_KEY, allot, distinct_pages, taken_posts
 from feedsift.sources.scratch import materialize, materialize_counted
@@ -30,6 +30,7 @@ _PAGES = Table(
     "feed_id bigint, page_no int, outcome string, n_kept int, next_max_id string, take int, attempt int, "
     "posts array<struct<pos: int, created_at: string, username: string, sentiment_text: string, url: string>>",
     _fold_pages,
+    lookup_key="feed_id",
 )
 _POSITIONS = Table(
     "positions",
@@ -54,7 +55,7 @@ class OngoingCollection:
 
     Pages may be added in any order and any number of times. Each is decoded once and its posts are
     written once. When a late page stops its feed or uses up quota, the posts that it displaces are
-    withdrawn by a small correction, without rewriting them.
+    withdrawn by a small correction, without rewriting them. Only the feeds that get pages are read.
 
     With `resume`, a failed page only interrupts its feed. That choice and each feed's quota must
     stay the same for the life of the folder.
@@ -79,9 +80,10 @@ class OngoingCollection:
 
     def _changes(self, page_log: DataFrame, feeds: DataFrame) -> dict[Table, DataFrame]:
         known = None
-        if self.store.loads:
-            touched = page_log.select("feed_id").distinct()
-            known = LookupTable(lookup(self.store.read(_PAGES).drop("posts"), touched, "feed_id", "left_semi"))
+        if self.store.n_loads:
+            touched = LookupTable(page_log.select("feed_id").distinct())
+            nearby = self.store.read_around(_PAGES, touched.rows).drop("posts")
+            known = LookupTable(touched.join_to(nearby, "feed_id", "left_semi"))
             page_log = known.join_to(page_log, PAGE_KEY, "left_anti")
         pages, n_new = materialize_counted(distinct_pages(page_log, *_PAGE_FACTS, "posts"))
         if not n_new:

@@ -11,28 +11,64 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedsift.sources.files import Folder
 
 _MERGE_EVERY = 8
 
+# A table with a lookup key is sorted by this hash of it, in small Parquet pages that a reader can skip.
+_KEY_HASH = "_key_hash"
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+_MAX_PROBED_KEYS = 1000
+_EXACT_IN_LIST = 10
+
 
 @dataclass(frozen=True)
 class Table:
     """A table's name, its schema, and the `fold` that reduces the versions of each key to one row.
 
     The fold must not depend on the order or grouping of its input. Without one, rows just add up.
+    With a `lookup_key`, the rows of a few values of that column can be read without the rest.
     """
 
     name: str
     schema: str
     fold: Callable[[DataFrame], DataFrame] | None = None
+    lookup_key: str | None = None
+
+    def key_hash(self) -> Column:
+        return F.xxhash64(self.lookup_key).alias(_KEY_HASH)
+
+
+def _is_among(hashes: list[int]) -> str:
+    """Parquet checks a page against only the range of a long list, so this is a tree of short ones."""
+    if len(hashes) <= _EXACT_IN_LIST:
+        return f"{_KEY_HASH} IN ({', '.join(f'{value}L' for value in hashes)})"
+    return f"({_is_among(hashes[::2])} OR {_is_among(hashes[1::2])})"
+
+
+def _manifest_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
+def _mark_name(load: str) -> str:
+    return f"load-{quote(load, safe='')}"
+
+
+def _count_manifests(manifests: Folder) -> int:
+    """They are numbered without gaps, so a few probes find their end however long the history is."""
+    beyond = 1
+    while manifests.has(_manifest_name(beyond - 1)):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2, key=lambda n: not manifests.has(_manifest_name(n)))
 
 
 class Store:
@@ -42,39 +78,52 @@ class Store:
         self._spark = spark
         self._path = path
         self._manifests = Folder(spark, f"{path}/manifests")
-        published = self._manifests.names("*.json")
-        # A manifest is named after its number and its load.
-        self._loads = dict.fromkeys(unquote(name.partition("-")[2].removesuffix(".json")) for name in published)
-        # It lists each table's folders, with the number of merges that each has been through.
-        self._parts: dict[str, dict[str, int]] = {}
-        if published:
-            self._parts = json.loads(self._manifests.read_text(published[-1]))
+        # Each load but the last has a mark here. The last is named by the newest manifest.
+        self._marks = Folder(spark, f"{path}/loads")
+        self.n_loads = _count_manifests(self._manifests)
+        if not self.n_loads and self._manifests.names("*.json"):
+            raise ValueError(f"{path} was written in an older layout; load its data into a new folder.")
+        newest = self._manifest(self.n_loads - 1) if self.n_loads else {"load": None, "parts": {}}
+        self._last_load: str | None = newest["load"]
+        # Each table's folders, with the number of merges that each has been through.
+        self._parts: dict[str, dict[str, int]] = newest["parts"]
 
     @property
     def loads(self) -> list[str]:
-        """The finished loads, oldest first."""
-        return list(self._loads)
+        """The finished loads, oldest first. Only this reads the whole history."""
+        return [self._manifest(number)["load"] for number in range(self.n_loads)]
 
     def read(self, table: Table) -> DataFrame:
         """A snapshot of the table; later loads do not change it."""
         return self._read(table, list(self._parts.get(table.name, {})))
 
+    def read_around(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """A part of the snapshot that has all rows whose lookup key occurs in `wanted`.
+
+        Up to `_MAX_PROBED_KEYS` keys are pushed into the scan, which then reads about one page per
+        key and merged folder. For more keys than that, the whole table is read.
+        """
+        folders = list(self._parts.get(table.name, {}))
+        hashes = wanted.select(table.key_hash()).distinct().take(_MAX_PROBED_KEYS + 1) if folders else []
+        if len(hashes) > _MAX_PROBED_KEYS:
+            return self._read(table, folders)
+        return self._read(table, folders if hashes else [], _is_among([row[0] for row in hashes]))
+
     def commit(self, load: str, changes: Callable[[], dict[Table, DataFrame]]) -> bool:
         """Apply a load's changes (at most one row per key and table), unless it is already finished.
 
         Returns whether anything was committed; `changes` may return no tables to skip the load.
         """
-        if load in self._loads or not (tables := changes()):
+        if load == self._last_load or self._marks.has(_mark_name(load)) or not (tables := changes()):
             return False
         parts = dict(self._parts)
         for table, rows in tables.items():
             parts[table.name] = self._merged(table, parts.get(table.name, {}) | {self._write(table, rows): 0})
-        number = f"{len(self._loads):012d}"
-        if self._manifests.names(f"{number}-*"):
-            raise FileExistsError(f"Another writer has changed {self._path}.")
-        self._manifests.publish_text(f"{number}-{quote(load, safe='')}.json", json.dumps(parts))
-        self._loads[load] = None
-        self._parts = parts
+        if self._last_load is not None and not self._marks.has(_mark_name(self._last_load)):
+            self._marks.publish_text(_mark_name(self._last_load), "")
+        # This fails if another writer has taken the number.
+        self._manifests.publish_text(_manifest_name(self.n_loads), json.dumps({"load": load, "parts": parts}))
+        self.n_loads, self._last_load, self._parts = self.n_loads + 1, load, parts
         return True
 
     def unused_folders(self) -> list[str]:
@@ -86,15 +135,23 @@ class Store:
     def _location(self, folder: str) -> str:
         return f"{self._path}/data/{folder}"
 
-    def _read(self, table: Table, folders: list[str]) -> DataFrame:
+    def _manifest(self, number: int) -> dict:
+        return json.loads(self._manifests.read_text(_manifest_name(number)))
+
+    def _read(self, table: Table, folders: list[str], condition: str = "true") -> DataFrame:
         if not folders:
             return self._spark.createDataFrame([], table.schema).limit(0)
-        rows = self._spark.read.schema(table.schema).parquet(*map(self._location, folders))
+        reader = self._spark.read.schema(f"{table.schema}, {_KEY_HASH} bigint")
+        rows = reader.parquet(*map(self._location, folders)).where(condition).drop(_KEY_HASH)
         return table.fold(rows).select(rows.columns) if table.fold and len(folders) > 1 else rows
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = f"{table.name}-{uuid.uuid4().hex}"
-        rows.to(StructType.fromDDL(table.schema)).write.parquet(self._location(folder))
+    def _write(self, table: Table, rows: DataFrame, is_merge: bool = False) -> str:
+        folder, rows = f"{table.name}-{uuid.uuid4().hex}", rows.to(StructType.fromDDL(table.schema))
+        if table.lookup_key:
+            hashed, row_hash = rows.select("*", table.key_hash()), F.xxhash64(*rows.columns)
+            # Merged folders hold most of the history and are sorted as a whole; a hot key may span tasks.
+            rows = hashed.orderBy(_KEY_HASH, row_hash) if is_merge else hashed.sortWithinPartitions(_KEY_HASH)
+        rows.write.options(**_SMALL_PAGES if table.lookup_key else {}).parquet(self._location(folder))
         return folder
 
     def _merged(self, table: Table, parts: dict[str, int]) -> dict[str, int]:
@@ -103,5 +160,5 @@ class Store:
         while len(peers := [folder for folder in parts if parts[folder] == age]) >= _MERGE_EVERY:
             age += 1
             parts = {folder: parts[folder] for folder in parts if folder not in peers}
-            parts[self._write(table, self._read(table, peers))] = age
+            parts[self._write(table, self._read(table, peers), is_merge=True)] = age
         return parts

@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from feedsift.settings import configured
 from feedsift.sources.tables import SCHEMAS
 
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
+# State lives on the executors' disks instead of their heaps, and a batch saves only what it changed.
+_ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
     """A stream of the Parquet files that land in `folder`, with the declared schema of `table`."""
@@ -24,7 +32,7 @@ def first_sightings(stream: DataFrame, *key: str) -> DataFrame:
 
     Streaming deduplication has no step before its shuffle, so copies are first merged inside each
     Arrow batch; otherwise one task would receive every copy of a much-repeated row. There is no
-    watermark, so the state holds each key for good: use RocksDB state stores for long histories.
+    watermark, so the state holds each key for good; `start_batches` keeps it in RocksDB.
     """
 
     def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,17 +43,6 @@ def first_sightings(stream: DataFrame, *key: str) -> DataFrame:
     return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates(list(key))
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count or usual)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
-
-
 def start_batches(
     stream: DataFrame,
     path: str,
@@ -64,5 +61,6 @@ def start_batches(
     """
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{path}/progress")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _shuffle_partitions(stream.sparkSession, state_partitions):
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with configured(stream.sparkSession, _ROCKSDB_STATE | partitions):
         return writer.foreachBatch(apply).start()

@@ -8,12 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedsift.sources.scratch import new_folder
+from feedsift.sources.scratch import ROW_ID, materialize_with_ids, new_folder
 from feedsift.streaming.files import read_arrivals
 
-# What decides the portion of a row of each table.
-_PORTION_KEYS = {"posts": ("seq",), "page_log": ("feed_id", "page_no"), "stance_log": ("call_id",)}
-
 
 def portions(rows: DataFrame, count: int, *key: str) -> list[DataFrame]:
     """Deal all rows into `count` portions by `key`. Every row is in exactly one."""
@@ -25,12 +22,13 @@ def replay(start: Callable[..., StreamingQuery], deliveries: int = 3, **tables:
     """Land `tables` as files in several deliveries, and run a streaming job to its end after each.
 
     `start` gets a stream for each table, in the order given. Every run restarts from the saved
-    progress of the one before, and rows arrive in no particular order.
+    progress of the one before. Rows are dealt by their place and not by their content, so they
+    arrive in no particular order, and copies of a row mostly in different deliveries.
     """
     spark = next(iter(tables.values())).sparkSession
     inbox = new_folder(spark, "inbox")
-    dealt = {name: portions(rows, deliveries, *_PORTION_KEYS[name]) for name, rows in tables.items()}
+    dealt = {name: portions(materialize_with_ids(rows), deliveries, ROW_ID) for name, rows in tables.items()}
     for delivery in range(deliveries):
         for name in tables:
-            dealt[name][delivery].write.parquet(f"{inbox}/{name}", mode="append")
+            dealt[name][delivery].drop(ROW_ID).write.parquet(f"{inbox}/{name}", mode="append")
         start(*(read_arrivals(spark, f"{inbox}/{name}", name) for name in tables)).awaitTermination()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedsift.functions.stance import STANCES
-from feedsift.operators.joins import LookupTable, lookup
+from feedsift.operators.joins import LookupTable
 from feedsift.operators.ordering import newest
 from feedsift.operators.stance import EXCERPT_KEY, excerpt_key, labelled_calls
 from feedsift.sources.scratch import materialize
@@ -17,8 +17,13 @@ from feedsift.streaming.files import start_batches
 _CALL = "call_id bigint, called_at timestamp, stance_category string"
 _CALL_ORDER = ("called_at", "call_id")
 
-_POSTS = Table("posts", f"{EXCERPT_KEY} binary, seq bigint")
-_CALLS = Table("calls", f"{EXCERPT_KEY} binary, {_CALL}", lambda calls: newest(calls, [EXCERPT_KEY], _CALL_ORDER))
+_POSTS = Table("posts", f"{EXCERPT_KEY} binary, seq bigint", lookup_key=EXCERPT_KEY)
+_CALLS = Table(
+    "calls",
+    f"{EXCERPT_KEY} binary, {_CALL}",
+    lambda calls: newest(calls, [EXCERPT_KEY], _CALL_ORDER),
+    lookup_key=EXCERPT_KEY,
+)
 _LABELS = Table("labels", f"seq bigint, {_CALL}", lambda labels: newest(labels, ["seq"], _CALL_ORDER))
 
 
@@ -27,6 +32,7 @@ class LiveStanceLabels:
 
     A stream-to-stream join would pair every copy of a slogan with every call about it. Instead, the
     job remembers one call per excerpt and each post's excerpt key, and joins those to what is new.
+    A batch reads the calls of its own excerpts only, and old posts only where the latest call changed.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -53,10 +59,10 @@ class LiveStanceLabels:
         def together(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
 
-        stored_calls = lookup(
-            self.store.read(_CALLS), arrived.select(EXCERPT_KEY).distinct(), EXCERPT_KEY, "left_semi"
-        )
-        latest = LookupTable(newest(together(stored_calls, new_calls), [EXCERPT_KEY], _CALL_ORDER))
-        posts = together(self.store.read(_POSTS), new_posts).withColumnRenamed("is_new", "is_new_post")
+        touched = LookupTable(arrived.select(EXCERPT_KEY).distinct())
+        stored_calls = touched.join_to(self.store.read_around(_CALLS, touched.rows), EXCERPT_KEY, "left_semi")
+        latest = LookupTable(newest(together(stored_calls, new_calls), [EXCERPT_KEY], [*_CALL_ORDER, ~is_new]))
+        stored_posts = self.store.read_around(_POSTS, latest.rows.where(is_new))
+        posts = together(stored_posts, new_posts).withColumnRenamed("is_new", "is_new_post")
         labels = latest.join_to(posts, EXCERPT_KEY, "inner").where(is_new | F.col("is_new_post"))
         return {_POSTS: new_posts, _CALLS: latest.rows.where(is_new), _LABELS: labels}

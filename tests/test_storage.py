@@ -7,8 +7,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from feedsift.sources.files import Folder
 from feedsift.sources.lexicon_files import builtin_emoji_names, read_frequency_dictionary, read_wordnet, usual_tags
-from feedsift.sources.scratch import new_folder, shared_folder
+from feedsift.sources.scratch import new_folder, shared_folder, stored, temporary_workspace
 from feedsift.sources.store import Store, Table
 from tests.support import bag, table
 
@@ -46,6 +47,34 @@ def test_folders_are_merged_as_they_pile_up_and_snapshots_stay_valid(spark, tmp_
     assert len(store.unused_folders()) == 8
 
 
+def test_opening_a_store_does_not_list_its_history(spark, tmp_path, monkeypatch):
+    for number in range(6):
+        assert Store(spark, str(tmp_path)).commit(f"load-{number}", adding(spark, 1))
+        monkeypatch.setattr(Folder, "names", None)
+    store = Store(spark, str(tmp_path))
+    assert store.n_loads == 6 and not any(store.commit(f"load-{number}", adding(spark, 1)) for number in range(6))
+
+
+def test_a_few_keys_are_read_without_most_of_a_long_history(spark, tmp_path):
+    events, store = Table("events", "key bigint, id bigint", lookup_key="key"), Store(spark, str(tmp_path))
+    for number in range(9):
+        rows = spark.range(number * 100_000, (number + 1) * 100_000, 1, 1).withColumn("key", F.col("id") % 50_000)
+        store.commit(f"load-{number}", {events: rows}.copy)
+    nearby = store.read_around(events, spark.range(12).toDF("key"))
+    assert bag(nearby.select("key")) == {(key,): 18 for key in range(12)} and nearby.collect()
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 60_000
+    assert store.read_around(events, spark.range(0).toDF("key")).inputFiles() == []
+    assert store.read_around(events, spark.range(20_000).toDF("key")).count() == 900_000
+
+
+def test_a_workspace_removes_only_its_own_folder(spark, tmp_path):
+    with temporary_workspace(spark, "steps") as work:
+        (file,) = work.store(spark.range(0, 3, 1, 1)).inputFiles()
+        neighbour = stored(spark.range(2), "result")
+    assert not Folder(spark, file).exists() and neighbour.count() == 2
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     one, other = Store(spark, str(tmp_path)), Store(spark, str(tmp_path))
     one.commit("mine", adding(spark, 1))

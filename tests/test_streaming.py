@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedsift.sources.store import Store
-from feedsift.streaming.counts import TopicMonitor
-from feedsift.streaming.files import read_arrivals
+from feedsift.streaming.counts import CollectionMonitor, TopicMonitor
+from feedsift.streaming.files import read_arrivals, start_batches
 from feedsift.streaming.posts import LiveCollector, LiveRefiner
+from feedsift.streaming.replay import replay
+from feedsift.streaming.stance import LiveStanceLabels
 from tests.pages import page
 from tests.support import bag, in_order, table
 
@@ -22,7 +26,7 @@ def post(seq, url):
     return seq, "2025-03-01T10:30:00Z", "ann", "The rally", url
 
 
-def run_until_stopped_after_storing(job, stream, monkeypatch):
+def run_until_stopped_after_storing(job, streams, monkeypatch):
     """Stop a job at the worst moment: its batch is stored, but its progress is not yet saved."""
     commit = Store.commit
 
@@ -32,7 +36,7 @@ def run_until_stopped_after_storing(job, stream, monkeypatch):
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
         patch.setattr(Store, "commit", commit_and_stop)
-        job.start(stream).awaitTermination()
+        job.start(*streams).awaitTermination()
 
 
 def test_late_pages_displace_and_withdraw_posts(spark, tmp_path):
@@ -49,7 +53,7 @@ def test_late_pages_displace_and_withdraw_posts(spark, tmp_path):
 def test_a_repeated_batch_is_appended_once(spark, lexicons, tmp_path, monkeypatch):
     path, inbox = str(tmp_path / "job"), tmp_path / "inbox"
     run_until_stopped_after_storing(
-        LiveRefiner(spark, path, lexicons), deliver(spark, inbox, "posts", [post(1, "a")]), monkeypatch
+        LiveRefiner(spark, path, lexicons), [deliver(spark, inbox, "posts", [post(1, "a")])], monkeypatch
     )
     restarted = LiveRefiner(spark, path, lexicons)
     restarted.start(deliver(spark, inbox, "posts", [post(2, "a")])).awaitTermination()
@@ -59,8 +63,51 @@ def test_a_repeated_batch_is_appended_once(spark, lexicons, tmp_path, monkeypatc
 def test_counts_survive_a_stop_and_ignore_posts_collected_again(spark, tmp_path, monkeypatch):
     path, inbox = str(tmp_path / "job"), tmp_path / "inbox"
     run_until_stopped_after_storing(
-        TopicMonitor(spark, path), deliver(spark, inbox, "posts", [post(1, None)]), monkeypatch
+        TopicMonitor(spark, path), [deliver(spark, inbox, "posts", [post(1, None)])], monkeypatch
     )
     restarted = TopicMonitor(spark, path)
     restarted.start(deliver(spark, inbox, "posts", [post(2, None), post(3, "")])).awaitTermination()
     assert bag(restarted.counts().drop("window_start")) == {("Protest/Activism", 2): 6}
+
+
+def test_progress_counts_a_repeated_page_once_and_a_late_page_in_its_own_hour(spark, tmp_path, monkeypatch):
+    path, inbox, repeated = str(tmp_path / "job"), tmp_path / "inbox", page(1, 5, "ab", minute=600)
+    run_until_stopped_after_storing(
+        CollectionMonitor(spark, path), [deliver(spark, inbox, "page_log", [repeated])], monkeypatch
+    )
+    restarted = CollectionMonitor(spark, path)
+    query = restarted.start(deliver(spark, inbox, "page_log", [repeated, page(1, 0, "", 429)]))
+    query.awaitTermination()
+    counts = restarted.counts().orderBy("hour_start").drop("instance", "hour_start")
+    assert list(map(tuple, counts.collect())) == [(1, 1, 1, 0, 0), (1, 0, 0, 2, 2)]
+    assert all("rocksdbSstFileSize" in state.customMetrics for state in query.lastProgress.stateOperators)
+
+
+def test_labels_follow_the_latest_call_through_late_rows_repeats_and_a_stop(spark, tmp_path, monkeypatch):
+    def call(call_id, minute, response):
+        return call_id, 1, datetime(2025, 3, 1, tzinfo=UTC) + timedelta(minutes=minute), "The rally", response, None
+
+    def streams(posts, calls):
+        return deliver(spark, tmp_path / "posts", "posts", posts), deliver(spark, tmp_path / "log", "stance_log", calls)
+
+    def after(posts, calls):
+        job = LiveStanceLabels(spark, str(tmp_path / "job"))
+        job.start(*streams(posts, calls)).awaitTermination()
+        return sorted(bag(job.labels().select("seq", "call_id")).elements())
+
+    first = streams([post(1, "a")], [call(7, 30, "Neutral")])
+    run_until_stopped_after_storing(LiveStanceLabels(spark, str(tmp_path / "job")), first, monkeypatch)
+    assert after([post(2, "b")], [call(7, 30, "Neutral"), call(8, 10, "Pro-Iran")]) == [(1, 7), (2, 7)]
+    # Neither the repeated call nor the late, older one made the job write the first post's label again.
+    assert spark.read.parquet(f"{tmp_path}/job/data/labels-*").count() == 2
+    assert after([], [call(9, 40, "Anti-Iran"), call(10, 50, "no idea")]) == [(1, 9), (2, 9)]
+
+
+def test_a_replay_delivers_copies_of_a_row_in_different_batches(spark, tmp_path):
+    sizes = []
+
+    def start(stream):
+        return start_batches(stream, str(tmp_path), lambda batch, _: sizes.append(batch.count()), every=None)
+
+    replay(start, page_log=table(spark, "page_log", [page(1, 0, "a")] * 30))
+    assert sum(sizes) == 30 and len(sizes) == 3 and all(sizes)
