@@ -7,14 +7,19 @@ import time
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import partial
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsift.functions.stance import RATE_LIMIT_MARK
 from feedsift.operators.ordering import newest
+from feedsift.sources.files import Folder
+from feedsift.sources.journal import Journal
 from feedsift.sources.scratch import materialize_counted, new_folder, write_and_read
+from feedsift.sources.shipping import ship_library
 from feedsift.sources.store import Store, Table
 
 _REPLY_SCHEMA = "request string, response string, error string"
@@ -22,6 +27,7 @@ _REPLIES = Table("replies", f"{_REPLY_SCHEMA}, wave bigint", lambda rows: newest
 
 _UNPACED_CALLS_PER_WORKER = 5000
 _PACED_WAVE_SECONDS = 120
+_UNSAVED_SECONDS = 1.0
 
 
 @dataclass(frozen=True)
@@ -44,10 +50,13 @@ class Service:
     which raises if the call fails. The credential is masked in whatever comes back.
 
     `workers` tasks call at once, each pausing that many times as long, so the job as a whole keeps
-    to `pacing`. The default is one worker for a paced service, and one per core otherwise.
+    to `pacing`. The default is one worker for a paced service, and one per core otherwise. When one
+    worker meets a rate limit, all of them pause before their next call.
 
-    Requests go out in waves of about `wave_size`, and each wave is stored before the next starts.
-    A stopped job or a lost executor repeats calls of the current wave only.
+    Each worker saves its replies to a journal as they come: every `save_every` replies, and one by
+    one if they are a second or more apart. So a stopped job or a lost executor repeats at most
+    `save_every` calls per worker. After each wave of about `wave_size` requests, the journal is
+    folded into the stored table.
     """
 
     connect: Callable[[str | None], Callable[[str], str | None]]
@@ -56,15 +65,16 @@ class Service:
     pacing: Pacing = DEFAULT_PACING
     workers: int | None = None
     wave_size: int | None = None
+    save_every: int = 8
 
     def replies(self, spark: SparkSession) -> DataFrame:
         """The latest stored `response` or `error` for every `request` sent so far."""
-        return Store(spark, self.store).read(_REPLIES).drop("wave")
+        return self._recovered(spark).read(_REPLIES).drop("wave")
 
     def ask(self, requests: DataFrame, resend_failed: bool = False) -> DataFrame:
         """Send each distinct `request` that has no stored reply, and return all `replies`."""
         spark = requests.sparkSession
-        store = Store(spark, self.store)
+        store = self._recovered(spark)
         settled = store.read(_REPLIES)
         if resend_failed:
             settled = settled.where(F.col("response").isNotNull())
@@ -75,42 +85,65 @@ class Service:
         pause = self.pacing.after_success
         workers = self.workers or (1 if pause else spark.sparkContext.defaultParallelism)
         usual_size = max(workers, int(_PACED_WAVE_SECONDS / pause)) if pause else workers * _UNPACED_CALLS_PER_WORKER
+        ship_library(spark)
         for wave in _waves(pending, math.ceil(count / (self.wave_size or usual_size))):
-            answered = wave.repartition(workers, "request").mapInPandas(self._caller(workers), _REPLY_SCHEMA)
-            changes = {_REPLIES: answered.withColumn("wave", F.lit(len(store.loads)))}
-            store.commit(f"wave-{uuid.uuid4().hex}", changes.copy)
+            with Folder(spark, self._journal_path(store)).temporary_child("wave", keep_on_failure=True) as journal:
+                call_all = partial(self._call_all, Folder(spark, journal).uri(), workers)
+                _commit(store, wave.repartition(workers, "request").mapInPandas(call_all, _REPLY_SCHEMA))
         return store.read(_REPLIES).drop("wave")
 
-    def _caller(self, workers: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-        """The task's function. It closes over plain values, so executors need not import this package."""
-        connect, credential = self.connect, self.credential
-        after_success, after_rate_limit = workers * self.pacing.after_success, workers * self.pacing.after_rate_limit
-
-        def masked(value: object) -> str:
-            return str(value).replace(credential, "[credential]") if credential else str(value)
-
-        def call(send: Callable[[str], str | None], request: str) -> tuple[str, str | None, str | None]:
-            try:
-                reply = send(request)
-            except Exception as failure:
-                error = masked(failure)
-                if RATE_LIMIT_MARK in error and after_rate_limit:
-                    time.sleep(after_rate_limit)
-                return request, None, error
-            if after_success:
-                time.sleep(after_success)
-            return request, None if reply is None else masked(reply), None
-
-        def call_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            try:
-                send = connect(credential)
-            except Exception as failure:
-                raise ConnectionError(f"Could not connect to the service: {masked(failure)}") from None
-            for batch in batches:
-                calls = [call(send, request) for request in batch["request"]]
-                yield pd.DataFrame(calls, columns=["request", "response", "error"], dtype=object)
-
-        return call_all
+    def _journal_path(self, store: Store) -> str:
+        return f"{self.store}/journal/{store.n_loads}"
+
+    def _recovered(self, spark: SparkSession) -> Store:
+        """The store, with whatever an interrupted wave has left in its journal."""
+        store = Store(spark, self.store)
+        if Folder(spark, self._journal_path(store)).exists():
+            saved = spark.read.schema(_REPLY_SCHEMA).json(self._journal_path(store), recursiveFileLookup=True)
+            _commit(store, saved.dropDuplicates(["request"]))
+        return store
+
+    def _masked(self, value: object) -> str:
+        return str(value).replace(self.credential, "[credential]") if self.credential else str(value)
+
+    def _reply(self, send: Callable[[str], str | None], request: str) -> dict[str, str | None]:
+        try:
+            response = send(request)
+        except Exception as failure:
+            return {"request": request, "response": None, "error": self._masked(failure)}
+        return {"request": request, "response": None if response is None else self._masked(response), "error": None}
+
+    def _call_all(self, journal_uri: str, workers: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """One worker's share of a wave."""
+        journal = Journal(journal_uri, TaskContext.get().partitionId())
+        replies, unsaved, saved_at = {reply["request"]: reply for reply in journal.saved()}, [], time.monotonic()
+        try:
+            send = self.connect(self.credential)
+        except Exception as failure:
+            raise ConnectionError(f"Could not connect to the service: {self._masked(failure)}") from None
+        for request in (request for batch in batches for request in batch["request"] if request not in replies):
+            self._back_off(journal)
+            reply = replies[request] = self._reply(send, request)
+            if RATE_LIMIT_MARK in (reply["error"] or "") and self.pacing.after_rate_limit:
+                journal.ask_for_pause()
+            pause = workers * self.pacing.after_success if reply["error"] is None else 0
+            unsaved.append(reply)
+            if len(unsaved) >= self.save_every or time.monotonic() + pause - saved_at >= _UNSAVED_SECONDS:
+                journal.save(unsaved)
+                unsaved, saved_at = [], time.monotonic()
+            time.sleep(pause)
+        if unsaved:
+            journal.save(unsaved)
+        self._back_off(journal)
+        yield pd.DataFrame(replies.values(), columns=["request", "response", "error"], dtype=object)
+
+    def _back_off(self, journal: Journal) -> None:
+        while self.pacing.after_rate_limit and journal.is_pause_due():
+            time.sleep(self.pacing.after_rate_limit)
+
+
+def _commit(store: Store, replies: DataFrame) -> None:
+    store.commit(f"wave-{uuid.uuid4().hex}", {_REPLIES: replies.withColumn("wave", F.lit(store.n_loads))}.copy)
 
 
 def _waves(pending: DataFrame, count: int) -> Iterator[DataFrame]:

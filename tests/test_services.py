@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import time
 from datetime import UTC, datetime, timedelta
 from itertools import pairwise
@@ -15,6 +16,7 @@ from feedsift.operators.service import UNPACED, Pacing, Service
 from feedsift.operators.translation import translate_texts
 from feedsift.plans.refine import Enrichment, RefineOptions, refine
 from feedsift.plans.stance_labels import StanceLabels
+from feedsift.sources.journal import Journal
 from feedsift.sources.tables import TEXT
 from tests.support import bag, in_order, posts_with, table
 
@@ -29,7 +31,7 @@ class Recorder:
         self._log = folder / "calls.jsonl"
         self._log.touch()
 
-    def service(self, breaks_after=None, pacing=UNPACED, **choices):
+    def service(self, breaks_after=None, dies_after=None, pacing=UNPACED, **choices):
         log = self._log
 
         def connect(credential):
@@ -37,6 +39,8 @@ class Recorder:
                 raise OSError(f"refused {credential}")
 
             def send(request):
+                if dies_after is not None and len(log.read_text().splitlines()) >= dies_after:
+                    os._exit(1)
                 with log.open("a") as calls:
                     calls.write(json.dumps([request, time.time()]) + "\n")
                 if "bad" in request:
@@ -84,6 +88,33 @@ def test_a_restart_sends_only_what_is_not_stored(spark, recorder):
     assert recorder.sent == texts
 
 
+@pytest.mark.parametrize("workers", [1, None])
+def test_a_worker_killed_within_a_wave_loses_only_a_few_replies(spark, recorder, workers):
+    texts, service = [f"text {number:03}" for number in range(1000)], recorder.service(workers=workers)
+    with pytest.raises(Exception, match="crashed"):
+        recorder.service(dies_after=900, workers=workers).ask(requests(spark, texts))
+    assert service.ask(requests(spark, texts)).where("response = upper(request)").count() == len(texts)
+    n_repeated = len(recorder.sent) - len(texts)
+    assert n_repeated <= service.save_every * (workers or spark.sparkContext.defaultParallelism)
+
+
+def test_a_repeated_task_finds_what_its_earlier_attempt_saved(tmp_path):
+    Journal(tmp_path.as_uri(), 3).save([{"request": "a\nb"}, {"request": "é"}])
+    assert list(Journal(tmp_path.as_uri(), 3).saved()) == [{"request": "a\nb"}, {"request": "é"}]
+    assert list(Journal(tmp_path.as_uri(), 4).saved()) == []
+    with pytest.raises(FileNotFoundError, match="shared folder"):
+        Journal((tmp_path / "on another machine").as_uri(), 3)
+
+
+def test_a_rate_limit_pauses_every_worker(spark, recorder):
+    texts = ["bad", *(f"text {number}" for number in range(80))]
+    recorder.service(pacing=Pacing(0.02, 1.5), workers=2).ask(requests(spark, texts))
+    limited_at = dict(recorder.calls)["bad"]
+    assert recorder.sent == sorted(texts)
+    # The other worker may have had one call under way.
+    assert sum(limited_at < at < limited_at + 1.5 for _, at in recorder.calls) <= 1
+
+
 def test_pauses_follow_successes_and_rate_limits(spark, recorder):
     assert Pacing() == Pacing(after_success=4.1, after_rate_limit=60)
     recorder.service(pacing=Pacing(0.05, 0.3)).ask(requests(spark, ["a", "bad", "b", "bad too", "c"]))
