@@ -114,12 +114,12 @@ def _statistics(texts: pa.Array) -> dict[str, np.ndarray]:
 def _points(counts: dict[str, np.ndarray]) -> np.ndarray:
     """The statistics as shares, which have one scale and do not depend on the length.
 
-    The divisors are padded by a few words or lines, so that chance does not make short texts look odd.
+    The divisors are padded, so that a repeated line or a telephone number does not make a short text look odd.
     """
-    n_words, n_chars, n_lines = counts["n_words"] + 5, counts["word_chars"] + 25, counts["n_lines"] + 5
+    n_words, n_chars, n_lines = counts["n_words"] + 5, counts["word_chars"] + 200, counts["n_lines"] + 5
     return np.column_stack(
         [
-            n_words / n_chars,
+            n_words / (counts["word_chars"] + 25),
             counts["n_dup_lines"] / n_lines,
             *(counts[name] / n_words for name in ("n_symbols", "n_repeat_words", "n_doubled_words")),
             *(counts[name] / n_chars for name in ("n_capitals", "n_digits", "n_punctuation")),

@@ -40,11 +40,11 @@ class SecretModel:
 
 
 def fit_secret_model(findings: DataFrame, terms: DataFrame, options: ForestOptions = ForestOptions()) -> SecretModel:
-    """Train on reviewed findings: `value`, `before`, `after` and `path` as a scan gives them, and `is_secret`.
+    """Train on labelled findings: `value`, `before`, `after` and `path` as a scan gives them, and `is_secret`.
 
     `terms` is a dictionary of `term` and `term_count`. Findings without a value or a label are
     ignored, other nulls are empty, and repeated findings count once. A model fitted on no findings
-    rules nothing out, which is the way to get a first list to review.
+    rules nothing out, which is the way to get a first list to label.
     """
     commonest = terms.where(F.length("term") < 32).orderBy(F.desc("term_count"), "term").limit(options.max_words)
     dictionary = frozenset(commonest.select(F.lower("term")).toArrow()[0].to_pylist())
