@@ -17,7 +17,7 @@ _DRAFT = "_draft"
 
 
 class Journal:
-    """One task's view of a wave's folder, which the driver has made."""
+    """One task's view of a wave's folder, which must exist."""
 
     def __init__(self, uri: str, task: int) -> None:
         self._system, folder = FileSystem.from_uri(uri)
