@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +22,17 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 _PIECE_BYTES = 2**19
 _ROW_BYTES = 256
 
+# Each task holds several copies of an Arrow batch outside the heap, and Spark's default batch is large.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * _PIECE_BYTES
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Send the library to the executors, and ask for small batches unless the session has chosen a size."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
 
 def text_of(column: str) -> Column:
     """A text column as tasks get it: bytes that are not UTF-8 become U+FFFD."""
@@ -56,7 +67,7 @@ def with_measures(rows: DataFrame, inputs: Sequence[Column], measure: Callable[.
 
     Only the inputs cross to Python, and nothing is shuffled. Columns of the same names are replaced.
     """
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -75,7 +86,7 @@ def map_partitions(
     rows: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """The rows of `schema` that `produce` makes from the batches of each partition."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
     return rows.mapInArrow(lambda batches: (_batch(columns, arrow_schema) for columns in produce(batches)), fields)

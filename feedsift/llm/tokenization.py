@@ -10,6 +10,7 @@ import json
 import os
 import re
 import sys
+import weakref
 from dataclasses import dataclass
 from functools import cache, cached_property, lru_cache
 from itertools import chain
@@ -97,9 +98,13 @@ class _PlainTextShortcut:
         plain = [point for point in range(0x460) if self._PLAIN.fullmatch(chr(point))]
         to_bytes = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._normalized = {point: tokenizer.normalizer.normalize_str(chr(point)) for point in plain}
-        self._as_bytes = {point: to_bytes.pre_tokenize_str(chr(point))[0][0] for point in plain}
-        self._words, self._model = regex.compile(pattern).findall, tokenizer.model
-        self._word_ids = lru_cache(maxsize=2**14)(self._tokenized)
+        as_bytes, model = {point: to_bytes.pre_tokenize_str(chr(point))[0][0] for point in plain}, tokenizer.model
+
+        @lru_cache(maxsize=2**14)
+        def word_ids(word: str) -> list[int]:
+            return [token.id for token in model.tokenize(word.translate(as_bytes))]
+
+        self._words, self._word_ids = regex.compile(pattern).findall, word_ids
 
     @classmethod
     def of(cls, tokenizer: tokenizers.Tokenizer) -> _PlainTextShortcut | None:
@@ -118,9 +123,6 @@ class _PlainTextShortcut:
                 return cls(tokenizer, pattern)
         return None
 
-    def _tokenized(self, word: str) -> list[int]:
-        return [token.id for token in self._model.tokenize(word.translate(self._as_bytes))]
-
     def encode(self, text: str) -> list[int] | None:
         """The ids of a text without special tokens, or None if it is not plain."""
         if not self._PLAIN.fullmatch(text):
@@ -205,8 +207,11 @@ class Tokenizer:
 
     @cached_property
     def cache(self) -> PreTokenCache:
-        """As part of a broadcast value, the cache lasts from task to task in each Python worker."""
-        return PreTokenCache(self)
+        """As part of a broadcast value, the cache lasts from task to task in each Python worker.
+
+        It refers back only weakly, so its memory is free as soon as the worker drops the value.
+        """
+        return PreTokenCache(weakref.proxy(self))
 
 
 class PreTokenCache:
