@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedsift.functions.columns import let, named, quotient, unused_name
 from feedsift.llm.identity import document_key
 from feedsift.llm.suffix_array import common_prefixes, sort_suffixes
-from feedsift.operators.joins import lookup
+from feedsift.operators.joins import lookup, salted_join
 from feedsift.operators.ordering import with_running
 from feedsift.settings import BLOCK_ROWS
 from feedsift.sources.scratch import Workspace, stored, temporary_workspace
@@ -48,7 +48,7 @@ def _lines(text: Column) -> Column:
 
 
 def _line_symbols(docs: DataFrame, rule: RunRule, doc_id: str, text: str) -> DataFrame:
-    """A row per line that is not blank, with a 128-bit `symbol`. `pos` counts only those lines."""
+    """A row per line that is not blank, with a 128-bit `symbol`. A document's rows have consecutive `pos`."""
 
     def described(line: Column, line_no: Column) -> Column:
         symbol = F.struct(F.xxhash64(line).alias("high"), F.xxhash64(F.octet_length(line), line).alias("low"))
@@ -58,7 +58,10 @@ def _line_symbols(docs: DataFrame, rule: RunRule, doc_id: str, text: str) -> Dat
 
     lines = F.array_compact(F.transform(_lines(named(text)), described))
     distinct = docs.select(document_key(doc_id, text).alias("doc"), lines.alias("lines")).dropDuplicates(["doc"])
-    return distinct.select("doc", F.posexplode("lines").alias("pos", "line")).select("doc", "pos", "line.*")
+    # A null after each document takes up a position, and so leaves a gap.
+    laid_out = distinct.select("doc", F.explode(F.array_append("lines", F.lit(None))).alias("line"))
+    numbered = laid_out.withColumn("pos", F.monotonically_increasing_id())
+    return numbered.where(F.col("line").isNotNull()).select("doc", "pos", "line.*")
 
 
 def _intervals(suffixes: DataFrame, rule: RunRule, work: Workspace) -> DataFrame:
@@ -68,11 +71,12 @@ def _intervals(suffixes: DataFrame, rule: RunRule, work: Workspace) -> DataFrame
     is how many a suffix can share with those before it in the interval.
     """
     distinct = work.store(
-        suffixes.groupBy("rank", "length", "is_long").agg(
-            F.count("*").alias("n_suffixes"), F.min(F.struct("doc", "pos", "line_no")).alias("first")
+        suffixes.groupBy("rank", "ranks", "length", "is_long").agg(
+            F.count("*").alias("n_suffixes"), F.min(F.struct("doc", "line_no", "pos")).alias("first")
         )
     )
-    with_lcp = distinct.join(common_prefixes(distinct, suffixes, work), "rank", "left").fillna({"lcp": 0})
+    shared = common_prefixes(distinct.withColumn("pos", F.col("first.pos")), suffixes, work)
+    with_lcp = distinct.drop("ranks").join(shared, "rank", "left").fillna({"lcp": 0})
     depths = F.array_distinct(F.array(F.lit(rule.min_lines), F.when(F.col("is_long"), 1).otherwise(rule.min_lines)))
     by_depth = work.store(with_lcp.withColumn("depth", F.explode(depths)))
     opens = F.col("lcp") < F.col("depth")
@@ -93,7 +97,7 @@ def _repeats(intervals: DataFrame) -> DataFrame:
 def _maximal(repeats: DataFrame) -> DataFrame:
     """The repeats that are not just the tail of one that begins a line earlier, in as many copies."""
     runs = repeats.select("first.*", "n_lines", "n_copies").distinct()
-    tails = runs.select("doc", (F.col("pos") + 1).alias("pos"), (F.col("n_lines") - 1).alias("n_lines"), "n_copies")
+    tails = runs.select((F.col("pos") + 1).alias("pos"), (F.col("n_lines") - 1).alias("n_lines"), "n_copies")
     maximal = runs.join(tails, tails.columns, "anti")
     return maximal.select(F.col("doc.id").alias("doc_id"), "line_no", "n_lines", "n_copies")
 
@@ -104,12 +108,11 @@ def _later_copies(suffixes: DataFrame, intervals: DataFrame, repeats: DataFrame)
     A suffix marks only its first `depth` lines. The rest of a longer run is marked by the suffixes
     that follow it, so the work is linear in the length of the run.
     """
-    firsts = repeats.select("depth", "interval", "first")
-    by_rank = lookup(intervals.select("rank", "depth", "interval"), firsts, ["depth", "interval"], "inner")
-    copies = lookup(suffixes.select("rank", "doc", "pos"), by_rank.drop("interval"), "rank", "inner")
-    later = copies.where((F.col("doc") != F.col("first.doc")) | (F.col("pos") != F.col("first.pos")))
-    marked = later.select("doc", F.explode(F.sequence("pos", F.col("pos") + F.col("depth") - 1)).alias("pos"))
-    return suffixes.join(marked, ["doc", "pos"], "semi").groupBy("doc").agg(F.sort_array(F.collect_list("line_no")))
+    firsts = repeats.select("depth", "interval", F.col("first.pos").alias("first_pos"))
+    by_rank = salted_join(intervals.select("rank", "depth", "interval"), firsts, ["depth", "interval"], "inner")
+    later = salted_join(suffixes.select("rank", "pos"), by_rank, ["rank"], "inner").where("pos != first_pos")
+    marked = later.select(F.explode(F.sequence("pos", F.col("pos") + F.col("depth") - 1)).alias("pos"))
+    return suffixes.join(marked, "pos", "semi").groupBy("doc").agg(F.sort_array(F.collect_list("line_no")))
 
 
 def _without(text: Column, line_numbers: Column) -> Column:

@@ -1,39 +1,40 @@
 """A suffix array and its longest common prefixes, by prefix doubling in DataFrame operations.
 
-The input is many sequences of symbols, one row per `doc` and `pos`. A symbol that occurs once can
-be in no repeat, so it ends a suffix just as the end of its sequence does, and has no suffix itself.
-No step gathers a sequence, or the suffixes that begin alike, in one task.
+The input is sequences of symbols laid end to end, one row per `pos`, with a gap in the positions
+after each sequence. A symbol that occurs once can be in no repeat, so it ends a suffix just as a
+gap does, and has no suffix itself. No step gathers a sequence, or the suffixes that begin alike, in
+one task, and nothing is broadcast.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedsift.functions.columns import quotient
-from feedsift.operators.joins import lookup
+from feedsift.operators.joins import salted_join
 from feedsift.operators.ordering import hash_block, with_running
 from feedsift.settings import BLOCK_ROWS
 from feedsift.sources.scratch import Workspace
 
-_PLACE = ["doc", "pos"]
-
 
 def _ranked_by_symbol(items: DataFrame) -> DataFrame:
     repeated = items.groupBy("symbol").count().where("count > 1")
     ranks = with_running(repeated, [], F.col("symbol"), hash_block(F.col("symbol.high")), sums={"rank": F.col("count")})
-    ranked = lookup(items, ranks.select("symbol", "rank"), "symbol", "inner").drop("symbol")
+    ranked = salted_join(items, ranks.select("symbol", "rank"), ["symbol"], "inner").drop("symbol")
     return ranked.withColumns({"ranks": F.array("rank"), "length": F.lit(1), "is_open": F.lit(True)})
 
 
-def _doubled(unsettled: DataFrame, everything: DataFrame, step: int, work: Workspace) -> DataFrame:
-    """Rank suffixes by their first `2 * step` symbols, given all ranks by the first `step`."""
-    ahead = everything.where(F.col("pos") >= step).select("doc", F.col("pos") - step, "rank", "length", "is_open")
-    pairs = unsettled.drop("is_open").join(ahead.toDF(*_PLACE, "next", "more", "is_open"), _PLACE, "left")
-    pairs = work.store(pairs.fillna({"next": -1, "more": 0, "is_open": False}))
+def _paired(unsettled: DataFrame, followers: DataFrame, step: int) -> DataFrame:
+    """Give each suffix the rank, length and state of the one `step` later, as `next`, `more` and `is_open`."""
+    ahead = followers.toDF("pos", "next", "more", "is_open").withColumn("pos", F.col("pos") - step)
+    return unsettled.drop("is_open").join(ahead, "pos", "left").fillna({"next": -1, "more": 0, "is_open": False})
+
+
+def _ranked_by_pair(pairs: DataFrame) -> DataFrame:
+    """Split each bucket of equal ranks by `next`, which doubles the symbols that the ranks stand for."""
     block = quotient(F.col("next"), BLOCK_ROWS.of(pairs.sparkSession))
     buckets = pairs.groupBy("rank", "next").count()
     offsets = with_running(buckets, ["rank"], F.col("next"), block, sums={"offset": F.col("count")})
@@ -44,7 +45,8 @@ def _doubled(unsettled: DataFrame, everything: DataFrame, step: int, work: Works
         "length": F.col("length") + F.col("more"),
         "is_open": F.col("is_open") & (F.col("count") > 1),
     }
-    return lookup(pairs, offsets, ["rank", "next"], "inner").withColumns(changes).select(unsettled.columns)
+    joined = salted_join(pairs, offsets, ["rank", "next"], "inner")
+    return joined.withColumns(changes).drop("next", "more", "count", "offset")
 
 
 def sort_suffixes(items: DataFrame, work: Workspace) -> DataFrame:
@@ -54,37 +56,39 @@ def sort_suffixes(items: DataFrame, work: Workspace) -> DataFrame:
     first `2**k` symbols, and `length` is how many symbols it took to settle the last of them; for
     equal suffixes that is all. Other columns pass through.
 
-    A suffix is settled once it is alone in its bucket or has ended, and is not sorted again
-    (Dementiev et al., 2008). So the passes shrink, and are logarithmic in the longest repeat.
+    A suffix is settled once it is alone in its bucket or has ended. It is not sorted again, and once
+    a pass has had no use for its rank, no later one has (Dementiev et al., 2008). So the passes
+    shrink, and their number is logarithmic in the longest repeat.
     """
-    latest, settled = work.store(_ranked_by_symbol(items)), []
-    for level in count():
-        everything, unsettled = reduce(DataFrame.union, settled, latest), latest.where("is_open")
-        if unsettled.isEmpty():
-            return everything.drop("is_open")
+    latest, settled, step = work.store(_ranked_by_symbol(items)), [], 1
+    followers = latest.select("pos", "rank", "length", "is_open")
+    while not latest.where("is_open").isEmpty():
         settled.append(latest.where("NOT is_open"))
-        latest = work.store(_doubled(unsettled, everything, 2**level, work))
+        pairs = work.store(_paired(latest.where("is_open"), followers, step))
+        still_used = pairs.where("next >= 0 AND NOT is_open").select(F.col("pos") + step, "next", "more", "is_open")
+        latest, step = work.store(_ranked_by_pair(pairs)), 2 * step
+        followers = latest.select(followers.columns).union(still_used)
+    return work.store(reduce(DataFrame.unionByName, settled, latest).drop("is_open"))
 
 
 def common_prefixes(distinct: DataFrame, suffixes: DataFrame, work: Workspace) -> DataFrame:
     """For each `rank` but the first, the number of symbols, `lcp`, that it shares with the rank before it.
 
-    `distinct` has a row per rank, with its `n_suffixes` and the `first` of them as (`doc`, `pos`).
+    `distinct` has a row per rank, with its `n_suffixes`, its `ranks` and the `pos` of one of them.
     Two suffixes that agree in `k` of their `ranks` share at least `2**(k - 1)` symbols and fewer
     than twice that. Skipping those and asking again yields one binary digit of the answer per pass.
     """
-    earlier = distinct.select((F.col("rank") + F.col("n_suffixes")).alias("rank"), F.col("first").alias("second"))
-    pairs, finished = distinct.select("rank", "first").join(earlier, "rank").withColumn("lcp", F.lit(0)), []
+    earlier = distinct.select(F.col("rank") + F.col("n_suffixes"), "pos", "ranks").toDF("rank", "other", "other_ranks")
+    pairs, finished = distinct.select("rank", "pos", "ranks").join(earlier, "rank").withColumn("lcp", F.lit(0)), []
+    known = suffixes.select("pos", "ranks")
     while True:
-        for side in ("first", "second"):
-            place = {"doc": F.col(f"{side}.doc"), "pos": F.col(f"{side}.pos") + F.col("lcp")}
-            ranks = suffixes.select(*_PLACE, F.col("ranks").alias(f"{side}_ranks"))
-            pairs = pairs.withColumns(place).join(ranks, _PLACE, "left")
-        agreements = F.zip_with("first_ranks", "second_ranks", lambda one, other: one == other)
+        agreements = F.zip_with("ranks", "other_ranks", lambda one, other: one == other)
         n_agreeing = F.zeroifnull(F.array_size(F.filter(agreements, lambda agrees: agrees)))
-        lcp = F.col("lcp") + F.floor(F.pow(F.lit(2), n_agreeing - 1)).cast("int")
-        pairs = work.store(pairs.select("rank", "first", "second", lcp.alias("lcp"), (n_agreeing > 1).alias("is_open")))
+        skipped = F.floor(F.pow(F.lit(2), n_agreeing - 1)).cast("int")
+        advanced = ((F.col(name) + skipped).alias(name) for name in ("lcp", "pos", "other"))
+        pairs = work.store(pairs.select("rank", *advanced, (n_agreeing > 1).alias("is_open")))
         finished.append(pairs.where("NOT is_open").select("rank", "lcp"))
-        pairs = pairs.where("is_open")
-        if pairs.isEmpty():
+        if pairs.where("is_open").isEmpty():
             return reduce(DataFrame.union, finished)
+        pairs = pairs.where("is_open").join(known, "pos", "left")
+        pairs = pairs.join(known.toDF("other", "other_ranks"), "other", "left")
