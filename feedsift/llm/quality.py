@@ -14,8 +14,10 @@ from feedsift.functions.columns import named
 from feedsift.llm.arrays import covered, mix, row_counts, row_sums, rows_of
 from feedsift.llm.batches import Columns, text_of, with_measures
 from feedsift.llm.isolation_forest import IsolationForest
+from feedsift.llm.sampling import among_lowest
 from feedsift.llm.words import Slices, sequence_hashes, spaced_words, window_starts
 from feedsift.operators.joins import lookup
+from feedsift.operators.ordering import uniform
 from feedsift.sources.scratch import materialize
 
 _SYMBOLS = b"#*$%&|<>"
@@ -163,7 +165,8 @@ def fit_quality_model(
     def grown_on(candidates: DataFrame) -> IsolationForest | None:
         # Copies count once, or one large group of them would pass for all that is usual.
         distinct = candidates.select("statistics").distinct()
-        sample = distinct.orderBy(F.xxhash64("statistics")).limit(rules.n_trees * rules.tree_points).toArrow()
+        key, n_points = F.xxhash64("statistics"), rules.n_trees * rules.tree_points
+        sample = distinct.where(among_lowest(distinct, uniform(key), n_points)).orderBy(key).limit(n_points).toArrow()
         points = _points(_unpacked(sample["statistics"]))
         return IsolationForest.grow(points, rules.n_trees, rules.tree_points) if len(points) else None
 

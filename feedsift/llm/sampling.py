@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedsift.operators.joins import lookup
 from feedsift.operators.ordering import spread, uniform
 from feedsift.sources.scratch import materialize
 
+_BANDS_PER_DOUBLING = 8
+_LEAST_LOT = 2.0**-64
+
 
 @dataclass(frozen=True)
 class SampleLimit:
@@ -20,6 +23,21 @@ class SampleLimit:
     max_bytes: int
 
 
+def among_lowest(rows: DataFrame, lot: Column, n_rows: int) -> Column:
+    """A filter that passes the `n_rows` rows with the lowest `lot`, an evenly spread number of 0 or more.
+
+    On its own, `orderBy().limit()` sends `n_rows` rows of every partition to one task. After this
+    filter that task gets at most about a tenth more than it keeps, however many partitions there
+    are. The lots are counted in logarithmic bands, so only some hundred counts are collected.
+    """
+    band = F.floor(_BANDS_PER_DOUBLING * F.log2(F.greatest(lot, F.lit(_LEAST_LOT))))
+    for last_band, count in sorted(rows.groupBy(band).count().collect()):
+        n_rows -= count
+        if n_rows <= 0:
+            return band <= last_band
+    return F.lit(True)
+
+
 def balanced_sample(rows: DataFrame, limit: SampleLimit) -> DataFrame:
     """Distinct pairs of `label` and whole `text`, about equally many of each label while it lasts.
 
@@ -31,7 +49,8 @@ def balanced_sample(rows: DataFrame, limit: SampleLimit) -> DataFrame:
     sizes = materialize(keyed.select("label", "key", F.octet_length("text").alias("size")).distinct())
     sizes = lookup(sizes, sizes.groupBy("label").count(), "label")
     in_turns = sizes.withColumn("turn", uniform(F.col("key")) * F.col("count"))
-    first = in_turns.orderBy("turn", "key").limit(limit.max_rows)
+    early = in_turns.where(among_lowest(in_turns, F.col("turn"), limit.max_rows))
+    first = early.orderBy("turn", "key").limit(limit.max_rows)
     bytes_before = F.sum("size").over(Window.orderBy("turn", "key")) - F.col("size")
     chosen = first.withColumn("fits", bytes_before < limit.max_bytes).where("fits")
     weights = chosen.select("key", (F.col("count") / F.count("*").over(Window.partitionBy("label"))).alias("weight"))

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from feedsift.functions.columns import named
 from feedsift.llm.batches import Columns, in_pieces, map_partitions, text_of, with_measures
+from feedsift.llm.sampling import among_lowest
 from feedsift.llm.secret_features import Candidate, candidates, features
-from feedsift.sources.scratch import materialize_counted, new_folder
+from feedsift.operators.ordering import uniform
+from feedsift.sources.scratch import Workspace, materialize_counted, new_folder, temporary_workspace
 
 _DESCRIPTION = ("value", "before", "after", "path")
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -39,6 +41,15 @@ class SecretModel:
     forest: RandomForestClassificationModel | None
 
 
+def _training_sample(findings: DataFrame, n_findings: int, work: Workspace) -> DataFrame:
+    """The distinct, usable findings with the lowest hashes. Of all others, only the hashes are shuffled."""
+    described = (F.coalesce(text_of(name), F.lit("")).alias(name) for name in _DESCRIPTION)
+    usable = findings.select(*described, F.col("is_secret").cast("boolean").cast("double").alias("label")).dropna()
+    keyed = work.store(usable.where("value != ''").withColumn("key", F.xxhash64("*")))
+    is_drawn = among_lowest(keyed.select("key").distinct(), uniform(F.col("key")), n_findings)
+    return keyed.where(is_drawn).distinct().orderBy("key").limit(n_findings).repartition(_TRAINING_TASKS)
+
+
 def fit_secret_model(findings: DataFrame, terms: DataFrame, options: ForestOptions = ForestOptions()) -> SecretModel:
     """Train on labelled findings: `value`, `before`, `after` and `path` as a scan gives them, and `is_secret`.
 
@@ -53,12 +64,11 @@ def fit_secret_model(findings: DataFrame, terms: DataFrame, options: ForestOptio
     def measure(*columns: pa.Array) -> Columns:
         return {"features": [features(*row, shared.value) for row in zip(*(column.to_pylist() for column in columns))]}
 
-    described = (F.coalesce(text_of(name), F.lit("")).alias(name) for name in _DESCRIPTION)
-    usable = findings.select(*described, F.col("is_secret").cast("boolean").cast("double").alias("label")).dropna()
-    usable = usable.where("value != ''").distinct().withColumn("key", F.xxhash64("*"))
-    sample = usable.orderBy("key").limit(options.max_findings).repartition(_TRAINING_TASKS)
-    examples = with_measures(sample, list(map(F.col, _DESCRIPTION)), measure, "features array<double>")
-    examples, n_examples = materialize_counted(examples.select("label", array_to_vector("features").alias("features")))
+    with temporary_workspace(findings.sparkSession, "secret-findings") as work:
+        sample = _training_sample(findings, options.max_findings, work)
+        measured = with_measures(sample, list(map(F.col, _DESCRIPTION)), measure, "features array<double>")
+        vectors = measured.select("label", array_to_vector("features").alias("features"))
+        examples, n_examples = materialize_counted(vectors)
     if not n_examples:
         return SecretModel(dictionary, None)
     trainer = RandomForestClassifier(numTrees=options.n_trees, maxDepth=options.max_depth, seed=0)
