@@ -75,6 +75,10 @@ class LookupTable:
             return rows.join(F.broadcast(table), keys, how)
         return salted_join(materialize(rows) if costly else rows, table, keys, how, keys_like)
 
+    def prefilter(self, rows: DataFrame, on: str) -> DataFrame:
+        """Drop the rows without a match if that takes no shuffle, to spare them work before an inner join."""
+        return rows.join(F.broadcast(self.rows), on, "semi") if self._is_small else rows
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", costly: bool = False
