@@ -16,6 +16,7 @@ from feedsift.operators.service import DEFAULT_PACING, UNPACED, Pacing, Service
 from feedsift.plans.collect import collect_to_csv
 from feedsift.plans.refine import LANGUAGE_MODES, Enrichment, RefineOptions, refine_files, refine_to_csv
 from feedsift.session import build_session
+from feedsift.sources.csv_export import latest_export
 from feedsift.sources.page_log import read_page_log
 from feedsift.sources.tables import SCHEMAS, TEXT
 
@@ -71,14 +72,14 @@ def _add_collect_arguments(job: argparse.ArgumentParser) -> None:
     job.add_argument("--pages", required=True, help="the page log")
     job.add_argument("--format", choices=("parquet", "json"), default="parquet", help="of the page log")
     job.add_argument("--feeds", required=True, help="Parquet table of feeds and their quotas")
-    job.add_argument("--output", required=True, help="folder to replace with CSV files")
+    job.add_argument("--output", required=True, help="folder for numbered CSV exports")
 
 
 def _add_refine_arguments(job: argparse.ArgumentParser) -> None:
     job.set_defaults(run=_refine)
     job.add_argument("--input", required=True, help="a file or a folder")
     job.add_argument("--format", choices=("csv", "parquet"), default="csv", help="of the input")
-    job.add_argument("--output", required=True, help="folder to replace with CSV files")
+    job.add_argument("--output", required=True, help="folder for numbered CSV exports")
     job.add_argument("--text-column", default=TEXT)
     job.add_argument("--key-column", default="seq", help="unique column that orders Parquet input")
     job.add_argument("--lexicons", help="folder of lexicon tables; what is missing is built in or counted")
@@ -119,8 +120,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     _add_collect_arguments(jobs.add_parser("collect", help="turn landed timeline pages into CSV files of posts"))
     _add_refine_arguments(jobs.add_parser("refine", help="filter or translate, clean and label posts"))
     given = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        rows = given.run(SparkSession.getActiveSession() or build_session(), given)
+        rows = given.run(spark, given)
     except ValueError as problem:
         parser.error(str(problem))
-    print(f"{rows.count()} rows in {given.output}")
+    print(f"{rows.count()} rows in {latest_export(spark, given.output) or given.output}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedsift.operators.lexicons import Lexicons
 from feedsift.operators.timeline import FAILURES, OK, PAGE_KEY, collected_posts, distinct_pages, with_earlier_pages
 from feedsift.plans.refine import NO_ENRICHMENT, Enrichment, RefineOptions, refine_to_csv
-from feedsift.sources.csv_export import is_finished_export, read_export, write_csv
+from feedsift.sources.csv_export import latest_export, read_export, write_csv
 from feedsift.sources.files import Folder
 from feedsift.sources.scratch import materialize
 from feedsift.sources.tables import POST_COLUMNS, TEXT
@@ -34,15 +34,15 @@ def check_pages(page_log: DataFrame, quarantine: str) -> DataFrame:
 
 
 def collect_to_csv(page_log: DataFrame, feeds: DataFrame, output: str) -> DataFrame:
-    """Collect the posts of all feeds, and replace `output` with them as CSV, feed after feed.
+    """Collect the posts of all feeds, and replace the CSV export at `output` with them, feed after feed.
 
-    Feeds share files, since most are tiny and a few are huge. `<output>/_feeds` lists each feed's
+    Feeds share files, since most are tiny and a few are huge. The export's `_feeds` lists each feed's
     `n_posts` as JSON lines, which tells whose records are whose. If no post is collected, nothing
     is written. Returns the posts with their page and position.
     """
     posts = materialize(collected_posts(page_log, feeds))
-    if write_csv(posts, output, POST_COLUMNS, order_by=_POST_KEY, skip_if_empty=True):
-        posts.groupBy("feed_id").agg(F.count("*").alias("n_posts")).write.json(f"{output}/_feeds")
+    if export := write_csv(posts, output, POST_COLUMNS, order_by=_POST_KEY, skip_if_empty=True):
+        posts.groupBy("feed_id").agg(F.count("*").alias("n_posts")).write.json(f"{export}/_feeds")
     return posts.drop("post_no")
 
 
@@ -62,10 +62,12 @@ def collect_and_refine(
     with `feed_id` and `post_no`.
     """
     spark, collected = page_log.sparkSession, f"{output}/collected"
-    if collect_again or not is_finished_export(spark, collected) or Folder(spark, collected).has(_REFINED_MARK):
-        write_csv(materialize(collected_posts(page_log, feeds)), collected, [*_POST_KEY, *POST_COLUMNS], _POST_KEY)
+    export = latest_export(spark, collected)
+    if collect_again or export is None or Folder(spark, export).has(_REFINED_MARK):
+        fresh = materialize(collected_posts(page_log, feeds))
+        export = write_csv(fresh, collected, [*_POST_KEY, *POST_COLUMNS], _POST_KEY)
     posts = read_export(spark, collected, _KEYED_POSTS).withColumn("_key", F.struct(*_POST_KEY)).drop(*_POST_KEY)
     in_feed_order = replace(options, text_column=TEXT, key_column="_key")
     refined = refine_to_csv(posts, f"{output}/refined", in_feed_order, lexicons, enrichment)
-    Folder(spark, collected).publish_text(_REFINED_MARK, "")
+    Folder(spark, export).publish_text(_REFINED_MARK, "")
     return refined.select("_key.*", "*").drop("_key")

@@ -17,7 +17,7 @@ from feedsift.operators.ordering import first_rows
 from feedsift.operators.service import Service
 from feedsift.operators.stance import ask_stance, with_recorded_stance
 from feedsift.operators.translation import apply_translations, recorded_translations, translate_texts
-from feedsift.sources.csv_export import write_csv
+from feedsift.sources.csv_export import latest_export, write_csv
 from feedsift.sources.csv_reader import ACCEPTED, CELLS, CsvFolder
 from feedsift.sources.scratch import materialize
 from feedsift.sources.tables import TEXT
@@ -179,7 +179,7 @@ def refine_to_csv(
     lexicons: Lexicons,
     enrichment: Enrichment = NO_ENRICHMENT,
 ) -> DataFrame:
-    """`refine`, and replace `output` with the result as CSV, even if no row is left.
+    """`refine`, and replace the CSV export at `output` with the result, even if no row is left.
 
     The files are in key order and without the key. Returns the refined table, key included.
     """
@@ -197,13 +197,13 @@ def refine_files(
     lexicons: Lexicons,
     enrichment: Enrichment = NO_ENRICHMENT,
 ) -> DataFrame:
-    """Refine a CSV file, or a folder of them, into CSV files in `output`.
+    """Refine a CSV file, a folder of them, or another job's export into a CSV export at `output`.
 
     The output has every column of the accepted files, and keeps the order of files and records. A
     rejected file does not stop the others: it is listed with its verdict, as JSON lines, in
-    `<output>/_rejected`. Returns the refined table with each record's `_path` and `_row_no`.
+    the export's `_rejected`. Returns the refined table with each record's `_path` and `_row_no`.
     """
-    folder = CsvFolder(spark, source, options.text_column)
+    folder = CsvFolder(spark, latest_export(spark, source) or source, options.text_column)
     packed, labels = folder.packed_records()
     text = F.col(CELLS)[labels.index(options.text_column)].alias(options.text_column)
     records = packed.select(F.struct("_path", "_row_no").alias("_origin"), CELLS, text)
@@ -216,7 +216,7 @@ def refine_files(
     values |= {name: quoted(name) for name in (options.text_column, *added)}
     columns = [f"{value} AS {quoted(name)}" for name, value in values.items()]
     exported = [name for name in values if name not in options.snapshots.values()]
-    write_csv(refined.orderBy("_origin").selectExpr(*columns), output, exported, order_by=[])
+    export = write_csv(refined.orderBy("_origin").selectExpr(*columns), output, exported, order_by=[])
     rejected = folder.report().where(F.col("verdict") != ACCEPTED).select("path", "verdict")
-    rejected.write.json(f"{output}/_rejected")
+    rejected.write.json(f"{export}/_rejected")
     return refined.selectExpr("_origin.*", *columns)

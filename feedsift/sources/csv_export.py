@@ -1,4 +1,9 @@
-"""Exporting CSV that other tools read back without loss, and reading such an export."""
+"""Exporting CSV that other tools read back without loss, and reading such an export.
+
+An output folder holds numbered exports, `export-000001` and so on. The one in force is the highest
+with a `_SUCCESS` mark. So a rerun replaces the output in one step, a rerun that fails leaves it as it
+was, and nothing is ever deleted.
+"""
 
 from __future__ import annotations
 
@@ -30,42 +35,56 @@ _LOSSLESS = {
 # Readers cannot split a file whose cells span lines, so files stay small enough for one task.
 _RECORDS_PER_FILE = 100_000
 
-# What an export's folder may hold: its files, Spark's marks and checksums, and the jobs' side reports.
-_EXPORT_ENTRY = re.compile(r"part-.*\.csv|\..*\.crc|_(SUCCESS|temporary|feeds|rejected|refined)")
+_EXPORT_NAME = re.compile(r"export-(\d{6,})")
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
 
-def _require_replaceable(spark: SparkSession, path: str) -> None:
-    """Spark's overwrite mode empties whatever it is given, so a mistyped path must not reach it."""
-    folder = Folder(spark, path)
-    if folder.is_file() or not all(map(_EXPORT_ENTRY.fullmatch, folder.names())):
-        raise ValueError(f"{path} holds something other than an earlier output; choose another folder.")
+def _export_name(number: int) -> str:
+    return f"export-{number:06d}"
+
 
+def _export_numbers(folder: Folder) -> list[int]:
+    """Finished or not, newest first. Readers would pass over anything else in the folder, so that is refused."""
+    matches = [_EXPORT_NAME.fullmatch(name) for name in folder.names() if not name.startswith(".")]
+    if folder.is_file() or not all(matches):
+        raise ValueError(f"{folder.uri()} holds something other than an earlier output; choose another folder.")
+    return sorted((int(match[1]) for match in matches), reverse=True)
 
-def is_finished_export(spark: SparkSession, path: str) -> bool:
-    return Folder(spark, path).has("_SUCCESS")
+
+def latest_export(spark: SparkSession, path: str) -> str | None:
+    """The folder of the export in force at `path`, if there is one."""
+    folder = Folder(spark, path)
+    if not any(map(_EXPORT_NAME.fullmatch, folder.names("export-*"))):
+        return None
+    names = map(_export_name, _export_numbers(folder))
+    return next((f"{path}/{name}" for name in names if folder.has(f"{name}/_SUCCESS")), None)
 
 
 def write_csv(
     rows: DataFrame, path: str, columns: Sequence[str], order_by: Sequence[str], skip_if_empty: bool = False
-) -> bool:
-    """Replace the folder at `path` with UTF-8 CSV files of `columns`, each with a header.
+) -> str | None:
+    """Replace the export in force at `path` with UTF-8 CSV files of `columns`, each with a header.
 
     Read in name order, the files hold the rows in `order_by` order, or else in their own. Without
     rows there is one file with just the header, or nothing is touched if `skip_if_empty` is set.
 
-    Sorting samples its input, so materialize costly `rows` first. Returns whether it wrote.
+    Sorting samples its input, so materialize costly `rows` first. Returns the files' folder if it wrote.
     """
-    _require_replaceable(rows.sparkSession, path)
+    earlier = _export_numbers(Folder(rows.sparkSession, path))
     if skip_if_empty and rows.isEmpty():
-        return False
+        return None
+    export = f"{path}/{_export_name(max(earlier, default=0) + 1)}"
     ordered = (rows.orderBy(*map(named, order_by)) if order_by else rows).selectExpr(*map(quoted, columns))
-    ordered.write.options(**_LOSSLESS, maxRecordsPerFile=_RECORDS_PER_FILE).csv(path, mode="overwrite")
-    return True
+    ordered.write.options(**_LOSSLESS, **_MARK_SUCCESS, maxRecordsPerFile=_RECORDS_PER_FILE).csv(export)
+    return export
 
 
 def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows that `write_csv` wrote. An empty text comes back as null."""
-    return spark.read.schema(schema).options(**_LOSSLESS).csv(path, multiLine=True, mode="FAILFAST")
+    """The rows that `write_csv` last wrote to `path`. An empty text comes back as null."""
+    export = latest_export(spark, path)
+    if export is None:
+        raise FileNotFoundError(f"{path} holds no finished export.")
+    return spark.read.schema(schema).options(**_LOSSLESS).csv(export, multiLine=True, mode="FAILFAST")
 
 
 def read_numbered_export(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -52,9 +52,13 @@ def in_order(rows: DataFrame, value: str | Column, key: str = "seq") -> list:
     return [row[1] for row in sorted(rows.select(key, value).collect(), key=lambda row: row[0])]
 
 
-def csv_rows(folder: str | Path) -> list[list[str]]:
-    """The header and then all records of a folder's CSV files, as Python's own reader sees them."""
-    texts = (path.read_bytes().decode() for path in sorted(Path(folder).glob("*.csv")))
+def export_in(output: str | Path) -> Path:
+    return max(Path(output).glob("export-*/_SUCCESS")).parent
+
+
+def csv_rows(output: str | Path) -> list[list[str]]:
+    """The header and then all records of the export in force, as Python's own reader sees them."""
+    texts = (path.read_bytes().decode() for path in sorted(export_in(output).glob("*.csv")))
     files = [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
     assert all(file[0] == files[0][0] for file in files)
     return [files[0][0], *(record for file in files for record in file[1:])]

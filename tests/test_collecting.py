@@ -14,7 +14,7 @@ from feedsift.plans.refine import USUAL_OPTIONS
 from feedsift.sources.page_log import read_page_log, write_page_log
 from feedsift.sources.tables import POST_COLUMNS, TEXT
 from tests.pages import page, post_text
-from tests.support import bag, csv_rows, in_order, posts_with, table
+from tests.support import bag, csv_rows, export_in, in_order, posts_with, table
 
 
 def pages(spark, *rows):
@@ -67,7 +67,7 @@ def test_collecting_writes_feeds_in_order_and_replaces_earlier_output(spark, tmp
     collect_to_csv(pages(spark, page(9, 0, "old")), feeds, str(output))
     collect_to_csv(pages(spark, page(2, 0, "x"), page(1, 5, "ad"), page(1, 0, "cb")), feeds, str(output))
     assert csv_rows(output) == [list(POST_COLUMNS), *(["", "ann", post_text(name), name] for name in "cbax")]
-    assert set(bag(spark.read.json(f"{output}/_feeds/*.json"))) == {(1, 3), (2, 1)}
+    assert set(bag(spark.read.json(f"{export_in(output)}/_feeds/*.json"))) == {(1, 3), (2, 1)}
 
 
 def test_only_a_stop_between_the_stages_reuses_the_collected_files(spark, tmp_path, lexicons):

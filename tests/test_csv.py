@@ -16,11 +16,11 @@ from feedsift.plans.intake import check_files
 from feedsift.plans.refine import RefineOptions, refine_files
 from feedsift.queries import files
 from feedsift.settings import WHOLE_FILE_BYTES, configured
-from feedsift.sources.csv_export import read_numbered_export, write_csv
+from feedsift.sources.csv_export import read_export, read_numbered_export, write_csv
 from feedsift.sources.csv_reader import CsvFolder
 from feedsift.sources.tables import POST_COLUMNS, TEXT, table_path
 from tests.awkward_tables import jumbled_csv_files
-from tests.support import bag, csv_rows, in_order, posts_with, table
+from tests.support import bag, csv_rows, export_in, in_order, posts_with, table
 
 
 def parse(content):
@@ -185,7 +185,7 @@ def test_an_export_reads_back_exactly_and_in_order(spark, tmp_path):
             ["a", "b"],
             ["seq"],
         )
-    assert len(list(tmp_path.glob("*.csv"))) > 1
+    assert len(list(export_in(tmp_path).glob("*.csv"))) > 1
     assert csv_rows(tmp_path) == [["a", "b"], *([a or "", b or ""] for _, a, b in rows)]
     expected = Counter((row_no, a or None, b or None) for row_no, (_, a, b) in enumerate(rows, start=1))
     assert bag(read_numbered_export(spark, str(tmp_path), "a string, b string")) == expected
@@ -208,3 +208,19 @@ def test_an_export_replaces_nothing_but_an_earlier_output(spark, tmp_path):
         with pytest.raises(ValueError, match="other than an earlier output"):
             write_csv(posts_with(spark, ["a"]), str(path), POST_COLUMNS, ["seq"])
     assert notes.read_text() == "keep"
+
+
+def test_only_a_finished_rerun_replaces_an_export_and_none_deletes_it(spark, lexicons, tmp_path):
+    output, columns = str(tmp_path / "posts"), ["sentiment_text"]
+    write_csv(posts_with(spark, ["The first"]), output, columns, ["seq"])
+    first = {path: path.read_bytes() for path in export_in(output).iterdir()}
+
+    failing = spark.range(1).selectExpr("string(raise_error(concat('stopped at ', id))) AS sentiment_text")
+    with pytest.raises(Exception, match="stopped at 0"):
+        write_csv(failing, output, columns, [])
+    assert bag(read_export(spark, output, "sentiment_text string")) == {("The first",): 1}
+
+    write_csv(posts_with(spark, ["The second"]), output, columns, ["seq"])
+    refine_files(spark, output, str(tmp_path / "refined"), RefineOptions(), lexicons)
+    assert csv_rows(tmp_path / "refined")[1:] == [["The second", "the second"]]
+    assert all(path.read_bytes() == content for path, content in first.items())

@@ -10,7 +10,7 @@ from feedsift.plans.archive import RefinedArchive
 from feedsift.plans.dictionary import Dictionary
 from feedsift.plans.refine import RefineOptions, refine, refine_files, refine_to_csv
 from feedsift.sources.tables import POST_COLUMNS, TEXT, table_path
-from tests.support import bag, csv_rows, in_order, posts_with, sample_dir, table
+from tests.support import bag, csv_rows, export_in, in_order, posts_with, sample_dir, table
 
 TEXTS = ["Les amis sont dans la rue", "The RALLY!", "und der Hund", "It is a drone", "This is calm"]
 
@@ -66,7 +66,7 @@ def test_files_keep_their_columns_and_rejected_ones_are_reported(spark, lexicons
         ["The two", "2", "", "the two"],
         ["The three", "", "u", "the three"],
     ]
-    assert list(bag(spark.read.json(f"{output}/_rejected/*.json"))) == [(f"file:{source}/b.csv", "no_text_column")]
+    assert list(bag(spark.read.json(f"{export_in(output)}/_rejected/*.json"))) == [(f"file:{source}/b.csv", "no_text_column")]
 
 
 def test_the_command_line_collects_and_then_refines_with_builtin_lexicons(spark, tmp_path):
