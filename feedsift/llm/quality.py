@@ -16,7 +16,7 @@ from feedsift.llm.batches import Columns, text_of, with_measures
 from feedsift.llm.isolation_forest import IsolationForest
 from feedsift.llm.sampling import among_lowest
 from feedsift.llm.words import Slices, sequence_hashes, spaced_words, window_starts
-from feedsift.operators.joins import lookup
+from feedsift.operators.joins import LookupTable
 from feedsift.operators.ordering import uniform
 from feedsift.sources.scratch import materialize
 
@@ -138,6 +138,21 @@ def _unpacked(statistics: pa.StructArray | pa.ChunkedArray) -> dict[str, np.ndar
     return {name: values.to_numpy() for name, values in zip(_STATISTICS, statistics.flatten())}
 
 
+def _passing_statistics(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """The `doc_id` and `statistics` of each text that passes the fixed rules."""
+    measured = with_measures(texts, [F.col("text")], _statistics, _STATISTICS_SCHEMA).where(~rules.base_failed())
+    return measured.select("doc_id", F.struct(*_STATISTICS).alias("statistics"))
+
+
+def _grown_on(rows: DataFrame, rules: QualityRules) -> IsolationForest | None:
+    # Copies count once, or one large group of them would pass for all that is usual.
+    distinct = rows.select("statistics").distinct()
+    key, n_points = F.xxhash64("statistics"), rules.n_trees * rules.tree_points
+    sample = distinct.where(among_lowest(distinct, uniform(key), n_points)).orderBy(key).limit(n_points).toArrow()
+    points = _points(_unpacked(sample["statistics"]))
+    return IsolationForest.grow(points, rules.n_trees, rules.tree_points) if len(points) else None
+
+
 def _cheapest_threshold(scored: DataFrame, rejection_cost: float) -> float:
     """The middle of the gap between two scores where cutting costs least; the highest such gap."""
     histogram = scored.groupBy("anomaly").agg(F.count_if("is_good"), F.count_if(~F.col("is_good")))
@@ -156,23 +171,15 @@ def fit_quality_model(
     several labels for one id the lowest counts. If no document is labelled good, the forest is
     grown on any, and the threshold is the default. With no documents only the fixed rules apply.
     """
-    verdicts = labels.groupBy(named(doc_id).alias("doc_id")).agg((F.min("quality").cast("int") == 1).alias("is_good"))
+    is_good = (F.min("quality").cast("int") == 1).alias("is_good")
+    verdicts = LookupTable(labels.groupBy(named(doc_id).alias("doc_id")).agg(is_good))
     texts = docs.select(named(doc_id).alias("doc_id"), text_of(text).alias("text"))
-    measured = with_measures(texts, [F.col("text")], _statistics, _STATISTICS_SCHEMA).where(~rules.base_failed())
-    narrow = measured.select("doc_id", F.struct(*_STATISTICS).alias("statistics"))
-    rows = materialize(lookup(narrow, verdicts, "doc_id", costly=True))
-
-    def grown_on(candidates: DataFrame) -> IsolationForest | None:
-        # Copies count once, or one large group of them would pass for all that is usual.
-        distinct = candidates.select("statistics").distinct()
-        key, n_points = F.xxhash64("statistics"), rules.n_trees * rules.tree_points
-        sample = distinct.where(among_lowest(distinct, uniform(key), n_points)).orderBy(key).limit(n_points).toArrow()
-        points = _points(_unpacked(sample["statistics"]))
-        return IsolationForest.grow(points, rules.n_trees, rules.tree_points) if len(points) else None
-
-    forest = grown_on(rows.where("is_good"))
+    measured = _passing_statistics(verdicts.prefilter(texts, "doc_id"), rules)
+    rows = materialize(verdicts.join_to(measured, "doc_id", "inner", costly=True))
+    forest = _grown_on(rows.where("is_good"), rules)
     if forest is None:
-        return QualityModel(rules, grown_on(rows), rules.default_threshold)
+        forest = _grown_on(materialize(_passing_statistics(texts, rules)), rules)
+        return QualityModel(rules, forest, rules.default_threshold)
     shared = docs.sparkSession.sparkContext.broadcast(forest)
 
     def score(statistics: pa.StructArray) -> Columns:
