@@ -38,21 +38,36 @@ def among_lowest(rows: DataFrame, lot: Column, n_rows: int) -> Column:
     return F.lit(True)
 
 
-def balanced_sample(rows: DataFrame, limit: SampleLimit) -> DataFrame:
-    """Distinct pairs of `label` and whole `text`, about equally many of each label while it lasts.
+def _lowest_by_key(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("key").agg(*(F.min(name).alias(name) for name in rows.drop("key").columns))
 
-    `weight` is the number of distinct pairs that a chosen one stands for. Of other columns the
-    lowest value is kept. Rows without a label or a text are never chosen. The choice depends on
-    hashes of the pairs only, and so not on the order or the partitioning of the rows.
-    """
-    keyed = rows.dropna(subset=["label", "text"]).withColumn("key", F.xxhash64("text", "label"))
-    sizes = materialize(keyed.select("label", "key", F.octet_length("text").alias("size")).distinct())
-    sizes = lookup(sizes, sizes.groupBy("label").count(), "label")
-    in_turns = sizes.withColumn("turn", uniform(F.col("key")) * F.col("count"))
+
+def _drawn(pairs: DataFrame, limit: SampleLimit) -> DataFrame:
+    """The pairs that fit the limit when the labels take turns, each with its `weight`."""
+    counted = lookup(pairs, pairs.groupBy("label").count(), "label")
+    in_turns = counted.withColumn("turn", uniform(F.col("key")) * F.col("count"))
     early = in_turns.where(among_lowest(in_turns, F.col("turn"), limit.max_rows))
     first = early.orderBy("turn", "key").limit(limit.max_rows)
     bytes_before = F.sum("size").over(Window.orderBy("turn", "key")) - F.col("size")
     chosen = first.withColumn("fits", bytes_before < limit.max_bytes).where("fits")
-    weights = chosen.select("key", (F.col("count") / F.count("*").over(Window.partitionBy("label"))).alias("weight"))
-    lowest = (F.min(name).alias(name) for name in [*rows.columns, "weight"])
-    return spread(keyed.join(F.broadcast(weights), "key").groupBy("key").agg(*lowest))
+    weight = F.col("count") / F.count("*").over(Window.partitionBy("label"))
+    return chosen.select(*pairs.drop("size").columns, weight.alias("weight"))
+
+
+def balanced_sample(rows: DataFrame, limit: SampleLimit, labels: DataFrame | None = None) -> DataFrame:
+    """Distinct pairs of `label` and whole `text`, about equally many of each label while it lasts.
+
+    The label is a column of `rows`, or of `labels`, which has one row per `doc_id`. `weight` is the
+    number of distinct pairs that a chosen one stands for. Of other columns the lowest value is kept.
+    Rows without a label or a text are never chosen.
+
+    The choice is made on hashes, so it does not depend on the order or the partitioning of the rows,
+    and only the chosen texts are ever shuffled, however many labels there are.
+    """
+    texts = rows.dropna(subset="text").withColumn("digest", F.xxhash64("text"))
+    narrow = texts.withColumn("size", F.octet_length("text")).drop("text")
+    if labels is not None:
+        narrow = lookup(narrow, labels, "doc_id", "inner", costly=True)
+    keyed = narrow.dropna(subset="label").withColumn("key", F.xxhash64("digest", "label"))
+    chosen = _drawn(materialize(_lowest_by_key(keyed)), limit)
+    return spread(_lowest_by_key(texts.select("digest", "text").join(F.broadcast(chosen), "digest").drop("digest")))

@@ -31,7 +31,6 @@ from feedsift.llm.batches import Columns, in_pieces, map_partitions, text_of, wi
 from feedsift.llm.block_max import BlockMaxIndex, SparseRows
 from feedsift.llm.sampling import SampleLimit, balanced_sample
 from feedsift.llm.words import Slices, letter_words, sequence_hashes, window_starts
-from feedsift.operators.joins import lookup
 from feedsift.sources.scratch import materialize
 
 _STEM_LETTERS = 5
@@ -233,7 +232,7 @@ def fit_toxicity_model(
     """
     verdicts = labels.groupBy(named(doc_id).alias("doc_id")).agg((F.max("toxic").cast("int") == 1).alias("label"))
     texts = docs.select(named(doc_id).alias("doc_id"), text_of(text).alias("text"))
-    examples = _distinct_examples(balanced_sample(lookup(texts, verdicts, "doc_id", "inner"), options.limit))
+    examples = _distinct_examples(balanced_sample(texts, options.limit, verdicts))
     vocabulary = _vocabulary(examples, options)
     idf = _inverse_frequencies(texts.select("text"), vocabulary)
     table, counts = _collect_counts(examples.withColumn("doc_id", F.col("doc_id").cast("string")), vocabulary)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedsift.llm.sampling import SampleLimit, among_lowest, balanced_sample
 from feedsift.operators.ordering import uniform
+from tests.llm.corpus import ODD_ROWS, documents, physical_plan
 from tests.support import bag, table
 
 
@@ -32,3 +33,16 @@ def test_a_sample_is_balanced_and_does_not_depend_on_partitions(spark):
     common, rare = sample.groupBy("label").agg(F.count("*").alias("n"), F.sum("weight")).orderBy("label").collect()
     assert common.n + rare.n == 120 and 45 <= rare.n <= 75
     assert (common[2], rare[2]) == pytest.approx((4900, 100))
+
+
+def test_labels_of_any_number_meet_the_texts_without_a_shuffle_join(spark, any_size):
+    labels = table(spark, "doc_id bigint, label int", [(900, 1), (903, 1), (904, None), (907, 0), (None, 1), (1, 0)])
+    sample = balanced_sample(documents(spark, ODD_ROWS).drop("source"), SampleLimit(10, 2**20), labels)
+    expected = {(doc_id, text, int(doc_id == 903), 1.0): 1 for doc_id, text, _ in ODD_ROWS if doc_id in (903, 907)}
+    assert bag(sample.select("doc_id", "text", "label", "weight")) == expected
+    assert "hashpartitioning(doc_id" not in physical_plan(sample)
+
+
+def test_no_text_is_added_once_the_sample_holds_its_bytes(spark):
+    rows = spark.range(100).select(F.lit(0).alias("label"), F.lpad(F.col("id").cast("string"), 10, "x").alias("text"))
+    assert balanced_sample(rows, SampleLimit(max_rows=50, max_bytes=35)).count() == 4
