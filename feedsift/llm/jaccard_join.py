@@ -50,7 +50,8 @@ class Similarity:
     """Texts link if their sets of `shingle_words`-word shingles have a Jaccard similarity of `min_percent` or more.
 
     With `all_links`, every link between two different sets is reported, and not only enough to
-    connect the groups. A group of near copies then gives links in the square of its size.
+    connect the groups, and each document gets its `n_links`: the other rows that it links with, exact
+    copies included. A group of near copies then gives links in the square of its size.
 
     One side of a tile holds about `tile_sets` sets or `tile_tokens` tokens; neither changes the groups.
     """
@@ -221,6 +222,15 @@ def _links(texts: DataFrame, nodes: DataFrame, rule: Similarity, work: Workspace
     return _tile_links(_tiles(meetings, sets, rule), rule).union(to_anchors)
 
 
+def _link_counts(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Per `digest`, its other copies plus all copies of its partners. Copies are counted, never paired."""
+    copies = nodes.select("node", "digest").join(rows.groupBy("digest").count(), "digest")
+    ends = links.select("node", "other").union(links.select("other", "node"))
+    partners = lookup(ends, copies.select(F.col("node").alias("other"), "count"), "other")
+    counted = copies.join(partners.groupBy("node").agg(F.sum("count").alias("n_partners")), "node", "left")
+    return counted.select("digest", (F.col("count") - 1 + F.zeroifnull("n_partners")).alias("n_links"))
+
+
 def find_near_copies(
     docs: DataFrame, rule: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
 ) -> NearCopies:
@@ -239,6 +249,8 @@ def find_near_copies(
             nodes = work.store(_sets_that_may_link(described, rule))
             rows = work.store(described.select("key", "size", "digest"))
         links = work.store(_links(texts, nodes, rule, work))
+        if rule.all_links:
+            rows = lookup(rows, _link_counts(rows, nodes, links), "digest").fillna({"n_links": 0})
         rooted = nodes.join(connected_components(links, work), "node", "left")
         rooted = work.store(rooted.select("digest", "key.id", F.coalesce("root", "node").alias("root")))
         firsts = rooted.groupBy("root").agg(F.min("id").alias("first_id"))
@@ -256,6 +268,7 @@ def find_near_copies(
             F.col("size").alias("n_shingles"),
             F.coalesce("first_id", "key.id").alias("component_id"),
             F.coalesce("id", "key.id").alias("set_id"),
+            *(["n_links"] if rule.all_links else []),
         ),
         links,
         groups.agg(F.min("key").alias("key"), F.min_by("n_rows", "key").alias("n_rows")).select("key", "n_rows"),

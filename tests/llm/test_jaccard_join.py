@@ -17,7 +17,7 @@ from feedsift.llm.shingles import TOKEN_BITS, overlaps, prefix_signatures
 from feedsift.sources.scratch import temporary_workspace
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, with_clashing_columns
-from tests.support import bag, table
+from tests.support import bag, in_order, table
 
 
 def _edited(text: str, n_edits: int, chance: random.Random) -> str:
@@ -90,12 +90,17 @@ def test_groups_match_all_pairs(spark, rule):
 
 def test_every_link_between_different_sets_can_be_had(spark):
     texts = _families()
-    found = find_near_copies(documents(spark, numbered(texts)), Similarity(2, 70, all_links=True, tile_sets=16))
+    docs = documents(spark, numbered([*texts, None, "", ""]))
+    found = find_near_copies(docs, Similarity(2, 70, all_links=True, tile_sets=16))
     sets = {frozenset(brute_force.shingles(text, 2)): doc_id for doc_id, text in reversed(list(enumerate(texts)))}
     similar = (pair for pair in combinations(sets, 2) if brute_force.is_similar(*pair, 70))
     links = found.links.select(F.least("set_id", "other_id"), F.greatest("set_id", "other_id"))
     assert bag(links) == Counter(tuple(sorted(map(sets.get, pair))) for pair in similar)
 
+    owned = [brute_force.shingles(text, 2) for text in texts]
+    n_links = [sum(brute_force.is_similar(own, other, 70) for other in owned) - 1 for own in owned]
+    assert in_order(found.members, "n_links", "doc_id") == [*n_links, 0, 0, 0]
+
 
 def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark, large_data):
     ten, other = "a b c d e f g h i j", "k l m n o p q r s t"
