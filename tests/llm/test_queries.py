@@ -6,6 +6,7 @@ import hashlib
 import struct
 import zlib
 from collections import Counter
+from contextlib import nullcontext
 from itertools import accumulate, cycle
 
 import pyarrow.parquet as pq
@@ -15,6 +16,7 @@ from feedsift.llm import queries
 from feedsift.llm.line_dedup import RunRule
 from feedsift.sources.tables import table_path
 from tests.llm import brute_force
+from tests.llm.losses import losing_shuffle_output
 from tests.support import sample_dir
 
 
@@ -38,10 +40,15 @@ def texts(docs):
     return [doc[1] for doc in docs]
 
 
-@pytest.fixture
-def run(spark, data_dir):
+@pytest.fixture(params=[nullcontext, losing_shuffle_output], ids=["undisturbed", "with_losses"])
+def run(request, spark, data_dir):
     """The rows of a query in id order, cut to its first columns."""
-    return lambda query, width: [tuple(row)[:width] for row in sorted(query(spark, data_dir).collect())]
+
+    def rows_of(query, width):
+        with request.param(spark):
+            return [tuple(row)[:width] for row in sorted(query(spark, data_dir).collect())]
+
+    return rows_of
 
 
 def test_benchmark_contamination(run, data_dir, docs, texts):
