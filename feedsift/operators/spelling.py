@@ -217,14 +217,15 @@ class Speller:
         )
         edits = let(let(F.col("_options"), _worthwhile), _without_overlaps)
         corrected = let(words, lambda found: let(edits, lambda made: _edited(found, made)))
-        mended = doubtful.join(options, ROW_ID, "left").withColumn(column, corrected).drop("_options")
+        mended = spread(doubtful, ROW_ID).join(options, ROW_ID, "left").withColumn(column, corrected).drop("_options")
         return mended.unionByName(sound.withColumn(column, F.array_join(words, " "))).drop(ROW_ID, "_unlisted")
 
     def _options(self, doubts: DataFrame) -> DataFrame:
         """Add the `text` and `cost` of each doubt's cheapest repair. Merges that match nothing go."""
         is_merge = _is_merge(F.col("slot"))
         needs = F.bool_and(is_merge).alias("only_merged"), F.max("reach").alias("reach")
-        distinct = doubts.groupBy("word").agg(*needs)
+        # Unless stored, the words are grouped twice, and Spark merges away the spreading that precedes their matching.
+        distinct = materialize(doubts.groupBy("word").agg(*needs))
         splits = self.best_splits(distinct.where(~F.col("only_merged")))
         repairs = self.best_matches(distinct).join(splits, "word", "full")
         match_cost = F.coalesce("distance", F.lit(_UNMATCHED_COST))

@@ -9,7 +9,7 @@ from feedsift.operators.cleaning import USUAL_STEPS
 from feedsift.operators.joins import lookup
 from feedsift.operators.ordering import with_running
 from feedsift.plans.refine import RefineOptions, refine
-from feedsift.queries import cleaning, collection, insights, refining
+from feedsift.queries import cleaning, collection, insights, refining, words
 from feedsift.queries.insights_sql import AUTHOR_PROFILES
 from feedsift.settings import BROADCAST_BYTES, configured
 from feedsift.sources.tables import TEXT, read_table
@@ -62,6 +62,15 @@ def test_whole_rows_are_stored_only_for_the_export(spark, monkeypatch, query, n_
     assert sum(not {TEXT, "url", "username"}.isdisjoint(columns) for columns in stored) == n_wide
 
 
+def test_few_doubtful_words_are_still_matched_on_every_core(spark, monkeypatch):
+    frame, stored = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: stored.append(checkpoint(rows)) or stored[-1])
+    words.fix_spelling(spark, sample_dir("sf0.001"))
+    (repairs,) = (rows for rows in stored if "distance" in rows.columns)
+    assert repairs.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 def test_a_cleaning_step_reads_only_its_columns(spark, capsys):
     plan = executed_plan(cleaning.remove_urls(spark, sample_dir("sf0.001")), capsys)
     assert "ReadSchema: struct<seq:bigint,sentiment_text:string>" in plan
