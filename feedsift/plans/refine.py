@@ -120,7 +120,9 @@ def _keyed_results(
     results = clean_text(texts, "final_text", options.steps, lexicons, snapshots=options.snapshots)
     if not options.label_stance:
         return results
-    labels = _with_stance(rows.select(key, text), source, options, enrichment)
+    # A recorded label costs less than detecting a language again, and the join drops those of dropped rows.
+    labelled = source if options.language_mode == "drop" and enrichment.stance_model is None else rows
+    labels = _with_stance(labelled.select(key, text), source, options, enrichment)
     return labels.select(_RESULT_KEY, "stance_category").join(results, _RESULT_KEY)
 
 
