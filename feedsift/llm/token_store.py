@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -21,16 +22,18 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsift.functions.columns import named
+from feedsift.functions.columns import quotient
 from feedsift.llm.arrays import bounds_of, to_lists
-from feedsift.llm.batches import Columns, in_pieces, map_partitions, text_of
+from feedsift.llm.batches import Columns, in_pieces, map_partitions
 from feedsift.llm.elias_fano import EliasFano
+from feedsift.llm.stretches import by_stretch, sorted_stretches, stored_stretches, stretch_number
 from feedsift.llm.tokenization import Tokenizer
 from feedsift.operators.ordering import spread, with_running
 from feedsift.sources.files import Folder
 from feedsift.sources.scratch import materialize
 
-_TASKS_PER_BLOCK = 64
+_SHARD_TOKENS = 2**24
+_NUMBERS_PER_BLOCK = 64
 _TOKENS_PER_READ = 2**20
 
 
@@ -85,12 +88,33 @@ def _encoded_shards(
         yield parts
 
 
-def _in_order(docs: DataFrame, order: Sequence[Column], doc_id: str, text: str) -> DataFrame:
-    # The input partition comes last, so that even a great number of equal rows can be split.
-    keys = [*order, named(doc_id), F.xxhash64(named(text)), F.spark_partition_id()]
-    keys = {f"key_{number}": key for number, key in enumerate(keys)}
-    keyed = docs.select(named(doc_id), named(text), *keys.values()).toDF("doc_id", "text", *keys)
-    return keyed.orderBy(*map(F.asc_nulls_last, keys)).select("doc_id", text_of("text").alias("text"))
+def _write_store(ordered: DataFrame, path: str, tokenizer: Tokenizer, end_id: int, shard_tokens: int) -> None:
+    """Write the shards of every stretch where it lies, and then the manifest that puts them in order."""
+    spark = ordered.sparkSession
+    folder = Folder(spark, path)
+    if folder.names():
+        raise FileExistsError(f"{path} is not empty.")
+    folder.create()
+    store_uri, shared = folder.uri(), spark.sparkContext.broadcast(tokenizer)
+    id_bytes = 2 if max(tokenizer.n_ids - 1, end_id) < 2**16 else 4
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        task, numbers = TaskContext.get().partitionId(), count()
+        for stretch, rows in by_stretch(batches):
+            for parts in _encoded_shards(rows, shared.value, end_id, id_bytes, shard_tokens):
+                doc_ids, ids, lengths = zip(*parts)
+                name, lengths = f"shard-{task:07d}-{next(numbers):05d}-{uuid.uuid4().hex}", np.concatenate(lengths)
+                _write_shard(store_uri, name, ids, lengths)
+                doc_ids = to_lists(pa.concat_arrays(doc_ids), np.array([0, len(lengths)]))
+                yield {"stretch": [stretch], "name": [name], "n_tokens": [lengths.sum()], "doc_ids": doc_ids}
+
+    schema = f"stretch string, name string, n_tokens bigint, doc_ids array<{dict(ordered.dtypes)['doc_id']}>"
+    shards = materialize(map_partitions(ordered, write, schema))
+    block = quotient(stretch_number(F.col("stretch")), _NUMBERS_PER_BLOCK)
+    shards = with_running(shards, [], F.struct("stretch", "name"), block, sums={"start": F.col("n_tokens")})
+    shards.select("name", "start", "n_tokens", F.lit(id_bytes).alias("id_bytes"), "doc_ids").write.parquet(
+        f"{path}/manifest"
+    )
 
 
 def write_tokens(
@@ -99,7 +123,7 @@ def write_tokens(
     tokenizer: Tokenizer,
     end_id: int,
     order: Sequence[Column] = (),
-    shard_tokens: int = 2**24,
+    shard_tokens: int = _SHARD_TOKENS,
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> None:
@@ -112,31 +136,23 @@ def write_tokens(
     A null or empty text is just `end_id`. Repeated rows are written each time. No rows give a store
     without shards. Other columns are ignored, whatever their names.
     """
-    spark = docs.sparkSession
-    folder = Folder(spark, path)
-    if folder.names():
-        raise FileExistsError(f"{path} is not empty.")
-    folder.create()
-    store_uri, shared = folder.uri(), spark.sparkContext.broadcast(tokenizer)
-    id_bytes = 2 if max(tokenizer.n_ids - 1, end_id) < 2**16 else 4
+    _write_store(sorted_stretches(docs, order, doc_id, text), path, tokenizer, end_id, shard_tokens)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        task = TaskContext.get().partitionId()
-        for number, parts in enumerate(_encoded_shards(batches, shared.value, end_id, id_bytes, shard_tokens)):
-            doc_ids, ids, lengths = zip(*parts)
-            name, lengths = f"shard-{task:07d}-{number:05d}-{uuid.uuid4().hex}", np.concatenate(lengths)
-            _write_shard(store_uri, name, ids, lengths)
-            doc_ids = to_lists(pa.concat_arrays(doc_ids), np.array([0, len(lengths)]))
-            yield {"task": [task], "name": [name], "n_tokens": [lengths.sum()], "doc_ids": doc_ids}
-
-    ordered = _in_order(docs, order, doc_id, text)
-    schema = f"task int, name string, n_tokens bigint, doc_ids array<{dict(ordered.dtypes)['doc_id']}>"
-    shards = materialize(map_partitions(ordered, write, schema))
-    block = F.floor(F.col("task") / _TASKS_PER_BLOCK)
-    shards = with_running(shards, [], F.col("name"), block, sums={"start": F.col("n_tokens")})
-    shards.select("name", "start", "n_tokens", F.lit(id_bytes).alias("id_bytes"), "doc_ids").write.parquet(
-        f"{path}/manifest"
-    )
+
+def write_tokens_as_stored(
+    docs: DataFrame,
+    path: str,
+    tokenizer: Tokenizer,
+    end_id: int,
+    shard_tokens: int = _SHARD_TOKENS,
+    doc_id: str = "doc_id",
+    text: str = "text",
+) -> None:
+    """`write_tokens` for a Parquet table that was written in order: it keeps that order, and shuffles no text.
+
+    See `stored_stretches` for rows that are not read straight from such a table.
+    """
+    _write_store(stored_stretches(docs, doc_id, text), path, tokenizer, end_id, shard_tokens)
 
 
 def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:

@@ -10,6 +10,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import tokenizers
 from hypothesis import given, settings
@@ -17,12 +18,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedsift.llm.elias_fano import EliasFano
+from feedsift.llm.stretches import stored_stretches
 from feedsift.llm.token_counts import count_tokens, frequent_lengths
-from feedsift.llm.token_store import Shard, read_tokens, write_tokens
+from feedsift.llm.token_store import Shard, read_tokens, write_tokens, write_tokens_as_stored
 from feedsift.llm.tokenization import PreTokenCache, Tokenizer, tokenizer_path
+from feedsift.settings import configured
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, numbered, physical_plan, prose, with_clashing_columns
-from tests.support import bag
+from tests.support import arrow_table, bag
 
 WORDS, PIECES, BYTES = "word_bpe_49k.json", "piece_bpe_32k.model", "byte_bpe_50k.json"
 ROWS = [*ODD_ROWS, *numbered(prose(number, 50) for number in range(30))]
@@ -118,6 +121,38 @@ def test_shards_follow_a_given_order_and_allow_random_access(spark, tmp_path):
     assert len(shards) > 3 and shard[1].tolist() == [*brute_force.token_ids(PIECES, [texts[38]])[0], 70_000]
 
 
+@pytest.fixture
+def stored_table(spark, tmp_path):
+    """Rows in no order of their ids, and their table: an empty file, and files of many splits and unpadded numbers."""
+    rows = [*ODD_ROWS, *numbered(prose(number, 400) for number in range(90))]
+    random.Random(0).shuffle(rows)
+    folder = tmp_path / "table"
+    folder.mkdir()
+    for part_no, part in {2: rows[:10], 9: [], 10: rows[10:70], 200: rows[70:]}.items():
+        content = arrow_table("documents", [(doc_id, text, None, source, None) for doc_id, text, source in part])
+        clashing = content.rename_columns({"lang": "stretch", "source": "_metadata", "n_chars": "row_index"})
+        pq.write_table(clashing, folder / f"part-{part_no}.parquet", row_group_size=4)
+    small_splits = {"spark.sql.files.maxPartitionBytes": "24k", "spark.sql.files.maxPartitionNum": "3"}
+    with configured(spark, small_splits):
+        yield rows, spark.read.parquet(str(folder))
+
+
+@pytest.mark.parametrize("disturb", [lambda docs: docs, lambda docs: docs.repartition(3)], ids=["as read", "moved"])
+def test_a_store_keeps_the_order_of_a_stored_table(spark, tmp_path, stored_table, disturb):
+    rows, docs = stored_table
+    write_tokens_as_stored(disturb(docs), str(tmp_path / "tokens"), _tokenizer(WORDS), end_id=2)
+    stored = read_tokens(spark, str(tmp_path / "tokens")).orderBy("start").collect()
+    expected = zip(rows, brute_force.token_ids(WORDS, [text for _, text, _ in rows]))
+    assert [(row.doc_id, *row.ids) for row in stored] == [(row[0], *ids, 2) for row, ids in expected]
+    assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored[:-1])]
+
+
+def test_a_stored_table_is_encoded_split_by_split_without_a_shuffle(stored_table):
+    laid_out = stored_stretches(stored_table[1], "doc_id", "text")
+    assert "Exchange" not in physical_plan(laid_out)
+    assert laid_out.select("stretch").distinct().count() > max(4, laid_out.rdd.getNumPartitions())
+
+
 def test_empty_table(spark, tmp_path):
     write_tokens(documents(spark, []), str(tmp_path), _tokenizer(WORDS), end_id=2)
     assert read_tokens(spark, str(tmp_path)).collect() == []
