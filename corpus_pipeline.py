@@ -9,16 +9,14 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from feedsift.llm.curriculum import mix_documents
 from feedsift.llm.decontamination import drop_contaminated
 from feedsift.llm.jaccard_join import drop_near_copies
 from feedsift.llm.quality import drop_low_quality, fit_quality_model
 from feedsift.llm.queries import END_ID, TRAINING_TOKENIZER, diverging_schedule, read_side_table
-from feedsift.llm.token_store import read_tokens, write_tokens
+from feedsift.llm.token_store import read_tokens, write_tokens_as_stored
 from feedsift.llm.tokenization import Tokenizer, tokenizer_path
 from feedsift.session import build_session
 from feedsift.sources.scratch import new_folder, temporary_workspace
@@ -45,22 +43,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_documents(docs, diverging_schedule())
 
 
-def _written_order(docs: DataFrame) -> list[Column]:
-    """Where each row lies in the Parquet files that `docs` is read from; nothing if it is not read from files."""
-    try:
-        place = docs.metadataColumn("_metadata")
-        part_no = F.regexp_extract(place["file_name"], r"\d+", 0).try_cast("long")
-        order = [part_no, place["file_name"], place["row_index"]]
-        docs.select(*order)
-    except AnalysisException:
-        return []
-    return order
-
-
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write a token store in the order in which the mix was written, and describe each document in it."""
     path = output or new_folder(spark, "token-store")
-    write_tokens(docs, path, Tokenizer.from_file(tokenizer_path(TRAINING_TOKENIZER)), END_ID, _written_order(docs))
+    write_tokens_as_stored(docs, path, Tokenizer.from_file(tokenizer_path(TRAINING_TOKENIZER)), END_ID)
     return read_tokens(spark, path, with_ids=False)
 
 
