@@ -118,3 +118,10 @@ def test_toxicity_scores(spark):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored)
     outcomes = Counter((labels[row.doc_id], row.predicted) for row in scored if row.held_out and row.doc_id in labels)
     assert outcomes[1, 1] >= 9 * outcomes[0, 1] and outcomes[1, 1] >= 3 * outcomes[1, 0]
+
+
+def test_toxicity_scores_do_not_change_when_shuffle_output_is_lost(spark, data_dir):
+    with losing_shuffle_output(spark):
+        disturbed = sorted(queries.toxicity_scores(spark, data_dir).collect())
+    assert disturbed == sorted(queries.toxicity_scores(spark, data_dir).collect())
+    assert any(row.predicted for row in disturbed)

@@ -25,6 +25,7 @@ from feedsift.llm.tokenization import PreTokenCache, Tokenizer, tokenizer_path
 from feedsift.settings import configured
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, numbered, physical_plan, prose, with_clashing_columns
+from tests.llm.losses import losing_shuffle_output
 from tests.support import arrow_table, bag
 
 WORDS, PIECES, BYTES = "word_bpe_49k.json", "piece_bpe_32k.model", "byte_bpe_50k.json"
@@ -147,6 +148,14 @@ def test_a_store_keeps_the_order_of_a_stored_table(spark, tmp_path, stored_table
     assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored[:-1])]
 
 
+def test_filtered_rows_keep_their_stored_order_while_shuffle_output_is_lost(spark, tmp_path, stored_table):
+    rows, docs = stored_table
+    with losing_shuffle_output(spark):
+        write_tokens_as_stored(docs.where("doc_id % 3 > 0"), str(tmp_path / "tokens"), _tokenizer(WORDS), end_id=2)
+    stored = read_tokens(spark, str(tmp_path / "tokens"), with_ids=False).orderBy("start").collect()
+    assert [row.doc_id for row in stored] == [doc_id for doc_id, _, _ in rows if doc_id and doc_id % 3]
+
+
 def test_a_stored_table_is_encoded_split_by_split_without_a_shuffle(stored_table):
     laid_out = stored_stretches(stored_table[1], "doc_id", "text")
     assert "Exchange" not in physical_plan(laid_out)
