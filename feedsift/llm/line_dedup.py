@@ -18,13 +18,15 @@ from feedsift.sources.scratch import Workspace, stored, temporary_workspace
 
 @dataclass(frozen=True)
 class RunRule:
-    """A repeat counts if it has `min_lines` lines, or is one line of at least `long_line` characters.
+    """A repeat counts if it has `min_lines` lines, or is one line with `long_line` characters or `many_copies`.
 
-    So a heading or a closing brace may recur freely, but a paragraph or a block of boilerplate may not.
+    All three are minimums, and the first copy is counted. So a short line may recur once by chance,
+    but a footer, a paragraph or a block of boilerplate may not. With `many_copies=2` no line recurs.
     """
 
     min_lines: int = 2
     long_line: int = 50
+    many_copies: int = 3
 
     def __post_init__(self) -> None:
         if self.min_lines < 1:
@@ -65,7 +67,7 @@ def _line_symbols(docs: DataFrame, rule: RunRule, doc_id: str, text: str) -> Dat
 
 
 def _intervals(suffixes: DataFrame, rule: RunRule, work: Workspace) -> DataFrame:
-    """The distinct suffixes at each `depth` of the rule, with the first rank of their LCP `interval`.
+    """The distinct suffixes at a `depth` of 1 and of `min_lines`, with the first rank of their LCP `interval`.
 
     An interval is a longest stretch of the suffix array whose members share `depth` lines. `n_lines`
     is how many a suffix can share with those before it in the interval.
@@ -77,7 +79,7 @@ def _intervals(suffixes: DataFrame, rule: RunRule, work: Workspace) -> DataFrame
     )
     shared = common_prefixes(distinct.withColumn("pos", F.col("first.pos")), suffixes, work)
     with_lcp = distinct.drop("ranks").join(shared, "rank", "left").fillna({"lcp": 0})
-    depths = F.array_distinct(F.array(F.lit(rule.min_lines), F.when(F.col("is_long"), 1).otherwise(rule.min_lines)))
+    depths = F.lit(sorted({1, rule.min_lines}))
     by_depth = work.store(with_lcp.withColumn("depth", F.explode(depths)))
     opens = F.col("lcp") < F.col("depth")
     start, block = F.when(opens, F.col("rank")), quotient(F.col("rank"), BLOCK_ROWS.of(suffixes.sparkSession))
@@ -86,12 +88,16 @@ def _intervals(suffixes: DataFrame, rule: RunRule, work: Workspace) -> DataFrame
     return scanned.withColumns({"interval": F.coalesce(start, "interval"), "n_lines": n_lines})
 
 
-def _repeats(intervals: DataFrame) -> DataFrame:
-    """The intervals with several suffixes: the `first` copy, `n_copies`, and the `n_lines` that all share."""
+def _repeats(intervals: DataFrame, rule: RunRule) -> DataFrame:
+    """The intervals that the rule counts: the `first` copy, `n_copies`, and the `n_lines` that all share."""
     merged = intervals.groupBy("depth", "interval").agg(
-        F.min("first").alias("first"), F.sum("n_suffixes").alias("n_copies"), F.min("n_lines").alias("n_lines")
+        F.min("first").alias("first"),
+        F.sum("n_suffixes").alias("n_copies"),
+        F.min("n_lines").alias("n_lines"),
+        F.max("is_long").alias("is_long"),
     )
-    return merged.where("n_copies > 1 AND n_lines >= depth")
+    counts = (F.col("depth") == rule.min_lines) | F.col("is_long") | (F.col("n_copies") >= rule.many_copies)
+    return merged.where("n_copies > 1 AND n_lines >= depth").where(counts).drop("is_long")
 
 
 def _maximal(repeats: DataFrame) -> DataFrame:
@@ -140,7 +146,7 @@ def deduplicate_lines(
     with temporary_workspace(docs.sparkSession, "line-dedup") as work:
         suffixes = sort_suffixes(work.store(_line_symbols(docs, rule, doc_id, text)), work)
         intervals = work.store(_intervals(suffixes, rule, work))
-        repeats = work.store(_repeats(intervals))
+        repeats = work.store(_repeats(intervals, rule))
         runs = stored(_maximal(repeats), "repeated-runs")
         key, cuts = (unused_name(docs.columns, name) for name in ("_key", "_cuts"))
         deletions = _later_copies(suffixes, intervals, repeats).toDF(key, cuts)

@@ -66,16 +66,18 @@ def near_copy_groups(rows: Sequence[tuple], n_words: int, percent: int) -> list[
     return [(row[0], len(own), min(ids[group], default=None)) for row, own, group in zip(rows, sets, groups)]
 
 
-def deduplicated_texts(rows: Sequence[tuple], min_lines: int, long_line: int) -> dict[tuple, str]:
+def deduplicated_texts(rows: Sequence[tuple], min_lines: int, long_line: int, many_copies: int) -> dict[tuple, str]:
     """By id and text: the text without the lines of runs that have begun before."""
     seen, results = set(), {}
-    for doc_id, text in sorted({row[:2] for row in rows if row[1] is not None}, key=lambda row: (row[0] is None, row)):
+    docs = sorted({row[:2] for row in rows if row[1] is not None}, key=lambda row: (row[0] is None, row))
+    copies = Counter(line for _, text in docs for line in text.split("\n"))
+    for doc_id, text in docs:
         lines, removed = text.split("\n"), set()
         filled = [number for number, line in enumerate(lines) if words(line)]
         for length in {1, min_lines}:
             for numbers in windows(filled, length):
                 run = tuple(lines[number] for number in numbers)
-                if run in seen and (length == min_lines or len(run[0]) >= long_line):
+                if run in seen and (length == min_lines or len(run[0]) >= long_line or copies[run[0]] >= many_copies):
                     removed.update(numbers)
                 seen.add(run)
         results[doc_id, text] = "\n".join(line for number, line in enumerate(lines) if number not in removed)

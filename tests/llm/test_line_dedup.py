@@ -33,7 +33,16 @@ def test_ranks_and_common_prefixes_match_a_plain_sort(spark):
     assert shared == {in_order.index(pair[1]): len(commonprefix(pair)) for pair in pairwise(sorted(set(in_order)))}
 
 
-@pytest.mark.parametrize("rule", [RunRule(), RunRule(min_lines=4, long_line=10)], ids=["2 lines", "4 lines"])
+@pytest.mark.parametrize(
+    "rule",
+    [
+        pytest.param(RunRule(), id="2 lines"),
+        pytest.param(RunRule(min_lines=4, long_line=10), id="4 lines"),
+        pytest.param(RunRule(many_copies=1000), id="2 lines, none common"),
+        pytest.param(RunRule(min_lines=4, long_line=10, many_copies=1000), id="4 lines, none common"),
+        pytest.param(RunRule(many_copies=2), id="every repeat"),
+    ],
+)
 def test_matches_brute_force(spark, rule):
     chance = random.Random(1)
     lines = ["a", "b", "c", "c\r", "", " ", "a line of middle length", prose(1, 60)]
@@ -41,7 +50,7 @@ def test_matches_brute_force(spark, rule):
     rows = [*numbered([*texts, texts[3], "z\n" * 9]), *ODD_ROWS, (None, texts[5], None), (8, texts[8], "web")]
     with configured(spark, {BLOCK_ROWS.key: "16"}):
         result = deduplicate_lines(with_clashing_columns(documents(spark, rows)).repartition(3), rule).docs
-    expected = brute_force.deduplicated_texts(rows, rule.min_lines, rule.long_line)
+    expected = brute_force.deduplicated_texts(rows, rule.min_lines, rule.long_line, rule.many_copies)
     expected_rows = Counter((row[0], expected.get(row[:2]), "extra") for row in rows)
     assert bag(result.select("doc_id", "text", "_key")) == expected_rows
     assert sum(before != after for (_, before), after in expected.items()) > 20
@@ -59,6 +68,17 @@ def test_maximal_runs_are_reported_and_short_lines_may_recur(spark):
     assert bag(result.runs) == {(0, 1, 3, 3): 1}
 
 
+def test_a_common_short_line_stays_only_once_whatever_its_neighbours(spark):
+    texts = ["one\nShare this\nYes.", "Yes.\ntwo\nShare this", "Share this\nthree"]
+    result = deduplicate_lines(documents(spark, numbered(texts)))
+    assert sorted(map(tuple, result.docs.select("doc_id", "text", "removed_lines").collect())) == [
+        (0, texts[0], []),
+        (1, "Yes.\ntwo", [2]),
+        (2, "three", [0]),
+    ]
+    assert bag(result.runs) == {(0, 1, 1, 3): 1}
+
+
 def test_empty_table(spark):
     result = deduplicate_lines(documents(spark, []))
     assert result.docs.collect() == result.runs.collect() == []

@@ -65,7 +65,7 @@ def test_near_copy_groups(run, docs):
 
 
 def test_deduplicated_lines(run, docs):
-    expected = brute_force.deduplicated_texts(docs, RunRule().min_lines, RunRule().long_line)
+    expected = brute_force.deduplicated_texts(docs, RunRule().min_lines, RunRule().long_line, RunRule().many_copies)
     assert run(queries.deduplicated_lines, 2) == [(doc[0], expected.get(doc[:2])) for doc in docs]
 
 
