@@ -19,7 +19,7 @@ _PATTERNS = {
     "url_password": re.compile(r"://[^\s/:@]{1,64}:([^\s/@]{3,}+)@"),
     "assigned_value": re.compile(r"""[=:][ \t]{0,4}["']([^\s"']{6,}+)["']"""),
     "long_token": re.compile(r"(?<![\w+/.-])(?=[\w+/.-]{16})((?:[\w+/-]++|\.(?=[\w-]))++={0,2})", re.ASCII),
-    "bare_value": re.compile(r"""[=:](?<=\w.)[ \t]?([^\s"'=:,;/]{6,}+)"""),
+    "bare_value": re.compile(r"""[=:](?<=[\w \t].)[ \t]*+([^\s"'=:,;/]{6,}+)"""),
 }
 _KNOWN_PREFIX = re.compile(_KEY_PREFIXES)
 _PLAIN_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
