@@ -52,6 +52,7 @@ class Similarity:
     With `all_links`, every link between two different sets is reported, and not only enough to
     connect the groups, and each document gets its `n_links`: the other rows that it links with, exact
     copies included. A group of near copies then gives links in the square of its size.
+    `count_links` compares the same pairs and gives the same `n_links`, but lists only connecting links.
 
     One side of a tile holds about `tile_sets` sets or `tile_tokens` tokens; neither changes the groups.
     """
@@ -61,11 +62,16 @@ class Similarity:
     all_links: bool = False
     tile_sets: int = 512
     tile_tokens: int = 2**18
+    count_links: bool = False
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.min_percent <= 100:
             raise ValueError("A shingle needs a word, and the similarity must be from 1 to 100 percent.")
 
+    @property
+    def finds_every_link(self) -> bool:
+        return self.all_links or self.count_links
+
     def is_met[Number: (Column, np.ndarray)](self, n_common: Number, both_sizes: Number) -> Number:
         return 100 * n_common >= self.min_percent * (both_sizes - n_common)
 
@@ -169,7 +175,7 @@ def _anchored(entries: DataFrame, sets: DataFrame, rule: Similarity) -> DataFram
     )
     is_linked = (F.col("node") == F.col("anchor")) | rule.is_met(F.col("n_common"), F.col("both_sizes"))
     # Sets with a common verified anchor are never compared, so no anchor may count if all links are wanted.
-    clan = F.when(is_linked & F.lit(not rule.all_links), F.col("anchor")).otherwise(F.bitwise_not("anchor"))
+    clan = F.when(is_linked & F.lit(not rule.finds_every_link), F.col("anchor")).otherwise(F.bitwise_not("anchor"))
     return counted.withColumn("clan", clan)
 
 
@@ -195,16 +201,22 @@ def _tiles(meetings: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
     return sent.select(tile, is_left, is_right, "node", "size", "tokens")
 
 
+def _compared(tile: pa.Table, rule: Similarity) -> tuple[np.ndarray, ...]:
+    """A tile's left and right rows, and per pair: whether it is a link, its common tokens and its summed sizes."""
+    tokens, bounds = from_lists(tile["tokens"])
+    sizes, is_left, is_right = (tile[name].to_numpy() for name in ("size", "is_left", "is_right"))
+    lefts, rights = np.flatnonzero(is_left), np.flatnonzero(is_right)
+    n_common = overlaps(tokens.to_numpy(), bounds, is_left, is_right)
+    both_sizes = sizes[lefts, None] + sizes[rights]
+    # A block that meets itself holds each pair twice.
+    is_new = (lefts[:, None] < rights) | ~(is_right[lefts, None] & is_left[rights])
+    return lefts, rights, is_new & rule.is_met(n_common, both_sizes), n_common, both_sizes
+
+
 def _tile_links(tiles: DataFrame, rule: Similarity) -> DataFrame:
     def verify(tile: pa.Table) -> pa.Table:
-        tokens, bounds = from_lists(tile["tokens"])
-        nodes, sizes, is_left, is_right = (tile[name].to_numpy() for name in ("node", "size", "is_left", "is_right"))
-        lefts, rights = np.flatnonzero(is_left), np.flatnonzero(is_right)
-        n_common = overlaps(tokens.to_numpy(), bounds, is_left, is_right)
-        both_sizes = sizes[lefts, None] + sizes[rights]
-        # A block that meets itself holds each pair twice.
-        is_new = (lefts[:, None] < rights) | ~(is_right[lefts, None] & is_left[rights])
-        is_linked = is_new & rule.is_met(n_common, both_sizes)
+        nodes = tile["node"].to_numpy()
+        lefts, rights, is_linked, n_common, both_sizes = _compared(tile, rule)
         cells = np.nonzero(is_linked) if rule.all_links else spanning_pairs(is_linked, lefts, rights)
         ends = {"node": nodes[lefts[cells[0]]], "other": nodes[rights[cells[1]]]}
         return pa.table({**ends, "n_common": n_common[cells], "both_sizes": both_sizes[cells]})
@@ -212,21 +224,30 @@ def _tile_links(tiles: DataFrame, rule: Similarity) -> DataFrame:
     return tiles.groupBy("tile").applyInArrow(verify, "node bigint, other bigint, n_common bigint, both_sizes bigint")
 
 
-def _links(texts: DataFrame, nodes: DataFrame, rule: Similarity, work: Workspace) -> DataFrame:
+def _links(texts: DataFrame, nodes: DataFrame, rule: Similarity, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The stored links, and the tiles in which pairs were verified."""
     with temporary_workspace(texts.sparkSession, "token-counts") as counting:
         sets = work.store(_ranked_sets(texts, nodes, rule, counting))
     entries = work.store(_signature_entries(sets, rule, work))
     anchored = work.store(_anchored(entries, sets, rule))
     to_anchors = anchored.where("clan >= 0 AND node != anchor").select("node", "anchor", "n_common", "both_sizes")
     meetings = work.store(_open_meetings(entries, anchored, work))
-    return _tile_links(_tiles(meetings, sets, rule), rule).union(to_anchors)
+    tiles = _tiles(meetings, sets, rule)
+    return work.store(_tile_links(tiles, rule).union(to_anchors)), tiles
+
+
+def _link_counts(rows: DataFrame, nodes: DataFrame, tiles: DataFrame, rule: Similarity) -> DataFrame:
+    """Per `digest`, its other copies plus all copies of its partners. Tiles give sums, so no pair becomes a row."""
 
+    def count(tile: pa.Table) -> pa.Table:
+        lefts, rights, is_linked, *_ = _compared(tile, rule)
+        n_copies = tile["count"].to_numpy()
+        n_partners = np.concatenate([is_linked @ n_copies[rights], n_copies[lefts] @ is_linked])
+        return pa.table({"node": tile["node"].take(np.concatenate([lefts, rights])), "count": n_partners})
 
-def _link_counts(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Per `digest`, its other copies plus all copies of its partners. Copies are counted, never paired."""
     copies = nodes.select("node", "digest").join(rows.groupBy("digest").count(), "digest")
-    ends = links.select("node", "other").union(links.select("other", "node"))
-    partners = lookup(ends, copies.select(F.col("node").alias("other"), "count"), "other")
+    weighted = tiles.join(copies.select("node", "count"), "node")
+    partners = weighted.groupBy("tile").applyInArrow(count, "node bigint, count bigint")
     counted = copies.join(partners.groupBy("node").agg(F.sum("count").alias("n_partners")), "node", "left")
     return counted.select("digest", (F.col("count") - 1 + F.zeroifnull("n_partners")).alias("n_links"))
 
@@ -248,9 +269,9 @@ def find_near_copies(
             described = screening.store(_described(texts, rule))
             nodes = work.store(_sets_that_may_link(described, rule))
             rows = work.store(described.select("key", "size", "digest"))
-        links = work.store(_links(texts, nodes, rule, work))
-        if rule.all_links:
-            rows = lookup(rows, _link_counts(rows, nodes, links), "digest").fillna({"n_links": 0})
+        links, tiles = _links(texts, nodes, rule, work)
+        if rule.finds_every_link:
+            rows = lookup(rows, _link_counts(rows, nodes, tiles, rule), "digest").fillna({"n_links": 0})
         rooted = nodes.join(connected_components(links, work), "node", "left")
         rooted = work.store(rooted.select("digest", "key.id", F.coalesce("root", "node").alias("root")))
         firsts = rooted.groupBy("root").agg(F.min("id").alias("first_id"))
@@ -268,7 +289,7 @@ def find_near_copies(
             F.col("size").alias("n_shingles"),
             F.coalesce("first_id", "key.id").alias("component_id"),
             F.coalesce("id", "key.id").alias("set_id"),
-            *(["n_links"] if rule.all_links else []),
+            *(["n_links"] if rule.finds_every_link else []),
         ),
         links,
         groups.agg(F.min("key").alias("key"), F.min_by("n_rows", "key").alias("n_rows")).select("key", "n_rows"),

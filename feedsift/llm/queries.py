@@ -53,8 +53,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group, where a Jaccard similarity of 0.9 in three-word shingles links two texts."""
-    return find_near_copies(_documents(spark, data_dir), Similarity(shingle_words=3, min_percent=90)).members
+    """Each document's group and `n_links`, where a Jaccard similarity of 0.9 in three-word shingles links two texts."""
+    rule = Similarity(shingle_words=3, min_percent=90, count_links=True)
+    return find_near_copies(_documents(spark, data_dir), rule).members
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

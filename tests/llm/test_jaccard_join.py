@@ -102,6 +102,15 @@ def test_every_link_between_different_sets_can_be_had(spark):
     assert in_order(found.members, "n_links", "doc_id") == [*n_links, 0, 0, 0]
 
 
+def test_links_are_counted_without_listing_every_pair(spark):
+    variants = [f"{prose(7, 300)} variant{number}" for number in range(100)]
+    docs = documents(spark, numbered([*variants, *variants[:5], prose(8, 300), None]))
+    found = find_near_copies(docs, Similarity(count_links=True, tile_sets=40))
+    assert in_order(found.members, "n_links", "doc_id") == [*[104] * 105, 0, 0]
+    assert in_order(found.members, "component_id", "doc_id") == [*[0] * 105, 105, 106]
+    assert found.links.count() < 1000
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark, large_data):
     ten, other = "a b c d e f g h i j", "k l m n o p q r s t"
     texts = [ten[:-4], ten, other, other[:-6], ten.upper()]

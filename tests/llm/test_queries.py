@@ -7,7 +7,7 @@ import struct
 import zlib
 from collections import Counter
 from contextlib import nullcontext
-from itertools import accumulate, cycle
+from itertools import accumulate, combinations, cycle
 
 import pyarrow.parquet as pq
 import pytest
@@ -64,6 +64,17 @@ def test_near_copy_groups(run, docs):
     assert run(queries.near_copy_groups, 3) == brute_force.near_copy_groups(docs, 3, 90)
 
 
+def test_near_copy_groups_count_every_link(spark, data_dir, docs, texts):
+    sets, n_links = [brute_force.shingles(text, 3) for text in texts], Counter()
+    for pair in combinations(range(len(sets)), 2):
+        smaller, larger = sorted((sets[row] for row in pair), key=len)
+        if 100 * len(smaller) >= 90 * len(larger) and brute_force.is_similar(smaller, larger, 90):
+            n_links.update(pair)
+    found = queries.near_copy_groups(spark, data_dir).select("doc_id", "n_links").collect()
+    assert sorted(map(tuple, found)) == [(doc[0], n_links[row]) for row, doc in enumerate(docs)]
+    assert max(n_links.values()) > 1
+
+
 def test_deduplicated_lines(run, docs):
     expected = brute_force.deduplicated_texts(docs, RunRule().min_lines, RunRule().long_line, RunRule().many_copies)
     assert run(queries.deduplicated_lines, 2) == [(doc[0], expected.get(doc[:2])) for doc in docs]
