@@ -25,6 +25,7 @@ SCHEMAS = {
         "sample_id bigint, text string, lang string, tokens array<struct<word: string, tag: string>>, held_out boolean"
     ),
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "pages": "page_id bigint, url string, html string",
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "proofread_posts": "proof_id bigint, text string, meant_text string, held_out boolean",
