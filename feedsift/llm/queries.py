@@ -1,4 +1,4 @@
-"""Each operator as a ready-made query of `(spark, data_dir)` over the whole `documents` table."""
+"""Each operator as a ready-made query of `(spark, data_dir)` over the whole `documents` or `pages` table."""
 
 from __future__ import annotations
 
@@ -11,11 +11,14 @@ from feedsift.llm.jaccard_join import Similarity, find_near_copies
 from feedsift.llm.language_id import fit_language_model, identify_language
 from feedsift.llm.line_dedup import deduplicate_lines
 from feedsift.llm.quality import fit_quality_model, judge_quality
+from feedsift.llm.token_alignment import TokenizerPair, Vocabulary, align_tokens
 from feedsift.llm.token_counts import count_tokens
+from feedsift.llm.token_links import count_links, score_links
 from feedsift.llm.token_store import read_tokens, write_tokens
 from feedsift.llm.tokenization import Tokenizer, tokenizer_path
 from feedsift.llm.toxicity import fit_toxicity_model, score_toxicity
-from feedsift.sources.scratch import new_folder
+from feedsift.llm.url_filter import ALLOW, BLOCK, judge_urls
+from feedsift.sources.scratch import new_folder, stored
 from feedsift.sources.tables import read_spread, table_path
 
 TRAINING_TOKENIZER = "word_bpe_49k.json"
@@ -24,6 +27,15 @@ END_ID = 2
 _COUNTING_TOKENIZER = "piece_bpe_32k.model"
 _CONTEXT_TOKENS = 4096
 _TOXIC_FROM = 0.3
+_ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+
+# The host, path and verdict of each URL rule.
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 
 
 def read_side_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -112,3 +124,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("score") >= _TOXIC_FROM).cast("int").alias("predicted"),
         F.get("evidence", 0)["example_id"].alias("nearest_example"),
     )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed: by the longest rule that fits, or else by its host's trust and distrust."""
+    rules = spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")
+    return judge_urls(read_spread(spark, data_dir, "pages"), rules).pages
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level BPE and SentencePiece tokens align, and how usual its links are in the corpus."""
+    pair = TokenizerPair(*(Vocabulary.from_file(tokenizer_path(name)) for name in _ALIGNED_TOKENIZERS))
+    sizes = ("n_a", "n_b", "n_groups", "n_links")
+    aligned = align_tokens(_documents(spark, data_dir), pair, [*sizes, "groups", "links"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = stored(aligned.select("doc_id", *sizes, digest, "links"), "alignments")
+    return score_links(aligned, count_links(aligned)).select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
