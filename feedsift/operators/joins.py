@@ -14,6 +14,7 @@ from feedsift.sources.scratch import materialize, materialize_with
 _ROW_OVERHEAD_BYTES = 32
 _HOT_SHARE = 0.001
 _HOT_KEY_SAMPLE = 0.05
+_SIEVE_WORDS = 2**20
 
 
 def _row_bytes(schema: T.StructType) -> Column:
@@ -44,6 +45,18 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def _sieved(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Drop most rows whose key the table lacks, without a shuffle, however large the table is.
+
+    Each of its keys sets one of 67 million bits, and only those are broadcast. Against a million
+    keys, one in 70 of the other rows gets through.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(key).bitwiseAND(63).cast("int"))
+    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "semi")
+
+
 class LookupTable:
     """A table with few rows per key, computed and measured once and then joined any number of times.
 
@@ -79,6 +92,10 @@ class LookupTable:
         """Drop the rows without a match if that takes no shuffle, to spare them work before an inner join."""
         return rows.join(F.broadcast(self.rows), on, "semi") if self._is_small else rows
 
+    def matching(self, rows: DataFrame, on: str) -> DataFrame:
+        """Exactly the rows with a match. Even for a large table, few of the others are shuffled."""
+        return self.join_to(rows if self._is_small else _sieved(rows, self.rows, on), on, "semi")
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", costly: bool = False

@@ -73,6 +73,10 @@ class PostArchive:
         """The sightings that were set aside because they have no address."""
         return self.store.read(_SIGHTINGS_WITHOUT_URL)
 
+    def compact(self) -> list[str]:
+        """Merge the stored loads between two runs; see `Store.compact`."""
+        return self.store.compact(_ARCHIVE, _SIGHTINGS_WITHOUT_URL)
+
 
 class RefinedArchive:
     """The refined newest version, by `seq`, of every post that is English in that version.
@@ -105,3 +109,7 @@ class RefinedArchive:
     def without_url(self) -> DataFrame:
         """The posts that were set aside because they have no address."""
         return self.store.read(_POSTS_WITHOUT_URL)
+
+    def compact(self) -> list[str]:
+        """Merge the stored loads between two runs; see `Store.compact`."""
+        return self.store.compact(_REFINED, _POSTS_WITHOUT_URL)

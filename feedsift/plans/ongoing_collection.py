@@ -30,7 +30,7 @@ _PAGES = Table(
     "feed_id bigint, page_no int, outcome string, n_kept int, next_max_id string, take int, attempt int, "
     "posts array<struct<pos: int, created_at: string, username: string, sentiment_text: string, url: string>>",
     _fold_pages,
-    lookup_key="feed_id",
+    bucket_by="feed_id",
 )
 _POSITIONS = Table(
     "positions",
@@ -55,7 +55,8 @@ class OngoingCollection:
 
     Pages may be added in any order and any number of times. Each is decoded once and its posts are
     written once. When a late page stops its feed or uses up quota, the posts that it displaces are
-    withdrawn by a small correction, without rewriting them. Only the feeds that get pages are read.
+    withdrawn by a small correction, without rewriting them. A load reads only the buckets of its own
+    feeds, without their posts, and no other feed's rows are shuffled.
 
     With `resume`, a failed page only interrupts its feed. That choice and each feed's quota must
     stay the same for the life of the folder.
@@ -78,12 +79,14 @@ class OngoingCollection:
         """Where each feed stands: its last `page_no`, its cursor, its count and whether it is `finished`."""
         return self.store.read(_POSITIONS)
 
+    def compact(self) -> list[str]:
+        """Merge the stored loads between two runs; see `Store.compact`."""
+        return self.store.compact(_PAGES, _POSITIONS)
+
     def _changes(self, page_log: DataFrame, feeds: DataFrame) -> dict[Table, DataFrame]:
         known = None
         if self.store.n_loads:
-            touched = LookupTable(page_log.select("feed_id").distinct())
-            nearby = self.store.read_around(_PAGES, touched.rows).drop("posts")
-            known = LookupTable(touched.join_to(nearby, "feed_id", "left_semi"))
+            known = LookupTable(self.store.read(_PAGES, among=page_log).drop("posts"))
             page_log = known.join_to(page_log, PAGE_KEY, "left_anti")
         pages, n_new = materialize_counted(distinct_pages(page_log, *_PAGE_FACTS, "posts"))
         if not n_new:

@@ -56,3 +56,7 @@ class StanceLabels:
 
     def labels(self) -> DataFrame:
         return self.store.read(_LABELS).drop("waiting_for")
+
+    def compact(self) -> list[str]:
+        """Merge the stored loads between two runs; see `Store.compact`."""
+        return self.store.compact(_LABELS)

@@ -49,5 +49,6 @@ def stream_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stance_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match arriving posts with arriving model replies, keeping each post's newest usable label."""
     job = LiveStanceLabels(spark, new_folder(spark, "live-stance"))
-    replay(job.start, posts=read_table(spark, data_dir, "posts"), stance_log=read_table(spark, data_dir, "stance_log"))
+    start = partial(job.start, state_partitions=spark.sparkContext.defaultParallelism)
+    replay(start, posts=read_table(spark, data_dir, "posts"), stance_log=read_table(spark, data_dir, "stance_log"))
     return job.labels()

@@ -1,34 +1,30 @@
-"""Parquet tables that are updated load by load, atomically and at most once per load.
+"""Parquet tables that grow load by load, atomically and at most once per load.
 
-A load writes only its own changes, into new folders, and then publishes a small manifest that lists
-the folders in force. Until then readers see the previous state, so a job may stop at any point.
-Reading folds the folders into one row per key, and folders are merged as they pile up.
+A load writes its changes as a new partition of each table, and then leaves an empty marker file.
+Readers take only the partitions that have a marker, so a job may stop at any point.
 
-A store has one writer at a time. Nothing is ever deleted; `unused_folders` says what may be.
+A store has one writer at a time. Nothing is ever deleted; `compact` says what may be.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedsift.operators.joins import LookupTable
 from feedsift.sources.files import Folder
 
-_MERGE_EVERY = 8
+_BUCKET = "_bucket"
+_N_BUCKETS = 32
 
-# A table with a lookup key is sorted by this hash of it, in small Parquet pages that a reader can skip.
-_KEY_HASH = "_key_hash"
-_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
-_MAX_PROBED_KEYS = 1000
-_EXACT_IN_LIST = 10
+# Begins the name of a load that holds a whole table. In any other name this character is escaped.
+_COMPACTED = "+"
 
 
 @dataclass(frozen=True)
@@ -36,129 +32,100 @@ class Table:
     """A table's name, its schema, and the `fold` that reduces the versions of each key to one row.
 
     The fold must not depend on the order or grouping of its input. Without one, rows just add up.
-    With a `lookup_key`, the rows of a few values of that column can be read without the rest.
+    With `bucket_by`, every load is also partitioned by a hash of that column.
     """
 
     name: str
     schema: str
     fold: Callable[[DataFrame], DataFrame] | None = None
-    lookup_key: str | None = None
+    bucket_by: str | None = None
 
-    def key_hash(self) -> Column:
-        return F.xxhash64(self.lookup_key).alias(_KEY_HASH)
-
-
-def _is_among(hashes: list[int]) -> str:
-    """Parquet checks a page against only the range of a long list, so this is a tree of short ones."""
-    if len(hashes) <= _EXACT_IN_LIST:
-        return f"{_KEY_HASH} IN ({', '.join(f'{value}L' for value in hashes)})"
-    return f"({_is_among(hashes[::2])} OR {_is_among(hashes[1::2])})"
-
-
-def _manifest_name(number: int) -> str:
-    return f"{number:012d}.json"
-
-
-def _mark_name(load: str) -> str:
-    return f"load-{quote(load, safe='')}"
-
-
-def _count_manifests(manifests: Folder) -> int:
-    """They are numbered without gaps, so a few probes find their end however long the history is."""
-    beyond = 1
-    while manifests.has(_manifest_name(beyond - 1)):
-        beyond *= 2
-    return bisect_left(range(beyond), True, lo=beyond // 2, key=lambda n: not manifests.has(_manifest_name(n)))
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(_N_BUCKETS)).cast("int")
 
 
 class Store:
     """The tables in the folder `path`, as of the last finished load."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        if Folder(spark, path).has("manifests"):
+            raise ValueError(f"{path} was written in an older layout; load its data into a new folder.")
         self._spark = spark
         self._path = path
-        self._manifests = Folder(spark, f"{path}/manifests")
-        # Each load but the last has a mark here. The last is named by the newest manifest.
-        self._marks = Folder(spark, f"{path}/loads")
-        self.n_loads = _count_manifests(self._manifests)
-        if not self.n_loads and self._manifests.names("*.json"):
-            raise ValueError(f"{path} was written in an older layout; load its data into a new folder.")
-        newest = self._manifest(self.n_loads - 1) if self.n_loads else {"load": None, "parts": {}}
-        self._last_load: str | None = newest["load"]
-        # Each table's folders, with the number of merges that each has been through.
-        self._parts: dict[str, dict[str, int]] = newest["parts"]
+        self._markers = Folder(spark, f"{path}/commits")
+        # A marker is named after its partition, which begins with the load's number, and after the load.
+        self._loads: dict[str, str] = dict(marker.split(".", 1) for marker in self._markers.names("[0-9]*"))
 
     @property
     def loads(self) -> list[str]:
-        """The finished loads, oldest first. Only this reads the whole history."""
-        return [self._manifest(number)["load"] for number in range(self.n_loads)]
+        """The finished loads, oldest first."""
+        return list(map(unquote, self._loads.values()))
 
-    def read(self, table: Table) -> DataFrame:
-        """A snapshot of the table; later loads do not change it."""
-        return self._read(table, list(self._parts.get(table.name, {})))
+    @property
+    def n_loads(self) -> int:
+        return len(self._loads)
 
-    def read_around(self, table: Table, wanted: DataFrame) -> DataFrame:
-        """A part of the snapshot that has all rows whose lookup key occurs in `wanted`.
+    def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
+        """A snapshot of the table; later loads do not change it.
 
-        Up to `_MAX_PROBED_KEYS` keys are pushed into the scan, which then reads about one page per
-        key and merged folder. For more keys than that, the whole table is read.
+        With `among`, only the rows whose `bucket_by` value occurs there. Other buckets are not
+        opened, and other rows are dropped where they are read, before anything is shuffled or folded.
         """
-        folders = list(self._parts.get(table.name, {}))
-        hashes = wanted.select(table.key_hash()).distinct().take(_MAX_PROBED_KEYS + 1) if folders else []
-        if len(hashes) > _MAX_PROBED_KEYS:
-            return self._read(table, folders)
-        return self._read(table, folders if hashes else [], _is_among([row[0] for row in hashes]))
+        folders = [self._folder(table, partition) for partition in self._in_force(table)]
+        if not folders:
+            return self._spark.createDataFrame([], table.schema).limit(0)
+        reader = self._spark.read.schema(f"{table.schema}, {_BUCKET} int").option("basePath", self._folder(table))
+        rows, columns = reader.parquet(*folders), StructType.fromDDL(table.schema).names
+        if among is not None:
+            keys = LookupTable(among.select(table.bucket_by).distinct())
+            buckets = keys.rows.agg(F.collect_set(table.bucket())).first()[0]
+            rows = keys.matching(rows.where(F.col(_BUCKET).isin(buckets)), table.bucket_by)
+        rows = rows.select(columns)
+        return table.fold(rows).select(columns) if table.fold and len(folders) > 1 else rows
 
     def commit(self, load: str, changes: Callable[[], dict[Table, DataFrame]]) -> bool:
         """Apply a load's changes (at most one row per key and table), unless it is already finished.
 
         Returns whether anything was committed; `changes` may return no tables to skip the load.
         """
-        if load == self._last_load or self._marks.has(_mark_name(load)) or not (tables := changes()):
+        name = quote(load, safe="")
+        if name in self._loads.values() or not (tables := changes()):
             return False
-        parts = dict(self._parts)
-        for table, rows in tables.items():
-            parts[table.name] = self._merged(table, parts.get(table.name, {}) | {self._write(table, rows): 0})
-        if self._last_load is not None and not self._marks.has(_mark_name(self._last_load)):
-            self._marks.publish_text(_mark_name(self._last_load), "")
-        # This fails if another writer has taken the number.
-        self._manifests.publish_text(_manifest_name(self.n_loads), json.dumps({"load": load, "parts": parts}))
-        self.n_loads, self._last_load, self._parts = self.n_loads + 1, load, parts
+        self._commit(name, tables)
         return True
 
-    def unused_folders(self) -> list[str]:
-        """Folders left by merges and interrupted loads. Remove them only while no job is running."""
-        in_force = {folder for parts in self._parts.values() for folder in parts}
-        names = Folder(self._spark, f"{self._path}/data").names()
-        return [self._location(name) for name in names if name not in in_force]
+    def compact(self, *tables: Table) -> list[str]:
+        """Rewrite each table as one folded load, which readers then take in place of all before it.
+
+        Run it between jobs. Returns the folders that are no longer read, those of interrupted loads
+        included, which may be removed once no earlier snapshot is in use.
+        """
+        unused = []
+        for table in tables:
+            unused += [self._folder(table, partition) for partition in sorted(self._partitions(table))]
+            self._commit(_COMPACTED + table.name, {table: self.read(table)})
+        return unused
 
-    def _location(self, folder: str) -> str:
-        return f"{self._path}/data/{folder}"
+    def _folder(self, table: Table, partition: str | None = None) -> str:
+        return f"{self._path}/tables/{table.name}" + (f"/_load={partition}" if partition else "")
 
-    def _manifest(self, number: int) -> dict:
-        return json.loads(self._manifests.read_text(_manifest_name(number)))
+    def _partitions(self, table: Table) -> set[str]:
+        return {name.removeprefix("_load=") for name in Folder(self._spark, self._folder(table)).names("_load=*")}
 
-    def _read(self, table: Table, folders: list[str], condition: str = "true") -> DataFrame:
-        if not folders:
-            return self._spark.createDataFrame([], table.schema).limit(0)
-        reader = self._spark.read.schema(f"{table.schema}, {_KEY_HASH} bigint")
-        rows = reader.parquet(*map(self._location, folders)).where(condition).drop(_KEY_HASH)
-        return table.fold(rows).select(rows.columns) if table.fold and len(folders) > 1 else rows
-
-    def _write(self, table: Table, rows: DataFrame, is_merge: bool = False) -> str:
-        folder, rows = f"{table.name}-{uuid.uuid4().hex}", rows.to(StructType.fromDDL(table.schema))
-        if table.lookup_key:
-            hashed, row_hash = rows.select("*", table.key_hash()), F.xxhash64(*rows.columns)
-            # Merged folders hold most of the history and are sorted as a whole; a hot key may span tasks.
-            rows = hashed.orderBy(_KEY_HASH, row_hash) if is_merge else hashed.sortWithinPartitions(_KEY_HASH)
-        rows.write.options(**_SMALL_PAGES if table.lookup_key else {}).parquet(self._location(folder))
-        return folder
-
-    def _merged(self, table: Table, parts: dict[str, int]) -> dict[str, int]:
-        """Merge folders of like age, so that a row is rewritten only a logarithmic number of times."""
-        age = 0
-        while len(peers := [folder for folder in parts if parts[folder] == age]) >= _MERGE_EVERY:
-            age += 1
-            parts = {folder: parts[folder] for folder in parts if folder not in peers}
-            parts[self._write(table, self._read(table, peers), is_merge=True)] = age
-        return parts
+    def _in_force(self, table: Table) -> list[str]:
+        start = max((n for n, name in enumerate(self._loads.values()) if name == _COMPACTED + table.name), default=0)
+        return sorted(self._partitions(table).intersection(list(self._loads)[start:]))
+
+    def _commit(self, name: str, tables: dict[Table, DataFrame]) -> None:
+        number = f"{self.n_loads:012d}"
+        partition = f"{number}-{uuid.uuid4().hex}"
+        for table, rows in tables.items():
+            rows, buckets = rows.to(StructType.fromDDL(table.schema)), None
+            if table.bucket_by:
+                # Rebalancing gives a bucket few files, and still splits one that holds a hot key.
+                rows, buckets = rows.withColumn(_BUCKET, table.bucket()).hint("rebalance", _BUCKET), _BUCKET
+            rows.write.parquet(self._folder(table, partition), partitionBy=buckets)
+        if self._markers.names(f"{number}-*"):
+            raise FileExistsError(f"Another job has written to {self._path} in the meantime.")
+        self._markers.publish_text(f"{partition}.{name}", "")
+        self._loads[partition] = name

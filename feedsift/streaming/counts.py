@@ -50,6 +50,10 @@ class LiveCounts(ABC):
     def counts(self) -> DataFrame:
         return self.store.read(self._table).drop("batch")
 
+    def compact(self) -> list[str]:
+        """Merge the stored batches while the job is stopped; see `Store.compact`."""
+        return self.store.compact(self._table)
+
 
 class CollectionMonitor(LiveCounts):
     """From a stream of pages: requests, failures, rate limits and usable posts per server and UTC hour."""

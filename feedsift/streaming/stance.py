@@ -14,55 +14,65 @@ from feedsift.sources.scratch import materialize
 from feedsift.sources.store import Store, Table
 from feedsift.streaming.files import start_batches
 
-_CALL = "call_id bigint, called_at timestamp, stance_category string"
-_CALL_ORDER = ("called_at", "call_id")
-
-_POSTS = Table("posts", f"{EXCERPT_KEY} binary, seq bigint", lookup_key=EXCERPT_KEY)
-_CALLS = Table(
-    "calls",
-    f"{EXCERPT_KEY} binary, {_CALL}",
-    lambda calls: newest(calls, [EXCERPT_KEY], _CALL_ORDER),
-    lookup_key=EXCERPT_KEY,
+_POSTS = Table("posts", f"{EXCERPT_KEY} binary, seq bigint", bucket_by=EXCERPT_KEY)
+_LABELS = Table(
+    "labels",
+    "seq bigint, call_id bigint, called_at timestamp, stance_category string",
+    lambda labels: newest(labels, ["seq"], ["called_at", "call_id"]),
 )
-_LABELS = Table("labels", f"seq bigint, {_CALL}", lambda labels: newest(labels, ["seq"], _CALL_ORDER))
+
+
+def _excerpt_states(posts: DataFrame, stance_log: DataFrame) -> DataFrame:
+    """For each excerpt that a batch touches: its latest usable `call`, whether that `is_new`, and its `n_posts`."""
+    # Of two copies of a call the one that came first ranks higher, so a repeat is not new.
+    seniority = -F.unix_micros(F.current_timestamp())
+    call = F.struct("called_at", "call_id", seniority.alias("seniority"), "stance_category").alias("call")
+    calls = labelled_calls(stance_log).where(F.col("stance_category").isin(*STANCES)).select(EXCERPT_KEY, call)
+    events = posts.unionByName(calls, allowMissingColumns=True)
+    states = events.groupBy(EXCERPT_KEY).agg(F.max("call").alias("call"), F.count("seq").alias("n_posts"))
+    return states.withColumn("is_new", F.col("call.seniority") == seniority)
 
 
 class LiveStanceLabels:
     """Keeps each post's newest usable label in the folder `path`.
 
-    A stream-to-stream join would pair every copy of a slogan with every call about it. Instead, the
-    job remembers one call per excerpt and each post's excerpt key, and joins those to what is new.
-    A batch reads the calls of its own excerpts only, and old posts only where the latest call changed.
+    A stream-to-stream join would pair every copy of a slogan with every call about it. Instead,
+    Spark's keyed state holds one small row per excerpt, its latest call and its number of posts, and
+    new posts are labelled from that alone. Stored posts are read only if a batch brings a newer call
+    for an excerpt that had posts before, and then only from the buckets of such excerpts.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._path = path
         self.store = Store(spark, path)
 
-    def start(self, posts: DataFrame, stance_log: DataFrame, every: str | None = None) -> StreamingQuery:
-        calls = labelled_calls(stance_log).where(F.col("stance_category").isin(*STANCES))
-        arrivals = posts.select(excerpt_key(), "seq").unionByName(calls, allowMissingColumns=True)
+    def start(
+        self, posts: DataFrame, stance_log: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or restart labelling; see `start_batches` for the options."""
+        posts = posts.select(excerpt_key(), "seq")
+        arrivals = _excerpt_states(posts, stance_log).unionByName(posts, allowMissingColumns=True)
 
         def upsert(arrived: DataFrame, batch: int) -> None:
-            self.store.commit(f"batch-{batch}", lambda: self._changes(materialize(arrived)))
+            # The state advances only if the batch is computed, even one that is already stored.
+            arrived = materialize(arrived)
+            self.store.commit(f"batch-{batch}", lambda: self._changes(arrived))
 
-        return start_batches(arrivals, self._path, upsert, every)
+        return start_batches(arrivals, self._path, upsert, every, state_partitions)
 
     def labels(self) -> DataFrame:
         """`seq` and the `call_id`, `called_at` and `stance_category` of the post's latest usable call."""
         return self.store.read(_LABELS)
 
+    def compact(self) -> list[str]:
+        """Merge the stored batches while the job is stopped; see `Store.compact`."""
+        return self.store.compact(_POSTS, _LABELS)
+
     def _changes(self, arrived: DataFrame) -> dict[Table, DataFrame]:
-        is_post, is_new = F.col("seq").isNotNull(), F.col("is_new")
-        new_posts, new_calls = arrived.where(is_post).select(EXCERPT_KEY, "seq"), arrived.where(~is_post).drop("seq")
-
-        def together(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-
-        touched = LookupTable(arrived.select(EXCERPT_KEY).distinct())
-        stored_calls = touched.join_to(self.store.read_around(_CALLS, touched.rows), EXCERPT_KEY, "left_semi")
-        latest = LookupTable(newest(together(stored_calls, new_calls), [EXCERPT_KEY], [*_CALL_ORDER, ~is_new]))
-        stored_posts = self.store.read_around(_POSTS, latest.rows.where(is_new))
-        posts = together(stored_posts, new_posts).withColumnRenamed("is_new", "is_new_post")
-        labels = latest.join_to(posts, EXCERPT_KEY, "inner").where(is_new | F.col("is_new_post"))
-        return {_POSTS: new_posts, _CALLS: latest.rows.where(is_new), _LABELS: labels}
+        posts = new_posts = arrived.where("seq IS NOT NULL").select(EXCERPT_KEY, "seq")
+        relabels = (F.bool_or("is_new") & (F.max("n_posts") > F.count("seq"))).alias("relabels")
+        excerpts = arrived.groupBy(EXCERPT_KEY).agg(F.max("call").alias("call"), relabels).where("call IS NOT NULL")
+        latest = LookupTable(excerpts.select(EXCERPT_KEY, "call.*", "relabels"), F.count_if("relabels"))
+        if latest.measured != [0]:
+            posts = posts.unionByName(self.store.read(_POSTS, among=latest.rows.where("relabels")))
+        return {_POSTS: new_posts, _LABELS: latest.join_to(posts, EXCERPT_KEY, "inner")}

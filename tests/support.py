@@ -84,6 +84,19 @@ def bag(rows: DataFrame) -> Counter:
     return _bag(rows.toArrow())
 
 
+def shuffled_rows(collected: DataFrame) -> int:
+    """How many rows the plan of a DataFrame wrote to shuffles when it was collected."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(number)) for number in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    return written(collected._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def assert_matches_sql(rows: DataFrame, statement: str, data_dir: str) -> int:
     """Require exactly the statement's columns and rows. Returns the number of rows."""
     expected = run_sql(statement, data_dir)

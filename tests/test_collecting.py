@@ -102,7 +102,7 @@ def test_collection_resumes_from_saved_state(spark, tmp_path):
     assert run() == (False, [("a", 1), ("b", 1)], [(1, "b", 2, False)])
     log.append(page(1, 2, "cde"))
     assert run() == (True, [("a", 1), ("b", 1), ("c", 2), ("d", 2)], [(2, "e", 4, True)])
-    assert spark.read.parquet(f"{tmp_path}/data/pages-*").select(F.explode("posts")).count() == 4
+    assert spark.read.parquet(f"{tmp_path}/tables/pages").select(F.explode("posts")).count() == 4
 
 
 def test_an_older_sighting_never_overwrites_a_newer_one(spark, tmp_path):

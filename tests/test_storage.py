@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import re
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from feedsift.operators.ordering import newest
 from feedsift.sources.files import Folder
 from feedsift.sources.lexicon_files import builtin_emoji_names, read_frequency_dictionary, read_wordnet, usual_tags
 from feedsift.sources.scratch import new_folder, shared_folder, stored, temporary_workspace
 from feedsift.sources.store import Store, Table
-from tests.support import bag, table
+from tests.support import bag, shuffled_rows, table
 
 SUMS = Table("sums", "key string, total bigint", lambda rows: rows.groupBy("key").agg(F.sum("total").alias("total")))
 NOTES = Table("notes", "key string")
@@ -36,36 +39,35 @@ def test_a_load_that_stops_halfway_leaves_the_previous_state(spark, tmp_path):
     assert list(bag(restarted.read(SUMS))) == [("a", 11)]
 
 
-def test_folders_are_merged_as_they_pile_up_and_snapshots_stay_valid(spark, tmp_path):
+def test_compaction_keeps_the_rows_the_finished_loads_and_earlier_snapshots(spark, tmp_path):
     store = Store(spark, str(tmp_path))
-    store.commit("load-0", adding(spark, 1))
+    store.commit("load-0", lambda: {**adding(spark, 1)(), NOTES: table(spark, NOTES.schema, [("kept",)])})
     snapshot = store.read(SUMS)
-    for number in range(9):
-        store.commit(f"load-{number}", adding(spark, 1))
-    assert list(bag(store.read(SUMS))) == [("a", 9)]
+    assert [store.commit(f"load-{number}", adding(spark, 1)) for number in range(3)] == [False, True, True]
+    unused = store.compact(SUMS)
+
+    reopened = Store(spark, str(tmp_path))
+    assert [reopened.commit(load, adding(spark, 10)) for load in ("load-1", "+sums")] == [False, True]
+    assert list(bag(reopened.read(SUMS))) == [("a", 13)] and list(bag(reopened.read(NOTES))) == [("kept",)]
     assert list(bag(snapshot)) == [("a", 1)]
-    assert len(store.unused_folders()) == 8
+    assert len(unused) == 3 and not any(old in file for old in unused for file in reopened.read(SUMS).inputFiles())
 
 
-def test_opening_a_store_does_not_list_its_history(spark, tmp_path, monkeypatch):
-    for number in range(6):
-        assert Store(spark, str(tmp_path)).commit(f"load-{number}", adding(spark, 1))
-        monkeypatch.setattr(Folder, "names", None)
+def test_a_batch_of_keys_opens_only_its_buckets_and_shuffles_only_its_rows(spark, tmp_path, any_size):
+    latest = Table("latest", "key bigint, id bigint", lambda rows: newest(rows, ["key"], ["id"]), bucket_by="key")
     store = Store(spark, str(tmp_path))
-    assert store.n_loads == 6 and not any(store.commit(f"load-{number}", adding(spark, 1)) for number in range(6))
-
-
-def test_a_few_keys_are_read_without_most_of_a_long_history(spark, tmp_path):
-    events, store = Table("events", "key bigint, id bigint", lookup_key="key"), Store(spark, str(tmp_path))
-    for number in range(9):
-        rows = spark.range(number * 100_000, (number + 1) * 100_000, 1, 1).withColumn("key", F.col("id") % 50_000)
-        store.commit(f"load-{number}", {events: rows}.copy)
-    nearby = store.read_around(events, spark.range(12).toDF("key"))
-    assert bag(nearby.select("key")) == {(key,): 18 for key in range(12)} and nearby.collect()
-    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert 0 < scan.metrics().apply("numOutputRows").value() < 60_000
-    assert store.read_around(events, spark.range(0).toDF("key")).inputFiles() == []
-    assert store.read_around(events, spark.range(20_000).toDF("key")).count() == 900_000
+    for number in range(2):
+        rows = spark.range(number * 300_000, (number + 1) * 300_000).withColumn("key", F.col("id") % 300_000)
+        store.commit(f"load-{number}", {latest: rows}.copy)
+
+    one = store.read(replace(latest, fold=None), among=spark.range(1).toDF("key"))
+    assert sorted(one.collect()) == [(0, 0), (0, 300_000)]
+    assert re.search(r"PartitionFilters: \[[^]]*_bucket#\d+ = \d", one._jdf.queryExecution().executedPlan().toString())
+    assert store.read(latest, among=spark.range(0).toDF("key")).isEmpty()
+
+    batch = store.read(latest, among=spark.range(5000).toDF("key"))
+    assert sorted(batch.collect()) == [(key, key + 300_000) for key in range(5000)]
+    assert 5000 <= shuffled_rows(batch) < 60_000
 
 
 def test_a_workspace_removes_only_its_own_folder(spark, tmp_path):
