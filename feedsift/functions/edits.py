@@ -1,4 +1,4 @@
-"""Edit distances: of strings up to two, with the deletion variants that find them, and of word sequences."""
+"""Edit distances of strings up to two, and the deletion variants that find them."""
 
 from __future__ import annotations
 
@@ -77,17 +77,3 @@ def near_distance(a: Column, b: Column, other_edits: Column) -> Column:
         return F.least(F.when(swap_may_help, swapped), F.when(plain.between(0, MAX_DISTANCE), plain))
 
     return let(F.levenshtein(a, b, 2 * MAX_DISTANCE), with_swaps)
-
-
-def word_distance(a: Column, b: Column) -> Column:
-    """The fewest insertions, deletions and replacements of whole words between two arrays of words.
-
-    Each distinct word is spelled as one character beyond U+FFFF, so that `levenshtein` can count them.
-    """
-
-    def spelled(words: Column, vocabulary: Column) -> Column:
-        points = F.transform(words, lambda word: F.lpad(F.hex(F.array_position(vocabulary, word) + 0xFFFF), 8, "0"))
-        return F.decode(F.unhex(F.array_join(points, "")), "UTF-32")
-
-    distance = let(F.array_union(a, b), lambda both: F.levenshtein(spelled(a, both), spelled(b, both)))
-    return F.when(a == b, 0).otherwise(distance)

@@ -7,8 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.functions.edits import word_distance
 from feedsift.functions.text import coerce_text, emoji_sequences, remove_artifacts, words
+from feedsift.operators.alignment import word_distance
 from feedsift.operators.cleaning import CHARACTER_STEPS, USUAL_STEPS, apply_step, clean_text, ordered_steps, word_counts
 from feedsift.operators.lexicons import Lexicons
 from feedsift.sources.scratch import materialize
@@ -77,17 +77,35 @@ def spelling_errors(proofread: DataFrame, lexicons: Lexicons) -> DataFrame:
     for column in ("text", "meant_text"):
         rows = clean_text(rows, column, CHARACTER_STEPS, lexicons, column)
     rows = apply_step(rows.withColumn("corrected", F.col("text")), "corrected", "fix_spelling", lexicons)
+    return word_errors(rows, "proof_id")
+
+
+def word_errors(rows: DataFrame, *kept: str) -> DataFrame:
+    """The `kept` columns and the counts of `spelling_errors`, from cleaned `text`, `corrected` and `meant_text`."""
     meant, before, after = words(F.col("meant_text")), F.col("errors_before"), F.col("errors_after")
     return rows.select(
-        "proof_id",
+        *kept,
         F.size(meant).alias("n_words"),
         word_distance(words(F.col("text")), meant).alias("errors_before"),
         word_distance(words(F.col("corrected")), meant).alias("errors_after"),
     ).withColumn("verdict", F.when(after < before, "better").when(after > before, "worse").otherwise("same"))
 
 
-def error_rates(errors: DataFrame) -> DataFrame:
-    """The errors per word over all rows of `spelling_errors`, as `rate_before` and `rate_after`."""
+def error_rates(errors: DataFrame, *by: str) -> DataFrame:
+    """The errors per word in `spelling_errors`, as `rate_before` and `rate_after`, and the posts made worse."""
     n_words = F.zeroifnull(F.sum("n_words"))
     rates = (F.try_divide(F.sum(f"errors_{time}"), n_words).alias(f"rate_{time}") for time in ("before", "after"))
-    return errors.agg(F.count("*").alias("n_posts"), n_words.alias("n_words"), *rates)
+    n_worse = F.count_if(F.col("verdict") == "worse").alias("n_worse")
+    return errors.groupBy(*by).agg(F.count("*").alias("n_posts"), n_words.alias("n_words"), *rates, n_worse)
+
+
+def rates_beside_nearest_term(corrections: DataFrame, name: str, lexicons: Lexicons) -> DataFrame:
+    """`error_rates` by `speller`: for the one called `name`, and for the 'nearest' term.
+
+    `corrections` has the cleaned `text`, that speller's version `corrected`, and the uncleaned `meant_text`.
+    """
+    rows = corrections.select("text", "meant_text", F.col("corrected").alias(name)).dropna()
+    rows = clean_text(rows, "meant_text", CHARACTER_STEPS, lexicons, "meant_text")
+    rows = lexicons.speller.correct(rows.withColumn("nearest", F.col("text")), "nearest")
+    stacked = rows.unpivot(["text", "meant_text"], [name, "nearest"], "speller", "corrected")
+    return error_rates(word_errors(stacked, "speller"), "speller")

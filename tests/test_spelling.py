@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+import time
 from itertools import product
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from feedsift.functions.edits import near_distance, word_distance
+from feedsift.functions.edits import near_distance
 from feedsift.models.context_spelling import ContextSpeller
+from feedsift.operators.alignment import word_distance, word_distances
 from feedsift.operators.cleaning import CHARACTER_STEPS
 from feedsift.operators.lexicons import Lexicons
 from feedsift.operators.spelling import Speller, spell_index
@@ -114,6 +117,22 @@ def test_word_distance_equals_brute_force(spark):
     assert in_order(rows, word_distance(F.col("a"), F.col("b"))) == [word_errors(*pair) for pair in pairs]
 
 
+def test_all_short_pairs_and_edited_repetitive_ones_are_aligned_exactly():
+    chance = random.Random(3)
+    short = [list(words) for size in range(5) for words in product("ab", repeat=size)]
+    pairs = [*product(short, short), *([chance.choices("ab", [30, 1], k=size) for size in (90, 97)] for _ in range(40))]
+    sides = (pa.array(side, pa.list_(pa.string())) for side in zip(*pairs))
+    assert word_distances(*sides).tolist() == [word_errors(*pair) for pair in pairs]
+
+
+def test_a_long_text_with_few_errors_is_aligned_in_no_time():
+    meant = [f"word{number}" for number in range(200_000)]
+    typed = ["wrong", *meant[1:90_000], *meant[90_001:], "extra"]
+    started = time.process_time()
+    assert word_distances(pa.array([typed]), pa.array([meant])).tolist() == [3]
+    assert time.process_time() - started < 1
+
+
 def test_correction_is_scored_against_proofread_posts(spark):
     terms = table(spark, "spell_terms", [("the", 9), ("rally", 5), ("ended", 5)])
     pairs = [("Teh ral ly endd!", "The rally ended."), ("Sally ended", "Sally ended"), ("the", "?"), ("", "")]
@@ -126,7 +145,7 @@ def test_correction_is_scored_against_proofread_posts(spark):
         (2, 0, 1, 1, "same"),
         (3, 0, 0, 0, "same"),
     ]
-    assert tuple(error_rates(errors).first()) == (4, 5, 1.0, 0.4)
+    assert tuple(error_rates(errors).first()) == (4, 5, 1.0, 0.4, 1)
 
 
 def test_splits_compare_exact_products(spark):
