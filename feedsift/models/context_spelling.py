@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.functions.text import words
+from feedsift.functions.text import pieces
 from feedsift.operators.joins import LookupTable, lookup
 from feedsift.operators.ordering import spread
 from feedsift.operators.spelling import Speller
@@ -39,11 +39,11 @@ def _ending(word: str) -> Column:
     return F.concat(F.lit(" "), F.right(word, F.lit(2)))
 
 
-def _word_pairs(corpus: DataFrame) -> DataFrame:
+def word_pairs(corpus: DataFrame) -> DataFrame:
     """The `count` of each `first` and `second` word. The empty word stands before and after each text."""
     edge, text_words = F.array(F.lit("")), F.col("words")
     neighbours = F.inline(F.arrays_zip(F.concat(edge, text_words), F.concat(text_words, edge)))
-    pairs = corpus.select(words(F.col("text")).alias("words")).select(neighbours.alias("first", "second"))
+    pairs = corpus.select(pieces(F.col("text")).alias("words")).select(neighbours.alias("first", "second"))
     return pairs.groupBy("first", "second").count()
 
 
@@ -59,9 +59,9 @@ class ContextSpeller(Speller):
     `corpus` has a column `text` of cleaned texts, from which the word pairs are counted.
     """
 
-    def __init__(self, spell_terms: DataFrame, corpus: DataFrame) -> None:
-        super().__init__(spell_terms)
-        pairs, self._n_uses = materialize_with(_word_pairs(corpus), F.sum("count"))
+    def __init__(self, spell_terms: DataFrame, corpus: DataFrame, index: DataFrame | None = None) -> None:
+        super().__init__(spell_terms, index)
+        pairs, self._n_uses = materialize_with(word_pairs(corpus), F.sum("count"))
         firsts, seconds = F.array("first", "first", _ending("first")), F.array("second", _ending("second"), "second")
         with_classes = pairs.select(F.inline(F.arrays_zip(firsts, seconds)).alias("first", "second"), "count")
         pairs = materialize(with_classes.groupBy("first", "second").agg(F.sum("count").alias("uses")))

@@ -203,12 +203,8 @@ class Speller:
         Listed words cost nothing, so only unlisted ones and their neighbours leave their row, and a
         row without any takes no part in a join. `rows` are stored once, so keep them narrow.
         """
-
-        def unlisted_places(_: Column, found: Column) -> Column:
-            return F.array_compact(F.transform(found, lambda is_listed, at: F.when(is_listed.isNull(), at)))
-
         words, places = pieces(named(column)), F.col("_unlisted")
-        marked = materialize_with_ids(self._listed.apply(rows, "_unlisted", words, unlisted_places))
+        marked = self._with_unlisted(rows, column)
         sound, doubtful = marked.where(F.array_size(places) == 0), marked.where(~F.array_size(places).eqNullSafe(0))
         options = (
             self._options(materialize(_doubts(doubtful.select(ROW_ID, words.alias("words"), places.alias("places")))))
@@ -220,6 +216,14 @@ class Speller:
         mended = spread(doubtful, ROW_ID).join(options, ROW_ID, "left").withColumn(column, corrected).drop("_options")
         return mended.unionByName(sound.withColumn(column, F.array_join(words, " "))).drop(ROW_ID, "_unlisted")
 
+    def _with_unlisted(self, rows: DataFrame, column: str) -> DataFrame:
+        """The rows, stored with an id and with the places of their `_unlisted` words."""
+
+        def unlisted_places(_: Column, found: Column) -> Column:
+            return F.array_compact(F.transform(found, lambda is_listed, at: F.when(is_listed.isNull(), at)))
+
+        return materialize_with_ids(self._listed.apply(rows, "_unlisted", pieces(named(column)), unlisted_places))
+
     def _options(self, doubts: DataFrame) -> DataFrame:
         """Add the `text` and `cost` of each doubt's cheapest repair. Merges that match nothing go."""
         is_merge = _is_merge(F.col("slot"))
