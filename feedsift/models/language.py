@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsift.functions.columns import named
 from feedsift.functions.text import character_ngrams, letter_runs
 from feedsift.models.classifier import TextClassifier, Trained, accuracy
-from feedsift.operators.language import UNDETECTED, LanguageDetector
-from feedsift.operators.lexicon import Lexicon
+from feedsift.operators.joins import lookup
+from feedsift.operators.language import UNDETECTED, LanguageDetector, Scoreboard, WordListDetector
 from feedsift.operators.ordering import pinned, top_rows
 from feedsift.sources.scratch import materialize, write_and_read
 
@@ -47,36 +47,20 @@ class ProfileDetector(LanguageDetector):
     """
 
     def __init__(self, profiles: DataFrame, size: int = PROFILE_SIZE) -> None:
-        self._languages = sorted(row[0] for row in profiles.select("lang").distinct().collect())
-        by_language = F.map_from_entries(F.collect_list(F.struct("lang", size + 1 - F.col("place"))))
-        listed = profiles.groupBy(F.col("feature").alias("key")).agg(by_language.alias("points"))
-        points = F.transform(self._codes(), lambda lang: F.zeroifnull(F.col("points")[lang]))
-        self._points = Lexicon(listed.select("key", points.alias("value")))
-
-    def _codes(self) -> Column:
-        """'unknown' comes first and never scores, so it wins only if no language does."""
-        return F.lit([UNDETECTED, *self._languages])
+        self._board = Scoreboard(profiles.withColumn("points", size + 1 - F.col("place")))
 
     def detect(self, rows: DataFrame, column: str, output: str = "lang", score: str | None = None) -> DataFrame:
         """Add the language of `column`; and its sum, if `score` names a column."""
-
-        def added(sums: Column, points: Column) -> Column:
-            return F.when(points.isNull(), sums).otherwise(F.zip_with(sums, points, lambda total, more: total + more))
-
-        rows = self._points.map(rows, "_sums", character_ngrams(F.coalesce(named(column), F.lit(""))))
-        zeros = F.array_repeat(F.lit(0).cast("long"), len(self._languages) + 1)
-        rows = pinned(rows.withColumn("_sums", F.aggregate("_sums", zeros, added)), "_sums")
-        best = F.array_max("_sums")
-        language = F.element_at(self._codes(), F.array_position("_sums", best).cast("int"))
-        return rows.withColumns({output: language} | ({score: best} if score else {})).drop("_sums")
+        rows = self._board.with_sums(rows, character_ngrams(F.coalesce(named(column), F.lit(""))), "_sums")
+        results = {output: self._board.leader(F.col("_sums"))} | ({score: F.array_max("_sums")} if score else {})
+        return rows.withColumns(results).drop("_sums")
 
 
-def held_out_accuracy(labelled_texts: DataFrame, detector: LanguageDetector) -> DataFrame:
-    """The number of labelled, held-out texts and a detector's accuracy on them: on all, and on the short ones."""
-    tested = labelled_texts.where(F.col("held_out") & F.col("lang").isNotNull())
+def language_accuracy(predictions: DataFrame, *by: str) -> DataFrame:
+    """The number of texts with a `lang` and the accuracy of `predicted` on them: on all, and on the short ones."""
     is_right = (F.col("predicted") == F.col("lang")).cast("int")
     if_short = F.when(F.length("text") <= _SHORT_TEXT_CHARS, is_right)
-    return detector.detect(tested, "text", "predicted").agg(
+    return predictions.groupBy(*by).agg(
         F.count(is_right).alias("n_texts"),
         F.avg(is_right).alias("accuracy"),
         F.count(if_short).alias("n_short_texts"),
@@ -84,6 +68,21 @@ def held_out_accuracy(labelled_texts: DataFrame, detector: LanguageDetector) ->
     )
 
 
+def held_out_accuracy(labelled_texts: DataFrame, detector: LanguageDetector) -> DataFrame:
+    """A detector's `language_accuracy` on the labelled, held-out texts."""
+    tested = labelled_texts.where(F.col("held_out") & F.col("lang").isNotNull())
+    return language_accuracy(detector.detect(tested, "text", "predicted"))
+
+
+def accuracy_beside_word_lists(predictions: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """`language_accuracy` by `detector`, of `predicted` and of the word lists, where the label has such a list."""
+    listed = stop_words.select("lang").distinct()
+    tested = lookup(predictions.where(F.col("text").rlike(r"\p{L}")), listed, "lang", "semi")
+    both = WordListDetector(stop_words).detect(tested.withColumnRenamed("predicted", "model"), "text", "word_lists")
+    stacked = both.unpivot(["text", "lang"], ["model", "word_lists"], "detector", "predicted")
+    return language_accuracy(stacked, "detector")
+
+
 class LearnedDetector(LanguageDetector):
     """Tells languages by the model that `learn_language` saved. A text without letters is 'unknown'."""
 

@@ -66,6 +66,38 @@ class WordListDetector(LanguageDetector):
         return rows.withColumns(results).drop("_best")
 
 
+class Scoreboard:
+    """Adds up, per language, the points of a text's features. `points` has `lang`, `feature` and whole `points`.
+
+    Sums are arrays in the order of `languages`, after a first place for 'unknown'. That never scores,
+    so it leads only if no language does. Ties go to the lowest code.
+    """
+
+    def __init__(self, points: DataFrame) -> None:
+        self.languages = sorted(row[0] for row in points.select("lang").distinct().collect())
+        self._codes = F.lit([UNDETECTED, *self.languages])
+        by_language = F.map_from_entries(F.collect_list(F.struct("lang", "points")))
+        listed = points.groupBy(F.col("feature").alias("key")).agg(by_language.alias("points"))
+        in_order = F.transform(self._codes, lambda lang: F.zeroifnull(F.col("points")[lang]))
+        self._points = Lexicon(listed.select("key", in_order.alias("value")))
+
+    def with_sums(self, rows: DataFrame, features: Column, output: str) -> DataFrame:
+        def added(sums: Column, points: Column) -> Column:
+            return F.when(points.isNull(), sums).otherwise(F.zip_with(sums, points, lambda total, more: total + more))
+
+        zeros = F.array_repeat(F.lit(0).cast("long"), len(self.languages) + 1)
+        rows = self._points.map(rows, output, features)
+        return pinned(rows.withColumn(output, F.aggregate(output, zeros, added)), output)
+
+    def leader(self, sums: Column) -> Column:
+        return self.of_leader(self._codes, sums)
+
+    @staticmethod
+    def of_leader(values: Column, sums: Column) -> Column:
+        """That of `values`, an array in the order of the sums, which belongs to the highest sum."""
+        return F.element_at(values, F.array_position(sums, F.array_max(sums)).cast("int"))
+
+
 class StopWordFilter:
     """Drops the words that `stop_words` lists for one language, whatever their case."""
 
