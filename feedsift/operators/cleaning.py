@@ -30,7 +30,7 @@ _TEXT_RULES: dict[str, Callable[[Column], Column]] = {
 
 _LEXICON_STEPS: dict[str, Callable[[Lexicons], Callable[[DataFrame, str], DataFrame]]] = {
     "convert_emojis": lambda lexicons: lexicons.emoji.convert,
-    "fix_spelling": lambda lexicons: lexicons.speller.correct,
+    "fix_spelling": lambda lexicons: lexicons.correct_spelling,
     "remove_stopwords": lambda lexicons: lexicons.stop_words.remove,
     "lemmatize": lambda lexicons: lexicons.lemmatizer.lemmatize,
 }
@@ -50,12 +50,18 @@ def ordered_steps(steps: Iterable[str]) -> list[str]:
 
 
 def stores_rows(steps: Collection[str], lexicons: Lexicons) -> bool:
-    """Whether cleaning stores its input on the way: to correct its spelling, or to count a dictionary from it."""
-    return "fix_spelling" in steps or any(_lacks_dictionary(step, lexicons) for step in steps)
+    """Whether cleaning stores its input on the way: for spelling, for a trained tagger or to count a dictionary."""
+    uses_tagger = "lemmatize" in steps and lexicons.trained_tagger is not None
+    return "fix_spelling" in steps or uses_tagger or counts_dictionary(steps, lexicons)
+
+
+def counts_dictionary(steps: Collection[str], lexicons: Lexicons) -> bool:
+    """Whether these steps need a dictionary that would have to be counted from their input."""
+    return any(_lacks_dictionary(step, lexicons) for step in steps)
 
 
 def _lacks_dictionary(step: str, lexicons: Lexicons) -> bool:
-    needs_one = step == "fix_spelling" or step == "lemmatize" and not lexicons.has("pos_lexicon", "lemma_lexicon")
+    needs_one = step == "fix_spelling" or step == "lemmatize" and not lexicons.has_word_forms()
     return needs_one and not lexicons.has("spell_terms")
 
 

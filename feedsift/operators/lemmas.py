@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Protocol
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,3 +114,33 @@ class Lemmatizer:
             return F.array_join(F.transform(entries, lemma), " ")
 
         return self._words.apply(rows, column, tokens(F.lower(named(column))), rejoin)
+
+
+class TrainedTagger(Protocol):
+    def tag(self, rows: DataFrame, column: str, output: str) -> DataFrame:
+        """Add the array of tags for the array of lower-cased tokens in `column`."""
+
+
+class TaggingLemmatizer:
+    """Replaces tokens with their lemmas for the word class that a trained tagger gives them in their text."""
+
+    def __init__(self, tagger: TrainedTagger, lemma_lexicon: DataFrame) -> None:
+        self._tagger = tagger
+        lemmas = _forms(lemma_lexicon).groupBy("word", "pos_class").agg(F.min("candidate")["lemma"].alias("value"))
+        key = F.concat_ws(" ", "pos_class", "word").alias("key")
+        self._lemmas = Lexicon(lemmas.where("value != word").select(key, "value"))
+
+    def analyse(self, rows: DataFrame, column: str, tags: str, lemmas: str) -> DataFrame:
+        """Add the arrays `tags` and `lemmas` for the array of lower-cased tokens in `column`."""
+        return self._lemmas.map(
+            self._tagger.tag(rows, column, tags),
+            lemmas,
+            F.zip_with(named(column), named(tags), lambda word, tag: F.array(pos_class(tag), word)),
+            lambda classed, lemma: F.coalesce(lemma, classed[1]),
+            key=lambda classed: F.array_join(classed, " "),
+        )
+
+    def lemmatize(self, rows: DataFrame, column: str) -> DataFrame:
+        """Rewrite `column` as the lemmas of its lower-cased tokens, joined with spaces."""
+        rows = self.analyse(rows.withColumn(column, tokens(F.lower(named(column)))), column, "_tags", column)
+        return rows.withColumn(column, F.array_join(named(column), " ")).drop("_tags")

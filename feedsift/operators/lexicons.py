@@ -14,18 +14,21 @@ from feedsift.functions.columns import named
 from feedsift.functions.text import pieces
 from feedsift.operators.emoji import EmojiNamer
 from feedsift.operators.language import LanguageDetector, StopWordFilter, WordListDetector
-from feedsift.operators.lemmas import Lemmatizer, Tagger
+from feedsift.operators.lemmas import Lemmatizer, Tagger, TaggingLemmatizer, TrainedTagger
 from feedsift.operators.spelling import Speller, spell_index
 from feedsift.operators.word_forms import induced_tables
 from feedsift.sources.files import Folder
 from feedsift.sources.lexicon_files import builtin_emoji_names, builtin_stop_words
-from feedsift.sources.scratch import new_folder, write_and_read
+from feedsift.sources.scratch import materialize, new_folder, write_and_read
 from feedsift.sources.tables import SCHEMAS, table_path
 
 _TABLE_NAMES = ("stop_words", "emoji_names", "spell_terms", "spell_index", "pos_lexicon", "lemma_lexicon")
 _SCHEMAS = SCHEMAS | {"spell_index": "variant string, term string, deletes int, term_count bigint"}
 _BUILTIN = {"stop_words": builtin_stop_words, "emoji_names": builtin_emoji_names}
 
+# Makes a speller of a dictionary, the texts to learn from, and the dictionary's stored index if there is one.
+SpellerFactory = Callable[[DataFrame, DataFrame, DataFrame | None], Speller]
+
 
 @dataclass(frozen=True)
 class Counting:
@@ -55,6 +58,8 @@ class Lexicons:
         # An index that `load` would find belongs to another dictionary than one given here.
         self._tables: dict[str, DataFrame | None] = ({"spell_index": None} if "spell_terms" in tables else {}) | tables
         self._counting = Counting()
+        self._learn_speller: SpellerFactory | None = None
+        self.trained_tagger: TrainedTagger | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str, **replacements: DataFrame) -> Lexicons:
@@ -85,6 +90,25 @@ class Lexicons:
         lexicons.detector = detector
         return lexicons
 
+    def with_speller(self, speller: Speller) -> Lexicons:
+        """The same tables, with a speller that is ready to use, such as one that has learned from earlier posts."""
+        lexicons = self._copy()
+        lexicons.speller, lexicons._learn_speller = speller, None
+        return lexicons
+
+    def with_learning_speller(self, learn: SpellerFactory) -> Lexicons:
+        """The same tables, with a speller that first learns from the texts that it is to correct."""
+        lexicons = self._copy()
+        lexicons._learn_speller = learn
+        return lexicons
+
+    def with_tagger(self, tagger: TrainedTagger) -> Lexicons:
+        """The same tables, with lemmas chosen by a trained tagger instead of by `pos_lexicon`."""
+        lexicons = self._copy()
+        lexicons.trained_tagger = tagger
+        vars(lexicons).pop("lemmatizer", None)
+        return lexicons
+
     def with_counting(self, counting: Counting) -> Lexicons:
         lexicons = self._copy()
         lexicons._counting = counting
@@ -98,6 +122,10 @@ class Lexicons:
     def has(self, *names: str) -> bool:
         return all(self._optional(name) is not None for name in names)
 
+    def has_word_forms(self) -> bool:
+        """Whether lemmas can be had without deriving tables from a dictionary."""
+        return self.has("lemma_lexicon") and (self.trained_tagger is not None or self.has("pos_lexicon"))
+
     def table(self, name: str) -> DataFrame:
         if not self.has(name):
             raise ValueError(f"This step needs the lexicon table '{name}'.")
@@ -112,6 +140,13 @@ class Lexicons:
         terms = self._tables["spell_terms"] = write_and_read(frequent, table_path(folder, "spell_terms"))
         self._tables["spell_index"] = write_and_read(spell_index(terms), table_path(folder, "spell_index"))
 
+    def correct_spelling(self, rows: DataFrame, column: str) -> DataFrame:
+        if self._learn_speller is None:
+            return self.speller.correct(rows, column)
+        rows = materialize(rows)
+        corpus, index = rows.select(named(column).alias("text")), self._optional("spell_index")
+        return self._learn_speller(self.table("spell_terms"), corpus, index).correct(rows, column)
+
     @cached_property
     def _induced(self) -> dict[str, DataFrame]:
         return induced_tables(self.table("spell_terms"))
@@ -140,5 +175,7 @@ class Lexicons:
         return Tagger(self._word_forms("pos_lexicon"))
 
     @cached_property
-    def lemmatizer(self) -> Lemmatizer:
+    def lemmatizer(self) -> Lemmatizer | TaggingLemmatizer:
+        if self.trained_tagger is not None:
+            return TaggingLemmatizer(self.trained_tagger, self._word_forms("lemma_lexicon"))
         return Lemmatizer(self._word_forms("pos_lexicon"), self._word_forms("lemma_lexicon"))
