@@ -41,8 +41,8 @@ def collect_to_csv(page_log: DataFrame, feeds: DataFrame, output: str) -> DataFr
     is written. Returns the posts with their page and position.
     """
     posts = materialize(collected_posts(page_log, feeds))
-    if export := write_csv(posts, output, POST_COLUMNS, order_by=_POST_KEY, skip_if_empty=True):
-        posts.groupBy("feed_id").agg(F.count("*").alias("n_posts")).write.json(f"{export}/_feeds")
+    reports = {"_feeds": posts.groupBy("feed_id").agg(F.count("*").alias("n_posts"))}
+    write_csv(posts, output, POST_COLUMNS, order_by=_POST_KEY, skip_if_empty=True, reports=reports)
     return posts.drop("post_no")
 
 

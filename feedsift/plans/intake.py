@@ -1,12 +1,12 @@
-"""Checking incoming CSV files before they are cleaned."""
+"""Checking and loading incoming CSV files before they are cleaned."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsift.sources.csv_reader import ACCEPTED, check_contents
-from feedsift.sources.scratch import materialize
+from feedsift.sources.csv_reader import ACCEPTED, CsvFolder, check_contents
+from feedsift.sources.scratch import materialize, temporary_workspace
 from feedsift.sources.tables import TEXT
 
 
@@ -23,3 +23,16 @@ def check_files(post_files: DataFrame, quarantine: str, text_column: str = TEXT)
     )
     checked.where(rejected).drop("n_records").write.parquet(quarantine)
     return checked.drop("content")
+
+
+def load_typed_table(spark: SparkSession, source: str, output: str, text_column: str = TEXT) -> DataFrame:
+    """Store the CSV files at `source` as one Parquet table, `<output>/records`, and return it as read back.
+
+    It has a row per record and a typed column per header name. Rejected files do not stop the others;
+    they are listed with their verdicts, as JSON lines, in `<output>/rejected`.
+    """
+    with temporary_workspace(spark, "csv-records") as work:
+        folder = CsvFolder(spark, source, text_column, work, exact_names=True)
+        folder.rejected().write.json(f"{output}/rejected")
+        folder.typed_records().write.parquet(f"{output}/records")
+    return spark.read.parquet(f"{output}/records")

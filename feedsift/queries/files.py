@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from feedsift.operators.lexicons import Lexicons
 from feedsift.plans import refine
-from feedsift.plans.intake import check_files
+from feedsift.plans.intake import check_files, load_typed_table
 from feedsift.sources.csv_export import read_numbered_export, write_csv
 from feedsift.sources.csv_reader import CsvFolder
+from feedsift.sources.csv_types import typed_cells
 from feedsift.sources.landing import land_files, landed_file_id
 from feedsift.sources.scratch import new_folder
 from feedsift.sources.tables import POST_COLUMNS, read_spread, read_table
@@ -42,6 +43,12 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_file(CsvFolder(spark, _landed(spark, data_dir)).records(POST_COLUMNS), *POST_COLUMNS)
 
 
+def csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the incoming files, store them as one table with inferred column types, and list its values."""
+    cells = typed_cells(load_typed_table(spark, _landed(spark, data_dir), new_folder(spark, "typed-records")))
+    return _by_file(cells, *cells.columns[2:])
+
+
 def refine_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaner with its defaults on the incoming files: English rows, lower-cased."""
     source, output = _landed(spark, data_dir), new_folder(spark, "refined")

@@ -47,6 +47,9 @@ INLINE_ENTRIES = Setting("spark.feedsift.inlineEntries", 150_000)
 WHOLE_FILE_BYTES = Setting("spark.feedsift.wholeFileBytes", 32 * 2**20)
 CHUNK_LINES = Setting("spark.feedsift.chunkLines", 4096)
 
+# How a compressed CSV file ends is told by its size if its commas are closer than this, and else by its line ends.
+STRETCH_BYTES = Setting("spark.feedsift.stretchBytes", 16 * 2**20)
+
 # The most rows of one group (a feed's pages, an account's edges, a top list) that one task gets.
 BLOCK_ROWS = Setting("spark.feedsift.blockRows", 8192)
 

@@ -8,6 +8,8 @@ for Big Data Analytics", 2019, describe this two-pass scheme).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from feedsift.functions.csv_text import ends_in_quotes, open_record_length
 from feedsift.settings import CHUNK_LINES
 from feedsift.sources.scratch import materialize
 
+# The endings by which Spark's text reader decompresses a file.
+COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+
 # A file's size less the bytes of its lines, each with a line feed, if the file does not end in one.
 # The text reader drops a three-byte order mark.
 _SURPLUS_IF_UNTERMINATED = (-1, 2)
@@ -33,18 +38,50 @@ def _chunks(lines: DataFrame) -> DataFrame:
     return numbered.groupBy("path", "file_size", chunk.alias("chunk")).agg(text.alias("text"))
 
 
-def _chunk_plan(chunks: DataFrame, decompressed: DataFrame) -> DataFrame:
+def _without_final_crlf(chunks: DataFrame, between_crs: DataFrame) -> DataFrame:
+    """The `path` of each file in which every line feed that stands alone between CRs has a CR after it."""
+    in_order = Window.partitionBy("path").orderBy("chunk")
+    inside = F.regexp_count("text", F.lit(r"\r\n(?=\r)"))
+    edges = chunks.select("path", "chunk", F.left("text", F.lit(2)), F.right("text", F.lit(2)), inside)
+    # The start of a file ends a stretch just as a CR does.
+    tail = F.when(F.row_number().over(in_order) == 1, F.lpad("tail", 2, "\r")).otherwise(F.col("tail"))
+    edges = edges.toDF("path", "chunk", "head", "tail", "inside").withColumn("tail", tail)
+    across = F.concat(F.lag("tail", 1, "\r").over(in_order), "head").contains("\r\n\r").cast("int")
+    explained = edges.select("path", (F.col("inside") + across).alias("balance"))
+    found = between_crs.where(F.col("text") == "\n").select("path", F.lit(-1))
+    return explained.union(found).groupBy("path").agg(F.sum("balance").alias("rest")).where("rest = 0").select("path")
+
+
+def _ending_in_lone_cr(chunks: DataFrame, stretches: Callable[[str], DataFrame]) -> DataFrame:
+    """The `path` of each file whose last byte is a CR. The text reader shows it just like one that ends in CRLF.
+
+    A file's size tells them apart. That of a compressed file is added up from the stretches between
+    its commas. The few files that come out short, since a stretch was too long to hold, are read by CRs.
+    """
+    n_bytes, is_compressed = F.octet_length("text"), F.col("path").rlike(COMPRESSED)
+    in_doubt = F.max_by(F.col("text").endswith("\r\n"), "chunk").alias("in_doubt")
+    files = chunks.groupBy("path", "file_size").agg(F.sum(n_bytes).alias("bytes"), in_doubt).where("in_doubt")
+    sizes = stretches(",").groupBy("path").agg((F.sum(n_bytes + 1) - 1).alias("size"))
+    surplus = F.when(is_compressed, F.zeroifnull("size")).otherwise(F.col("file_size")) - F.col("bytes")
+    files = materialize(files.join(sizes, "path", "left").select("path", surplus.alias("surplus")))
+    decided = files.where(F.col("surplus").isin(*_SURPLUS_IF_UNTERMINATED)).select("path")
+    short = files.where(F.col("surplus") < min(_SURPLUS_IF_UNTERMINATED)).collect()
+    if not short:
+        return decided
+    is_short = F.col("path").isin([file.path for file in short])
+    return decided.union(_without_final_crlf(chunks.where(is_short), stretches("\r").where(is_short)))
+
+
+def _chunk_plan(chunks: DataFrame, unterminated: DataFrame) -> DataFrame:
     """How each chunk starts and where its first record began. Windows see flags only, no text."""
     text = F.col("text")
     flags = chunks.select(
         "path",
-        "file_size",
         "chunk",
-        F.octet_length(text).alias("bytes"),
         ends_in_quotes(text).alias("from_outside"),
         ends_in_quotes(text, starts_in_quotes=True).alias("from_inside"),
         (open_record_length(text) < F.length(text)).alias("goes_past_record"),
-    ).join(decompressed, "path", "left")
+    ).join(unterminated.withColumn("lacks_end", F.lit(True)), "path", "left")
     whole_file = Window.partitionBy("path")
     in_order = whole_file.orderBy("chunk")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
@@ -53,7 +90,6 @@ def _chunk_plan(chunks: DataFrame, decompressed: DataFrame) -> DataFrame:
     settles = F.col("from_outside") == F.col("from_inside")
     last_settled = F.last(F.when(settles, F.col("from_outside") != F.col("odd")), ignorenulls=True).over(so_far)
     ends_record = ~F.col("starts_inside") | F.col("goes_past_record") | ~F.col("from_inside")
-    surplus = F.coalesce("size", "file_size") - F.sum("bytes").over(whole_file)
     return (
         flags.withColumn("odd", F.count_if(flips).over(so_far) % 2 == 1)
         .withColumn("ends_inside", F.coalesce(last_settled, F.lit(False)) != F.col("odd"))
@@ -65,21 +101,21 @@ def _chunk_plan(chunks: DataFrame, decompressed: DataFrame) -> DataFrame:
             F.max(F.when(ends_record, F.col("chunk")))
             .over(in_order.rowsBetween(Window.unboundedPreceding, -1))
             .alias("began_in"),
-            (F.lead("chunk").over(in_order).isNull() & surplus.isin(*_SURPLUS_IF_UNTERMINATED)).alias("unterminated"),
+            (F.lead("chunk").over(in_order).isNull() & F.col("lacks_end").isNotNull()).alias("unterminated"),
             F.max_by("ends_inside", "chunk").over(whole_file).alias("file_is_open"),
         )
     )
 
 
-def record_aligned_pieces(lines: DataFrame, decompressed: DataFrame) -> DataFrame:
+def record_aligned_pieces(lines: DataFrame, stretches: Callable[[str], DataFrame]) -> DataFrame:
     """Regroup lines (`path`, `file_size`, `split_start`, `text`) into pieces of whole records.
 
     Gives `path`, `piece`, which orders a file's pieces, and `text`. A file that ends inside quotes
-    could be one endless record, so it gives a lone opening quote instead. `decompressed` has the
-    `path` and true `size` of the files whose `file_size` is a compressed one.
+    could be one endless record, so it gives a lone opening quote instead. `stretches` reads the
+    compressed files again, cut at another separator.
     """
     chunks = materialize(_chunks(lines))
-    planned = chunks.join(_chunk_plan(chunks, decompressed), ["path", "chunk"]).withColumn(
+    planned = chunks.join(_chunk_plan(chunks, _ending_in_lone_cr(chunks, stretches)), ["path", "chunk"]).withColumn(
         "text",
         F.when(F.col("file_is_open"), '"').otherwise(
             F.left("text", F.length("text") - F.col("unterminated").cast("int"))

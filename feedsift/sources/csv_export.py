@@ -8,7 +8,7 @@ was, and nothing is ever deleted.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ _LOSSLESS = {
 _RECORDS_PER_FILE = 100_000
 
 _EXPORT_NAME = re.compile(r"export-(\d{6,})")
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
 
 def _export_name(number: int) -> str:
@@ -61,12 +61,18 @@ def latest_export(spark: SparkSession, path: str) -> str | None:
 
 
 def write_csv(
-    rows: DataFrame, path: str, columns: Sequence[str], order_by: Sequence[str], skip_if_empty: bool = False
+    rows: DataFrame,
+    path: str,
+    columns: Sequence[str],
+    order_by: Sequence[str],
+    skip_if_empty: bool = False,
+    reports: Mapping[str, DataFrame] | None = None,
 ) -> str | None:
     """Replace the export in force at `path` with UTF-8 CSV files of `columns`, each with a header.
 
     Read in name order, the files hold the rows in `order_by` order, or else in their own. Without
     rows there is one file with just the header, or nothing is touched if `skip_if_empty` is set.
+    `reports` go beside the files as JSON lines, by name, before the export is marked as finished.
 
     Sorting samples its input, so materialize costly `rows` first. Returns the files' folder if it wrote.
     """
@@ -75,7 +81,10 @@ def write_csv(
         return None
     export = f"{path}/{_export_name(max(earlier, default=0) + 1)}"
     ordered = (rows.orderBy(*map(named, order_by)) if order_by else rows).selectExpr(*map(quoted, columns))
-    ordered.write.options(**_LOSSLESS, **_MARK_SUCCESS, maxRecordsPerFile=_RECORDS_PER_FILE).csv(export)
+    ordered.write.options(**_LOSSLESS, **_UNMARKED, maxRecordsPerFile=_RECORDS_PER_FILE).csv(export)
+    for name, report in (reports or {}).items():
+        report.write.json(f"{export}/{name}")
+    Folder(rows.sparkSession, export).publish_text("_SUCCESS", "")
     return export
 
 

@@ -17,10 +17,12 @@ from feedsift.functions.csv_text import (
     split_records,
     without_byte_order_mark,
 )
-from feedsift.settings import WHOLE_FILE_BYTES
-from feedsift.sources.csv_chunks import record_aligned_pieces
-from feedsift.sources.files import Folder, input_files
-from feedsift.sources.scratch import materialize, stored
+from feedsift.settings import STRETCH_BYTES, WHOLE_FILE_BYTES
+from feedsift.sources.csv_chunks import COMPRESSED, record_aligned_pieces
+from feedsift.sources.csv_types import HEADER_NAME, infer_types
+from feedsift.sources.files import Folder
+from feedsift.sources.listing import list_files
+from feedsift.sources.scratch import Workspace, materialize
 from feedsift.sources.tables import TEXT
 
 ACCEPTED = "ok"
@@ -29,13 +31,13 @@ CELLS = "_cells"
 _EMPTY = "empty"
 _HIDDEN = "hidden"
 
-# The endings by which Spark's text reader decompresses a file.
-_COMPRESSED = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+# The names of the files and folders that Spark's readers pass over.
+_HIDDEN_NAME = r"/(?:\.|_[^/=]*+(?!=))|\._COPYING_(?:/|\z)"
 # The marks and side reports beside an export's CSV files.
 _BOOKKEEPING = r"/_SUCCESS\z|\.crc\z|/_(feeds|rejected|refined)(/[^/]*)?\z"
 
-# Has the text reader skip a stretch between separators that is longer than this, instead of holding it.
-_BOUNDED_STRETCHES = {"mapreduce.input.linerecordreader.line.maxlength": str(2**28)}
+# The text reader skips a stretch between separators that is longer than this option says.
+_LONGEST_STRETCH = "mapreduce.input.linerecordreader.line.maxlength"
 
 
 def _with_records(texts: DataFrame, text: Column) -> DataFrame:
@@ -127,7 +129,7 @@ def _labels(names: Sequence[str], reserved: str) -> dict[str, str]:
     labels: dict[str, str] = {}
     taken = {"_path", "_row_no"}
     for name in sorted(names, key=lambda name: (name != reserved, name != name.lower())):
-        label = name
+        label = name or "Unnamed"
         while label.lower() in taken:
             label += "_"
         taken.add(label.lower())
@@ -135,18 +137,38 @@ def _labels(names: Sequence[str], reserved: str) -> dict[str, str]:
     return {name: labels[name] for name in names}
 
 
+def _unescaped(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def _escaped(name: Column) -> Column:
+    return F.replace(F.replace(F.url_encode(name), F.lit("+"), F.lit("%20")), F.lit("%2F"), F.lit("/"))
+
+
 class CsvFolder:
     """The CSV files at or below a path. A file is accepted only if it has `text_column`.
 
     Files up to `WHOLE_FILE_BYTES` are parsed where they are read, without a shuffle. Larger ones,
-    and compressed ones of any size, are read line by line and cut into pieces first. Either way a
-    file is parsed once, into a stored table.
+    and compressed ones of any size, are read line by line and cut into pieces first.
+
+    Every result reads the files anew. For several results, give a workspace as `work`: the files are
+    then parsed once, into a table there. A repeated header name gets the suffix '.1', '.2' and so on,
+    and an empty one its place. With `exact_names` they stay, and of a repeated name the first counts.
     """
 
-    def __init__(self, spark: SparkSession, path: str, text_column: str = TEXT) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        text_column: str = TEXT,
+        work: Workspace | None = None,
+        exact_names: bool = False,
+    ) -> None:
         self._spark = spark
         self._path = path
         self._text_column = text_column
+        self._work = work
+        self._exact_names = exact_names
         self._whole_files = self._read("binaryFile", F.col("content").cast("string"))
 
     def _read(self, file_format: str, text: Column, **options: str) -> DataFrame:
@@ -157,28 +179,25 @@ class CsvFolder:
             text.alias("text"),
         )
 
-    def _decompressed_sizes(self) -> DataFrame:
-        """The `path` and `size` of compressed files, which tells whether their last line has a line end.
-
-        The text reader hides a final separator, so this adds up the stretches between commas instead.
-        """
-        stretches = self._read("text", F.col("value"), lineSep=",", **_BOUNDED_STRETCHES)
-        compressed = stretches.where(F.col("path").rlike(_COMPRESSED))
-        return compressed.groupBy("path").agg((F.sum(F.octet_length("text") + 1) - 1).alias("size"))
+    def _compressed_stretches(self, separator: str) -> DataFrame:
+        """The `text` between the separators of each compressed file, where it is shorter than `STRETCH_BYTES`."""
+        bound = {_LONGEST_STRETCH: str(STRETCH_BYTES.of(self._spark))}
+        return self._read("text", F.col("value"), lineSep=separator, **bound).where(F.col("path").rlike(COMPRESSED))
 
     @cached_property
     def _pieces(self) -> DataFrame:
-        header = F.when(F.col("verdict") == ACCEPTED, _unique_names(F.col("header"))).alias("header")
+        names = F.col("header") if self._exact_names else _unique_names(F.col("header"))
+        header = F.when(F.col("verdict") == ACCEPTED, names).alias("header")
         columns = ["path", "verdict", header, "records", F.array_size("records").alias("size"), "n_before"]
-        is_large = (F.col("file_size") > WHOLE_FILE_BYTES.of(self._spark)) | F.col("path").rlike(_COMPRESSED)
+        is_large = (F.col("file_size") > WHOLE_FILE_BYTES.of(self._spark)) | F.col("path").rlike(COMPRESSED)
         small = check_contents(self._whole_files.where(~is_large), "text", self._text_column)
         pieces = small.withColumn("n_before", F.lit(0).cast("long")).select(columns)
         # This filter is answered from the file listing, and no content is read.
         if not self._whole_files.where(is_large).select("path").isEmpty():
             lines = self._read("text", F.col("value"), lineSep="\n").where(is_large)
-            large = record_aligned_pieces(lines, self._decompressed_sizes())
+            large = record_aligned_pieces(lines, self._compressed_stretches)
             pieces = pieces.unionByName(_check_pieces(large, self._text_column).select(columns))
-        return stored(pieces, "csv-records")
+        return self._work.store(pieces) if self._work else pieces
 
     def report(self) -> DataFrame:
         """`path`, `verdict` and `n_records` of every file.
@@ -186,12 +205,19 @@ class CsvFolder:
         Spark does not read a file or folder whose name begins with '_' or '.'; its verdict is 'hidden'.
         """
         checked = self._pieces.groupBy("path", "verdict").agg(F.sum("size").alias("n_records"))
-        visible = input_files(self._whole_files)
-        unescaped = visible.select(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))))
-        hidden = Folder(self._spark, self._path).all_files().subtract(unescaped)
-        hidden = hidden.where(~F.col("path").rlike(_BOOKKEEPING)).withColumn("verdict", F.lit(_HIDDEN))
-        verdicts = visible.join(checked, "path", "left").fillna({"verdict": _EMPTY})
-        return verdicts.unionByName(hidden, allowMissingColumns=True)
+        root = F.lit(Folder(self._spark, self._path).uri().replace(":///", ":/", 1).rstrip("/"))
+        listed, name = list_files(self._spark, self._path), F.col("name")
+        joined = listed.join(checked, F.concat(_unescaped(root), name) == _unescaped(F.col("path")), "full")
+        unread = F.when(name.rlike(_HIDDEN_NAME), _HIDDEN).otherwise(_EMPTY)
+        return joined.where(F.col("verdict").isNotNull() | ~name.rlike(_BOOKKEEPING)).select(
+            F.coalesce("path", F.concat(root, _escaped(name))).alias("path"),
+            F.coalesce("verdict", unread).alias("verdict"),
+            "n_records",
+        )
+
+    def rejected(self) -> DataFrame:
+        """The `path` and `verdict` of every file that is not accepted."""
+        return self.report().where(F.col("verdict") != ACCEPTED).select("path", "verdict")
 
     def column_names(self) -> list[str]:
         """The names in the accepted files' headers, in order of first appearance.
@@ -217,9 +243,9 @@ class CsvFolder:
         """
         labels = _labels(self.column_names() if columns is None else columns, self._text_column)
         wanted = F.from_json(F.lit(json.dumps(list(labels))), "array<string>")
-        places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
+        places = let(F.col("header"), lambda own: F.transform(wanted, lambda name: F.array_position(own, name) - 1))
         records = (
-            self._pieces.select("path", "n_before", "records", places.alias("places"))
+            self._pieces.select("path", "n_before", "records", places.cast("array<int>").alias("places"))
             .select("path", "n_before", "places", F.posexplode_outer("records").alias("at", "record"))
             .where(F.col("at").isNotNull())
         )
@@ -239,3 +265,15 @@ class CsvFolder:
         packed, labels = self.packed_records(columns)
         cells = (f"{CELLS}[{at}] AS {quoted(label)}" for at, label in enumerate(labels))
         return packed.selectExpr("_path", "_row_no", *cells)
+
+    def column_types(self, packed: DataFrame, labels: Sequence[str]) -> list[str]:
+        """The inferred type of each column of `packed_records`; see `csv_types`. The text column stays text."""
+        return infer_types(packed, CELLS, len(labels), [labels.index(self._text_column)])
+
+    def typed_records(self) -> DataFrame:
+        """`records` with all columns, each of its inferred type and with its header name in its metadata."""
+        names = self.column_names()
+        packed, labels = self.packed_records(names)
+        cells = (F.col(CELLS)[at].cast(kind) for at, kind in enumerate(self.column_types(packed, labels)))
+        columns = (cell.alias(label, metadata={HEADER_NAME: name}) for cell, label, name in zip(cells, labels, names))
+        return packed.select("_path", "_row_no", *columns)

@@ -6,31 +6,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def _paths_frame(spark: SparkSession, java_array: object) -> DataFrame:
-    """A Java array of paths as a column `path`. They stay in the JVM, where Spark keeps its own listings."""
-    jvm = spark._jvm
-    wrap = jvm.scala.Predef.genericWrapArray
-    objects = wrap(java_array).toList().toArray(jvm.scala.reflect.ClassTag.AnyRef())
-    strings = wrap(jvm.org.apache.commons.lang3.ArrayUtils.toStringArray(objects)).toSeq()
-    paths = spark._jsparkSession.createDataset(strings, jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(paths.toDF(), spark).toDF("path")
-
-
-def input_files(rows: DataFrame) -> DataFrame:
-    """The `path` of each file behind `rows`, as in `_metadata.file_path`. Unlike a scan, it includes empty files."""
-    paths = _paths_frame(rows.sparkSession, rows._jdf.inputFiles())
-    return paths.withColumn("path", F.regexp_replace("path", r"\A(\w+):///", "$1:/"))
+from pyspark.sql import SparkSession
 
 
 class Folder:
     """A folder that need not exist yet. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
         self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._path_type(path)
         self._system = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -58,20 +40,19 @@ class Folder:
         """The sorted names of the entries that match a glob pattern."""
         return sorted(entry.getPath().getName() for entry in self._system.globStatus(self._path(pattern)) or [])
 
-    def file_sizes(self) -> Iterator[int]:
-        """The size of every file below the folder, listed only as far as it is consumed."""
+    def _statuses(self) -> Iterator:
         listing = self._system.listFiles(self._root, True)
         while listing.hasNext():
-            yield listing.next().getLen()
-
-    def all_files(self) -> DataFrame:
-        """The unescaped `path` of every file below the folder, also of those that Spark's readers hide."""
-        if not self.exists():
-            return self._spark.createDataFrame([], "path string")
-        jvm = self._spark._jvm
-        leaves = jvm.org.apache.spark.deploy.SparkHadoopUtil.get().listLeafStatuses(self._system, self._root)
-        status_type = jvm.scala.reflect.ClassTag.apply(jvm.org.apache.hadoop.fs.FileStatus._java_lang_class)
-        return _paths_frame(self._spark, jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(leaves.toArray(status_type)))
+            yield listing.next()
+
+    def file_sizes(self) -> Iterator[int]:
+        """The size of every file below the folder, listed only as far as it is consumed."""
+        return (status.getLen() for status in self._statuses())
+
+    def file_names(self) -> Iterator[str]:
+        """What follows the folder's own path in that of every file below it, listed likewise."""
+        own = self._system.makeQualified(self._root).toString().rstrip("/")
+        return (status.getPath().toString().removeprefix(own) for status in self._statuses())
 
     @contextmanager
     def temporary_child(self, purpose: str, keep_on_failure: bool = False) -> Iterator[str]:

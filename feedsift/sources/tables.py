@@ -48,14 +48,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table for work that is costly per row.
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Prepare the rows of the table at `path` for work that is costly per row.
 
     A table too small to give every core a split of its own is redistributed first. A larger one
     is read as it lies, without a shuffle.
     """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    sizes = Folder(spark, table_path(data_dir, name)).file_sizes()
-    splits = accumulate(1 + size // _ROW_GROUP_BYTES for size in sizes if size)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = accumulate(1 + size // _ROW_GROUP_BYTES for size in Folder(rows.sparkSession, path).file_sizes() if size)
     return rows if any(count >= cores for count in splits) else rows.repartition(cores)
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`read_table`, for work that is costly per row; see `spread_if_small`."""
+    return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
