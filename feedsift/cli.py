@@ -10,11 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from feedsift.models.language import LearnedDetector, ProfileDetector
+from feedsift.models.self_training import SelfTrainedDetector
+from feedsift.models.sequence_tagger import SequenceTagger
 from feedsift.operators.cleaning import ALL_STEPS, LOWERCASE
 from feedsift.operators.lexicons import Counting, Lexicons
 from feedsift.operators.service import DEFAULT_PACING, UNPACED, Pacing, Service
 from feedsift.plans.collect import collect_to_csv
-from feedsift.plans.refine import LANGUAGE_MODES, Enrichment, RefineOptions, refine_files, refine_to_csv
+from feedsift.plans.refine import LANGUAGE_MODES, SPELLERS, Enrichment, RefineOptions, refine_files, refine_to_csv
 from feedsift.session import build_session
 from feedsift.sources.csv_export import latest_export
 from feedsift.sources.page_log import read_page_log
@@ -49,6 +51,9 @@ def _refine(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
         label_stance=bool(given.stance_log or given.stance_model),
         text_column=given.text_column,
         key_column=given.key_column,
+        speller=given.speller,
+        learn_languages=given.learn_languages,
+        save_languages=given.save_languages,
     )
     enrichment = Enrichment(
         translation_log=_parquet(spark, given.translation_log, "translation_log"),
@@ -62,8 +67,12 @@ def _refine(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
         lexicons = lexicons.with_detector(ProfileDetector(spark.read.parquet(given.language_profiles)))
     if given.language_model:
         lexicons = lexicons.with_detector(LearnedDetector(spark, given.language_model))
+    if given.learned_languages:
+        lexicons = lexicons.with_detector(SelfTrainedDetector(spark.read.parquet(given.learned_languages)))
+    if given.tagger:
+        lexicons = lexicons.with_tagger(SequenceTagger(spark, given.tagger))
     if given.format == "csv":
-        return refine_files(spark, given.input, given.output, options, lexicons, enrichment)
+        return refine_files(spark, given.input, given.output, options, lexicons, enrichment, given.infer_types)
     return refine_to_csv(spark.read.parquet(given.input), given.output, options, lexicons, enrichment)
 
 
@@ -81,13 +90,19 @@ def _add_refine_arguments(job: argparse.ArgumentParser) -> None:
     job.add_argument("--format", choices=("csv", "parquet"), default="csv", help="of the input")
     job.add_argument("--output", required=True, help="folder for numbered CSV exports")
     job.add_argument("--text-column", default=TEXT)
-    job.add_argument("--key-column", default="seq", help="unique column that orders Parquet input")
+    job.add_argument("--key-column", default="seq", help="column that orders Parquet input")
+    job.add_argument("--infer-types", action="store_true", help="pass CSV flags and numbers through as such")
     job.add_argument("--lexicons", help="folder of lexicon tables; what is missing is built in or counted")
     job.add_argument("--min-term-count", type=int, default=Counting.min_count, help="for a counted dictionary")
     job.add_argument("--save-dictionary", help="new folder for a counted dictionary, to give as --lexicons later")
     detector = job.add_mutually_exclusive_group()
     detector.add_argument("--language-model", help="a trained detector, to use in place of the word lists")
     detector.add_argument("--language-profiles", help="stored character n-gram profiles, likewise")
+    detector.add_argument("--learn-languages", action="store_true", help="learn a detector from the input itself")
+    detector.add_argument("--learned-languages", help="such a detector, as an earlier run saved it")
+    job.add_argument("--save-languages", help="new folder for the detector of --learn-languages")
+    job.add_argument("--speller", choices=SPELLERS, default=SPELLERS[0], help="how --fix-spelling chooses")
+    job.add_argument("--tagger", help="a trained sequence tagger, for --lemmatize")
     job.add_argument("--language-mode", choices=LANGUAGE_MODES, default="drop", help="for rows not in English")
     job.add_argument("--limit", type=int, default=0, help="keep the first rows left after language handling")
     job.add_argument("--tag-topic", action="store_true", help="add subject_tag")

@@ -5,25 +5,38 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedsift.functions.columns import named, quoted
+from feedsift.functions.columns import digest, named, quoted
 from feedsift.functions.stance import DEFAULT_QUESTION, StanceQuestion
 from feedsift.functions.topics import DEFAULT_TOPICS, TopicRules
-from feedsift.operators.cleaning import USUAL_STEPS, clean_text, ordered_steps, stores_rows, with_topic
+from feedsift.models.context_spelling import ContextSpeller
+from feedsift.models.lattice_spelling import LatticeSpeller
+from feedsift.models.self_training import self_train
+from feedsift.operators.cleaning import (
+    USUAL_STEPS,
+    clean_text,
+    counts_dictionary,
+    ordered_steps,
+    stores_rows,
+    with_topic,
+)
 from feedsift.operators.lexicons import Lexicons
 from feedsift.operators.ordering import first_rows
 from feedsift.operators.service import Service
 from feedsift.operators.stance import ask_stance, with_recorded_stance
 from feedsift.operators.translation import apply_translations, recorded_translations, translate_texts
 from feedsift.sources.csv_export import latest_export, write_csv
-from feedsift.sources.csv_reader import ACCEPTED, CELLS, CsvFolder
-from feedsift.sources.scratch import materialize
+from feedsift.sources.csv_reader import CELLS, CsvFolder
+from feedsift.sources.scratch import materialize, new_folder, temporary_workspace
 from feedsift.sources.tables import TEXT
 
 LANGUAGE_MODES = ("drop", "translate")
 
+_LEARNING_SPELLERS = {"context": ContextSpeller, "lattice": LatticeSpeller}
+SPELLERS = ("nearest", *_LEARNING_SPELLERS)
+
 _STALE_LANGUAGE_COLUMN = "lang"
 _RESULT_KEY = "_result_key"
 
@@ -33,8 +46,13 @@ class RefineOptions:
     """What the cleaner does. By default it keeps English rows and only lower-cases them.
 
     `steps` are names from `feedsift.operators.cleaning.ALL_STEPS`, in any order. `limit` keeps the
-    first rows by the unique `key_column` that are left after language handling; 0 keeps all.
+    first rows by `key_column` that are left after language handling; 0 keeps all.
     `snapshots` adds columns with the text after some steps, to inspect them; they are not exported.
+
+    `speller` says how the step 'fix_spelling' chooses: the 'nearest' term, the likeliest in its
+    'context', or the best path through a 'lattice', which also mends longer runs of words and spares
+    names. The last two learn from the input. So does the language detector with `learn_languages`;
+    it is stored in the new folder `save_languages`, if that is given.
     """
 
     steps: Collection[str] = ()
@@ -47,11 +65,16 @@ class RefineOptions:
     topics: TopicRules = DEFAULT_TOPICS
     question: StanceQuestion = DEFAULT_QUESTION
     snapshots: Mapping[str, str] = field(default_factory=dict)
+    speller: str = SPELLERS[0]
+    learn_languages: bool = False
+    save_languages: str | None = None
 
     def __post_init__(self) -> None:
         ordered_steps(self.steps)
         if self.language_mode not in LANGUAGE_MODES:
             raise ValueError(f"Unknown language mode '{self.language_mode}'; expected one of {LANGUAGE_MODES}.")
+        if self.speller not in SPELLERS:
+            raise ValueError(f"Unknown speller '{self.speller}'; expected one of {SPELLERS}.")
         if self.limit < 0:
             raise ValueError(f"The limit must not be negative, got {self.limit}.")
 
@@ -75,6 +98,12 @@ class Enrichment:
 NO_ENRICHMENT = Enrichment()
 
 
+def learns_from_input(options: RefineOptions, lexicons: Lexicons) -> bool:
+    """Whether a row's result would depend on the other rows that are refined along with it."""
+    learns_spelling = "fix_spelling" in options.steps and options.speller in _LEARNING_SPELLERS
+    return options.learn_languages or learns_spelling or counts_dictionary(options.steps, lexicons)
+
+
 def _check(rows: DataFrame, options: RefineOptions, enrichment: Enrichment) -> None:
     for column in (options.text_column, options.key_column):
         if column not in rows.columns:
@@ -86,7 +115,10 @@ def _check(rows: DataFrame, options: RefineOptions, enrichment: Enrichment) -> N
 
 
 def _limited(rows: DataFrame, options: RefineOptions) -> DataFrame:
-    return first_rows(rows, options.key_column, options.limit, "_place").drop("_place") if options.limit else rows
+    if not options.limit:
+        return rows
+    # Among rows with equal keys a second reading might choose others.
+    return materialize(first_rows(rows, options.key_column, options.limit, "_place").drop("_place"))
 
 
 def _translated(rows: DataFrame, column: str, lexicons: Lexicons, enrichment: Enrichment) -> DataFrame:
@@ -111,19 +143,26 @@ def _with_stance(rows: DataFrame, source: DataFrame, options: RefineOptions, enr
     return rows.where(F.col("_call").isNotNull()).unionByName(asked).drop("_call")
 
 
+def _result_key(options: RefineOptions) -> Column:
+    """What results are attached by. It is never null, and rows that share it have the same text and results."""
+    text = digest(named(options.text_column).cast("string"))
+    return F.struct(named(options.key_column).alias("key"), text.alias("text")).alias(_RESULT_KEY)
+
+
 def _keyed_results(
     rows: DataFrame, source: DataFrame, options: RefineOptions, lexicons: Lexicons, enrichment: Enrichment
 ) -> DataFrame:
     """`_RESULT_KEY`, `stance_category` if wanted, and `final_text`, worked out from keys and texts alone."""
-    key, text = named(options.key_column).alias(_RESULT_KEY), named(options.text_column)
+    key, text = _result_key(options), named(options.text_column)
     texts = rows.select(key, text.alias("final_text"))
     results = clean_text(texts, "final_text", options.steps, lexicons, snapshots=options.snapshots)
+    results = results.dropDuplicates([_RESULT_KEY])
     if not options.label_stance:
         return results
     # A recorded label costs less than detecting a language again, and the join drops those of dropped rows.
     labelled = source if options.language_mode == "drop" and enrichment.stance_model is None else rows
     labels = _with_stance(labelled.select(key, text), source, options, enrichment)
-    return labels.select(_RESULT_KEY, "stance_category").join(results, _RESULT_KEY)
+    return labels.select(_RESULT_KEY, "stance_category").dropDuplicates([_RESULT_KEY]).join(results, _RESULT_KEY)
 
 
 def annotate(
@@ -138,9 +177,11 @@ def annotate(
     `source` is what `rows` were before language handling, and is read in their place where it can be.
 
     Steps that store their input, such as spelling and calls to a model, never see whole rows. They
-    work on keys and texts, and their results are attached by one join.
+    work on keys and texts, and their results are attached by one join. Keys may be null or repeated.
     """
     source, column = source or rows, options.text_column
+    if options.speller in _LEARNING_SPELLERS:
+        lexicons = lexicons.with_learning_speller(_LEARNING_SPELLERS[options.speller])
 
     def tagged(untagged: DataFrame) -> DataFrame:
         return with_topic(untagged, column, options.topics) if options.tag_topic else untagged
@@ -148,8 +189,9 @@ def annotate(
     if stores_rows(options.steps, lexicons) or options.label_stance and enrichment.stance_model:
         results = _keyed_results(rows, source, options, lexicons, enrichment)
         # Dropping changes no row, so the join can do it again, without detecting languages again.
-        whole = tagged(source if options.language_mode == "drop" else rows).drop(*results.columns)
-        return whole.withColumn(_RESULT_KEY, named(options.key_column)).join(results, _RESULT_KEY).drop(_RESULT_KEY)
+        whole = tagged(source if options.language_mode == "drop" and not options.limit else rows)
+        whole = whole.withColumn(_RESULT_KEY, _result_key(options)).drop(*results.drop(_RESULT_KEY).columns)
+        return whole.join(results, _RESULT_KEY).drop(_RESULT_KEY)
     rows = clean_text(tagged(rows), column, options.steps, lexicons, snapshots=options.snapshots)
     if not options.label_stance:
         return rows
@@ -166,6 +208,9 @@ def refine(
     """
     _check(rows, options, enrichment)
     source = rows.select(*(named(name) for name in rows.columns if name != _STALE_LANGUAGE_COLUMN))
+    if options.learn_languages:
+        folder = options.save_languages or new_folder(rows.sparkSession, "languages")
+        lexicons = lexicons.with_detector(self_train(source, options.text_column, lexicons.table("stop_words"), folder))
     if options.language_mode == "drop":
         rows = _limited(lexicons.detector.keep_english(source, options.text_column), options)
     else:
@@ -198,27 +243,30 @@ def refine_files(
     options: RefineOptions,
     lexicons: Lexicons,
     enrichment: Enrichment = NO_ENRICHMENT,
+    infer_types: bool = False,
 ) -> DataFrame:
     """Refine a CSV file, a folder of them, or another job's export into a CSV export at `output`.
 
-    The output has every column of the accepted files, and keeps the order of files and records. A
+    The output has every column of the accepted files, and keeps the order of files and records. They
+    stay text, unless `infer_types` makes flags and numbers of those whose cells all are such. A
     rejected file does not stop the others: it is listed with its verdict, as JSON lines, in
     the export's `_rejected`. Returns the refined table with each record's `_path` and `_row_no`.
     """
-    folder = CsvFolder(spark, latest_export(spark, source) or source, options.text_column)
-    packed, labels = folder.packed_records()
-    text = F.col(CELLS)[labels.index(options.text_column)].alias(options.text_column)
-    records = packed.select(F.struct("_path", "_row_no").alias("_origin"), CELLS, text)
-    refined = materialize(refine(records, replace(options, key_column="_origin"), lexicons, enrichment))
+    with temporary_workspace(spark, "csv-records") as work:
+        folder = CsvFolder(spark, latest_export(spark, source) or source, options.text_column, work)
+        packed, labels = folder.packed_records()
+        kinds = folder.column_types(packed, labels) if infer_types else ["string"] * len(labels)
+        text = F.col(CELLS)[labels.index(options.text_column)].alias(options.text_column)
+        records = packed.select(F.struct("_path", "_row_no").alias("_origin"), CELLS, text)
+        refined = materialize(refine(records, replace(options, key_column="_origin"), lexicons, enrichment))
+        rejected = materialize(folder.rejected())
 
     # The cells become columns only on their way out.
     added = refined.columns[len(records.columns) :]
     left_out = {_STALE_LANGUAGE_COLUMN, *(label for label in labels if label.lower() in added)}
-    values = {label: f"{CELLS}[{at}]" for at, label in enumerate(labels) if label not in left_out}
+    values = {label: f"CAST({CELLS}[{at}] AS {kinds[at]})" for at, label in enumerate(labels) if label not in left_out}
     values |= {name: quoted(name) for name in (options.text_column, *added)}
     columns = [f"{value} AS {quoted(name)}" for name, value in values.items()]
     exported = [name for name in values if name not in options.snapshots.values()]
-    export = write_csv(refined.orderBy("_origin").selectExpr(*columns), output, exported, order_by=[])
-    rejected = folder.report().where(F.col("verdict") != ACCEPTED).select("path", "verdict")
-    rejected.write.json(f"{export}/_rejected")
+    write_csv(refined.orderBy("_origin").selectExpr(*columns), output, exported, [], reports={"_rejected": rejected})
     return refined.selectExpr("_origin.*", *columns)

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedsift.functions import grammar
+from feedsift.functions.text import coerce_text
 from feedsift.functions.topics import GENERAL
 from feedsift.models import language, stance, tagger, themes, topics
 from feedsift.models.context_spelling import ContextSpeller
-from feedsift.operators.cleaning import CHARACTER_STEPS
+from feedsift.models.lattice_spelling import LatticeSpeller
+from feedsift.models.self_training import self_train
+from feedsift.models.sequence_tagger import train_sequence_tagger
+from feedsift.operators.cleaning import CHARACTER_STEPS, clean_text
+from feedsift.operators.lemmas import TaggingLemmatizer
 from feedsift.operators.lexicons import Lexicons
 from feedsift.operators.stance import with_recorded_stance
 from feedsift.plans.refine import USUAL_OPTIONS, RefineOptions, refine
+from feedsift.reports.cleaning import rates_beside_nearest_term
 from feedsift.sources.lexicon_files import usual_tags
 from feedsift.sources.scratch import materialize, new_folder, write_and_read
 from feedsift.sources.tables import TEXT, read_spread, read_table
@@ -21,6 +28,10 @@ def _refined(spark: SparkSession, data_dir: str, options: RefineOptions = USUAL_
     return refine(read_spread(spark, data_dir, "posts"), options, Lexicons.from_folder(spark, data_dir))
 
 
+def _origin(table: str, key: str) -> tuple[Column, Column]:
+    return F.lit(table).alias("source"), F.col(key).alias("id")
+
+
 def language_profile_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each language's character n-gram profile from the labelled texts, and store it."""
     profiles = language.ngram_profiles(read_spread(spark, data_dir, "labelled_texts"))
@@ -75,3 +86,60 @@ def fix_spelling_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = materialize(refined.select("seq", F.col("final_text").alias("text")))
     speller = ContextSpeller(read_table(spark, data_dir, "spell_terms"), cleaned)
     return speller.correct(cleaned.withColumn("corrected", F.col("text")), "corrected")
+
+
+def repair_word_boundaries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every post and every held-out proofread post, cleaned and corrected by a lattice speller learned from the posts.
+
+    `<output>/report` gets its held-out error rates beside those of the nearest-term rule.
+    """
+    lexicons, output = Lexicons.from_folder(spark, data_dir), output or new_folder(spark, "lattice-spelling")
+    posts = read_spread(spark, data_dir, "posts").select(*_origin("posts", "seq"), F.col(TEXT).alias("text"))
+    meant = F.when(F.col("text").isNotNull(), F.col("meant_text")).alias("meant_text")
+    proofread = read_spread(spark, data_dir, "proofread_posts").where("held_out")
+    texts = posts.unionByName(proofread.select(*_origin("proofread_posts", "proof_id"), "text", meant), True)
+    texts = materialize(clean_text(texts, "text", CHARACTER_STEPS, lexicons, "text"))
+    speller = LatticeSpeller(lexicons.table("spell_terms"), texts.where("source = 'posts'"))
+    scored = F.when(F.col("meant_text").isNotNull(), F.col("text"))
+    texts = materialize(speller.correct(texts.withColumns({"corrected": F.col("text"), "text": scored}), "corrected"))
+    rates_beside_nearest_term(texts, "lattice", lexicons).write.parquet(f"{output}/report")
+    return texts.select("source", "id", "corrected")
+
+
+def language_self_train(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The language of every post and labelled text, by a detector learned from the posts and the word lists alone.
+
+    It is stored in `<output>/model`, and its accuracy beside that of the word lists in `<output>/report`.
+    """
+    posts, stop_words = read_spread(spark, data_dir, "posts"), read_table(spark, data_dir, "stop_words")
+    output = output or new_folder(spark, "self-trained-languages")
+    detector = self_train(posts, TEXT, stop_words, f"{output}/model")
+    labelled = read_spread(spark, data_dir, "labelled_texts").select("sample_id", "text", "lang")
+    labelled = materialize(detector.detect(labelled, "text", "predicted"))
+    language.accuracy_beside_word_lists(labelled, stop_words).write.parquet(f"{output}/report")
+    predicted = detector.detect(posts, TEXT, "predicted").select(*_origin("posts", "seq"), "predicted")
+    return predicted.union(labelled.select(*_origin("labelled_texts", "sample_id"), "predicted"))
+
+
+def lemmatize_with_trained_tagger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The tag and lemma of every token of the posts and the held-out sentences, by a trained sequence tagger.
+
+    It is stored in `<output>/model`, and its held-out accuracy in `<output>/report`.
+    """
+
+    def numbered(token: Column, pos: Column) -> Column:
+        return F.when(token["word"].isNotNull(), token.withField("word", F.lower(token["word"])).withField("pos", pos))
+
+    sentences, output = read_spread(spark, data_dir, "labelled_texts"), output or new_folder(spark, "sequence-tagger")
+    model = train_sequence_tagger(sentences.where("NOT held_out"), f"{output}/model")
+    words = grammar.tokens(F.lower(coerce_text(F.col(TEXT)))).alias("token")
+    posts = read_spread(spark, data_dir, "posts").select(*_origin("posts", "seq"), words)
+    tested = sentences.where("held_out").withColumn("hand", F.array_compact(F.transform("tokens", numbered)))
+    tested = tested.select(*_origin("labelled_texts", "sample_id"), F.col("hand.word").alias("token"), "hand")
+    texts = posts.withColumn("hand", F.array()).unionByName(tested.where(F.array_size("hand") > 0))
+    lemmatizer = TaggingLemmatizer(model, read_table(spark, data_dir, "lemma_lexicon"))
+    texts = lemmatizer.analyse(texts, "token", "tag", "lemma")
+    each = texts.select("source", "id", F.posexplode(F.arrays_zip("token", "tag", "lemma", "hand")).alias("at", "one"))
+    tokens = materialize(each.select("source", "id", F.coalesce("one.hand.pos", "at").alias("pos"), "one.*"))
+    model.accuracy(tokens.withColumn("hand_tag", F.col("hand.tag"))).write.parquet(f"{output}/report")
+    return tokens.drop("hand")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedsift.operators.lexicons import Lexicons
 from feedsift.plans.ongoing_collection import OngoingCollection
-from feedsift.plans.refine import NO_ENRICHMENT, USUAL_OPTIONS, Enrichment, RefineOptions, refine
+from feedsift.plans.refine import NO_ENRICHMENT, USUAL_OPTIONS, Enrichment, RefineOptions, learns_from_input, refine
 from feedsift.sources.store import Store, Table
 from feedsift.sources.tables import SCHEMAS
 from feedsift.streaming.files import start_batches
@@ -43,6 +43,8 @@ class LiveRefiner:
     ) -> None:
         if options.limit:
             raise ValueError("A limit cannot be applied to a stream.")
+        if learns_from_input(options, lexicons):
+            raise ValueError("A stream cannot learn from its own batches; give it stored lexicons and models.")
         wanted = {"subject_tag": options.tag_topic, "stance_category": options.label_stance, "final_text": True}
         added = [f"{name} string" for name, is_wanted in wanted.items() if is_wanted]
         self._table = Table("refined", ", ".join([SCHEMAS["posts"], *added]))
@@ -58,3 +60,7 @@ class LiveRefiner:
 
     def posts(self) -> DataFrame:
         return self.store.read(self._table)
+
+    def compact(self) -> list[str]:
+        """Merge the stored batches while the job is stopped; see `Store.compact`."""
+        return self.store.compact(self._table)

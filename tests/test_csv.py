@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import bz2
 import gzip
+import math
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -12,12 +14,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from feedsift.plans.intake import check_files
+from feedsift.plans.intake import check_files, load_typed_table
 from feedsift.plans.refine import RefineOptions, refine_files
 from feedsift.queries import files
-from feedsift.settings import WHOLE_FILE_BYTES, configured
-from feedsift.sources.csv_export import read_export, read_numbered_export, write_csv
+from feedsift.settings import CHUNK_LINES, STRETCH_BYTES, WHOLE_FILE_BYTES, configured
+from feedsift.sources import listing
+from feedsift.sources.csv_export import latest_export, read_export, read_numbered_export, write_csv
 from feedsift.sources.csv_reader import CsvFolder
+from feedsift.sources.csv_types import typed_cells
 from feedsift.sources.tables import POST_COLUMNS, TEXT, table_path
 from tests.awkward_tables import jumbled_csv_files
 from tests.support import bag, csv_rows, export_in, in_order, posts_with, table
@@ -65,6 +69,32 @@ def expected_records(contents):
     )
 
 
+def typed(cells):
+    """The first type that holds all of a column's cells, and their values."""
+    if all(cell.isascii() and cell.lower() in ("true", "false") for cell in cells):
+        return "boolean", [cell.lower() == "true" for cell in cells]
+    if all(re.fullmatch("[+-]?[0-9]+", cell) and -(2**63) <= int(cell) < 2**63 for cell in cells):
+        return "bigint", list(map(int, cells))
+    number = r"[+-]?(?=\.?[0-9])[0-9]*\.?[0-9]*([eE][+-]?[0-9]+)?"
+    if all(re.fullmatch(number, cell) and math.isfinite(float(cell)) for cell in cells):
+        return "double", list(map(float, cells))
+    return "string", cells
+
+
+def expected_cells(contents):
+    columns, expected = {}, Counter()
+    for key, content in contents.items():
+        for row_no, record in enumerate(parse(content)[1] or [], start=1):
+            for name in filter(record.get, record):
+                columns.setdefault(name, {})[key, row_no] = record[name]
+    for name, cells in columns.items():
+        kind, values = ("string", cells.values()) if name == TEXT else typed(cells.values())
+        for place, value in zip(cells, values):
+            by_type = (value if own == kind else None for own in ("boolean", "bigint", "double", "string"))
+            expected[*place, name, kind, *by_type] += 1
+    return expected
+
+
 def by_name(rows):
     return bag(rows.withColumn(rows.columns[0], F.url_decode(F.substring_index(rows.columns[0], "/", -1))))
 
@@ -84,6 +114,32 @@ def test_scan_query(spark, awkward_dir, incoming):
     assert bag(files.csv_scan(spark, awkward_dir)) == expected_records(incoming)
 
 
+def test_typed_scan_query(spark, awkward_dir, incoming):
+    assert bag(files.csv_typed_scan(spark, awkward_dir)) == expected_cells(incoming)
+
+
+def test_files_that_disagree_give_one_type_whichever_comes_first(spark, tmp_path):
+    cells = ["TRUE", "false", "007", "+7", "-9223372036854775808", "9223372036854775808", "1.", "-.5e-3", "1e400"]
+    cells += [".", " 1", "1d", "NA", "nan", "٣", "falſe", "2025-03-01", ""]
+    pairs = [(one, other) for one in cells for other in cells]
+    header = ",".join([TEXT, "", "a`.B", "a`.b", "a`.b", *(f"c{number}" for number in range(len(pairs)))])
+    contents = {f"{number}.csv": f"{header}\n1,2,3,x,5,{','.join(own)}" for number, own in enumerate(zip(*pairs))}
+    (tmp_path / "in").mkdir()
+    for name, text in (contents | {"bad.csv": "c0\nwould make it text"}).items():
+        (tmp_path / "in" / name).write_text(text)
+    stored = load_typed_table(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert by_name(typed_cells(stored)) == expected_cells(contents)
+    assert by_name(spark.read.json(f"{tmp_path}/out/rejected")) == {("bad.csv", "no_text_column"): 1}
+
+
+def test_the_cleaner_can_pass_flags_and_numbers_through(spark, lexicons, tmp_path):
+    (tmp_path / "in.csv").write_text(f"{TEXT},boosts,share,bot\nThe one,007,1,TRUE\nund der,8,.5,\n")
+    paths = str(tmp_path / "in.csv"), str(tmp_path / "out")
+    refined = refine_files(spark, *paths, RefineOptions(), lexicons, infer_types=True)
+    assert [kind for _, kind in refined.dtypes[2:]] == ["string", "bigint", "double", "boolean", "string"]
+    assert csv_rows(tmp_path / "out")[1:] == [["The one", "7", "1.0", "true", "the one"]]
+
+
 def test_refining_query_keeps_the_english_records(spark, awkward_dir, incoming, lexicons):
     records = list(expected_records(incoming))
     languages = in_order(lexicons.detector.detect(posts_with(spark, [record[4] for record in records]), TEXT), "lang")
@@ -138,6 +194,40 @@ def test_compression_changes_no_verdict_and_no_cell(spark, tmp_path, any_size):
     assert by_name(folder.records(POST_COLUMNS)) == expected_records(contents)
 
 
+def test_a_compressed_file_with_an_overlong_stretch_keeps_its_last_line_end(spark, tmp_path):
+    texts = [
+        start + line_end.join([TEXT, *["the post"] * 20, end])
+        for start in ("", "\n\r\n", "\N{BYTE ORDER MARK}\r\n")
+        for line_end in ("\n", "\r\n", "\r\n\r\n")
+        for end in ("x\r", "x\r\n", "\r", "\r\n", "x\r\r")
+    ]
+    contents = {f"{number}.csv.gz": text for number, text in enumerate(texts)}
+    for name, text in contents.items():
+        (tmp_path / name).write_bytes(gzip.compress(text.encode()))
+    with configured(spark, {STRETCH_BYTES.key: "40", CHUNK_LINES.key: "2"}):
+        assert by_name(CsvFolder(spark, str(tmp_path)).records(POST_COLUMNS)) == expected_records(contents)
+
+
+@pytest.mark.parametrize("in_tasks", [True, False], ids=["by tasks", "through Hadoop"])
+def test_a_listing_has_every_file_of_a_tree(spark, tmp_path, monkeypatch, in_tasks):
+    root, names = tmp_path / "é +%", ["/a", "/.b", "/deep/er/_c d", *(f"/day={day}/part" for day in range(20))]
+    for name in names:
+        (root / name[1:]).parent.mkdir(parents=True, exist_ok=True)
+        (root / name[1:]).touch()
+    (root / "empty").mkdir()
+    monkeypatch.setattr(listing, "_tasks_can_open", lambda uri: in_tasks)
+    assert bag(listing.list_files(spark, str(root))) == Counter(zip(names))
+    assert bag(listing.list_files(spark, str(root / "a"))) == {("",): 1}
+    assert listing.list_files(spark, str(root / "absent")).isEmpty()
+
+
+def test_an_export_is_not_in_force_before_its_reports_are_written(spark, tmp_path):
+    failing = spark.range(1).selectExpr("string(raise_error(concat('stopped at ', id))) AS verdict")
+    with pytest.raises(Exception, match="stopped at 0"):
+        write_csv(posts_with(spark, ["a"]), str(tmp_path), POST_COLUMNS, ["seq"], reports={"_rejected": failing})
+    assert latest_export(spark, str(tmp_path)) is None
+
+
 def test_files_that_spark_hides_are_reported(spark, tmp_path):
     (tmp_path / ".old").mkdir()
     for name in ("a+b c%.csv", "_b.csv", ".old/c.csv", "_SUCCESS"):

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from feedsift.cli import main
 from feedsift.operators.lexicons import Lexicons
+from feedsift.operators.service import UNPACED, Service
 from feedsift.plans.archive import RefinedArchive
 from feedsift.plans.dictionary import Dictionary
-from feedsift.plans.refine import RefineOptions, refine, refine_files, refine_to_csv
+from feedsift.plans.refine import Enrichment, RefineOptions, refine, refine_files, refine_to_csv
 from feedsift.sources.tables import POST_COLUMNS, TEXT, table_path
 from tests.support import bag, csv_rows, export_in, in_order, posts_with, sample_dir, table
 
 TEXTS = ["Les amis sont dans la rue", "The RALLY!", "und der Hund", "It is a drone", "This is calm"]
 
 
-@pytest.mark.parametrize("choice", [{"language_mode": "keep"}, {"limit": -1}, {"steps": ["stem"]}], ids=str)
+@pytest.mark.parametrize(
+    "choice", [{"language_mode": "keep"}, {"limit": -1}, {"steps": ["stem"]}, {"speller": "best"}], ids=str
+)
 def test_bad_options_are_rejected(choice):
     with pytest.raises(ValueError):
         RefineOptions(**choice)
@@ -40,6 +45,28 @@ def test_the_limit_applies_after_the_language_filter(spark, lexicons, limit, kep
     assert in_order(refine(posts_with(spark, TEXTS), RefineOptions(limit=limit), lexicons), "seq") == kept
 
 
+@pytest.mark.parametrize(
+    "options",
+    [
+        RefineOptions(steps=["fix_spelling"]),
+        RefineOptions(steps=["fix_spelling"], speller="context", limit=50),
+        RefineOptions(label_stance=True),
+    ],
+    ids=["spelling", "context spelling with a limit", "stance model"],
+)
+def test_null_and_repeated_keys_keep_their_own_results(spark, tmp_path, options):
+    rows = [(1, "the neutral"), (1, "the rally"), (1, "the rally"), (None, "the neutral"), (None, "the the")]
+    posts = table(spark, f"seq bigint, {TEXT} string", [*rows, (1, "und der"), (None, None)])
+    terms = table(spark, "spell_terms", [("the", 9), ("rally", 5), ("neutral", 5)])
+    lexicons = Lexicons.from_folder(spark, sample_dir("sf0.001"), spell_terms=terms)
+    # This stand-in for a model replies with the last word of the post.
+    model = Service(lambda _: lambda prompt: prompt.split()[-1], str(tmp_path), pacing=UNPACED)
+    refined = refine(posts, options, lexicons, Enrichment(stance_model=model))
+    assert bag(refined.select("seq", TEXT, "final_text")) == Counter((key, text, text) for key, text in rows)
+    if options.label_stance:
+        assert all((row.stance_category == "Neutral") == ("neutral" in row[TEXT]) for row in refined.collect())
+
+
 def test_output_is_ordered_and_replaced_even_by_nothing(spark, lexicons, tmp_path):
     options, header = RefineOptions(tag_topic=True), [*POST_COLUMNS, "subject_tag", "final_text"]
     refine_to_csv(posts_with(spark, TEXTS).repartition(3), str(tmp_path), options, lexicons)
@@ -66,7 +93,8 @@ def test_files_keep_their_columns_and_rejected_ones_are_reported(spark, lexicons
         ["The two", "2", "", "the two"],
         ["The three", "", "u", "the three"],
     ]
-    assert list(bag(spark.read.json(f"{export_in(output)}/_rejected/*.json"))) == [(f"file:{source}/b.csv", "no_text_column")]
+    rejected = spark.read.json(f"{export_in(output)}/_rejected/*.json")
+    assert list(bag(rejected)) == [(f"file:{source}/b.csv", "no_text_column")]
 
 
 def test_the_command_line_collects_and_then_refines_with_builtin_lexicons(spark, tmp_path):

@@ -7,6 +7,8 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedsift.operators.lexicons import Lexicons
+from feedsift.plans.refine import RefineOptions
 from feedsift.sources.store import Store
 from feedsift.streaming.counts import CollectionMonitor, TopicMonitor
 from feedsift.streaming.files import read_arrivals, start_batches
@@ -60,6 +62,16 @@ def test_a_repeated_batch_is_appended_once(spark, lexicons, tmp_path, monkeypatc
     assert in_order(restarted.posts(), "seq") == [1, 2]
 
 
+@pytest.mark.parametrize(
+    "options",
+    [RefineOptions(steps=["fix_spelling"]), RefineOptions(steps=["lemmatize"]), RefineOptions(learn_languages=True)],
+    ids=["spelling", "lemmas", "languages"],
+)
+def test_a_stream_refuses_to_learn_from_its_first_batch(spark, tmp_path, options):
+    with pytest.raises(ValueError, match="cannot learn from its own batches"):
+        LiveRefiner(spark, str(tmp_path), Lexicons.builtin(spark), options)
+
+
 def test_counts_survive_a_stop_and_ignore_posts_collected_again(spark, tmp_path, monkeypatch):
     path, inbox = str(tmp_path / "job"), tmp_path / "inbox"
     run_until_stopped_after_storing(
@@ -97,9 +109,14 @@ def test_labels_follow_the_latest_call_through_late_rows_repeats_and_a_stop(spar
 
     first = streams([post(1, "a")], [call(7, 30, "Neutral")])
     run_until_stopped_after_storing(LiveStanceLabels(spark, str(tmp_path / "job")), first, monkeypatch)
+    tables_read, read = [], Store.read
+    monkeypatch.setattr(Store, "read", lambda *given, **more: tables_read.append(given[1].name) or read(*given, **more))
     assert after([post(2, "b")], [call(7, 30, "Neutral"), call(8, 10, "Pro-Iran")]) == [(1, 7), (2, 7)]
+    # The new post was labelled from the stream's state; only this test has read a stored table.
+    assert tables_read == ["labels"]
     # Neither the repeated call nor the late, older one made the job write the first post's label again.
-    assert spark.read.parquet(f"{tmp_path}/job/data/labels-*").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/job/tables/labels").count() == 2
+    assert LiveStanceLabels(spark, str(tmp_path / "job")).compact()
     assert after([], [call(9, 40, "Anti-Iran"), call(10, 50, "no idea")]) == [(1, 9), (2, 9)]
 
 
