@@ -124,7 +124,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
     A null text, one without a letter, and any text under a model without languages get `und` and 0.
     Ties, as for an unknown script, go to the first language in code-point order. Every row is
-    judged on its own, without a shuffle. Other columns pass through unless a result has their name.
+    judged on its own, repeated or not, without a shuffle, and no rows give no rows. A text takes some
+    tens of bytes of memory per byte. Other columns pass through unless a result has their name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "lang_pred string, score double"

@@ -198,7 +198,8 @@ def judge_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
     those that the next word repeats. Capitals, digits and punctuation are ASCII.
 
     A null or empty text has all counts 0 and fails the rules. Every row is judged on its own,
-    without a shuffle. Other columns pass through unless a result has their name.
+    repeated or not, without a shuffle, and no rows give no rows. A text takes some tens of bytes of
+    memory per byte. Other columns pass through unless a result has their name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

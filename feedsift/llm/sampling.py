@@ -17,7 +17,10 @@ _LEAST_LOT = 2.0**-64
 
 @dataclass(frozen=True)
 class SampleLimit:
-    """At most `max_rows` texts, and no further text once they hold `max_bytes`."""
+    """At most `max_rows` texts, and no further text of a label once it holds its equal share of `max_bytes`.
+
+    A text that alone exceeds the share comes last in its label, so it costs no other text its place.
+    """
 
     max_rows: int
     max_bytes: int
@@ -48,8 +51,10 @@ def _drawn(pairs: DataFrame, limit: SampleLimit) -> DataFrame:
     in_turns = counted.withColumn("turn", uniform(F.col("key")) * F.col("count"))
     early = in_turns.where(among_lowest(in_turns, F.col("turn"), limit.max_rows))
     first = early.orderBy("turn", "key").limit(limit.max_rows)
-    bytes_before = F.sum("size").over(Window.orderBy("turn", "key")) - F.col("size")
-    chosen = first.withColumn("fits", bytes_before < limit.max_bytes).where("fits")
+    ranked = first.withColumn("label_no", F.dense_rank().over(Window.orderBy("label")))
+    shared = ranked.withColumn("share", limit.max_bytes / F.max("label_no").over(Window.partitionBy()))
+    in_label = Window.partitionBy("label").orderBy(F.col("size") > F.col("share"), "turn", "key")
+    chosen = shared.withColumn("fits", F.sum("size").over(in_label) - F.col("size") < F.col("share")).where("fits")
     weight = F.col("count") / F.count("*").over(Window.partitionBy("label"))
     return chosen.select(*pairs.drop("size").columns, weight.alias("weight"))
 

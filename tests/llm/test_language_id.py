@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+import re
+from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -41,6 +44,35 @@ def test_known_words_come_first_and_unseen_ones_back_off(spark):
     assert scores[2][0] > 0 == scores[2][1] and scores[3] == [0, 0]
 
 
+def _features(word, level):
+    padded = f" {word} " if level > 1 else word
+    return [padded[at : at + level] for at in range(len(padded) - level + 1)] if level else [word]
+
+
+def _backoff_scores(word, counts):
+    """Per language, the mean log frequency of the word's known features on the first level that has any."""
+    for level in (0, 4, 3, 2, 1):
+        unseen = 0.1 / max(own.total() for own in counts[level])
+        if known := [part for part in _features(word, level) if any(part in own for own in counts[level])]:
+            return [np.log([own[part] / own.total() or unseen for part in known]).mean() for own in counts[level]]
+    return [0] * len(counts[0])
+
+
+def test_predictions_equal_backoff_over_plain_counters(spark):
+    training = {lang: prose(1, 60, parts) for lang, parts in SYLLABLES.items()}
+    counts = [
+        [Counter(part for word in text.split() for part in _features(word, level)) for text in training.values()]
+        for level in range(5)
+    ]
+    texts = [prose(seed, 1 + seed % 4, f"{' '.join(SYLLABLES.values())} q Ж 7").title() + " k" for seed in range(150)]
+    predicted = identify_language(documents(spark, numbered(texts)), _model(spark, training.items())).collect()
+    for row in predicted:
+        words = re.findall(r"[^\W\d]+", row.text.lower())
+        totals = np.sum([_backoff_scores(word, counts) for word in words], axis=0)
+        assert totals[list(training).index(row.lang_pred)] == pytest.approx(totals.max())
+        assert row.score == pytest.approx(1 / np.exp((totals - totals.max()) / len(words) ** 0.5).sum(), abs=1e-5)
+
+
 def test_odd_rows(spark, model):
     rows = [*ODD_ROWS, *numbered(["12 + 3 🙂", "東京"])]
     predicted = identify_language(with_clashing_columns(documents(spark, rows)), model)

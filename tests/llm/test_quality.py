@@ -44,6 +44,26 @@ def test_far_points_are_isolated_first_even_along_a_constant_feature():
     assert IsolationForest.grow(usual[:1], 3, 256).path_lengths(probes).tolist() == [1] * 4
 
 
+def _expected_splits(forest, tree, node, members, point):
+    """By recursion, from the points that reach a node and its cut alone."""
+    box, widened = (np.ptp(group, axis=0).sum() for group in (members, np.vstack([members, point])))
+    stays, feature, cut = box / widened if widened else 1, forest.features[tree, node], forest.cuts[tree, node]
+    if feature < 0:
+        size = len(members)
+        return 1 - stays + stays * (2 * (np.log(size) + np.euler_gamma - size / (size + 1)) if size > 1 else 1)
+    is_above = point[feature] > cut
+    same_side = members[(members[:, feature] > cut) == is_above]
+    return 1 + stays * _expected_splits(forest, tree, 2 * node + is_above, same_side, point)
+
+
+def test_path_lengths_equal_a_recursive_walk():
+    chance = np.random.default_rng(1)
+    usual = chance.normal(size=(64, 3)).round(1)
+    forest, probes = IsolationForest.grow(usual, 7, 64), np.vstack([usual[:10], 3 * chance.normal(size=(30, 3))])
+    walked = [np.mean([_expected_splits(forest, tree, 1, usual, probe) for tree in range(7)]) for probe in probes]
+    assert forest.path_lengths(probes) == pytest.approx(walked)
+
+
 def test_held_out_junk_goes_and_clean_texts_stay(spark, model):
     judged = judge_quality(documents(spark, numbered(_texts(1000, 200))), model)
     assert in_order(judged, "kept", "doc_id") == [number % 4 > 0 for number in range(200)]

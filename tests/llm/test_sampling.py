@@ -46,3 +46,10 @@ def test_labels_of_any_number_meet_the_texts_without_a_shuffle_join(spark, any_s
 def test_no_text_is_added_once_the_sample_holds_its_bytes(spark):
     rows = spark.range(100).select(F.lit(0).alias("label"), F.lpad(F.col("id").cast("string"), 10, "x").alias("text"))
     assert balanced_sample(rows, SampleLimit(max_rows=50, max_bytes=35)).count() == 4
+
+
+def test_a_text_beyond_the_limit_costs_no_other_text_its_place(spark):
+    usual = [(label, f"{label} {number}") for label in ("de", "en", "fr") for number in range(50)]
+    rows = table(spark, "label string, text string", [*usual, ("xx", "x" * 9000), ("de", "y" * 9000)])
+    sample = balanced_sample(rows, SampleLimit(max_rows=500, max_bytes=2000))
+    assert set(bag(sample.select("label", "text"))) >= {*usual, ("xx", "x" * 9000)}

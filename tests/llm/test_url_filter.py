@@ -63,10 +63,12 @@ def test_the_longest_fitting_rule_decides(spark, any_size):
 
 
 def test_only_endorsing_anchors_to_other_hosts_are_links(spark):
-    html = """<A title="a > b" HREF = 'HTTP://One.example/p'> <a href=//two.example?x> <area href="https://three.example">
-        <a href="/local//path"> <a href="https://own.example/"> <a href="mailto://mail.example"> <abbr href="//no.example">
-        <!-- <a href="//comment.example"> --> <script>w('<a href="//script.example">')</script> <img src="//img.example">
-        <a rel="noopener nofollow" href="//paid.example"> <a data-href="//data.example"> <a href="//two.example/again">"""
+    html = """
+        <A title="a > b" HREF = 'HTTP://One.example/p'> <a href=//two.example?x> <area href="https://three.example">
+        <a href="/local//path"> <a href="https://own.example/"> <a href="mailto://mail.example">
+        <!-- <a href="//comment.example"> --> <script>w('<a href="//script.example">')</script>
+        <abbr href="//no.example"> <img src="//img.example"> <a rel="noopener nofollow" href="//paid.example">
+        <a data-href="//data.example"> <a href="//two.example/again">"""
     hostile = "<a " * 50_000 + '<a x="' * 50_000 + '<a href="//last.example">' + "<!--" * 50_000
     links = host_links(table(spark, "host string, html string", [("own.example", html), ("own.example", hostile)]))
     assert bag(links) == {("own.example", f"{name}.example"): 1 for name in ("one", "two", "three", "last")}
@@ -89,8 +91,8 @@ def test_scores_equal_matrix_iteration_in_a_graph_with_hubs(spark, any_size):
 def test_a_link_farm_is_blocked_and_its_victims_are_not_despite_lost_shuffle_output(spark):
     farm = [site(f"farm{number}.io", "bad.net", "victim.io") for number in range(8)]
     feeders = [site("feeder.io", "farm0.io"), site("tout.io", "best-casino.io")]
-    good = [site("good.org", "news.io", path="/fr/"), site("news.io", "bad.net"), site("victim.io"), site("alphabets.io")]
-    pages = pages_of(spark, [site("bad.net", "victim.io"), *farm, *feeders, *good])
+    good = [site("good.org", "news.io", path="/fr/"), site("news.io", "bad.net"), site("victim.io")]
+    pages = pages_of(spark, [site("bad.net", "victim.io"), *farm, *feeders, *good, site("alphabets.io")])
     with losing_shuffle_output(spark):
         judged = judge_urls(pages, table(spark, RULES, queries.URL_RULES))
         blocked = {row.host for row in judged.pages.where("verdict = 'block'").collect()}
