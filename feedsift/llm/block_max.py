@@ -1,14 +1,25 @@
-"""Exact top-k dot products from an inverted index with block maxima (Ding and Suel, 2011)."""
+"""Exact top-k dot products from an inverted index with block maxima (Ding and Suel, 2011).
+
+The lists of rare terms are short and are read whole. Those of the commonest terms hold most of the
+work, and are cut into blocks of rows, each with its top weight. A block's ceiling for a query is what
+its rows have from rare terms plus what those top weights could add. Only blocks whose ceiling reaches
+the k-th best product so far are read, for many queries at once.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from feedsift.llm.arrays import bounds_of_sorted, ranges, rows_of
+from feedsift.llm.arrays import bounds_of
+
+_FIRST_BLOCKS = 4
+_QUERIES_PER_STEP = 256
 
-_FIRST_BLOCKS = 8
+# Single precision picks the contenders, with this much slack. Double precision ranks them.
+_SLACK = 1 - 2**-12
 
 
 @dataclass(frozen=True)
@@ -26,52 +37,86 @@ class SparseRows:
         entries = slice(self.bounds[row], self.bounds[row + 1])
         return self.terms[entries], self.weights[entries]
 
+    def dot(self, row: int, terms: np.ndarray, weights: np.ndarray) -> float:
+        """The product of a row that is not empty with another vector, in double precision."""
+        own_terms, own_weights = self[row]
+        places = own_terms.searchsorted(terms)
+        is_shared = own_terms.take(places, mode="clip") == terms
+        return np.multiply(own_weights[places[is_shared]], weights[is_shared], dtype=float).sum()
+
+    def end_to_end(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The terms, the weights and the lengths of some rows."""
+        starts, ends = self.bounds[rows], self.bounds[rows + 1]
+        spans = [slice(0, 0), *map(slice, starts.tolist(), ends.tolist())]
+        terms = np.concatenate([self.terms[span] for span in spans], dtype=np.intp)
+        return terms, np.concatenate([self.weights[span] for span in spans]), ends - starts
+
+
+def _kth_highest(values: np.ndarray, k: int) -> np.ndarray:
+    """Along the last axis; 0 where there are fewer."""
+    return np.partition(values, -k)[..., -k] if values.shape[-1] >= k else np.zeros(values.shape[:-1])
+
 
 class BlockMaxIndex:
-    """The rows are cut into blocks. A cell is one term's postings in one block, and knows its top weight."""
-
-    def __init__(self, vectors: SparseRows, n_terms: int, block_rows: int = 32) -> None:
-        rows = rows_of(vectors.bounds)
-        # Rows with the same heaviest term share blocks, which keeps the ceilings of other blocks low.
-        heaviest = np.lexsort((vectors.weights, rows))[np.unique(vectors.bounds)[1:] - 1]
-        block_of = np.zeros(len(vectors), np.int64)
-        in_order = heaviest[np.lexsort((vectors.weights[heaviest], vectors.terms[heaviest]))]
-        block_of[rows[in_order]] = np.arange(len(in_order)) // block_rows
-        n_blocks = len(in_order) // block_rows + 1
-
-        cells = vectors.terms * n_blocks + block_of[rows]
-        postings = np.argsort(cells)
-        self._rows, self._weights = rows[postings], vectors.weights[postings]
-        cells, firsts = np.unique(cells[postings], return_index=True)
-        self._cell_bounds = np.append(firsts, len(postings))
-        self._cell_maxima = np.maximum.reduceat(self._weights, firsts)
-        self._cell_blocks = cells % n_blocks
-        self._term_bounds = bounds_of_sorted(cells // n_blocks, n_terms)
-
-    def _products(self, cells: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        owners, postings = ranges(self._cell_bounds[cells], self._cell_bounds[cells + 1])
-        products = np.bincount(self._rows[postings], factors[owners] * self._weights[postings])
-        rows = np.flatnonzero(products > 0)
-        return rows, products[rows]
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Up to `k` rows that share a term with the query, and their products: highest first, ties to the lower row.
-
-        Blocks are scored from the highest ceiling down, ever more at a time. Those whose ceiling is
-        below the k-th product so far are never read.
-        """
-        owners, cells = ranges(self._term_bounds[terms], self._term_bounds[terms + 1])
-        blocks, factors = self._cell_blocks[cells], weights[owners]
-        ceilings = np.bincount(blocks, factors * self._cell_maxima[cells])
-        queue, step = np.argsort(-ceilings)[: np.count_nonzero(ceilings)], _FIRST_BLOCKS
-        best_rows, best, floor = np.zeros(0, np.int64), np.zeros(0), 0.0
-        while len(queue):
-            is_due = np.zeros(len(ceilings), bool)
-            is_due[queue[:step]] = True
-            rows, products = self._products(cells[is_due[blocks]], factors[is_due[blocks]])
-            rows, products = np.append(best_rows, rows[products >= floor]), np.append(best, products[products >= floor])
-            top = np.lexsort((rows, -products))[:k]
-            best_rows, best = rows[top], products[top]
-            floor = best[-1] if len(best) == k else 0.0
-            queue, step = queue[step:][ceilings[queue[step:]] >= floor], 4 * step
-        return best_rows, best
+    """An index of every term of every vector. The lists of the `n_common` commonest terms are kept in blocks."""
+
+    def __init__(self, vectors: SparseRows, n_terms: int, block_rows: int = 256, n_common: int = 1024) -> None:
+        self._vectors, n_postings = vectors, np.bincount(vectors.terms, minlength=n_terms)
+        common = np.argsort(-n_postings, kind="stable")[:n_common]
+        self._columns = np.full(n_terms, -1, np.int32)
+        self._columns[common] = np.arange(len(common))
+
+        def kind(row: int) -> tuple[int, float]:
+            terms, weights = vectors[row]
+            return (terms[np.argmax(weights * n_postings[terms])], weights.max()) if len(terms) else (-1, 0)
+
+        # Rows that are alike share blocks, which keeps the ceilings of the other blocks low.
+        self._rows = np.array(sorted(range(len(vectors)), key=kind), np.int64)
+        self._blocks = np.zeros((len(vectors) // block_rows + 1, len(common), block_rows), np.float32)
+        for place, row in enumerate(self._rows):
+            self._blocks[place // block_rows, :, place % block_rows] = self._common_part(*vectors[row])
+        self._maxima = self._blocks.max(axis=2).T
+
+        is_rare = (self._columns < 0)[vectors.terms]
+        by_term = np.argsort(vectors.terms[is_rare])
+        places = np.repeat(np.argsort(self._rows).astype(np.int32), np.diff(vectors.bounds))[is_rare][by_term]
+        self._rare = SparseRows(places, vectors.weights[is_rare][by_term], bounds_of(n_postings * (self._columns < 0)))
+
+    def _common_part(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        dense = np.zeros(self._blocks.shape[1] + 1, np.float32)
+        dense[self._columns[terms]] = weights
+        return dense[:-1]
+
+    def _read_blocks(self, products: np.ndarray, common: np.ndarray, is_due: np.ndarray) -> None:
+        for block in np.flatnonzero(is_due.any(axis=0)):
+            queries = np.flatnonzero(is_due[:, block])
+            products[queries, block] += common[queries] @ self._blocks[block]
+
+    def _products(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> np.ndarray:
+        """By query, block and row: the product, or only a part of it where that cannot be among the best `k`."""
+        products = np.zeros((len(queries), len(self._blocks), self._blocks.shape[2]), np.float32)
+        for own, (terms, weights) in zip(products, queries):
+            places, postings, lengths = self._rare.end_to_end(terms[is_rare := self._columns[terms] < 0])
+            np.add.at(own.ravel(), places, postings * np.repeat(weights[is_rare], lengths))
+        common = np.array([self._common_part(*query) for query in queries])
+        ceilings = products.max(axis=2) + common @ self._maxima
+        is_first = ceilings >= _kth_highest(ceilings, _FIRST_BLOCKS)[:, None]
+        self._read_blocks(products, common, is_first)
+        floors = np.array([_kth_highest(own[first].ravel(), k) for own, first in zip(products, is_first)])
+        floors = np.maximum(floors, _kth_highest(products.max(axis=2), k))
+        self._read_blocks(products, common, ~is_first & (ceilings >= _SLACK * floors[:, None]))
+        return products
+
+    def _ranked(self, terms: np.ndarray, weights: np.ndarray, products: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        places = np.flatnonzero(products > np.float32(_SLACK * _kth_highest(products.max(axis=1), k)))
+        rough = products.ravel()[places]
+        rows = self._rows[places[rough > _SLACK * _kth_highest(rough, k)]]
+        exact = np.array([self._vectors.dot(row, terms, weights) for row in rows.tolist()])
+        best = np.lexsort((rows, -exact))[:k]
+        return rows[best], exact[best]
+
+    def nearest(self, queries: SparseRows, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per query, up to `k` rows that share a term with it, and their products: highest first, then lowest row."""
+        for start in range(0, len(queries), _QUERIES_PER_STEP):
+            some = [queries[row] for row in range(start, min(start + _QUERIES_PER_STEP, len(queries)))]
+            yield from (self._ranked(*query, products, k) for query, products in zip(some, self._products(some, k)))

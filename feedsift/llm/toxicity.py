@@ -1,27 +1,28 @@
 """Toxicity scores from the votes of the nearest labelled examples, which are also the evidence.
 
-Texts are compared by the exact cosine of their TF-IDF vectors. The terms are words and word stems
-that the examples tie to toxicity, and one more term for all other words together. If each of those
-were a term of its own, a few insults would weigh nothing beside the subject and the language, and
-the nearest examples would only share those.
+Texts are compared by the exact cosine of their TF-IDF vectors, over every word and word stem of the
+examples. Terms that the examples tie to toxicity weigh more. Otherwise a few insults would count for
+nothing beside the subject and the language, and the nearest examples would only share those.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsift.functions.columns import named
 from feedsift.llm.arrays import (
     KeyTable,
+    bounds_of,
     bounds_of_sorted,
     from_lists,
-    row_counts,
     row_sums,
     rows_of,
     to_lists,
@@ -42,14 +43,15 @@ _CALIBRATION_STEPS = 50
 class ToxicityOptions:
     """`limit` bounds the examples, and with them the vocabulary and the broadcast index.
 
-    A term is used if it is at least `min_lift` times as common among toxic examples as among the
-    others, with a G statistic of `min_evidence` or more. With both at 0 every term is used.
+    A term's weight is multiplied by `emphasis` if it is at least `min_lift` times as common among toxic
+    examples as among the others, with a G statistic of `min_evidence` or more. At 1 it is plain TF-IDF.
     """
 
     limit: SampleLimit = SampleLimit(max_rows=20_000, max_bytes=64 * 2**20)
     n_neighbours: int = 15
     min_lift: float = 15.0
     min_evidence: float = 15.0
+    emphasis: float = 8.0
 
 
 def _terms(words: Slices) -> tuple[np.ndarray, np.ndarray]:
@@ -60,17 +62,16 @@ def _terms(words: Slices) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _term_counts(keys: np.ndarray, bounds: np.ndarray, vocabulary: KeyTable) -> SparseRows:
-    """The keys that the vocabulary lacks count as one last term. A text with only those has no terms."""
-    terms, rows, width = vocabulary.find(keys), rows_of(bounds), vocabulary.size + 1
-    is_used = (row_counts(terms >= 0, bounds) > 0)[rows]
-    cells, counts = np.unique_counts(rows[is_used] * width + terms[is_used] % width)
-    return SparseRows(cells % width, counts, bounds_of_sorted(cells // width, len(bounds) - 1))
+    """A term that no example has can bring no text closer to one, and is no dimension of the vectors."""
+    terms = vocabulary.find(keys)
+    cells, counts = np.unique_counts((rows_of(bounds) << 32 | terms)[terms >= 0])
+    return SparseRows(cells.astype(np.int32), counts, bounds_of_sorted(cells >> 32, len(bounds) - 1))
 
 
-def _unit_vectors(counts: SparseRows, idf: np.ndarray) -> SparseRows:
-    weights = (1 + np.log(counts.weights)) * idf[counts.terms]
+def _unit_vectors(counts: SparseRows, term_weights: np.ndarray) -> SparseRows:
+    weights = (1 + np.log(counts.weights)) * term_weights[counts.terms]
     norms = np.sqrt(row_sums(weights**2, counts.bounds, float))
-    return replace(counts, weights=weights / norms[rows_of(counts.bounds)])
+    return SparseRows(counts.terms, (weights / norms[rows_of(counts.bounds)]).astype(np.float32), counts.bounds)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -78,29 +79,30 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """The indexed examples. A share of toxic votes becomes the score `logistic(slope * share + intercept)`."""
+class Examples:
+    """The labelled texts as vectors. Each worker indexes them when it first needs to."""
 
     vocabulary: KeyTable
-    idf: np.ndarray
-    index: BlockMaxIndex
-    example_ids: pa.Array
+    term_weights: np.ndarray
+    vectors: SparseRows
+    ids: pa.Array
     is_toxic: np.ndarray
     weights: np.ndarray
     n_neighbours: int
-    slope: float = 0.0
-    intercept: float = -np.inf
 
-    def vectors(self, texts: pa.Array) -> SparseRows:
-        return _unit_vectors(_term_counts(*_terms(letter_words(texts)), self.vocabulary), self.idf)
+    @cached_property
+    def _index(self) -> BlockMaxIndex:
+        return BlockMaxIndex(self.vectors, self.vocabulary.size)
+
+    def vectors_of(self, texts: pa.Array) -> SparseRows:
+        return _unit_vectors(_term_counts(*_terms(letter_words(texts)), self.vocabulary), self.term_weights)
 
-    def neighbours(self, vectors: SparseRows, are_examples: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples of each vector and their cosines, padded with 0. No example is its own neighbour."""
-        shape = (len(vectors), self.n_neighbours)
+    def neighbours(self, queries: SparseRows, own_rows: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples of each query and their cosines, padded with 0, without those in `own_rows`."""
+        shape = (len(queries), self.n_neighbours)
         examples, cosines = np.zeros(shape, np.int64), np.zeros(shape)
-        for row in np.flatnonzero(np.diff(vectors.bounds)):
-            found, products = self.index.nearest(*vectors[row], self.n_neighbours + are_examples)
-            others = np.flatnonzero(found != (row if are_examples else -1))[: self.n_neighbours]
+        for row, (found, products) in enumerate(self._index.nearest(queries, shape[1] + (own_rows is not None))):
+            others = np.flatnonzero(found != (-1 if own_rows is None else own_rows[row]))[: self.n_neighbours]
             examples[row, : len(others)], cosines[row, : len(others)] = found[others], products[others]
         return examples, cosines
 
@@ -112,16 +114,23 @@ class ToxicityModel:
         toxic, total = (np.bincount(rows, cast, len(cosines)) for cast in (votes * self.is_toxic[voters], votes))
         return np.divide(toxic, total, out=np.zeros(len(total)), where=total > 0)
 
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The broadcast examples. A share of toxic votes becomes the score `logistic(slope * share + intercept)`."""
+
+    examples: Broadcast[Examples]
+    slope: float = 0.0
+    intercept: float = -np.inf
+
     def predict(self, texts: pa.Array, n_evidence: int) -> Columns:
-        examples, cosines = self.neighbours(self.vectors(texts))
+        known = self.examples.value
+        nearest, cosines = known.neighbours(known.vectors_of(texts))
         shown = np.nonzero(cosines[:, :n_evidence])
-        evidence = to_structs(
-            example_id=self.example_ids.take(examples[shown]),
-            toxic=self.is_toxic[examples[shown]],
-            cosine=cosines[shown],
-        )
+        ids, labels = known.ids.take(nearest[shown]), known.is_toxic[nearest[shown]]
+        evidence = to_structs(example_id=ids, toxic=labels, cosine=cosines[shown])
         return {
-            "score": _logistic(self.slope * self.toxic_shares(examples, cosines) + self.intercept),
+            "score": _logistic(self.slope * known.toxic_shares(nearest, cosines) + self.intercept),
             "evidence": to_lists(evidence, bounds_of_sorted(shown[0], len(texts))),
         }
 
@@ -157,56 +166,74 @@ def _g_statistic(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Co
     return F.greatest(2 * (cells - spread_of(uses, n_all - uses, F.lit(n_toxic), F.lit(n_clean))), F.lit(0))
 
 
-def _vocabulary(examples: DataFrame, options: ToxicityOptions) -> KeyTable:
+def _vocabulary(examples: DataFrame, options: ToxicityOptions) -> tuple[KeyTable, np.ndarray]:
+    """Every term of the examples, and its emphasis."""
     tallies = F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean")
     n_toxic, n_clean = examples.agg(*tallies).first()
     uses = examples.select("label", F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").agg(*tallies)
     toxic, clean = F.col("toxic"), F.col("clean")
     is_lifted = toxic * n_clean >= options.min_lift * clean * n_toxic
-    telling = uses.where(is_lifted & (_g_statistic(toxic, clean, n_toxic, n_clean) >= options.min_evidence))
-    return KeyTable.of(np.sort(telling.select("term").toArrow()["term"].to_numpy()).view(np.uint64))
+    is_telling = is_lifted & (_g_statistic(toxic, clean, n_toxic, n_clean) >= options.min_evidence)
+    terms = uses.select("term", is_telling.alias("is_telling")).toArrow().sort_by("term")
+    emphasis = np.where(terms["is_telling"].to_numpy(), options.emphasis, 1)
+    return KeyTable.of(terms["term"].to_numpy().view(np.uint64)), emphasis
 
 
 def _inverse_frequencies(texts: DataFrame, vocabulary: KeyTable) -> np.ndarray:
-    """Counted over all texts; each task adds up its own. The term for all other words counts as in every text."""
+    """Counted over all texts; each task adds up its own. A last counter is that of the texts themselves."""
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         n_texts = np.zeros(shared.value.size + 1, np.int64)
         for piece in in_pieces(batches):
-            terms = _term_counts(*_terms(letter_words(piece["text"])), shared.value).terms
-            np.add.at(n_texts, terms[terms < shared.value.size], 1)
+            np.add.at(n_texts, _term_counts(*_terms(letter_words(piece["text"])), shared.value).terms, 1)
             n_texts[-1] += len(piece)
         yield {"term": np.flatnonzero(n_texts), "n_texts": n_texts[n_texts > 0]}
 
-    totals = map_partitions(texts, count, "term bigint, n_texts bigint").groupBy("term").sum("n_texts").toArrow()
+    totals = map_partitions(texts, count, "term int, n_texts bigint").groupBy("term").sum("n_texts").toArrow()
     n_texts = np.zeros(vocabulary.size + 1)
     n_texts[totals[0].to_numpy()] = totals[1].to_numpy()
-    return 1 + np.log((1 + n_texts[-1]) / (1 + n_texts))
+    return 1 + np.log((1 + n_texts[-1]) / (1 + n_texts[:-1]))
 
 
-def _collect_counts(examples: DataFrame, vocabulary: KeyTable) -> tuple[pa.Table, SparseRows]:
-    shared = examples.sparkSession.sparkContext.broadcast(vocabulary)
+def _collected(examples: DataFrame, vocabulary: KeyTable, term_weights: np.ndarray, n_neighbours: int) -> Examples:
+    shared = examples.sparkSession.sparkContext.broadcast((vocabulary, term_weights))
 
     def measure(terms: pa.Array) -> Columns:
-        keys, bounds = from_lists(terms)
-        counts = _term_counts(keys.to_numpy().view(np.uint64), bounds, shared.value)
-        return {"terms": to_lists(counts.terms, counts.bounds), "counts": to_lists(counts.weights, counts.bounds)}
+        (keys, bounds), (numbers, weights) = from_lists(terms), shared.value
+        vectors = _unit_vectors(_term_counts(keys.to_numpy().view(np.uint64), bounds, numbers), weights)
+        return {"terms": to_lists(vectors.terms, vectors.bounds), "values": to_lists(vectors.weights, vectors.bounds)}
+
+    measured = with_measures(examples, [F.col("terms")], measure, "terms array<int>, values array<float>")
+    table = measured.withColumn("doc_id", F.col("doc_id").cast("string")).toArrow().sort_by("key")
+    (terms, bounds), (values, _) = from_lists(table["terms"]), from_lists(table["values"])
+    labels = table["doc_id"].combine_chunks(), table["label"].to_numpy(), table["weight"].to_numpy()
+    vectors = SparseRows(terms.to_numpy(), values.to_numpy(), bounds)
+    return Examples(vocabulary, term_weights, vectors, *labels, n_neighbours)
+
+
+def _shares_from_others(spark: SparkSession, shared: Broadcast[Examples], n_examples: int) -> np.ndarray:
+    """The share of toxic votes that each example gets from the others."""
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            known, rows = shared.value, batch["id"].to_numpy()
+            terms, weights, lengths = known.vectors.end_to_end(rows)
+            neighbours = known.neighbours(SparseRows(terms, weights, bounds_of(lengths)), rows)
+            yield {"id": rows, "share": known.toxic_shares(*neighbours)}
 
-    counted = with_measures(examples, [F.col("terms")], measure, "terms array<bigint>, counts array<bigint>")
-    table = counted.toArrow().sort_by("key")
-    (terms, bounds), (counts, _) = from_lists(table["terms"]), from_lists(table["counts"])
-    return table, SparseRows(terms.to_numpy(), counts.to_numpy(), bounds)
+    shares = map_partitions(spark.range(n_examples), vote, "id bigint, share double")
+    return shares.toArrow().sort_by("id")["share"].to_numpy()
 
 
-def _calibrated(model: ToxicityModel, vectors: SparseRows) -> ToxicityModel:
+def _calibrated(spark: SparkSession, examples: Examples) -> ToxicityModel:
     """Platt scaling, on the votes that each example gets from the others."""
-    n_toxic, n_clean = model.is_toxic.sum(), (~model.is_toxic).sum()
+    shared, n_toxic, n_clean = spark.sparkContext.broadcast(examples), examples.is_toxic.sum(), sum(~examples.is_toxic)
     if not n_toxic:
-        return model
-    shares = model.toxic_shares(*model.neighbours(vectors, are_examples=True))
-    inputs, weights = np.column_stack([shares, np.ones(len(shares))]), model.weights / model.weights.mean()
-    targets = np.where(model.is_toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
+        return ToxicityModel(shared)
+    shares = _shares_from_others(spark, shared, len(examples.vectors))
+    inputs, weights = np.column_stack([shares, np.ones(len(shares))]), examples.weights / examples.weights.mean()
+    targets = np.where(examples.is_toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
     line = np.zeros(2)
     for _ in range(_CALIBRATION_STEPS):
         scores = _logistic(inputs @ line)
@@ -215,7 +242,7 @@ def _calibrated(model: ToxicityModel, vectors: SparseRows) -> ToxicityModel:
     if line[0] < 0:
         rate = np.average(targets, weights=weights)
         line = np.array([0, np.log(rate / (1 - rate))])
-    return replace(model, slope=line[0], intercept=line[1])
+    return ToxicityModel(shared, *line)
 
 
 def fit_toxicity_model(
@@ -233,30 +260,19 @@ def fit_toxicity_model(
     verdicts = labels.groupBy(named(doc_id).alias("doc_id")).agg((F.max("toxic").cast("int") == 1).alias("label"))
     texts = docs.select(named(doc_id).alias("doc_id"), text_of(text).alias("text"))
     examples = _distinct_examples(balanced_sample(texts, options.limit, verdicts))
-    vocabulary = _vocabulary(examples, options)
-    idf = _inverse_frequencies(texts.select("text"), vocabulary)
-    table, counts = _collect_counts(examples.withColumn("doc_id", F.col("doc_id").cast("string")), vocabulary)
-    vectors = _unit_vectors(counts, idf)
-    model = ToxicityModel(
-        vocabulary,
-        idf,
-        BlockMaxIndex(vectors, len(idf)),
-        table["doc_id"].combine_chunks(),
-        table["label"].to_numpy(),
-        table["weight"].to_numpy(),
-        options.n_neighbours,
-    )
-    return _calibrated(model, vectors)
+    vocabulary, emphasis = _vocabulary(examples, options)
+    term_weights = emphasis * _inverse_frequencies(texts.select("text"), vocabulary)
+    return _calibrated(docs.sparkSession, _collected(examples, vocabulary, term_weights, options.n_neighbours))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, n_evidence: int = 3, text: str = "text") -> DataFrame:
     """Add each whole text's `score`, the estimated probability that it is toxic, and its `evidence`.
 
     The evidence is the nearest examples, each with its id as a string, its label and the cosine.
-    Ties go by a hash of the examples' texts. A text without any of the model's terms, such as a
+    Ties go by a hash of the examples' texts. A text that shares no term with any example, such as a
     null or empty one, has no evidence and the model's lowest score. Every row is scored on its own,
-    without a shuffle. Other columns pass through unless a result has their name.
+    repeated or not, without a shuffle, and no rows give no rows. A text takes some tens of bytes of
+    memory per byte. Other columns pass through unless a result has their name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = "score double, evidence array<struct<example_id: string, toxic: boolean, cosine: double>>"
-    return with_measures(docs, [text_of(text)], lambda texts: shared.value.predict(texts, n_evidence), schema)
+    return with_measures(docs, [text_of(text)], lambda texts: model.predict(texts, n_evidence), schema)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -42,20 +44,46 @@ def test_the_index_finds_exactly_the_top_products_ties_included(k):
     chance = np.random.default_rng(k)
     matrix = chance.integers(1, 5, (900, 40)) * (chance.random((900, 40)) < 0.08) / 4
     vectors = _sparse(matrix)
-    index = BlockMaxIndex(vectors, 40, block_rows=4)
-    for query in range(100):
-        products = matrix @ matrix[query]
+    results = BlockMaxIndex(vectors, 40, block_rows=4, n_common=25).nearest(vectors, k)
+    for products, (rows, found) in zip(matrix @ matrix.T, results, strict=True):
         expected = [row for row in np.argsort(-products, kind="stable")[:k] if products[row]]
-        rows, found = index.nearest(*vectors[query], k)
         assert rows.tolist() == expected and found.tolist() == products[expected].tolist()
 
 
 def test_blocks_below_the_best_products_are_not_read(monkeypatch):
-    index, read = BlockMaxIndex(_sparse(np.linspace(0.1, 1, 6400)[:, None]), 1), []
-    products = index._products
-    monkeypatch.setattr(index, "_products", lambda cells, factors: read.extend(cells) or products(cells, factors))
-    assert index.nearest(np.array([0]), np.array([1.0]), 3)[0].tolist() == [6399, 6398, 6397]
-    assert len(read) == 8
+    index, n_read = BlockMaxIndex(_sparse(np.linspace(0.1, 1, 6400)[:, None]), 1, block_rows=32), []
+    read_blocks = index._read_blocks
+    monkeypatch.setattr(index, "_read_blocks", lambda *given: n_read.append(given[-1].sum()) or read_blocks(*given))
+    ((rows, _),) = index.nearest(_sparse(np.ones((1, 1))), 3)
+    assert rows.tolist() == [6399, 6398, 6397] and sum(n_read) == 4
+
+
+def test_every_text_with_a_known_word_gets_the_votes_of_a_dense_search(spark, model):
+    def terms(text):
+        words = re.findall(r"[^\W\d]+", (text or "").lower())
+        return Counter([*words, *(word[:5] for word in words if len(word) > 5)])
+
+    corpus, examples = [*numbered(_texts(0, 400)), *ODD_ROWS], model.examples.value
+    labelled = [*corpus[:300], *{row for row in ODD_ROWS if row[0] in (901, 907)}]
+    assert sorted(examples.ids.to_pylist()) == sorted(str(row[0]) for row in labelled) and set(examples.weights) == {1}
+    vocabulary = sorted({term for row in labelled for term in terms(row[1])})
+    n_texts, insults = Counter(term for row in corpus for term in terms(row[1])), terms(" ".join(INSULTS))
+    rarity = 1 + np.log((1 + len(corpus)) / (1 + np.array([n_texts[term] for term in vocabulary])))
+    rarity *= [ToxicityOptions().emphasis if term in insults else 1 for term in vocabulary]
+
+    def unit_vectors(texts):
+        counts = np.array([[own[term] for term in vocabulary] for own in map(terms, texts)])
+        weights = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * rarity
+        return weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-9)
+
+    texts = _texts(1000, 60)
+    cosines = unit_vectors(texts) @ unit_vectors(row[1] for row in labelled).T
+    is_toxic = np.array([row[0] % 5 == 0 for row in labelled])
+    for row in score_toxicity(documents(spark, numbered(texts)), model).collect():
+        nearest = np.argsort(-cosines[row.doc_id])[: examples.n_neighbours]
+        share = np.average(is_toxic[nearest], weights=cosines[row.doc_id, nearest] ** 2)
+        assert [one.example_id for one in row.evidence] == [str(labelled[at][0]) for at in nearest[:3]]
+        assert row.score == pytest.approx(1 / (1 + np.exp(-model.slope * share - model.intercept)), abs=1e-5)
 
 
 def test_held_out_texts_are_told_apart_with_evidence(spark, model):
@@ -67,8 +95,8 @@ def test_held_out_texts_are_told_apart_with_evidence(spark, model):
 
 def test_cosines_are_those_of_tf_idf_over_all_documents(spark):
     docs = documents(spark, numbered(["aa aa bb", "bb cc", "aa cc", "cc", None]))
-    every_term = ToxicityOptions(min_lift=0, min_evidence=0)
-    model = fit_toxicity_model(docs, table(spark, "labels", [(0, 1, 1), (1, 1, 0)]), every_term)
+    plain = ToxicityOptions(emphasis=1)
+    model = fit_toxicity_model(docs, table(spark, "labels", [(0, 1, 1), (1, 1, 0)]), plain)
     idf = 1 + np.log(6 / (1 + np.array([2, 2, 3])))
     first, second, query = (v / np.linalg.norm(v) for v in idf * [[1 + np.log(2), 1, 0], [0, 1, 1], [1, 0, 1]])
     evidence = score_toxicity(docs, model).where("doc_id = 2").first().evidence
