@@ -6,28 +6,53 @@ import math
 import re
 import zlib
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 # Prefixes that public services give their keys.
 _KEY_PREFIXES = r"AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|sk-|npm_|hf_"
 
-# The kinds of candidates. Group 1 is the value, and where two overlap the earlier kind wins.
-_PATTERNS = {
-    "private_key": re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s++((?:[A-Za-z0-9+/=]{4,}+\r?\n?)++)"),
-    "url_password": re.compile(r"://[^\s/:@]{1,64}:([^\s/@]{3,}+)@"),
-    "assigned_value": re.compile(r"""[=:][ \t]{0,4}["']([^\s"']{6,}+)["']"""),
-    "long_token": re.compile(r"(?<![\w+/.-])(?=[\w+/.-]{16})((?:[\w+/-]++|\.(?=[\w-]))++={0,2})", re.ASCII),
-    "bare_value": re.compile(r"""[=:](?<=[\w \t].)[ \t]*+([^\s"'=:,;/]{6,}+)"""),
-}
+# A setting is a name, a sign and a value. Names and blanks may be of any length, and so may values from here on.
+_SHORTEST_VALUE = 4
+
+# The signs `=`, `:`, `=>` and `:=`, but no comparison. A blank is the sign of an option or an HTTP scheme.
+_SIGNS = (
+    r"[=:](?<![=!<>:].)(?:(?<==)>|(?<=:)=)?+(?![=:]|//)[ \t]*+",
+    r"-(?<!\S-)-?[A-Za-z][\w-]*+[ \t]++(?![-=:])",
+    r"B(?:earer|asic)[ \t]++",
+)
+_QUOTED = "[bru]?(?:" + "|".join(rf"{quote}((?:[^{quote}\\\n]++|\\.)++){quote}" for quote in "\"'`") + ")"
+# A bare value neither is the next setting nor runs into it, as in the query of a link.
+_BARE = r"""(?![A-Za-z_][\w.-]*+=[^\s=])((?:[^\s"'`,;?&]++|[?&](?![\w.-]++=))++)"""
+_AFTER_BARE_VALUE = ".)]}"
+
+# The kinds of candidates. The last group is the value, and where two overlap the earlier pattern wins.
+_PATTERNS = [
+    ("private_key", re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s++((?:[A-Za-z0-9+/=]{4,}+\r?\n?)++)")),
+    ("url_password", re.compile(r"://[^\s/:@]*+:([^\s/@]++)@")),
+    *(("assigned_value", re.compile(sign + _QUOTED)) for sign in _SIGNS),
+    ("assigned_value", re.compile(r">[ \t]*+([^<>\n]++)</")),
+    *(("bare_value", re.compile(sign + _BARE)) for sign in _SIGNS),
+    ("long_token", re.compile(r"(?<![\w+/.-])(?=[\w+/.-]{16})((?:[\w+/-]++|\.(?=[\w-]))++={0,2})", re.ASCII)),
+]
 _KNOWN_PREFIX = re.compile(_KEY_PREFIXES)
 _PLAIN_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_ASSIGNMENT = re.compile(r"""[=:]\s*["']?\Z""")
+_ASSIGNMENT = re.compile(r"""(?:[=:>]|-\w++ )\s*+[bru]?["'`]?\Z""")
+_BLANKS = re.compile(r"[ \t]++")
+
+# Values that are plainly something else: a call, a subscript or a member; a date; a variable or a template.
+_SHAPES = {
+    "code": re.compile(r"[A-Za-z_]\w*+(?:\.[A-Za-z_]\w*+\Z|(?:\.[A-Za-z_]\w*+)*+[(\[])"),
+    "date": re.compile(r"\d{4}-\d\d-\d\d"),
+    "template": re.compile(r"[<{%]|\$[{(A-Z_]{2}"),
+}
 
-# Words that usually announce a secret, or a harmless identifier; and parts of telling paths.
-_SECRET_WORDS = frozenset("auth authorization bearer credential key passwd password private pwd secret token".split())
+# Words that usually announce a secret, stand in for one, or announce a harmless identifier; and parts of telling paths.
+_PASSWORD_WORDS = frozenset("pass passphrase passwd password pwd secret".split())
+_SECRET_WORDS = _PASSWORD_WORDS | frozenset("auth authorization bearer credential key private token".split())
+_PLACEHOLDER_WORDS = frozenset("changeme dummy example false here insert none null redacted todo true your".split())
 _HARMLESS_WORDS = frozenset("checksum commit digest etag example hash id integrity md public sha uuid version".split())
 _SAMPLE_PATHS = frozenset("doc docs example examples fixture fixtures mock readme sample samples test tests".split())
 _CONFIG_PATHS = frozenset("conf config credentials deploy env ini prod properties secrets settings yaml yml".split())
@@ -36,16 +61,39 @@ _CONTEXT_CHARS = 48
 _NEIGHBOURS = 3
 _WORD_BUCKETS = 16
 _PATH_BUCKETS = 8
-_DICTIONARY_LENGTHS = range(16, 3, -1)
+
+# Shorter dictionary words turn up in random values by chance.
+SHORTEST_WORD = 4
 
 FEATURE_NAMES = (
     *("length", "entropy", "digits", "capitals", "symbols", "hex_digits", "known_prefix"),
-    *("class_changes", "small_steps", "dictionary_coverage"),
+    *("class_changes", "small_steps", "dictionary_coverage", *_SHAPES, "placeholder_word"),
     *("sample_path", "config_path", *(f"path_{bucket}" for bucket in range(_PATH_BUCKETS))),
-    *("assigned", "secret_word", "harmless_word", *(f"neighbour_{bucket}" for bucket in range(_WORD_BUCKETS))),
+    *("assigned", "enclosed", "password_word", "secret_word", "harmless_word"),
+    *(f"neighbour_{bucket}" for bucket in range(_WORD_BUCKETS)),
 )
 
 
+class Words:
+    """Lower-case dictionary words, found by their first letters."""
+
+    def __init__(self, words: Iterable[str]) -> None:
+        self._words = frozenset(words)
+        self._lengths: dict[str, set[int]] = {}
+        for word in self._words:
+            self._lengths.setdefault(word[:SHORTEST_WORD], set()).add(len(word))
+
+    def coverage(self, value: str) -> float:
+        """The share of characters in dictionary words, taking the longest word at each place."""
+        lowered, place, n_covered = value.lower(), 0, 0
+        while place < len(lowered):
+            lengths = self._lengths.get(lowered[place : place + SHORTEST_WORD], ())
+            found = [word for length in lengths if (word := lowered[place : place + length]) in self._words]
+            length = max(map(len, found), default=0)
+            place, n_covered = place + max(length, 1), n_covered + length
+        return n_covered / len(lowered)
+
+
 class Candidate(NamedTuple):
     start: int
     end: int
@@ -55,18 +103,26 @@ class Candidate(NamedTuple):
     after: str
 
 
+def _before(text: str, start: int) -> str:
+    """The text before a place, with each run of blanks as one, so that no padding pushes a name out of sight."""
+    reach = _CONTEXT_CHARS
+    while len(seen := _BLANKS.sub(" ", text[max(start - reach, 0) : start])) < _CONTEXT_CHARS and reach < start:
+        reach *= 2
+    return seen[-_CONTEXT_CHARS:]
+
+
 def candidates(text: str) -> Iterator[Candidate]:
     """The stretches of a whole text that might be secrets, none overlapping another."""
     taken = bytearray(len(text))
-    for kind, pattern in _PATTERNS.items():
+    for kind, pattern in _PATTERNS:
         for match in pattern.finditer(text):
-            start, value = match.start(1), match[1].rstrip()
+            value = match[match.lastindex].rstrip(_AFTER_BARE_VALUE if kind == "bare_value" else None)
+            start = match.start(match.lastindex)
             end = start + len(value)
-            if taken.find(1, start, end) >= 0 or kind == "long_token" and _is_plain_word(value):
-                continue
-            taken[start:end] = b"\1" * len(value)
-            before, after = text[max(start - _CONTEXT_CHARS, 0) : start], text[end : end + _CONTEXT_CHARS]
-            yield Candidate(start, end, kind, value, before, after)
+            is_trivial = _is_plain_word(value) if kind == "long_token" else len(value) < _SHORTEST_VALUE
+            if taken.find(1, start, end) < 0 and (kind == "url_password" or not is_trivial):
+                taken[start:end] = b"\1" * len(value)
+                yield Candidate(start, end, kind, value, _before(text, start), text[end : end + _CONTEXT_CHARS])
 
 
 def _is_plain_word(value: str) -> bool:
@@ -77,16 +133,6 @@ def _character_class(character: str) -> str:
     return "9" if character.isdigit() else "A" if character.isupper() else "a" if character.isalpha() else "-"
 
 
-def _dictionary_coverage(value: str, dictionary: frozenset[str]) -> float:
-    """The share of characters in dictionary words, taking the longest word at each place."""
-    lowered, place, n_covered = value.lower(), 0, 0
-    while place < len(lowered):
-        found = (word for length in _DICTIONARY_LENGTHS if (word := lowered[place : place + length]) in dictionary)
-        length = len(next(found, "")) if lowered[place : place + _DICTIONARY_LENGTHS[-1]].isalpha() else 0
-        place, n_covered = place + max(length, 1), n_covered + length
-    return n_covered / len(lowered)
-
-
 def _name_parts(text: str) -> list[str]:
     return [part.lower() for part in _NAME_PART.findall(text)]
 
@@ -100,7 +146,7 @@ def _nearness(nearest_first: Sequence[str], wanted: frozenset[str]) -> float:
     return next((1 / distance for distance, word in enumerate(nearest_first, 1) if word in wanted), 0)
 
 
-def features(value: str, before: str, after: str, path: str, dictionary: frozenset[str]) -> list[float]:
+def features(value: str, before: str, after: str, path: str, dictionary: Words) -> list[float]:
     """The `FEATURE_NAMES` of a value that is not empty."""
     length, classes = len(value), list(map(_character_class, value))
     earlier, parts = _name_parts(before)[::-1][:_NEIGHBOURS], _name_parts(path)
@@ -112,13 +158,15 @@ def features(value: str, before: str, after: str, path: str, dictionary: frozens
         bool(_KNOWN_PREFIX.match(value)),
         sum(first != second for first, second in pairwise(classes)) / length,
         sum(abs(first - second) <= 1 for first, second in pairwise(map(ord, value))) / length,
-        _dictionary_coverage(value, dictionary),
+        dictionary.coverage(value),
+        *(bool(shape.match(value)) for shape in _SHAPES.values()),
+        not _PLACEHOLDER_WORDS.isdisjoint(_name_parts(value)),
         not _SAMPLE_PATHS.isdisjoint(parts),
         not _CONFIG_PATHS.isdisjoint(parts),
         *_bag(parts, _PATH_BUCKETS),
         bool(_ASSIGNMENT.search(before)),
-        _nearness(earlier, _SECRET_WORDS),
-        _nearness(earlier, _HARMLESS_WORDS),
+        after.startswith(('"', "'", "`", "</")),
+        *(_nearness(earlier, words) for words in (_PASSWORD_WORDS, _SECRET_WORDS, _HARMLESS_WORDS)),
         *_bag(earlier + _name_parts(after)[:1], _WORD_BUCKETS),
     )
     return list(map(float, values))

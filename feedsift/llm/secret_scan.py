@@ -14,12 +14,22 @@ from pyspark.sql import functions as F
 from feedsift.functions.columns import named
 from feedsift.llm.batches import Columns, in_pieces, map_partitions, text_of, with_measures
 from feedsift.llm.sampling import among_lowest
-from feedsift.llm.secret_features import Candidate, candidates, features
+from feedsift.llm.secret_features import SHORTEST_WORD, Candidate, Words, candidates, features
+from feedsift.operators.joins import LookupTable
 from feedsift.operators.ordering import uniform
-from feedsift.sources.scratch import Workspace, materialize_counted, new_folder, temporary_workspace
+from feedsift.settings import BROADCAST_BYTES
+from feedsift.sources.scratch import (
+    ROW_ID,
+    Workspace,
+    materialize_counted,
+    materialize_with_ids,
+    new_folder,
+    temporary_workspace,
+)
 
 _DESCRIPTION = ("value", "before", "after", "path")
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+_BYTES_PER_SET_ENTRY = 100
 
 # Spark draws each tree's rows by partition, so a fixed number of them makes training reproducible.
 _TRAINING_TASKS = 4
@@ -27,55 +37,116 @@ _TRAINING_TASKS = 4
 
 @dataclass(frozen=True)
 class ForestOptions:
-    """The forest is fitted on at most `max_findings`, and the broadcast dictionary has at most `max_words`."""
+    """The forest is fitted on at most `max_findings` of the labelled findings."""
 
     max_findings: int = 20_000
-    max_words: int = 100_000
     n_trees: int = 40
     max_depth: int = 10
 
 
+class Describer:
+    """Works out the features of candidates, against a dictionary of any size with the column `term`.
+
+    One of measured small size is broadcast. A larger one is joined to the candidates' stretches of letters.
+    """
+
+    def __init__(self, terms: DataFrame) -> None:
+        spark, word = terms.sparkSession, F.col("word")
+        words = terms.select(F.lower("term").alias("word")).where(word.rlike(rf"\A\p{{L}}{{{SHORTEST_WORD},}}\z"))
+        set_size = F.sum(F.octet_length(word) + _BYTES_PER_SET_ENTRY)
+        self._words = LookupTable(words.distinct(), set_size, F.max(F.length(word)))
+        n_bytes, self._longest = self._words.measured
+        self._shared = None
+        if n_bytes <= max(BROADCAST_BYTES.of(spark), 0):
+            self._shared = spark.sparkContext.broadcast(Words(self._words.rows.toArrow()[0].to_pylist()))
+
+    def _with_own_words(self, found: DataFrame) -> DataFrame:
+        numbered = materialize_with_ids(found)
+        ahead = F.regexp_extract_all(F.lower("value"), F.lit(rf"(?=(\p{{L}}{{{SHORTEST_WORD},{self._longest}}}))."), 1)
+        starts = numbered.select(ROW_ID, F.explode(ahead).alias("letters"))
+        stretches = starts.withColumn("length", F.explode(F.sequence(F.lit(SHORTEST_WORD), F.length("letters"))))
+        listed = self._words.matching(stretches.select(ROW_ID, F.left("letters", "length").alias("word")), "word")
+        return numbered.join(listed.groupBy(ROW_ID).agg(F.collect_set("word").alias("words")), ROW_ID, "left")
+
+    def describe(self, found: DataFrame) -> DataFrame:
+        """Add the vector `features` to rows with `value`, `before`, `after` and `path`."""
+        shared, inputs = self._shared, [F.coalesce(name, F.lit("")) for name in _DESCRIPTION]
+        if shared is None:
+            found, inputs = self._with_own_words(found), [*inputs, F.col("words")]
+
+        def vector(value: str, before: str, after: str, path: str, own_words: list[str] | None = None) -> list[float]:
+            return features(value, before, after, path, shared.value if shared else Words(own_words or []))
+
+        def measure(*columns: pa.Array) -> Columns:
+            return {"features": list(map(vector, *(column.to_pylist() for column in columns)))}
+
+        measured = with_measures(found, inputs, measure, "features array<double>")
+        return measured.withColumn("features", array_to_vector("features")).drop(ROW_ID, "words")
+
+
 @dataclass(frozen=True)
 class SecretModel:
-    dictionary: frozenset[str]
+    describer: Describer
     forest: RandomForestClassificationModel | None
 
 
+def find_candidates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
+    """One row per stretch of the whole texts that might be a secret, to be judged or labelled.
+
+    The columns are `doc_id`, `path`, `kind`, the `start` and `end` in characters from 0, the `value`,
+    and the text just `before` and `after` it. So the result holds secrets in the clear.
+
+    A null or empty text has no candidates. Null ids and paths are passed on. Repeated documents
+    each give their rows, and no documents give none. Other columns are ignored, whatever their names.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for piece in in_pieces(batches):
+            texts = enumerate(piece["text"].fill_null("").to_pylist())
+            found = [(row, hit) for row, content in texts for hit in sorted(candidates(content))]
+            rows = pa.array([row for row, _ in found], pa.int64())
+            yield {
+                "doc_id": piece["doc_id"].take(rows),
+                "path": piece["path"].take(rows),
+                **{name: [getattr(hit, name) for _, hit in found] for name in Candidate._fields},
+            }
+
+    texts = docs.select(named(doc_id).alias("doc_id"), text_of(path).alias("path"), text_of(text).alias("text"))
+    schema = (
+        f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, path string, kind string, start bigint, end bigint, "
+        "value string, before string, after string"
+    )
+    return map_partitions(texts, scan, schema)
+
+
 def _training_sample(findings: DataFrame, n_findings: int, work: Workspace) -> DataFrame:
     """The distinct, usable findings with the lowest hashes. Of all others, only the hashes are shuffled."""
     described = (F.coalesce(text_of(name), F.lit("")).alias(name) for name in _DESCRIPTION)
-    usable = findings.select(*described, F.col("is_secret").cast("boolean").cast("double").alias("label")).dropna()
-    keyed = work.store(usable.where("value != ''").withColumn("key", F.xxhash64("*")))
+    labelled = work.store(findings.select(*described, F.col("is_secret").cast("boolean").cast("double").alias("label")))
+    keyed = labelled.dropna().where("value != ''").withColumn("key", F.xxhash64("*"))
     is_drawn = among_lowest(keyed.select("key").distinct(), uniform(F.col("key")), n_findings)
     return keyed.where(is_drawn).distinct().orderBy("key").limit(n_findings).repartition(_TRAINING_TASKS)
 
 
 def fit_secret_model(findings: DataFrame, terms: DataFrame, options: ForestOptions = ForestOptions()) -> SecretModel:
-    """Train on labelled findings: `value`, `before`, `after` and `path` as a scan gives them, and `is_secret`.
+    """Train on rows of `find_candidates` that have been labelled with `is_secret`.
 
-    `terms` is a dictionary of `term` and `term_count`. Findings without a value or a label are
-    ignored, other nulls are empty, and repeated findings count once. A model fitted on no findings
-    rules nothing out, which is the way to get a first list to label.
+    `terms` is a dictionary with the column `term`. Findings without a value or a label are ignored,
+    other nulls are empty, and repeated findings count once. A model fitted on no findings rules
+    nothing out.
     """
-    commonest = terms.where(F.length("term") < 32).orderBy(F.desc("term_count"), "term").limit(options.max_words)
-    dictionary = frozenset(commonest.select(F.lower("term")).toArrow()[0].to_pylist())
-    shared = findings.sparkSession.sparkContext.broadcast(dictionary)
-
-    def measure(*columns: pa.Array) -> Columns:
-        return {"features": [features(*row, shared.value) for row in zip(*(column.to_pylist() for column in columns))]}
-
+    describer = Describer(terms)
     with temporary_workspace(findings.sparkSession, "secret-findings") as work:
-        sample = _training_sample(findings, options.max_findings, work)
-        measured = with_measures(sample, list(map(F.col, _DESCRIPTION)), measure, "features array<double>")
-        vectors = measured.select("label", array_to_vector("features").alias("features"))
-        examples, n_examples = materialize_counted(vectors)
+        described = work.store(describer.describe(_training_sample(findings, options.max_findings, work)))
+        in_order = described.orderBy("key").limit(options.max_findings).repartition(_TRAINING_TASKS)
+        examples, n_examples = materialize_counted(in_order.select("label", "features"))
     if not n_examples:
-        return SecretModel(dictionary, None)
+        return SecretModel(describer, None)
     trainer = RandomForestClassifier(numTrees=options.n_trees, maxDepth=options.max_depth, seed=0)
     # A fresh model holds its training summary, and through it the session, which cannot be sent to tasks.
     folder = new_folder(findings.sparkSession, "secret-forest")
     trainer.fit(examples.withMetadata("label", _TWO_CLASSES)).save(folder)
-    return SecretModel(dictionary, RandomForestClassificationModel.load(folder))
+    return SecretModel(describer, RandomForestClassificationModel.load(folder))
 
 
 def scan_secrets(
@@ -86,37 +157,10 @@ def scan_secrets(
     text: str = "text",
     path: str = "source",
 ) -> DataFrame:
-    """One row per candidate in the whole texts, with the forest's `probability` and the verdict `is_secret`.
-
-    The other columns are `doc_id`, `path`, `kind`, the `start` and `end` in characters from 0, the
-    `value`, and the text just `before` and `after` it. So the result holds secrets in the clear.
-
-    A null or empty text has no candidates. Null ids and paths are passed on. Repeated documents
-    each give their rows, and no documents give none. Other columns are ignored, whatever their names.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model.dictionary)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for piece in in_pieces(batches):
-            texts, paths = (piece[name].fill_null("").to_pylist() for name in ("text", "path"))
-            found = [(row, hit) for row, content in enumerate(texts) for hit in sorted(candidates(content))]
-            vectors = [features(hit.value, hit.before, hit.after, paths[row], shared.value) for row, hit in found]
-            rows = pa.array([row for row, _ in found], pa.int64())
-            yield {
-                "doc_id": piece["doc_id"].take(rows),
-                "path": piece["path"].take(rows),
-                **{name: [getattr(hit, name) for _, hit in found] for name in Candidate._fields},
-                "features": vectors,
-            }
-
-    texts = docs.select(named(doc_id).alias("doc_id"), text_of(path).alias("path"), text_of(text).alias("text"))
-    schema = (
-        f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, path string, kind string, start bigint, end bigint, "
-        "value string, before string, after string, features array<double>"
-    )
-    found = map_partitions(texts, scan, schema)
-    columns, probability = found.drop("features").columns, F.lit(1.0)
+    """The rows of `find_candidates`, with the forest's `probability` and the verdict `is_secret`."""
+    found = find_candidates(docs, doc_id, text, path)
+    columns, probability = found.columns, F.lit(1.0)
     if model.forest:
-        found = model.forest.transform(found.withColumn("features", array_to_vector("features")))
+        found = model.forest.transform(model.describer.describe(found))
         probability = vector_to_array("probability")[1]
     return found.select(*columns, probability.alias("probability"), (probability >= threshold).alias("is_secret"))
