@@ -7,13 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedsift.functions.columns import let, named, quotient, unused_name
+from feedsift.functions.columns import let, named, unused_name
 from feedsift.llm.identity import document_key
-from feedsift.llm.suffix_array import common_prefixes, sort_suffixes
+from feedsift.llm.lcp_intervals import distinct_suffixes, lcp_intervals
+from feedsift.llm.suffix_array import sort_suffixes
 from feedsift.operators.joins import lookup, salted_join
-from feedsift.operators.ordering import with_running
-from feedsift.settings import BLOCK_ROWS
-from feedsift.sources.scratch import Workspace, stored, temporary_workspace
+from feedsift.sources.scratch import stored, temporary_workspace
 
 
 @dataclass(frozen=True)
@@ -21,7 +20,8 @@ class RunRule:
     """A repeat counts if it has `min_lines` lines, or is one line with `long_line` characters or `many_copies`.
 
     All three are minimums, and the first copy is counted. So a short line may recur once by chance,
-    but a footer, a paragraph or a block of boilerplate may not. With `many_copies=2` no line recurs.
+    but a footer, a paragraph or a block of boilerplate may not. A line without a letter or a digit, such
+    as a brace or a rule, never counts on its own.
     """
 
     min_lines: int = 2
@@ -37,12 +37,15 @@ class RunRule:
 class DeduplicatedLines:
     """`docs` are the input rows with their texts shortened, and the `removed_lines`, numbered from 0.
 
-    `runs` are the maximal repeats: the `doc_id` and `line_no` at which the first copy begins, the
-    `n_lines` that all `n_copies` have in common.
+    `longest_run` is the most lines of one earlier passage that a text repeated at a deleted line.
+
+    `runs`, if asked for, are the maximal repeats, nested and overlapping ones included, that have
+    `min_lines` or begin with a line that counts on its own: the `doc_id` and `line_no` at which the
+    first copy begins, and the `n_lines` that all `n_copies` have in common.
     """
 
     docs: DataFrame
-    runs: DataFrame
+    runs: DataFrame | None
 
 
 def _lines(text: Column) -> Column:
@@ -54,8 +57,9 @@ def _line_symbols(docs: DataFrame, rule: RunRule, doc_id: str, text: str) -> Dat
 
     def described(line: Column, line_no: Column) -> Column:
         symbol = F.struct(F.xxhash64(line).alias("high"), F.xxhash64(F.octet_length(line), line).alias("low"))
-        is_long = F.length(line) >= rule.long_line
-        fields = F.struct(line_no.alias("line_no"), symbol.alias("symbol"), is_long.alias("is_long"))
+        by_length = F.when(F.length(line) < rule.long_line, rule.many_copies).otherwise(2)
+        enough = F.when(line.rlike(r"[\p{L}\p{N}]"), by_length)
+        fields = F.struct(line_no.alias("line_no"), symbol.alias("symbol"), enough.alias("enough_uses"))
         return F.when(line.rlike(r"\S"), fields)
 
     lines = F.array_compact(F.transform(_lines(named(text)), described))
@@ -66,59 +70,39 @@ def _line_symbols(docs: DataFrame, rule: RunRule, doc_id: str, text: str) -> Dat
     return numbered.where(F.col("line").isNotNull()).select("doc", "pos", "line.*")
 
 
-def _intervals(suffixes: DataFrame, rule: RunRule, work: Workspace) -> DataFrame:
-    """The distinct suffixes at a `depth` of 1 and of `min_lines`, with the first rank of their LCP `interval`.
+def _counts_alone() -> Column:
+    return F.col("n_uses") >= F.col("enough_uses")
 
-    An interval is a longest stretch of the suffix array whose members share `depth` lines. `n_lines`
-    is how many a suffix can share with those before it in the interval.
-    """
-    distinct = work.store(
-        suffixes.groupBy("rank", "ranks", "length", "is_long").agg(
-            F.count("*").alias("n_suffixes"), F.min(F.struct("doc", "line_no", "pos")).alias("first")
-        )
-    )
-    shared = common_prefixes(distinct.withColumn("pos", F.col("first.pos")), suffixes, work)
-    with_lcp = distinct.drop("ranks").join(shared, "rank", "left").fillna({"lcp": 0})
-    depths = F.lit(sorted({1, rule.min_lines}))
-    by_depth = work.store(with_lcp.withColumn("depth", F.explode(depths)))
-    opens = F.col("lcp") < F.col("depth")
-    start, block = F.when(opens, F.col("rank")), quotient(F.col("rank"), BLOCK_ROWS.of(suffixes.sparkSession))
-    scanned = with_running(by_depth, ["depth"], F.col("rank"), block, maxima={"interval": start})
-    n_lines = F.when(opens, F.col("length")).otherwise(F.col("lcp"))
-    return scanned.withColumns({"interval": F.coalesce(start, "interval"), "n_lines": n_lines})
-
-
-def _repeats(intervals: DataFrame, rule: RunRule) -> DataFrame:
-    """The intervals that the rule counts: the `first` copy, `n_copies`, and the `n_lines` that all share."""
-    merged = intervals.groupBy("depth", "interval").agg(
-        F.min("first").alias("first"),
-        F.sum("n_suffixes").alias("n_copies"),
-        F.min("n_lines").alias("n_lines"),
-        F.max("is_long").alias("is_long"),
-    )
-    counts = (F.col("depth") == rule.min_lines) | F.col("is_long") | (F.col("n_copies") >= rule.many_copies)
-    return merged.where("n_copies > 1 AND n_lines >= depth").where(counts).drop("is_long")
-
-
-def _maximal(repeats: DataFrame) -> DataFrame:
-    """The repeats that are not just the tail of one that begins a line earlier, in as many copies."""
-    runs = repeats.select("first.*", "n_lines", "n_copies").distinct()
+
+def _maximal(intervals: DataFrame, suffixes: DataFrame, rule: RunRule) -> DataFrame:
+    """The intervals that are not just the tail of one that begins a line earlier, in as many copies."""
+    runs = intervals.select("first.pos", F.col("depth").alias("n_lines"), "n_copies")
     tails = runs.select((F.col("pos") + 1).alias("pos"), (F.col("n_lines") - 1).alias("n_lines"), "n_copies")
-    maximal = runs.join(tails, tails.columns, "anti")
-    return maximal.select(F.col("doc.id").alias("doc_id"), "line_no", "n_lines", "n_copies")
+    maximal = runs.join(tails, tails.columns, "anti").join(suffixes, "pos")
+    counted = maximal.where((F.col("n_lines") >= rule.min_lines) | _counts_alone())
+    return counted.select(F.col("doc.id").alias("doc_id"), "line_no", "n_lines", "n_copies")
+
+
+def _with_earlier_match(suffixes: DataFrame, distinct: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Add `n_repeated`: the depth of the innermost interval around a suffix in which another comes first."""
+    innermost = distinct.select("rank", F.greatest("lcp", "next_lcp", "own_lcp").alias("innermost"))
+    leading = intervals.groupBy("first.pos").agg(F.min("outer_depth").alias("beyond_own"))
+    joined = salted_join(suffixes, innermost, ["rank"], "inner").join(leading, "pos", "left")
+    return joined.withColumn("n_repeated", F.least("innermost", "beyond_own"))
 
 
-def _later_copies(suffixes: DataFrame, intervals: DataFrame, repeats: DataFrame) -> DataFrame:
-    """Each `doc` with the sorted numbers of its lines that lie in a later copy of a repeat.
+def _later_copies(suffixes: DataFrame, distinct: DataFrame, intervals: DataFrame, rule: RunRule) -> DataFrame:
+    """Each `doc` with the sorted numbers of its lines that lie in a later copy of a repeat, and its longest such.
 
-    A suffix marks only its first `depth` lines. The rest of a longer run is marked by the suffixes
-    that follow it, so the work is linear in the length of the run.
+    A suffix marks only as many lines as make it count. The rest of a longer run is marked by the
+    suffixes that follow it, so the work is linear in the length of the run.
     """
-    firsts = repeats.select("depth", "interval", F.col("first.pos").alias("first_pos"))
-    by_rank = salted_join(intervals.select("rank", "depth", "interval"), firsts, ["depth", "interval"], "inner")
-    later = salted_join(suffixes.select("rank", "pos"), by_rank, ["rank"], "inner").where("pos != first_pos")
-    marked = later.select(F.explode(F.sequence("pos", F.col("pos") + F.col("depth") - 1)).alias("pos"))
-    return suffixes.join(marked, "pos", "semi").groupBy("doc").agg(F.sort_array(F.collect_list("line_no")))
+    n_repeated = F.col("n_repeated")
+    matched = _with_earlier_match(suffixes.select("rank", "pos", _counts_alone().alias("alone")), distinct, intervals)
+    n_marked = F.when(n_repeated >= rule.min_lines, rule.min_lines).when((n_repeated > 0) & F.col("alone"), 1)
+    marked = matched.select(F.explode(F.sequence("pos", F.col("pos") + n_marked - 1)).alias("pos"), n_repeated)
+    cuts = F.struct(F.sort_array(F.collect_set("line_no")).alias("lines"), F.max(n_repeated).alias("longest"))
+    return suffixes.join(marked, "pos").groupBy("doc").agg(cuts)
 
 
 def _without(text: Column, line_numbers: Column) -> Column:
@@ -130,7 +114,7 @@ def _without(text: Column, line_numbers: Column) -> Column:
 
 
 def deduplicate_lines(
-    docs: DataFrame, rule: RunRule = RunRule(), doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, rule: RunRule = RunRule(), doc_id: str = "doc_id", text: str = "text", with_runs: bool = False
 ) -> DeduplicatedLines:
     """Delete every line that lies in a run which the rule counts and which also begins at an earlier place.
 
@@ -140,16 +124,20 @@ def deduplicate_lines(
 
     A null text stays null, and one that loses all its lines becomes empty. Rows equal in id and text
     are one document, and each gets its result. No rows give no rows. Other columns pass through
-    unless one is named `removed_lines`. Only line hashes are shuffled; the texts are joined to the
+    unless a result has their name. Only line hashes are shuffled; the texts are joined to the
     deletions at the end.
     """
     with temporary_workspace(docs.sparkSession, "line-dedup") as work:
         suffixes = sort_suffixes(work.store(_line_symbols(docs, rule, doc_id, text)), work)
-        intervals = work.store(_intervals(suffixes, rule, work))
-        repeats = work.store(_repeats(intervals, rule))
-        runs = stored(_maximal(repeats), "repeated-runs")
+        distinct = distinct_suffixes(suffixes, F.struct("doc", "line_no", "pos"), work)
+        intervals = work.store(lcp_intervals(distinct, suffixes, work))
+        runs = stored(_maximal(intervals, suffixes, rule), "repeated-runs") if with_runs else None
         key, cuts = (unused_name(docs.columns, name) for name in ("_key", "_cuts"))
-        deletions = _later_copies(suffixes, intervals, repeats).toDF(key, cuts)
+        deletions = _later_copies(suffixes, distinct, intervals, rule).toDF(key, cuts)
         joined = lookup(docs.withColumn(key, document_key(doc_id, text)), deletions, key)
-    results = {text: _without(named(text), F.col(cuts)), "removed_lines": F.coalesce(cuts, F.array())}
+    results = {
+        text: _without(named(text), F.col(cuts)["lines"]),
+        "removed_lines": F.coalesce(F.col(cuts)["lines"], F.array()),
+        "longest_run": F.zeroifnull(F.col(cuts)["longest"]),
+    }
     return DeduplicatedLines(joined.withColumns(results).drop(key, cuts), runs)

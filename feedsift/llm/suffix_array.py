@@ -23,7 +23,7 @@ from feedsift.sources.scratch import Workspace
 def _ranked_by_symbol(items: DataFrame) -> DataFrame:
     repeated = items.groupBy("symbol").count().where("count > 1")
     ranks = with_running(repeated, [], F.col("symbol"), hash_block(F.col("symbol.high")), sums={"rank": F.col("count")})
-    ranked = salted_join(items, ranks.select("symbol", "rank"), ["symbol"], "inner").drop("symbol")
+    ranked = salted_join(items, ranks.withColumnRenamed("count", "n_uses"), ["symbol"], "inner").drop("symbol")
     return ranked.withColumns({"ranks": F.array("rank"), "length": F.lit(1), "is_open": F.lit(True)})
 
 
@@ -54,7 +54,7 @@ def sort_suffixes(items: DataFrame, work: Workspace) -> DataFrame:
 
     A `symbol` is a struct whose first field, `high`, is a 64-bit hash. `ranks[k]` is the rank by the
     first `2**k` symbols, and `length` is how many symbols it took to settle the last of them; for
-    equal suffixes that is all. Other columns pass through.
+    equal suffixes that is all. `n_uses` counts the first symbol. Other columns pass through.
 
     A suffix is settled once it is alone in its bucket or has ended. It is not sorted again, and once
     a pass has had no use for its rank, no later one has (Dementiev et al., 2008). So the passes

@@ -77,13 +77,24 @@ def deduplicated_texts(rows: Sequence[tuple], min_lines: int, long_line: int, ma
         for length in {1, min_lines}:
             for numbers in windows(filled, length):
                 run = tuple(lines[number] for number in numbers)
-                if run in seen and (length == min_lines or len(run[0]) >= long_line or copies[run[0]] >= many_copies):
+                is_notable = len(run[0]) >= long_line or copies[run[0]] >= many_copies
+                if run in seen and (length == min_lines or is_notable and any(map(str.isalnum, run[0]))):
                     removed.update(numbers)
                 seen.add(run)
         results[doc_id, text] = "\n".join(line for number, line in enumerate(lines) if number not in removed)
     return results
 
 
+def run_occurrences(texts: Sequence[Sequence[str]]) -> dict[tuple, list[tuple]]:
+    """Every run of lines, with the text, the line, and the lines before and after of each of its copies."""
+    places: dict[tuple, list[tuple]] = {}
+    for number, lines in enumerate(texts):
+        padded = [number, *lines, number]
+        for start, end in combinations(range(len(lines) + 1), 2):
+            places.setdefault(tuple(lines[start:end]), []).append((number, start, padded[start], padded[end + 1]))
+    return places
+
+
 def rule_statistics(text: str | None) -> tuple:
     """Words, their characters, symbols, repeated lines, repeated words, and whether the fixed rules fail."""
     found, lines = words(text), [line for line in (text or "").split("\n") if words(line)]

@@ -59,7 +59,7 @@ def test_matches_brute_force(spark, rule):
 
 def test_maximal_runs_are_reported_and_short_lines_may_recur(spark):
     texts = ["intro\nTerms\n\napply\nhere\n}", "other\nTerms\napply\nhere\nend\n}", "Terms\napply\nhere"]
-    result = deduplicate_lines(documents(spark, numbered(texts)))
+    result = deduplicate_lines(documents(spark, numbered(texts)), with_runs=True)
     assert sorted(map(tuple, result.docs.select("doc_id", "text", "removed_lines").collect())) == [
         (0, texts[0], []),
         (1, "other\nend\n}", [1, 2, 3]),
@@ -68,9 +68,28 @@ def test_maximal_runs_are_reported_and_short_lines_may_recur(spark):
     assert bag(result.runs) == {(0, 1, 3, 3): 1}
 
 
+def test_nested_and_overlapping_maximal_runs_match_brute_force(spark):
+    chance = random.Random(2)
+    texts = ["ABCD", "ABCD", "ABX", "z" * 11, *(chance.choices("abc", k=chance.randint(1, 14)) for _ in range(25))]
+    with configured(spark, {BLOCK_ROWS.key: "5"}):
+        result = deduplicate_lines(documents(spark, numbered(map("\n".join, texts))), RunRule(1), with_runs=True)
+    maximal, longest = Counter(), dict.fromkeys(range(len(texts)), 0)
+    for run, copies in brute_force.run_occurrences(texts).items():
+        if all(len({copy[side] for copy in copies}) > 1 for side in (2, 3)):
+            maximal[*copies[0][:2], len(run), len(copies)] += 1
+        longest |= {number: max(longest[number], len(run)) for number, *_ in copies[1:]}
+    assert bag(result.runs) == maximal and {(0, 0, 4, 2), (0, 0, 2, 3)} == {run for run in maximal if run[0] == 0}
+    assert dict(result.docs.select("doc_id", "longest_run").collect()) == longest
+
+
+def test_lone_braces_survive(spark):
+    code = "if (a) {\n}\nif (b) {\n}\nif (c) {\n}"
+    assert deduplicate_lines(documents(spark, numbered([code]))).docs.first().text == code
+
+
 def test_a_common_short_line_stays_only_once_whatever_its_neighbours(spark):
     texts = ["one\nShare this\nYes.", "Yes.\ntwo\nShare this", "Share this\nthree"]
-    result = deduplicate_lines(documents(spark, numbered(texts)))
+    result = deduplicate_lines(documents(spark, numbered(texts)), with_runs=True)
     assert sorted(map(tuple, result.docs.select("doc_id", "text", "removed_lines").collect())) == [
         (0, texts[0], []),
         (1, "Yes.\ntwo", [2]),
@@ -80,5 +99,5 @@ def test_a_common_short_line_stays_only_once_whatever_its_neighbours(spark):
 
 
 def test_empty_table(spark):
-    result = deduplicate_lines(documents(spark, []))
+    result = deduplicate_lines(documents(spark, []), with_runs=True)
     assert result.docs.collect() == result.runs.collect() == []
