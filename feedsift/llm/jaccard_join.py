@@ -38,12 +38,14 @@ from feedsift.llm.shingles import (
     spanning_pairs,
     typicality,
 )
-from feedsift.operators.joins import lookup, salted_join
+from feedsift.operators.joins import LookupTable, lookup, salted_join
 from feedsift.sources.scratch import Workspace, stored, temporary_workspace
 
 # The screen of step 1 looks at this many times the share of tokens that a partner may miss.
 _SCREEN_MARGIN = 1.6
 
+_LINK = ["node", "other", "n_common", "both_sizes"]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -83,11 +85,12 @@ class NearCopies:
     `members` has a row per input row: `doc_id`, `n_shingles`, the lowest id with the same set as
     `set_id`, and the lowest id that it reaches by links as `component_id`. `links` are verified
     pairs of sets (`set_id`, `other_id`, `similarity`): all, or enough to connect every component.
+    With them, `members` also has the `partner_id` and `similarity` of its set's strongest such link.
     `representatives` has the document `key` of each component's first member, and its `n_rows`.
     """
 
     members: DataFrame
-    links: DataFrame
+    links: DataFrame | None
     representatives: DataFrame
 
 
@@ -198,7 +201,7 @@ def _tiles(meetings: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
     own, other = F.array("clan", F.pmod(F.xxhash64("node"), "n_blocks")), F.array("other_clan", "other_block")
     tile = F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("tile")
     is_left, is_right = (own <= other).alias("is_left"), (own >= other).alias("is_right")
-    return sent.select(tile, is_left, is_right, "node", "size", "tokens")
+    return sent.select(tile, is_left, is_right, *sets.columns)
 
 
 def _compared(tile: pa.Table, rule: Similarity) -> tuple[np.ndarray, ...]:
@@ -213,47 +216,64 @@ def _compared(tile: pa.Table, rule: Similarity) -> tuple[np.ndarray, ...]:
     return lefts, rights, is_new & rule.is_met(n_common, both_sizes), n_common, both_sizes
 
 
-def _tile_links(tiles: DataFrame, rule: Similarity) -> DataFrame:
+def _verified(tiles: DataFrame, rule: Similarity) -> DataFrame:
+    """Compare each tile once. Gives its links, and if every link counts, rows of just a `node` and its `n_partners`."""
+    schema = pa.schema([(name, pa.int64()) for name in (*_LINK, "n_partners")])
+
     def verify(tile: pa.Table) -> pa.Table:
         nodes = tile["node"].to_numpy()
         lefts, rights, is_linked, n_common, both_sizes = _compared(tile, rule)
         cells = np.nonzero(is_linked) if rule.all_links else spanning_pairs(is_linked, lefts, rights)
-        ends = {"node": nodes[lefts[cells[0]]], "other": nodes[rights[cells[1]]]}
-        return pa.table({**ends, "n_common": n_common[cells], "both_sizes": both_sizes[cells]})
+        ends = nodes[lefts[cells[0]]], nodes[rights[cells[1]]]
+        parts = [schema.empty_table(), pa.table([*ends, n_common[cells], both_sizes[cells]], _LINK)]
+        if rule.finds_every_link:
+            n_copies = tile["count"].to_numpy()
+            n_partners = np.concatenate([is_linked @ n_copies[rights], n_copies[lefts] @ is_linked])
+            parts.append(pa.table({"node": nodes[np.concatenate([lefts, rights])], "n_partners": n_partners}))
+        return pa.concat_tables(parts, promote_options="default")
 
-    return tiles.groupBy("tile").applyInArrow(verify, "node bigint, other bigint, n_common bigint, both_sizes bigint")
+    return tiles.groupBy("tile").applyInArrow(verify, ", ".join(f"{name} bigint" for name in schema.names))
 
 
-def _links(texts: DataFrame, nodes: DataFrame, rule: Similarity, work: Workspace) -> tuple[DataFrame, DataFrame]:
-    """The stored links, and the tiles in which pairs were verified."""
+def _links(texts: DataFrame, nodes: DataFrame, copies: DataFrame, rule: Similarity, work: Workspace) -> DataFrame:
+    """The stored rows of `_verified`, and the links to anchors."""
     with temporary_workspace(texts.sparkSession, "token-counts") as counting:
         sets = work.store(_ranked_sets(texts, nodes, rule, counting))
     entries = work.store(_signature_entries(sets, rule, work))
     anchored = work.store(_anchored(entries, sets, rule))
-    to_anchors = anchored.where("clan >= 0 AND node != anchor").select("node", "anchor", "n_common", "both_sizes")
+    to_anchors = anchored.where("clan >= 0 AND node != anchor").withColumnRenamed("anchor", "other").select(*_LINK)
     meetings = work.store(_open_meetings(entries, anchored, work))
-    tiles = _tiles(meetings, sets, rule)
-    return work.store(_tile_links(tiles, rule).union(to_anchors)), tiles
+    tiles = _tiles(meetings, sets.join(copies.drop("digest"), "node") if rule.finds_every_link else sets, rule)
+    return work.store(_verified(tiles, rule).unionByName(to_anchors, allowMissingColumns=True))
 
 
-def _link_counts(rows: DataFrame, nodes: DataFrame, tiles: DataFrame, rule: Similarity) -> DataFrame:
+def _link_counts(copies: DataFrame, verified: DataFrame) -> DataFrame:
     """Per `digest`, its other copies plus all copies of its partners. Tiles give sums, so no pair becomes a row."""
+    counted = copies.join(verified.groupBy("node").agg(F.sum("n_partners").alias("n_partners")), "node", "left")
+    return counted.select("digest", (F.col("count") - 1 + F.zeroifnull("n_partners")).alias("n_links"))
 
-    def count(tile: pa.Table) -> pa.Table:
-        lefts, rights, is_linked, *_ = _compared(tile, rule)
-        n_copies = tile["count"].to_numpy()
-        n_partners = np.concatenate([is_linked @ n_copies[rights], n_copies[lefts] @ is_linked])
-        return pa.table({"node": tile["node"].take(np.concatenate([lefts, rights])), "count": n_partners})
 
-    copies = nodes.select("node", "digest").join(rows.groupBy("digest").count(), "digest")
-    weighted = tiles.join(copies.select("node", "count"), "node")
-    partners = weighted.groupBy("tile").applyInArrow(count, "node bigint, count bigint")
-    counted = copies.join(partners.groupBy("node").agg(F.sum("count").alias("n_partners")), "node", "left")
-    return counted.select("digest", (F.col("count") - 1 + F.zeroifnull("n_partners")).alias("n_links"))
+def _between_ids(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links with the `set_id` and the `other_id` of their ends, and their `similarity`."""
+    ids = LookupTable(nodes.select("node", "key.id"))
+    for end, name in (("node", "set_id"), ("other", "other_id")):
+        links = ids.join_to(links, end, names=[end, name])
+    return links.withColumn("similarity", F.col("n_common") / (F.col("both_sizes") - F.col("n_common")))
+
+
+def _closest_partners(links: DataFrame) -> DataFrame:
+    """Per `node`, the `partner_id` and the `similarity` of its strongest verified link."""
+    both_ways = links.select("node", "other_id", "similarity").union(links.select("other", "set_id", "similarity"))
+    best = F.min(F.struct(-F.col("similarity"), F.col("other_id").alias("partner_id"), "similarity")).alias("best")
+    return both_ways.groupBy("node").agg(best).select("node", "best.partner_id", "best.similarity")
 
 
 def find_near_copies(
-    docs: DataFrame, rule: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    rule: Similarity = Similarity(),
+    doc_id: str = "doc_id",
+    text: str = "text",
+    with_links: bool = True,
 ) -> NearCopies:
     """Group the documents whose whole texts are linked, directly or through others.
 
@@ -269,17 +289,18 @@ def find_near_copies(
             described = screening.store(_described(texts, rule))
             nodes = work.store(_sets_that_may_link(described, rule))
             rows = work.store(described.select("key", "size", "digest"))
-        links, tiles = _links(texts, nodes, rule, work)
+        copies = nodes.select("node", "digest").join(rows.groupBy("digest").count(), "digest")
+        verified = _links(texts, nodes, copies, rule, work)
         if rule.finds_every_link:
-            rows = lookup(rows, _link_counts(rows, nodes, tiles, rule), "digest").fillna({"n_links": 0})
-        rooted = nodes.join(connected_components(links, work), "node", "left")
-        rooted = work.store(rooted.select("digest", "key.id", F.coalesce("root", "node").alias("root")))
+            rows = lookup(rows, _link_counts(copies, verified), "digest").fillna({"n_links": 0})
+        edges, links = verified.select(*_LINK).dropna(), None
+        rooted = nodes.select("node", "digest", "key.id").join(connected_components(edges, work), "node", "left")
+        if with_links:
+            links = stored(_between_ids(edges, nodes), "near-copy-links")
+            rooted = rooted.join(_closest_partners(links), "node", "left")
+        rooted = work.store(rooted.withColumn("root", F.coalesce("root", "node")).drop("node"))
         firsts = rooted.groupBy("root").agg(F.min("id").alias("first_id"))
         members = stored(lookup(rows, lookup(rooted, firsts, "root"), "digest").drop("digest"), "near-copies")
-        for end, name in (("node", "set_id"), ("other", "other_id")):
-            links = lookup(links, nodes.select(F.col("node").alias(end), F.col("key.id").alias(name)), end)
-        similarity = F.col("n_common") / (F.col("both_sizes") - F.col("n_common"))
-        links = stored(links.select("set_id", "other_id", similarity.alias("similarity")), "near-copy-links")
 
     distinct = members.groupBy("root", "key").agg(F.count("*").alias("n_rows"))
     groups = distinct.groupBy("root", F.when(F.col("root").isNull(), F.col("key")))
@@ -290,8 +311,9 @@ def find_near_copies(
             F.coalesce("first_id", "key.id").alias("component_id"),
             F.coalesce("id", "key.id").alias("set_id"),
             *(["n_links"] if rule.finds_every_link else []),
+            *(["partner_id", "similarity"] if with_links else []),
         ),
-        links,
+        links.select("set_id", "other_id", "similarity") if with_links else None,
         groups.agg(F.min("key").alias("key"), F.min_by("n_rows", "key").alias("n_rows")).select("key", "n_rows"),
     )
 
@@ -300,5 +322,5 @@ def drop_near_copies(
     docs: DataFrame, rule: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """One unchanged row of each group of `find_near_copies`: that with the lowest id, and once if it is repeated."""
-    representatives = find_near_copies(docs, rule, doc_id, text).representatives
+    representatives = find_near_copies(docs, rule, doc_id, text, with_links=False).representatives
     return join_once(docs, document_key(doc_id, text), representatives).select("row.*")

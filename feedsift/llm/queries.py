@@ -65,15 +65,17 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and `n_links`, where a Jaccard similarity of 0.9 in three-word shingles links two texts."""
-    rule = Similarity(shingle_words=3, min_percent=90, count_links=True)
-    return find_near_copies(_documents(spark, data_dir), rule).members
+    """Each document's group, where a Jaccard similarity of 0.9 in three-word shingles links two texts.
+
+    Documents with equal sets share a `set_id`, and `partner_id` is another set that theirs links with.
+    """
+    return find_near_copies(_documents(spark, data_dir), Similarity(shingle_words=3, min_percent=90)).members
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the later copies of repeated line runs, and how many lines it lost."""
+    """Each document's text without the later copies of repeated line runs, the lines it lost, and its longest run."""
     docs = deduplicate_lines(_documents(spark, data_dir)).docs
-    return docs.select("doc_id", "text", F.size("removed_lines").cast("long").alias("n_removed_lines"))
+    return docs.select("doc_id", "text", F.size("removed_lines").cast("long").alias("n_removed_lines"), "longest_run")
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:

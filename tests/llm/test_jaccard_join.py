@@ -10,11 +10,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from feedsift.llm import jaccard_join
 from feedsift.llm.arrays import bounds_of
 from feedsift.llm.components import connected_components
 from feedsift.llm.jaccard_join import Similarity, drop_near_copies, find_near_copies
+from feedsift.llm.queries import near_copy_groups
 from feedsift.llm.shingles import TOKEN_BITS, overlaps, prefix_signatures
-from feedsift.sources.scratch import temporary_workspace
+from feedsift.sources.scratch import Workspace, temporary_workspace
+from feedsift.sources.tables import table_path
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, numbered, prose, with_clashing_columns
 from tests.support import bag, in_order, table
@@ -128,6 +131,27 @@ def test_a_large_group_of_near_copies_needs_one_link_per_member(spark):
     assert found.links.count() == len(texts) - 1
 
 
+def test_four_times_the_near_copies_make_four_times_the_rows(spark, tmp_path, monkeypatch):
+    sizes, store, verified = [], Workspace.store, jaccard_join._verified
+
+    def counted(rows):
+        sizes.append(rows.count())
+        return rows
+
+    def rows_made_of(n_copies):
+        """Those of every step's table, and those sent to tiles."""
+        original, folder = prose(7, 120), str(tmp_path / str(n_copies))
+        rows = [(number, f"{original} variant{number}", "ka", "web", 0) for number in range(n_copies)]
+        table(spark, "documents", rows).write.parquet(table_path(folder, "documents"))
+        sizes.clear()
+        assert bag(near_copy_groups(spark, folder).select("component_id")) == {(0,): n_copies}
+        return sum(sizes)
+
+    monkeypatch.setattr(Workspace, "store", lambda work, rows: counted(store(work, rows)))
+    monkeypatch.setattr(jaccard_join, "_verified", lambda tiles, rule: verified(counted(tiles), rule))
+    assert 3.5 < rows_made_of(8000) / rows_made_of(2000) < 4.2
+
+
 def test_components_of_a_shuffled_path(spark):
     nodes = random.Random(0).sample(range(40), 40)
     links = table(spark, "node bigint, other bigint", [*zip(nodes, nodes[1:]), (51, 50), (50, 51), (60, 60)])

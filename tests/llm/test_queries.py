@@ -13,8 +13,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from feedsift.llm import queries
+from feedsift.llm.jaccard_join import Similarity, find_near_copies
 from feedsift.llm.line_dedup import RunRule
-from feedsift.sources.tables import table_path
+from feedsift.sources.tables import read_table, table_path
 from tests.llm import brute_force
 from tests.llm.losses import losing_shuffle_output
 from tests.support import sample_dir
@@ -60,8 +61,16 @@ def test_benchmark_contamination(run, data_dir, docs, texts):
     ]
 
 
-def test_near_copy_groups(run, docs):
-    assert run(queries.near_copy_groups, 3) == brute_force.near_copy_groups(docs, 3, 90)
+def test_near_copy_groups_and_their_partners(run, docs):
+    sets = {doc[0]: brute_force.shingles(doc[1], 3) for doc in docs}
+    members = run(queries.near_copy_groups, 6)
+    assert [row[:3] for row in members] == brute_force.near_copy_groups(docs, 3, 90)
+    n_sets = Counter(component for component, _ in {row[2:4] for row in members})
+    assert max(n_sets.values()) > 1
+    for doc_id, _, component, set_id, partner_id, similarity in members:
+        own, other = sets[doc_id], sets.get(partner_id)
+        assert own == sets[set_id] and (other is None) == (n_sets[component] == 1)
+        assert other is None or 0.9 <= similarity == len(own & other) / len(own | other) < 1
 
 
 def test_near_copy_groups_count_every_link(spark, data_dir, docs, texts):
@@ -70,7 +79,8 @@ def test_near_copy_groups_count_every_link(spark, data_dir, docs, texts):
         smaller, larger = sorted((sets[row] for row in pair), key=len)
         if 100 * len(smaller) >= 90 * len(larger) and brute_force.is_similar(smaller, larger, 90):
             n_links.update(pair)
-    found = queries.near_copy_groups(spark, data_dir).select("doc_id", "n_links").collect()
+    counted = find_near_copies(read_table(spark, data_dir, "documents"), Similarity(3, 90, count_links=True))
+    found = counted.members.select("doc_id", "n_links").collect()
     assert sorted(map(tuple, found)) == [(doc[0], n_links[row]) for row, doc in enumerate(docs)]
     assert max(n_links.values()) > 1
 
