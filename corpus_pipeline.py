@@ -3,6 +3,9 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder with `labels` and
 `benchmark`. Its result is written as Parquet and read again as the next stage's `docs`, so a lost
 executor never costs more than part of one stage.
+
+In every stage no rows give no rows, and a text takes some tens of bytes of memory per byte. All but
+the last pass extra columns through unchanged, whatever their names.
 """
 
 from __future__ import annotations
@@ -20,31 +23,49 @@ from feedsift.llm.token_store import read_tokens, write_tokens_as_stored
 from feedsift.llm.tokenization import Tokenizer, tokenizer_path
 from feedsift.session import build_session
 from feedsift.sources.scratch import new_folder, temporary_workspace
-from feedsift.sources.tables import read_spread
+from feedsift.sources.tables import spread_if_small, table_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what fails the fixed rules, or is anomalous beside the documents labelled good."""
+    """Drop what fails the fixed rules, or is anomalous beside the documents labelled good.
+
+    Null and empty texts go. A text of any length is judged whole, and each repeated row on its own.
+    """
     return drop_low_quality(docs, fit_quality_model(docs, read_side_table(spark, sf_dir, "labels")))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group that is linked by a similarity of 0.8 in five-word shingles."""
+    """Keep the lowest id of each group that is linked by a similarity of 0.8 in five-word shingles.
+
+    A repeated row stays once. A null id is never the lowest, and equal ids go by a hash of the text.
+    Null and empty texts link with nothing and stay. A text of any length is compared whole.
+    """
     return drop_near_copies(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which benchmark passages make up 5% or more."""
+    """Drop documents of which benchmark passages make up 5% or more.
+
+    Null and empty texts stay. A text of any length is searched whole, and each repeated row on its own.
+    """
     return drop_contaminated(docs, read_side_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document the zero to three uses that its source's weight calls for, in training order."""
+    """Give each document the zero to three uses that its source's weight calls for, in training order.
+
+    Null and empty texts get no use, and a long one is used whole or not at all. A repeated row is one
+    document, the null source is one more source, and ties in time go by id.
+    """
     return mix_documents(docs, diverging_schedule())
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Write a token store in the order in which the mix was written, and describe each document in it."""
+    """Write a token store in the order in which the mix was written, and describe each document in it.
+
+    Each row is a document of its own, repeated or not, and is encoded whole. A null or empty text is
+    just the end id.
+    """
     path = output or new_folder(spark, "token-store")
     write_tokens_as_stored(docs, path, Tokenizer.from_file(tokenizer_path(TRAINING_TOKENIZER)), END_ID)
     return read_tokens(spark, path, with_ids=False)
@@ -67,7 +88,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     columns pass through every stage but the last, whatever their names. No rows give an empty store.
     """
     *filters, (_, write) = STAGES
-    docs = read_spread(spark, sf_dir, "documents")
+    path = table_path(sf_dir, "documents")
+    docs = spread_if_small(spark.read.parquet(path), path)
     with temporary_workspace(spark, "corpus-pipeline") as work:
         for _, stage in filters:
             docs = work.store(stage(spark, docs, sf_dir))
