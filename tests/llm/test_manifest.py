@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from feedsift.llm.manifest import Manifest, ManifestLayout, build_manifest, fold_proof

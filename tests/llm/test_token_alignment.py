@@ -95,7 +95,7 @@ def pair():
 
 def test_tokens_overlaps_groups_and_links_of_awkward_texts(spark, pair):
     chance = random.Random(0)
-    parts = [*" \n\t\x00\xa0é東🙂ß.1", "  ", "the", "ing", "'s", "<s>", "<|endoftext|>", "<0x41>", "xxxxx", "====", "\u0301"]
+    parts = [*" \n\t\x00\xa0é東🙂ß.1\u0301", "  ", "the", "ing", "'s", "<s>", "<|endoftext|>", "<0x41>", "xxxxx", "===="]
     texts = [None, "", " ", "a▁b", *("".join(chance.choices(parts, k=chance.randint(1, 14))) for _ in range(1500))]
     aligned = align_tokens(documents(spark, numbered(texts)), pair)
     for text, row in zip(texts, sorted(aligned.collect()), strict=True):
