@@ -6,7 +6,7 @@ from feedsift.plans.collect import collect_and_refine, collect_to_csv
 from feedsift.plans.refine import Enrichment, RefineOptions, refine, refine_files, refine_to_csv
 from feedsift.session import build_session
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 __all__ = [
     "Counting",
