@@ -17,8 +17,9 @@ from feedsift.llm.arrays import bounds_of
 
 _FIRST_BLOCKS = 4
 _QUERIES_PER_STEP = 256
+_POSTING = np.dtype([("place", np.int32), ("weight", np.float32)])
 
-# Single precision picks the contenders, with this much slack. Double precision ranks them.
+# The last digits of a matrix product depend on the batch, so it only picks contenders, with this much slack.
 _SLACK = 1 - 2**-12
 
 
@@ -37,20 +38,6 @@ class SparseRows:
         entries = slice(self.bounds[row], self.bounds[row + 1])
         return self.terms[entries], self.weights[entries]
 
-    def dot(self, row: int, terms: np.ndarray, weights: np.ndarray) -> float:
-        """The product of a row that is not empty with another vector, in double precision."""
-        own_terms, own_weights = self[row]
-        places = own_terms.searchsorted(terms)
-        is_shared = own_terms.take(places, mode="clip") == terms
-        return np.multiply(own_weights[places[is_shared]], weights[is_shared], dtype=float).sum()
-
-    def end_to_end(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The terms, the weights and the lengths of some rows."""
-        starts, ends = self.bounds[rows], self.bounds[rows + 1]
-        spans = [slice(0, 0), *map(slice, starts.tolist(), ends.tolist())]
-        terms = np.concatenate([self.terms[span] for span in spans], dtype=np.intp)
-        return terms, np.concatenate([self.weights[span] for span in spans]), ends - starts
-
 
 def _kth_highest(values: np.ndarray, k: int) -> np.ndarray:
     """Along the last axis; 0 where there are fewer."""
@@ -61,7 +48,7 @@ class BlockMaxIndex:
     """An index of every term of every vector. The lists of the `n_common` commonest terms are kept in blocks."""
 
     def __init__(self, vectors: SparseRows, n_terms: int, block_rows: int = 256, n_common: int = 1024) -> None:
-        self._vectors, n_postings = vectors, np.bincount(vectors.terms, minlength=n_terms)
+        n_postings = np.bincount(vectors.terms, minlength=n_terms)
         common = np.argsort(-n_postings, kind="stable")[:n_common]
         self._columns = np.full(n_terms, -1, np.int32)
         self._columns[common] = np.arange(len(common))
@@ -72,51 +59,60 @@ class BlockMaxIndex:
 
         # Rows that are alike share blocks, which keeps the ceilings of the other blocks low.
         self._rows = np.array(sorted(range(len(vectors)), key=kind), np.int64)
-        self._blocks = np.zeros((len(vectors) // block_rows + 1, len(common), block_rows), np.float32)
+        self._blocks = np.zeros((len(vectors) // block_rows + 1, block_rows, len(common)), np.float32)
         for place, row in enumerate(self._rows):
-            self._blocks[place // block_rows, :, place % block_rows] = self._common_part(*vectors[row])
-        self._maxima = self._blocks.max(axis=2).T
+            self._blocks[divmod(place, block_rows)] = self._common_part(*vectors[row])
+        self._maxima = self._blocks.max(axis=1).T
 
         is_rare = (self._columns < 0)[vectors.terms]
-        by_term = np.argsort(vectors.terms[is_rare])
-        places = np.repeat(np.argsort(self._rows).astype(np.int32), np.diff(vectors.bounds))[is_rare][by_term]
-        self._rare = SparseRows(places, vectors.weights[is_rare][by_term], bounds_of(n_postings * (self._columns < 0)))
+        postings = np.empty(is_rare.sum(), _POSTING)
+        postings["place"] = np.repeat(np.argsort(self._rows).astype(np.int32), np.diff(vectors.bounds))[is_rare]
+        postings["weight"] = vectors.weights[is_rare]
+        # As plain words, whole lists are gathered at the speed of copying memory.
+        self._postings = memoryview(postings.view(np.uint64)[np.argsort(vectors.terms[is_rare])])
+        self._list_bounds = bounds_of(n_postings * (self._columns < 0))
 
     def _common_part(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        dense = np.zeros(self._blocks.shape[1] + 1, np.float32)
+        dense = np.zeros(self._blocks.shape[2] + 1, np.float32)
         dense[self._columns[terms]] = weights
         return dense[:-1]
 
+    def _rare_products(self, queries: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """By query, block and row: what the rare terms add to the product."""
+        products = np.empty((len(queries), *self._blocks.shape[:2]), np.float32)
+        for own, (terms, weights) in zip(products, queries):
+            starts, ends = self._list_bounds[terms], self._list_bounds[terms + 1]
+            spans = zip(starts[ends > starts].tolist(), ends[ends > starts].tolist())
+            postings = np.frombuffer(b"".join([self._postings[start:end] for start, end in spans]), _POSTING)
+            shares = np.repeat(weights.astype(float), ends - starts)
+            shares *= postings["weight"]
+            own[:] = np.bincount(postings["place"], shares, own.size).reshape(own.shape)
+        return products
+
     def _read_blocks(self, products: np.ndarray, common: np.ndarray, is_due: np.ndarray) -> None:
         for block in np.flatnonzero(is_due.any(axis=0)):
             queries = np.flatnonzero(is_due[:, block])
-            products[queries, block] += common[queries] @ self._blocks[block]
+            products[queries, block] += common[queries] @ self._blocks[block].T
 
-    def _products(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> np.ndarray:
-        """By query, block and row: the product, or only a part of it where that cannot be among the best `k`."""
-        products = np.zeros((len(queries), len(self._blocks), self._blocks.shape[2]), np.float32)
-        for own, (terms, weights) in zip(products, queries):
-            places, postings, lengths = self._rare.end_to_end(terms[is_rare := self._columns[terms] < 0])
-            np.add.at(own.ravel(), places, postings * np.repeat(weights[is_rare], lengths))
-        common = np.array([self._common_part(*query) for query in queries])
-        ceilings = products.max(axis=2) + common @ self._maxima
+    def _contenders(self, rare: np.ndarray, common: np.ndarray, k: int) -> Iterator[np.ndarray]:
+        """Per query, the places of the best `k` rows and of any that all but tie with them."""
+        products, ceilings = rare.copy(), rare.max(axis=2) + common @ self._maxima
         is_first = ceilings >= _kth_highest(ceilings, _FIRST_BLOCKS)[:, None]
         self._read_blocks(products, common, is_first)
         floors = np.array([_kth_highest(own[first].ravel(), k) for own, first in zip(products, is_first)])
-        floors = np.maximum(floors, _kth_highest(products.max(axis=2), k))
         self._read_blocks(products, common, ~is_first & (ceilings >= _SLACK * floors[:, None]))
-        return products
-
-    def _ranked(self, terms: np.ndarray, weights: np.ndarray, products: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        places = np.flatnonzero(products > np.float32(_SLACK * _kth_highest(products.max(axis=1), k)))
-        rough = products.ravel()[places]
-        rows = self._rows[places[rough > _SLACK * _kth_highest(rough, k)]]
-        exact = np.array([self._vectors.dot(row, terms, weights) for row in rows.tolist()])
-        best = np.lexsort((rows, -exact))[:k]
-        return rows[best], exact[best]
+        floors = np.maximum(floors, _kth_highest(products.max(axis=2), k)).astype(np.float32)
+        for own, floor in zip(products.reshape(len(common), -1), floors):
+            places = np.flatnonzero(own > _SLACK * floor)
+            yield places[own[places] > _SLACK * _kth_highest(own[places], k)]
 
     def nearest(self, queries: SparseRows, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Per query, up to `k` rows that share a term with it, and their products: highest first, then lowest row."""
         for start in range(0, len(queries), _QUERIES_PER_STEP):
             some = [queries[row] for row in range(start, min(start + _QUERIES_PER_STEP, len(queries)))]
-            yield from (self._ranked(*query, products, k) for query, products in zip(some, self._products(some, k)))
+            rare, common = self._rare_products(some), np.array([self._common_part(*query) for query in some])
+            for query, places in enumerate(self._contenders(rare, common, k)):
+                cells, rows = np.divmod(places, self._blocks.shape[1]), self._rows[places]
+                products = rare[query][cells] + (self._blocks[cells] * common[query]).sum(axis=1, dtype=float)
+                best = np.lexsort((rows, -products))[:k]
+                yield rows[best], products[best]

@@ -8,7 +8,7 @@ nothing beside the subject and the language, and the nearest examples would only
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -18,16 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedsift.functions.columns import named
-from feedsift.llm.arrays import (
-    KeyTable,
-    bounds_of,
-    bounds_of_sorted,
-    from_lists,
-    row_sums,
-    rows_of,
-    to_lists,
-    to_structs,
-)
+from feedsift.llm.arrays import KeyTable, bounds_of_sorted, from_lists, row_sums, rows_of, to_lists, to_structs
 from feedsift.llm.batches import Columns, in_pieces, map_partitions, text_of, with_measures
 from feedsift.llm.block_max import BlockMaxIndex, SparseRows
 from feedsift.llm.sampling import SampleLimit, balanced_sample
@@ -218,9 +209,8 @@ def _shares_from_others(spark: SparkSession, shared: Broadcast[Examples], n_exam
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             known, rows = shared.value, batch["id"].to_numpy()
-            terms, weights, lengths = known.vectors.end_to_end(rows)
-            neighbours = known.neighbours(SparseRows(terms, weights, bounds_of(lengths)), rows)
-            yield {"id": rows, "share": known.toxic_shares(*neighbours)}
+            consecutive = replace(known.vectors, bounds=known.vectors.bounds[rows[0] : rows[-1] + 2])
+            yield {"id": rows, "share": known.toxic_shares(*known.neighbours(consecutive, rows))}
 
     shares = map_partitions(spark.range(n_examples), vote, "id bigint, share double")
     return shares.toArrow().sort_by("id")["share"].to_numpy()
