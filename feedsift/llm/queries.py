@@ -48,6 +48,10 @@ def diverging_schedule() -> Column:
     return F.array(F.lit(2), 2 * (F.col("source_no") % 3))
 
 
+def url_rules(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_spread(spark, data_dir, "documents")
 
@@ -130,8 +134,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed: by the longest rule that fits, or else by its host's trust and distrust."""
-    rules = spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")
-    return judge_urls(read_spread(spark, data_dir, "pages"), rules).pages
+    return judge_urls(read_spread(spark, data_dir, "pages"), url_rules(spark)).pages
 
 
 def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
