@@ -50,8 +50,11 @@ def word_distances(a: pa.Array, b: pa.Array) -> np.ndarray:
         in_a, in_b = a_starts[pairs[rows]] + reach[cells], b_starts[pairs[rows]] + reach[cells] + diagonals[columns]
         reach[cells] += _equal_words(codes, in_a, in_b, ends[cells] - reach[cells])
 
-        is_done = ((reach == a_sizes[pairs, None]) & (reach + diagonals == b_sizes[pairs, None])).any(axis=1)
-        distances[pairs[is_done]] = errors
+        # What is left takes at least the difference of its lengths, and at most the longer one.
+        rest_a, rest_b = a_sizes[pairs, None] - reach, b_sizes[pairs, None] - reach - diagonals
+        at_most = np.maximum(rest_a, rest_b).min(axis=1)
+        is_done = ((reach < 0) | (abs(rest_a - rest_b) >= at_most[:, None])).all(axis=1)
+        distances[pairs[is_done]] = errors + at_most[is_done]
         if is_done.all():
             return distances
         pairs, padded = pairs[~is_done], np.pad(reach[~is_done], ((0, 0), (2, 2)), constant_values=_UNREACHED)

@@ -129,7 +129,7 @@ def test_a_long_text_with_few_errors_is_aligned_in_no_time():
     meant = [f"word{number}" for number in range(200_000)]
     typed = ["wrong", *meant[1:90_000], *meant[90_001:], "extra"]
     started = time.process_time()
-    assert word_distances(pa.array([typed]), pa.array([meant])).tolist() == [3]
+    assert word_distances(pa.array([typed, meant[:5]]), pa.array([meant] * 2)).tolist() == [3, 199_995]
     assert time.process_time() - started < 1
 
 
