@@ -92,6 +92,10 @@ class Service:
                 _commit(store, wave.repartition(workers, "request").mapInPandas(call_all, _REPLY_SCHEMA))
         return store.read(_REPLIES).drop("wave")
 
+    def compact(self, spark: SparkSession) -> list[str]:
+        """Merge the stored waves between two runs; see `Store.compact`."""
+        return self._recovered(spark).compact(_REPLIES)
+
     def _journal_path(self, store: Store) -> str:
         return f"{self.store}/journal/{store.n_loads}"
 

@@ -54,3 +54,7 @@ class Dictionary:
     def terms(self) -> DataFrame:
         """`term`, `term_count`, and `is_new` for the terms that the original lacks."""
         return self.store.read(_TERMS)
+
+    def compact(self) -> list[str]:
+        """Merge the stored loads between two runs; see `Store.compact`."""
+        return self.store.compact(_TERMS)

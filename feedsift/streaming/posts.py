@@ -29,6 +29,10 @@ class LiveCollector:
     def posts(self) -> DataFrame:
         return self.collection.posts().drop("attempt")
 
+    def compact(self) -> list[str]:
+        """Merge the stored batches while the job is stopped; see `Store.compact`."""
+        return self.collection.compact()
+
 
 class LiveRefiner:
     """Refines each batch of posts and appends it to the table in `path`, exactly once."""
