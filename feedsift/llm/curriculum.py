@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from feedsift.functions.columns import named
 from feedsift.llm.identity import document_key, join_once
-from feedsift.operators.joins import LookupTable
+from feedsift.operators.joins import LookupTable, lookup
 from feedsift.operators.ordering import uniform, with_running, with_running_in_order
-from feedsift.sources.scratch import materialize, materialize_with
+from feedsift.sources.scratch import materialize, materialize_with, stored
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
+# Where a document lies from the point at which its source's last epoch reaches the target.
+_BEFORE, _CUT, _AFTER = -1, 0, 1
+
 
 @dataclass(frozen=True)
 class MixOptions:
@@ -87,17 +90,69 @@ def _with_targets(sources: DataFrame, options: MixOptions) -> DataFrame:
         words_per_weight = raised
 
 
-def _timed_uses(documents: DataFrame, seed: int) -> DataFrame:
-    """Lay each source's documents end to end, epoch after epoch. A use counts if its middle is within the target."""
+def _in_drawn_order(documents: DataFrame, by: list[str], seed: int, **sums: Column) -> DataFrame:
+    """Add the sums over the earlier documents of each group, in the order that the seed draws."""
     lot = F.xxhash64("key", F.lit(seed))
     # With as many blocks as each has documents, no task gets more than the root of a source's rows.
     block = F.floor(uniform(lot) * F.sqrt("n_docs"))
-    usable = documents.where("size > 0")
-    laid_out = with_running(usable, ["source_key"], F.struct(lot, "key"), block, sums={"offset": F.col("size")})
-    middle = F.col("offset") + F.col("size") / 2
-    n_uses = F.ceil((F.col("target") - middle) / F.col("source_size"))
-    uses = laid_out.where(n_uses > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), n_uses - 1)))
-    share = (F.col("epoch") * F.col("source_size") + middle) / F.col("target")
+    return with_running(documents, by, F.struct(lot, "key"), block, sums)
+
+
+def _pick(side: Column, size: Column, n_picked: Column) -> Column:
+    return F.struct(side.alias("side"), size.alias("size"), n_picked.cast("long").alias("n_picked"))
+
+
+def _narrowed(way: Column, stock: Column) -> Column:
+    """Narrow a way's `gap` by as many documents of one size as fit into it, and add them to its `picks`."""
+    n_picked = F.least(stock["count"], F.floor(way["gap"] / stock["size"]))
+    picks = F.array_append(way["picks"], _pick(stock["side"], stock["size"], n_picked))
+    narrowed = F.struct((way["gap"] - n_picked * stock["size"]).alias("gap"), picks.alias("picks"))
+    return F.when(n_picked > 0, narrowed).otherwise(way)
+
+
+def _corrections(sided: DataFrame) -> DataFrame:
+    """How many documents of each source, side and size are picked to enter or leave the last epoch.
+
+    There are two ways to mend a cut: the cut document stays out and later ones enter, or it enters and
+    earlier ones leave. Both pick the longest that fit, and the one that ends nearer the target wins. A way
+    sees only counts of the sizes within its gap, so no more entries than the cut document has words.
+    """
+    ways = sided.where(F.col("side") == _CUT).withColumn("side", F.explode(F.lit([_BEFORE, _AFTER])))
+    enters, inside = F.col("side") == _BEFORE, F.col("rest") - F.col("offset")
+    gap = F.when(enters, F.col("size") - inside).otherwise(inside)
+    start = F.struct(gap.alias("gap"), F.array(_pick(F.lit(_CUT), F.col("size"), enters)).alias("picks"))
+    fitting = F.when(F.col("size") <= F.col("start.gap"), F.struct("size", "side", "count"))
+    stocked = (
+        ways.select("source_key", "side", start.alias("start"))
+        .join(sided.groupBy("source_key", "side", "size").count(), ["source_key", "side"], "left")
+        .groupBy("source_key", "side", "start")
+        .agg(F.sort_array(F.collect_list(fitting), asc=False).alias("stock"))
+    )
+    nearest = stocked.groupBy("source_key").agg(F.min(F.aggregate("stock", "start", _narrowed)).alias("way"))
+    return nearest.select("source_key", F.inline("way.picks"))
+
+
+def _last_epoch(laid_out: DataFrame, seed: int) -> DataFrame:
+    """The documents that supply the `rest` of each target: those before the one that it cuts, after corrections."""
+    end, kind = F.col("offset") + F.col("size"), ["source_key", "side", "size"]
+    side = F.when(end <= F.col("rest"), _BEFORE).when(F.col("offset") <= F.col("rest"), _CUT).otherwise(_AFTER)
+    sided = laid_out.withColumn("side", side)
+    marked = lookup(sided, _corrections(sided), kind)
+    is_before = F.col("side") == _BEFORE
+    ranked = _in_drawn_order(marked.where("n_picked IS NOT NULL"), kind, seed, rank=F.lit(1))
+    corrected = ranked.where(is_before != (F.col("rank") < F.col("n_picked"))).drop("rank")
+    return marked.where(is_before & F.col("n_picked").isNull()).unionByName(corrected).drop("side", "n_picked")
+
+
+def _timed_uses(documents: DataFrame, seed: int) -> DataFrame:
+    """Lay each source's documents end to end, in whole epochs and a partial one. A use is timed by its middle."""
+    usable = documents.where("size > 0").withColumn("rest", F.col("target") % F.col("source_size"))
+    laid_out = stored(_in_drawn_order(usable, ["source_key"], seed, offset=F.col("size")), "mix-layout")
+    n_whole = F.round((F.col("target") - F.col("rest")) / F.col("source_size")).cast("long")
+    whole = laid_out.where(n_whole > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), n_whole - 1)))
+    last = _in_drawn_order(_last_epoch(laid_out, seed).drop("offset"), ["source_key"], seed, offset=F.col("size"))
+    uses = whole.unionByName(last.withColumn("epoch", n_whole))
+    share = (F.col("epoch") * F.col("source_size") + F.col("offset") + F.col("size") / 2) / F.col("target")
     time = _time_of(share, F.col("weights"), F.col("areas"))
     return uses.select("key", "doc_id", "size", "n_rows", "epoch", time.alias("time"))
 
@@ -116,9 +171,12 @@ def plan_curriculum(
     are joined by straight lines. It may use the columns `source` and `source_no`, which numbers the
     sources from 0 in ascending order. A null schedule leaves the source out.
 
-    Documents are used whole, so a source misses its target by at most half a document. The null
-    source is one more source, and the last. A null text, or one without words, has size 0 and is not
-    used. Rows equal in id, source and text are one document, of `n_rows` rows. Ties in time go by id,
+    Documents are used whole. Where a target ends inside a long one, shorter ones make up the
+    difference; at worst a source misses its target by half a document. The uses of two documents of
+    one source differ by at most one.
+
+    The null source is one more source, and the last. A null text, or one without words, has size 0 and is
+    not used. Rows equal in id, source and text are one document, of `n_rows` rows. Ties in time go by id,
     nulls last, so reruns agree. No rows give no rows. Other columns are ignored, whatever their names.
     """
     sized = docs.select(

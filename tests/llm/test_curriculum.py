@@ -44,6 +44,20 @@ def test_sources_come_near_their_capped_targets(spark):
     assert "Python" not in physical_plan(plan.uses)
 
 
+@pytest.mark.parametrize("budget", [0.3, 1.8])
+def test_short_documents_make_up_for_a_long_one_at_the_target(spark, budget):
+    sizes = [400] + [7] * 30 + [1] * 190
+    rows = [(1000 * source + doc, "a " * size, str(source)) for source in range(12) for doc, size in enumerate(sizes)]
+    uses = plan_curriculum(documents(spark, rows), F.lit([1]), MixOptions(budget=budget)).uses.collect()
+    n_uses = Counter(use.doc_id for use in uses)
+    for source in range(12):
+        own = [n_uses[1000 * source + doc] for doc in range(len(sizes))]
+        assert abs(sum(count * size for count, size in zip(own, sizes)) - budget * sum(sizes)) < 7
+        assert max(own) - min(own) == 1
+    assert len({(use.doc_id, use.epoch) for use in uses}) == len(uses)
+    assert all(0 <= use.time <= 1 for use in uses)
+
+
 def test_each_source_follows_its_schedule(spark):
     names = ["falling", "rising", "peak", "steady", "unused"]
     docs = documents(spark, [(doc, "one word", names[doc % 5]) for doc in range(2000)])
