@@ -15,6 +15,31 @@ MIN_CHARS = 30
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A JSON value that the parser would spell anew: a number with a fraction or an exponent, or minus zero.
+_DECIMAL = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+|-0)(?=\s*+[,}\]])"
+_OTHER_TOKEN = rf'"(?:[^"\\]++|\\.)*+"|[\s,:\[\]{{}}]|(?!{_DECIMAL})[^\s,:\[\]{{}}"]++'
+
+
+def _decoded(json: Column) -> Column:
+    return F.from_json(json, f"array<array<struct<{STATUS_FIELDS}>>>", _STANDARD_JSON)
+
+
+def _decoded_with_decimals(json: Column, mark: Column) -> Column:
+    """`_decoded`, with decimals as they are written: they pass the parser as strings between marks."""
+    quoted = F.concat(F.lit('$1"<'), mark, F.lit(' $2>"'))
+    shielded = F.regexp_replace(json, F.lit(rf"\G((?:{_OTHER_TOKEN})*+)({_DECIMAL})"), quoted)
+    shield = F.concat(F.lit('"?<'), mark, F.lit(' ([^>]++)>"?'))
+
+    def bare(parent: Column, name: str) -> Column:
+        return F.regexp_replace(parent[name], shield, F.lit("$1")).alias(name)
+
+    def restored(status: Column) -> Column:
+        account = F.when(status["account"].isNotNull(), F.struct(bare(status["account"], "username")))
+        fields = (bare(status, name) for name in ("id", "created_at", "content", "url"))
+        return F.when(status.isNotNull(), F.struct(*fields, account.alias("account")))
+
+    return F.transform(_decoded(shielded), lambda statuses: F.transform(statuses, restored))
+
 
 def parse_statuses(body: Column) -> Column:
     """The statuses of a body that is exactly one JSON array of objects; otherwise null.
@@ -22,6 +47,8 @@ def parse_statuses(body: Column) -> Column:
     On its own, `from_json` accepts a lone object and ignores whatever follows the first value. So
     the body is parsed inside an outer array, ahead of an end mark that the parser reaches only if
     the body is a single complete array.
+
+    A field that holds no string reads as its compact JSON text, with every digit of its numbers.
     """
     mark = F.xxhash64(body).cast("string")
     wrapped = F.concat(F.lit("["), body, F.lit(',[{"id":"'), mark, F.lit('"}]]'))
@@ -31,7 +58,8 @@ def parse_statuses(body: Column) -> Column:
         complete = F.get(F.get(parsed, 1), 0)["id"] == mark
         return F.when(complete & F.forall(statuses, lambda status: status.isNotNull()), statuses)
 
-    return let(F.from_json(wrapped, f"array<array<struct<{STATUS_FIELDS}>>>", _STANDARD_JSON), checked)
+    exactly = let(mark, lambda known_mark: _decoded_with_decimals(wrapped, known_mark))
+    return let(F.when(body.rlike(rf"[:,\[]\s*+{_DECIMAL}"), exactly).otherwise(_decoded(wrapped)), checked)
 
 
 def is_long_enough(stripped: Column, min_chars: int = MIN_CHARS) -> Column:
