@@ -2,19 +2,75 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedsift.sources.files import Folder
+from feedsift.sources.listing import tasks_can_open
+from feedsift.sources.shipping import ship_library
 
-def land_files(post_files: DataFrame, path: str) -> None:
-    """Write each `content` as a UTF-8 file under the new folder `path`, named to sort by `file_id`."""
-    files = post_files.select(
-        F.format_string("%019d", "file_id").alias("file_id"), F.coalesce("content", F.lit("")).alias("content")
-    )
+_IDS_PER_FOLDER = 1000
+
+
+def _place(file_id: int) -> tuple[str, str]:
+    """The folder and the name of a file, which sort as the ids do, negative ones included."""
+    folder, rank = divmod(file_id + 10**19, _IDS_PER_FOLDER)
+    return f"{folder:017d}", f"{rank:03d}.file_id={file_id}.csv"
+
+
+def _write(uri: str, drafts_uri: str, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file appears whole under a name that its id fixes, so a repeated task leaves no second copy."""
+    (system, root), (_, drafts) = FileSystem.from_uri(uri), FileSystem.from_uri(drafts_uri)
+    draft, last_folder = f"{drafts}/{uuid.uuid4().hex}", None
+    for batch in files:
+        for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
+            folder, name = _place(file_id)
+            with system.open_output_stream(draft) as stream:
+                stream.write(content.as_buffer())
+            if folder != last_folder:
+                system.create_dir(f"{root}/{folder}")
+                last_folder = folder
+            system.move(draft, f"{root}/{folder}/{name}")
+        yield batch.select(["file_id"])
+
+
+def _land_by_tasks(files: DataFrame, root: Folder) -> None:
+    spark = files.sparkSession
+    ship_library(spark)
+    with root.temporary_child("_drafts") as drafts:
+        written = files.mapInArrow(partial(_write, root.uri(), Folder(spark, drafts).uri()), "file_id bigint")
+        written.write.format("noop").mode("append").save()
+
+
+def _land_as_partitions(files: DataFrame, path: str) -> None:
+    named = files.withColumn("file_id", F.format_string("%019d", "file_id"))
     # Spark ends every text file with a separator. CRLF is the one that changes no file's records.
-    files.write.partitionBy("file_id").text(path, lineSep="\r\n")
+    named.write.partitionBy("file_id").text(path, lineSep="\r\n")
+
+
+def land_files(post_files: DataFrame, path: str) -> None:
+    """Write each `content` as a UTF-8 file under the new folder `path`, named to sort by its unique `file_id`.
+
+    Tasks write the exact bytes through PyArrow, without a shuffle, and a thousand consecutive ids share
+    a folder. A null content gives an empty file. On a file system that only Hadoop can open, each file
+    gets a folder of its own and a further line end, and only ids from 0 on are in order.
+    """
+    root = Folder(post_files.sparkSession, path)
+    if root.exists():
+        raise FileExistsError(path)
+    files = post_files.select(F.col("file_id").cast("long"), F.coalesce("content", F.lit("")).alias("content"))
+    if tasks_can_open(root.uri()):
+        _land_by_tasks(files, root)
+    else:
+        _land_as_partitions(files, path)
 
 
 def landed_file_id(path: Column) -> Column:
     """The `file_id` of the landed file at `path`."""
-    return F.regexp_extract(path, r".*/file_id=(-?\d+)", 1).cast("long")
+    return F.regexp_extract(path, r".*[/.]file_id=(-?\d+)", 1).cast("long")

@@ -32,7 +32,8 @@ def _entries(uri: str, folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_pylist(portion, _ENTRY)
 
 
-def _tasks_can_open(uri: str) -> bool:
+def tasks_can_open(uri: str) -> bool:
+    """Whether PyArrow has a file system for this address."""
     try:
         FileSystem.from_uri(uri)
     except (pa.ArrowException, OSError):
@@ -59,7 +60,7 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     root, start = Folder(spark, path), spark.range(1, numPartitions=1).select(F.lit("").alias("name"))
     if not root.exists() or root.is_file():
         return start.limit(int(root.exists()))
-    if _tasks_can_open(root.uri()):
+    if tasks_can_open(root.uri()):
         parts = _walked_by_tasks(start, root.uri())
     else:
         portions = batched(root.file_names(), _NAMES_PER_BATCH)

@@ -215,7 +215,7 @@ def test_a_listing_has_every_file_of_a_tree(spark, tmp_path, monkeypatch, in_tas
         (root / name[1:]).parent.mkdir(parents=True, exist_ok=True)
         (root / name[1:]).touch()
     (root / "empty").mkdir()
-    monkeypatch.setattr(listing, "_tasks_can_open", lambda uri: in_tasks)
+    monkeypatch.setattr(listing, "tasks_can_open", lambda uri: in_tasks)
     assert bag(listing.list_files(spark, str(root))) == Counter(zip(names))
     assert bag(listing.list_files(spark, str(root / "a"))) == {("",): 1}
     assert listing.list_files(spark, str(root / "absent")).isEmpty()
