@@ -20,14 +20,14 @@ _DECIMAL = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][+-]?\d++)?+|-0)(?=
 _OTHER_TOKEN = rf'"(?:[^"\\]++|\\.)*+"|[\s,:\[\]{{}}]|(?!{_DECIMAL})[^\s,:\[\]{{}}"]++'
 
 
-def _decoded(json: Column) -> Column:
-    return F.from_json(json, f"array<array<struct<{STATUS_FIELDS}>>>", _STANDARD_JSON)
+def _shield_decimals(json: Column, mark: Column) -> Column:
+    """Turn each decimal into a marked string, which passes the parser as it is written."""
+    quoted = F.concat(F.lit('$1"<'), mark, F.lit(' $2>"'))
+    return F.regexp_replace(json, F.lit(rf"\G((?:{_OTHER_TOKEN})*+)({_DECIMAL})"), quoted)
 
 
-def _decoded_with_decimals(json: Column, mark: Column) -> Column:
-    """`_decoded`, with decimals as they are written: they pass the parser as strings between marks."""
-    quoted = F.concat(F.lit('$1"<'), mark, F.lit(' $2>"'))
-    shielded = F.regexp_replace(json, F.lit(rf"\G((?:{_OTHER_TOKEN})*+)({_DECIMAL})"), quoted)
+def _restore_decimals(statuses: Column, mark: Column) -> Column:
+    """Undo `_shield_decimals` in every field of the decoded statuses."""
     shield = F.concat(F.lit('"?<'), mark, F.lit(' ([^>]++)>"?'))
 
     def bare(parent: Column, name: str) -> Column:
@@ -36,9 +36,16 @@ def _decoded_with_decimals(json: Column, mark: Column) -> Column:
     def restored(status: Column) -> Column:
         account = F.when(status["account"].isNotNull(), F.struct(bare(status["account"], "username")))
         fields = (bare(status, name) for name in ("id", "created_at", "content", "url"))
-        return F.when(status.isNotNull(), F.struct(*fields, account.alias("account")))
+        return F.struct(*fields, account.alias("account"))
+
+    return F.transform(statuses, restored)
+
 
-    return F.transform(_decoded(shielded), lambda statuses: F.transform(statuses, restored))
+def _complete_statuses(parsed: Column, mark: Column) -> Column:
+    """The first array of `parsed`, if it holds only objects and the end mark follows it."""
+    statuses = F.get(parsed, 0)
+    complete = F.get(F.get(parsed, 1), 0)["id"] == mark
+    return F.when(complete & F.forall(statuses, lambda status: status.isNotNull()), statuses)
 
 
 def parse_statuses(body: Column) -> Column:
@@ -50,16 +57,17 @@ def parse_statuses(body: Column) -> Column:
 
     A field that holds no string reads as its compact JSON text, with every digit of its numbers.
     """
-    mark = F.xxhash64(body).cast("string")
-    wrapped = F.concat(F.lit("["), body, F.lit(',[{"id":"'), mark, F.lit('"}]]'))
 
-    def checked(parsed: Column) -> Column:
-        statuses = F.get(parsed, 0)
-        complete = F.get(F.get(parsed, 1), 0)["id"] == mark
-        return F.when(complete & F.forall(statuses, lambda status: status.isNotNull()), statuses)
+    def decoded(page: Column) -> Column:
+        mark, has_decimals = page["mark"], page["has_decimals"]
+        wrapped = F.concat(F.lit("["), body, F.lit(',[{"id":"'), mark, F.lit('"}]]'))
+        json = F.when(has_decimals, _shield_decimals(wrapped, mark)).otherwise(wrapped)
+        parsed = F.from_json(json, f"array<array<struct<{STATUS_FIELDS}>>>", _STANDARD_JSON)
+        statuses = let(parsed, lambda arrays: _complete_statuses(arrays, mark))
+        return let(statuses, lambda found: F.when(has_decimals, _restore_decimals(found, mark)).otherwise(found))
 
-    exactly = let(mark, lambda known_mark: _decoded_with_decimals(wrapped, known_mark))
-    return let(F.when(body.rlike(rf"[:,\[]\s*+{_DECIMAL}"), exactly).otherwise(_decoded(wrapped)), checked)
+    mark = F.xxhash64(body).cast("string").alias("mark")
+    return let(F.struct(mark, body.rlike(rf"[:,\[]\s*+{_DECIMAL}").alias("has_decimals")), decoded)
 
 
 def is_long_enough(stripped: Column, min_chars: int = MIN_CHARS) -> Column:
