@@ -8,19 +8,20 @@ sequence among them runs in Python.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedsift.functions.columns import named
+from feedsift.models.viterbi import Options, best_sequences
 from feedsift.operators.batched import batched_column
 from feedsift.operators.joins import LookupTable, lookup
-from feedsift.operators.lexicon import Lexicon
-from feedsift.operators.ordering import pinned, spread
-from feedsift.sources.scratch import materialize
+from feedsift.operators.ordering import spread
+from feedsift.settings import BROADCAST_BYTES, INLINE_ENTRIES
+from feedsift.sources.scratch import ROW_ID, materialize, materialize_with_ids
 
 _UNTRAINED_TAG = "NN"
 
@@ -39,6 +40,13 @@ _IMAGINED_USES_OF_WORD = 0.3
 # A token cannot have a tag that is less likely for it than this share of its likeliest.
 _LEAST_ODDS = 0.001
 
+# A longer word is never broadcast, so that the number of broadcast words bounds their size.
+_COMMON_WORD_BYTES = 64
+_OPTION_BYTES = 8
+
+# A batch takes as many steps as its longest text, so texts of more tokens than this are put side by side.
+_LONG_TEXT = 256
+
 
 def _clues(word: Column) -> Column:
     kind = F.when(word.rlike(r"\p{L}"), "a").when(word.rlike(r"\p{N}"), "9").otherwise(".")
@@ -79,33 +87,34 @@ def _smoothed(counts: np.ndarray) -> np.ndarray:
 
 
 def best_sequence(options: Sequence[np.ndarray], scores: Sequence[np.ndarray], transitions: np.ndarray) -> list[int]:
-    """One of each token's `options`, so that their `scores` and `transitions` sum highest (Viterbi, 1967).
-
-    The last number on each axis of `transitions` stands for the edge of the text.
-    """
-    edge = np.array([len(transitions) - 1])
-    padded, totals, pointers = [edge, edge, *options, edge], np.zeros((1, 1)), []
-    for first, second, third, score in zip(padded, padded[1:], padded[2:], [*scores, 0]):
-        paths = totals[:, :, None] + transitions[first[:, None, None], second[:, None], third]
-        pointers.append(paths.argmax(axis=0))
-        totals = paths.max(axis=0) + score
-    chosen, current, following = [], totals.argmax(), 0
-    for own, pointer in zip(reversed(options), reversed(pointers)):
-        chosen.append(own[current])
-        current, following = pointer[current, following], current
-    return chosen[::-1]
-
-
-def _decoded(texts: pa.Array, transitions: np.ndarray, tags: list[str]) -> list[list[str]]:
-    tokens = texts.flatten()
-    numbers, scores = (field.to_numpy() for field in tokens.flatten().flatten())
-    edges, text_edges = (np.append(0, np.cumsum(lists.value_lengths().fill_null(0))) for lists in (tokens, texts))
-    results = []
-    for first, last in pairwise(text_edges):
-        spans = [slice(*span) for span in pairwise(edges[first : last + 1].tolist())]
-        best = best_sequence([numbers[span] for span in spans], [scores[span] for span in spans], transitions)
-        results.append([tags[number] for number in best])
-    return results
+    """`best_sequences` for one text, from each token's `options` and their `scores`."""
+    widths = np.array([len(own) for own in options], np.int64)
+    packed = Options(np.cumsum(widths) - widths, widths, np.concatenate([[], *options]), np.concatenate([[], *scores]))
+    return best_sequences(np.array([len(options)]), packed, transitions, transitions[-1]).tolist()
+
+
+def _decoded(texts: pa.Array, rare: pa.Array, common: pa.Array, tags: list[str], *transitions: np.ndarray) -> pa.Array:
+    """The tags of lists of tokens. A token's `(word, options)` is in `common`, or in its text's list in `rare`."""
+    tokens, lengths = texts.flatten().dictionary_encode("encode"), texts.value_lengths().fill_null(0).to_numpy()
+    entries = pa.concat_arrays([common, rare.flatten().cast(common.type)])
+    options = entries.field("options").take(pc.index_in(tokens.dictionary, entries.field("word")))
+    widths, codes = options.value_lengths().to_numpy(), tokens.indices.to_numpy()
+    numbers, scores = (field.to_numpy() for field in options.flatten().flatten())
+    packed = Options((np.cumsum(widths) - widths)[codes], widths[codes], numbers, scores)
+    best = best_sequences(lengths, packed, *transitions)
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), pa.array(tags).take(best))
+
+
+def _among_commonest(words: DataFrame, n_tags: int) -> Column:
+    """A filter on `word` and `count` for the most used words, as many as can be broadcast with all their options."""
+    spark = words.sparkSession
+    room = min(INLINE_ENTRIES.of(spark), BROADCAST_BYTES.of(spark) // (_COMMON_WORD_BYTES + _OPTION_BYTES * n_tags))
+    is_short, band = F.octet_length("word") <= _COMMON_WORD_BYTES, F.floor(F.log2("count"))
+    for last_band, n_words in sorted(words.where(is_short).groupBy(band).count().collect(), reverse=True):
+        room -= n_words
+        if room < 0:
+            return is_short & (band > last_band)
+    return is_short
 
 
 class SequenceTagger:
@@ -124,7 +133,7 @@ class SequenceTagger:
         counts = np.zeros((len(numbers),) * 3)
         for *triple, count in spark.read.parquet(f"{path}/transitions").collect():
             counts[*map(numbers.get, triple)] = count
-        self.transitions = np.log(_smoothed(counts))
+        self.transitions, self._general = np.log(_smoothed(counts)), np.log(_smoothed(counts.sum(axis=0)))
 
         imagined = F.when(F.col("level") == _WORD_LEVEL, _IMAGINED_USES_OF_WORD).otherwise(_IMAGINED_WORDS)
         by_tag = F.map_from_entries(F.collect_list(F.struct("tag", "weight"))).alias("by_tag")
@@ -153,13 +162,25 @@ class SequenceTagger:
         return found.groupBy("word").agg(options.alias("options"))
 
     def tag(self, rows: DataFrame, column: str, output: str) -> DataFrame:
-        """Add the array of tags for the array of lower-cased tokens in `column`. `rows` are stored once."""
-        rows = materialize(rows)
-        words = materialize(rows.select(F.explode(named(column)).alias("word")).distinct())
-        rows = Lexicon(materialize(self.options(words).toDF("key", "value"))).map(rows, output, named(column))
-        shared = rows.sparkSession.sparkContext.broadcast((self.transitions, self.tags))
-        tags = batched_column(lambda options: _decoded(options, *shared.value), "array<string>", named(output))
-        return pinned(rows, output).withColumn(output, tags)
+        """Add the array of tags for the array of lower-cased tokens in `column`. `rows` are stored once.
+
+        The options of the commonest words are broadcast. Only those of the others reach their texts by a join.
+        """
+        rows = materialize_with_ids(rows)
+        uses = rows.select(ROW_ID, F.explode(named(column)).alias("word"))
+        words = materialize(uses.groupBy("word").count())
+        is_common, entry = _among_commonest(words, len(self.tags)), F.struct("word", "options")
+        common, rare = words.where(is_common).select("word"), words.where(~is_common).select("word")
+        entries = self.options(common).select(entry).toArrow().column(0).combine_chunks()
+        shared = rows.sparkSession.sparkContext.broadcast((entries, self.tags, self.transitions, self._general))
+
+        rare_uses = uses.join(F.broadcast(common), "word", "anti")
+        found = lookup(rare_uses, self.options(rare), "word", "inner", costly=True)
+        rows = rows.join(found.groupBy(ROW_ID).agg(F.collect_list(entry).alias("_rare")), ROW_ID, "left")
+        rows = rows.sortWithinPartitions(F.array_size(named(column)) > _LONG_TEXT)
+        inputs = named(column), F.col("_rare")
+        tags = batched_column(lambda texts, own: _decoded(texts, own, *shared.value), "array<string>", *inputs)
+        return rows.withColumn(output, tags).drop(ROW_ID, "_rare")
 
     def accuracy(self, tokens: DataFrame) -> DataFrame:
         """How often `tag` is the `hand_tag`, where there is one: for all tokens, and for those unseen in training."""

@@ -20,7 +20,7 @@ from feedsift.operators.stance import with_recorded_stance
 from feedsift.plans.refine import USUAL_OPTIONS, RefineOptions, refine
 from feedsift.reports.cleaning import rates_beside_nearest_term
 from feedsift.sources.lexicon_files import usual_tags
-from feedsift.sources.scratch import materialize, new_folder, write_and_read
+from feedsift.sources.scratch import materialize, new_folder, stored, write_and_read
 from feedsift.sources.tables import TEXT, read_spread, read_table
 
 
@@ -136,10 +136,16 @@ def lemmatize_with_trained_tagger(spark: SparkSession, data_dir: str, output: st
     posts = read_spread(spark, data_dir, "posts").select(*_origin("posts", "seq"), words)
     tested = sentences.where("held_out").withColumn("hand", F.array_compact(F.transform("tokens", numbered)))
     tested = tested.select(*_origin("labelled_texts", "sample_id"), F.col("hand.word").alias("token"), "hand")
-    texts = posts.withColumn("hand", F.array()).unionByName(tested.where(F.array_size("hand") > 0))
     lemmatizer = TaggingLemmatizer(model, read_table(spark, data_dir, "lemma_lexicon"))
-    texts = lemmatizer.analyse(texts, "token", "tag", "lemma")
-    each = texts.select("source", "id", F.posexplode(F.arrays_zip("token", "tag", "lemma", "hand")).alias("at", "one"))
-    tokens = materialize(each.select("source", "id", F.coalesce("one.hand.pos", "at").alias("pos"), "one.*"))
-    model.accuracy(tokens.withColumn("hand_tag", F.col("hand.tag"))).write.parquet(f"{output}/report")
-    return tokens.drop("hand")
+
+    def by_token(texts: DataFrame, *further: str) -> DataFrame:
+        each = F.posexplode(F.arrays_zip("token", "tag", "lemma", *further)).alias("pos", "one")
+        analysed = lemmatizer.analyse(texts, "token", "tag", "lemma")
+        return analysed.select("source", "id", each).select("source", "id", "pos", "one.*")
+
+    # Only the held-out tokens are read twice, so those of the posts are never stored.
+    tested = by_token(tested.where(F.array_size("hand") > 0), "hand")
+    tested = tested.withColumns({"pos": F.col("hand.pos"), "hand_tag": F.col("hand.tag")}).drop("hand")
+    tested = stored(tested, "held-out-tokens")
+    model.accuracy(tested).write.parquet(f"{output}/report")
+    return by_token(posts).unionByName(tested.drop("hand_tag"))

@@ -6,13 +6,16 @@ from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from feedsift.cli import main
+from feedsift.models import viterbi
 from feedsift.models.sequence_tagger import best_sequence, train_sequence_tagger
 from feedsift.operators.lemmas import INFLECTIONS
 from feedsift.queries import learning
+from feedsift.settings import INLINE_ENTRIES, configured
 from feedsift.sources.tables import TEXT, table_path
-from tests.support import csv_rows, in_order, sample_dir, table
+from tests.support import csv_rows, in_order, sample_dir, shuffled_rows, table
 
 SENTENCES = [
     "The/DT leaves/NNS fell/VBD",
@@ -49,6 +52,46 @@ def test_decoding_equals_exhaustive_search():
         assert tuple(best_sequence(options, scores, transitions)) == max(totals, key=totals.get)
 
 
+def plain_viterbi(options, scores, transitions):
+    edge = len(transitions) - 1
+    best = {(edge, edge): (0.0, [])}
+    for own, own_scores in zip([*options, [edge]], [*scores, [0.0]]):
+        earlier, best = best, {}
+        for (tag, score), ((first, second), (total, path)) in product(zip(own, own_scores), earlier.items()):
+            total = total + transitions[first, second, tag] + score
+            if (second, tag) not in best or total > best[second, tag][0]:
+                best[second, tag] = total, [*path, tag]
+    return max(best.values(), key=lambda found: found[0])[1][:-1]
+
+
+@pytest.mark.parametrize("list_cost", [0, 1000], ids=["lists", "table"])
+@pytest.mark.parametrize(("states_at_once", "noise"), [(500, 0), (500, 1), (2**21, 0), (2**21, 1)])
+def test_texts_decoded_together_get_the_tags_they_get_alone(monkeypatch, list_cost, states_at_once, noise):
+    monkeypatch.setattr(viterbi, "_LIST_COST", list_cost)
+    monkeypatch.setattr(viterbi, "_STATES_AT_ONCE", states_at_once)
+    chance = np.random.default_rng(1)
+    # Without noise, whole numbers give many ties.
+    lengths, transitions = chance.integers(0, 12, 200), chance.integers(-3, 1, (7, 7, 7)).astype(float)
+    transitions[[0, 4]] = transitions[2]
+    widths = chance.integers(1, 7, lengths.sum())
+    options = [np.sort(chance.choice(6, width, replace=False)) for width in widths]
+    scores = [chance.integers(-2, 2, width) + noise * chance.random(width) for width in widths]
+    spans = [slice(end - length, end) for end, length in zip(np.cumsum(lengths), lengths)]
+    alone = [tag for span in spans for tag in plain_viterbi(options[span], scores[span], transitions)]
+    packed = viterbi.Options(np.cumsum(widths) - widths, widths, np.concatenate(options), np.concatenate(scores))
+    assert viterbi.best_sequences(lengths, packed, transitions, transitions[2]).tolist() == alone
+
+
+def test_only_rare_words_are_joined_to_their_texts(spark, tmp_path):
+    texts = [*["she saw the leaves"] * 500, "the zorbs glimed frobly", f"she saw the {'z' * 100}orbs"]
+    rows = table(spark, "seq int, words array<string>", [(seq, text.split()) for seq, text in enumerate(texts)])
+    with configured(spark, {INLINE_ENTRIES.key: "4"}):
+        tagged = trained(spark, tmp_path, SENTENCES).tag(rows, "words", "tags")
+    tags = [" ".join(row.tags) for row in sorted(tagged.collect())]
+    assert tags == [*["PRP VBD DT NNS"] * 500, "DT NNS VBD RB", "PRP VBD DT NNS"]
+    assert shuffled_rows(tagged) <= len(texts) + 2
+
+
 def test_neighbours_decide_ambiguous_words_and_endings_unseen_ones(spark, tmp_path, any_size):
     texts = ["she saw the leaves", "the zorbs glimed frobly", "", "they saw the trees " * 2000]
     tagged = tags_of(spark, trained(spark, tmp_path, SENTENCES), texts)
