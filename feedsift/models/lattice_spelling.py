@@ -15,7 +15,11 @@ would destroy. The arcs come from joins over distinct strings; only the paths ar
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,7 +33,7 @@ from feedsift.operators.batched import batched_column
 from feedsift.operators.joins import LookupTable, lookup
 from feedsift.operators.ordering import spread
 from feedsift.operators.spelling import Speller
-from feedsift.sources.scratch import ROW_ID, materialize
+from feedsift.sources.scratch import ROW_ID, materialize, materialize_with_ids
 
 # Costs are whole thousandths, so their sums do not depend on the order and reruns agree.
 _COST_UNITS = 1000
@@ -73,14 +77,51 @@ def cheapest_path(arcs: list[dict], length: int) -> dict | None:
     return {"cost": costs[length], "text": " ".join(reversed(texts))}
 
 
+def cheapest_reading(gains: list[dict], text: str) -> str:
+    """`cheapest_path` over a text's words, where leaving one costs nothing and the sorted `gains` cost less."""
+    # Wherever a gain ends that is on the cheapest path so far: that place, the cost, and the way back.
+    places, costs, links = [0], [0], [None]
+    for arc in gains:
+        earlier = bisect_right(places, arc["start"]) - 1
+        cost = costs[earlier] + arc["cost"]
+        if cost < costs[-1] or cost == costs[-1] and arc["end"] > places[-1]:
+            places.append(arc["end"])
+            costs.append(cost)
+            links.append((arc, earlier))
+    words, backwards, link = text.split(" "), [], links[-1]
+    place = len(words)
+    while link:
+        arc, earlier = link
+        backwards += [*reversed(words[arc["end"] : place]), arc["text"]]
+        place, link = arc["start"], links[earlier]
+    return " ".join([*words[:place], *reversed(backwards)])
+
+
+def _lattices(arcs: pa.Array) -> Iterator[list[dict]]:
+    """Each row's arcs. Arrow converts whole columns many times faster than single structs."""
+    fields = zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in arcs.flatten().flatten()))
+    every = ({"end": end, "start": start, "cost": cost, "text": text} for end, start, cost, text in fields)
+    return (list(islice(every, size)) for size in arcs.value_lengths().fill_null(0).to_pylist())
+
+
 def _cheapest_paths(arcs: pa.Array, lengths: pa.Array) -> list[dict | None]:
-    return [cheapest_path(own.as_py(), length) for own, length in zip(arcs, lengths.to_pylist())]
+    return list(map(cheapest_path, _lattices(arcs), lengths.to_pylist()))
+
+
+def _cheapest_readings(gains: pa.Array, texts: pa.Array) -> list[str]:
+    return list(map(cheapest_reading, _lattices(gains), texts.to_pylist()))
 
 
 def _path_through(arcs: Column, length: Column) -> Column:
     return batched_column(_cheapest_paths, "struct<cost: bigint, text: string>", F.sort_array(arcs), length)
 
 
+def _halves(text: Column, size: Column) -> list[Column]:
+    """Keys of how a string of `size` letters begins and ends. They leave a letter between, so one slip spares one."""
+    head, tail = F.left(text, F.shiftright(size, 1)), F.right(text, F.shiftright(size - 1, 1))
+    return [F.xxhash64(size, head), F.xxhash64(-size, tail)]
+
+
 def _in_units(cost: Column) -> Column:
     return F.floor(_COST_UNITS * cost)
 
@@ -129,19 +170,31 @@ class LatticeSpeller(Speller):
         marked = self._with_unlisted(rows, column)
         is_doubtful = F.zeroifnull(F.array_size(places)) > 0
         doubtful = marked.where(is_doubtful)
-        spans = materialize(_spans(doubtful.select(ROW_ID, words.alias("words"), places.alias("places"))))
-        options = self._in_context(lookup(spans, self._readings(spans.select("typed").distinct()), "typed", "inner"))
+        spans = _spans(doubtful.select(ROW_ID, words.alias("words"), places.alias("places")))
+        is_one_word = F.col("end") - F.col("start") == 1
+        spans = materialize(self._near_a_term(spans, F.replace("typed", F.lit(" ")), is_one_word))
+        options = self._in_context(spans, self._promising(self._readings(spans.select("typed").distinct())))
         gains = options.where("cost < 0").groupBy(ROW_ID).agg(F.collect_list(F.struct(*_ARC)).alias("_arcs"))
 
-        def left_alone(word: Column, at: Column) -> Column:
-            return F.struct(*(value.alias(name) for value, name in zip((at + 1, at, F.lit(0), word), _ARC)))
-
-        arcs = F.concat(F.transform(words, left_alone), F.coalesce("_arcs", F.array()))
-        joined = spread(doubtful, ROW_ID).join(gains, ROW_ID, "left")
-        mended = joined.withColumn(column, _path_through(arcs, F.size(words))["text"]).drop("_arcs")
+        reading = batched_column(_cheapest_readings, "string", F.sort_array("_arcs"), F.array_join(words, " "))
+        mended = spread(doubtful, ROW_ID).join(gains, ROW_ID, "left").withColumn(column, reading).drop("_arcs")
         sound = marked.where(~is_doubtful).withColumn(column, F.array_join(words, " "))
         return mended.unionByName(sound).drop(ROW_ID, "_unlisted")
 
+    @cached_property
+    def _term_halves(self) -> LookupTable:
+        """The `_halves` that a string within one slip of a term may have in common with it."""
+        sized = self._terms.rows.withColumn("size", F.explode(F.sequence(F.length("term") - 1, F.length("term") + 1)))
+        halves = F.explode(F.array(*_halves(F.col("term"), F.col("size"))))
+        return LookupTable(sized.select(halves.alias("half"), F.lit(True).alias("fits")).distinct())
+
+    def _near_a_term(self, rows: DataFrame, word: Column, *exempt: Column) -> DataFrame:
+        """The rows that are `exempt` or whose `word` may be within one slip of a term. Few long strings are."""
+        marked = rows.withColumns(dict(zip(("_head", "_tail"), _halves(word, F.length(word)))))
+        for half in ("_head", "_tail"):
+            marked = self._term_halves.join_to(marked, half, names=[half, f"{half}_fits"])
+        return marked.where(F.coalesce("_head_fits", "_tail_fits", *exempt)).select(rows.columns)
+
     def _with_uses(self, rows: DataFrame, word: str, uses: str = "uses") -> DataFrame:
         return self._uses.join_to(rows, word, names=[word, uses], costly=True).fillna({uses: 0})
 
@@ -201,7 +254,7 @@ class LatticeSpeller(Speller):
         n_spaces = F.length("typed") - F.length("word")
         wholes = typed.withColumn("word", F.replace("typed", F.lit(" "))).withColumn("reach", MAX_DISTANCE - n_spaces)
         wholes = wholes.where(F.length("word") <= self._longest_term + F.col("reach"))
-        parts = self._pieces(typed)
+        parts = materialize(self._near_a_term(self._pieces(typed), F.col("word")))
         wanted = wholes.select("word", "reach").union(parts.select("word", "reach"))
         matches = LookupTable(self._matches(materialize(wanted.groupBy("word").agg(F.max("reach").alias("reach")))))
 
@@ -214,14 +267,56 @@ class LatticeSpeller(Speller):
         priced = listed.join(self._leaving_costs(listed), "typed").select("typed", "leaving", F.inline("readings"))
         return priced.select("typed", "text", (F.col("cost") - F.col("leaving")).alias("cost"))
 
-    def _in_context(self, options: DataFrame) -> DataFrame:
-        """Lower each option's `cost` by how much more often than by chance the corpus has its pairs of words."""
+    def _affinity(self, first_uses: str = "first_uses", second_uses: str = "second_uses") -> Column:
+        """What a pair of words saves by its `count`, the more often than by chance the corpus has it."""
+        by_chance = F.zeroifnull(first_uses) / self._n_uses * F.zeroifnull(second_uses)
+        return _in_units(F.log((F.zeroifnull("count") + 1) / (by_chance + 1)))
+
+    def _with_uses_of(self, rows: DataFrame, *words: str) -> DataFrame:
+        """Add `<word>_uses`, or null, for each of these columns of rows that are cheap to read."""
+        joined = rows
+        for word in words:
+            joined = self._uses.join_to(joined, word, names=[word, f"{word}_uses"], keys_like=rows)
+        return joined
+
+    @cached_property
+    def _best_affinities(self) -> LookupTable:
+        """Each word with the most that any word before it, and any word after it, can save."""
+        pairs = self._with_uses_of(self._pairs.rows, "first", "second").withColumn("saved", self._affinity())
+        sides = pairs.where("saved > 0").unpivot("saved", ["first", "second"], "role", "word")
+        most = (F.max(F.when(F.col("role") == role, F.col("saved"))).alias(role) for role in ("second", "first"))
+        # Readings are made of terms, so other words need no row.
+        in_terms = self._terms.rows.select(F.explode(F.split("term", " ")).alias("word")).distinct()
+        return LookupTable(LookupTable(in_terms).prefilter(sides, "word").groupBy("word").agg(*most))
+
+    def _promising(self, readings: DataFrame) -> DataFrame:
+        """Per `typed` string, the `readings` that some neighbours could make cheaper than leaving it.
+
+        Their `cost` has the pairs within the reading taken off. `at_most` is what the word after can save.
+        """
         own = F.split("text", " ")
-        neighbours = F.arrays_zip(F.array_prepend(own, F.col("before")), F.array_append(own, F.col("after")))
-        pairs = options.select(ROW_ID, *_ARC, F.inline(neighbours).alias("first", "second"))
-        pairs = self._pairs.join_to(pairs, ["first", "second"], costly=True)
-        for word in ("first", "second"):
-            pairs = self._with_uses(pairs, word, f"{word}_uses")
-        by_chance = F.col("first_uses") / self._n_uses * F.col("second_uses")
-        affinity = F.sum(_in_units(F.log((F.zeroifnull("count") + 1) / (by_chance + 1)))).alias("affinity")
-        return pairs.groupBy(ROW_ID, *_ARC).agg(affinity).withColumn("cost", F.col("cost") - F.col("affinity"))
+        readings = materialize_with_ids(readings.withColumns({"head": own[0], "tail": F.element_at(own, -1)}))
+        within = F.arrays_zip(*(F.slice(own, start, F.size(own) - 1) for start in (1, 2)))
+        pairs = readings.select(ROW_ID, F.inline(within).alias("first", "second"))
+        pairs = self._pairs.join_to(self._with_uses_of(pairs, "first", "second"), ["first", "second"], keys_like=pairs)
+        rows = readings.join(pairs.groupBy(ROW_ID).agg(F.sum(self._affinity()).alias("saved")), ROW_ID, "left")
+        rows = rows.withColumn("cost", F.col("cost") - F.zeroifnull("saved"))
+        for word in ("head", "tail"):
+            names = [word, f"before_{word}", f"after_{word}"]
+            rows = self._best_affinities.join_to(rows, word, names=names, keys_like=readings)
+        rows = rows.withColumn("at_most", F.zeroifnull("after_tail"))
+        rows = rows.where(F.col("cost") < F.zeroifnull("before_head") + F.col("at_most"))
+        kept = ["text", "cost", "head", "tail", "at_most"]
+        rows = self._with_uses_of(materialize(rows.select("typed", *kept)), "head", "tail")
+        return rows.groupBy("typed").agg(F.collect_list(F.struct(*kept, "head_uses", "tail_uses")).alias("readings"))
+
+    def _in_context(self, spans: DataFrame, promising: DataFrame) -> DataFrame:
+        """Each span's readings as arcs, with their `cost` less what the words before and after save."""
+        spans = materialize(lookup(spans, promising, "typed", "inner").drop("typed"))
+        keys = spans.select("before", "after", F.inline("readings"))
+        options = self._with_uses_of(spans, "before", "after").select("*", F.inline("readings")).drop("readings")
+        for pair in (["before", "head"], ["tail", "after"]):
+            options = self._pairs.join_to(options, pair, names=[*pair, "count"], keys_like=keys)
+            cost = F.col("cost") - self._affinity(*(f"{word}_uses" for word in pair))
+            options = options.withColumn("cost", cost).drop("count").where("cost < at_most")
+        return options.select(ROW_ID, *_ARC)

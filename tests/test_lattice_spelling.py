@@ -5,14 +5,16 @@ from __future__ import annotations
 import random
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from feedsift.models.lattice_spelling import LatticeSpeller, cheapest_path
+from feedsift.models.lattice_spelling import LatticeSpeller, cheapest_path, cheapest_reading
 from feedsift.operators.cleaning import CHARACTER_STEPS, clean_text
 from feedsift.queries.learning import repair_word_boundaries
 from feedsift.sources.tables import TEXT, read_table
 from tests.support import in_order, posts_with, sample_dir, table
 from tests.test_spelling import word_errors
 
+ARC = ("end", "start", "cost", "text")
 PHRASES = ["the rally began before dawn", "sally joined the protest", "we sail the boat", "they wear a coat outside"]
 REPAIRS = {
     "therallybeganbeforedawn": "the rally began before dawn",
@@ -45,6 +47,27 @@ def test_the_cheapest_path_equals_exhaustive_search():
         assert every[best["text"]] == best["cost"] == min(every.values()) if every else best is None
 
 
+def test_the_gains_alone_give_the_cheapest_path_with_the_same_ties():
+    chance = random.Random(0)
+    for length in [*range(1, 10)] * 100:
+        words = [f"w{at}" for at in range(length)]
+        spans = [(end, start) for end in range(length + 1) for start in range(max(end - 3, 0), end)]
+        gains = [(*span, -chance.randint(1, 3), f"{span}{n}") for span in spans for n in "ab" if chance.random() < 0.2]
+        left_alone = [(at + 1, at, 0, word) for at, word in enumerate(words)]
+        few, every = ([dict(zip(ARC, arc)) for arc in sorted(arcs)] for arcs in (gains, gains + left_alone))
+        assert cheapest_reading(few, " ".join(words)) == cheapest_path(every, length)["text"]
+
+
+def test_strings_one_slip_from_a_term_are_looked_up_and_far_ones_are_not(spark):
+    terms, near = ["a", "to", "the", "boat", "rally", "protest", "東京𠮷大学"], set()
+    for head, tail in ((term[:at], term[at:]) for term in terms for at in range(len(term) + 1)):
+        near |= {head + rest for rest in (tail, tail[1:], f"x{tail}", f"x{tail[1:]}", tail[1::-1] + tail[2:])}
+    spell_terms = table(spark, "spell_terms", [(term, 1) for term in terms])
+    speller = LatticeSpeller(spell_terms, table(spark, "text string", []))
+    words = table(spark, "word string", zip([*near, "joinedthe", "beganbefore", "zzzyzx"]))
+    assert {row.word for row in speller._near_a_term(words, F.col("word")).collect()} == near
+
+
 def test_runs_are_split_and_pieces_joined_but_names_stay(spark, any_size):
     terms = {word: 100 for phrase in PHRASES for word in phrase.split() if word != "sally"} | {"other": 10**6}
     corpus = table(spark, "text string", [(f"{phrase} {number}",) for phrase in PHRASES for number in range(50)])
