@@ -17,7 +17,7 @@ from feedsift.functions.text import pieces
 from feedsift.operators.joins import LookupTable, lookup
 from feedsift.operators.ordering import spread
 from feedsift.operators.spelling import Speller
-from feedsift.sources.scratch import materialize, materialize_with
+from feedsift.sources.scratch import ROW_ID, materialize, materialize_with, materialize_with_ids
 
 # At each position: 26 insertions, 25 replacements, a deletion and a swap.
 _EDITS_PER_POSITION = 53
@@ -27,11 +27,6 @@ _IMAGINED_USES = 50.0
 _DISCOUNT = 0.9
 
 _CONTEXT = ("before", "word", "after")
-_UNITS = ("before", "term", "ending", "after")
-_PAIRS = (("before", "term"), ("before", "ending"), ("term", "after"), ("ending", "after"))
-
-# Stands for any second word, in the row with a word's totals. No word holds a tab.
-_ANY = "\t"
 
 
 def _ending(word: str) -> Column:
@@ -47,10 +42,11 @@ def word_pairs(corpus: DataFrame) -> DataFrame:
     return pairs.groupBy("first", "second").count()
 
 
-def _chance_of_next(first: str, second: str, otherwise: Column, discount: float = _DISCOUNT) -> Column:
-    seen = F.zeroifnull(F.col(f"{first}_{second}") - discount)
-    unseen = _IMAGINED_USES + discount * F.zeroifnull(f"{first}_successors")
-    return (seen + unseen * otherwise) / (F.zeroifnull(f"{first}_uses") + _IMAGINED_USES)
+def _chance_of_next(first: Column, together: Column, otherwise: Column, discount: float = _DISCOUNT) -> Column:
+    """The chance of a second word, from the totals of the `first` and the uses of both `together`."""
+    seen = F.zeroifnull(together - discount)
+    unseen = _IMAGINED_USES + discount * F.zeroifnull(first["successors"])
+    return (seen + unseen * otherwise) / (F.zeroifnull(first["uses"]) + _IMAGINED_USES)
 
 
 class ContextSpeller(Speller):
@@ -64,14 +60,14 @@ class ContextSpeller(Speller):
         pairs, self._n_uses = materialize_with(word_pairs(corpus), F.sum("count"))
         firsts, seconds = F.array("first", "first", _ending("first")), F.array("second", _ending("second"), "second")
         with_classes = pairs.select(F.inline(F.arrays_zip(firsts, seconds)).alias("first", "second"), "count")
-        pairs = materialize(with_classes.groupBy("first", "second").agg(F.sum("count").alias("uses")))
-        by_first = pairs.where(~F.col("second").startswith(" ")).groupBy("first", F.lit(_ANY).alias("second"))
-        totals = by_first.agg(F.sum("uses").alias("uses"), F.count("*").alias("successors"))
-        self._counts = LookupTable(totals.unionByName(pairs, allowMissingColumns=True))
+        self._pairs = LookupTable(with_classes.groupBy("first", "second").agg(F.sum("count").alias("uses")))
+        by_first = self._pairs.rows.where(~F.col("second").startswith(" ")).groupBy("first")
+        totals = F.struct(F.sum("uses").alias("uses"), F.count("*").alias("successors"))
+        self._totals = LookupTable(by_first.agg(totals.alias("totals")))
 
-        real_words = self._counts.rows.where((F.col("second") == _ANY) & F.col("first").rlike(r"\A[^ ]"))
+        real_words = self._totals.rows.where(F.col("first").rlike(r"\A[^ ]"))
         unlisted = self.unlisted(real_words.withColumnRenamed("first", "word"))
-        self._slip_rate = ((unlisted.agg(F.sum("uses")).first()[0] or 0) + 1) / (self._n_uses + 1)
+        self._slip_rate = ((unlisted.agg(F.sum("totals.uses")).first()[0] or 0) + 1) / (self._n_uses + 1)
         self._n_listed = spell_terms.agg(F.sum(F.col("term_count").cast("double"))).first()[0] or 1
 
     def _options(self, doubts: DataFrame) -> DataFrame:
@@ -81,34 +77,58 @@ class ContextSpeller(Speller):
         return lookup(options, chosen, _CONTEXT).withColumn("text", F.coalesce("term", "text"))
 
     def _likeliest(self, contexts: DataFrame) -> DataFrame:
-        """The best `term` for each `word` between the words `before` and `after`."""
-        near = self.candidates(contexts.select("word").distinct())
-        options = lookup(spread(contexts), near, "word", "inner").withColumn("ending", _ending("term"))
-        options = self._with_counts(options)
-        return options.groupBy(*_CONTEXT).agg(F.min(F.struct(-self._score(), "term"))["term"].alias("term"))
-
-    def _with_counts(self, options: DataFrame) -> DataFrame:
-        """Add all the counts that `_score` needs. Their keys are stacked, so the table is joined once."""
-        keys = {f"{unit}_uses": (F.col(unit), F.lit(_ANY)) for unit in _UNITS}
-        keys |= {f"{first}_{second}": (F.col(first), F.col(second)) for first, second in _PAIRS}
-        stack = F.stack(F.lit(len(keys)), *(part for name, key in keys.items() for part in (F.lit(name), *key)))
-        found = self._counts.join_to(options.select("*", stack.alias("name", "first", "second")), ["first", "second"])
-
-        def count(name: str, column: str) -> Column:
-            return F.max(F.when(F.col("name") == name, F.col(column)))
-
-        return found.groupBy(options.columns).agg(
-            *(count(name, "uses").alias(name) for name in keys),
-            *(count(f"{unit}_uses", "successors").alias(f"{unit}_successors") for unit in _UNITS),
-        )
-
-    def _score(self) -> Column:
-        def share(unit: str) -> Column:
-            return (F.zeroifnull(f"{unit}_uses") + 0.1) / (self._n_uses + 1)
-
-        frequency = (share("term") + F.greatest("term_count", F.lit(0)) / self._n_listed) / 2
-        by_class = _chance_of_next("before", "ending", share("ending"), discount=0) * frequency / share("ending")
-        leads_here = _chance_of_next("before", "term", by_class)
-        leads_on = _chance_of_next("term", "after", _chance_of_next("ending", "after", share("after")))
+        """The best `term` for each `word` with a choice of terms, between the words `before` and `after`.
+
+        A context stays one row, in which all its terms are scored.
+        """
+        contexts = materialize(contexts)
+        choices = LookupTable(self._choices(contexts.select("word").distinct()))
+        beside, rows = LookupTable(self._beside(contexts, choices)), spread(contexts)
+        for side in ("before", "after"):
+            names = ["word", "side", side, f"{side}_pairs", f"{side}_totals"]
+            rows, keys = (table.withColumn("side", F.lit(side)) for table in (rows, contexts))
+            rows = beside.join_to(rows, names[:3], "inner", names, keys_like=keys)
+        rows = choices.join_to(rows, "word", "inner", keys_like=contexts)
+        scored = F.transform("choices", lambda choice: F.struct(-self._score(choice), choice["term"].alias("term")))
+        return rows.select(*_CONTEXT, F.array_min(scored)["term"].alias("term"))
+
+    def _choices(self, words: DataFrame) -> DataFrame:
+        """Each `word` with several near terms: those `choices`, and their distinct terms and endings as `units`."""
+        near = materialize(self.candidates(words)).withColumn("ending", _ending("term"))
+        for unit in ("term", "ending"):
+            near = self._totals.join_to(near, unit, names=[unit, f"{unit}_totals"])
+        listed = near.groupBy("word").agg(F.collect_list(F.struct(*near.drop("word").columns)).alias("choices"))
+        return listed.where(F.size("choices") > 1).withColumn("units", F.array_union("choices.term", "choices.ending"))
+
+    def _beside(self, contexts: DataFrame, choices: LookupTable) -> DataFrame:
+        """Per `word`, `side` and `neighbour`: the uses of the neighbour's `pairs` by unit, and its `totals`.
+
+        Neither depends on the other side, so contexts share them. Only pairs that were seen are kept.
+        """
+        key, neighbour, unit = ["word", "side", "neighbour"], F.col("neighbour"), F.col("unit")
+        sides = materialize_with_ids(contexts.unpivot("word", ["before", "after"], "side", "neighbour").distinct())
+        pair = F.when(F.col("side") == "before", F.array(neighbour, unit)).otherwise(F.array(unit, neighbour))
+        wanted = choices.join_to(sides, "word", "inner").select(ROW_ID, *key, F.explode("units").alias("unit"))
+        wanted = wanted.select(ROW_ID, F.col("side") == "before", pair[0], pair[1])
+        seen = self._pairs.join_to(wanted.toDF(ROW_ID, "is_before", "first", "second"), ["first", "second"], "inner")
+        entry = F.struct(F.when(F.col("is_before"), F.col("second")).otherwise(F.col("first")), "uses")
+        pairs = seen.groupBy(ROW_ID).agg(F.map_from_entries(F.collect_list(entry)).alias("pairs"))
+        sides = self._totals.join_to(sides, "neighbour", names=["neighbour", "totals"])
+        return sides.join(pairs, ROW_ID, "left").select(*key, "pairs", "totals")
+
+    def _score(self, choice: Column) -> Column:
+        def share(totals: Column) -> Column:
+            return (F.zeroifnull(totals["uses"]) + 0.1) / (self._n_uses + 1)
+
+        def together(side: str, unit: str) -> Column:
+            return F.col(f"{side}_pairs")[choice[unit]]
+
+        before, after = F.col("before_totals"), F.col("after_totals")
+        term, ending = choice["term_totals"], choice["ending_totals"]
+        frequency = (share(term) + F.greatest(choice["term_count"], F.lit(0)) / self._n_listed) / 2
+        to_class = _chance_of_next(before, together("before", "ending"), share(ending), discount=0)
+        leads_here = _chance_of_next(before, together("before", "term"), to_class * frequency / share(ending))
+        from_class = _chance_of_next(ending, together("after", "ending"), share(after))
+        leads_on = _chance_of_next(term, together("after", "term"), from_class)
         edit_chance = self._slip_rate / (_EDITS_PER_POSITION * F.length("word"))
-        return F.log(leads_here * leads_on) + F.col("distance") * F.log(edit_chance)
+        return F.log(leads_here * leads_on) + choice["distance"] * F.log(edit_chance)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedsift.functions.edits import near_distance
 from feedsift.models.context_spelling import ContextSpeller
+from feedsift.operators import joins
 from feedsift.operators.alignment import word_distance, word_distances
 from feedsift.operators.cleaning import CHARACTER_STEPS
 from feedsift.operators.lexicons import Lexicons
@@ -172,6 +173,25 @@ def test_context_restores_held_out_words_that_frequency_gets_wrong(spark):
     assert Speller(spell_terms).best_matches(table(spark, "word string", [("xoat",)])).first()["term"] == "boat"
 
 
+def test_contexts_with_a_common_neighbour_share_its_lookups(spark, large_data, monkeypatch):
+    joined, salted_join = [], joins.salted_join
+
+    def counted(rows, other, keys, *options):
+        if keys == ["first", "second"]:
+            joined.append(rows.count())
+        return salted_join(rows, other, keys, *options)
+
+    neighbours = [letter * 6 for letter in "defhijklnp"]
+    terms = [(term, 10) for term in (*neighbours, "boat", "coat", "goat", "moat")]
+    meant = [f"{before} goat {after}" for before in neighbours for after in neighbours]
+    speller = ContextSpeller(table(spark, "spell_terms", terms), table(spark, "text string", zip(meant)))
+    monkeypatch.setattr(joins, "salted_join", counted)
+    damaged = posts_with(spark, [text.replace("goat", "xoat") for text in meant])
+    assert in_order(speller.correct(damaged, TEXT), TEXT) == meant
+    # On either side, each neighbour meets four terms and their one ending.
+    assert sum(joined) == 2 * len(neighbours) * 5
+
+
 def test_context_beats_frequency_on_held_out_posts(spark, lexicons):
     posts = refine(read_table(spark, sample_dir("sf0.01"), "posts"), RefineOptions(steps=CHARACTER_STEPS), lexicons)
     texts = sorted(set(in_order(posts, "final_text")))
