@@ -4,7 +4,7 @@ The steps, each stored as a table:
 
 1. A text with more shingles of its own than a partner could miss has no partner. The shingles in
    one part of the hash range prove that for most texts. Of the others, equal sets become one.
-2. The remaining sets' tokens are counted and sorted, rarest first.
+2. The remaining sets' tokens are counted, one share of the hashes at a time, and sorted, rarest first.
 3. Each set's extended prefix gives signatures: single rare tokens, and pairs or triples of frequent ones.
 4. Each set is verified against one anchor, the most typical set of its largest signature bucket.
    That links a large group of near copies with one comparison per member.
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,11 +40,16 @@ from feedsift.llm.shingles import (
     typicality,
 )
 from feedsift.operators.joins import LookupTable, lookup, salted_join
+from feedsift.operators.ordering import spread
 from feedsift.sources.scratch import Workspace, stored, temporary_workspace
 
 # The screen of step 1 looks at this many times the share of tokens that a partner may miss.
 _SCREEN_MARGIN = 1.6
 
+# Step 2 takes a pass for so many tokens. Every pass reads all sets, so there are only a few.
+_TOKENS_PER_PASS = 2**21
+_MOST_PASSES = 4
+
 _LINK = ["node", "other", "n_common", "both_sizes"]
 
 
@@ -119,19 +125,32 @@ def _sets_that_may_link(rows: DataFrame, rule: Similarity) -> DataFrame:
     return passing.groupBy("digest", "size").agg(F.min("row").alias("node"), F.min("key").alias("key"))
 
 
+def _shared_tokens(uses: DataFrame, work: Workspace) -> DataFrame:
+    """Per `node`, those `tokens` of its `uses` that another set has too, each under its frequency band."""
+    band = F.least(F.floor(F.log2("count")), F.lit(LAST_BAND)).alias("band")
+    bands = work.store(uses.groupBy("token").count().where("count > 1").select("token", band))
+    ranked = F.collect_set(F.shiftleft("band", TOKEN_BITS) + F.col("token")).alias("tokens")
+    return salted_join(uses, bands, ["token"], "inner").groupBy("node").agg(ranked)
+
+
 def _ranked_sets(texts: DataFrame, nodes: DataFrame, rule: Similarity, work: Workspace) -> DataFrame:
-    """`node`, `size` and the ranked `tokens` that it shares with other sets, if it shares enough."""
+    """`node`, `size` and the ranked `tokens` that it shares with other sets, if it shares enough.
+
+    A row per token makes the largest shuffles of the join. Each pass releases its own before the next begins.
+    """
 
     def tokenize(contents: pa.Array) -> Columns:
         return {"tokens": to_lists(*shingle_sets(contents, rule.shingle_words))}
 
     chosen = lookup(texts, nodes.select("key", "node"), "key", "inner")
-    sets = work.store(with_measures(chosen, [F.col("text")], tokenize, "tokens array<bigint>").select("node", "tokens"))
-    uses = sets.select("node", F.explode("tokens").alias("token"))
-    band = F.least(F.floor(F.log2("count")), F.lit(LAST_BAND)).alias("band")
-    bands = work.store(uses.groupBy("token").count().where("count > 1").select("token", band))
-    ranked = F.sort_array(F.collect_set(F.shiftleft("band", TOKEN_BITS) + F.col("token"))).alias("tokens")
-    shared = salted_join(uses, bands, ["token"], "inner").groupBy("node").agg(ranked)
+    sets = with_measures(chosen, [F.col("text")], tokenize, "tokens array<bigint>").select("node", "tokens")
+    n_passes = min(1 + (nodes.agg(F.sum("size")).first()[0] or 0) // _TOKENS_PER_PASS, _MOST_PASSES)
+    with temporary_workspace(texts.sparkSession, "token-sets") as passing:
+        uses = passing.store(sets).select("node", F.explode("tokens").alias("token"))
+        shares = (uses.where(F.col("token") % n_passes == number) for number in range(n_passes))
+        parts = [work.store(_shared_tokens(share, passing)) for share in shares]
+    ranked = F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens")
+    shared = spread(reduce(lambda rows, part: rows.union(part), parts), "node").groupBy("node").agg(ranked)
     n_shared = F.size("tokens").cast("long")
     return shared.join(nodes.select("node", "size"), "node").where(rule.is_met(n_shared, F.col("size") + n_shared))
 

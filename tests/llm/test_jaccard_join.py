@@ -152,6 +152,21 @@ def test_four_times_the_near_copies_make_four_times_the_rows(spark, tmp_path, mo
     assert 3.5 < rows_made_of(8000) / rows_made_of(2000) < 4.2
 
 
+def test_tokens_are_counted_a_share_at_a_time_and_no_link_is_lost(spark, monkeypatch):
+    sizes, shared_tokens, chance = [], jaccard_join._shared_tokens, random.Random(0)
+
+    def counted(uses, work):
+        sizes.append(uses.count())
+        return shared_tokens(uses, work)
+
+    monkeypatch.setattr(jaccard_join, "_TOKENS_PER_PASS", 100)
+    monkeypatch.setattr(jaccard_join, "_shared_tokens", counted)
+    rows = numbered([_edited(prose(seed, 150), n_edits, chance) for seed in range(8) for n_edits in range(6)])
+    members = find_near_copies(documents(spark, rows), Similarity(3, 90), with_links=False).members
+    assert sorted(row[:3] for row in members.collect()) == brute_force.near_copy_groups(rows, 3, 90)
+    assert max(sizes) < 0.3 * sum(sizes)
+
+
 def test_components_of_a_shuffled_path(spark):
     nodes = random.Random(0).sample(range(40), 40)
     links = table(spark, "node bigint, other bigint", [*zip(nodes, nodes[1:]), (51, 50), (50, 51), (60, 60)])
