@@ -19,6 +19,7 @@ _LEAST_LOT = 2.0**-64
 class SampleLimit:
     """At most `max_rows` texts, and no further text of a label once it holds its equal share of `max_bytes`.
 
+    What a label leaves of its share goes to the others in equal parts.
     A text that alone exceeds the share comes last in its label, so it costs no other text its place.
     """
 
@@ -51,8 +52,11 @@ def _drawn(pairs: DataFrame, limit: SampleLimit) -> DataFrame:
     in_turns = counted.withColumn("turn", uniform(F.col("key")) * F.col("count"))
     early = in_turns.where(among_lowest(in_turns, F.col("turn"), limit.max_rows))
     first = early.orderBy("turn", "key").limit(limit.max_rows)
-    ranked = first.withColumn("label_no", F.dense_rank().over(Window.orderBy("label")))
-    shared = ranked.withColumn("share", limit.max_bytes / F.max("label_no").over(Window.partitionBy()))
+    sized, by_need = first.withColumn("need", F.sum("size").over(Window.partitionBy("label"))), ("need", "label")
+    # The labels that need least take all they have, and the others share what is left equally.
+    left = limit.max_bytes - (F.sum("size").over(Window.orderBy(*by_need)) - F.col("need"))
+    n_sharing = F.dense_rank().over(Window.orderBy(*map(F.desc, by_need)))
+    shared = sized.withColumn("share", left / n_sharing).withColumn("share", F.max("share").over(Window.partitionBy()))
     in_label = Window.partitionBy("label").orderBy(F.col("size") > F.col("share"), "turn", "key")
     chosen = shared.withColumn("fits", F.sum("size").over(in_label) - F.col("size") < F.col("share")).where("fits")
     weight = F.col("count") / F.count("*").over(Window.partitionBy("label"))
